@@ -1,0 +1,45 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on whichever file system its path names."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """Return the sorted names of the folder's entries, or none if it doesn't exist."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def read_text(self, name: str) -> str:
+        """Return the contents of a small file."""
+        stream = self._files.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a small file appear complete or not at all; raise ``FileExistsError`` if it exists."""
+        draft = self._new_path(self._path, f"draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        final = self._new_path(self._path, name)
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            self._files.delete(draft, False)
+            raise FileExistsError(final.toString())
+
+    def remove(self) -> None:
+        """Remove the folder. Only for folders that the running job created itself."""
+        self._files.delete(self._path, True)

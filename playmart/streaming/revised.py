@@ -1,0 +1,56 @@
+"""A stored table whose rows a stream replaces by key, without rewriting the rest each batch."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.concurrency import run_together
+from playmart.sources.store import Change
+from playmart.sources.table import Table, Tables
+
+
+@dataclass(frozen=True)
+class RevisedTable:
+    """Rows are appended with a revision number, and the keys that they replace go to a side table.
+
+    Reading hides the rows whose key was retired by a later revision. Every ``compact_every``
+    revisions the table is rewritten without them. A key (``table.key``) may have any number of rows.
+    """
+
+    table: Table
+    compact_every: int = 32
+
+    @property
+    def _retired(self) -> str:
+        return f"{self.table.name}_retired"
+
+    def create(self, change: Change, rows: DataFrame | None = None) -> None:
+        """Start the table, empty or with ``rows``."""
+        key_columns = {name: self.table.columns[name] for name in self.table.key}
+        change.create(Table(self.table.name, {**self.table.columns, "revision": "bigint"}))
+        change.create(Table(self._retired, {**key_columns, "revision": "bigint"}))
+        change.marks[self._retired] = 0
+        if rows is not None:
+            change.append(self.table.name, rows.withColumn("revision", F.lit(0)))
+
+    def read(self, stored: Tables) -> DataFrame:
+        """Return the current rows."""
+        same_key = " AND ".join(f"kept.{name} = retired.{name}" for name in self.table.key)
+        superseded = F.expr(f"{same_key} AND kept.revision < retired.revision")
+        rows, retired = stored[self.table.name].alias("kept"), stored[self._retired].alias("retired")
+        return rows.join(retired, superseded, "left_anti").drop("revision")
+
+    def revise(self, change: Change, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the current rows of ``keys`` and add ``rows``."""
+        key = list(self.table.key)
+        revision = change.marks[self._retired] + 1
+        if revision >= self.compact_every:
+            self.create(change, self.read(change).join(keys, key, "left_anti").unionByName(self.table.conform(rows)))
+            return
+        change.marks[self._retired] = revision
+        run_together(
+            change.spark,
+            lambda: change.append(self.table.name, rows.withColumn("revision", F.lit(revision))),
+            lambda: change.append(self._retired, keys.select(*key).distinct().withColumn("revision", F.lit(revision))),
+        )
