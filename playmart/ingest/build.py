@@ -27,15 +27,15 @@ def build_source(
         InputRefused: An extract has a missing or mistyped column, or an unsound primary key. The
             store is left as it was.
     """
-    extracts = keys.admit(open_tables(spark, extracts))
+    extracts = open_tables(spark, extracts)
     store = TableStore(spark, source)
     with store.change() as change:
 
         def copy(table: Table) -> None:
             change.create(table)
-            change.append(table.name, extracts[table.name])
+            change.append(table.name, keys.admit(extracts[table.name], table))
 
-        check = partial(keys.check, spark, extracts, tables)
+        check = partial(keys.check, extracts, tables)
         run_together(spark, check, *(partial(copy, table) for table in tables))
     return store.snapshot()
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.concurrency import for_each
+from playmart.concurrency import for_each, run_together
 from playmart.operators.constraints import has_null, text_rules
 from playmart.operators.relational import absent_from, any_of, first_per_key, flag_matches, union_all, unseen_rows
 from playmart.scratch import ScratchScope, materialize
@@ -46,37 +47,60 @@ def import_batch(spark: SparkSession, import_rows: DataFrame, source: str) -> Da
         The import rows with their ``verdict``.
     """
     with ScratchScope() as scope, TableStore(spark, source).change() as change:
-        change.ensure(IMPORT_QUARANTINE, IMPORT_ACCEPTED)
-        import_table = partial(_import_table, change, import_rows)
-        verdicts = union_all(part for tables in _GENERATIONS for part in for_each(spark, import_table, tables))
-        judged = scope.keep(import_rows.join(verdicts, "row_id", "left").fillna({"verdict": "bad_entity"}))
-
-        seen = union_all([change[IMPORT_ACCEPTED.name], change[IMPORT_QUARANTINE.name]])
-        fresh = unseen_rows(judged, seen, list(model.IMPORT_ROWS.columns))
-        records = {IMPORT_ACCEPTED.name: "verdict = 'accepted'", IMPORT_QUARANTINE.name: "verdict != 'accepted'"}
-        for_each(spark, lambda name: change.append(name, fresh.where(records[name])), records)
+        extended = {table.name: change[table.name] for table in model.SOURCE_TABLES}
+        outcomes: list[_Outcome] = []
+        for tables in _GENERATIONS:
+            for outcome in for_each(spark, partial(_judge, import_rows, extended), tables):
+                extended[outcome.table] = extended[outcome.table].unionByName(outcome.accepted)
+                outcomes.append(outcome)
+        reached = union_all(outcome.verdicts for outcome in outcomes)
+        verdicts = reached.groupBy("row_id").agg(F.expr("max_by(verdict, hurdle) AS verdict"))
+        judged, *_ = run_together(
+            spark,
+            lambda: scope.keep(import_rows.join(verdicts, "row_id", "left").fillna({"verdict": "bad_entity"})),
+            *(partial(change.append, outcome.table, outcome.accepted) for outcome in outcomes),
+        )
+        _file_away(change, judged)
     return judged
 
 
-def _import_table(change: Change, import_rows: DataFrame, table: Table) -> DataFrame:
-    """Append one table's acceptable rows, and return the verdict of each row offered to it."""
-    screened = materialize(_screen(rows_for(import_rows, table, "row_id"), table, change))
-    stored = change[table.name]
-    with_free_key = materialize(_first_claims(screened.where("verdict IS NULL"), stored, table.key))
-    accepted = with_free_key
+class _Outcome(NamedTuple):
+    table: str
+    accepted: DataFrame
+    verdicts: DataFrame
+
+
+def _judge(import_rows: DataFrame, source: Tables, table: Table) -> _Outcome:
+    """Judge the rows offered to one table. ``source`` holds the parents accepted so far as well."""
+    screened = _screen(rows_for(import_rows, table, "row_id"), table, source)
+    if table.parents:
+        screened = materialize(screened)
+    stored = source[table.name]
+    accepted = with_free_key = materialize(_first_claims(screened.where("verdict IS NULL"), stored, table.key))
     if table.unique:
         exempt = has_null(table.unique)
         with_free_name = _first_claims(with_free_key.where(~exempt), stored, table.unique)
         accepted = materialize(with_free_key.where(exempt).unionByName(with_free_name))
-    change.append(table.name, accepted)
-
-    rows = flag_matches(screened, with_free_key, ["row_id"], "has_free_key")
-    return flag_matches(rows, accepted, ["row_id"], "is_accepted").selectExpr(
-        "row_id",
-        """CASE WHEN verdict IS NOT NULL THEN verdict
-                WHEN NOT has_free_key THEN 'duplicate_key'
-                WHEN NOT is_accepted THEN 'duplicate_name'
-                ELSE 'accepted' END AS verdict""",
+    # A row appears once for each hurdle that it reached, with the verdict for getting no further.
+    verdicts = union_all(
+        [
+            screened.selectExpr("row_id", "1 AS hurdle", "coalesce(verdict, 'duplicate_key') AS verdict"),
+            with_free_key.selectExpr("row_id", "2 AS hurdle", "'duplicate_name' AS verdict"),
+            accepted.selectExpr("row_id", "3 AS hurdle", "'accepted' AS verdict"),
+        ]
+    )
+    return _Outcome(table.name, table.conform(accepted), verdicts)
+
+
+def _file_away(change: Change, judged: DataFrame) -> None:
+    """Keep each import row, whole, with the accepted or the quarantined ones, unless it is in either."""
+    change.ensure(IMPORT_QUARANTINE, IMPORT_ACCEPTED)
+    seen = union_all([change[IMPORT_ACCEPTED.name], change[IMPORT_QUARANTINE.name]])
+    fresh = unseen_rows(judged, seen, list(model.IMPORT_ROWS.columns))
+    run_together(
+        change.spark,
+        lambda: change.append(IMPORT_ACCEPTED.name, fresh.where("verdict = 'accepted'")),
+        lambda: change.append(IMPORT_QUARANTINE.name, fresh.where("verdict != 'accepted'")),
     )
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.concurrency import for_each
 from playmart.functions.text import normal_email, plain_words, text_similarity, typo_variants
 from playmart.operators.graph import connected_components
-from playmart.operators.relational import spread
+from playmart.operators.relational import per_key_for_join, spread
 from playmart.scratch import ScratchScope, materialize
 from playmart.warehouse.schema import UNKNOWN
 
@@ -29,13 +28,14 @@ def linked_accounts(listener: DataFrame, listener_edits: DataFrame) -> DataFrame
     with ScratchScope() as scope:
         uses = _all_profiles(listener, listener_edits).select("listener_id", normal_email("email").alias("address"))
         uses = materialize(uses.distinct())
-        holders = uses.dropna().groupBy("address").agg(F.expr("min(listener_id) AS first_id"), F.expr("count(*) AS n"))
-        links = uses.join(materialize(holders.where("n > 1")), "address")
+        holders = per_key_for_join(uses.dropna(), "address", "min(listener_id) AS first_id", "count(*) AS accounts")
+        links = uses.join(holders.where("accounts > 1"), "address")
         roots = connected_components(links, "listener_id", "first_id").withColumnRenamed("node", "listener_id")
-        sizes = materialize(roots.groupBy(F.col("root").alias("group_id")).count())
+        sizes = per_key_for_join(roots.selectExpr("root AS group_id"), "group_id", "count(*) + 1 AS group_size")
         accounts = uses.select("listener_id").distinct().join(roots, "listener_id", "left")
-        grouped = accounts.selectExpr("listener_id", "coalesce(root, listener_id) AS group_id").join(sizes, "group_id", "left")
-        return scope.keep(grouped.selectExpr("listener_id", "group_id", "coalesce(count, 0) + 1 AS group_size"))
+        grouped = accounts.selectExpr("listener_id", "coalesce(root, listener_id) AS group_id")
+        sized = grouped.join(sizes, "group_id", "left").fillna({"group_size": 1})
+        return scope.keep(sized.select("listener_id", "group_id", "group_size"))
 
 
 def duplicate_accounts(
@@ -72,14 +72,11 @@ def _comparable_profiles(listener: DataFrame, listener_edits: DataFrame) -> Data
         F.nullif(F.regexp_replace(address, r"[+@].*|[\s._-]", ""), F.lit("")).alias("mailbox"),
         F.substring_index(address, "@", -1).alias("domain"),
     )
-    profiles = materialize(profiles.distinct())
-
-    def holders(value: str) -> DataFrame:
-        counts = profiles.dropna(subset=[value]).groupBy(value).agg(F.count_distinct("listener_id").alias(f"{value}_holders"))
-        return materialize(counts.where(f"{value}_holders > {_PERSONAL_HOLDERS}"))
-
-    names, mailboxes = for_each(profiles.sparkSession, holders, ("name", "mailbox"))
-    return profiles.join(names, "name", "left").join(mailboxes, "mailbox", "left").fillna(_PERSONAL_HOLDERS)
+    counted = profiles = materialize(profiles.distinct())
+    for value in ("name", "mailbox"):
+        holders = per_key_for_join(profiles, value, f"count(DISTINCT listener_id) AS {value}_holders")
+        counted = counted.join(holders.where(f"{value}_holders > {_PERSONAL_HOLDERS}"), value, "left")
+    return materialize(spread(counted.fillna(_PERSONAL_HOLDERS), *profiles.columns))
 
 
 def _compare_profiles(profiles: DataFrame) -> DataFrame:
@@ -87,10 +84,10 @@ def _compare_profiles(profiles: DataFrame) -> DataFrame:
     # A common value's oldest holder is a stranger to most others, so each value is also indexed
     # together with the other one.
     keys = F.concat(_index_keys("name", "mailbox"), _index_keys("mailbox", "name"))
-    indexed = spread(profiles, *profiles.columns).select(F.struct("*").alias("own"), F.explode(keys).alias("key"))
+    indexed = profiles.select(F.struct("*").alias("own"), F.explode(keys).alias("key"))
     blocks = indexed.groupBy("key").agg(F.expr("min(own.listener_id) < max(own.listener_id) AS is_shared"))
     shared = materialize(indexed.join(materialize(blocks.where("is_shared")), "key", "left_semi"))
-    oldest = materialize(shared.groupBy("key").agg(F.expr("min_by(own, struct(own.listener_id, own)) AS old")))
+    oldest = per_key_for_join(shared, "key", "min_by(own, struct(own.listener_id, own)) AS old")
 
     same_domain = F.when(F.expr("own.domain = old.domain"), 1.0).otherwise(0.9)
     compared = shared.join(oldest, "key").where("own.listener_id > old.listener_id").drop("key").distinct().withColumns(
@@ -122,10 +119,10 @@ def _agreement(similarity: str, holders: str) -> Column:
 def _taste_similarity(pairs: DataFrame, play_history: DataFrame) -> DataFrame:
     """Return the cosine similarity of each pair's sets of songs, in which rare songs weigh more."""
     accounts = materialize(pairs.selectExpr("explode(array(listener_id, duplicate_of)) AS listener_id").distinct())
-    weights = play_history.groupBy("song_id").agg(F.expr("1 / ln(1 + count(*)) AS weight"))
+    weights = per_key_for_join(play_history, "song_id", "1 / ln(1 + count(*)) AS weight")
     heard = play_history.join(accounts, "listener_id", "left_semi").selectExpr("listener_id AS account", "song_id")
-    heard = materialize(heard.distinct().join(materialize(weights), "song_id"))
-    totals = materialize(heard.groupBy("account").agg(F.expr("sum(weight) AS total")))
+    heard = materialize(heard.distinct().join(weights, "song_id"))
+    totals = per_key_for_join(heard, "account", "sum(weight) AS total")
 
     sized = pairs.join(totals.selectExpr("account AS listener_id", "total AS own"), "listener_id").join(
         totals.selectExpr("account AS duplicate_of", "total AS old"), "duplicate_of"

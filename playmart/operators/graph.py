@@ -1,11 +1,17 @@
 """Iterative graph algorithms. Every step is written out, so a lost executor costs one step at most."""
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import islice
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.concurrency import run_together
+from playmart.operators.relational import per_key_for_join, union_all
 from playmart.operators.salting import every_salt, one_salt
 from playmart.scratch import ScratchScope, materialize
 
@@ -28,7 +34,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
+    return per_key_for_join(links, "node", "min(root) AS lowest")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -69,52 +75,73 @@ def walk_centrality(
     """
     with ScratchScope() as scope:
         links = materialize(memberships.selectExpr(f"{item} AS item", f"{group} AS grp").distinct())
-        degrees = materialize(links.groupBy("item").agg(F.expr("count(*) AS degree")))
-        sizes = materialize(links.groupBy("grp").agg(F.expr("count(*) AS size")))
-        items, mean_degree = degrees.selectExpr("count(*)", "coalesce(avg(degree), 1)").first()
+        degrees, sizes = run_together(
+            links.sparkSession,
+            lambda: materialize(links.groupBy("item").agg(F.expr("count(*) AS degree"))),
+            lambda: materialize(links.groupBy("grp").agg(F.expr("count(*) AS size"))),
+        )
+        items, mean_degree = degrees.selectExpr("greatest(count(*), 1)", "coalesce(avg(degree), 1)").first()
         outward = links.join(degrees, "item").select("item", "grp", one_salt("degree", "grp", links_per_salt))
         inward = links.join(sizes, "grp").select("item", "grp", one_salt("size", "item", links_per_salt))
-        outward, inward = _partitioned(outward, "item"), _partitioned(inward, "grp")
-        try:
-            # Scores are scaled to a mean of 1 until the end.
-            first_guess = F.col("degree") * (damping / mean_degree) + (1 - damping)
-            state = degrees.withColumns({"score": first_guess, "score_before": first_guess})
-            for weight in _chebyshev_weights(damping):
-                state = materialize(_with_residual(state, outward, inward, damping, links_per_salt))
-                if _relative_error_bound(state, damping) <= tolerance / (1 + tolerance):
-                    break
-                ahead = f"{weight}D * (score + {2 / (2 - damping)}D * residual) + {1 - weight}D * score_before"
-                state = state.selectExpr("item", "degree", "score AS score_before", f"{ahead} AS score")
-        finally:
-            outward.unpersist()
-            inward.unpersist()
-        return scope.keep(state.selectExpr(f"item AS {item}", "degree", f"score / {max(items, 1)} AS score"))
-
-
-def _partitioned(links: DataFrame, key: str) -> DataFrame:
-    return links.repartition(key, "salt").sortWithinPartitions(key, "salt").persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    radius = damping / (2 - damping)
+        with _cached_by(outward, "item") as outward, _cached_by(inward, "grp") as inward:
+            first_guess = degrees.withColumn("score", F.col("degree") * (damping / mean_degree) + (1 - damping))
+            scores = _Walk(outward, inward, damping, links_per_salt).solve(first_guess, tolerance)
+        return scope.keep(scores.selectExpr(f"item AS {item}", "degree", f"score / {items} AS score"))
+
+
+@contextmanager
+def _cached_by(links: DataFrame, key: str) -> Iterator[DataFrame]:
+    cached = links.repartition(key, "salt").sortWithinPartitions(key, "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """The walk over salted links in both directions, with scores scaled to a mean of 1."""
+
+    outward: DataFrame
+    inward: DataFrame
+    damping: float
+    links_per_salt: int
+
+    def solve(self, first_guess: DataFrame, tolerance: float) -> DataFrame:
+        """Improve ``item``, ``degree`` and ``score`` until the scores are within the relative tolerance."""
+        stride = 2 / (2 - self.damping)
+        radius = self.damping / (2 - self.damping)
+        shrink_per_step = radius / (1 + math.sqrt(1 - radius**2))
+        weights = _chebyshev_weights(radius)
+        target = tolerance / (1 + tolerance)
+
+        state = self._with_residual(first_guess.selectExpr("*", "score AS score_before"))
+        while (error := self._error_bound(state)) > target:
+            for weight in islice(weights, math.ceil(math.log(target / error, shrink_per_step))):
+                score = f"{weight}D * (score + {stride}D * residual) + {1 - weight}D * score_before AS score"
+                state = self._with_residual(state.selectExpr("item", "degree", score, "score AS score_before"))
+        return state
+
+    def _with_residual(self, state: DataFrame) -> DataFrame:
+        """Add ``residual``: by how much one step of the walk would change each score."""
+        leaving = state.select("item", F.expr("score / degree AS flow"), every_salt("degree", self.links_per_salt))
+        groups = self.outward.join(leaving, ["item", "salt"]).groupBy("grp")
+        passing = groups.agg(F.expr("avg(flow) AS flow"), F.expr("count(*) AS size"))
+        returning = passing.select("grp", "flow", every_salt("size", self.links_per_salt))
+        arriving = self.inward.join(returning, ["grp", "salt"]).select("item", "flow")
+        kept = (F.expr(f"max({name}) AS {name}") for name in ("degree", "score", "score_before"))
+        residual = F.expr(f"{1 - self.damping}D + {self.damping}D * sum(flow) - max(score) AS residual")
+        return materialize(union_all([arriving, state]).groupBy("item").agg(residual, *kept))
+
+    def _error_bound(self, state: DataFrame) -> float:
+        """The walk preserves scores proportional to degree, so residual per degree bounds error per degree."""
+        worst = state.selectExpr("max(abs(residual) / degree) * max(degree / greatest(score, 1e-9D))").first()[0]
+        return (worst or 0.0) / (1 - self.damping)
+
+
+def _chebyshev_weights(radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
     while True:
         weight = 1 / (1 - radius**2 * weight / 4)
         yield weight
-
-
-def _with_residual(state: DataFrame, outward: DataFrame, inward: DataFrame, damping: float, per_salt: int) -> DataFrame:
-    """Add ``residual``: by how much one step of the walk would change each score."""
-    leaving = state.select("item", F.expr("score / degree AS flow"), every_salt("degree", per_salt))
-    groups = outward.join(leaving, ["item", "salt"]).groupBy("grp")
-    passing = groups.agg(F.expr("avg(flow) AS flow"), F.expr("count(*) AS size"))
-    returning = inward.join(passing.select("grp", "flow", every_salt("size", per_salt)), ["grp", "salt"])
-    arrived = returning.groupBy("item").agg(F.expr("sum(flow) AS flow"))
-    return state.join(arrived, "item").withColumn("residual", F.expr(f"{1 - damping}D + {damping}D * flow - score"))
-
-
-def _relative_error_bound(state: DataFrame, damping: float) -> float:
-    """The walk preserves scores proportional to degree, so residual per degree bounds error per degree."""
-    worst = state.selectExpr("max(abs(residual) / degree) * max(degree / greatest(score, 1e-9D))").first()[0]
-    return (worst or 0.0) / (1 - damping)

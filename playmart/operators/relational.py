@@ -33,6 +33,16 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def per_key_for_join(rows: DataFrame, key: str, *measures: str) -> DataFrame:
+    """Aggregate ``measures`` per ``key``, for a join with rows in which one key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and it would join a
+    plain aggregate where it lies. Grouping by a struct of the key gets it a shuffle of its own.
+    """
+    grouped = rows.groupBy(F.struct(key).alias("_key")).agg(*map(F.expr, measures))
+    return grouped.select("_key.*", *grouped.columns[1:])
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Return each key's first row in ``order``. Every task reduces its own rows before the shuffle."""
     first = F.min_by(F.struct(*rows.columns), F.struct(*order))

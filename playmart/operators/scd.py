@@ -6,14 +6,16 @@ audit stamp ``updated_dt``. A version also has ``version_no``, ``is_current`` an
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import moment, nearest_minute
+from playmart.functions.text import fold_case_and_padding
 from playmart.operators.ordering import MAX_WINDOW_ROWS, OrderedGroups, highest, number_rows
-from playmart.operators.relational import union_all
+from playmart.operators.relational import any_of, union_all
 from playmart.scratch import materialize
 
 # A first version is valid from the start of history, and the current one until its end.
@@ -21,68 +23,84 @@ HISTORY_START = datetime(2000, 1, 1)
 HISTORY_END = datetime(2079, 1, 1)
 
 
-def changed_members(stored: DataFrame, source: DataFrame, member: str, tracked: Sequence[str]) -> DataFrame:
-    """Return the source rows that are new or differ from the stored row in a ``tracked`` column.
+@dataclass(frozen=True)
+class DimensionMerge:
+    """One load of one dimension. Members that are gone from the source stay as they are.
 
-    The struct ``stored`` holds the stored row, or null for a new member. A null equals a null.
+    Attributes:
+        member: The column with the source's id.
+        surrogate: The column with the dimension's own key, if it has one. New rows get the next free
+            keys in id order, and no key ever changes.
+        run_at: The time of the load.
+        ignore_case: Whether texts that differ only in case or trailing spaces count as unchanged.
     """
-    paired = source.join(stored.select(member, F.struct(*stored.columns).alias("stored")), member, "left")
-    same = " AND ".join(f"{name} <=> stored.{name}" for name in tracked)
-    return paired.where(f"stored IS NULL OR NOT ({same})")
 
-
-def first_members(source: DataFrame, member: str, surrogate: str | None, run_at: datetime, after: int = 0) -> DataFrame:
-    """Return new members stamped and, if there is a ``surrogate`` key, numbered in id order."""
-    keyed = number_rows(source, [member], surrogate, after) if surrogate else source
-    return keyed.withColumn("updated_dt", moment(run_at))
-
-
-def merge_overwriting(
-    stored: DataFrame, source: DataFrame, member: str, surrogate: str | None, run_at: datetime
-) -> DataFrame | None:
-    """Add new members and overwrite changed ones; return ``None`` if there are neither.
-
-    Overwritten rows keep their surrogate key. Unchanged rows, and those gone from the source, also
-    keep their stamp.
-    """
-    changes = materialize(changed_members(stored, source, member, source.columns))
-    if changes.isEmpty():
-        return None
-    written = first_members(changes.drop("stored"), member, None, run_at)
-    if surrogate:
-        new = changes.where("stored IS NULL").drop("stored")
-        overwritten = changes.where("stored IS NOT NULL").select(*source.columns, f"stored.{surrogate}")
-        written = first_members(new, member, surrogate, run_at, highest(stored, surrogate)).unionByName(
-            overwritten.withColumn("updated_dt", moment(run_at))
+    member: str
+    surrogate: str | None
+    run_at: datetime
+    ignore_case: bool = False
+
+    def changes(self, stored: DataFrame, source: DataFrame, tracked: Sequence[str]) -> DataFrame:
+        """Return the source rows that are new or differ from the stored row in a ``tracked`` column.
+
+        The struct ``stored`` holds the stored row, or null for a new member. A null equals a null.
+        """
+        types = dict(source.dtypes)
+
+        def differs(name: str) -> Column:
+            comparable = fold_case_and_padding if self.ignore_case and types[name] == "string" else F.col
+            return ~comparable(name).eqNullSafe(comparable(f"stored.{name}"))
+
+        paired = source.join(stored.selectExpr(self.member, "struct(*) AS stored"), self.member, "left")
+        return paired.where(F.isnull("stored") | any_of(map(differs, tracked)))
+
+    def new_rows(self, source: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """Return ``source`` stamped, and keyed above the ``stored`` rows if there are any."""
+        if self.surrogate:
+            last_key = 0 if stored is None else highest(stored, self.surrogate)
+            source = number_rows(source, [self.member], self.surrogate, last_key)
+        return self._stamped(source)
+
+    def overwrite(self, stored: DataFrame, source: DataFrame) -> DataFrame | None:
+        """Add new members and overwrite changed ones; return ``None`` if there are neither."""
+        changes = materialize(self.changes(stored, source, source.columns))
+        if changes.isEmpty():
+            return None
+        kept_key = [f"stored.{self.surrogate}"] if self.surrogate else []
+        overwritten = self._stamped(changes.where("stored IS NOT NULL").select(*source.columns, *kept_key))
+        added = self.new_rows(changes.where("stored IS NULL").drop("stored"), stored)
+        return union_all([stored.join(changes, self.member, "left_anti"), overwritten, added])
+
+    def first_versions(self, source: DataFrame) -> DataFrame:
+        """Return version 1 of every member, valid through all of history."""
+        return self._opened(self.new_rows(source).withColumn("version_no", F.lit(1)))
+
+    def add_versions(self, stored: DataFrame, source: DataFrame, tracked: Sequence[str]) -> DataFrame | None:
+        """Open a version for each member who is new or changed in ``tracked``; ``None`` if there is none.
+
+        A changed member's new version starts at the minute nearest to the load, and the old one ends a
+        minute earlier, otherwise untouched. Both are in the result, so storing it can't part them.
+        """
+        changes = materialize(self.changes(stored.where("is_current"), source, tracked))
+        if changes.isEmpty():
+            return None
+        superseded = changes.where("stored IS NOT NULL").select("stored.*")
+        closed = superseded.withColumns({"to_dt": _minute_before(self._minute), "is_current": F.lit(False)})
+        successors = changes.selectExpr(*source.columns, "coalesce(stored.version_no, 0) + 1 AS version_no")
+        untouched = stored.join(superseded, [self.member, "version_no"], "left_anti")
+        return union_all([untouched, closed, self._opened(self.new_rows(successors, stored))])
+
+    @property
+    def _minute(self) -> Column:
+        return nearest_minute(moment(self.run_at))
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("updated_dt", moment(self.run_at))
+
+    def _opened(self, versions: DataFrame) -> DataFrame:
+        return versions.withColumns(
+            {"from_dt": _start_of_version(self._minute), "to_dt": moment(HISTORY_END), "is_current": F.lit(True)}
         )
-    return stored.join(changes.select(member), member, "left_anti").unionByName(written)
-
-
-def first_versions(source: DataFrame, member: str, surrogate: str, run_at: datetime) -> DataFrame:
-    """Return version 1 of every member, valid through all of history."""
-    return _open_versions(first_members(source, member, surrogate, run_at), F.lit(1), run_at)
-
-
-def merge_versioned(
-    stored: DataFrame, source: DataFrame, member: str, surrogate: str, tracked: Sequence[str], run_at: datetime
-) -> DataFrame | None:
-    """Open a version for each new or changed member; return ``None`` if there are neither.
-
-    A changed member's new version starts at the minute nearest to ``run_at`` and the old one ends a
-    minute earlier, otherwise untouched. Both are in the result, so storing it can't part them.
-    Changes outside ``tracked``, and members gone from the source, change nothing.
-    """
-    changes = materialize(changed_members(stored.where("is_current"), source, member, tracked))
-    if changes.isEmpty():
-        return None
-    superseded = changes.where("stored IS NOT NULL").select("stored.*")
-    closed = superseded.withColumns(
-        {"to_dt": _minute_before(nearest_minute(moment(run_at))), "is_current": F.lit(False)}
-    )
-    successors = changes.select(*source.columns, F.expr("coalesce(stored.version_no, 0) + 1 AS version_no"))
-    keyed = first_members(successors, member, surrogate, run_at, highest(stored, surrogate))
-    opened = _open_versions(keyed, F.col("version_no"), run_at)
-    return union_all([stored.join(superseded.select(surrogate), surrogate, "left_anti"), closed, opened])
 
 
 def replay_versions(
@@ -115,17 +133,14 @@ def replay_versions(
     return versions.select(
         *initial.columns,
         F.col("version_no").cast("int"),
-        F.when(F.col("version_no") == 1, moment(HISTORY_START)).otherwise(takes_effect).alias("from_dt"),
+        _start_of_version(takes_effect).alias("from_dt"),
         F.coalesce(_minute_before(F.col("superseded_at")), moment(HISTORY_END)).alias("to_dt"),
         F.col("superseded_at").isNull().alias("is_current"),
     )
 
 
-def _open_versions(rows: DataFrame, version_no: Column, run_at: datetime) -> DataFrame:
-    from_dt = F.when(version_no == 1, moment(HISTORY_START)).otherwise(nearest_minute(moment(run_at)))
-    return rows.withColumns(
-        {"version_no": version_no, "from_dt": from_dt, "to_dt": moment(HISTORY_END), "is_current": F.lit(True)}
-    )
+def _start_of_version(changed_at: Column) -> Column:
+    return F.when(F.expr("version_no = 1"), moment(HISTORY_START)).otherwise(changed_at)
 
 
 def _minute_before(time: Column) -> Column:

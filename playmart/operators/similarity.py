@@ -28,7 +28,7 @@ def most_similar(
     pairs = _shared_small_groups(links.join(large, "grp", "left_anti"))
     if not large.isEmpty():
         in_large = materialize(_with_larger_groups(links.join(large, "grp")))
-        nominees = _nominees(in_large, k, min_shared, small_group).selectExpr("a", "b", "0L AS shared")
+        nominees = _nominees(in_large, k, min_shared, max(small_group, 1)).selectExpr("a", "b", "0L AS shared")
         pairs = _add_large_groups(_total(pairs.union(nominees)), in_large)
 
     scored = (

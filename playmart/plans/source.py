@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.ingest import repairs, sandbox
 from playmart.ingest.build import build_source, profile_tables
 from playmart.ingest.bulk_import import import_batch
-from playmart.ingest.edit_logs import EDITED_TABLES, apply_edit_logs
+from playmart.ingest.edit_logs import EDITED_TABLES, apply_edit_logs, current_source
 from playmart.ingest.play_feed import ingest_plays
-from playmart.quality import imports
+from playmart.quality import imports, rules
 from playmart.quality.audit import count_changes
 from playmart.quality.keys import KeyPolicy
 from playmart.scratch import new_location
@@ -78,6 +78,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.broken_foreign_keys(inputs, inputs["import_rows"])
 
 
+def check_edited_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that break each rule once the edit logs and the play feed are taken in unchecked."""
+    return rules.check_source(copy_source(spark, current_source(Extracts(spark, data_dir))))
+
+
 def insert_songs_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the songs, with those of the bulk import whose name and artist are new."""
     inputs = Extracts(spark, data_dir)

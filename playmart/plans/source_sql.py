@@ -1,6 +1,9 @@
 """What the plans in ``source`` must return, in DuckDB SQL."""
 
-from playmart.plans.shared_sql import EDITED, last_edits
+from collections.abc import Iterator
+
+from playmart.plans.shared_sql import EDITED, FEED_PLAYS, last_edits
+from playmart.sources.mixed import mixed_name
 
 _COLUMNS = {
     "genre": ["genre_id", "genre_name"],
@@ -153,6 +156,33 @@ CHECK_FOREIGN_KEYS = f"with {_STORED_AND_OFFERED} " + " union all ".join(
     for parent in parents
 )
 
+
+def _rules(table: str) -> Iterator[tuple[str, str, str]]:
+    """Yield each rule of a table: its name, its columns, and the condition under which a row breaks it."""
+    own = {mixed_name(column): column for column in _COLUMNS[table]}
+    key = ", ".join(own[column] for column in _KEYS[table])
+    yield "primary_key", key, f"count(*) over (partition by {key}) > 1"
+    for column in _KEYS[table] + _ALSO_REQUIRED.get(table, []):
+        yield "not_null", own[column], f"{own[column]} is null"
+    for text in (own[column] for column in ("entity_name", "email") if column in own):
+        yield "blank", text, f"trim({text}, ' ') = ''"
+        yield "too_long", text, f"length({text}) > 100"
+    if names := [own[column] for column in ("entity_name", _NAME_PARTNERS.get(table)) if column in own]:
+        yield "unique", ", ".join(names), f"count({' || '.join(names)}) over (partition by {', '.join(names)}) > 1"
+    for parent in _PARENTS.get(table, []):
+        known = f"select {parent}_id from {EDITED[parent]}"
+        yield "foreign_key", f"{parent}_id", f"{parent}_id is not null and {parent}_id not in ({known})"
+
+
+_ALL_PLAYS = f"(from play_history union all (from {FEED_PLAYS} except from play_history))"
+
+CHECK_EDITED_SOURCE = " union all ".join(
+    f"""select '{table}' as table_name, '{rule}' as rule, '{columns}' as column_names,
+        count(*) filter (is_bad) as bad_rows from (select {broken} as is_bad from {EDITED.get(table, _ALL_PLAYS)})"""
+    for table in _COLUMNS
+    for rule, columns, broken in _rules(table)
+)
+
 INSERT_SONGS_IF_ABSENT = """
 with new as (
     from import_rows i

@@ -11,7 +11,7 @@ from playmart.streaming.edits import ListenerVersionsStream, PlaylistMirrorStrea
 from playmart.streaming.job import StreamJob
 from playmart.streaming.plays import DailyGenrePlaysStream, FactPlaysStream, TopSongsStream
 from playmart.streaming.replay import replay
-from playmart.warehouse.facts import plays_in_source_ids
+from playmart.warehouse.lookups import plays_in_source_ids
 
 
 def stream_load_fact_plays(spark: SparkSession, data_dir: str) -> DataFrame:

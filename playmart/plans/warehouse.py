@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.errors import LoadFailed
-from playmart.functions.dates import month_key, month_label
+from playmart.functions.dates import moment, month_key, month_label
 from playmart.ingest.edit_logs import current_source
 from playmart.ingest.play_feed import distinct_plays, extended_history
+from playmart.metrics.source import SourceMetrics
+from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.operators.relational import union_all
-from playmart.plans.dates import AS_OF, FIRST_RUN, MONTH_BEFORE, RERUN, SECOND_RUN
+from playmart.plans.dates import AS_OF, FIRST_RUN, HALF_YEARLY_RUNS, MONTH_BEFORE, RERUN, SECOND_RUN
 from playmart.plans.source import copy_source
-from playmart.quality import audit
+from playmart.quality import audit, rules
 from playmart.quality.keys import KeyPolicy
 from playmart.scratch import materialize, new_location
 from playmart.sources.extracts import Extracts
-from playmart.sources.model import LISTENER, PLAY_HISTORY, SONG, SOURCE_TABLES
+from playmart.sources.model import GENRE, LISTENER, PLAY_HISTORY, SONG, SOURCE_TABLES
 from playmart.sources.store import Snapshot, TableStore
 from playmart.sources.table import MONTH_KEY, Table, Tables
-from playmart.warehouse import facts, history, maintenance
+from playmart.warehouse import history, lookups, maintenance
 from playmart.warehouse.calendar import calendar_of_plays
 from playmart.warehouse.catch_up import catch_up
 from playmart.warehouse.load import load_warehouse
@@ -43,7 +45,7 @@ def etl_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the second run inserts, updates and deletes in each table."""
-    return audit.count_changes(*_both_runs(spark, data_dir, LOADED_TABLES, KeyPolicy.REFUSE), LOADED_TABLES.values())
+    return audit.count_changes(*_both_runs(spark, data_dir), LOADED_TABLES.values())
 
 
 def etl_rerun_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +70,11 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.count_per_listener(load(current_source(inputs), run_at=SECOND_RUN).loaded())
 
 
+def check_loaded_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse with listener history and count the rows that break each of its rules."""
+    return rules.check_warehouse(load_star(spark, data_dir, *LOADED_TABLES, with_history=True))
+
+
 def load_dim_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the genre dimension after both runs."""
     return _after_both_runs(spark, data_dir, "dim_genre")["dim_genre"]
@@ -83,6 +90,25 @@ def load_dim_listener(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_both_runs(spark, data_dir, "dim_listener")["dim_listener"].drop("version_no", "is_current")
 
 
+def load_dim_listener_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the listener versions after both runs, where case or trailing spaces alone open none."""
+    _, star = _both_runs(spark, data_dir, tables=["dim_listener"], ignore_case=True)
+    return star["dim_listener"].drop("version_no", "is_current")
+
+
+def load_dim_listener_periodically(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the listeners twice a year, each time as edited until then, and return their versions.
+
+    Unlike a replay of the log, such loads see only the last of the changes between two of them.
+    """
+    inputs, root = Extracts(spark, data_dir), new_location(spark, "warehouse")
+    for run_at in HALF_YEARLY_RUNS:
+        so_far = inputs["listener_edits"].where(F.col("edited_at") < moment(run_at))
+        source = current_source({"listener": inputs["listener"], "listener_edits": so_far})
+        load_warehouse(spark, source, root, run_at, tables=["dim_listener"]).loaded()
+    return _listener_versions(TableStore(spark, root).snapshot())
+
+
 def load_dim_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the song dimension after both runs."""
     return _after_both_runs(spark, data_dir, "dim_song")["dim_song"]
@@ -95,14 +121,14 @@ def load_dim_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_playlist_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the mirrored playlist entries after both runs, with their source ids."""
-    entries = facts.entries_in_source_ids(_after_both_runs(spark, data_dir, "fact_playlist_song"))
+    entries = lookups.entries_in_source_ids(_after_both_runs(spark, data_dir, "fact_playlist_song"))
     return entries.select("playlist_id", "song_id", "playlist_key", "song_key", "updated_dt")
 
 
 def load_fact_play_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the loaded plays after both runs, with source ids and the start of their listener version."""
     star = _after_both_runs(spark, data_dir, "fact_play_history")
-    plays = facts.plays_in_source_ids(star, star["fact_play_history"], "from_dt AS version_from_dt")
+    plays = lookups.plays_in_source_ids(star, star["fact_play_history"], "from_dt AS version_from_dt")
     return plays.select("listener_id", "song_id", "play_date_key", "version_from_dt", "updated_dt")
 
 
@@ -114,9 +140,7 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listener_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a listener dimension with a version for every logged profile change, and return the versions."""
-    star = load_star(spark, data_dir, "dim_listener", with_history=True)
-    columns = ("version_no", "listener_name", "email", "created_date", "from_dt", "to_dt")
-    return facts.key_map(star, "listener", *columns).drop("listener_key")
+    return _listener_versions(load_star(spark, data_dir, "dim_listener", with_history=True))
 
 
 def point_in_time_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +181,14 @@ def purge_genre_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lapsed_genres_after_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge two genres' recent plays and return the genres that each model then reports as lapsed."""
+    source, star = _both_models(spark, Extracts(spark, data_dir), (PLAY_HISTORY, SONG, GENRE), ["fact_play_history"])
+    source, star = maintenance.purge_genre_plays(spark, source.root, star.root, PURGED_GENRES, AS_OF)
+    forms = {"source": SourceMetrics(source, AS_OF), "warehouse": WarehouseMetrics(star, AS_OF)}
+    return union_all(form.lapsed_genres().selectExpr(f"'{model}' AS model", "*") for model, form in forms.items())
+
+
 def reset_source_and_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a source and a warehouse, reset both, and count every table before and after."""
     source, star = _both_models(spark, Extracts(spark, data_dir), SOURCE_TABLES, LOADED_TABLES)
@@ -191,14 +223,19 @@ def load_star(spark: SparkSession, inputs: str | Tables, *tables: str, with_hist
     ).loaded()
 
 
-def _both_runs(spark: SparkSession, data_dir: str, tables: Iterable[str], keys: KeyPolicy) -> tuple[Snapshot, Snapshot]:
+def _listener_versions(star: Tables) -> DataFrame:
+    columns = ("version_no", "listener_name", "email", "created_date", "from_dt", "to_dt")
+    return lookups.key_map(star, "listener", *columns).drop("listener_key")
+
+
+def _both_runs(spark: SparkSession, data_dir: str, **options: object) -> tuple[Snapshot, Snapshot]:
     inputs = Extracts(spark, data_dir)
-    load = partial(load_warehouse, spark, warehouse=new_location(spark, "warehouse"), tables=tables, keys=keys)
+    load = partial(load_warehouse, spark, warehouse=new_location(spark, "warehouse"), **options)
     return load(inputs, run_at=FIRST_RUN).loaded(), load(current_source(inputs), run_at=SECOND_RUN).loaded()
 
 
 def _after_both_runs(spark: SparkSession, data_dir: str, table: str) -> Snapshot:
-    return _both_runs(spark, data_dir, [table], KeyPolicy.MERGE_COPIES)[1]
+    return _both_runs(spark, data_dir, tables=[table], keys=KeyPolicy.MERGE_COPIES)[1]
 
 
 def _both_models(

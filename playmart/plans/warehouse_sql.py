@@ -54,20 +54,45 @@ LOAD_DIM_PLAYLIST = _overwritten("playlist", "listener")
 _PROFILE = """listener_id as source_listener_id, coalesce(t.listener_name, 'Unknown') as listener_name,
     coalesce(t.email, 'Unknown') as email, created_date"""
 
-LOAD_DIM_LISTENER = f"""
-with run_1 as (select {_PROFILE} from listener t),
-     opened as (from (select {_PROFILE} from {EDITED["listener"]} t)
-                anti join run_1 using (source_listener_id, listener_name, email))
-select row_number() over (order by updated_dt, source_listener_id) as listener_key, * from (
-    select *, {_START} as from_dt,
-           if(source_listener_id in (select source_listener_id from opened), {_RUN_2} - interval 1 minute, {_END})
-               as to_dt,
-           {_RUN_1} as updated_dt
-    from run_1
-    union all
-    select *, if(source_listener_id in (select listener_id from listener), {_RUN_2}, {_START}), {_END}, {_RUN_2}
-    from opened)
-union all select 0, 0, 'Unknown', 'Unknown', date '2000-01-01', {_START}, {_END}, {_START}"""
+
+def _versioned(compared_as: str) -> str:
+    """Return the listener dimension after both runs, given a template for how texts are compared."""
+    same = " and ".join(
+        f"{compared_as.format('e.' + text)} = {compared_as.format('r.' + text)}" for text in ("listener_name", "email")
+    )
+    return f"""
+    with run_1 as (select {_PROFILE} from listener t),
+         opened as (from (select {_PROFILE} from {EDITED["listener"]} t) e
+                    anti join run_1 r on e.source_listener_id = r.source_listener_id and {same})
+    select row_number() over (order by updated_dt, source_listener_id) as listener_key, * from (
+        select *, {_START} as from_dt,
+               if(source_listener_id in (select source_listener_id from opened), {_RUN_2} - interval 1 minute, {_END})
+                   as to_dt,
+               {_RUN_1} as updated_dt
+        from run_1
+        union all
+        select *, if(source_listener_id in (select listener_id from listener), {_RUN_2}, {_START}), {_END}, {_RUN_2}
+        from opened)
+    union all select 0, 0, 'Unknown', 'Unknown', date '2000-01-01', {_START}, {_END}, {_START}"""
+
+
+LOAD_DIM_LISTENER = _versioned("{}")
+LOAD_DIM_LISTENER_IGNORING_CASE = _versioned("lower(rtrim({}, ' '))")
+
+LOAD_DIM_LISTENER_PERIODICALLY = f"""
+with runs as (select unnest(generate_series(timestamp '2024-01-01 10:00:00', {_RUN_2}, interval 6 month)) as run_at),
+seen as (
+    select run_at, {_PROFILE}
+    from (from listener union all by name from listener_edits) t join runs on edited_at is null or edited_at < run_at
+    qualify is_delete is not true
+        and 1 = row_number() over (partition by listener_id, run_at order by edited_at desc nulls last, edit_id desc)),
+opened as (
+    from seen qualify (listener_name, email) is distinct from
+                      lag((listener_name, email)) over (partition by source_listener_id order by run_at))
+select source_listener_id as listener_id, (row_number() over history)::int as version_no,
+       listener_name, email, created_date, if(version_no = 1, {_START}, run_at) as from_dt,
+       coalesce(lead(run_at) over history - interval 1 minute, {_END}) as to_dt
+from opened window history as (partition by source_listener_id order by run_at)"""
 
 LOAD_FACT_PLAYLIST_SONG = f"""
 select distinct playlist_id, song_id, playlist_key, song_key, coalesce(first_loaded, {_RUN_2}) as updated_dt
@@ -194,6 +219,16 @@ select model, strftime(play_date, '%Y-%m') as month,
 from (select 'source' as model, * from play_history union all select 'warehouse', * from {FACTS})
 group by all"""
 
+LAPSED_GENRES_AFTER_PURGE = f"""
+with plays as (
+    from (select 'source' as model, * from play_history union all select 'warehouse', * from {FACTS})
+    join song using (song_id) left join genre using (genre_id) where not {_PURGED})
+select model, if(model = 'warehouse' and genre_id is null, 'Unknown', p.genre_name) as genre_name
+from plays p
+where (p.genre_name is not null or (model = 'warehouse' and genre_id is null)) and model not in (
+    select model from plays where model = 'source' and genre_id is null and play_date >= date '2025-05-15')
+group by 1, 2 having max(play_date) between date '2024-11-15' and date '2025-05-14'"""
+
 RESET_SOURCE_AND_WAREHOUSE = " union all ".join(
     [
         f"select table_name, loaded + seeded as rows_before, seeded as rows_after from ({_FIRST_COUNTS})",

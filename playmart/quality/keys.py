@@ -3,22 +3,21 @@
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.concurrency import for_each
 from playmart.errors import KeyViolation
 from playmart.operators.constraints import bad_keys
-from playmart.sources.model import INPUT_TABLES, PLAY_HISTORY, PLAYLIST_SONG
+from playmart.operators.relational import union_all
 from playmart.sources.table import Table, Tables
-from playmart.sources.views import Views
 
 
 class KeyPolicy(Enum):
     """What a job does about unsound primary keys in its input.
 
     Attributes:
-        REFUSE: Check every table and change nothing if a key is unsound.
+        REFUSE: Check every table, and change nothing if a key is null or repeated. An entity's own id
+            must also be positive, since the warehouse reserves 0 for its Unknown rows.
         MERGE_COPIES: Count a repeated play or playlist entry once, as overlapping extracts need. Such
             a row is nothing but its key, so copies can't disagree. The other tables are checked.
         TRUST: Take the rows as they come, which saves a shuffle of every table. This suits a source
@@ -29,37 +28,37 @@ class KeyPolicy(Enum):
     MERGE_COPIES = "merge-copies"
     TRUST = "trust"
 
-    def admit(self, source: Tables) -> Tables:
-        """Return the source as a job under this policy reads it."""
-        return Views(INPUT_TABLES, lambda name: self._admitted(source[name], name))
+    def admit(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Return ``rows`` of ``table`` as a job under this policy takes them in."""
+        return rows.dropna().distinct() if self._merges(table) else rows
 
-    def check(self, spark: SparkSession, source: Tables, tables: Sequence[Table]) -> None:
+    def check(self, source: Tables, tables: Sequence[Table]) -> None:
         """Raise ``KeyViolation`` if this policy refuses one of ``tables``."""
-        if self is not KeyPolicy.TRUST:
-            require_primary_keys(spark, source, [table for table in tables if not self._merges(table.name)])
-
-    def _merges(self, name: str) -> bool:
-        return self is KeyPolicy.MERGE_COPIES and name in (PLAY_HISTORY.name, PLAYLIST_SONG.name)
-
-    def _admitted(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.dropna().distinct() if self._merges(name) else rows
-
-
-def require_primary_keys(spark: SparkSession, source: Tables, tables: Sequence[Table]) -> None:
-    """Raise ``KeyViolation`` if a key of one of ``tables`` is null or repeated.
-
-    An entity's own id must also be positive, since the warehouse reserves 0 for its Unknown rows.
-    """
-    faults = for_each(spark, lambda table: _describe_fault(source[table.name], table), tables)
-    if any(faults):
-        raise KeyViolation("; ".join(filter(None, faults)))
-
-
-def _describe_fault(rows: DataFrame, table: Table) -> str | None:
-    faulty = bad_keys(rows, table.key).select(*table.key)
-    if len(table.key) == 1:
-        faulty = faulty.union(rows.select(*table.key).where(f"{table.key[0]} <= 0"))
-    example = faulty.agg(F.min(F.struct(*table.key))).first()[0]
-    if example is None:
-        return None
-    return f"{table.name} has a null, repeated or reserved primary key, such as {example.asDict()}"
+        checked = [table for table in tables if self is not KeyPolicy.TRUST and not self._merges(table)]
+        if not checked:
+            return
+        faults = _unsound_keys(source, checked).groupBy("table_name").agg(F.count("*"), F.min("key")).collect()
+        if faults:
+            details = (f"{count} in {name}, such as {example}" for name, count, example in sorted(faults))
+            raise KeyViolation(f"null, repeated or reserved primary keys: {'; '.join(details)}")
+
+    def _merges(self, table: Table) -> bool:
+        return self is KeyPolicy.MERGE_COPIES and len(table.key) == len(table.columns)
+
+
+def _unsound_keys(source: Tables, tables: Sequence[Table]) -> DataFrame:
+    """Return ``table_name`` and ``key`` of every fault. All single-column keys share one shuffle."""
+    faults = [
+        bad_keys(source[table.name], table.key).selectExpr(
+            f"'{table.name}' AS table_name", f"string(struct({', '.join(table.key)})) AS key"
+        )
+        for table in tables
+        if len(table.key) > 1
+    ]
+    if entities := [table for table in tables if len(table.key) == 1]:
+        ids = union_all(
+            source[table.name].selectExpr(f"'{table.name}' AS table_name", f"{table.key[0]} AS id") for table in entities
+        )
+        unsound = ids.groupBy("table_name", "id").count().where("count > 1 OR id IS NULL OR id <= 0")
+        faults.append(unsound.selectExpr("table_name", "string(struct(id)) AS key"))
+    return union_all(faults)

@@ -1,6 +1,7 @@
 """Read Parquet extracts with their declared schemas."""
 
 from collections.abc import Iterator, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,10 +35,12 @@ class Extracts(Mapping[str, DataFrame]):
         self._spark = spark
         self._folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in INPUT_TABLES}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = read_extract(self._spark, f"{self._folder}/{name}.parquet", INPUT_TABLES[name])
+        with self._locks[name]:
+            if name not in self._opened:
+                self._opened[name] = read_extract(self._spark, f"{self._folder}/{name}.parquet", INPUT_TABLES[name])
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

@@ -13,11 +13,16 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """Return the sorted names of the folder's entries, or none if it doesn't exist."""
+    def names(self, prefix: str = "") -> list[str]:
+        """Return the sorted names in the folder that start with ``prefix``; none if it doesn't exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def has(self, name: str) -> bool:
+        """Return whether the folder has an entry of this name."""
+        return self._files.exists(self._new_path(self._path, name))
 
     def read_text(self, name: str) -> str:
         """Return the contents of a small file."""

@@ -11,16 +11,48 @@ Published folders are never altered or removed. A store takes one writing job at
 """
 
 import json
+import logging
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.functions.dates import month_key
 from playmart.sources.files import Folder
 from playmart.sources.table import MONTH_KEY, Table
 
+log = logging.getLogger(__name__)
+
+MAX_PENDING_UPSERTS = 32
+
+
+@dataclass
+class _Entry:
+    """A table in the manifest. ``key_folders`` hold the values of ``key`` whose earlier rows were replaced."""
+
+    columns: dict[str, str]
+    dated_by: str | None
+    folders: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    key_folders: list[str] = field(default_factory=list)
+
+    @property
+    def table(self) -> Table:
+        return Table("rows", self.columns, dated_by=self.dated_by)
+
+    @property
+    def key_table(self) -> Table:
+        return Table("keys", {name: self.columns[name] for name in self.key})
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
 
 def _month_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
@@ -39,51 +71,62 @@ class Snapshot(Mapping[str, DataFrame]):
         self.root = root
         self.version = version
         self.marks: dict[str, int] = manifest.get("marks", {})
-        entries = manifest.get("tables", {})
-        self._tables = {
-            name: Table(name, entry["columns"], dated_by=entry["dated_by"]) for name, entry in entries.items()
-        }
-        self._folders: dict[str, list[str]] = {name: entry["folders"] for name, entry in entries.items()}
-        self._opened: dict[tuple[str, ...], DataFrame] = {}
+        self._entries = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self._folders[name])
+        return self._read(name, self._entries[name].folders)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._tables
+        return name in self._entries
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+        return iter(self._entries)
 
     def __len__(self) -> int:
-        return len(self._tables)
+        return len(self._entries)
 
     def folders(self, name: str) -> list[str]:
-        """Return the Parquet folders that hold a table, for tools other than Spark."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._folders[name]]
+        """Return a table's Parquet folders. Other tools can read them as they are unless upserts are pending."""
+        entry = self._entries[name]
+        return [f"{self.root}/{name}/{folder}" for folder in entry.folders + entry.key_folders]
+
+    def has_files(self, name: str) -> bool:
+        """Return whether a table exists and has been written to since it was created."""
+        return name in self and bool(self._entries[name].folders)
 
     def months(self, name: str) -> set[int]:
         """Return the months (``yyyyMM``) in which a monthly table has rows."""
-        return {_month_of(folder) for folder in self._folders[name]}
+        return set(map(_month_of, self._entries[name].folders))
 
     def read_months(self, name: str, months: Collection[int]) -> DataFrame:
         """Read some months of a monthly table, without even listing the others' files."""
-        return self._read(name, [folder for folder in self._folders[name] if _month_of(folder) in months])
+        return self._read(name, [folder for folder in self._entries[name].folders if _month_of(folder) in months])
 
     def read_unshared(self, name: str, other: "Snapshot") -> DataFrame:
-        """Read the folders of a table that ``other`` lacks: only there can the two states differ."""
-        shared = set(other._folders.get(name, ()))
-        return self._read(name, [folder for folder in self._folders[name] if folder not in shared])
+        """Read the part of a table in which it can differ from ``other``, another state of the store."""
+        own, theirs = self._entries[name], other._entries[name]
+        shared = set(theirs.folders) if own.key_folders == theirs.key_folders else set()
+        return self._read(name, [folder for folder in own.folders if folder not in shared])
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
-        table = self._tables[name]
+        entry = self._entries[name]
         if not folders:
-            return table.empty(self.spark)
+            return entry.table.empty(self.spark)
+        rows = self._scan(name, entry.table, folders)
+        if entry.key_folders:
+            same_key = " AND ".join(f"rows.{column} = keys.{column}" for column in entry.key)
+            older = "int(split_part(rows.write, '_', 1)) < int(split_part(keys.write, '_', 1))"
+            keys = self._scan(name, entry.key_table, entry.key_folders).alias("keys")
+            rows = rows.alias("rows").join(keys, F.expr(f"{same_key} AND {older}"), "left_anti")
+        return rows.selectExpr(*entry.columns)
+
+    def _scan(self, name: str, table: Table, folders: Sequence[str]) -> DataFrame:
         paths = tuple(f"{self.root}/{name}/{folder}" for folder in folders)
-        if paths not in self._opened:
+        if paths not in self._scans:
             reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", f"{self.root}/{name}")
-            self._opened[paths] = reader.parquet(*paths).selectExpr(*table.columns)
-        return self._opened[paths]
+            self._scans[paths] = reader.parquet(*paths)
+        return self._scans[paths]
 
 
 class Change(Snapshot):
@@ -98,8 +141,7 @@ class Change(Snapshot):
 
     def create(self, table: Table) -> None:
         """Declare ``table`` without rows, in place of any earlier table of its name."""
-        self._folders[table.name] = []
-        self._tables[table.name] = table
+        self._entries[table.name] = _Entry(dict(table.columns), table.dated_by)
 
     def ensure(self, *tables: Table) -> None:
         """Create those of ``tables`` that don't exist yet."""
@@ -114,20 +156,56 @@ class Change(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, leaving its files as they are."""
-        self._folders[name] = self._folders[name] + self._write(name, rows)
+        entry = self._entries[name]
+        entry.folders += self._write(name, entry.table, rows, len(entry.folders))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole contents."""
-        self._folders[name] = self._write(name, rows)
+        entry = self._entries[name]
+        self._entries[name] = _Entry(entry.columns, entry.dated_by, self._write(name, entry.table, rows, 0))
 
     def replace_months(self, name: str, months: Collection[int], rows: DataFrame) -> None:
         """Swap some months of a monthly table for ``rows``. A month may end up empty."""
-        kept = [folder for folder in self._folders[name] if _month_of(folder) not in months]
-        self._folders[name] = kept + self._write(name, rows)
+        entry = self._entries[name]
+        entry.folders = [folder for folder in entry.folders if _month_of(folder) not in months]
+        self.append(name, rows)
+
+    def upsert(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the rows that match one of ``keys`` and add ``rows``, in a table that is not monthly.
+
+        Only the keys and the new rows are written, and readers skip the replaced rows. After
+        ``MAX_PENDING_UPSERTS`` of these the table is rewritten without them.
+        """
+        entry = self._entries[name]
+        position = len(entry.folders)
+        if not position or len(entry.key_folders) >= MAX_PENDING_UPSERTS or entry.key not in ([], keys.columns):
+            self.replace(name, self[name].join(keys, keys.columns, "left_anti").unionByName(entry.table.conform(rows)))
+            return
+        entry.key = keys.columns
+        entry.key_folders += self._write(name, entry.key_table, keys, position)
+        self.append(name, rows)
+
+    def compact(self, name: str) -> None:
+        """Merge what many small writes have left. Of a monthly table, only such months are rewritten."""
+        entry = self._entries[name]
+        if not entry.table.monthly:
+            if len(entry.folders) > 1:
+                self.replace(name, self[name])
+        elif months := {month for month, writes in Counter(map(_month_of, entry.folders)).items() if writes > 1}:
+            self.replace_months(name, months, self.read_months(name, months))
+
+    def manifest(self) -> str:
+        """Return the manifest that would publish this state."""
+        tables = {name: asdict(entry) for name, entry in sorted(self._entries.items())}
+        return json.dumps({"tables": tables, "marks": self.marks}, indent=1)
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
-        table = self._tables[name]
-        folder = f"write={uuid.uuid4().hex}"
+    def abandon(self) -> None:
+        """Remove the folders written for this change, which must not have been published."""
+        for path in self._written:
+            Folder(self.spark, path).remove()
+
+    def _write(self, name: str, table: Table, rows: DataFrame, position: int) -> list[str]:
+        folder = f"write={position}_{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
         self._written.append(path)
         rows = table.conform(rows)
@@ -138,18 +216,7 @@ class Change(Snapshot):
             rows = rows.withColumn(MONTH_KEY, month_key(table.dated_by))
         # Rebalancing splits busy months over many tasks and keeps quiet ones in a single file.
         rows.hint("rebalance", MONTH_KEY).write.partitionBy(MONTH_KEY).parquet(path)
-        return [f"{folder}/{month}" for month in Folder(self.spark, path).names() if month.startswith(MONTH_KEY)]
-
-    def _manifest(self) -> str:
-        tables = {
-            name: {"columns": dict(table.columns), "dated_by": table.dated_by, "folders": self._folders[name]}
-            for name, table in sorted(self._tables.items())
-        }
-        return json.dumps({"tables": tables, "marks": self.marks}, indent=1)
-
-    def _abandon(self) -> None:
-        for path in self._written:
-            Folder(self.spark, path).remove()
+        return [f"{folder}/{month}" for month in Folder(self.spark, path).names(MONTH_KEY)]
 
 
 class TableStore:
@@ -168,15 +235,15 @@ class TableStore:
     def change(self) -> Iterator[Change]:
         """Collect writes in a ``with`` block and publish them together if it ends without error."""
         change = Change(self.spark, self.root, *self._latest())
-        unchanged = change._manifest()
+        unchanged = change.manifest()
         try:
             yield change
         except BaseException:
-            change._abandon()
+            change.abandon()
             raise
-        manifest = change._manifest()
-        if manifest != unchanged:
-            self._manifests.publish_text(f"{change.version + 1:010d}.json", manifest)
+        if (manifest := change.manifest()) != unchanged:
+            self._manifests.publish_text(_manifest_name(change.version + 1), manifest)
+            log.info("published version %d of %s", change.version + 1, self.root)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the table ``name`` and return the stored table."""
@@ -184,8 +251,36 @@ class TableStore:
             change.save(name, rows)
         return change[name]
 
+    def compact(self) -> None:
+        """Merge the small files of all tables."""
+        with self.change() as change:
+            for name in list(change):
+                change.compact(name)
+
+    def retired_folders(self) -> list[str]:
+        """Return the folders that the latest state doesn't use.
+
+        Whoever owns the store may delete them while no job is writing to it or reading an older state.
+        """
+        latest = self.snapshot()
+        retired = []
+        for name in latest:
+            in_use = set(latest.folders(name))
+            for write in self._subfolders(f"{self.root}/{name}", "write="):
+                retired += [leaf for leaf in self._subfolders(write, MONTH_KEY) or [write] if leaf not in in_use]
+        return retired
+
+    def _subfolders(self, path: str, prefix: str) -> list[str]:
+        return [f"{path}/{name}" for name in Folder(self.spark, path).names(prefix)]
+
     def _latest(self) -> tuple[int, dict]:
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not published:
-            return 0, {}
-        return int(published[-1].removesuffix(".json")), json.loads(self._manifests.read_text(published[-1]))
+        """Find the last manifest by bisection: they are numbered without gaps, and a stream writes very many."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifests.has(_manifest_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, key=is_missing)
+        return version, json.loads(self._manifests.read_text(_manifest_name(version))) if version else {}

@@ -13,13 +13,12 @@ from playmart.sources.model import ENTRY_EDITS, PLAY_FEED
 from playmart.sources.store import Change, Snapshot
 from playmart.sources.table import Table, Tables
 from playmart.streaming.job import StreamJob
-from playmart.streaming.revised import RevisedTable
 
 SESSION_GAP = timedelta(minutes=30)
 FOLLOW_UP_TIME = timedelta(hours=24)
 
 _EVENT = {"listener_id": "bigint", "song_id": "bigint", "played_at": "timestamp_ntz"}
-_SESSION = ("listener_id", "session_start")
+_SESSION = {"listener_id": "bigint", "session_start": "timestamp_ntz"}
 
 
 def _distinct_events(feed: DataFrame) -> DataFrame:
@@ -36,27 +35,16 @@ class SessionsStream(StreamJob):
     NAME = "listening_sessions"
     INPUTS = (PLAY_FEED,)
 
-    _EVENTS = RevisedTable(Table("session_events", {**_EVENT, "session_start": "timestamp_ntz"}, key=_SESSION))
-    _SESSIONS = RevisedTable(
-        Table(
-            "listening_sessions",
-            {
-                "listener_id": "bigint",
-                "session_start": "timestamp_ntz",
-                "session_end": "timestamp_ntz",
-                "event_count": "bigint",
-                "song_count": "bigint",
-            },
-            key=_SESSION,
-        )
+    _EVENTS = Table("session_events", {**_EVENT, **_SESSION})
+    _SESSIONS = Table(
+        NAME, {**_SESSION, "session_end": "timestamp_ntz", "event_count": "bigint", "song_count": "bigint"}
     )
 
     def _prepare(self, change: Change, source: Tables) -> None:
-        self._EVENTS.create(change)
-        self._SESSIONS.create(change)
+        change.ensure(self._EVENTS, self._SESSIONS)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        new, stored = _distinct_events(batch), self._EVENTS.read(change)
+        new, stored = _distinct_events(batch), change[self._EVENTS.name]
         slot = time_slot("played_at", SESSION_GAP)
         nearby = new.select("listener_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
         neighbours = stored.withColumn("slot", slot).join(nearby, ["listener_id", "slot"], "left_semi")
@@ -71,13 +59,10 @@ class SessionsStream(StreamJob):
         )
         run_together(
             self.spark,
-            lambda: self._EVENTS.revise(change, reopened, labelled),
-            lambda: self._SESSIONS.revise(change, reopened, sessions),
+            lambda: change.upsert(self._EVENTS.name, reopened, labelled),
+            lambda: change.upsert(self.NAME, reopened, sessions),
         )
 
-    def _result(self, stored: Snapshot) -> DataFrame:
-        return self._SESSIONS.read(stored)
-
 
 class AddedThenPlayedStream(StreamJob):
     """Finds, for each song added to a playlist, when the owner first played it within the next day.
@@ -97,18 +82,17 @@ class AddedThenPlayedStream(StreamJob):
         "edited_at": "timestamp_ntz",
     }
     _EVENTS = Table("play_events", _EVENT, dated_by="played_at")
-    _ADDITIONS = RevisedTable(Table("playlist_additions", {**_ADDITION, "played_at": "timestamp_ntz"}, key=("edit_id",)))
+    _ADDITIONS = Table(NAME, {**_ADDITION, "first_played_at": "timestamp_ntz"})
 
     def _prepare(self, change: Change, source: Tables) -> None:
-        change.ensure(self._EVENTS)
-        self._ADDITIONS.create(change)
+        change.ensure(self._EVENTS, self._ADDITIONS)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
         pair = ["listener_id", "song_id"]
         owners = source["playlist"].select("playlist_id", "listener_id").dropna()
         added = batch.where("NOT is_delete").drop("listener_id").join(owners, "playlist_id")
         played = _distinct_events(batch)
-        awaited = self._ADDITIONS.read(change).join(played, pair, "left_semi")
+        awaited = change[self.NAME].join(played, pair, "left_semi")
         additions, _ = run_together(
             self.spark,
             lambda: materialize(awaited.select(*self._ADDITION).union(added.select(*self._ADDITION)).distinct()),
@@ -118,7 +102,7 @@ class AddedThenPlayedStream(StreamJob):
         ends = additions.select(F.explode(F.array("edited_at", F.col("edited_at") + interval(FOLLOW_UP_TIME))).alias("end"))
         events = change.read_months(self._EVENTS.name, months_of(ends, "end")).join(additions, pair, "left_semi")
         matched = join_next_event(additions, events, pair, "edited_at", "played_at", FOLLOW_UP_TIME)
-        self._ADDITIONS.revise(change, additions, matched)
+        change.upsert(self.NAME, additions.select("edit_id"), matched.withColumnRenamed("played_at", "first_played_at"))
 
     def _result(self, stored: Snapshot) -> DataFrame:
-        return self._ADDITIONS.read(stored).drop("edited_at").withColumnRenamed("played_at", "first_played_at")
+        return stored[self.NAME].drop("edited_at")

@@ -9,7 +9,6 @@ from playmart.sources.model import EDIT_ORDER, ENTRY_EDITS, LISTENER, LISTENER_E
 from playmart.sources.store import Change, Snapshot
 from playmart.sources.table import Table, Tables
 from playmart.streaming.job import StreamJob
-from playmart.streaming.revised import RevisedTable
 from playmart.warehouse.history import listener_versions
 
 
@@ -25,27 +24,13 @@ class ListenerVersionsStream(StreamJob):
 
     _SIGN_UPS = Table("sign_up_profiles", LISTENER.columns)
     _EDITS = Table("profile_edits", LISTENER_EDITS.columns)
-    _VERSIONS = RevisedTable(
-        Table(
-            "listener_versions",
-            {
-                "listener_id": "bigint",
-                "version_no": "int",
-                "listener_name": "string",
-                "email": "string",
-                "from_dt": "timestamp_ntz",
-                "to_dt": "timestamp_ntz",
-            },
-            key=("listener_id",),
-        )
-    )
 
     def _prepare(self, change: Change, source: Tables) -> None:
         change.ensure(self._SIGN_UPS, self._EDITS)
         run_together(
             self.spark,
             lambda: change.append(self._SIGN_UPS.name, source["listener"]),
-            lambda: self._VERSIONS.create(change, listener_versions(source["listener"], change[self._EDITS.name])),
+            lambda: change.save(self.NAME, listener_versions(source["listener"], change[self._EDITS.name])),
         )
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
@@ -57,34 +42,36 @@ class ListenerVersionsStream(StreamJob):
         sign_ups, edits = (
             change[table.name].join(touched, "listener_id", "left_semi") for table in (self._SIGN_UPS, self._EDITS)
         )
-        self._VERSIONS.revise(change, touched, listener_versions(sign_ups, edits))
+        change.upsert(self.NAME, touched, listener_versions(sign_ups, edits))
 
     def _result(self, stored: Snapshot) -> DataFrame:
-        return self._VERSIONS.read(stored)
+        return stored[self.NAME].select("listener_id", "version_no", "listener_name", "email", "from_dt", "to_dt")
 
 
 class PlaylistMirrorStream(StreamJob):
-    """Keeps a copy of all playlist contents.
+    """Keeps a copy of all playlist contents, each pair with the time of its deciding edit.
 
-    Each pair is stored with its deciding edit. Removals are remembered too, so that an older addition
-    that arrives late can't bring a pair back.
+    The edits are kept too, so that an older addition that arrives late can't bring a removed pair back.
     """
 
     NAME = "playlist_mirror"
     INPUTS = (ENTRY_EDITS,)
 
-    _ENTRIES = RevisedTable(Table("playlist_mirror", ENTRY_EDITS.columns, key=PLAYLIST_SONG.key))
+    _EDITS = Table("mirrored_edits", ENTRY_EDITS.columns)
 
     def _prepare(self, change: Change, source: Tables) -> None:
+        change.ensure(self._EDITS)
         pairs = source["playlist_song"].distinct()
-        self._ENTRIES.create(change, pairs.selectExpr("*", "NULL AS edit_id", "NULL AS edited_at", "false AS is_delete"))
+        change.save(self.NAME, pairs.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS last_edited_at"))
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
         pair = list(PLAYLIST_SONG.key)
-        edits = materialize(last_per_key(batch, pair, EDIT_ORDER))
-        stored = self._ENTRIES.read(change).join(edits, pair, "left_semi")
-        self._ENTRIES.revise(change, edits, last_per_key(union_all([stored, edits]), pair, EDIT_ORDER))
-
-    def _result(self, stored: Snapshot) -> DataFrame:
-        present = self._ENTRIES.read(stored).where("NOT is_delete")
-        return present.selectExpr("playlist_id", "song_id", "edited_at AS last_edited_at")
+        touched = materialize(batch.select(*pair).distinct())
+        earlier = change[self._EDITS.name].join(touched, pair, "left_semi")
+        deciding = last_per_key(union_all([earlier, batch]), pair, EDIT_ORDER)
+        present = deciding.where("NOT is_delete").withColumnRenamed("edited_at", "last_edited_at")
+        run_together(
+            self.spark,
+            lambda: change.upsert(self.NAME, touched, present),
+            lambda: change.append(self._EDITS.name, batch),
+        )

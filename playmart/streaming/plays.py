@@ -16,7 +16,7 @@ from playmart.sources.store import Change, Snapshot
 from playmart.sources.table import Table, Tables
 from playmart.streaming.job import StreamJob
 from playmart.warehouse.calendar import is_loadable
-from playmart.warehouse.facts import key_map, play_facts, unloaded_plays
+from playmart.warehouse.lookups import key_map, play_facts, unloaded_plays
 from playmart.warehouse.schema import FACT_PLAY_HISTORY, UNKNOWN
 
 
@@ -59,8 +59,7 @@ class DailyGenrePlaysStream(StreamJob):
 
     _PLAYS = Table("genre_plays", {**PLAY_HISTORY.columns, "genre_name": "string"}, dated_by="play_date")
     _COUNTS = Table(
-        "daily_genre_plays",
-        {"play_date": "date", "genre_name": "string", "play_count": "bigint", "listener_count": "bigint"},
+        NAME, {"play_date": "date", "genre_name": "string", "play_count": "bigint", "listener_count": "bigint"}
     )
 
     def _prepare(self, change: Change, source: Tables) -> None:
@@ -88,9 +87,6 @@ class DailyGenrePlaysStream(StreamJob):
             lambda: change.replace(self._COUNTS.name, counts),
         )
 
-    def _result(self, stored: Snapshot) -> DataFrame:
-        return stored[self._COUNTS.name]
-
 
 class TopSongsStream(StreamJob):
     """Keeps the chart of the trailing month's ``k`` most played songs, starting from ``play_history``.
@@ -122,9 +118,6 @@ class TopSongsStream(StreamJob):
         seen = change.read_months(self._PLAYS.name, months_of(plays, "play_date"))
         self._count(change, materialize(absent_from(plays, seen, PLAY)), source)
 
-    def _result(self, stored: Snapshot) -> DataFrame:
-        return stored[self.NAME]
-
     def _in_trailing_month(self) -> Column:
         return F.col("play_date") >= months_before(self._as_of or date.today(), 1)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.ingest.edit_logs import edits_of
 from playmart.ingest.play_feed import with_play_date
-from playmart.operators.relational import absent_from, union_all
+from playmart.operators.relational import absent_from, per_key_for_join, union_all
 from playmart.scratch import ScratchScope, materialize
 from playmart.sources.extracts import open_tables
 from playmart.sources.model import LISTENER, PLAY, PLAY_HISTORY, SONG
@@ -49,7 +49,7 @@ def _with_ready_date(inputs: Tables) -> DataFrame:
 def _known_since(inputs: Tables, table: Table) -> DataFrame:
     stored = inputs[table.name].selectExpr(*table.key, "DATE '0001-01-01' AS since")
     saved = edits_of(table, inputs).where("NOT is_delete").selectExpr(*table.key, "date(edited_at) AS since")
-    return materialize(stored.union(saved).groupBy(*table.key).agg(F.min("since").alias(f"{table.name}_since")))
+    return per_key_for_join(stored.union(saved), table.key[0], f"min(since) AS {table.name}_since")
 
 
 def _next_night(nights: DataFrame) -> DataFrame:

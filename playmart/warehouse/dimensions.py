@@ -1,64 +1,54 @@
 """Load the five dimensions. Each loader writes its table into an open change of the warehouse."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.errors import InputRefused
 from playmart.functions.dates import moment
-from playmart.operators import scd
 from playmart.operators.ordering import number_rows
+from playmart.operators.scd import DimensionMerge
 from playmart.sources.store import Change
-from playmart.sources.table import Table, Tables
+from playmart.sources.table import Table
 from playmart.warehouse import schema
 from playmart.warehouse.history import PROFILE, listener_versions, with_unknown_profile
+from playmart.warehouse.run import LoadRun
 from playmart.warehouse.schema import UNKNOWN, UNKNOWN_ID
 
 
-def load_genres(warehouse: Change, source: Tables, run_at: datetime) -> None:
+def load_genres(warehouse: Change, run: LoadRun) -> None:
     """Add new genres and overwrite changed names."""
-    _overwrite(warehouse, schema.DIM_GENRE, _members(source, "genre"), run_at)
+    _overwrite(warehouse, run, schema.DIM_GENRE, _members(run, "genre"))
 
 
-def load_artists(warehouse: Change, source: Tables, run_at: datetime) -> None:
+def load_artists(warehouse: Change, run: LoadRun) -> None:
     """Add new artists and overwrite changed names."""
-    _overwrite(warehouse, schema.DIM_ARTIST, _members(source, "artist"), run_at)
+    _overwrite(warehouse, run, schema.DIM_ARTIST, _members(run, "artist"))
 
 
-def load_songs(warehouse: Change, source: Tables, run_at: datetime) -> None:
+def load_songs(warehouse: Change, run: LoadRun) -> None:
     """Merge songs with the names of their artist and genre copied in, so that renames cascade."""
-    songs = lookup_or_unknown(_members(source, "song"), warehouse["dim_artist"], "artist")
-    _overwrite(warehouse, schema.DIM_SONG, lookup_or_unknown(songs, warehouse["dim_genre"], "genre"), run_at)
+    songs = lookup_or_unknown(_members(run, "song"), warehouse["dim_artist"], "artist")
+    _overwrite(warehouse, run, schema.DIM_SONG, lookup_or_unknown(songs, warehouse["dim_genre"], "genre"))
 
 
-def load_playlists(warehouse: Change, source: Tables, run_at: datetime) -> None:
+def load_playlists(warehouse: Change, run: LoadRun) -> None:
     """Merge playlists with their owner's current name copied in."""
     owners = warehouse["dim_listener"].where("is_current")
-    playlists = lookup_or_unknown(_members(source, "playlist"), owners, "listener")
-    _overwrite(warehouse, schema.DIM_PLAYLIST, playlists, run_at)
+    _overwrite(warehouse, run, schema.DIM_PLAYLIST, lookup_or_unknown(_members(run, "playlist"), owners, "listener"))
 
 
-def load_listeners(warehouse: Change, source: Tables, run_at: datetime) -> None:
+def load_listeners(warehouse: Change, run: LoadRun) -> None:
     """Open a version for each listener who is new or has another name or email."""
-    listeners = with_unknown_profile(_members(source, "listener"))
-    if "dim_listener" not in warehouse:
-        versions = scd.first_versions(listeners, "source_listener_id", "listener_key", run_at)
-        _create(warehouse, schema.DIM_LISTENER, versions)
-        return
-    stored = warehouse["dim_listener"]
-    merged = scd.merge_versioned(stored, listeners, "source_listener_id", "listener_key", PROFILE, run_at)
-    if merged is not None:
+    listeners = with_unknown_profile(_members(run, "listener"))
+    merge = _merge(run, schema.DIM_LISTENER)
+    if run.replay_history:
+        _create(warehouse, schema.DIM_LISTENER, _replayed_listeners(warehouse, run))
+    elif "dim_listener" not in warehouse:
+        _create(warehouse, schema.DIM_LISTENER, merge.first_versions(listeners))
+    elif (merged := merge.add_versions(warehouse["dim_listener"], listeners, PROFILE)) is not None:
         warehouse.replace("dim_listener", merged)
 
 
-def backfill_listeners(warehouse: Change, source: Tables, run_at: datetime) -> None:
-    """Build the listener dimension afresh, with a version for every change in ``listener_edits``."""
-    versions = listener_versions(source["listener"], source["listener_edits"])
-    keyed = number_rows(versions, ["listener_id", "version_no"], "listener_key")
-    stamped = keyed.withColumnRenamed("listener_id", "source_listener_id").withColumn("updated_dt", moment(run_at))
-    _create(warehouse, schema.DIM_LISTENER, stamped)
-
-
 def lookup_or_unknown(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
     """Replace ``<entity>_id`` with the dimension's ``source_<entity>_id`` and ``<entity>_name``.
 
@@ -68,18 +58,30 @@ def lookup_or_unknown(rows: DataFrame, dimension: DataFrame, entity: str) -> Dat
     return rows.join(dimension.select(f"source_{entity}_id", f"{entity}_name"), found, "left").drop(f"{entity}_id")
 
 
-def _members(source: Tables, entity: str) -> DataFrame:
-    return source[entity].withColumnRenamed(f"{entity}_id", f"source_{entity}_id").fillna(UNKNOWN, [f"{entity}_name"])
+def _replayed_listeners(warehouse: Change, run: LoadRun) -> DataFrame:
+    if warehouse.has_files("fact_play_history"):
+        raise InputRefused("history can't be replayed once stored plays point at listener versions")
+    versions = listener_versions(run.source["listener"], run.source["listener_edits"])
+    keyed = number_rows(versions, ["listener_id", "version_no"], "listener_key")
+    return keyed.withColumnRenamed("listener_id", "source_listener_id").withColumn("updated_dt", moment(run.at))
 
 
-def _overwrite(warehouse: Change, dimension: Table, members: DataFrame, run_at: datetime) -> None:
+def _members(run: LoadRun, entity: str) -> DataFrame:
+    renamed = run.source[entity].withColumnRenamed(f"{entity}_id", f"source_{entity}_id")
+    return renamed.fillna(UNKNOWN, [f"{entity}_name"])
+
+
+def _merge(run: LoadRun, dimension: Table) -> DimensionMerge:
     member = f"source_{schema.source_name(dimension)}_id"
     surrogate = None if dimension.key == (member,) else dimension.key[0]
+    return DimensionMerge(member, surrogate, run.at, run.ignore_case)
+
+
+def _overwrite(warehouse: Change, run: LoadRun, dimension: Table, members: DataFrame) -> None:
+    merge = _merge(run, dimension)
     if dimension.name not in warehouse:
-        _create(warehouse, dimension, scd.first_members(members, member, surrogate, run_at))
-        return
-    merged = scd.merge_overwriting(warehouse[dimension.name], members, member, surrogate, run_at)
-    if merged is not None:
+        _create(warehouse, dimension, merge.new_rows(members))
+    elif (merged := merge.overwrite(warehouse[dimension.name], members)) is not None:
         warehouse.replace(dimension.name, merged)
 
 

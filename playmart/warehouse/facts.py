@@ -1,88 +1,79 @@
-"""Load the two facts, and translate between their surrogate keys and source ids."""
+"""Load the two facts. Each loader writes its table into an open change of the warehouse."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playmart.functions.dates import date_from_key, date_key, moment
+from playmart.concurrency import run_together
+from playmart.functions.dates import key_of_date, key_of_month, moment
 from playmart.operators.changes import diff_rows
-from playmart.operators.temporal import join_version_on_day
 from playmart.scratch import materialize
-from playmart.sources.model import PLAY
+from playmart.sources.model import PLAY, PLAY_HISTORY, PLAYLIST_SONG
 from playmart.sources.store import Change
-from playmart.sources.table import MONTH_KEY, Tables
-from playmart.warehouse.calendar import is_loadable
-from playmart.warehouse.schema import FACT_PLAY_HISTORY, FACT_PLAYLIST_SONG, UNKNOWN_ID
+from playmart.warehouse import ledger
+from playmart.warehouse.lookups import key_map, play_facts, plays_in_source_ids
+from playmart.warehouse.run import LoadRun
+from playmart.warehouse.schema import FACT_PLAY_HISTORY, FACT_PLAYLIST_SONG
 
 
-def key_map(star: Tables, entity: str, *extra: str) -> DataFrame:
-    """Return ``<entity>_id`` and ``<entity>_key`` of a dimension's real rows, and ``extra`` columns."""
-    members = star[f"dim_{entity}"].where(f"{entity}_key != {UNKNOWN_ID}")
-    return members.selectExpr(f"source_{entity}_id AS {entity}_id", f"{entity}_key", *extra)
-
-
-def entries_in_source_ids(star: Tables) -> DataFrame:
-    """Return the playlist fact with ``playlist_id`` and ``song_id`` added."""
-    entries = star["fact_playlist_song"].join(key_map(star, "playlist"), "playlist_key")
-    return entries.join(key_map(star, "song"), "song_key")
-
-
-def plays_in_source_ids(star: Tables, facts: DataFrame, *version_columns: str) -> DataFrame:
-    """Return play ``facts`` with ``listener_id``, ``song_id``, ``play_date`` and columns of their version."""
-    with_listener = facts.join(key_map(star, "listener", *version_columns), "listener_key")
-    return with_listener.join(key_map(star, "song"), "song_key").withColumn("play_date", date_from_key("play_date_key"))
-
-
-def unloaded_plays(star: Tables, batch: DataFrame, facts: DataFrame) -> DataFrame:
-    """Return the plays of a small ``batch`` that are not among ``facts`` under any version of their listener.
-
-    The facts are narrowed down to the batch's songs and days before they are translated.
-    """
-    days = batch.join(key_map(star, "song"), "song_id").select("song_key", date_key("play_date").alias("play_date_key"))
-    suspects = facts.join(materialize(days.distinct()), ["song_key", "play_date_key"], "left_semi")
-    return batch.join(plays_in_source_ids(star, suspects), PLAY, "left_anti")
-
-
-def play_facts(star: Tables, plays: DataFrame, run_at: datetime) -> DataFrame:
-    """Tie plays to their song, their date and the listener version valid when that date began.
-
-    Plays outside the loadable span, or of a listener or song that isn't loaded, drop out.
-    """
-    versions = key_map(star, "listener", "from_dt", "to_dt")
-    resolved = join_version_on_day(plays.where(is_loadable("play_date")), versions, "listener_id", "play_date")
-    return (
-        resolved.join(key_map(star, "song"), "song_id")
-        .select("listener_key", "song_key", date_key("play_date").alias("play_date_key"))
-        .withColumns({"updated_dt": moment(run_at), MONTH_KEY: F.expr("int(play_date_key div 100)")})
-    )
-
-
-def load_playlist_entries(warehouse: Change, source: Tables, run_at: datetime) -> None:
+def load_playlist_entries(warehouse: Change, run: LoadRun) -> None:
     """Mirror the source's playlist entries. The fact is rewritten only if a pair has to go."""
     name, pair = FACT_PLAYLIST_SONG.name, list(FACT_PLAYLIST_SONG.key)
-    entries = source["playlist_song"].join(key_map(warehouse, "playlist"), "playlist_id")
-    entries = entries.join(key_map(warehouse, "song"), "song_id").select(*pair)
-    if name not in warehouse:
+    entries = (
+        run.keys.admit(run.source["playlist_song"], PLAYLIST_SONG)
+        .join(key_map(warehouse, "playlist"), "playlist_id")
+        .join(key_map(warehouse, "song"), "song_id")
+        .select(*pair)
+    )
+    if not warehouse.has_files(name):
         warehouse.create(FACT_PLAYLIST_SONG)
-        warehouse.append(name, entries.withColumn("updated_dt", moment(run_at)))
+        warehouse.append(name, entries.withColumn("updated_dt", moment(run.at)))
         return
     differences = materialize(diff_rows(warehouse[name].select(*pair), entries, pair).select(*pair, "change"))
     kinds = {row.change for row in differences.select("change").distinct().collect()}
-    added = differences.where("change = 'inserted'").select(*pair, moment(run_at).alias("updated_dt"))
+    added = differences.where("change = 'inserted'").select(*pair, moment(run.at).alias("updated_dt"))
     if "deleted" in kinds:
         warehouse.replace(name, warehouse[name].join(differences, pair, "left_anti").unionByName(added))
     elif kinds:
         warehouse.append(name, added)
 
 
-def load_plays(warehouse: Change, source: Tables, run_at: datetime) -> None:
+def load_plays(warehouse: Change, run: LoadRun) -> None:
     """Append the source's plays that the fact doesn't hold, however old they are.
 
+    After the first load, only the days that the ledger finds due are compared with the fact.
+    """
+    plays = run.source["play_history"]
+    if run.replay_history:
+        # A listener known only from the log has versions, but no plays until the source has the account.
+        plays = plays.join(run.source["listener"], "listener_id", "left_semi")
+
+    if warehouse.has_files(FACT_PLAY_HISTORY.name):
+        fingerprints, due = ledger.find_due_days(warehouse, plays)
+        if not due:
+            return
+        plays = _unloaded_on(warehouse, plays, due)
+    else:
+        warehouse.create(FACT_PLAY_HISTORY)
+        fingerprints = ledger.fingerprint_days(plays)
+
+    new = run.keys.admit(plays, PLAY_HISTORY)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.append(FACT_PLAY_HISTORY.name, play_facts(warehouse, new, run.at)),
+        lambda: ledger.record(warehouse, fingerprints),
+    )
+
+
+def _unloaded_on(warehouse: Change, plays: DataFrame, days: Collection[date]) -> DataFrame:
+    """Return the plays of ``days`` that the fact lacks.
+
     Plays are recognized by source ids. A version key would not do: a play dated ahead of the load
     resolves to another version once its listener changes, and would be loaded twice.
     """
-    warehouse.ensure(FACT_PLAY_HISTORY)
-    loaded = plays_in_source_ids(warehouse, warehouse["fact_play_history"])
-    unseen = source["play_history"].join(loaded, PLAY, "left_anti")
-    warehouse.append("fact_play_history", play_facts(warehouse, unseen, run_at))
+    dates = ", ".join(f"DATE '{day}'" for day in days)
+    date_keys = ", ".join(str(key_of_date(day)) for day in days)
+    months = warehouse.read_months(FACT_PLAY_HISTORY.name, {key_of_month(day) for day in days})
+    loaded = plays_in_source_ids(warehouse, months.where(f"play_date_key IN ({date_keys})"))
+    return plays.where(f"play_date IN ({dates})").join(loaded, PLAY, "left_anti")

@@ -1,7 +1,7 @@
 """The warehouse load. One entry point serves the first load, later loads and restarts."""
 
-from collections import ChainMap
-from collections.abc import Callable, Iterable
+import logging
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal
@@ -18,11 +18,12 @@ from playmart.sources.store import Change, Snapshot, TableStore
 from playmart.sources.table import Tables
 from playmart.warehouse import dimensions, facts
 from playmart.warehouse.calendar import full_calendar
+from playmart.warehouse.run import LoadRun
 from playmart.warehouse.schema import DIM_DATE, LOADED_TABLES, source_name
 
-Loader = Callable[[Change, Tables, datetime], None]
+log = logging.getLogger(__name__)
 
-_LOADERS: dict[str, Loader] = {
+_LOADERS: dict[str, Callable[[Change, LoadRun], None]] = {
     "dim_genre": dimensions.load_genres,
     "dim_artist": dimensions.load_artists,
     "dim_listener": dimensions.load_listeners,
@@ -66,8 +67,9 @@ def load_warehouse(
     run_at: datetime | None = None,
     *,
     tables: Iterable[str] = tuple(LOADED_TABLES),
-    replay_history: bool = False,
     keys: KeyPolicy = KeyPolicy.REFUSE,
+    replay_history: bool = False,
+    ignore_case: bool = False,
     should_stop: Callable[[], bool] = lambda: False,
 ) -> LoadStatus:
     """Bring the warehouse up to date with the source, creating it if need be.
@@ -82,26 +84,31 @@ def load_warehouse(
         warehouse: The warehouse's root folder.
         run_at: The time that stamps changed rows and starts new versions; now by default.
         tables: Load only these, and the dimensions that they depend on.
+        keys: What to do about null or repeated primary keys; by default the source is refused.
         replay_history: Take listener versions from the source's ``listener_edits``. This is for a
             warehouse without plays, whose listener keys are not in use yet.
-        keys: What to do about null or repeated primary keys; by default the source is refused.
+        ignore_case: Overlook changes in nothing but case or trailing spaces, as many databases do.
         should_stop: Asked between dimensions and facts, for instance whether time is up.
     """
     store = TableStore(spark, warehouse)
-    loaders = {name: _LOADERS[name] for name in _with_parents(tables)}
-    load = _Load(spark, keys.admit(open_tables(spark, source)), run_at or datetime.now(), loaders)
+    run = LoadRun(open_tables(spark, source), run_at or datetime.now(), keys, replay_history, ignore_case)
+    wanted = _with_parents(tables)
     with ScratchScope():
         try:
-            if replay_history:
-                load = load.with_replayed_history(store.snapshot())
             with store.change() as change:
-                load.write_dimensions(change, keys)
+                run_together(
+                    spark,
+                    lambda: _load(change, run, wanted, ["dim_genre", "dim_artist"], ["dim_song"]),
+                    lambda: _load(change, run, wanted, ["dim_listener"], ["dim_playlist"]),
+                    lambda: _ensure_calendar(change, wanted),
+                    lambda: _check_source(run, wanted),
+                )
         except InputRefused as refusal:
             return LoadStatus("refused", store.snapshot(), str(refusal))
         if should_stop():
             return LoadStatus("stopped", store.snapshot(), "asked to stop before the facts")
         with store.change() as change:
-            load.write(change, "fact_playlist_song", "fact_play_history")
+            _load(change, run, wanted, ["fact_playlist_song", "fact_play_history"])
     return LoadStatus("loaded", store.snapshot())
 
 
@@ -109,46 +116,24 @@ def _with_parents(names: Iterable[str]) -> set[str]:
     return {needed for name in names for needed in (name, *_with_parents(LOADED_TABLES[name].parents.values()))}
 
 
-@dataclass(frozen=True)
-class _Load:
-    spark: SparkSession
-    source: Tables
-    run_at: datetime
-    loaders: dict[str, Loader]
-
-    def with_replayed_history(self, stored: Snapshot) -> "_Load":
-        if "fact_play_history" in stored and stored.months("fact_play_history"):
-            raise InputRefused("history can't be replayed once stored plays point at listener versions")
-        loaders, source = dict(self.loaders), ChainMap({}, self.source)
-        if "dim_listener" in loaders:
-            loaders["dim_listener"] = dimensions.backfill_listeners
-        if "fact_play_history" in loaders:
-            # A listener known only from the log gets versions, but no plays until the source has the account.
-            source["play_history"] = source["play_history"].join(source["listener"], "listener_id", "left_semi")
-        return _Load(self.spark, source, self.run_at, loaders)
-
-    def write_dimensions(self, change: Change, keys: KeyPolicy) -> None:
-        def catalog() -> None:
-            self.write(change, "dim_genre", "dim_artist")
-            self.write(change, "dim_song")
-
-        def people() -> None:
-            self.write(change, "dim_listener")
-            self.write(change, "dim_playlist")
-
-        run_together(self.spark, lambda: self._check_source(keys), catalog, people, lambda: self._calendar(change))
-
-    def write(self, change: Change, *names: str) -> None:
-        wanted = [self.loaders[name] for name in names if name in self.loaders]
-        for_each(self.spark, lambda loader: loader(change, self.source, self.run_at), wanted)
-
-    def _check_source(self, keys: KeyPolicy) -> None:
-        """Open every table that the load will read, which checks its schema, before anything is published."""
-        needed = [INPUT_TABLES[source_name(LOADED_TABLES[name])] for name in sorted(self.loaders)]
-        opened = {table.name: self.source[table.name] for table in needed}
-        keys.check(self.spark, opened, needed)
-
-    def _calendar(self, change: Change) -> None:
-        if "fact_play_history" in self.loaders and DIM_DATE.name not in change:
-            change.create(DIM_DATE)
-            change.append(DIM_DATE.name, full_calendar(self.spark))
+def _load(change: Change, run: LoadRun, wanted: Collection[str], *steps: list[str]) -> None:
+    """Load the wanted tables step by step, those of one step side by side."""
+
+    def load_table(name: str) -> None:
+        log.info("loading %s", name)
+        _LOADERS[name](change, run)
+
+    for step in steps:
+        for_each(change.spark, load_table, [name for name in step if name in wanted])
+
+
+def _ensure_calendar(change: Change, wanted: Collection[str]) -> None:
+    if "fact_play_history" in wanted and DIM_DATE.name not in change:
+        change.create(DIM_DATE)
+        change.append(DIM_DATE.name, full_calendar(change.spark))
+
+
+def _check_source(run: LoadRun, wanted: Collection[str]) -> None:
+    """Check the schema, by opening it, and the keys of every table that the load will read."""
+    needed = [INPUT_TABLES[source_name(LOADED_TABLES[name])] for name in sorted(wanted)]
+    run.keys.check({table.name: run.source[table.name] for table in needed}, needed)
