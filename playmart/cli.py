@@ -11,14 +11,14 @@ from playmart.errors import InputRefused, LoadFailed
 from playmart.ingest.build import build_source
 from playmart.ingest.bulk_import import import_batch
 from playmart.ingest.edit_logs import apply_edit_logs
-from playmart.ingest.play_feed import ingest_plays
+from playmart.ingest.play_feed import ingest_plays, retry_quarantine
 from playmart.ingest.repairs import REPAIRS, repair_source
 from playmart.metrics.report import write_source_report, write_warehouse_report
 from playmart.plans.catalog import all_plans
 from playmart.quality import audit, rules
 from playmart.quality.keys import KeyPolicy
 from playmart.session import build_session
-from playmart.sources.extracts import open_tables, read_extract
+from playmart.sources.extracts import open_tables, read_extract, register_views
 from playmart.sources.model import IMPORT_ROWS, PLAY_FEED
 from playmart.sources.store import TableStore
 from playmart.streaming.activity import AddedThenPlayedStream, SessionsStream
@@ -86,6 +86,7 @@ def _parser() -> ArgumentParser:
     add(_import_batch, "path", "source")
     add(_apply_edits, "extracts", "source")
     add(_ingest_plays, "path", "source")
+    add(_retry_quarantine, "source")
     add(_repair, "extracts", "source").add_argument("repair", choices=REPAIRS)
 
     load = add(_load, "source", "warehouse")
@@ -111,7 +112,10 @@ def _parser() -> ArgumentParser:
     run.add_argument("plan", choices=all_plans(), metavar="plan", help="one of: %(choices)s")
     show = add(_show, "store")
     show.add_argument("table")
-    for arguments in (run, show):
+    sql = add(_sql)
+    sql.add_argument("query")
+    sql.add_argument("stores", nargs="+", help="stores or folders of extracts whose tables the query may use")
+    for arguments in (run, show, sql):
         arguments.add_argument("--output", help="write all rows to this new folder instead of printing some")
         arguments.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     add(_compact, "store")
@@ -140,6 +144,11 @@ def _ingest_plays(spark: SparkSession, args: Namespace) -> None:
     _preview(counts.orderBy("received_date", "verdict"))
 
 
+def _retry_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Add the quarantined play events whose listener and song have since arrived."""
+    _preview(retry_quarantine(spark, args.source).orderBy("received_date", "verdict"))
+
+
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Make a housekeeping edit to a source table."""
     repair_source(spark, args.repair, args.extracts, args.source)
@@ -196,6 +205,12 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     _deliver(tables[args.table], args)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Answer a Spark SQL query over the tables of one or more stores."""
+    register_views(spark, *args.stores)
+    _deliver(spark.sql(args.query), args)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a store's small files, and print the folders that it no longer uses."""
     store = TableStore(spark, args.store)

@@ -1,16 +1,18 @@
 """Turn the raw feed of play events into plays: one per listener, song and day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.functions.dates import month_key
 from playmart.operators.constraints import has_null
 from playmart.operators.relational import absent_from, flag_matches, union_all, unseen_rows
+from playmart.operators.temporal import months_of
 from playmart.scratch import ScratchScope, materialize
 from playmart.sources.model import PLAY, PLAY_FEED
-from playmart.sources.store import TableStore
-from playmart.sources.table import Table, Tables
+from playmart.sources.store import Change, TableStore
+from playmart.sources.table import Table
 
 FEED_QUARANTINE = Table("play_feed_quarantine", {**PLAY_FEED.columns, "verdict": "string"})
 
@@ -25,27 +27,17 @@ def distinct_plays(feed: DataFrame) -> DataFrame:
     return with_play_date(feed).select(*PLAY).dropna().distinct()
 
 
-def new_plays(feed: DataFrame, play_history: DataFrame) -> DataFrame:
-    """Return the feed's plays that ``play_history`` doesn't hold. Ids and dates aren't checked."""
-    return absent_from(distinct_plays(feed), play_history, PLAY)
-
-
 def extended_history(feed: DataFrame, play_history: DataFrame) -> DataFrame:
-    """Return ``play_history`` with the feed's new plays."""
-    return play_history.unionByName(new_plays(feed, play_history))
-
-
-def months_of(rows: DataFrame, day: str) -> set[int]:
-    """Return the months (``yyyyMM``) that occur in the date or time column ``day``."""
-    return {row[0] for row in rows.select(month_key(day)).dropna().distinct().collect()}
+    """Return ``play_history`` with the feed's new plays, whose ids and dates aren't checked."""
+    return play_history.unionByName(materialize(absent_from(distinct_plays(feed), play_history, PLAY)))
 
 
 def screen_events(feed: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:
-    """Add ``play_date``, ``received_date`` and a ``verdict``: 'missing', 'orphan', or null if the event is usable."""
+    """Add ``play_date`` and a ``verdict``: 'missing', 'orphan', or null if the event is usable."""
     events = flag_matches(with_play_date(feed), listeners, ["listener_id"], "has_listener")
     events = flag_matches(events, songs, ["song_id"], "has_song")
     verdict = F.when(has_null(PLAY), "missing").when(F.expr("NOT (has_listener AND has_song)"), "orphan")
-    return events.select(*feed.columns, "play_date", F.expr("date(received_at) AS received_date"), verdict.alias("verdict"))
+    return events.select(*feed.columns, "play_date", verdict.alias("verdict"))
 
 
 def ingest_plays(spark: SparkSession, feed: DataFrame, source: str) -> DataFrame:
@@ -58,20 +50,40 @@ def ingest_plays(spark: SparkSession, feed: DataFrame, source: str) -> DataFrame
     Returns:
         The number of events per day of receipt and verdict.
     """
-    with ScratchScope() as scope, TableStore(spark, source).change() as change:
+    with TableStore(spark, source).change() as change:
         change.ensure(FEED_QUARANTINE)
+
+        def quarantine(rejected: DataFrame) -> None:
+            held = change[FEED_QUARANTINE.name]
+            change.append(FEED_QUARANTINE.name, unseen_rows(rejected, held, list(PLAY_FEED.columns)))
+
+        return _ingest(change, feed, quarantine)
+
+
+def retry_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Judge the quarantined events anew, since a listener or song may arrive after its first plays.
+
+    Only the events that still can't be used stay in quarantine. Returns the same as ``ingest_plays``.
+    """
+    with TableStore(spark, source).change() as change:
+        change.ensure(FEED_QUARANTINE)
+        held = change[FEED_QUARANTINE.name].drop("verdict")
+        return _ingest(change, held, lambda rejected: change.replace(FEED_QUARANTINE.name, rejected))
+
+
+def _ingest(change: Change, feed: DataFrame, quarantine: Callable[[DataFrame], None]) -> DataFrame:
+    with ScratchScope() as scope:
         events = materialize(screen_events(feed, change["listener"], change["song"]))
-        rejected, usable = events.where("verdict IS NOT NULL"), events.where("verdict IS NULL")
+        events = events.selectExpr("*", "date(received_at) AS received_date")
+        usable = events.where("verdict IS NULL")
         history = change.read_months("play_history", months_of(usable, "play_date"))
         unstored = materialize(absent_from(usable.groupBy(*PLAY, "received_date").count(), history, PLAY))
         accepted = unstored.groupBy(*PLAY).agg(F.min("received_date").alias("received_date"))
-
-        newly_rejected = unseen_rows(rejected, change[FEED_QUARANTINE.name], list(PLAY_FEED.columns))
         summary, *_ = run_together(
-            spark,
+            change.spark,
             lambda: scope.keep(_count_verdicts(events, unstored, accepted)),
             lambda: change.append("play_history", accepted),
-            lambda: change.append(FEED_QUARANTINE.name, newly_rejected),
+            lambda: quarantine(events.where("verdict IS NOT NULL")),
         )
     return summary
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import month_key, month_label
-from playmart.operators.relational import top_per_group, union_all
+from playmart.operators.relational import lookup, top_per_group, union_all
 from playmart.scratch import materialize
 from playmart.sources.table import MONTH_KEY
 from playmart.warehouse.calendar import is_loadable
@@ -24,12 +24,9 @@ def monthly_rollup(play_history: DataFrame, listener: DataFrame, song: DataFrame
     Each grain's distinct members are derived from those of the finer grain. A rollup with two distinct
     counts would instead shuffle twelve copies of every play.
     """
-    facts = (
-        play_history.where(is_loadable("play_date"))
-        .join(listener, "listener_id", "left_semi")
-        .join(_song_groups(song), "song_id")
-        .withColumns({MONTH_KEY: month_key("play_date"), "plays": F.lit(1)})
-    )
+    plays = lookup(play_history.where(is_loadable("play_date")), listener, "listener_id", "left_semi")
+    plays = lookup(plays, _song_groups(song), "song_id")
+    facts = plays.withColumns({MONTH_KEY: month_key("play_date"), "plays": F.lit(1)})
     parts = []
     listeners, songs = facts, facts
     for grain, columns in _GRAINS.items():
@@ -54,19 +51,15 @@ def genre_charts(play_history: DataFrame, song: DataFrame, k: int = 5) -> DataFr
     genre's full chart is ever sorted.
     """
     counts = materialize(_song_months(play_history).join(_song_groups(song).drop("artist_id"), "song_id"))
-    chart = top_per_group(counts, [MONTH_KEY, "genre_id"], [F.desc("play_count"), "song_id"], k)
+    chart_key = [MONTH_KEY, "genre_id"]
+    chart = top_per_group(counts, chart_key, [F.desc("play_count"), "song_id"], k)
 
     next_month = f"if({MONTH_KEY} % 100 = 12, {MONTH_KEY} + 100 - 11, {MONTH_KEY} + 1) AS {MONTH_KEY}"
     month_before = counts.selectExpr(next_month, "genre_id", "song_id", "struct(-play_count, song_id) AS standing")
-    entry = [MONTH_KEY, "genre_id", "song_id"]
+    entry = [*chart_key, "song_id"]
     returning = materialize(month_before.join(chart, entry, "left_semi"))
-    previous_places = (
-        month_before.selectExpr(MONTH_KEY, "genre_id", "standing AS rival")
-        .join(returning, [MONTH_KEY, "genre_id"])
-        .where("rival <= standing")
-        .groupBy(*entry)
-        .agg(F.expr("int(count(*)) AS previous_place"))
-    )
+    rivals = lookup(month_before.selectExpr(*chart_key, "standing AS rival"), returning, chart_key)
+    previous_places = rivals.where("rival <= standing").groupBy(*entry).agg(F.expr("int(count(*)) AS previous_place"))
     return (
         chart.join(previous_places, entry, "left")
         .join(song.select("song_id", "song_name"), "song_id")
@@ -103,7 +96,10 @@ def artist_audience(play_history: DataFrame, song: DataFrame, precision: int = 1
         F.expr("sum(play_count) AS play_count"), F.hll_union_agg("audience").alias("audience")
     )
     return union_all([months, all_time]).select(
-        "artist_id", _month_or("all").alias("period"), "play_count", F.hll_sketch_estimate("audience").alias("listeners")
+        "artist_id",
+        _month_or("all").alias("period"),
+        "play_count",
+        F.hll_sketch_estimate("audience").alias("listeners"),
     )
 
 
@@ -112,7 +108,8 @@ def _song_groups(song: DataFrame) -> DataFrame:
 
 
 def _song_months(play_history: DataFrame) -> DataFrame:
-    return play_history.groupBy("song_id", month_key("play_date").alias(MONTH_KEY)).agg(F.expr("count(*) AS play_count"))
+    months = play_history.groupBy("song_id", month_key("play_date").alias(MONTH_KEY))
+    return months.agg(F.expr("count(*) AS play_count"))
 
 
 def _month_or(otherwise: str | None) -> Column:

@@ -46,7 +46,7 @@ def cohort_retention(listener: DataFrame, play_history: DataFrame, as_of: date)
         .groupBy("joined", (F.col("month") - month_number("joined")).alias("months_since"))
         .agg(F.expr("count(*) AS active_listeners"), F.expr("sum(count) AS play_count"))
     )
-    cohorts = members.groupBy("joined").agg(F.expr("count(*) AS cohort_size")).withColumn(MONTH_KEY, month_key("joined"))
+    cohorts = members.groupBy("joined", month_key("joined").alias(MONTH_KEY)).agg(F.expr("count(*) AS cohort_size"))
     age = month_number(F.lit(as_of)) - month_number("joined")
     grid = cohorts.where(F.col(MONTH_KEY) <= key_of_month(as_of)).withColumn(
         "months_since", F.explode(F.sequence(F.lit(0), age))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.graph import walk_centrality
+from playmart.operators.relational import lookup
 from playmart.operators.similarity import most_similar
 
 
@@ -11,7 +12,7 @@ def follow_through(playlist: DataFrame, playlist_song: DataFrame, play_history:
     """Return, per owned playlist, how many of its songs the owner has played, and how often."""
     owned = playlist.select("playlist_id", "listener_id").dropna()
     plays = play_history.groupBy("listener_id", "song_id").agg(F.expr("count(*) AS plays"))
-    entries = playlist_song.join(owned, "playlist_id").join(plays, ["listener_id", "song_id"], "left")
+    entries = lookup(playlist_song.join(owned, "playlist_id"), plays, ["listener_id", "song_id"], "left")
     counts = entries.groupBy("playlist_id").agg(
         F.expr("count(*) AS song_count"), F.expr("count(plays) AS played_songs"), F.expr("sum(plays) AS play_count")
     )

@@ -71,7 +71,9 @@ class SourceMetrics(Metrics):
     @cached_property
     def _plays(self) -> DataFrame:
         plays = self.tables["play_history"].withColumn(MONTH_KEY, month_key("play_date"))
-        return plays.selectExpr("listener_id AS listener", "song_id AS song", "play_date AS day", MONTH_KEY, "1L AS play_count")
+        return plays.selectExpr(
+            "listener_id AS listener", "song_id AS song", "play_date AS day", MONTH_KEY, "1L AS play_count"
+        )
 
     def _since(self, first: date) -> Column:
         return F.expr(f"day >= DATE '{first}'")

@@ -49,7 +49,8 @@ class WarehouseMetrics(Metrics):
     def incomplete_playlists(self) -> DataFrame:
         """Playlists whose name, or whose owner's current name, is 'Unknown'."""
         playlists = self._incomplete("playlist", "playlist_name", "listener_name")
-        return playlists.selectExpr("playlist_id", "playlist_name", "source_listener_id AS listener_id", "listener_name")
+        owned = playlists.withColumnRenamed("source_listener_id", "listener_id")
+        return owned.select("playlist_id", "playlist_name", "listener_id", "listener_name")
 
     def incomplete_songs(self) -> DataFrame:
         """Songs whose name, artist or genre is 'Unknown'."""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import normal_email, plain_words, text_similarity, typo_variants
 from playmart.operators.graph import connected_components
-from playmart.operators.relational import per_key_for_join, spread
+from playmart.operators.relational import lookup, spread
+from playmart.operators.similarity import shared_memberships
 from playmart.scratch import ScratchScope, materialize
 from playmart.warehouse.schema import UNKNOWN
 
@@ -17,6 +18,7 @@ TASTE_EVIDENCE = 0.8
 # Texts less alike than this are no evidence, and a value that more accounts hold is weaker evidence.
 _CHANCE_SIMILARITY = 0.7
 _PERSONAL_HOLDERS = 3
+_OTHER_DOMAIN_SIMILARITY = 0.9
 
 
 def linked_accounts(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
@@ -28,34 +30,33 @@ def linked_accounts(listener: DataFrame, listener_edits: DataFrame) -> DataFrame
     with ScratchScope() as scope:
         uses = _all_profiles(listener, listener_edits).select("listener_id", normal_email("email").alias("address"))
         uses = materialize(uses.distinct())
-        holders = per_key_for_join(uses.dropna(), "address", "min(listener_id) AS first_id", "count(*) AS accounts")
-        links = uses.join(holders.where("accounts > 1"), "address")
-        roots = connected_components(links, "listener_id", "first_id").withColumnRenamed("node", "listener_id")
-        sizes = per_key_for_join(roots.selectExpr("root AS group_id"), "group_id", "count(*) + 1 AS group_size")
-        accounts = uses.select("listener_id").distinct().join(roots, "listener_id", "left")
-        grouped = accounts.selectExpr("listener_id", "coalesce(root, listener_id) AS group_id")
-        sized = grouped.join(sizes, "group_id", "left").fillna({"group_size": 1})
-        return scope.keep(sized.select("listener_id", "group_id", "group_size"))
+        firsts = uses.groupBy("address").agg(F.expr("min(listener_id) AS first_id"))
+        roots = connected_components(lookup(uses, firsts, "address"), "listener_id", "first_id")
+
+        accounts = uses.selectExpr("listener_id AS node").distinct().join(roots, "node", "left")
+        grouped = accounts.selectExpr("node AS listener_id", "coalesce(root, node) AS group_id")
+        sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.expr("count(*) + 1 AS group_size"))
+        return scope.keep(lookup(grouped, sizes, "group_id", "left").fillna({"group_size": 1}))
 
 
 def duplicate_accounts(
     listener: DataFrame, listener_edits: DataFrame, play_history: DataFrame, threshold: float = 0.5
 ) -> DataFrame:
-    """Return the accounts that probably belong to the same person as an older one, ``duplicate_of``.
+    """Return the accounts that probably belong to the same person as one with a lower id, ``duplicate_of``.
 
     Every name and email that an account ever had is indexed with room for one typo. An account is
-    compared with the oldest account under each of its index keys, so the work is linear however common
+    compared with the first account under each of its index keys, so the work is linear however common
     a value is. ``match_score`` combines the similarity of names, of emails and of listening, and
     discounts names and emails that many accounts hold. ``person_id`` is the lowest id connected by
     matches.
     """
     with ScratchScope() as scope:
-        pairs = materialize(_compare_profiles(_comparable_profiles(listener, listener_edits)))
-        scored = pairs.join(_taste_similarity(pairs, play_history), ["listener_id", "duplicate_of"], "left").fillna(0)
+        pairs = materialize(_compare_profiles(_candidates(_comparable_profiles(listener, listener_edits))))
+        scored = pairs.join(_taste_similarity(pairs, play_history), ["a", "b"], "left").fillna(0)
         score = 1 - F.col("doubt") * (1 - TASTE_EVIDENCE * F.col("taste_similarity"))
         matches = materialize(scored.withColumn("match_score", score).where(score >= threshold).drop("doubt"))
-        people = connected_components(matches, "listener_id", "duplicate_of")
-        return scope.keep(matches.join(people.selectExpr("node AS listener_id", "root AS person_id"), "listener_id"))
+        people = connected_components(matches, "a", "b").selectExpr("node AS a", "root AS person_id")
+        return scope.keep(matches.join(people, "a").withColumnsRenamed({"a": "listener_id", "b": "duplicate_of"}))
 
 
 def _all_profiles(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
@@ -72,67 +73,58 @@ def _comparable_profiles(listener: DataFrame, listener_edits: DataFrame) -> Data
         F.nullif(F.regexp_replace(address, r"[+@].*|[\s._-]", ""), F.lit("")).alias("mailbox"),
         F.substring_index(address, "@", -1).alias("domain"),
     )
-    counted = profiles = materialize(profiles.distinct())
+    counted = profiles = materialize(profiles.dropna("all", subset=["name", "mailbox"]).distinct())
     for value in ("name", "mailbox"):
-        holders = per_key_for_join(profiles, value, f"count(DISTINCT listener_id) AS {value}_holders")
-        counted = counted.join(holders.where(f"{value}_holders > {_PERSONAL_HOLDERS}"), value, "left")
+        holders = profiles.groupBy(value).agg(F.expr(f"count(DISTINCT listener_id) AS {value}_holders"))
+        counted = lookup(counted, holders.where(f"{value}_holders > {_PERSONAL_HOLDERS}"), value, "left")
     return materialize(spread(counted.fillna(_PERSONAL_HOLDERS), *profiles.columns))
 
 
-def _compare_profiles(profiles: DataFrame) -> DataFrame:
-    """Return candidate pairs with the similarities of, and the ``doubt`` left by, their closest profiles."""
-    # A common value's oldest holder is a stranger to most others, so each value is also indexed
-    # together with the other one.
-    keys = F.concat(_index_keys("name", "mailbox"), _index_keys("mailbox", "name"))
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Return each profile, ``own``, with the ``first`` one under any of its index keys."""
+    whole_profile = F.array(F.xxhash64("name", "mailbox"))
+    keys = F.concat(whole_profile, _index_keys("name", "mailbox"), _index_keys("mailbox", "name"))
     indexed = profiles.select(F.struct("*").alias("own"), F.explode(keys).alias("key"))
+    # Nearly every key has one account, which ids alone can tell before whole profiles are shuffled.
     blocks = indexed.groupBy("key").agg(F.expr("min(own.listener_id) < max(own.listener_id) AS is_shared"))
     shared = materialize(indexed.join(materialize(blocks.where("is_shared")), "key", "left_semi"))
-    oldest = per_key_for_join(shared, "key", "min_by(own, struct(own.listener_id, own)) AS old")
+    firsts = shared.groupBy("key").agg(F.expr("min_by(own, struct(own.listener_id, own)) AS first"))
+    return lookup(shared, firsts, "key").where("own.listener_id > first.listener_id").drop("key").distinct()
+
+
+def _index_keys(value: str, companion: str) -> Column:
+    """Index a value by its variants. A common value's first holder is a stranger, so its companion must agree too."""
+    qualifier = F.when(F.col(f"{value}_holders") > _PERSONAL_HOLDERS, F.col(companion))
+    variants = F.array_distinct(F.coalesce(typo_variants(value), F.array()))
+    return F.transform(variants, lambda variant: F.xxhash64(F.lit(value), variant, qualifier))
+
 
-    same_domain = F.when(F.expr("own.domain = old.domain"), 1.0).otherwise(0.9)
-    compared = shared.join(oldest, "key").where("own.listener_id > old.listener_id").drop("key").distinct().withColumns(
+def _compare_profiles(candidates: DataFrame) -> DataFrame:
+    """Return accounts ``a`` and ``b`` with the similarities of, and the ``doubt`` left by, their closest profiles."""
+    domain_similarity = F.when(F.expr("own.domain = first.domain"), 1.0).otherwise(_OTHER_DOMAIN_SIMILARITY)
+    compared = candidates.withColumns(
         {
-            "name_similarity": text_similarity("own.name", "old.name"),
-            "email_similarity": text_similarity("own.mailbox", "old.mailbox") * same_domain,
+            "name_similarity": text_similarity("own.name", "first.name"),
+            "email_similarity": text_similarity("own.mailbox", "first.mailbox") * domain_similarity,
         }
     )
-    doubt = (1 - NAME_EVIDENCE * _agreement("name_similarity", "name_holders")) * (
-        1 - EMAIL_EVIDENCE * _agreement("email_similarity", "mailbox_holders")
-    )
-    closest = F.min(F.struct(doubt.alias("doubt"), "name_similarity", "email_similarity"))
-    pair = (F.expr("own.listener_id AS listener_id"), F.expr("old.listener_id AS duplicate_of"))
-    return compared.groupBy(*pair).agg(closest.alias("closest")).select("listener_id", "duplicate_of", "closest.*")
-
-
-def _index_keys(value: str, companion: str) -> Column:
-    variants = F.coalesce(typo_variants(value), F.array())
-    alone = F.transform(variants, lambda variant: F.xxhash64(F.lit(value), variant))
-    together = F.transform(variants, lambda variant: F.xxhash64(F.lit(value), variant, companion))
-    return F.array_union(alone, together)
+    name_doubt = 1 - NAME_EVIDENCE * _agreement("name_similarity", "name_holders")
+    email_doubt = 1 - EMAIL_EVIDENCE * _agreement("email_similarity", "mailbox_holders")
+    closest = F.min(F.struct((name_doubt * email_doubt).alias("doubt"), "name_similarity", "email_similarity"))
+    pairs = compared.groupBy(F.expr("own.listener_id AS a"), F.expr("first.listener_id AS b"))
+    return pairs.agg(closest.alias("closest")).select("a", "b", "closest.*")
 
 
 def _agreement(similarity: str, holders: str) -> Column:
     beyond_chance = F.greatest(F.col(similarity) - _CHANCE_SIMILARITY, F.lit(0)) / (1 - _CHANCE_SIMILARITY)
-    return beyond_chance * F.sqrt(_PERSONAL_HOLDERS / F.greatest(f"own.{holders}", f"old.{holders}"))
+    return beyond_chance * F.sqrt(_PERSONAL_HOLDERS / F.greatest(f"own.{holders}", f"first.{holders}"))
 
 
 def _taste_similarity(pairs: DataFrame, play_history: DataFrame) -> DataFrame:
     """Return the cosine similarity of each pair's sets of songs, in which rare songs weigh more."""
-    accounts = materialize(pairs.selectExpr("explode(array(listener_id, duplicate_of)) AS listener_id").distinct())
-    weights = per_key_for_join(play_history, "song_id", "1 / ln(1 + count(*)) AS weight")
-    heard = play_history.join(accounts, "listener_id", "left_semi").selectExpr("listener_id AS account", "song_id")
-    heard = materialize(heard.distinct().join(weights, "song_id"))
-    totals = per_key_for_join(heard, "account", "sum(weight) AS total")
-
-    sized = pairs.join(totals.selectExpr("account AS listener_id", "total AS own"), "listener_id").join(
-        totals.selectExpr("account AS duplicate_of", "total AS old"), "duplicate_of"
-    )
-    # Going through the smaller history keeps a very busy account from being read once per partner.
-    sides = ("if(own <= old, listener_id, duplicate_of) AS account", "if(own <= old, duplicate_of, listener_id) AS other")
-    return (
-        sized.selectExpr("listener_id", "duplicate_of", "sqrt(own * old) AS norm", *sides)
-        .join(heard, "account")
-        .join(heard.selectExpr("account AS other", "song_id"), ["other", "song_id"], "left_semi")
-        .groupBy("listener_id", "duplicate_of")
-        .agg(F.expr("least(sum(weight / norm), 1D) AS taste_similarity"))
-    )
+    accounts = materialize(pairs.selectExpr("explode(array(a, b)) AS item").distinct())
+    plays = play_history.selectExpr("listener_id AS item", "song_id AS grp")
+    weights = plays.groupBy("grp").agg(F.expr("1 / ln(1 + count(*)) AS weight"))
+    heard = materialize(lookup(lookup(plays, accounts, "item", "left_semi").distinct(), weights, "grp"))
+    cosine = F.expr("least(sum(weight / sqrt(total_a * total_b)), 1D) AS taste_similarity")
+    return shared_memberships(pairs, heard).groupBy("a", "b").agg(cosine)

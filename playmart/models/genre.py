@@ -2,22 +2,32 @@
 
 Every artist, playlist and listener votes for each of its songs with the genres of its other songs.
 Votes come from per-voter genre counts less the song's own label, so no pairs of songs are formed, and
-a song's own genre never counts toward its prediction.
+a song's own genre never counts toward its prediction. The three kinds of voter have an equal say.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.concurrency import run_together
-from playmart.operators.relational import spread, union_all
+from playmart.concurrency import for_each
+from playmart.errors import InputRefused
+from playmart.operators.relational import lookup, union_all
 from playmart.scratch import ScratchScope, materialize
 
-# The most that all voters of one kind can add to a song's score.
-ARTIST_WEIGHT = 3.0
-PLAYLIST_WEIGHT = 3.0
-LISTENER_WEIGHT = 3.0
+MAX_GENRES = 2000
+"""The models keep a column per genre, which suits a curated list but not free-form tags."""
+
+_FULL_VOTE = 10**7
 
-_FULL_VOTE = 1_000_000
+
+def count_genres(song: DataFrame) -> dict[int, int]:
+    """Return the number of songs of each genre id, most common first and then by id."""
+    counts = song.dropna(subset="genre_id").groupBy("genre_id").count()
+    genres = dict(counts.orderBy(F.desc("count"), "genre_id").take(MAX_GENRES + 1))
+    if len(genres) > MAX_GENRES:
+        raise InputRefused(f"songs have more than {MAX_GENRES} different genres")
+    return genres
 
 
 def predict_genres(song: DataFrame, playlist_song: DataFrame, play_history: DataFrame) -> DataFrame:
@@ -25,57 +35,56 @@ def predict_genres(song: DataFrame, playlist_song: DataFrame, play_history: Data
 
     A song that nobody votes for gets the other songs' most common genre, with confidence 0.
     """
-    labels = song.select("song_id", "genre_id")
+    labels, counts = song.select("song_id", "genre_id"), count_genres(song)
+    if not counts:
+        return labels.selectExpr("*", "bigint(NULL) AS predicted_genre_id", "0D AS confidence")
+    genres = sorted(counts)
+    electorates = (
+        song.selectExpr("artist_id AS voter", "song_id").dropna(),
+        playlist_song.selectExpr("playlist_id AS voter", "song_id").distinct(),
+        play_history.selectExpr("listener_id AS voter", "song_id").distinct(),
+    )
     with ScratchScope() as scope:
-        votes = run_together(
-            song.sparkSession,
-            lambda: _votes(song.selectExpr("artist_id AS voter", "song_id").dropna(), labels, ARTIST_WEIGHT),
-            lambda: _votes(playlist_song.selectExpr("playlist_id AS voter", "song_id"), labels, PLAYLIST_WEIGHT),
-            lambda: _votes(play_history.selectExpr("listener_id AS voter", "song_id").distinct(), labels, LISTENER_WEIGHT),
-        )
-        scores = union_all(votes).groupBy("song_id", "candidate").agg(F.expr("sum(score) AS score"))
-        winners = scores.groupBy("song_id").agg(
-            F.expr("min_by(candidate, struct(-score, candidate)) AS winner"), F.expr("max(score) / sum(score) AS share")
+        parts = for_each(song.sparkSession, lambda links: _scores(links.join(labels, "song_id"), genres), electorates)
+        totals = ", ".join(f"sum(score_{index})" for index in range(len(genres)))
+        scores = union_all(parts).groupBy("song_id").agg(F.expr(f"array({totals}) AS scores"))
+        winners = scores.where("array_max(scores) > 0").select(
+            "song_id",
+            F.element_at(F.lit(genres), F.expr("int(array_position(scores, array_max(scores)))")).alias("winner"),
+            F.expr("array_max(scores) / aggregate(scores, 0L, (total, score) -> total + score) AS share"),
         )
         predictions = labels.join(winners, "song_id", "left").select(
-            "song_id",
-            "genre_id",
-            F.coalesce("winner", _most_common_among_others(labels)).alias("predicted_genre_id"),
+            *labels.columns,
+            F.coalesce("winner", _most_common_among_others(counts)).alias("predicted_genre_id"),
             F.expr("coalesce(share, 0D) AS confidence"),
         )
         return scope.keep(predictions)
 
 
-def _votes(links: DataFrame, labels: DataFrame, weight: float) -> DataFrame:
-    """Return the ``score`` that one kind of voter gives each song and ``candidate`` genre.
+def _scores(links: DataFrame, genres: Sequence[int]) -> DataFrame:
+    """Return ``score_<index>``: each genre's share of the votes that one kind of voter gives a song.
 
-    The ``+ 1`` terms make a voter with few other songs, and a song with few voters, count for less.
-    Votes are whole numbers, so that their sums don't depend on the order of rows.
+    The added 1 and full vote make a voter with few other songs, and a song with few voters, count for
+    less. Votes are whole numbers, so that their sums don't depend on the order of rows.
     """
-    links = materialize(links.join(labels, "song_id"))
-    tallies = links.dropna().groupBy("voter", F.col("genre_id").alias("candidate")).agg(F.expr("count(*) AS songs"))
-    # One array per voter, and later per song, no longer than the list of genres.
-    voters = tallies.groupBy("voter").agg(
-        F.expr("collect_list(struct(candidate, songs)) AS tallies"), F.expr("sum(songs) AS labelled")
-    )
-    ballots = spread(links, "voter", "song_id").join(materialize(voters), "voter").selectExpr(
-        "song_id", "genre_id", "labelled - int(genre_id IS NOT NULL) AS others", "inline(tallies)"
-    )
-    vote = f"(songs - int(candidate <=> genre_id)) * {_FULL_VOTE} div (others + 1)"
-    received = ballots.groupBy("song_id", "candidate").agg(F.expr(f"sum({vote}) AS votes")).where("votes > 0")
-    per_song = received.groupBy("song_id").agg(
-        F.expr("collect_list(struct(candidate, votes)) AS received"), F.expr(f"sum(votes) / {_FULL_VOTE} AS turnout")
-    )
-    return per_song.selectExpr("song_id", "turnout", "inline(received)").selectExpr(
-        "song_id", "candidate", f"ceil({weight}D * votes / (turnout + 1)) AS score"
-    )
+    links, indexes = materialize(links), range(len(genres))
+    tallies = (F.expr(f"count_if(genre_id = {genres[i]}) AS songs_{i}") for i in indexes)
+    voters = materialize(links.groupBy("voter").agg(F.expr("count(genre_id) AS labelled"), *tallies))
+
+    vote_per_song = F.expr(f"{_FULL_VOTE} div (labelled - int(genre_id IS NOT NULL) + 1)")
+    votes = (F.expr(f"sum(vote * (songs_{i} - int(genre_id <=> {genres[i]}))) AS votes_{i}") for i in indexes)
+    received = lookup(links, voters, "voter").withColumn("vote", vote_per_song).groupBy("song_id").agg(*votes)
+
+    all_votes = f"array({', '.join(f'votes_{i}' for i in indexes)})"
+    turnout = F.expr(f"aggregate({all_votes}, {_FULL_VOTE}L, (total, votes) -> total + votes)")
+    shares = (f"ceil(votes_{i} / turnout * {_FULL_VOTE}) AS score_{i}" for i in indexes)
+    return received.withColumn("turnout", turnout).selectExpr("song_id", *shares)
 
 
-def _most_common_among_others(labels: DataFrame) -> Column:
+def _most_common_among_others(counts: dict[int, int]) -> Column:
     """Return the most common genre, as it would be without the song's own label."""
-    leaders = labels.dropna().groupBy("genre_id").count().orderBy(F.desc("count"), "genre_id").take(2)
-    (first, first_songs), (second, second_songs) = [*leaders, (None, 0), (None, 0)][:2]
-    lead = first_songs - 1 - second_songs
-    stays_first = lead > 0 or (lead == 0 and second is not None and first < second)
-    own_genre_leads = F.col("genre_id") == F.lit(first)
-    return F.when(own_genre_leads, first if stays_first else second).otherwise(first).cast("bigint")
+    leader = next(iter(counts))
+    without_one = {**counts, leader: counts[leader] - 1}
+    ranking = sorted((-songs, genre) for genre, songs in without_one.items() if songs)
+    for_the_leaders_songs = ranking[0][1] if ranking else None
+    return F.when(F.col("genre_id") == leader, for_the_leaders_songs).otherwise(leader).cast("bigint")

@@ -45,7 +45,8 @@ def recommend_songs(play_history: DataFrame, before: date, k: int = 10, refineme
         listeners = listeners.withColumn("play_share", F.col("own_plays") / all_plays)
 
         seeds = songs.orderBy(F.desc("audience"), "song_id").limit(CIRCLES)
-        members = _join_circles(heard, F.broadcast(seeds.selectExpr("song_id", "song_id AS circle", "-ln(popularity) AS pull")))
+        seeds = seeds.selectExpr("song_id", "song_id AS circle", "-ln(popularity) AS pull")
+        members = _join_circles(heard, F.broadcast(seeds))
         for _ in range(refinements):
             members = _join_circles(heard, _song_circles(heard, members, songs, listeners))
 
@@ -58,7 +59,8 @@ def recommend_songs(play_history: DataFrame, before: date, k: int = 10, refineme
 
 
 def _join_circles(heard: DataFrame, song_circles: DataFrame) -> DataFrame:
-    pulls = heard.join(song_circles, "song_id").groupBy("listener_id", "circle").agg(F.expr("sum(plays * pull) AS pull"))
+    choices = heard.join(song_circles, "song_id").groupBy("listener_id", "circle")
+    pulls = choices.agg(F.expr("sum(plays * pull) AS pull"))
     return materialize(last_per_key(pulls, ["listener_id"], ["pull", "circle"]).drop("pull"))
 
 

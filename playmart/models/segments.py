@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.random import DEFAULT_SEED
+from playmart.models.genre import count_genres
 from playmart.scratch import ScratchScope, materialize
 
 
@@ -14,15 +15,12 @@ def taste_segments(play_history: DataFrame, song: DataFrame, segments: int = 8,
 
     "No genre" counts as a genre of its own.
     """
-    songs = song.selectExpr("song_id", "coalesce(string(genre_id), 'none') AS genre")
-    counts = play_history.join(songs, "song_id").groupBy("listener_id", "genre").count()
-    mixes = counts.groupBy("listener_id").agg(
-        F.expr("sum(count) AS play_count"), F.expr("map_from_entries(collect_list(struct(genre, count))) AS plays")
-    )
-    genres = sorted(row.genre for row in songs.select("genre").distinct().collect())
-    shares = F.array(*(F.expr(f"coalesce(plays['{genre}'], 0) / play_count") for genre in genres))
+    genres = [*sorted(count_genres(song)), "NULL"]
+    shares = ", ".join(f"sum(if(genre_id <=> {genre}, count, 0)) / sum(count)" for genre in genres)
+    counts = play_history.join(song, "song_id").groupBy("listener_id", "genre_id").count()
+    mixes = counts.groupBy("listener_id").agg(F.expr("sum(count) AS play_count"), F.expr(f"array({shares}) AS shares"))
     with ScratchScope() as scope:
-        tastes = materialize(mixes.select("listener_id", "play_count", shares.cast("array<double>").alias("shares")))
+        tastes = materialize(mixes)
         if tastes.isEmpty():
             return scope.keep(tastes.selectExpr("listener_id", "play_count", "0 AS segment"))
         points = tastes.withColumn("features", array_to_vector(F.col("shares")))

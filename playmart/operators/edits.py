@@ -36,7 +36,9 @@ def fill_from_donor(rows: DataFrame, donors: DataFrame, key: str, group: str, co
     return union_all([rows.where(~in_need), rows.where(in_need).drop(column).join(gifts, group, "left")])
 
 
-def rows_to_insert(stored: DataFrame, offered: DataFrame, natural_key: Sequence[str], order: str, id_column: str) -> DataFrame:
+def rows_to_insert(
+    stored: DataFrame, offered: DataFrame, natural_key: Sequence[str], order: str, id_column: str
+) -> DataFrame:
     """Return the first offered row of each natural key that isn't stored, with the next free ids.
 
     Ids are handed out in ``order``, from one above the greatest stored id, or from 1.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.operators.relational import per_key_for_join, union_all
+from playmart.operators.relational import lookup, union_all
 from playmart.operators.salting import every_salt, one_salt
 from playmart.scratch import ScratchScope, materialize
 
@@ -34,18 +34,18 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
-    return per_key_for_join(links, "node", "min(root) AS lowest")
+    return links.groupBy("node").agg(F.expr("min(root) AS lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Let every link skip ahead to the lowest neighbour of its lower end."""
     ahead = _lowest_neighbour(links).withColumnRenamed("node", "root")
-    return materialize(links.join(ahead, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root"))
+    return materialize(lookup(links, ahead, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node, and all its lower neighbours, to the lowest of them."""
-    paired = links.join(_lowest_neighbour(links), "node")
+    paired = lookup(links, _lowest_neighbour(links), "node")
     return materialize(paired.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct())
 
 

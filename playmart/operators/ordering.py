@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def highest(rows: DataFrame, column: str) -> int:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """The distinct events of many groups, each group in order, however large one of them is.
+    """The events of many groups, each group in order, however large one of them is.
 
     If a group is too large for a window, all rows are cut into slices of the sort order. Windows
     then run per slice, and what a slice must know about the slices around it is carried over
@@ -54,32 +55,33 @@ class OrderedGroups:
     _order: Sequence[str]
 
     @classmethod
-    def of(
-        cls, events: DataFrame, group: Sequence[str], order: Sequence[str], max_window_rows: int = MAX_WINDOW_ROWS
-    ) -> "OrderedGroups":
-        """Arrange ``events``. Copies count once; other events of a group must not tie in ``order``."""
-        if highest(events.groupBy(*group).count(), "count") <= max_window_rows:
-            return cls(events.repartition(*group).distinct(), group, order)
-        sliced = events.distinct().repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), group, order)
+    def of(cls, events: DataFrame, group: Sequence[str], order: Sequence[str], keep_copies: bool = False) -> Self:
+        """Arrange ``events``, of which only exact copies may tie in ``order``. By default these count once."""
+        fits_windows = highest(events.groupBy(*group).count(), "count") <= MAX_WINDOW_ROWS
+        rows = events.repartition(*group) if fits_windows else events
+        if not keep_copies:
+            rows = rows.distinct()
+        if not fits_windows:
+            rows = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+        return cls(rows, group, order)
 
     def rows(self) -> DataFrame:
         """Return the events with the columns added so far."""
         return self._rows.drop(_SLICE)
 
-    def where(self, condition: Column) -> "OrderedGroups":
+    def where(self, condition: Column) -> Self:
         """Keep some events. Later steps see only those."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def with_previous(self, name: str, value: Column) -> "OrderedGroups":
+    def with_previous(self, name: str, value: Column) -> Self:
         """Add the nearest non-null ``value`` among the group's earlier events."""
         return self._with_nearest(name, value, F.asc, F.max_by)
 
-    def with_following(self, name: str, value: Column) -> "OrderedGroups":
+    def with_following(self, name: str, value: Column) -> Self:
         """Add the nearest non-null ``value`` among the group's later events."""
         return self._with_nearest(name, value, F.desc, F.min_by)
 
-    def with_position(self, name: str) -> "OrderedGroups":
+    def with_position(self, name: str) -> Self:
         """Add the event's position in its group, from 1."""
         window = Window.partitionBy(*self._part).orderBy(*self._order)
         rows = self._rows.withColumn(name, F.row_number().over(window).cast("bigint"))
@@ -96,7 +98,7 @@ class OrderedGroups:
     def _part(self) -> list[str]:
         return [*self._group, _SLICE] if self._is_sliced else list(self._group)
 
-    def _with_nearest(self, name: str, value: Column, direction: Callable, at_edge: Callable) -> "OrderedGroups":
+    def _with_nearest(self, name: str, value: Column, direction: Callable, at_edge: Callable) -> Self:
         window = _rows_before(self._part, map(direction, self._order))
         rows = self._rows.withColumn(name, F.last(value, ignorenulls=True).over(window))
         if self._is_sliced:

@@ -33,14 +33,23 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def per_key_for_join(rows: DataFrame, key: str, *measures: str) -> DataFrame:
-    """Aggregate ``measures`` per ``key``, for a join with rows in which one key may be hot.
+def widen(scan: DataFrame, *key: str) -> DataFrame:
+    """Spread a freshly read table by ``key``, but only if its files are too few to occupy every core."""
+    is_narrow = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *key) if is_narrow else scan
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, and it would join a
-    plain aggregate where it lies. Grouping by a struct of the key gets it a shuffle of its own.
+
+def lookup(rows: DataFrame, other: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be hot, in such a way that Spark can split that key's work.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle and no later step counts
+    on its partitioning. An aggregate or another join on the same key, before or after, breaks that. So
+    the join runs on a one-to-one stand-in for the first key column, an integer or a text.
     """
-    grouped = rows.groupBy(F.struct(key).alias("_key")).agg(*map(F.expr, measures))
-    return grouped.select("_key.*", *grouped.columns[1:])
+    first, *rest = [key] if isinstance(key, str) else key
+    stand_in = f"binary({first}) AS _key" if dict(rows.dtypes)[first] == "string" else f"~{first} AS _key"
+    others = other.selectExpr(stand_in, *(name for name in other.columns if name != first))
+    return rows.selectExpr("*", stand_in).join(others, ["_key", *rest], how).drop("_key")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -78,7 +87,7 @@ def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
 def unseen_rows(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return the ``rows`` that equal no row of ``seen`` in ``columns``, a null matching a null."""
     same = F.expr(" AND ".join(f"offered.{name} <=> seen.{name}" for name in columns))
-    return rows.alias("offered").join(seen.alias("seen"), same, "left_anti")
+    return rows.alias("offered").join(seen.select(*columns).distinct().alias("seen"), same, "left_anti")
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

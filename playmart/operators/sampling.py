@@ -2,44 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.random import DRAW_LIMIT, seeded_draw
-from playmart.operators.ordering import number_rows
-from playmart.operators.relational import spread
+from playmart.operators.ordering import OrderedGroups, number_rows
+from playmart.operators.relational import lookup, widen
 from playmart.scratch import materialize
 
-ROWS_PER_BAND = 10_000
-
 
 def sample_per_group(
-    rows: DataFrame, key: Sequence[str], group: str, quota: Column, seed: int, rows_per_band: int = ROWS_PER_BAND
+    rows: DataFrame, key: Sequence[str], group: str, quota: Column, seed: int, margin: float = 4.0
 ) -> DataFrame:
     """Draw an exact number of rows from each group without replacement, numbered in ``draw_no``.
 
     ``key`` identifies a row, and ``quota`` computes the number to draw from the column
     ``group_size``. The rows with the lowest seeded draws win; ties go by ``key``.
 
-    Draws are uniform, so a large group is cut into bands of the draw that each hold about
-    ``rows_per_band`` rows. The bands' counts tell which bands reach into the sample at all. Only
-    those are sorted, each on its own.
+    Draws are uniform, so a group's winners nearly always lie below a cutoff ``margin`` standard
+    deviations above where they are expected to end. Only those rows are shuffled and sorted. The rare
+    group that comes up short gets its other rows back, so the margin affects speed alone.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("group_size"))
-    band_width = F.expr(f"{DRAW_LIMIT} div (group_size div {rows_per_band} + 1)")
-    quotas = materialize(sizes.select(group, quota.alias("_quota"), band_width.alias("_width")).where("_quota > 0"))
+    sizes = rows.groupBy(group).agg(F.expr("count(*) AS group_size")).withColumn("_quota", quota)
+    cutoff = f"(_quota + {margin}D * (sqrt(_quota) + 1)) / group_size * {DRAW_LIMIT} AS _cutoff"
+    quotas = materialize(sizes.where("_quota > 0").selectExpr(group, "_quota", cutoff))
 
-    drawn = spread(rows, *key).join(quotas, group).withColumn("_draw", seeded_draw(seed, *key))
-    banded = drawn.withColumn("_band", F.expr("_draw div _width"))
+    def draws(groups: DataFrame) -> DataFrame:
+        return lookup(widen(rows, *key), groups, group).withColumn("_draw", seeded_draw(seed, *key))
 
-    earlier_bands = Window.partitionBy(group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    band_sizes = banded.where(F.col("_width") < DRAW_LIMIT).groupBy(group, "_band").count()
-    offsets = materialize(band_sizes.select(group, "_band", F.sum("count").over(earlier_bands).alias("_ahead")))
+    contenders = materialize(draws(quotas).where("_draw < _cutoff").drop("_cutoff"))
+    filled = contenders.groupBy(group, "_quota").count().where("count >= _quota")
+    short = materialize(quotas.join(filled, group, "left_anti"))
+    if not short.isEmpty():
+        contenders = contenders.union(materialize(draws(short).where("_draw >= _cutoff").drop("_cutoff")))
 
-    contenders = banded.join(offsets, [group, "_band"], "left").fillna({"_ahead": 0}).where("_ahead < _quota")
-    within_band = F.row_number().over(Window.partitionBy(group, "_band").orderBy("_draw", *key))
-    numbered = contenders.withColumn("draw_no", F.col("_ahead") + within_band)
-    return numbered.where("draw_no <= _quota").select(*rows.columns, "draw_no")
+    ordered = OrderedGroups.of(contenders, [group], ["_draw", *key], keep_copies=True)
+    return ordered.with_position("draw_no").rows().where("draw_no <= _quota").select(*rows.columns, "draw_no")
 
 
 def assign_random_member(

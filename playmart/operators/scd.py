@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import moment, nearest_minute
 from playmart.functions.text import fold_case_and_padding
-from playmart.operators.ordering import MAX_WINDOW_ROWS, OrderedGroups, highest, number_rows
+from playmart.operators.ordering import OrderedGroups, highest, number_rows
 from playmart.operators.relational import any_of, union_all
 from playmart.scratch import materialize
 
@@ -73,7 +73,7 @@ class DimensionMerge:
 
     def first_versions(self, source: DataFrame) -> DataFrame:
         """Return version 1 of every member, valid through all of history."""
-        return self._opened(self.new_rows(source).withColumn("version_no", F.lit(1)))
+        return _opened(self.new_rows(source).withColumns({"version_no": F.lit(1), "from_dt": self._minute}))
 
     def add_versions(self, stored: DataFrame, source: DataFrame, tracked: Sequence[str]) -> DataFrame | None:
         """Open a version for each member who is new or changed in ``tracked``; ``None`` if there is none.
@@ -84,11 +84,13 @@ class DimensionMerge:
         changes = materialize(self.changes(stored.where("is_current"), source, tracked))
         if changes.isEmpty():
             return None
-        superseded = changes.where("stored IS NOT NULL").select("stored.*")
-        closed = superseded.withColumns({"to_dt": _minute_before(self._minute), "is_current": F.lit(False)})
-        successors = changes.selectExpr(*source.columns, "coalesce(stored.version_no, 0) + 1 AS version_no")
+        # A clock that was set back must not start a version before the one that it follows.
+        changes = changes.withColumn("from_dt", F.greatest(self._minute, "stored.from_dt"))
+        superseded = changes.where("stored IS NOT NULL").selectExpr("stored.*", "from_dt AS next_from_dt")
+        closed = superseded.withColumns({"to_dt": _minute_before(F.col("next_from_dt")), "is_current": F.lit(False)})
+        successors = changes.selectExpr(*source.columns, "from_dt", "coalesce(stored.version_no, 0) + 1 AS version_no")
         untouched = stored.join(superseded, [self.member, "version_no"], "left_anti")
-        return union_all([untouched, closed, self._opened(self.new_rows(successors, stored))])
+        return union_all([untouched, closed.drop("next_from_dt"), _opened(self.new_rows(successors, stored))])
 
     @property
     def _minute(self) -> Column:
@@ -97,19 +99,9 @@ class DimensionMerge:
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("updated_dt", moment(self.run_at))
 
-    def _opened(self, versions: DataFrame) -> DataFrame:
-        return versions.withColumns(
-            {"from_dt": _start_of_version(self._minute), "to_dt": moment(HISTORY_END), "is_current": F.lit(True)}
-        )
-
 
 def replay_versions(
-    initial: DataFrame,
-    edits: DataFrame,
-    member: str,
-    tracked: Sequence[str],
-    order: Sequence[str],
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    initial: DataFrame, edits: DataFrame, member: str, tracked: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Return all versions, as if a versioned merge had followed every single edit.
 
@@ -123,7 +115,7 @@ def replay_versions(
     state = F.struct(*tracked)
     takes_effect = nearest_minute(F.col(order[0]))
     versions = (
-        OrderedGroups.of(states, [member], order, max_window_rows)
+        OrderedGroups.of(states, [member], order)
         .with_previous("state_before", state)
         .where(~state.eqNullSafe(F.col("state_before")))
         .with_position("version_no")
@@ -139,6 +131,12 @@ def replay_versions(
     )
 
 
+def _opened(versions: DataFrame) -> DataFrame:
+    return versions.withColumns(
+        {"from_dt": _start_of_version(F.col("from_dt")), "to_dt": moment(HISTORY_END), "is_current": F.lit(True)}
+    )
+
+
 def _start_of_version(changed_at: Column) -> Column:
     return F.when(F.expr("version_no = 1"), moment(HISTORY_START)).otherwise(changed_at)
 

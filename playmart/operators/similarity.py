@@ -29,23 +29,46 @@ def most_similar(
     if not large.isEmpty():
         in_large = materialize(_with_larger_groups(links.join(large, "grp")))
         nominees = _nominees(in_large, k, min_shared, max(small_group, 1)).selectExpr("a", "b", "0L AS shared")
-        pairs = _add_large_groups(_total(pairs.union(nominees)), in_large)
+        pairs = materialize(_total(pairs.union(nominees)))
+        in_both = shared_memberships(pairs, in_large.selectExpr("item", "grp", "1L AS weight"))
+        pairs = _total(pairs.union(in_both.select("a", "b", "weight")))
 
     scored = (
         pairs.where(f"shared >= {min_shared}")
         .join(degrees.selectExpr("item AS a", "degree AS degree_a"), "a")
         .join(degrees.selectExpr("item AS b", "degree AS degree_b"), "b")
-        .selectExpr("stack(2, a, b, b, a) AS (item, other)", "shared", "shared / (degree_a + degree_b - shared) AS similarity")
+        .withColumn("similarity", F.expr("shared / (degree_a + degree_b - shared)"))
+        .selectExpr("stack(2, a, b, b, a) AS (item, other)", "shared", "similarity")
     )
     return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], k)
 
 
+def shared_memberships(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Return a row for each group that both items of a pair, ``a`` and ``b``, are in.
+
+    ``links`` has ``item``, ``grp`` and the group's ``weight``. The result has that weight and each
+    item's sum of them, ``total_a`` and ``total_b``. Only the groups of the lighter item are gone
+    through, so an item that is nearly everywhere is not read once per partner.
+    """
+    totals = materialize(links.groupBy("item").agg(F.expr("sum(weight) AS total")))
+    sized = pairs.select("a", "b")
+    for side in ("a", "b"):
+        sized = sized.join(totals.selectExpr(f"item AS {side}", f"total AS total_{side}"), side)
+    return (
+        sized.selectExpr("*", "if(total_a <= total_b, a, b) AS item", "if(total_a <= total_b, b, a) AS other")
+        .join(links, "item")
+        .join(links.selectExpr("item AS other", "grp"), ["other", "grp"], "left_semi")
+        .select("a", "b", "weight", "total_a", "total_b")
+    )
+
+
 def _total(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.expr("sum(shared) AS shared"))
 
 
 def _shared_small_groups(links: DataFrame) -> DataFrame:
-    members = spread(links.select("grp", "item"), "grp").groupBy("grp").agg(F.expr("sort_array(collect_list(item)) AS items"))
+    groups = spread(links.select("grp", "item"), "grp").groupBy("grp")
+    members = groups.agg(F.expr("sort_array(collect_list(item)) AS items"))
     firsts = members.selectExpr("items", "posexplode(items) AS (index, a)")
     return _total(firsts.selectExpr("a", "explode(slice(items, index + 2, size(items))) AS b", "1L AS shared"))
 
@@ -74,19 +97,3 @@ def _nominees(in_large: DataFrame, k: int, min_shared: int, rows_per_salt: int)
     offers = delegates.select("grp", F.col("item").alias("other"), every_salt("size", rows_per_salt))
     met = seekers.join(offers, ["grp", "salt"]).where("item != other")
     return met.selectExpr("least(item, other) AS a", "greatest(item, other) AS b")
-
-
-def _add_large_groups(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
-    """Add the large groups that each pair shares, going through those of the item that has fewer."""
-    pairs = materialize(pairs)
-    counts = materialize(in_large.groupBy("item").count())
-    both_in_large = pairs.join(counts.selectExpr("item AS a", "count AS count_a"), "a").join(
-        counts.selectExpr("item AS b", "count AS count_b"), "b"
-    )
-    members = in_large.select("item", "grp")
-    shared = (
-        both_in_large.selectExpr("a", "b", "if(count_a <= count_b, a, b) AS item", "if(count_a <= count_b, b, a) AS other")
-        .join(members, "item")
-        .join(members.withColumnRenamed("item", "other"), ["other", "grp"], "left_semi")
-    )
-    return _total(pairs.union(shared.selectExpr("a", "b", "1L AS shared")))

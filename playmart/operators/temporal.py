@@ -6,14 +6,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import moment, month_number
-from playmart.operators.ordering import MAX_WINDOW_ROWS, OrderedGroups
-from playmart.operators.relational import broadcast_if_few, union_all
+from playmart.functions.dates import moment, month_key, month_number
+from playmart.operators.ordering import OrderedGroups
+from playmart.operators.relational import broadcast_if_few, lookup, union_all
+from playmart.scratch import materialize
 
 MAX_VERSIONS_COMPARED = 31
 """An event is never compared with more versions than a month has days."""
 
 
+def months_of(rows: DataFrame, day: str) -> set[int]:
+    """Return the months (``yyyyMM``) that occur in the date or time column ``day``."""
+    return {row[0] for row in rows.select(month_key(day)).dropna().distinct().collect()}
+
+
 def join_version_on_day(events: DataFrame, versions: DataFrame, member: str, day: str) -> DataFrame:
     """Join each event to its member's version that is valid at the midnight starting ``day``.
 
@@ -36,8 +42,8 @@ def join_version_on_day(events: DataFrame, versions: DataFrame, member: str, day
     if busy_count := busy.count():
         busy = broadcast_if_few(busy, busy_count)
         months = F.explode(F.sequence(_busy_month("_first"), _busy_month("_last")))
-        spans = spans.join(busy, member, "left").select(*spans.columns, months.alias("_month"))
-        events = events.join(busy, member, "left").select(*events.columns, _busy_month(day).alias("_month"))
+        spans = materialize(lookup(spans, busy, member, "left").select(*spans.columns, months.alias("_month")))
+        events = lookup(events, busy, member, "left").select(*events.columns, _busy_month(day).alias("_month"))
         on.append("_month")
     return events.join(spans, on).where(f"{day} BETWEEN _first AND _last").drop("_first", "_last", "_month")
 
@@ -49,13 +55,7 @@ def _busy_month(day: str) -> Column:
 
 
 def join_next_event(
-    probes: DataFrame,
-    events: DataFrame,
-    key: Sequence[str],
-    probe_time: str,
-    event_time: str,
-    within: timedelta,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    probes: DataFrame, events: DataFrame, key: Sequence[str], probe_time: str, event_time: str, within: timedelta
 ) -> DataFrame:
     """Give each distinct probe the earliest ``event_time`` of its key from ``probe_time`` on.
 
@@ -69,7 +69,7 @@ def join_next_event(
         ]
     )
     matched = (
-        OrderedGroups.of(timeline, key, ["_at", "_is_event", *probes.drop(*key).columns], max_window_rows)
+        OrderedGroups.of(timeline, key, ["_at", "_is_event", *probes.drop(*key).columns])
         .with_following("_next", F.when(F.col("_is_event"), F.col("_at")))
         .rows()
         .where("NOT _is_event")

@@ -70,7 +70,8 @@ select *, played_songs / nullif(song_count, 0) as played_share from (
     where listener_id is not null group by all)"""
 
 SIMILAR_SONGS_BY_PLAYLIST = """
-with entries as (select *, count(*) over (partition by song_id) as playlists from (select distinct * from playlist_song)),
+with entries as (
+    select *, count(*) over (partition by song_id) as playlists from (select distinct * from playlist_song)),
 pairs as (
     select a.song_id, b.song_id as other_song_id, count(*) as shared_playlists,
            count(*) / (any_value(a.playlists + b.playlists) - count(*)) as similarity

@@ -35,7 +35,8 @@ def _in_top_five(column: str, condition: str = "in_catalog") -> str:
 
 
 def _timeline(series: str, condition: str, order: str) -> str:
-    return f"select {series}, month, count(*) as play_count from wide where {condition} group by all order by {order}, month"
+    return f"""select {series}, month, count(*) as play_count from wide where {condition}
+        group by all order by {order}, month"""
 
 
 def _fans(listeners: str, ties: str) -> str:
@@ -59,7 +60,8 @@ def _ratio(songs: str, entries: str, join: str) -> str:
         where artist_name is not null order by ratio desc nulls last, {_BY_SONG}, playlist_count limit 3"""
 
 
-_AVERAGE = "select count(*) / nullif(count(distinct (listener_id, month)), 0) as avg_songs_per_listener_per_month from wide"
+_AVERAGE = """
+select count(*) / nullif(count(distinct (listener_id, month)), 0) as avg_songs_per_listener_per_month from wide"""
 _MONTHS = "select month, count(*) as play_count from wide group by all order by month"
 _LAPSED = """select genre_name from wide where genre_name is not null group by all
     having max(play_date) between date '2024-11-15' and date '2025-05-14'"""
@@ -86,7 +88,9 @@ SRC_TOP_GENRE_TIMELINE = f"with {_SOURCE} " + _timeline(
     "genre_name", f"genre_name is not null and {_in_top_five('genre_id')}", _BY_GENRE
 )
 SRC_LISTENER_GROWTH = f"with {_SOURCE} " + _growth("listener")
-SRC_PLAY_TO_PLAYLIST_RATIO = f"with {_SOURCE} " + _ratio("song join artist using (artist_id)", "playlist_song", "left join")
+SRC_PLAY_TO_PLAYLIST_RATIO = f"with {_SOURCE} " + _ratio(
+    "song join artist using (artist_id)", "playlist_song", "left join"
+)
 SRC_INCOMPLETE_LISTENERS = "from listener where (listener_name || email) is null order by listener_id"
 SRC_INCOMPLETE_PLAYLISTS = """
 select playlist.*, listener_name from playlist left join listener using (listener_id)
@@ -113,7 +117,9 @@ DW_MONTHLY_PLAYS = f"with {_STAR} {_MONTHS}"
 DW_TOP_SONG_TIMELINE = f"with {_STAR} " + _timeline(_SONG, _in_top_five("song_id"), _BY_SONG)
 DW_TOP_GENRE_TIMELINE = f"with {_STAR} " + _timeline("genre_name", _in_top_five("genre_name"), _BY_GENRE)
 DW_LISTENER_GROWTH = f"with {_STAR} " + _growth("current")
-DW_PLAY_TO_PLAYLIST_RATIO = f"with {_STAR} " + _ratio("songs", "playlist_song semi join playlist using (playlist_id)", "join")
+DW_PLAY_TO_PLAYLIST_RATIO = f"with {_STAR} " + _ratio(
+    "songs", "playlist_song semi join playlist using (playlist_id)", "join"
+)
 DW_INCOMPLETE_LISTENERS = f"""
 with {_STAR} select listener_key, listener_id, listener_name, email, from_dt from current
 where 'Unknown' in (listener_name, email) order by listener_id"""

@@ -8,7 +8,7 @@ from playmart.ingest import repairs, sandbox
 from playmart.ingest.build import build_source, profile_tables
 from playmart.ingest.bulk_import import import_batch
 from playmart.ingest.edit_logs import EDITED_TABLES, apply_edit_logs, current_source
-from playmart.ingest.play_feed import ingest_plays
+from playmart.ingest.play_feed import ingest_plays, retry_quarantine
 from playmart.quality import imports, rules
 from playmart.quality.audit import count_changes
 from playmart.quality.keys import KeyPolicy
@@ -44,6 +44,15 @@ def source_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_plays(spark, inputs["play_feed"], source.root)
 
 
+def retry_quarantined_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed, let the edit logs add listeners and songs, and count the quarantine's new verdicts."""
+    inputs = Extracts(spark, data_dir)
+    source = copy_source(spark, inputs, (PLAY_HISTORY, LISTENER, SONG)).root
+    ingest_plays(spark, inputs["play_feed"], source)
+    apply_edit_logs(spark, inputs, source, (LISTENER, SONG))
+    return retry_quarantine(spark, source)
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the required values that the bulk import leaves null."""
     return imports.missing_values(Extracts(spark, data_dir)["import_rows"])

@@ -101,20 +101,27 @@ SOURCE_APPLY_EDITS = " union all ".join(
     for table, edited in EDITED.items()
 )
 
-SOURCE_INGEST_PLAYS = """
-with judged as (
-    select received_at::date as received_date, case
+
+def _verdicts(feed: str, plays: str, listeners: str, songs: str) -> str:
+    return f"""(
+    select f.*, case
         when f.listener_id is null or f.song_id is null or played_at is null then 'missing'
-        when f.listener_id not in (select listener_id from listener) then 'orphan'
-        when f.song_id not in (select song_id from song) then 'orphan'
+        when f.listener_id not in (select listener_id from {listeners}) then 'orphan'
+        when f.song_id not in (select song_id from {songs}) then 'orphan'
         when h.play_date is not null then 'known'
         when row_number() over (partition by f.listener_id, f.song_id, played_at::date order by received_at) > 1
             then 'repeat'
         else 'accepted' end as verdict
-    from play_feed f
-    left join (select distinct * from play_history) h
-        on h.listener_id = f.listener_id and h.song_id = f.song_id and play_date = played_at::date)
-select received_date, verdict, count(*) as row_count from judged group by all"""
+    from {feed} f left join (select distinct * from {plays}) h
+        on h.listener_id = f.listener_id and h.song_id = f.song_id and play_date = played_at::date)"""
+
+
+_PER_DAY = "select received_at::date as received_date, verdict, count(*) as row_count from {} group by all"
+_FIRST_VERDICTS = _verdicts("play_feed", "play_history", "listener", "song")
+_QUARANTINE = f"(select * exclude (verdict) from {_FIRST_VERDICTS} where verdict in ('missing', 'orphan'))"
+
+SOURCE_INGEST_PLAYS = _PER_DAY.format(_FIRST_VERDICTS)
+RETRY_QUARANTINED_PLAYS = _PER_DAY.format(_verdicts(_QUARANTINE, "play_history", EDITED["listener"], EDITED["song"]))
 
 CHECK_NOT_NULL = " union all ".join(
     f"""select row_id, entity as table_name, '{column}' as column_name from import_rows

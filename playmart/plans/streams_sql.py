@@ -32,7 +32,7 @@ with events as (
     select distinct listener_id, song_id, played_at from play_feed
     where listener_id is not null and song_id is not null and played_at is not null),
 pauses as (
-    select *, played_at > lag(played_at) over (partition by listener_id order by played_at) + interval 30 minute as paused
+    select *, played_at - lag(played_at) over (partition by listener_id order by played_at) > '30 minutes' as paused
     from events),
 numbered as (select *, count(*) filter (paused) over (partition by listener_id order by played_at) as n from pauses)
 select listener_id, min(played_at) as session_start, max(played_at) as session_end,

@@ -168,7 +168,8 @@ def purge_genre_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     purged_source, purged_star = maintenance.purge_genre_plays(spark, source.root, star.root, PURGED_GENRES, AS_OF)
 
     def months(tables: Tables, warehouse: Tables, is_after: bool) -> DataFrame:
-        in_source = tables["play_history"].select(F.lit("source").alias("model"), month_key("play_date").alias(MONTH_KEY))
+        plays = tables["play_history"].withColumn(MONTH_KEY, month_key("play_date"))
+        in_source = plays.selectExpr("'source' AS model", MONTH_KEY)
         in_star = warehouse["fact_play_history"].selectExpr("'warehouse' AS model", MONTH_KEY)
         return in_source.union(in_star).withColumn("is_after", F.lit(is_after))
 

@@ -26,9 +26,11 @@ def _denormalized(entity: str, parents: tuple[str, ...], later: bool) -> str:
     names = _later_names if later else _first_names
     copied = "".join(f", {parent}s.{parent}_id as source_{parent}_id, {parent}_name" for parent in parents)
     joins = "".join(
-        f" left join {names(parent)} {parent}s on {parent}s.{parent}_id = coalesce(t.{parent}_id, 0)" for parent in parents
+        f" left join {names(parent)} {parent}s on {parent}s.{parent}_id = coalesce(t.{parent}_id, 0)"
+        for parent in parents
     )
-    return f"""(select t.{entity}_id as source_{entity}_id, coalesce(t.{entity}_name, 'Unknown') as {entity}_name{copied}
+    return f"""(
+        select t.{entity}_id as source_{entity}_id, coalesce(t.{entity}_name, 'Unknown') as {entity}_name{copied}
         from {EDITED[entity] if later else entity} t{joins})"""
 
 
@@ -133,7 +135,10 @@ union all select 'fact_play_history', count(*), count(*) filter (
 
 _FIRST_COUNTS = " union all ".join(
     [
-        *(f"select 'dim_{name}' as table_name, count(*) as loaded, 1::bigint as seeded from {name}" for name in _ENTITIES),
+        *(
+            f"select 'dim_{name}' as table_name, count(*) as loaded, 1::bigint as seeded from {name}"
+            for name in _ENTITIES
+        ),
         f"select 'fact_playlist_song', count(*), 0 from {_ENTRIES}",
         f"select 'fact_play_history', count(*), 0 from {FACTS}",
     ]
@@ -185,7 +190,8 @@ group by play, listener_id, song_id, play_date"""
 
 ASSIGN_SURROGATE_KEYS = f"""
 select * exclude (load_no), row_number() over (order by load_no, play_date, listener_id, song_id) as play_key, load_no
-from (select *, 1 as load_no from play_history union all select *, 2 from (from {FEED_PLAYS} except from play_history))"""
+from (select *, 1 as load_no from play_history
+      union all select *, 2 from (from {FEED_PLAYS} except from play_history))"""
 
 DAILY_LOAD_CATCH_UP = f"""
 with nights as (select distinct received_at::date as load_date from play_feed),

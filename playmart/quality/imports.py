@@ -85,7 +85,11 @@ def broken_foreign_keys(source: Tables, import_rows: DataFrame) -> DataFrame:
     rows = {table.name: _together(source, import_rows, table) for table in SOURCE_TABLES}
     return union_all(
         constraints.dangling_ids(rows[name], rows[parent], column, *_side_counts()).selectExpr(
-            f"'{name}' AS table_name", f"'{column}' AS column_name", f"{column} AS missing_id", "stored_rows", "offered_rows"
+            f"'{name}' AS table_name",
+            f"'{column}' AS column_name",
+            f"{column} AS missing_id",
+            "stored_rows",
+            "offered_rows",
         )
         for name in rows
         for column, parent in INPUT_TABLES[name].parents.items()

@@ -13,15 +13,17 @@ from playmart.sources.table import Table, Tables
 
 
 class KeyPolicy(Enum):
-    """What a job does about unsound primary keys in its input.
+    """What a job does about null or repeated primary keys among plays and playlist entries.
+
+    The ids of the five much smaller entity tables are always checked. They must also be positive,
+    since the warehouse reserves 0 for its Unknown rows.
 
     Attributes:
-        REFUSE: Check every table, and change nothing if a key is null or repeated. An entity's own id
-            must also be positive, since the warehouse reserves 0 for its Unknown rows.
-        MERGE_COPIES: Count a repeated play or playlist entry once, as overlapping extracts need. Such
-            a row is nothing but its key, so copies can't disagree. The other tables are checked.
-        TRUST: Take the rows as they come, which saves a shuffle of every table. This suits a source
-            store, whose own jobs keep its keys sound.
+        REFUSE: Change nothing if there is one.
+        MERGE_COPIES: Count a repeated row once, as overlapping extracts need, and skip one with a null.
+            Such a row is nothing but its key, so copies can't disagree.
+        TRUST: Take the rows as they come, which saves a shuffle of them. This suits a source store,
+            whose own jobs keep these keys sound.
     """
 
     REFUSE = "refuse"
@@ -30,11 +32,11 @@ class KeyPolicy(Enum):
 
     def admit(self, rows: DataFrame, table: Table) -> DataFrame:
         """Return ``rows`` of ``table`` as a job under this policy takes them in."""
-        return rows.dropna().distinct() if self._merges(table) else rows
+        return rows.dropna().distinct() if self is KeyPolicy.MERGE_COPIES and not _is_entity(table) else rows
 
     def check(self, source: Tables, tables: Sequence[Table]) -> None:
         """Raise ``KeyViolation`` if this policy refuses one of ``tables``."""
-        checked = [table for table in tables if self is not KeyPolicy.TRUST and not self._merges(table)]
+        checked = [table for table in tables if self is KeyPolicy.REFUSE or _is_entity(table)]
         if not checked:
             return
         faults = _unsound_keys(source, checked).groupBy("table_name").agg(F.count("*"), F.min("key")).collect()
@@ -42,22 +44,24 @@ class KeyPolicy(Enum):
             details = (f"{count} in {name}, such as {example}" for name, count, example in sorted(faults))
             raise KeyViolation(f"null, repeated or reserved primary keys: {'; '.join(details)}")
 
-    def _merges(self, table: Table) -> bool:
-        return self is KeyPolicy.MERGE_COPIES and len(table.key) == len(table.columns)
+
+def _is_entity(table: Table) -> bool:
+    return len(table.key) == 1
 
 
 def _unsound_keys(source: Tables, tables: Sequence[Table]) -> DataFrame:
-    """Return ``table_name`` and ``key`` of every fault. All single-column keys share one shuffle."""
+    """Return ``table_name`` and ``key`` of every fault. All entity tables share one shuffle."""
     faults = [
         bad_keys(source[table.name], table.key).selectExpr(
             f"'{table.name}' AS table_name", f"string(struct({', '.join(table.key)})) AS key"
         )
         for table in tables
-        if len(table.key) > 1
+        if not _is_entity(table)
     ]
-    if entities := [table for table in tables if len(table.key) == 1]:
+    if entities := list(filter(_is_entity, tables)):
         ids = union_all(
-            source[table.name].selectExpr(f"'{table.name}' AS table_name", f"{table.key[0]} AS id") for table in entities
+            source[table.name].selectExpr(f"'{table.name}' AS table_name", f"{table.key[0]} AS id")
+            for table in entities
         )
         unsound = ids.groupBy("table_name", "id").count().where("count > 1 OR id IS NULL OR id <= 0")
         faults.append(unsound.selectExpr("table_name", "string(struct(id)) AS key"))

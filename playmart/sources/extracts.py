@@ -1,15 +1,16 @@
 """Read Parquet extracts with their declared schemas."""
 
 from collections.abc import Iterator, Mapping
-from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.errors import SchemaMismatch
+from playmart.errors import InputRefused, SchemaMismatch
 from playmart.sources.files import Folder
 from playmart.sources.model import INPUT_TABLES
 from playmart.sources.store import TableStore
 from playmart.sources.table import Table, Tables
+from playmart.sources.views import Views
 
 
 def read_extract(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -17,7 +18,10 @@ def read_extract(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
     Spark alone would read a missing column as nulls, so the file's own schema is checked first.
     """
-    found = dict(spark.read.parquet(path).dtypes)
+    try:
+        found = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        raise InputRefused(f"{table.name}: no readable Parquet at {path}") from error
     faults = [
         f"{name} is {found.get(name, 'missing')}, expected {kind}"
         for name, kind in table.columns.items()
@@ -28,30 +32,15 @@ def read_extract(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path)
 
 
-class Extracts(Mapping[str, DataFrame]):
+class Extracts(Views):
     """A folder with one ``<table>.parquet`` per input table, each opened on first use."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = str(folder).rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in INPUT_TABLES}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._opened:
-                self._opened[name] = read_extract(self._spark, f"{self._folder}/{name}.parquet", INPUT_TABLES[name])
-        return self._opened[name]
+        super().__init__(INPUT_TABLES, lambda name: read_extract(spark, f"{folder}/{name}.parquet", INPUT_TABLES[name]))
+        self._folder = Folder(spark, str(folder))
 
     def __iter__(self) -> Iterator[str]:
-        present = Folder(self._spark, self._folder).names()
-        return (name for name in INPUT_TABLES if f"{name}.parquet" in present)
-
-    def __contains__(self, name: object) -> bool:
-        return name in iter(self)
-
-    def __len__(self) -> int:
-        return sum(1 for _ in self)
+        return (name for name in INPUT_TABLES if self._folder.has(f"{name}.parquet"))
 
 
 def open_tables(spark: SparkSession, location: str | Tables) -> Tables:
@@ -60,3 +49,10 @@ def open_tables(spark: SparkSession, location: str | Tables) -> Tables:
         return location
     snapshot = TableStore(spark, location).snapshot()
     return snapshot if snapshot.version else Extracts(spark, location)
+
+
+def register_views(spark: SparkSession, *locations: str | Tables) -> None:
+    """Make the tables of ``locations`` available to ``spark.sql`` by name, in their present state."""
+    for location in locations:
+        for name, rows in open_tables(spark, location).items():
+            rows.createOrReplaceTempView(name)

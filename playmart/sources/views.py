@@ -1,24 +1,36 @@
-"""Table sets that are derived from others on demand."""
+"""Table sets that are opened or derived on demand."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextvars import copy_context
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 
 class Views(Mapping[str, DataFrame]):
-    """The tables ``names``, each defined by ``define(name)`` only when it is asked for."""
+    """The tables ``names``, each defined by ``define(name)`` once, when some thread first asks for it.
+
+    Definitions run in the scratch scope in which the views were made, so that they outlive whichever
+    job happened to ask first.
+    """
 
     def __init__(self, names: Iterable[str], define: Callable[[str], DataFrame]) -> None:
-        self._names = tuple(names)
+        self._locks = {name: Lock() for name in names}
         self._define = define
+        self._context = copy_context()
+        self._defined: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
-        return self._define(name)
+        with self._locks[name]:
+            if name not in self._defined:
+                self._defined[name] = self._context.copy().run(self._define, name)
+        return self._defined[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+        return iter(self._locks)
+
+    def __contains__(self, name: object) -> bool:
+        return name in iter(self)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return sum(1 for _ in self)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.ingest.play_feed import months_of
-from playmart.operators.temporal import interval, join_next_event, label_sessions, time_slot
+from playmart.operators.relational import lookup
+from playmart.operators.temporal import interval, join_next_event, label_sessions, months_of, time_slot
 from playmart.scratch import materialize
 from playmart.sources.model import ENTRY_EDITS, PLAY_FEED
 from playmart.sources.store import Change, Snapshot
@@ -47,10 +47,10 @@ class SessionsStream(StreamJob):
         new, stored = _distinct_events(batch), change[self._EVENTS.name]
         slot = time_slot("played_at", SESSION_GAP)
         nearby = new.select("listener_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        neighbours = stored.withColumn("slot", slot).join(nearby, ["listener_id", "slot"], "left_semi")
+        neighbours = lookup(stored.withColumn("slot", slot), nearby, ["listener_id", "slot"], "left_semi")
         reopened = materialize(neighbours.select(*_SESSION).distinct())
 
-        events = stored.join(reopened, list(_SESSION), "left_semi").select(*_EVENT).union(new).distinct()
+        events = lookup(stored, reopened, list(_SESSION), "left_semi").select(*_EVENT).union(new).distinct()
         labelled = materialize(label_sessions(events, "listener_id", "played_at", SESSION_GAP))
         sessions = labelled.groupBy(*_SESSION).agg(
             F.expr("max(played_at) AS session_end"),
@@ -90,17 +90,19 @@ class AddedThenPlayedStream(StreamJob):
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
         pair = ["listener_id", "song_id"]
         owners = source["playlist"].select("playlist_id", "listener_id").dropna()
-        added = batch.where("NOT is_delete").drop("listener_id").join(owners, "playlist_id")
+        added = lookup(batch.where("NOT is_delete").drop("listener_id"), owners, "playlist_id")
         played = _distinct_events(batch)
-        awaited = change[self.NAME].join(played, pair, "left_semi")
+        awaited = lookup(change[self.NAME], played.select(*pair).distinct(), pair, "left_semi")
         additions, _ = run_together(
             self.spark,
             lambda: materialize(awaited.select(*self._ADDITION).union(added.select(*self._ADDITION)).distinct()),
             lambda: change.append(self._EVENTS.name, played),
         )
 
-        ends = additions.select(F.explode(F.array("edited_at", F.col("edited_at") + interval(FOLLOW_UP_TIME))).alias("end"))
-        events = change.read_months(self._EVENTS.name, months_of(ends, "end")).join(additions, pair, "left_semi")
+        deadline = F.col("edited_at") + interval(FOLLOW_UP_TIME)
+        months = months_of(additions.select(F.explode(F.array("edited_at", deadline)).alias("time")), "time")
+        events = change.read_months(self._EVENTS.name, months)
+        events = lookup(events, additions.select(*pair).distinct(), pair, "left_semi")
         matched = join_next_event(additions, events, pair, "edited_at", "played_at", FOLLOW_UP_TIME)
         change.upsert(self.NAME, additions.select("edit_id"), matched.withColumnRenamed("played_at", "first_played_at"))
 

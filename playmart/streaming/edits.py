@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from playmart.concurrency import run_together
-from playmart.operators.relational import last_per_key, union_all
+from playmart.operators.relational import last_per_key, lookup, union_all
 from playmart.scratch import materialize
 from playmart.sources.model import EDIT_ORDER, ENTRY_EDITS, LISTENER, LISTENER_EDITS, PLAYLIST_SONG
 from playmart.sources.store import Change, Snapshot
@@ -40,7 +40,7 @@ class ListenerVersionsStream(StreamJob):
             lambda: change.append(self._EDITS.name, batch),
         )
         sign_ups, edits = (
-            change[table.name].join(touched, "listener_id", "left_semi") for table in (self._SIGN_UPS, self._EDITS)
+            lookup(change[table.name], touched, "listener_id", "left_semi") for table in (self._SIGN_UPS, self._EDITS)
         )
         change.upsert(self.NAME, touched, listener_versions(sign_ups, edits))
 
@@ -67,7 +67,7 @@ class PlaylistMirrorStream(StreamJob):
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
         pair = list(PLAYLIST_SONG.key)
         touched = materialize(batch.select(*pair).distinct())
-        earlier = change[self._EDITS.name].join(touched, pair, "left_semi")
+        earlier = lookup(change[self._EDITS.name], touched, pair, "left_semi")
         deciding = last_per_key(union_all([earlier, batch]), pair, EDIT_ORDER)
         present = deciding.where("NOT is_delete").withColumnRenamed("edited_at", "last_edited_at")
         run_together(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.functions.dates import months_before
-from playmart.ingest.play_feed import FEED_QUARANTINE, distinct_plays, months_of, screen_events
+from playmart.ingest.play_feed import FEED_QUARANTINE, distinct_plays, screen_events
 from playmart.metrics.base import most_played, sum_plays
 from playmart.operators.relational import absent_from, union_all
+from playmart.operators.temporal import months_of
 from playmart.scratch import materialize
 from playmart.sources.model import PLAY, PLAY_FEED, PLAY_HISTORY
 from playmart.sources.store import Change, Snapshot
@@ -123,7 +124,8 @@ class TopSongsStream(StreamJob):
 
     def _count(self, change: Change, plays: DataFrame, source: Tables) -> None:
         def update_chart() -> None:
-            change.append(self._TALLIES.name, plays.groupBy("song_id", "play_date").agg(F.expr("count(*) AS play_count")))
+            tallies = plays.groupBy("song_id", "play_date").agg(F.expr("count(*) AS play_count"))
+            change.append(self._TALLIES.name, tallies)
             songs = sum_plays(change[self._TALLIES.name].where(self._in_trailing_month()), "song_id")
             titled = songs.join(source["song"], "song_id").join(source["artist"], "artist_id")
             names = ("song_name", "artist_name")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.ingest.edit_logs import edits_of
 from playmart.ingest.play_feed import with_play_date
-from playmart.operators.relational import absent_from, per_key_for_join, union_all
+from playmart.operators.relational import absent_from, lookup, union_all
 from playmart.scratch import ScratchScope, materialize
 from playmart.sources.extracts import open_tables
 from playmart.sources.model import LISTENER, PLAY, PLAY_HISTORY, SONG
@@ -37,19 +37,18 @@ def catch_up(spark: SparkSession, inputs: str | Tables, root: str) -> DataFrame:
 def _with_ready_date(inputs: Tables) -> DataFrame:
     events = with_play_date(inputs["play_feed"]).dropna(subset=PLAY).where(is_loadable("play_date"))
     received = events.groupBy(*PLAY).agg(F.expr("date(min(received_at)) AS received_date"))
-    ready = "if(listener_since IS NULL OR song_since IS NULL, NULL, greatest(received_date, listener_since, song_since))"
-    return (
-        absent_from(received, inputs["play_history"], PLAY)
-        .join(_known_since(inputs, LISTENER), "listener_id", "left")
-        .join(_known_since(inputs, SONG), "song_id", "left")
-        .selectExpr(*PLAY, "received_date", f"{ready} AS ready_date")
-    )
+    plays = absent_from(received, inputs["play_history"], PLAY)
+    for table in (LISTENER, SONG):
+        plays = lookup(plays, _known_since(inputs, table), table.key, "left")
+    ever_known = "listener_since IS NOT NULL AND song_since IS NOT NULL"
+    ready_date = f"if({ever_known}, greatest(received_date, listener_since, song_since), NULL) AS ready_date"
+    return plays.selectExpr(*PLAY, "received_date", ready_date)
 
 
 def _known_since(inputs: Tables, table: Table) -> DataFrame:
     stored = inputs[table.name].selectExpr(*table.key, "DATE '0001-01-01' AS since")
     saved = edits_of(table, inputs).where("NOT is_delete").selectExpr(*table.key, "date(edited_at) AS since")
-    return per_key_for_join(stored.union(saved), table.key[0], f"min(since) AS {table.name}_since")
+    return stored.union(saved).groupBy(*table.key).agg(F.expr(f"min(since) AS {table.name}_since"))
 
 
 def _next_night(nights: DataFrame) -> DataFrame:
@@ -69,6 +68,7 @@ def _per_night(nights: DataFrame, plays: DataFrame, loaded: DataFrame) -> DataFr
             loaded.selectExpr("load_date", "true AS loaded", "play_date < load_date AS late"),
         ]
     )
-    counts = tallies.groupBy("load_date").agg(*(F.count_if(name).alias(name) for name in ("received", "loaded", "late")))
+    kinds = ("received", "loaded", "late")
+    counts = tallies.groupBy("load_date").agg(*(F.count_if(kind).alias(kind) for kind in kinds))
     waiting = F.sum(F.expr("received - loaded")).over(Window.orderBy("load_date"))
     return counts.select("load_date", "loaded", "late", waiting.alias("waiting"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from playmart.concurrency import run_together
 from playmart.functions.dates import key_of_date, key_of_month, moment
 from playmart.operators.changes import diff_rows
+from playmart.operators.relational import lookup
 from playmart.scratch import materialize
 from playmart.sources.model import PLAY, PLAY_HISTORY, PLAYLIST_SONG
 from playmart.sources.store import Change
@@ -47,7 +48,7 @@ def load_plays(warehouse: Change, run: LoadRun) -> None:
     plays = run.source["play_history"]
     if run.replay_history:
         # A listener known only from the log has versions, but no plays until the source has the account.
-        plays = plays.join(run.source["listener"], "listener_id", "left_semi")
+        plays = lookup(plays, run.source["listener"], "listener_id", "left_semi")
 
     if warehouse.has_files(FACT_PLAY_HISTORY.name):
         fingerprints, due = ledger.find_due_days(warehouse, plays)

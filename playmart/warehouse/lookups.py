@@ -37,8 +37,9 @@ def unloaded_plays(star: Tables, batch: DataFrame, facts: DataFrame) -> DataFram
 
     The facts are narrowed down to the batch's songs and days before they are translated.
     """
-    days = batch.join(key_map(star, "song"), "song_id").select("song_key", date_key("play_date").alias("play_date_key"))
-    suspects = facts.join(materialize(days.distinct()), ["song_key", "play_date_key"], "left_semi")
+    song_days = batch.select("song_id", date_key("play_date").alias("play_date_key")).distinct()
+    keyed = materialize(song_days.join(key_map(star, "song"), "song_id").drop("song_id"))
+    suspects = facts.join(keyed, ["song_key", "play_date_key"], "left_semi")
     return batch.join(plays_in_source_ids(star, suspects), PLAY, "left_anti")
 
 

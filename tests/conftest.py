@@ -45,3 +45,10 @@ def configure(spark):
 def many_partitions(configure):
     """Keep Spark from merging a test's few rows into one partition."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
+
+
+@pytest.fixture(params=["windows", "slices"])
+def either_ordering(request, monkeypatch):
+    """Run a test as usual, and again with every group counted as too large for a window."""
+    if request.param == "slices":
+        monkeypatch.setattr("playmart.operators.ordering.MAX_WINDOW_ROWS", 1)

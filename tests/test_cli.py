@@ -4,7 +4,7 @@ import pytest
 
 from playmart.cli import main
 from playmart.plans import metrics_sql
-from tests.support import database, write_inputs
+from tests.support import at, database, day, write_inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -27,6 +27,31 @@ def test_from_extracts_to_an_exported_metric(data_root, tmp_path):
     assert [(row["genre_name"], int(row["play_count"])) for row in exported] == expected
 
 
+def test_a_nights_commands_leave_both_models_with_the_same_plays(tmp_path, capsys):
+    joined, now = day("2025-06-01"), at("2025-06-16 12:00")
+    extracts = write_inputs(
+        tmp_path / "extracts",
+        song=[(1, "Intro", None, None)],
+        listener_edits=[(1, now, False, 7, "Newcomer", None, joined)],
+        play_feed=[(1, 7, 1, now, now)],
+    )
+    source, warehouse = tmp_path / "source", tmp_path / "warehouse"
+    both = """SELECT concat(listener_id, ' on ', full_date) FROM play_history
+        JOIN dim_date ON full_date = play_date JOIN fact_play_history ON play_date_key = date_key"""
+    for command in (
+        ("build-source", extracts, source),
+        ("ingest-plays", f"{extracts}/play_feed.parquet", source),
+        ("apply-edits", extracts, source),
+        ("retry-quarantine", source),
+        ("load", source, warehouse),
+        ("compact", source),
+        ("check", source, warehouse),
+        ("sql", both, source, warehouse),
+    ):
+        assert run(*command) == 0
+    assert "7 on 2025-06-16" in capsys.readouterr().out
+
+
 def test_a_plan_prints_its_result(tmp_path, capsys):
     extracts = write_inputs(tmp_path, song=[(1, "Needs an artist", None, None)])
     assert run("run", extracts, "src_incomplete_songs") == 0
@@ -38,3 +63,4 @@ def test_a_refusal_is_explained_and_fails_the_command(tmp_path, caplog):
     assert run("load", extracts, tmp_path / "warehouse") == 1
     assert "1 in genre" in caplog.text
     assert run("show", tmp_path / "warehouse", "dim_genre") == 1
+    assert run("load", tmp_path / "nowhere", tmp_path / "warehouse") == 1

@@ -37,7 +37,8 @@ def test_going_back_by_months_stops_at_the_end_of_a_short_month(start, months, e
 
 
 def test_only_plain_spaces_are_blank(spark):
-    assert evaluate(spark, "string", ["", "  ", "\t", " ", None], text.is_blank("x")) == [True, True, False, False, None]
+    texts = ["", "  ", "\t", "\N{NO-BREAK SPACE}", None]
+    assert evaluate(spark, "string", texts, text.is_blank("x")) == [True, True, False, False, None]
 
 
 def test_folding_keeps_leading_spaces_and_accents(spark):
@@ -50,7 +51,8 @@ def test_plain_words_ignore_order_case_accents_and_punctuation(spark):
 
 
 def test_texts_one_typo_apart_share_a_variant(spark):
-    original, *typos, other = evaluate(spark, "string", ["maria", "marja", "mara", "mraia", "moira"], text.typo_variants("x"))
+    names = ["maria", "marja", "mara", "mraia", "moira"]
+    original, *typos, other = evaluate(spark, "string", names, text.typo_variants("x"))
     assert all(set(original) & set(typo) for typo in typos)
     assert not set(original) & set(other)
 
@@ -62,4 +64,5 @@ def test_a_draw_is_the_start_of_an_md5(spark):
 
 def test_letters_use_exact_integer_arithmetic(spark):
     draw = 2**60 - 1
-    assert evaluate(spark, "bigint", [draw], letters_from("x", 6)) == ["".join(chr(97 + draw // 26**i % 26) for i in range(6))]
+    expected = "".join(chr(97 + draw // 26**place % 26) for place in range(6))
+    assert evaluate(spark, "bigint", [draw], letters_from("x", 6)) == [expected]

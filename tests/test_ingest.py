@@ -85,7 +85,11 @@ def test_an_import_applies_its_rules_in_order_and_only_once(spark, tmp_path):
 def test_a_feed_adds_each_play_once_and_quarantines_the_unusable(spark, tmp_path):
     first, second = at("2025-06-20 08:00"), at("2025-06-21 08:00")
     unusable = [(4, None, 1, first, first), (4, None, 1, first, first), (5, 1, 9, first, second)]
-    events = [(1, 1, 1, at("2025-06-16 23:59"), first), (2, 1, 1, at("1970-01-01"), second), (3, 1, 1, at("1970-01-01 09:00"), first)]
+    events = [
+        (1, 1, 1, at("2025-06-16 23:59"), first),
+        (2, 1, 1, at("1970-01-01 00:00"), second),
+        (3, 1, 1, at("1970-01-01 09:00"), first),
+    ]
     feed = inputs(spark, play_feed=events + unusable)["play_feed"]
     store = TableStore(spark, build_source(spark, inputs(spark, **STORED), tmp_path).root)
 

@@ -64,10 +64,11 @@ def test_tied_fans_go_by_name_in_the_source_and_by_id_in_the_warehouse(both_form
 @pytest.mark.parametrize("recent_play_without_genre", [False, True])
 def test_lapsed_genres_at_the_edges_of_the_period(both_forms, recent_play_without_genre):
     last_played = dict(enumerate(["2024-11-14", "2024-11-15", "2025-05-14", "2025-05-15"], start=1))
+    plays = [(1, song, day(text)) for song, text in last_played.items()]
     source, star = both_forms(
         genre=list(last_played.items()),
         song=[(9, "Stray", None, None), *((n, "Song", None, n) for n in last_played)],
-        play_history=[(1, n, day(text)) for n, text in last_played.items()] + [(1, 9, AS_OF)] * recent_play_without_genre,
+        play_history=plays + [(1, 9, AS_OF)] * recent_play_without_genre,
     )
     lapsed = [("2024-11-15",), ("2025-05-14",)]
     assert in_order(source.lapsed_genres()) == ([] if recent_play_without_genre else lapsed)
@@ -75,7 +76,8 @@ def test_lapsed_genres_at_the_edges_of_the_period(both_forms, recent_play_withou
 
 
 def test_growth_needs_a_play_last_month_and_may_be_negative(both_forms):
-    plays = daily(1, 1, "2025-05", 2) + daily(2, 1, "2025-04", 5) + daily(2, 1, "2025-05", 1) + daily(3, 1, "2025-04", 3)
+    april = daily(2, 1, "2025-04", 5) + daily(3, 1, "2025-04", 3)
+    plays = april + daily(1, 1, "2025-05", 2) + daily(2, 1, "2025-05", 1)
     for form in both_forms(song=[(1, "Intro", None, None)], play_history=plays + daily(3, 1, "2025-06", 1)):
         assert in_order(form.listener_growth()) == [(1, "Zed", 0, 2, 2), (2, "Amy", 5, 1, -4)]
 
@@ -88,8 +90,9 @@ def test_an_unplayed_song_has_a_null_ratio_in_the_source_and_none_in_the_warehou
         playlist_song=[(1, 1), (1, 2), (2, 2)],
         play_history=daily(1, 2, "2025-01", 3),
     )
-    assert in_order(source.play_to_playlist_ratio()) == [("Ada", "Played", 2, 3, 1.5), ("Ada", "Ignored", 1, None, None)]
-    assert in_order(star.play_to_playlist_ratio()) == [("Ada", "Played", 2, 3, 1.5)]
+    played, ignored = ("Ada", "Played", 2, 3, 1.5), ("Ada", "Ignored", 1, None, None)
+    assert in_order(source.play_to_playlist_ratio()) == [played, ignored]
+    assert in_order(star.play_to_playlist_ratio()) == [played]
 
 
 def test_the_name_unknown_is_missing_only_in_the_warehouse(both_forms):
@@ -106,7 +109,8 @@ def test_the_name_unknown_is_missing_only_in_the_warehouse(both_forms):
 def test_a_report_holds_exactly_what_the_single_metrics_return(spark, tmp_path):
     tables = inputs(spark, **awkward_tables(seed=4))
     star = load_warehouse(spark, tables, tmp_path / "warehouse", replay_history=True).loaded()
-    for write, form in ((write_source_report, SourceMetrics(tables, AS_OF)), (write_warehouse_report, WarehouseMetrics(star, AS_OF))):
+    forms = {write_source_report: SourceMetrics(tables, AS_OF), write_warehouse_report: WarehouseMetrics(star, AS_OF)}
+    for write, form in forms.items():
         report = write(spark, form.tables, tmp_path / "report", AS_OF)
         assert contents(report) == {name: rows_of(form.compute(name)) for name in form.NAMES}
 
@@ -125,9 +129,10 @@ def test_both_forms_agree_on_clean_data(spark, tmp_path):
     )
     star = load_warehouse(spark, tables, tmp_path / "warehouse").loaded()
     comparison = compare_reports(
-        write_source_report(spark, tables, tmp_path / "a", AS_OF), write_warehouse_report(spark, star, tmp_path / "b", AS_OF)
+        write_source_report(spark, tables, tmp_path / "a", AS_OF),
+        write_warehouse_report(spark, star, tmp_path / "b", AS_OF),
     )
-    assert rows_of(comparison, "metric_name", "source_only", "warehouse_only") == sorted((n, 0, 0) for n in SHARED_METRICS)
+    assert rows_of(comparison.drop("matched")) == sorted((name, 0, 0) for name in SHARED_METRICS)
 
 
 def test_an_unknown_metric_is_named_in_the_error():

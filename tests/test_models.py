@@ -46,18 +46,21 @@ def test_audience_estimates_are_close_and_play_counts_exact(ask):
 def test_quantiles_are_real_counts_of_nearly_the_right_rank(ask):
     rows = ask(insights.approx_monthly_play_quantiles)("""
         select list(plays), active_listeners, p50, p90, p99
-        from (select listener_id, strftime(play_date, '%Y-%m') as month, count(*) as plays from play_history group by all)
+        from (select listener_id, strftime(play_date, '%Y-%m') as month, count(*) as plays
+              from play_history group by all)
         full join result using (month) group by month, active_listeners, p50, p90, p99""")
     for counts, active, *estimates in rows:
         assert active == len(counts)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in counts
-            assert np.mean(np.array(counts) < estimate) - 0.002 <= share <= np.mean(np.array(counts) <= estimate) + 0.002
+            below, up_to = np.mean(np.array(counts) < estimate), np.mean(np.array(counts) <= estimate)
+            assert below - 0.002 <= share <= up_to + 0.002
 
 
 def test_recommendations_are_new_and_beat_popularity_on_held_out_plays(ask):
     sql = ask(insights.recommend_songs)
-    sql(f"create table heard as select distinct listener_id, song_id from play_history where play_date < '{MONTH_BEFORE}'")
+    sql(f"""create table heard as
+            select distinct listener_id, song_id from play_history where play_date < '{MONTH_BEFORE}'""")
     sql("""create table popular as
            from (select distinct listener_id from heard)
            join (select song_id, count(*) as audience from heard group by all) on true
@@ -76,7 +79,8 @@ def test_listeners_get_as_many_recommendations_as_there_are_songs_left(spark):
     plays = [(listener, song, day("2025-01-01")) for listener, songs in heard.items() for song in songs]
     history = inputs(spark, play_history=[*plays, (5, 99, AS_OF)])["play_history"]
     picks = rows_of(recommend_songs(history, MONTH_BEFORE), "listener_id", "place", "song_id")
-    assert [pick[:2] for pick in picks] == [(who, n + 1) for who, left in ((2, 3), (3, 10), (4, 10)) for n in range(left)]
+    places = [(listener, n + 1) for listener, left in ((2, 3), (3, 10), (4, 10)) for n in range(left)]
+    assert [pick[:2] for pick in picks] == places
     assert all(song < 14 and song not in heard[listener] for listener, _, song in picks)
 
 
@@ -158,7 +162,7 @@ def test_duplicates_are_found_despite_typos_and_strangers_are_left_apart(spark):
         spark,
         listener=[(listener, *profile, AS_OF) for listener, profile in profiles.items()],
         listener_edits=[(1, at("2025-01-01"), False, 9, None, "kept.in.history@x.example", AS_OF)],
-        play_history=[(listener, song, AS_OF) for listener in (4, 5) for song in range(5)] + [(6, 8, AS_OF), (7, 9, AS_OF)],
+        play_history=[(6, 8, AS_OF), (7, 9, AS_OF), *((twin, song, AS_OF) for twin in (4, 5) for song in range(5))],
     )
     matches = duplicate_accounts(tables["listener"], tables["listener_edits"], tables["play_history"])
     assert set(rows_of(matches, "listener_id", "person_id")) == {(2, 1), (3, 1), (5, 4), (9, 8)}

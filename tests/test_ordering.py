@@ -21,13 +21,13 @@ def nearest(values):
     return next((value for value in values if value is not None), None)
 
 
-@pytest.mark.parametrize("max_window_rows", [10_000, 10], ids=["windows", "slices"])
-def test_neighbours_and_positions_match_brute_force(spark, max_window_rows):
+@pytest.mark.usefixtures("either_ordering")
+def test_neighbours_and_positions_match_brute_force(spark):
     pick = random.Random(3).choice
     # Group 1 spans most slices, some of which the filter empties or leaves without a value.
     events = [(pick([1] * 12 + [0, 2, 3]), t, None if 60 < t < 170 else pick([t, None])) for t in range(400)]
     result = (
-        OrderedGroups.of(frame(spark, "g bigint, t bigint, v bigint", events * 2), ["g"], ["t"], max_window_rows)
+        OrderedGroups.of(frame(spark, "g bigint, t bigint, v bigint", events * 2), ["g"], ["t"])
         .with_previous("before", F.col("v"))
         .where(F.expr("t NOT BETWEEN 200 AND 330"))
         .with_position("position")

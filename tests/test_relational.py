@@ -54,7 +54,8 @@ def test_an_update_reads_the_old_values_and_skips_an_unknown_condition(spark):
 
 
 def test_masking_never_multiplies_or_adds_rows(spark):
-    rows, chosen = frame(spark, "k bigint, v string", [(1, "a"), (2, "b")]), frame(spark, "k bigint", [(1,), (1,), (9,)])
+    rows = frame(spark, "k bigint, v string", [(1, "a"), (2, "b")])
+    chosen = frame(spark, "k bigint", [(1,), (1,), (9,)])
     assert rows_of(edits.mask_columns(rows, chosen, "k", ["v"], "masked")) == [(1, None, True), (2, "b", False)]
 
 

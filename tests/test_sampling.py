@@ -10,11 +10,12 @@ from tests.support import frame, rows_of
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-@pytest.mark.parametrize("rows_per_band", [10_000, 7])
-def test_a_sample_is_each_groups_lowest_draws_however_it_is_banded(spark, rows_per_band):
+@pytest.mark.usefixtures("either_ordering")
+@pytest.mark.parametrize("margin", [4.0, -2.0], ids=["ample cutoff", "short cutoff"])
+def test_a_sample_is_each_groups_lowest_draws_wherever_the_cutoff_lies(spark, margin):
     sizes = {1: 600, 2: 14, 3: 3, 4: 2}
     rows = frame(spark, "g bigint, i bigint", [(group, i) for group, size in sizes.items() for i in range(size)])
-    sample = sample_per_group(rows, ["g", "i"], "g", F.expr("group_size div 3"), 9, rows_per_band)
+    sample = sample_per_group(rows, ["g", "i"], "g", F.expr("group_size div 3"), 9, margin)
 
     expected = []
     for group, size in sizes.items():

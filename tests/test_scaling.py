@@ -6,7 +6,7 @@ import pytest
 
 from playmart.metrics.source import SourceMetrics
 from playmart.metrics.warehouse import WarehouseMetrics
-from playmart.operators.relational import per_key_for_join, top_per_group
+from playmart.operators.relational import lookup, top_per_group
 from playmart.plans.dates import AS_OF, FIRST_RUN
 from playmart.scratch import materialize
 from playmart.sources.extracts import Extracts
@@ -73,7 +73,8 @@ def test_top_rows_are_cut_before_the_shuffle(source, explain):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_fact_load_splits_a_hot_listener_and_a_hot_song(spark, star, explain):
-    listener, song = star["dim_listener"].where("listener_key = 1").first(), star["dim_song"].where("song_key = 1").first()
+    listener = star["dim_listener"].where("listener_key = 1").first()
+    song = star["dim_song"].where("song_key = 1").first()
     plays = spark.range(60_000, numPartitions=8).selectExpr(
         f"if(id % 2 = 0, {listener.source_listener_id}, id % 997) AS listener_id",
         f"if(id % 3 > 0, {song.source_song_id}, id % 991) AS song_id",
@@ -83,6 +84,6 @@ def test_the_fact_load_splits_a_hot_listener_and_a_hot_song(spark, star, explain
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_joining_an_aggregate_back_splits_a_hot_key(spark, explain):
+def test_a_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, explain):
     rows = materialize(spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v"))
-    assert "skew=true" in explain(rows.join(per_key_for_join(rows, "k", "min(v) AS lowest"), "k"))
+    assert "skew=true" in explain(lookup(rows, rows.groupBy("k").count(), "k").groupBy("k").sum("v", "count"))

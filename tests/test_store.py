@@ -75,7 +75,10 @@ def test_compaction_merges_only_the_months_with_several_writes(spark, store):
 
 @pytest.mark.parametrize(
     ("ddl", "complaint"),
-    [("genre_id bigint, title string", "genre_name is missing"), ("genre_id int, genre_name string", "genre_id is int")],
+    [
+        ("genre_id bigint, title string", "genre_name is missing"),
+        ("genre_id int, genre_name string", "genre_id is int"),
+    ],
 )
 def test_an_extract_with_the_wrong_schema_is_refused(spark, tmp_path, ddl, complaint):
     frame(spark, ddl, [(1, "Folk")]).write.parquet(str(tmp_path / "genre"))

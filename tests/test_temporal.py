@@ -38,8 +38,8 @@ def test_events_meet_the_version_valid_at_midnight(spark, changes):
     ]
 
 
-@pytest.mark.parametrize("max_window_rows", [1000, 2], ids=["windows", "slices"])
-def test_replay_opens_a_version_for_each_real_change(spark, max_window_rows):
+@pytest.mark.usefixtures("either_ordering")
+def test_replay_opens_a_version_for_each_real_change(spark):
     edits = [
         (1, "c", at("2024-03-01 10:00:20"), 4),
         (1, "a", at("2024-02-01"), 1),
@@ -54,7 +54,6 @@ def test_replay_opens_a_version_for_each_real_change(spark, max_window_rows):
         "m",
         ["v"],
         ["t", "id"],
-        max_window_rows,
     )
     assert rows_of(versions, "m", "version_no", "v", "from_dt", "to_dt", "is_current") == [
         (1, 1, "a", HISTORY_START, at("2024-03-01 09:59"), False),
@@ -65,8 +64,8 @@ def test_replay_opens_a_version_for_each_real_change(spark, max_window_rows):
     ]
 
 
-@pytest.mark.parametrize("max_window_rows", [1000, 5], ids=["windows", "slices"])
-def test_next_event_matches_brute_force(spark, max_window_rows):
+@pytest.mark.usefixtures("either_ordering")
+def test_next_event_matches_brute_force(spark):
     chance = random.Random(5)
     probes = [(number, chance.choice([1, 1, 1, 2, 3]), START + MINUTE * chance.randrange(300)) for number in range(150)]
     events = [(chance.choice([1, 1, 2]), START + MINUTE * chance.randrange(300)) for _ in range(60)]
@@ -77,7 +76,6 @@ def test_next_event_matches_brute_force(spark, max_window_rows):
         "asked",
         "happened",
         5 * MINUTE,
-        max_window_rows,
     )
     assert rows_of(matched, "id", "happened") == [
         (number, min((t for k, t in events if k == key and asked <= t <= asked + 5 * MINUTE), default=None))

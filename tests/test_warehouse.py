@@ -36,7 +36,8 @@ def load(spark, tmp_path):
 
     def run(run_at, *only, **tables):
         options = {"tables": only} if only else {}
-        return load_warehouse(spark, inputs(spark, **SOURCE | tables), tmp_path / "warehouse", run_at, **options).loaded()
+        source = inputs(spark, **SOURCE | tables)
+        return load_warehouse(spark, source, tmp_path / "warehouse", run_at, **options).loaded()
 
     return run
 
@@ -65,7 +66,8 @@ def test_a_rename_cascades_and_only_changed_rows_are_stamped(load):
 def test_plays_on_the_day_of_a_change_go_to_the_old_version_and_none_is_loaded_twice(load):
     ahead, on_the_day, next_day = (5, 10, day("2030-01-01")), (5, 10, day("2025-06-10")), (5, 10, day("2025-06-11"))
     load(FIRST, "fact_play_history", play_history=[ahead])
-    star = load(SECOND, "fact_play_history", listener=[(5, "Bo", None, MAY)], play_history=[ahead, on_the_day, next_day])
+    changed = {"listener": [(5, "Bo", None, MAY)], "play_history": [ahead, on_the_day, next_day]}
+    star = load(SECOND, "fact_play_history", **changed)
     assert rows_of(star["dim_listener"], "listener_key", "email", "from_dt", "to_dt", "updated_dt")[1:] == [
         (1, "bo@x.example", HISTORY_START, at("2025-06-10 10:00"), FIRST),
         (2, "Unknown", at("2025-06-10 10:01"), HISTORY_END, SECOND),
@@ -82,6 +84,14 @@ def test_two_changes_within_a_minute_leave_a_version_that_is_never_valid(load):
     ]
 
 
+def test_a_clock_that_was_set_back_makes_no_versions_overlap(load):
+    load(FIRST, "dim_listener")
+    load(THIRD, "dim_listener", listener=[(5, "B", None, MAY)])
+    between = (5, 10, day("2025-06-15"))
+    star = load(SECOND, "fact_play_history", listener=[(5, "C", None, MAY)], play_history=[between])
+    assert plays(star, "version_no") == [(*between, 1)]
+
+
 @pytest.mark.parametrize("listeners", [[], [(5, "Bo", "bo@x.example", day("2024-01-01"))]], ids=["deleted", "redated"])
 def test_only_a_new_name_or_email_opens_a_version(load, listeners):
     assert load(FIRST, "dim_listener").version == load(SECOND, "dim_listener", listener=listeners).version
@@ -108,7 +118,8 @@ def test_only_days_that_changed_or_whose_members_arrived_are_compared_again(spar
     with TableStore(spark, load(SECOND, "dim_listener", "dim_song", **later).root).change() as warehouse:
         _, due = ledger.find_due_days(warehouse, inputs(spark, **later)["play_history"])
     assert due == [swapped, of_new_listener, of_new_song]
-    assert plays(load(SECOND, "fact_play_history", **later)) == sorted([*waiting[:3], (5, 10, swapped), (5, 20, swapped)])
+    star = load(SECOND, "fact_play_history", **later)
+    assert plays(star) == sorted([*waiting[:3], (5, 10, swapped), (5, 20, swapped)])
 
 
 def test_a_refused_source_leaves_the_warehouse_as_it_was(spark, load):
@@ -127,7 +138,7 @@ def test_history_cannot_be_replayed_under_stored_plays(spark, load):
 
 def test_a_load_that_stops_or_crashes_halfway_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
     first = inputs(spark, **awkward_tables(seed=3))
-    second = build_source(spark, current_source(first), tmp_path / "source")
+    second = current_source(first)
     for root in ("unbroken", "broken"):
         load_warehouse(spark, first, tmp_path / root, FIRST).loaded()
     unbroken = load_warehouse(spark, second, tmp_path / "unbroken", SECOND).loaded()
