@@ -80,7 +80,7 @@ def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     The stored keys are first narrowed down to the batch's. When the batch is small enough to
     broadcast, the stored table is thus scanned but not shuffled, as a plain anti join would have it.
     """
-    taken = stored.select(*key).join(batch.select(*key), list(key), "left_semi")
+    taken = lookup(stored.select(*key), batch.select(*key), key, "left_semi").distinct()
     return batch.join(taken, list(key), "left_anti")
 
 

@@ -1,6 +1,7 @@
 """DuckDB SQL for the intermediate results that several plans are defined by."""
 
 LOADABLE = "between date '2000-01-01' and date '2079-01-01'"
+PURGED = "(play_date >= date '2025-05-15' and song_id in (select song_id from song where genre_id in (10, 15)))"
 
 FACTS = f"""(
     select * from play_history

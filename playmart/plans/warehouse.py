@@ -14,17 +14,17 @@ from playmart.concurrency import run_together
 from playmart.errors import LoadFailed
 from playmart.functions.dates import moment, month_key, month_label
 from playmart.ingest.edit_logs import current_source
-from playmart.ingest.play_feed import distinct_plays, extended_history
+from playmart.ingest.play_feed import distinct_plays
 from playmart.metrics.source import SourceMetrics
 from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.operators.relational import union_all
-from playmart.plans.dates import AS_OF, FIRST_RUN, HALF_YEARLY_RUNS, MONTH_BEFORE, RERUN, SECOND_RUN
+from playmart.plans.dates import AS_OF, FIRST_RUN, HALF_YEARLY_RUNS, RERUN, SECOND_RUN
 from playmart.plans.source import copy_source
 from playmart.quality import audit, rules
 from playmart.quality.keys import KeyPolicy
 from playmart.scratch import materialize, new_location
 from playmart.sources.extracts import Extracts
-from playmart.sources.model import GENRE, LISTENER, PLAY_HISTORY, SONG, SOURCE_TABLES
+from playmart.sources.model import GENRE, PLAY_HISTORY, SONG, SOURCE_TABLES
 from playmart.sources.store import Snapshot, TableStore
 from playmart.sources.table import MONTH_KEY, Table, Tables
 from playmart.warehouse import history, lookups, maintenance
@@ -199,23 +199,6 @@ def reset_source_and_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_source_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile a first load with a source that has since taken in the feed and purged two genres."""
-    inputs = Extracts(spark, data_dir)
-    plays = extended_history(inputs["play_feed"], inputs["play_history"])
-    moved_on = {
-        "listener": inputs["listener"],
-        "song": inputs["song"],
-        "play_history": maintenance.without_genre_plays(plays, inputs["song"], PURGED_GENRES, MONTH_BEFORE),
-    }
-    source, star = run_together(
-        spark,
-        lambda: copy_source(spark, moved_on, (PLAY_HISTORY, LISTENER, SONG)),
-        lambda: load_star(spark, inputs, "fact_play_history"),
-    )
-    return audit.reconcile_plays(source, star)
-
-
 def load_star(spark: SparkSession, inputs: str | Tables, *tables: str, with_history: bool = False) -> Snapshot:
     """Load just ``tables`` and their dimensions into a new warehouse, for a plan to query."""
     root = new_location(spark, "warehouse")

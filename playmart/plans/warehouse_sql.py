@@ -1,12 +1,11 @@
 """What the plans in ``warehouse`` must return, in DuckDB SQL."""
 
-from playmart.plans.shared_sql import EDITED, FACTS, FEED_PLAYS, LISTENER_STATES, LISTENER_VERSIONS, LOADABLE
+from playmart.plans.shared_sql import EDITED, FACTS, FEED_PLAYS, LISTENER_STATES, LISTENER_VERSIONS, LOADABLE, PURGED
 
 _START, _END = "timestamp '2000-01-01'", "timestamp '2079-01-01'"
 _RUN_1, _RUN_2 = "timestamp '2025-06-15 10:00:00'", "timestamp '2025-07-01 10:00:00'"
 _ENTITIES = ("genre", "artist", "listener", "song", "playlist")
 _ENTRIES = "(from playlist_song semi join playlist using (playlist_id) semi join song using (song_id))"
-_PURGED = "(play_date >= date '2025-05-15' and song_id in (select song_id from song where genre_id in (10, 15)))"
 
 
 def _names(entity: str, rows: str) -> str:
@@ -221,14 +220,14 @@ from nights left join dated on received <= load_date group by load_date"""
 
 PURGE_GENRE_PLAYS = f"""
 select model, strftime(play_date, '%Y-%m') as month,
-       count(*) filter ({_PURGED}) as removed, count(*) filter (not {_PURGED}) as remaining
+       count(*) filter ({PURGED}) as removed, count(*) filter (not {PURGED}) as remaining
 from (select 'source' as model, * from play_history union all select 'warehouse', * from {FACTS})
 group by all"""
 
 LAPSED_GENRES_AFTER_PURGE = f"""
 with plays as (
     from (select 'source' as model, * from play_history union all select 'warehouse', * from {FACTS})
-    join song using (song_id) left join genre using (genre_id) where not {_PURGED})
+    join song using (song_id) left join genre using (genre_id) where not {PURGED})
 select model, if(model = 'warehouse' and genre_id is null, 'Unknown', p.genre_name) as genre_name
 from plays p
 where (p.genre_name is not null or (model = 'warehouse' and genre_id is null)) and model not in (
@@ -241,16 +240,3 @@ RESET_SOURCE_AND_WAREHOUSE = " union all ".join(
         *(f"select '{name}', count(*), 0 from {name}" for name in (*_ENTITIES, "playlist_song", "play_history")),
     ]
 )
-
-RECONCILE_SOURCE_WAREHOUSE = f"""
-with source as (from (from play_history union from {FEED_PLAYS}) where not {_PURGED}),
-outcomes as (
-    select play_date, 'matched' as outcome from (from source intersect from {FACTS})
-    union all select play_date, 'warehouse_only' from (from {FACTS} except from source)
-    union all select play_date, if(
-        play_date {LOADABLE} and listener_id in (select listener_id from listener)
-        and song_id in (select song_id from song), 'loadable', 'unloadable') from (from source except from {FACTS}))
-select strftime(play_date, '%Y-%m') as month,
-       count(*) filter (outcome = 'matched') as matched, count(*) filter (outcome = 'warehouse_only') as warehouse_only,
-       count(*) filter (outcome = 'loadable') as loadable, count(*) filter (outcome = 'unloadable') as unloadable
-from outcomes group by all"""

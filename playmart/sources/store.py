@@ -167,11 +167,13 @@ class Change(Snapshot):
     def replace_months(self, name: str, months: Collection[int], rows: DataFrame) -> None:
         """Swap some months of a monthly table for ``rows``. A month may end up empty."""
         entry = self._entries[name]
+        if entry.key_folders:
+            raise ValueError(f"{name} has pending upserts; compact it first")
         entry.folders = [folder for folder in entry.folders if _month_of(folder) not in months]
         self.append(name, rows)
 
     def upsert(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the rows that match one of ``keys`` and add ``rows``, in a table that is not monthly.
+        """Remove the rows that match one of ``keys`` and add ``rows``.
 
         Only the keys and the new rows are written, and readers skip the replaced rows. After
         ``MAX_PENDING_UPSERTS`` of these the table is rewritten without them.
@@ -188,11 +190,12 @@ class Change(Snapshot):
     def compact(self, name: str) -> None:
         """Merge what many small writes have left. Of a monthly table, only such months are rewritten."""
         entry = self._entries[name]
-        if not entry.table.monthly:
-            if len(entry.folders) > 1:
-                self.replace(name, self[name])
-        elif months := {month for month, writes in Counter(map(_month_of, entry.folders)).items() if writes > 1}:
-            self.replace_months(name, months, self.read_months(name, months))
+        if entry.table.monthly and not entry.key_folders:
+            writes = Counter(map(_month_of, entry.folders))
+            if months := {month for month in writes if writes[month] > 1}:
+                self.replace_months(name, months, self.read_months(name, months))
+        elif len(entry.folders + entry.key_folders) > 1:
+            self.replace(name, self[name])
 
     def manifest(self) -> str:
         """Return the manifest that would publish this state."""

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.operators.relational import lookup
-from playmart.operators.temporal import interval, join_next_event, label_sessions, months_of, time_slot
+from playmart.operators.temporal import interval, join_next_event, label_sessions, months_of
 from playmart.scratch import materialize
 from playmart.sources.model import ENTRY_EDITS, PLAY_FEED
 from playmart.sources.store import Change, Snapshot
@@ -17,63 +17,89 @@ from playmart.streaming.job import StreamJob
 SESSION_GAP = timedelta(minutes=30)
 FOLLOW_UP_TIME = timedelta(hours=24)
 
-_EVENT = {"listener_id": "bigint", "song_id": "bigint", "played_at": "timestamp_ntz"}
-_SESSION = {"listener_id": "bigint", "session_start": "timestamp_ntz"}
+_EVENTS = Table(
+    "play_events", {"listener_id": "bigint", "song_id": "bigint", "played_at": "timestamp_ntz"}, dated_by="played_at"
+)
 
 
 def _distinct_events(feed: DataFrame) -> DataFrame:
-    return feed.select(*_EVENT).dropna().distinct()
+    return feed.select(*_EVENTS.columns).dropna().distinct()
+
+
+def _each_day(start: Column, end: Column) -> Column:
+    """Repeat a row for each ``day`` that the time from ``start`` to ``end`` touches."""
+    first, last = start.cast("date"), end.cast("date")
+    offsets = F.sequence(F.lit(0), F.datediff(last, first))
+    return F.explode(F.transform(offsets, lambda days: F.date_add(first, days))).alias("day")
 
 
 class SessionsStream(StreamJob):
     """Groups each listener's events into sessions, which a pause of over 30 minutes ends.
 
-    A late event can extend a session or unite two. Each batch takes apart only the stored sessions
-    that have an event near one of its own, and groups those events anew.
+    A late event can extend a session or unite two. So the events are kept, along with an index of the
+    sessions by day. Each batch reopens only its listeners' sessions of the days around its events,
+    reads only those months, and groups these events anew.
     """
 
     NAME = "listening_sessions"
     INPUTS = (PLAY_FEED,)
 
-    _EVENTS = Table("session_events", {**_EVENT, **_SESSION})
-    _SESSIONS = Table(
-        NAME, {**_SESSION, "session_end": "timestamp_ntz", "event_count": "bigint", "song_count": "bigint"}
-    )
+    _SPAN = {"listener_id": "bigint", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
+    _SESSIONS = Table(NAME, {**_SPAN, "event_count": "bigint", "song_count": "bigint"})
+    _INDEX = Table("session_days", {**_SPAN, "day": "date"}, dated_by="day")
 
     def _prepare(self, change: Change, source: Tables) -> None:
-        change.ensure(self._EVENTS, self._SESSIONS)
+        change.ensure(_EVENTS, self._SESSIONS, self._INDEX)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        new, stored = _distinct_events(batch), change[self._EVENTS.name]
-        slot = time_slot("played_at", SESSION_GAP)
-        nearby = new.select("listener_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        neighbours = lookup(stored.withColumn("slot", slot), nearby, ["listener_id", "slot"], "left_semi")
-        reopened = materialize(neighbours.select(*_SESSION).distinct())
-
-        events = lookup(stored, reopened, list(_SESSION), "left_semi").select(*_EVENT).union(new).distinct()
-        labelled = materialize(label_sessions(events, "listener_id", "played_at", SESSION_GAP))
-        sessions = labelled.groupBy(*_SESSION).agg(
-            F.expr("max(played_at) AS session_end"),
-            F.expr("count(*) AS event_count"),
-            F.expr("count(DISTINCT song_id) AS song_count"),
+        new = _distinct_events(batch)
+        reopened = self._sessions_near(change, new)
+        events = self._events_of(change, reopened).union(new).distinct()
+        sessions = materialize(
+            label_sessions(events, "listener_id", "played_at", SESSION_GAP)
+            .groupBy("listener_id", "session_start")
+            .agg(
+                F.expr("max(played_at) AS session_end"),
+                F.expr("count(*) AS event_count"),
+                F.expr("count(DISTINCT song_id) AS song_count"),
+            )
         )
+        replaced = reopened.select("listener_id", "session_start")
         run_together(
             self.spark,
-            lambda: change.upsert(self._EVENTS.name, reopened, labelled),
-            lambda: change.upsert(self.NAME, reopened, sessions),
+            lambda: change.append(_EVENTS.name, new),
+            lambda: change.upsert(self.NAME, replaced, sessions),
+            lambda: change.upsert(self._INDEX.name, replaced, self._by_day(sessions)),
         )
 
+    def _sessions_near(self, stored: Snapshot, events: DataFrame) -> DataFrame:
+        time, gap = F.col("played_at"), interval(SESSION_GAP)
+        days = materialize(events.select("listener_id", _each_day(time - gap, time + gap)).distinct())
+        index = stored.read_months(self._INDEX.name, months_of(days, "day"))
+        return materialize(index.join(days, ["listener_id", "day"], "left_semi").drop("day").distinct())
+
+    def _events_of(self, stored: Snapshot, sessions: DataFrame) -> DataFrame:
+        """Return the stored events of ``sessions``. The gap allows a listener at most 48 sessions a day."""
+        days = self._by_day(sessions)
+        events = stored.read_months(_EVENTS.name, months_of(days, "day")).selectExpr("*", "date(played_at) AS day")
+        inside = lookup(events, days, ["listener_id", "day"]).where("played_at BETWEEN session_start AND session_end")
+        return inside.select(*_EVENTS.columns)
+
+    def _by_day(self, sessions: DataFrame) -> DataFrame:
+        return sessions.select(*self._SPAN, _each_day(F.col("session_start"), F.col("session_end")))
+
 
 class AddedThenPlayedStream(StreamJob):
     """Finds, for each song added to a playlist, when the owner first played it within the next day.
 
-    Either side may arrive first, so both are kept. Each batch matches its own additions, and the stored
-    ones whose owner and song it has a play for.
+    Either side may arrive first, so both are kept, by month. Each batch matches its own additions, and
+    the stored ones whose owner and song it has a play for.
     """
 
     NAME = "added_then_played"
     INPUTS = (ENTRY_EDITS, PLAY_FEED)
 
+    _PAIR = ["listener_id", "song_id"]
     _ADDITION = {
         "edit_id": "bigint",
         "playlist_id": "bigint",
@@ -81,30 +107,36 @@ class AddedThenPlayedStream(StreamJob):
         "listener_id": "bigint",
         "edited_at": "timestamp_ntz",
     }
-    _EVENTS = Table("play_events", _EVENT, dated_by="played_at")
-    _ADDITIONS = Table(NAME, {**_ADDITION, "first_played_at": "timestamp_ntz"})
+    _ADDITIONS = Table(NAME, {**_ADDITION, "first_played_at": "timestamp_ntz"}, dated_by="edited_at")
 
     def _prepare(self, change: Change, source: Tables) -> None:
-        change.ensure(self._EVENTS, self._ADDITIONS)
+        change.ensure(_EVENTS, self._ADDITIONS)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        pair = ["listener_id", "song_id"]
         owners = source["playlist"].select("playlist_id", "listener_id").dropna()
-        added = lookup(batch.where("NOT is_delete").drop("listener_id"), owners, "playlist_id")
+        added = lookup(batch.where("NOT is_delete").drop("listener_id"), owners, "playlist_id").select(*self._ADDITION)
         played = _distinct_events(batch)
-        awaited = lookup(change[self.NAME], played.select(*pair).distinct(), pair, "left_semi")
         additions, _ = run_together(
             self.spark,
-            lambda: materialize(awaited.select(*self._ADDITION).union(added.select(*self._ADDITION)).distinct()),
-            lambda: change.append(self._EVENTS.name, played),
+            lambda: materialize(self._additions_before(change, played).union(added).distinct()),
+            lambda: change.append(_EVENTS.name, played),
         )
-
-        deadline = F.col("edited_at") + interval(FOLLOW_UP_TIME)
-        months = months_of(additions.select(F.explode(F.array("edited_at", deadline)).alias("time")), "time")
-        events = change.read_months(self._EVENTS.name, months)
-        events = lookup(events, additions.select(*pair).distinct(), pair, "left_semi")
-        matched = join_next_event(additions, events, pair, "edited_at", "played_at", FOLLOW_UP_TIME)
-        change.upsert(self.NAME, additions.select("edit_id"), matched.withColumnRenamed("played_at", "first_played_at"))
+        events = self._events_after(change, additions).withColumnRenamed("played_at", "first_played_at")
+        matched = join_next_event(additions, events, self._PAIR, "edited_at", "first_played_at", FOLLOW_UP_TIME)
+        change.upsert(self.NAME, additions.select("edit_id"), matched)
 
     def _result(self, stored: Snapshot) -> DataFrame:
         return stored[self.NAME].drop("edited_at")
+
+    def _additions_before(self, stored: Snapshot, events: DataFrame) -> DataFrame:
+        time = F.col("played_at")
+        return self._partners(stored, self.NAME, events, time - interval(FOLLOW_UP_TIME), time).select(*self._ADDITION)
+
+    def _events_after(self, stored: Snapshot, additions: DataFrame) -> DataFrame:
+        time = F.col("edited_at")
+        return self._partners(stored, _EVENTS.name, additions, time, time + interval(FOLLOW_UP_TIME))
+
+    def _partners(self, stored: Snapshot, name: str, rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        """Return a table's rows with the owner and song of one of ``rows``, from the months that can match."""
+        months = months_of(rows.select(_each_day(start, end)), "day")
+        return lookup(stored.read_months(name, months), rows.select(*self._PAIR).distinct(), self._PAIR, "left_semi")

@@ -73,7 +73,7 @@ class DailyGenrePlaysStream(StreamJob):
         plays = materialize(unseen.join(genres, "song_id", "left").fillna(UNKNOWN))
 
         cell = ["play_date", "genre_name"]
-        newcomers = absent_from(plays.select(*cell, "listener_id").distinct(), seen, [*cell, "listener_id"])
+        newcomers = absent_from(plays.select(*cell, "listener_id").distinct(), seen, ["listener_id", *cell])
         tallies = union_all(
             [
                 change[self._COUNTS.name],

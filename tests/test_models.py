@@ -8,15 +8,20 @@ from playmart.models.accounts import duplicate_accounts
 from playmart.models.genre import predict_genres
 from playmart.models.lapse import predict_lapse
 from playmart.models.recommend import recommend_songs
+from playmart.models.segments import taste_segments
 from playmart.plans import insights
 from playmart.plans.dates import AS_OF, MONTH_BEFORE
 from playmart.sources.extracts import Extracts
 from tests.awkward_inputs import awkward_tables
-from tests.support import at, database, day, inputs, rows_of
+from tests.support import at, database, day, inputs, rows_of, write_inputs
+
+on_awkward_inputs_too = pytest.mark.parametrize("sample", ["sample", "awkward"], indirect=True)
 
 
 @pytest.fixture
-def sample(data_root):
+def sample(request, data_root, tmp_path):
+    if getattr(request, "param", None) == "awkward":
+        return write_inputs(tmp_path, **awkward_tables(seed=8))
     return str(data_root / "sf0.01")
 
 
@@ -32,6 +37,7 @@ def ask(spark, sample):
     return run
 
 
+@on_awkward_inputs_too
 def test_audience_estimates_are_close_and_play_counts_exact(ask):
     rows = ask(insights.approx_artist_audience)("""
         select play_count = plays, abs(listeners - truth), truth
@@ -43,6 +49,7 @@ def test_audience_estimates_are_close_and_play_counts_exact(ask):
     assert all(exact and error <= max(2, 0.05 * truth) for exact, error, truth in rows)
 
 
+@on_awkward_inputs_too
 def test_quantiles_are_real_counts_of_nearly_the_right_rank(ask):
     rows = ask(insights.approx_monthly_play_quantiles)("""
         select list(plays), active_listeners, p50, p90, p99
@@ -128,6 +135,30 @@ def test_lapse_is_predicted_well_and_without_a_look_at_the_future(spark, sample)
     assert list(blind.lapse_probability) == pytest.approx(list(full.lapse_probability), abs=1e-9)
 
 
+def test_silence_and_lapse_at_the_edges_of_the_period(spark):
+    played = {1: ["2025-05-14", "2025-06-15"], 2: ["1970-01-01", "2025-06-16"], 3: ["2025-05-15"], 9: ["2025-01-01"]}
+    tables = inputs(
+        spark,
+        listener=[(listener, None, None, AS_OF) for listener in (1, 2, 3, 4)],
+        play_history=[(listener, 1, day(text)) for listener, days in played.items() for text in days],
+    )
+    predicted = rows_of(predict_lapse(tables["listener"], tables["play_history"], MONTH_BEFORE, AS_OF))
+    assert [row[:3] for row in predicted] == [(1, 1, False), (2, 20223, True)]
+    assert all(0 < row[3] < 1 for row in predicted)
+
+
+def test_equal_tastes_share_a_segment_and_no_genre_is_a_taste_of_its_own(spark):
+    songs_played = {1: [1], 2: [1, 2, 99], 3: [3], 4: [99]}
+    tables = inputs(
+        spark,
+        song=[(1, None, None, 2**40), (2, None, None, 2**40), (3, None, None, None)],
+        play_history=[(listener, song, AS_OF) for listener, songs in songs_played.items() for song in songs],
+    )
+    first, second, third = rows_of(taste_segments(tables["play_history"], tables["song"]))
+    assert [first[:2], second[:2], third[:2]] == [(1, 1), (2, 2), (3, 1)]
+    assert first[2] == second[2] != third[2]
+
+
 def test_segments_are_tight_and_listeners_sit_in_the_nearest_one(ask):
     sql = ask(insights.listener_taste_segments)
     counts = sql("""select dense_rank() over (order by listener_id) - 1, coalesce(genre_id, 0), count(*)

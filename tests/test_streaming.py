@@ -1,6 +1,7 @@
 """Late events, crashes and restarts in the streaming jobs. Names and emails are made up for the tests."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -85,6 +86,16 @@ def test_a_late_event_unites_two_sessions(spark, tmp_path, deliver):
     assert rows_of(deliver(job, play_feed=[(3, 1, 8, late, NOON)])) == [(1, NOON, last, 3, 2)]
 
 
+def test_a_session_that_spans_months_is_reopened_whole(spark, tmp_path, deliver):
+    times = [at("2025-05-30 22:00") + timedelta(minutes=30 * step) for step in range(120)]
+    events = [(step, 1, step % 3, time, NOON) for step, time in enumerate(times)]
+    job = SessionsStream(spark, {}, tmp_path / "store")
+    deliver(job, play_feed=events[1:-1])
+    deliver(job, play_feed=events[-2:])
+    job.store.compact()
+    assert rows_of(deliver(job, play_feed=events[:1])) == [(1, times[0], times[-1], 120, 3)]
+
+
 def test_a_late_edit_moves_a_version(spark, tmp_path, deliver):
     joined, earlier = day("2025-01-01"), at("2025-02-01 09:00")
     job = ListenerVersionsStream(spark, inputs(spark, listener=[(1, "Bo", None, joined)]), tmp_path / "store")

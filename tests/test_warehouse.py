@@ -7,6 +7,7 @@ from playmart.ingest.build import build_source
 from playmart.ingest.edit_logs import current_source
 from playmart.ingest.repairs import add_new_songs
 from playmart.operators.scd import HISTORY_END, HISTORY_START
+from playmart.quality.audit import reconcile_plays
 from playmart.quality.rules import check_warehouse
 from playmart.sources.store import TableStore
 from playmart.warehouse import facts, ledger
@@ -167,6 +168,14 @@ def test_the_health_check_finds_planted_faults(load):
     ]
 
 
+def test_reconciliation_says_what_either_side_lacks(spark, load):
+    star = load(FIRST, "fact_play_history", play_history=[(5, 10, MAY), (5, 20, MAY)])
+    moved_on = [(5, 10, MAY), (5, 30, MAY), (5, 99, MAY), (99, 10, MAY), (5, 10, day("1999-12-31"))]
+    outcomes = reconcile_plays(inputs(spark, **SOURCE | {"play_history": moved_on}), star)
+    assert outcomes.columns == ["month", "matched", "warehouse_only", "loadable", "unloadable"]
+    assert rows_of(outcomes) == [("1999-12", 0, 0, 0, 1), ("2025-05", 1, 1, 1, 2)]
+
+
 def test_purged_plays_stay_gone_until_the_source_has_them_again(spark, tmp_path, load):
     kept = [(5, 10, day("2025-05-14")), (5, 20, MAY)]
     history = sorted([*kept, (5, 10, day("2025-05-15")), (5, 30, day("2030-01-01"))])
