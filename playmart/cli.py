@@ -16,9 +16,9 @@ from playmart.ingest.repairs import REPAIRS, repair_source
 from playmart.metrics.report import write_source_report, write_warehouse_report
 from playmart.plans.catalog import all_plans
 from playmart.quality import audit, rules
-from playmart.quality.keys import KeyPolicy
 from playmart.session import build_session
 from playmart.sources.extracts import open_tables, read_extract, register_views
+from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import IMPORT_ROWS, PLAY_FEED
 from playmart.sources.store import TableStore
 from playmart.streaming.activity import AddedThenPlayedStream, SessionsStream

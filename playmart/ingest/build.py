@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.concurrency import run_together
 from playmart.operators.relational import union_all
-from playmart.quality.keys import KeyPolicy
 from playmart.sources.extracts import open_tables
+from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import SOURCE_TABLES
 from playmart.sources.store import Snapshot, TableStore
 from playmart.sources.table import Table, Tables

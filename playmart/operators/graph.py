@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from playmart.operators.salting import every_salt, one_salt
 from playmart.scratch import ScratchScope, materialize
 
 LINKS_PER_SALT = 20_000
+LINKS_PER_PARTITION = 2_000_000
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -80,18 +80,19 @@ def walk_centrality(
             lambda: materialize(links.groupBy("item").agg(F.expr("count(*) AS degree"))),
             lambda: materialize(links.groupBy("grp").agg(F.expr("count(*) AS size"))),
         )
-        items, mean_degree = degrees.selectExpr("greatest(count(*), 1)", "coalesce(avg(degree), 1)").first()
+        items, link_count = degrees.selectExpr("greatest(count(*), 1)", "coalesce(sum(degree), 1)").first()
         outward = links.join(degrees, "item").select("item", "grp", one_salt("degree", "grp", links_per_salt))
         inward = links.join(sizes, "grp").select("item", "grp", one_salt("size", "item", links_per_salt))
-        with _cached_by(outward, "item") as outward, _cached_by(inward, "grp") as inward:
-            first_guess = degrees.withColumn("score", F.col("degree") * (damping / mean_degree) + (1 - damping))
+        partitions = max(links.sparkSession.sparkContext.defaultParallelism, link_count // LINKS_PER_PARTITION)
+        with _cached_by(outward, "item", partitions) as outward, _cached_by(inward, "grp", partitions) as inward:
+            first_guess = degrees.withColumn("score", F.col("degree") * (damping * items / link_count) + (1 - damping))
             scores = _Walk(outward, inward, damping, links_per_salt).solve(first_guess, tolerance)
         return scope.keep(scores.selectExpr(f"item AS {item}", "degree", f"score / {items} AS score"))
 
 
 @contextmanager
-def _cached_by(links: DataFrame, key: str) -> Iterator[DataFrame]:
-    cached = links.repartition(key, "salt").sortWithinPartitions(key, "salt").persist(StorageLevel.MEMORY_AND_DISK)
+def _cached_by(links: DataFrame, key: str, partitions: int) -> Iterator[DataFrame]:
+    cached = links.repartition(partitions, key, "salt").sortWithinPartitions(key, "salt").persist()
     try:
         yield cached
     finally:

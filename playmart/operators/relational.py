@@ -33,12 +33,6 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def widen(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a freshly read table by ``key``, but only if its files are too few to occupy every core."""
-    is_narrow = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan, *key) if is_narrow else scan
-
-
 def lookup(rows: DataFrame, other: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be hot, in such a way that Spark can split that key's work.
 

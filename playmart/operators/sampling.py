@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from playmart.functions.random import DRAW_LIMIT, seeded_draw
 from playmart.operators.ordering import OrderedGroups, number_rows
-from playmart.operators.relational import lookup, widen
+from playmart.operators.relational import lookup, spread
 from playmart.scratch import materialize
 
+ROWS_PER_SCAN_TASK = 1_000_000
+"""Smaller tables are read by fewer tasks than there are cores, and are spread out for the hashing."""
+
 
 def sample_per_group(
     rows: DataFrame, key: Sequence[str], group: str, quota: Column, seed: int, margin: float = 4.0
@@ -25,10 +28,13 @@ def sample_per_group(
     """
     sizes = rows.groupBy(group).agg(F.expr("count(*) AS group_size")).withColumn("_quota", quota)
     cutoff = f"(_quota + {margin}D * (sqrt(_quota) + 1)) / group_size * {DRAW_LIMIT} AS _cutoff"
-    quotas = materialize(sizes.where("_quota > 0").selectExpr(group, "_quota", cutoff))
+    quotas = materialize(sizes.where("_quota > 0").selectExpr(group, "group_size", "_quota", cutoff))
+    row_count = quotas.selectExpr("coalesce(sum(group_size), 0)").first()[0]
+    if row_count < ROWS_PER_SCAN_TASK * rows.sparkSession.sparkContext.defaultParallelism:
+        rows = spread(rows, *key)
 
     def draws(groups: DataFrame) -> DataFrame:
-        return lookup(widen(rows, *key), groups, group).withColumn("_draw", seeded_draw(seed, *key))
+        return lookup(rows, groups.drop("group_size"), group).withColumn("_draw", seeded_draw(seed, *key))
 
     contenders = materialize(draws(quotas).where("_draw < _cutoff").drop("_cutoff"))
     filled = contenders.groupBy(group, "_quota").count().where("count >= _quota")

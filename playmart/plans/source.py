@@ -11,9 +11,9 @@ from playmart.ingest.edit_logs import EDITED_TABLES, apply_edit_logs, current_so
 from playmart.ingest.play_feed import ingest_plays, retry_quarantine
 from playmart.quality import imports, rules
 from playmart.quality.audit import count_changes
-from playmart.quality.keys import KeyPolicy
 from playmart.scratch import new_location
 from playmart.sources.extracts import Extracts
+from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import LISTENER, PLAY_HISTORY, SONG, SOURCE_TABLES
 from playmart.sources.store import Snapshot, TableStore
 from playmart.sources.table import Table, Tables

@@ -21,9 +21,9 @@ from playmart.operators.relational import union_all
 from playmart.plans.dates import AS_OF, FIRST_RUN, HALF_YEARLY_RUNS, RERUN, SECOND_RUN
 from playmart.plans.source import copy_source
 from playmart.quality import audit, rules
-from playmart.quality.keys import KeyPolicy
 from playmart.scratch import materialize, new_location
 from playmart.sources.extracts import Extracts
+from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import GENRE, PLAY_HISTORY, SONG, SOURCE_TABLES
 from playmart.sources.store import Snapshot, TableStore
 from playmart.sources.table import MONTH_KEY, Table, Tables

@@ -13,7 +13,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.sources.files import Folder
+from playmart.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

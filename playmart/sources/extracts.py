@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.errors import InputRefused, SchemaMismatch
-from playmart.sources.files import Folder
+from playmart.files import Folder
 from playmart.sources.model import INPUT_TABLES
 from playmart.sources.store import TableStore
 from playmart.sources.table import Table, Tables

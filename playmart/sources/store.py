@@ -22,8 +22,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.files import Folder
 from playmart.functions.dates import month_key
-from playmart.sources.files import Folder
 from playmart.sources.table import MONTH_KEY, Table
 
 log = logging.getLogger(__name__)

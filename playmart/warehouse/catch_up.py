@@ -1,6 +1,6 @@
 """Catch up on missed nightly loads in one pass, with the result that each night would have had."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.ingest.edit_logs import edits_of
@@ -27,7 +27,7 @@ def catch_up(spark: SparkSession, inputs: str | Tables, root: str) -> DataFrame:
     """
     inputs = open_tables(spark, inputs)
     with ScratchScope() as scope, TableStore(spark, root).change() as change:
-        nights = materialize(inputs["play_feed"].selectExpr("date(received_at) AS load_date").distinct())
+        nights = materialize(_nights(inputs["play_feed"]))
         plays = materialize(_with_ready_date(inputs).join(_next_night(nights), "ready_date", "left"))
         change.create(CAUGHT_UP_PLAYS)
         change.append(CAUGHT_UP_PLAYS.name, plays.where("load_date IS NOT NULL"))
@@ -51,24 +51,33 @@ def _known_since(inputs: Tables, table: Table) -> DataFrame:
     return stored.union(saved).groupBy(*table.key).agg(F.expr(f"min(since) AS {table.name}_since"))
 
 
-def _next_night(nights: DataFrame) -> DataFrame:
-    """Map every day up to the last load to the first load on or after it. There is one row per night."""
-    first_day = F.coalesce(F.date_add(F.lag("load_date").over(Window.orderBy("load_date")), 1), "load_date")
-    spans = nights.withColumn("wait", F.datediff("load_date", first_day))
-    return spans.selectExpr("load_date", "explode(sequence(0, wait)) AS days").selectExpr(
-        "load_date", "date_sub(load_date, days) AS ready_date"
+def _nights(feed: DataFrame) -> DataFrame:
+    """Return each ``load_date`` with its ``night_no``, the ``last_night_no`` and the ``idle_days`` before it."""
+    days = feed.selectExpr("date(received_at) AS day").distinct().selectExpr("sort_array(collect_list(day)) AS days")
+    return days.selectExpr("days", "posexplode(days) AS (night_no, load_date)").selectExpr(
+        "load_date",
+        "night_no",
+        "size(days) - 1 AS last_night_no",
+        "coalesce(datediff(load_date, get(days, night_no - 1)) - 1, 0) AS idle_days",
     )
 
 
+def _next_night(nights: DataFrame) -> DataFrame:
+    """Map every ``ready_date`` up to the last load to the first load on or after it."""
+    waits = nights.selectExpr("load_date", "night_no", "explode(sequence(0, idle_days)) AS days")
+    return waits.selectExpr("date_sub(load_date, days) AS ready_date", "load_date", "night_no AS load_no")
+
+
 def _per_night(nights: DataFrame, plays: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Count per night. Plays that wait equally long are counted together before their nights are listed."""
+    spells = plays.groupBy(F.col("received_date").alias("load_date"), "load_no").count().join(nights, "load_date")
+    nights_waited = "explode(sequence(night_no, coalesce(load_no - 1, last_night_no))) AS night_no"
+    waiting = spells.where("NOT load_no <=> night_no").selectExpr(nights_waited, "count AS waiting")
     tallies = union_all(
         [
-            nights,
-            plays.selectExpr("received_date AS load_date", "true AS received"),
-            loaded.selectExpr("load_date", "true AS loaded", "play_date < load_date AS late"),
+            nights.join(waiting, "night_no", "left"),
+            loaded.selectExpr("load_date", "1 AS loaded", "int(play_date < load_date) AS late"),
         ]
     )
-    kinds = ("received", "loaded", "late")
-    counts = tallies.groupBy("load_date").agg(*(F.count_if(kind).alias(kind) for kind in kinds))
-    waiting = F.sum(F.expr("received - loaded")).over(Window.orderBy("load_date"))
-    return counts.select("load_date", "loaded", "late", waiting.alias("waiting"))
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("loaded", "late", "waiting"))
+    return tallies.groupBy("load_date").agg(*sums)

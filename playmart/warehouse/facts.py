@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from playmart.concurrency import run_together
-from playmart.functions.dates import key_of_date, key_of_month, moment
+from playmart.functions.dates import is_one_of, key_of_date, key_of_month, moment
 from playmart.operators.changes import diff_rows
 from playmart.operators.relational import lookup
 from playmart.scratch import materialize
+from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import PLAY, PLAY_HISTORY, PLAYLIST_SONG
 from playmart.sources.store import Change
 from playmart.warehouse import ledger
@@ -63,7 +64,7 @@ def load_plays(warehouse: Change, run: LoadRun) -> None:
     run_together(
         warehouse.spark,
         lambda: warehouse.append(FACT_PLAY_HISTORY.name, play_facts(warehouse, new, run.at)),
-        lambda: ledger.record(warehouse, fingerprints),
+        lambda: ledger.record(warehouse, fingerprints, keys_checked=run.keys is KeyPolicy.REFUSE),
     )
 
 
@@ -73,8 +74,7 @@ def _unloaded_on(warehouse: Change, plays: DataFrame, days: Collection[date]) ->
     Plays are recognized by source ids. A version key would not do: a play dated ahead of the load
     resolves to another version once its listener changes, and would be loaded twice.
     """
-    dates = ", ".join(f"DATE '{day}'" for day in days)
     date_keys = ", ".join(str(key_of_date(day)) for day in days)
     months = warehouse.read_months(FACT_PLAY_HISTORY.name, {key_of_month(day) for day in days})
     loaded = plays_in_source_ids(warehouse, months.where(f"play_date_key IN ({date_keys})"))
-    return plays.where(f"play_date IN ({dates})").join(loaded, PLAY, "left_anti")
+    return plays.where(is_one_of("play_date", days)).join(loaded, PLAY, "left_anti")

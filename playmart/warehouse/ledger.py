@@ -11,44 +11,62 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.concurrency import for_each
+from playmart.concurrency import run_together
+from playmart.functions.dates import is_one_of
+from playmart.operators.ordering import highest
 from playmart.operators.relational import flag_matches
 from playmart.scratch import materialize
-from playmart.sources.store import Change
+from playmart.sources.store import Change, Snapshot
 from playmart.sources.table import Table
 from playmart.warehouse.calendar import is_loadable
 from playmart.warehouse.lookups import key_map
 
-LOADED_DAYS = Table("loaded_play_days", {"play_date": "date", "play_count": "bigint", "fingerprint": "bigint"})
+# Sums of two independent 32-bit hashes, which ignore the order of the plays but not their copies.
+_FINGERPRINT = {
+    "play_count": "count(*)",
+    "first_hash": "try_sum(hash(listener_id, song_id))",
+    "second_hash": "try_sum(shiftright(xxhash64(listener_id, song_id), 32))",
+}
 
-_MEMBERS = ("listener", "song")
+LOADED_DAYS = Table("loaded_play_days", {"play_date": "date", **dict.fromkeys(_FINGERPRINT, "bigint")})
 
 
 def fingerprint_days(plays: DataFrame, *measures: Column) -> DataFrame:
-    """Return, per loadable day, the number of plays, a hash of them in any order, and ``measures``."""
-    days = plays.where(is_loadable("play_date")).groupBy("play_date")
-    fingerprint = F.expr("bit_xor(xxhash64(listener_id, song_id)) AS fingerprint")
-    return days.agg(F.expr("count(*) AS play_count"), fingerprint, *measures)
+    """Return each loadable day with a fingerprint of its plays, and ``measures``."""
+    fingerprint = (F.expr(f"{measure} AS {name}") for name, measure in _FINGERPRINT.items())
+    return plays.where(is_loadable("play_date")).groupBy("play_date").agg(*fingerprint, *measures)
 
 
 def find_due_days(warehouse: Change, plays: DataFrame) -> tuple[DataFrame, list[date]]:
     """Return the fingerprints of the source's ``plays``, and the days that may hold unloaded ones."""
     warehouse.ensure(LOADED_DAYS)
-    newcomers = for_each(warehouse.spark, lambda entity: _newcomers(warehouse, entity), _MEMBERS)
-    for entity, members in zip(_MEMBERS, newcomers):
-        plays = flag_matches(plays, members, [f"{entity}_id"], f"new_{entity}")
+    listeners, songs = run_together(
+        warehouse.spark,
+        lambda: _newcomers(warehouse, key_map(warehouse, "listener", "version_no").where("version_no = 1"), "listener"),
+        lambda: _newcomers(warehouse, key_map(warehouse, "song"), "song"),
+    )
+    plays = flag_matches(plays, listeners, ["listener_id"], "new_listener")
+    plays = flag_matches(plays, songs, ["song_id"], "new_song")
     days = materialize(fingerprint_days(plays, F.expr("max(new_listener OR new_song) AS has_newcomer")))
-    judged = flag_matches(days, warehouse[LOADED_DAYS.name], list(LOADED_DAYS.columns), "is_unchanged")
-    due = judged.where("has_newcomer OR NOT is_unchanged").select("play_date").collect()
-    return days, sorted(row.play_date for row in due)
+    compared = flag_matches(days, warehouse[LOADED_DAYS.name], list(LOADED_DAYS.columns), "is_unchanged")
+    return days, _dates(compared.where("has_newcomer OR NOT is_unchanged"))
 
 
-def record(warehouse: Change, fingerprints: DataFrame) -> None:
-    """Note that these days are loaded as far as today's dimensions allow."""
+def unchecked_plays(warehouse: Snapshot, plays: DataFrame) -> DataFrame:
+    """Return ``plays`` without the days that passed the last load's key check and haven't changed since."""
+    if not warehouse.marks.get(_mark("keys_checked")):
+        return plays
+    unchanged = fingerprint_days(plays).join(warehouse[LOADED_DAYS.name], list(LOADED_DAYS.columns), "left_semi")
+    return plays.where(F.isnull("play_date") | ~is_one_of("play_date", _dates(unchanged)))
+
+
+def record(warehouse: Change, fingerprints: DataFrame, keys_checked: bool) -> None:
+    """Note that these days are loaded as far as the present dimensions allow."""
     warehouse.create(LOADED_DAYS)
     warehouse.append(LOADED_DAYS.name, fingerprints)
-    for entity in _MEMBERS:
-        warehouse.marks[_mark(entity)] = warehouse[f"dim_{entity}"].agg(F.max(f"{entity}_key")).first()[0]
+    warehouse.marks[_mark("keys_checked")] = int(keys_checked)
+    for entity in ("listener", "song"):
+        warehouse.marks[_mark(f"{entity}_key")] = highest(warehouse[f"dim_{entity}"], f"{entity}_key")
 
 
 def forget_since(warehouse: Change, first_day: date) -> None:
@@ -57,15 +75,14 @@ def forget_since(warehouse: Change, first_day: date) -> None:
     warehouse.replace(LOADED_DAYS.name, warehouse[LOADED_DAYS.name].where(F.col("play_date") < first_day))
 
 
-def _mark(entity: str) -> str:
-    return f"{LOADED_DAYS.name}.{entity}_key"
+def _mark(name: str) -> str:
+    return f"{LOADED_DAYS.name}.{name}"
 
 
-def _newcomers(warehouse: Change, entity: str) -> DataFrame:
+def _newcomers(warehouse: Snapshot, members: DataFrame, entity: str) -> DataFrame:
     """Return the members added since plays were last loaded. Keys only ever grow."""
-    members = key_map(warehouse, "song") if entity == "song" else _first_versions(warehouse)
-    return materialize(members.where(f"{entity}_key > {warehouse.marks.get(_mark(entity), 0)}"))
+    return materialize(members.where(F.col(f"{entity}_key") > warehouse.marks.get(_mark(f"{entity}_key"), 0)))
 
 
-def _first_versions(warehouse: Change) -> DataFrame:
-    return key_map(warehouse, "listener", "version_no").where("version_no = 1")
+def _dates(days: DataFrame) -> list[date]:
+    return sorted(row.play_date for row in days.select("play_date").collect())

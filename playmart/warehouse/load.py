@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 
 from playmart.concurrency import for_each, run_together
 from playmart.errors import InputRefused, LoadFailed
-from playmart.quality.keys import KeyPolicy
 from playmart.scratch import ScratchScope
 from playmart.sources.extracts import open_tables
+from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import INPUT_TABLES
 from playmart.sources.store import Change, Snapshot, TableStore
 from playmart.sources.table import Tables
-from playmart.warehouse import dimensions, facts
+from playmart.warehouse import dimensions, facts, ledger
 from playmart.warehouse.calendar import full_calendar
 from playmart.warehouse.run import LoadRun
 from playmart.warehouse.schema import DIM_DATE, LOADED_TABLES, source_name
@@ -101,7 +101,7 @@ def load_warehouse(
                     lambda: _load(change, run, wanted, ["dim_genre", "dim_artist"], ["dim_song"]),
                     lambda: _load(change, run, wanted, ["dim_listener"], ["dim_playlist"]),
                     lambda: _ensure_calendar(change, wanted),
-                    lambda: _check_source(run, wanted),
+                    lambda: _check_source(change, run, wanted),
                 )
         except InputRefused as refusal:
             return LoadStatus("refused", store.snapshot(), str(refusal))
@@ -133,7 +133,10 @@ def _ensure_calendar(change: Change, wanted: Collection[str]) -> None:
         change.append(DIM_DATE.name, full_calendar(change.spark))
 
 
-def _check_source(run: LoadRun, wanted: Collection[str]) -> None:
+def _check_source(stored: Snapshot, run: LoadRun, wanted: Collection[str]) -> None:
     """Check the schema, by opening it, and the keys of every table that the load will read."""
     needed = [INPUT_TABLES[source_name(LOADED_TABLES[name])] for name in sorted(wanted)]
-    run.keys.check({table.name: run.source[table.name] for table in needed}, needed)
+    opened = {table.name: run.source[table.name] for table in needed}
+    if "play_history" in opened and run.keys is KeyPolicy.REFUSE:
+        opened["play_history"] = ledger.unchecked_plays(stored, opened["play_history"])
+    run.keys.check(opened, needed)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from playmart.quality.keys import KeyPolicy
+from playmart.sources.keys import KeyPolicy
 from playmart.sources.table import Tables
 
 

@@ -8,7 +8,7 @@ from playmart.ingest.bulk_import import import_batch
 from playmart.ingest.edit_logs import apply_edit_logs
 from playmart.ingest.play_feed import ingest_plays
 from playmart.ingest.repairs import REPAIRS, repair_source
-from playmart.quality.keys import KeyPolicy
+from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import IMPORT_ROWS, INPUT_TABLES, PLAY_HISTORY
 from playmart.sources.store import TableStore
 from tests.awkward_inputs import awkward_tables

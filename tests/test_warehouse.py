@@ -9,6 +9,7 @@ from playmart.ingest.repairs import add_new_songs
 from playmart.operators.scd import HISTORY_END, HISTORY_START
 from playmart.quality.audit import reconcile_plays
 from playmart.quality.rules import check_warehouse
+from playmart.sources.keys import KeyPolicy
 from playmart.sources.store import TableStore
 from playmart.warehouse import facts, ledger
 from playmart.warehouse.load import load_warehouse
@@ -123,9 +124,22 @@ def test_only_days_that_changed_or_whose_members_arrived_are_compared_again(spar
     assert plays(star) == sorted([*waiting[:3], (5, 10, swapped), (5, 20, swapped)])
 
 
-def test_a_refused_source_leaves_the_warehouse_as_it_was(spark, load):
+def test_a_play_swapped_for_another_is_noticed_even_if_every_row_comes_twice(spark, tmp_path):
+    for song in (10, 20):
+        doubled = inputs(spark, **SOURCE | {"play_history": [(5, song, MAY)] * 2})
+        status = load_warehouse(spark, doubled, tmp_path, tables=["fact_play_history"], keys=KeyPolicy.MERGE_COPIES)
+    assert plays(status.loaded()) == [(5, 10, MAY), (5, 20, MAY)]
+    assert load_warehouse(spark, doubled, tmp_path).outcome == "refused"
+
+
+@pytest.mark.parametrize(
+    "added",
+    [[(5, 10, MAY)], [(5, 10, None)], [(5, 10, day("1970-01-01"))] * 2],
+    ids=["copy", "no date", "unloadable copies"],
+)
+def test_a_refused_source_leaves_the_warehouse_as_it_was(spark, load, added):
     before = load(FIRST)
-    unsound = inputs(spark, **SOURCE | {"genre": [(1, "Renamed")], "play_history": [(5, 10, MAY)] * 2})
+    unsound = inputs(spark, **SOURCE | {"genre": [(1, "Renamed")], "play_history": [(5, 10, MAY), *added]})
     status = load_warehouse(spark, unsound, before.root, SECOND)
     assert (status.outcome, status.warehouse.version) == ("refused", before.version)
     with pytest.raises(LoadFailed, match="play_history"):
