@@ -35,8 +35,3 @@ def plain_words(text: Column | str) -> Column:
 def typo_variants(text: str) -> Column:
     """Return the column ``text`` and each way to drop one character. Texts one typo apart share a variant."""
     return F.expr(f"transform(sequence(0, length({text})), i -> concat(left({text}, i), substring({text}, i + 2)))")
-
-
-def text_similarity(a: str, b: str) -> Column:
-    """Return 1 for equal texts, falling to 0 with their edit distance; 0 if either is null."""
-    return F.expr(f"coalesce(1 - try_divide(levenshtein({a}, {b}), greatest(length({a}), length({b}))), 0D)")

@@ -1,62 +1,65 @@
-"""Find the accounts that belong together."""
+"""Find the accounts that belong together.
 
-from pyspark.sql import Column, DataFrame
+Both jobs give accounts *keys*, and all accounts that share a key belong together. Linking each to the
+key's first account therefore loses nothing, and a key that millions share costs one link apiece.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.text import normal_email, plain_words, text_similarity, typo_variants
+from playmart.concurrency import run_together
+from playmart.functions.text import normal_email, plain_words, typo_variants
 from playmart.operators.graph import connected_components
-from playmart.operators.relational import lookup, spread
-from playmart.operators.similarity import shared_memberships
+from playmart.operators.relational import lookup, spread, top_per_group, union_all
 from playmart.scratch import ScratchScope, materialize
 from playmart.warehouse.schema import UNKNOWN
 
-# How sure a perfect agreement in one respect alone makes a match.
-EMAIL_EVIDENCE = 0.6
-NAME_EVIDENCE = 0.4
-TASTE_EVIDENCE = 0.8
+PERSONAL_HOLDERS = 4
+"""A name or mailbox that more accounts hold is a common one, and alone says nothing about a person."""
+
+SIGNATURE_SONGS = 2
 
-# Texts less alike than this are no evidence, and a value that more accounts hold is weaker evidence.
-_CHANCE_SIMILARITY = 0.7
-_PERSONAL_HOLDERS = 3
-_OTHER_DOMAIN_SIMILARITY = 0.9
+# In a shorter text, one other letter makes another name.
+_MIN_LENGTH_FOR_TYPOS = 6
 
 
 def linked_accounts(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
     """Group accounts that are connected by emails they ever shared, through chains of any length.
 
-    Each account is linked only to the first account of each of its addresses, so an address that
-    millions share costs one link apiece. ``group_id`` is the group's lowest id.
+    Returns every account with ``group_id``, the lowest id in its group, and ``group_size``.
     """
     with ScratchScope() as scope:
-        uses = _all_profiles(listener, listener_edits).select("listener_id", normal_email("email").alias("address"))
+        uses = _all_profiles(listener, listener_edits).select("listener_id", normal_email("email").alias("key"))
         uses = materialize(uses.distinct())
-        firsts = uses.groupBy("address").agg(F.expr("min(listener_id) AS first_id"))
-        roots = connected_components(lookup(uses, firsts, "address"), "listener_id", "first_id")
+        return scope.keep(_with_groups(uses.select("listener_id").distinct(), _shared(uses)))
+
 
-        accounts = uses.selectExpr("listener_id AS node").distinct().join(roots, "node", "left")
-        grouped = accounts.selectExpr("node AS listener_id", "coalesce(root, node) AS group_id")
-        sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.expr("count(*) + 1 AS group_size"))
-        return scope.keep(lookup(grouped, sizes, "group_id", "left").fillna({"group_size": 1}))
+def duplicate_accounts(listener: DataFrame, listener_edits: DataFrame, play_history: DataFrame) -> DataFrame:
+    """Return the accounts that probably belong to one person with others, by any profile they ever had.
 
+    Names are compared without case, accents and word order. A mailbox is the part of an email before
+    the @, without punctuation and +tags. *Similar* allows one typo. ``matched_by`` lists the rules
+    that an account met:
 
-def duplicate_accounts(
-    listener: DataFrame, listener_edits: DataFrame, play_history: DataFrame, threshold: float = 0.5
-) -> DataFrame:
-    """Return the accounts that probably belong to the same person as one with a lower id, ``duplicate_of``.
+    * ``same_email``: the same personal mailbox at the same domain.
+    * ``similar_name``: the same mailbox and a similar name, one of them personal.
+    * ``similar_mailbox``: the same name and a similar mailbox, one of them personal.
+    * ``same_habits``: a similar personal name, and one of the same signature songs.
 
-    Every name and email that an account ever had is indexed with room for one typo. An account is
-    compared with the first account under each of its index keys, so the work is linear however common
-    a value is. ``match_score`` combines the similarity of names, of emails and of listening, and
-    discounts names and emails that many accounts hold. ``person_id`` is the lowest id connected by
-    matches.
+    Matches chain. ``person_id`` is the lowest id among a person's ``account_count`` accounts.
     """
     with ScratchScope() as scope:
-        pairs = materialize(_compare_profiles(_candidates(_comparable_profiles(listener, listener_edits))))
-        scored = pairs.join(_taste_similarity(pairs, play_history), ["a", "b"], "left").fillna(0)
-        score = 1 - F.col("doubt") * (1 - TASTE_EVIDENCE * F.col("taste_similarity"))
-        matches = materialize(scored.withColumn("match_score", score).where(score >= threshold).drop("doubt"))
-        people = connected_components(matches, "a", "b").selectExpr("node AS a", "root AS person_id")
-        return scope.keep(matches.join(people, "a").withColumnsRenamed({"a": "listener_id", "b": "duplicate_of"}))
+        profiles, songs = run_together(
+            listener.sparkSession,
+            lambda: _comparable_profiles(listener, listener_edits),
+            lambda: materialize(_signature_songs(play_history)),
+        )
+        matches = materialize(_shared(_match_keys(profiles, songs)))
+        rules = F.expr("array_join(sort_array(collect_set(rule)), ', ') AS matched_by")
+        people = _with_groups(matches.groupBy("listener_id").agg(rules), matches)
+        return scope.keep(
+            people.selectExpr("listener_id", "group_id AS person_id", "group_size AS account_count", "matched_by")
+        )
 
 
 def _all_profiles(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
@@ -64,8 +67,21 @@ def _all_profiles(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
     return listener.select(*columns).union(listener_edits.select(*columns))
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """Keep the rows whose ``key`` several accounts have, and add the ``first_id`` of those."""
+    holders = keys.groupBy("key").agg(F.expr("min(listener_id) AS first_id"), F.expr("max(listener_id) AS last_id"))
+    return lookup(keys, materialize(holders.where("first_id < last_id").drop("last_id")), "key")
+
+
+def _with_groups(accounts: DataFrame, links: DataFrame) -> DataFrame:
+    roots = connected_components(links, "listener_id", "first_id").selectExpr("node AS listener_id", "root AS group_id")
+    grouped = accounts.join(roots, "listener_id", "left").withColumn("group_id", F.coalesce("group_id", "listener_id"))
+    sizes = roots.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
+    return lookup(grouped, sizes, "group_id", "left").fillna({"group_size": 1})
+
+
 def _comparable_profiles(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
-    """Reduce names and emails to what a person would keep, and count the accounts that hold each."""
+    """Reduce profiles to ``name``, ``mailbox`` and ``domain``, and say which of the first two are personal."""
     address = normal_email("email")
     profiles = _all_profiles(listener, listener_edits).select(
         "listener_id",
@@ -73,58 +89,37 @@ def _comparable_profiles(listener: DataFrame, listener_edits: DataFrame) -> Data
         F.nullif(F.regexp_replace(address, r"[+@].*|[\s._-]", ""), F.lit("")).alias("mailbox"),
         F.substring_index(address, "@", -1).alias("domain"),
     )
-    counted = profiles = materialize(profiles.dropna("all", subset=["name", "mailbox"]).distinct())
+    marked = profiles = materialize(profiles.distinct())
     for value in ("name", "mailbox"):
-        holders = profiles.groupBy(value).agg(F.expr(f"count(DISTINCT listener_id) AS {value}_holders"))
-        counted = lookup(counted, holders.where(f"{value}_holders > {_PERSONAL_HOLDERS}"), value, "left")
-    return materialize(spread(counted.fillna(_PERSONAL_HOLDERS), *profiles.columns))
-
-
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Return each profile, ``own``, with the ``first`` one under any of its index keys."""
-    whole_profile = F.array(F.xxhash64("name", "mailbox"))
-    keys = F.concat(whole_profile, _index_keys("name", "mailbox"), _index_keys("mailbox", "name"))
-    indexed = profiles.select(F.struct("*").alias("own"), F.explode(keys).alias("key"))
-    # Nearly every key has one account, which ids alone can tell before whole profiles are shuffled.
-    blocks = indexed.groupBy("key").agg(F.expr("min(own.listener_id) < max(own.listener_id) AS is_shared"))
-    shared = materialize(indexed.join(materialize(blocks.where("is_shared")), "key", "left_semi"))
-    firsts = shared.groupBy("key").agg(F.expr("min_by(own, struct(own.listener_id, own)) AS first"))
-    return lookup(shared, firsts, "key").where("own.listener_id > first.listener_id").drop("key").distinct()
-
-
-def _index_keys(value: str, companion: str) -> Column:
-    """Index a value by its variants. A common value's first holder is a stranger, so its companion must agree too."""
-    qualifier = F.when(F.col(f"{value}_holders") > _PERSONAL_HOLDERS, F.col(companion))
-    variants = F.array_distinct(F.coalesce(typo_variants(value), F.array()))
-    return F.transform(variants, lambda variant: F.xxhash64(F.lit(value), variant, qualifier))
-
-
-def _compare_profiles(candidates: DataFrame) -> DataFrame:
-    """Return accounts ``a`` and ``b`` with the similarities of, and the ``doubt`` left by, their closest profiles."""
-    domain_similarity = F.when(F.expr("own.domain = first.domain"), 1.0).otherwise(_OTHER_DOMAIN_SIMILARITY)
-    compared = candidates.withColumns(
-        {
-            "name_similarity": text_similarity("own.name", "first.name"),
-            "email_similarity": text_similarity("own.mailbox", "first.mailbox") * domain_similarity,
-        }
+        is_personal = F.expr(f"count(DISTINCT listener_id) <= {PERSONAL_HOLDERS} AS personal_{value}")
+        marked = lookup(marked, profiles.groupBy(value).agg(is_personal), value, "left")
+    return materialize(spread(marked, *profiles.columns))
+
+
+def _signature_songs(play_history: DataFrame) -> DataFrame:
+    """Return the songs that mark each listener out: played again and again, and little by anyone else."""
+    habits = play_history.groupBy("listener_id", "song_id").agg(F.expr("count(*) AS plays")).where("plays > 1")
+    totals = play_history.groupBy("song_id").agg(F.expr("count(*) AS all_plays"))
+    devotion = F.expr("plays / all_plays * plays").desc()
+    songs = top_per_group(lookup(habits, totals, "song_id"), ["listener_id"], [devotion, "song_id"], SIGNATURE_SONGS)
+    return songs.select("listener_id", "song_id")
+
+
+def _match_keys(profiles: DataFrame, signature_songs: DataFrame) -> DataFrame:
+    identified = profiles.dropna(subset=["name", "mailbox"]).where("personal_name OR personal_mailbox")
+    with_songs = lookup(profiles.where("personal_name"), signature_songs, "listener_id")
+    rules = {
+        "same_email": (profiles.where("personal_mailbox"), "mailbox, domain"),
+        "similar_name": (_with_typos(identified, "name"), "name, mailbox"),
+        "similar_mailbox": (_with_typos(identified, "mailbox"), "name, mailbox"),
+        "same_habits": (_with_typos(with_songs, "name"), "name, song_id"),
+    }
+    return union_all(
+        rows.selectExpr("listener_id", f"'{rule}' AS rule", f"concat_ws('@', {number}, {parts}) AS key")
+        for number, (rule, (rows, parts)) in enumerate(rules.items())
     )
-    name_doubt = 1 - NAME_EVIDENCE * _agreement("name_similarity", "name_holders")
-    email_doubt = 1 - EMAIL_EVIDENCE * _agreement("email_similarity", "mailbox_holders")
-    closest = F.min(F.struct((name_doubt * email_doubt).alias("doubt"), "name_similarity", "email_similarity"))
-    pairs = compared.groupBy(F.expr("own.listener_id AS a"), F.expr("first.listener_id AS b"))
-    return pairs.agg(closest.alias("closest")).select("a", "b", "closest.*")
-
-
-def _agreement(similarity: str, holders: str) -> Column:
-    beyond_chance = F.greatest(F.col(similarity) - _CHANCE_SIMILARITY, F.lit(0)) / (1 - _CHANCE_SIMILARITY)
-    return beyond_chance * F.sqrt(_PERSONAL_HOLDERS / F.greatest(f"own.{holders}", f"first.{holders}"))
-
-
-def _taste_similarity(pairs: DataFrame, play_history: DataFrame) -> DataFrame:
-    """Return the cosine similarity of each pair's sets of songs, in which rare songs weigh more."""
-    accounts = materialize(pairs.selectExpr("explode(array(a, b)) AS item").distinct())
-    plays = play_history.selectExpr("listener_id AS item", "song_id AS grp")
-    weights = plays.groupBy("grp").agg(F.expr("1 / ln(1 + count(*)) AS weight"))
-    heard = materialize(lookup(lookup(plays, accounts, "item", "left_semi").distinct(), weights, "grp"))
-    cosine = F.expr("least(sum(weight / sqrt(total_a * total_b)), 1D) AS taste_similarity")
-    return shared_memberships(pairs, heard).groupBy("a", "b").agg(cosine)
+
+
+def _with_typos(profiles: DataFrame, value: str) -> DataFrame:
+    variants = F.when(F.length(value) >= _MIN_LENGTH_FOR_TYPOS, typo_variants(value)).otherwise(F.array(value))
+    return profiles.withColumn(value, F.explode(variants))

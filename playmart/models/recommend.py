@@ -17,6 +17,7 @@ from playmart.operators.relational import explode_range, last_per_key, top_per_g
 from playmart.scratch import ScratchScope, materialize
 
 CIRCLES = 128
+"""The number of circles, which also bounds every table that is broadcast here."""
 
 PRIOR_STRENGTH = 10
 """Every circle and song counts as if it also had this many average listeners or plays."""

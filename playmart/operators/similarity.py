@@ -30,8 +30,7 @@ def most_similar(
         in_large = materialize(_with_larger_groups(links.join(large, "grp")))
         nominees = _nominees(in_large, k, min_shared, max(small_group, 1)).selectExpr("a", "b", "0L AS shared")
         pairs = materialize(_total(pairs.union(nominees)))
-        in_both = shared_memberships(pairs, in_large.selectExpr("item", "grp", "1L AS weight"))
-        pairs = _total(pairs.union(in_both.select("a", "b", "weight")))
+        pairs = _total(pairs.union(_shared_large_groups(pairs, in_large)))
 
     scored = (
         pairs.where(f"shared >= {min_shared}")
@@ -43,25 +42,6 @@ def most_similar(
     return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], k)
 
 
-def shared_memberships(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Return a row for each group that both items of a pair, ``a`` and ``b``, are in.
-
-    ``links`` has ``item``, ``grp`` and the group's ``weight``. The result has that weight and each
-    item's sum of them, ``total_a`` and ``total_b``. Only the groups of the lighter item are gone
-    through, so an item that is nearly everywhere is not read once per partner.
-    """
-    totals = materialize(links.groupBy("item").agg(F.expr("sum(weight) AS total")))
-    sized = pairs.select("a", "b")
-    for side in ("a", "b"):
-        sized = sized.join(totals.selectExpr(f"item AS {side}", f"total AS total_{side}"), side)
-    return (
-        sized.selectExpr("*", "if(total_a <= total_b, a, b) AS item", "if(total_a <= total_b, b, a) AS other")
-        .join(links, "item")
-        .join(links.selectExpr("item AS other", "grp"), ["other", "grp"], "left_semi")
-        .select("a", "b", "weight", "total_a", "total_b")
-    )
-
-
 def _total(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.expr("sum(shared) AS shared"))
 
@@ -97,3 +77,20 @@ def _nominees(in_large: DataFrame, k: int, min_shared: int, rows_per_salt: int)
     offers = delegates.select("grp", F.col("item").alias("other"), every_salt("size", rows_per_salt))
     met = seekers.join(offers, ["grp", "salt"]).where("item != other")
     return met.selectExpr("least(item, other) AS a", "greatest(item, other) AS b")
+
+
+def _shared_large_groups(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Return a row for each large group that both items of a pair are in.
+
+    Only the groups of the item that has fewer are gone through, so an item that is nearly everywhere is
+    not read once per partner.
+    """
+    counts = materialize(in_large.groupBy("item").count())
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.selectExpr(f"item AS {side}", f"count AS count_{side}"), side)
+    return (
+        pairs.selectExpr("a", "b", "if(count_a <= count_b, a, b) AS item", "if(count_a <= count_b, b, a) AS other")
+        .join(in_large.select("item", "grp"), "item")
+        .join(in_large.selectExpr("item AS other", "grp"), ["other", "grp"], "left_semi")
+        .selectExpr("a", "b", "1L AS shared")
+    )

@@ -179,21 +179,32 @@ def test_segments_are_tight_and_listeners_sit_in_the_nearest_one(ask):
 def test_duplicates_are_found_despite_typos_and_strangers_are_left_apart(spark):
     profiles = {
         1: ("Maren Holloway", "maren.holloway@x.example"),
-        2: ("HOLLOWAY, Marén", "MarenHolloway+music@x.example"),
+        2: ("HOLOWAY, Marén", "MarenHolloway+music@y.example"),
         3: ("Maren Holoway", "maren.holoway@x.example"),
-        4: ("Tobias Quill", "tq@x.example"),
-        5: ("Tobias Quill", None),
-        6: ("Ines Varga", "first@x.example"),
-        7: ("Ines Varga", "second@y.example"),
-        8: ("Old Handle", "kept.in.history@x.example"),
-        9: (None, "current@x.example"),
-        **{100 + n: ("Unknown", "none@x.example") for n in range(40)},
+        4: ("Tobias Quill", "namesake@x.example"),
+        5: ("Tobias Quill", "tq@x.example"),
+        6: ("Tobias Quil", None),
+        7: ("Ines Varga", "first@x.example"),
+        8: ("Ines Varga", "second@y.example"),
+        9: ("Old Handle", "kept.in.history@x.example"),
+        10: (None, "current@x.example"),
+        11: ("Jan", "j@x.example"),
+        12: ("Jon", "j@y.example"),
+        **{100 + n: (name, "none@x.example") for n, name in enumerate(["Unknown", "Ann Common", None] * 12)},
     }
+    habits = {4: 1, 5: 2, 6: 2, 7: 3, 8: 4}
     tables = inputs(
         spark,
         listener=[(listener, *profile, AS_OF) for listener, profile in profiles.items()],
-        listener_edits=[(1, at("2025-01-01"), False, 9, None, "kept.in.history@x.example", AS_OF)],
-        play_history=[(6, 8, AS_OF), (7, 9, AS_OF), *((twin, song, AS_OF) for twin in (4, 5) for song in range(5))],
+        listener_edits=[(1, at("2025-01-01"), False, 10, None, "kept.in.history@x.example", AS_OF)],
+        play_history=[(*habit, play_day) for habit in habits.items() for play_day in (MONTH_BEFORE, AS_OF)],
     )
-    matches = duplicate_accounts(tables["listener"], tables["listener_edits"], tables["play_history"])
-    assert set(rows_of(matches, "listener_id", "person_id")) == {(2, 1), (3, 1), (5, 4), (9, 8)}
+    assert rows_of(duplicate_accounts(tables["listener"], tables["listener_edits"], tables["play_history"])) == [
+        (1, 1, 3, "similar_name"),
+        (2, 1, 3, "similar_mailbox, similar_name"),
+        (3, 1, 3, "similar_mailbox"),
+        (5, 5, 2, "same_habits"),
+        (6, 5, 2, "same_habits"),
+        (9, 9, 2, "same_email"),
+        (10, 9, 2, "same_email"),
+    ]
