@@ -23,23 +23,21 @@ def months_of(rows: DataFrame, day: str) -> set[int]:
 def join_version_on_day(events: DataFrame, versions: DataFrame, member: str, day: str) -> DataFrame:
     """Join each event to its member's version that is valid at the midnight starting ``day``.
 
-    ``versions`` has ``from_dt`` and ``to_dt``, both included. Events without a version drop out.
+    ``versions`` has ``version_no``, counting from 1, and ``from_dt`` and ``to_dt``, both included. Events
+    without a version drop out.
 
     A plain range join compares every event of a member with every version of that member. So
-    versions that span no midnight are dropped first, and members who still have many are matched
+    versions that span no midnight are dropped first, and members with many versions are matched
     month by month. The join stays an equi-join that Spark can split for a hot member.
     """
     spans = versions.withColumns(
         {"_first": F.expr("date_add(date(from_dt - INTERVAL 1 MICROSECOND), 1)"), "_last": F.expr("date(to_dt)")}
     ).where("_first <= _last")
-    busy = (
-        spans.groupBy(member)
-        .agg(F.count("*").alias("_versions"), F.min("_last").alias("_calm_until"), F.max("_first").alias("_calm_from"))
-        .where(F.col("_versions") > MAX_VERSIONS_COMPARED)
-        .drop("_versions")
-    )
     on = [member]
+    busy = versions.where(F.col("version_no") == MAX_VERSIONS_COMPARED + 1).select(member)
     if busy_count := busy.count():
+        changes = lookup(spans, broadcast_if_few(busy, busy_count), member, "left_semi").groupBy(member)
+        busy = changes.agg(F.expr("min(_last) AS _calm_until"), F.expr("max(_first) AS _calm_from"))
         busy = broadcast_if_few(busy, busy_count)
         months = F.explode(F.sequence(_busy_month("_first"), _busy_month("_last")))
         spans = materialize(lookup(spans, busy, member, "left").select(*spans.columns, months.alias("_month")))

@@ -149,6 +149,11 @@ class Change(Snapshot):
             if table.name not in self:
                 self.create(table)
 
+    def clear(self, name: str) -> None:
+        """Empty a table and keep its schema."""
+        entry = self._entries[name]
+        self._entries[name] = _Entry(entry.columns, entry.dated_by)
+
     def save(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` with their own schema, in place of any earlier table of that name."""
         self.create(Table(name, dict(rows.dtypes)))
@@ -161,8 +166,8 @@ class Change(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole contents."""
-        entry = self._entries[name]
-        self._entries[name] = _Entry(entry.columns, entry.dated_by, self._write(name, entry.table, rows, 0))
+        self.clear(name)
+        self.append(name, rows)
 
     def replace_months(self, name: str, months: Collection[int], rows: DataFrame) -> None:
         """Swap some months of a monthly table for ``rows``. A month may end up empty."""

@@ -17,7 +17,7 @@ from playmart.sources.store import Change, Snapshot
 from playmart.sources.table import Table, Tables
 from playmart.streaming.job import StreamJob
 from playmart.warehouse.calendar import is_loadable
-from playmart.warehouse.lookups import key_map, play_facts, unloaded_plays
+from playmart.warehouse.lookups import dimensions_for, key_map, play_facts, unloaded_plays
 from playmart.warehouse.schema import FACT_PLAY_HISTORY, UNKNOWN
 
 
@@ -34,16 +34,17 @@ class FactPlaysStream(StreamJob):
         change.ensure(FEED_QUARANTINE, FACT_PLAY_HISTORY)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        listeners = key_map(change, "listener", "is_current").where("is_current")
-        screened = screen_events(batch, listeners, key_map(change, "song"))
+        star = dimensions_for(change, batch)
+        listeners = key_map(star, "listener", "is_current").where("is_current")
+        screened = screen_events(batch, listeners, key_map(star, "song"))
         verdict = F.coalesce("verdict", F.when(~is_loadable("play_date"), "out_of_range"))
         events = materialize(screened.withColumn("verdict", verdict))
 
         def append_plays() -> None:
             usable = events.where("verdict IS NULL")
             stored = change.read_months(FACT_PLAY_HISTORY.name, months_of(usable, "play_date"))
-            plays = unloaded_plays(change, usable.select(*PLAY).distinct(), stored)
-            change.append(FACT_PLAY_HISTORY.name, play_facts(change, plays, datetime.now()))
+            plays = unloaded_plays(star, usable.select(*PLAY).distinct(), stored)
+            change.append(FACT_PLAY_HISTORY.name, play_facts(star, plays, datetime.now()))
 
         rejected = events.where("verdict IS NOT NULL")
         run_together(self.spark, append_plays, lambda: change.append(FEED_QUARANTINE.name, rejected))
@@ -67,7 +68,8 @@ class DailyGenrePlaysStream(StreamJob):
         change.ensure(self._PLAYS, self._COUNTS)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        genres = source["song"].join(source["genre"], "genre_id").select("song_id", "genre_name")
+        songs = source["song"].join(batch.select("song_id").distinct(), "song_id", "left_semi")
+        genres = songs.join(source["genre"], "genre_id").select("song_id", "genre_name")
         seen = change.read_months(self._PLAYS.name, months_of(batch, "played_at"))
         unseen = absent_from(distinct_plays(batch), seen, PLAY)
         plays = materialize(unseen.join(genres, "song_id", "left").fillna(UNKNOWN))

@@ -25,6 +25,6 @@ def listener_versions(listener: DataFrame, listener_edits: DataFrame) -> DataFra
 
 def plays_with_profile(play_history: DataFrame, versions: DataFrame) -> DataFrame:
     """Return each loadable play with the name and email that its listener had when that day began."""
-    profiles = versions.select("listener_id", *PROFILE, "from_dt", "to_dt")
+    profiles = versions.select("listener_id", *PROFILE, "version_no", "from_dt", "to_dt")
     plays = play_history.where(is_loadable("play_date"))
     return join_version_on_day(plays, profiles, "listener_id", "play_date").select(*PLAY, *PROFILE)

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.concurrency import for_each
 from playmart.functions.dates import date_from_key, date_key, moment
+from playmart.operators.relational import lookup
 from playmart.operators.temporal import join_version_on_day
 from playmart.scratch import materialize
 from playmart.sources.model import PLAY
@@ -20,6 +22,17 @@ def key_map(star: Tables, entity: str, *extra: str) -> DataFrame:
     return members.selectExpr(f"source_{entity}_id AS {entity}_id", f"{entity}_key", *extra)
 
 
+def dimensions_for(star: Tables, batch: DataFrame) -> Tables:
+    """Cut the listener and song dimensions down to a small batch's members, so that it needn't shuffle them."""
+
+    def members(entity: str) -> DataFrame:
+        ids = batch.selectExpr(f"{entity}_id AS source_{entity}_id").distinct()
+        return materialize(lookup(star[f"dim_{entity}"], ids, f"source_{entity}_id", "left_semi"))
+
+    listeners, songs = for_each(batch.sparkSession, members, ("listener", "song"))
+    return {"dim_listener": listeners, "dim_song": songs}
+
+
 def entries_in_source_ids(star: Tables) -> DataFrame:
     """Return the playlist fact with ``playlist_id`` and ``song_id`` added."""
     entries = star["fact_playlist_song"].join(key_map(star, "playlist"), "playlist_key")
@@ -48,7 +61,7 @@ def play_facts(star: Tables, plays: DataFrame, run_at: datetime) -> DataFrame:
 
     Plays outside the loadable span, or of a listener or song that isn't loaded, drop out.
     """
-    versions = key_map(star, "listener", "from_dt", "to_dt")
+    versions = key_map(star, "listener", "version_no", "from_dt", "to_dt")
     resolved = join_version_on_day(plays.where(is_loadable("play_date")), versions, "listener_id", "play_date")
     return (
         resolved.join(key_map(star, "song"), "song_id")

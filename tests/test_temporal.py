@@ -16,21 +16,21 @@ MINUTE = timedelta(minutes=1)
 @pytest.mark.parametrize("changes", [3, 300], ids=["calm", "busy"])
 def test_events_meet_the_version_valid_at_midnight(spark, changes):
     chance = random.Random(changes)
-    versions = [(3, 0, HISTORY_START, HISTORY_END)]
+    versions = [(3, 1, HISTORY_START, HISTORY_END)]
     for member, count in ((1, changes), (2, 2)):
         starts = [HISTORY_START, *sorted(START + timedelta(hours=12 * chance.randrange(700)) for _ in range(count))]
         ends = [*(start - MINUTE for start in starts[1:]), HISTORY_END]
-        versions += [(member, number, *span) for number, span in enumerate(zip(starts, ends))]
+        versions += [(member, number, *span) for number, span in enumerate(zip(starts, ends), start=1)]
     days = [START.date() + timedelta(days=offset) for offset in (-9000, -8979, *range(-40, 400), 19876, 19877)]
     events = [(member, day) for member in (1, 2, 3, 4) for day in days]
 
     joined = join_version_on_day(
         frame(spark, "m bigint, day date", events),
-        frame(spark, "m bigint, n bigint, from_dt timestamp_ntz, to_dt timestamp_ntz", versions),
+        frame(spark, "m bigint, version_no int, from_dt timestamp_ntz, to_dt timestamp_ntz", versions),
         "m",
         "day",
     )
-    assert rows_of(joined, "m", "day", "n") == [
+    assert rows_of(joined, "m", "day", "version_no") == [
         (member, day, number)
         for member, day in events
         for owner, number, start, end in versions

@@ -5,6 +5,7 @@ import pytest
 from playmart.errors import LoadFailed
 from playmart.ingest.build import build_source
 from playmart.ingest.edit_logs import current_source
+from playmart.ingest.play_feed import ingest_plays
 from playmart.ingest.repairs import add_new_songs
 from playmart.operators.scd import HISTORY_END, HISTORY_START
 from playmart.quality.audit import reconcile_plays
@@ -204,8 +205,10 @@ def test_purged_plays_stay_gone_until_the_source_has_them_again(spark, tmp_path,
 
 def test_after_a_reset_everything_starts_afresh(spark, tmp_path, load):
     source = build_source(spark, inputs(spark, **SOURCE), tmp_path / "source")
+    ingest_plays(spark, inputs(spark, play_feed=[(1, 99, 99, FIRST, FIRST)])["play_feed"], source.root)
     loaded = load(FIRST)
     tables, star = reset(spark, source.root, loaded.root)
+    assert tables["play_feed_quarantine"].isEmpty()
     assert all(tables[name].dtypes == source[name].dtypes and tables[name].isEmpty() for name in source)
     assert [star[table.name].count() for table in DIMENSIONS + FACTS] == [1, 1, 1, 1, 1, 0, 0]
 
