@@ -28,18 +28,17 @@ def monthly_rollup(play_history: DataFrame, listener: DataFrame, song: DataFrame
     plays = lookup(plays, _song_groups(song), "song_id")
     facts = plays.withColumns({MONTH_KEY: month_key("play_date"), "plays": F.lit(1)})
     parts = []
-    listeners, songs = facts, facts
-    for grain, columns in _GRAINS.items():
-        listeners = listeners.select(*columns, "listener_id").distinct()
-        songs = songs.groupBy(*columns, "song_id").agg(F.expr("sum(plays) AS plays"))
-        listener_counts = listeners.groupBy(*columns).agg(F.expr("count(*) AS listener_count"))
-        song_counts = songs.groupBy(*columns).agg(F.expr("sum(plays) AS play_count"), F.expr("count(*) AS song_count"))
-        parts += [counts.withColumn("grain", F.lit(grain)) for counts in (listener_counts, song_counts)]
+    for member in ("listener", "song"):
+        members = facts
+        for grain, columns in _GRAINS.items():
+            members = members.groupBy(*columns, f"{member}_id").agg(F.expr("sum(plays) AS plays"))
+            counts = (F.expr("sum(plays) AS play_count"), F.expr(f"count(*) AS {member}_count"))
+            parts.append(members.groupBy(*columns).agg(*counts).withColumn("grain", F.lit(grain)))
     measures = ("play_count", "listener_count", "song_count")
     return (
         union_all(parts)
         .groupBy("grain", *_GRAINS["artist"])
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
+        .agg(*(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in measures))
         .select("grain", _month_or(None).alias("month"), "genre_id", "artist_id", *measures)
     )
 

@@ -242,7 +242,7 @@ class Metrics(ABC):
     def _top_genre_months(self, song_genres: DataFrame, genre: str, k: int) -> DataFrame:
         """Return plays per ``genre`` and month for the ``k`` most played genres."""
         songs = sum_plays(self._by_song, "song", MONTH_KEY)
-        months = sum_plays(songs.join(song_genres, "song"), genre, MONTH_KEY)
+        months = materialize(sum_plays(songs.join(song_genres, "song"), genre, MONTH_KEY))
         return among_most_played(months, months, genre, k)
 
     def _timeline(self, plays: DataFrame, *series: str) -> DataFrame:
