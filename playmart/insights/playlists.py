@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playmart.operators.graph import walk_centrality
 from playmart.operators.relational import lookup
 from playmart.operators.similarity import most_similar
+from playmart.scratch import ScratchScope
 
 
 def follow_through(playlist: DataFrame, playlist_song: DataFrame, play_history: DataFrame) -> DataFrame:
@@ -22,9 +23,9 @@ def follow_through(playlist: DataFrame, playlist_song: DataFrame, play_history:
 
 def similar_songs(playlist_song: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:
     """Return each song's ``k`` closest songs: playlists with both, divided by playlists with either."""
-    return most_similar(playlist_song, "song_id", "playlist_id", k, min_shared).selectExpr(
-        "item AS song_id", "place", "other AS other_song_id", "shared AS shared_playlists", "similarity"
-    )
+    columns = ("item AS song_id", "place", "other AS other_song_id", "shared AS shared_playlists", "similarity")
+    with ScratchScope() as scope:
+        return scope.keep(most_similar(playlist_song, "song_id", "playlist_id", k, min_shared).selectExpr(*columns))
 
 
 def song_centrality(playlist_song: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -17,6 +17,8 @@ from playmart.scratch import ScratchScope, materialize
 LINKS_PER_SALT = 20_000
 LINKS_PER_PARTITION = 2_000_000
 
+_FINEST_TOLERANCE = 1e-9
+
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Return each ``node`` that is linked to a lower one, with the lowest node it reaches as ``root``.
@@ -73,6 +75,8 @@ def walk_centrality(
     Such a walk has real eigenvalues from 0 to 1, which allows Chebyshev acceleration: the error more
     than halves per step on any graph. It stops when the residual proves the tolerance for every item.
     """
+    if not (0 < damping < 1 and tolerance >= _FINEST_TOLERANCE):
+        raise ValueError(f"the walk converges only for 0 < damping < 1 and a tolerance of {_FINEST_TOLERANCE} or more")
     with ScratchScope() as scope:
         links = materialize(memberships.selectExpr(f"{item} AS item", f"{group} AS grp").distinct())
         degrees, sizes = run_together(

@@ -40,6 +40,12 @@ def test_centrality_matches_the_exact_solution(spark):
     assert found == pytest.approx(exact, rel=1e-3)
 
 
+@pytest.mark.parametrize("options", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_a_walk_that_could_not_converge_is_rejected(spark, options):
+    with pytest.raises(ValueError, match="converges"):
+        walk_centrality(frame(spark, "i bigint, g bigint", []), "i", "g", **options)
+
+
 @pytest.mark.parametrize("small_group", [1000, 8, 0], ids=["all small", "mixed", "all large"])
 def test_most_similar_matches_brute_force_whichever_groups_count_as_large(spark, small_group):
     chance = random.Random(4)
