@@ -45,6 +45,11 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(final.toString())
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder another name."""
+        if not self._files.rename(self._new_path(self._path, name), self._new_path(self._path, new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self._path.toString()}")
+
     def remove(self) -> None:
         """Remove the folder. Only for folders that the running job created itself."""
         self._files.delete(self._path, True)
