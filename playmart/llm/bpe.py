@@ -1,8 +1,8 @@
 """Byte-level BPE: encode texts by a vocabulary of ranks, and decode token ids.
 
-Most words of a corpus are repeats, so each task gathers its documents into blocks and lists every block's
-distinct words. Spark's higher-order functions then fold the merges over the bytes of each such word, looking
-up ranks in a literal map, and the words' tokens are put back in document order. Nothing is shuffled.
+Spark's higher-order functions fold the merges over the bytes of a word, looking up ranks in a literal map.
+Most words of a corpus are repeats, so only distinct words are folded: the common ones once for the whole
+corpus, and the others once per block of documents that holds them. The documents are never shuffled.
 """
 
 import base64
@@ -25,6 +25,7 @@ from playmart.llm import arrays
 from playmart.llm.arrays import Batches
 from playmart.llm.frames import constant, let
 from playmart.llm.words import Words
+from playmart.operators.relational import spread
 
 # The pattern whose matches are encoded separately, as published with the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,8 +35,15 @@ _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 BLOCK_BYTES = 24 << 20
 LONGEST_FOLDED_WORD = 256
 
+# The common words are picked from one text in eight. Their number and length bound what is broadcast.
+# Which words count as common changes how often they are folded, never the result.
+COMMON_WORDS = 1_000_000
+_LONGEST_COMMON_WORD = 24
+_SAMPLED_SHARE = 1 / 8
+
 _RANK_BUCKETS = 1 << 15
-_NO_MERGE = 2**31 - 1
+_POSITION_BITS = 9
+_NO_MERGE = 2**31 - 2**_POSITION_BITS
 _ITEMS_AT_ONCE = 200_000
 
 
@@ -48,6 +56,8 @@ class BytePairCoder:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
+        if self.size << _POSITION_BITS > _NO_MERGE:
+            raise ValueError(f"ranks must be below {_NO_MERGE >> _POSITION_BITS}")
 
     @classmethod
     def from_rank_file(cls, path: str) -> "BytePairCoder":
@@ -60,7 +70,7 @@ class BytePairCoder:
         """One more than the highest token id."""
         return max(self.ranks.values()) + 1
 
-    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, common_words: int = COMMON_WORDS) -> DataFrame:
         """Return ``doc_id`` and ``token_ids`` for each row of ``docs``, without special tokens.
 
         A null or empty ``text`` has no tokens. Ids are only carried along, so they may be null or repeat,
@@ -68,15 +78,15 @@ class BytePairCoder:
         quadratic in a word's length, so a word of more than ``LONGEST_FOLDED_WORD`` bytes gets the same
         merges from a heap; texts and words may thus have any length.
         """
-        rows = docs.select("doc_id", "text")
+        rows, broadcast = docs.select("doc_id", "text"), docs.sparkSession.sparkContext.broadcast
+        words, tokens = (broadcast(column.combine_chunks()) for column in self._common(rows, common_words).columns)
         id_type = rows.dtypes[0][1]
         layout = f"doc_ids array<{id_type}>, texts array<array<int>>, phrases array<array<int>>, words array<binary>"
-        blocks = rows.mapInArrow(partial(_index_blocks, block_bytes), layout)
-        tokens = let(self._rank_map(), lambda ranks: F.transform("words", lambda word: _Fold(ranks, word).tokens()))
+        blocks = rows.mapInArrow(partial(_index_blocks, block_bytes, words), layout)
         long_words = F.filter("words", lambda word: F.length(word) > LONGEST_FOLDED_WORD)
-        merged = blocks.select("doc_ids", "texts", "phrases", tokens.alias("tokens"), long_words.alias("long_words"))
-        ranks = docs.sparkSession.sparkContext.broadcast(self.ranks)
-        return merged.mapInArrow(partial(_assemble_blocks, ranks), f"doc_id {id_type}, token_ids array<int>")
+        merged = blocks.select("doc_ids", "texts", "phrases", self._folded_words(), long_words.alias("long_words"))
+        assemble = partial(_assemble_blocks, broadcast(self.ranks), tokens)
+        return merged.mapInArrow(assemble, f"doc_id {id_type}, token_ids array<int>")
 
     def decode(self, token_ids: Column) -> Column:
         """Return the bytes that ``token_ids`` stand for. Null and unknown ids add none; a null array gives null."""
@@ -89,12 +99,24 @@ class BytePairCoder:
         """Return this vocabulary's ``token_ids`` as little-endian unsigned 32-bit integers, as trainers read them."""
         return _concatenated(token_ids, [token.to_bytes(4, "little") for token in range(self.size)])
 
+    def _common(self, rows: DataFrame, limit: int) -> pa.Table:
+        """Return the ``words`` that most blocks of a sample hold, and their ``tokens``."""
+        sampled = rows.select("text").sample(_SAMPLED_SHARE, seed=0).mapInArrow(_distinct_words, "word binary")
+        counts = sampled.where(F.length("word") <= _LONGEST_COMMON_WORD).groupBy("word").count()
+        common = counts.orderBy(F.desc("count")).limit(limit).withColumn("lot", F.pmod(F.hash("word"), 1024))
+        lots = spread(common, "lot").groupBy("lot").agg(F.collect_list("word").alias("words"))
+        return lots.select(F.inline(F.arrays_zip("words", self._folded_words()))).toArrow()
+
+    def _folded_words(self) -> Column:
+        tokens = let(self._rank_map(), lambda ranks: F.transform("words", lambda word: _Fold(ranks, word).tokens()))
+        return tokens.alias("tokens")
+
     def _rank_map(self) -> Column:
         """Spark searches a map from end to end, so the ranks are dealt into many small maps by a checksum."""
         buckets = [{} for _ in range(_RANK_BUCKETS)]
         for piece, rank in self.ranks.items():
-            buckets[zlib.crc32(piece) % _RANK_BUCKETS][piece.hex().upper()] = rank
-        return constant(buckets, "array<map<string, long>>")
+            buckets[zlib.crc32(piece) % _RANK_BUCKETS][piece.hex().upper()] = rank << _POSITION_BITS
+        return constant(buckets, "array<map<string, int>>")
 
 
 def _concatenated(token_ids: Column, pieces: Sequence[bytes]) -> Column:
@@ -107,8 +129,8 @@ def _concatenated(token_ids: Column, pieces: Sequence[bytes]) -> Column:
 class _Fold:
     """The merges of one ``word`` as a Spark expression.
 
-    The state has one number per part: the rank of its merge with the next part in the high half, and its
-    first byte's position in the low half. The least number is thus the merge that is due. A null before the
+    The state has one number per part: the rank of its merge with the next part in the high bits, and its
+    first byte's position in the low ones. The least number is thus the merge that is due. A null before the
     first part and an empty part after the last spare all tests for the ends.
     """
 
@@ -119,10 +141,10 @@ class _Fold:
         """Return the word's token ids, or null for a long word."""
         size = F.length(self.word)
         single_bytes = F.transform(F.sequence(F.lit(1), size - 1), lambda at: self._part(at, F.lit(2)))
-        ends = (F.lit(_NO_MERGE << 32) + size + beyond for beyond in (0, 1))
-        parts = F.concat(F.array(F.lit(None).cast("long")), single_bytes, F.array(*ends))
+        ends = (size + (_NO_MERGE + beyond) for beyond in (0, 1))
+        parts = F.concat(F.array(F.lit(None).cast("int")), single_bytes, F.array(*ends))
         folded = F.aggregate(F.sequence(F.lit(2), size), parts, lambda parts, _: self._merge_next(parts), self._ids)
-        tokens = let(self._rank(self.word), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
+        tokens = let(self._id(self.word), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
         return F.when(size <= LONGEST_FOLDED_WORD, tokens)
 
     def _merge_next(self, parts: Column) -> Column:
@@ -133,47 +155,66 @@ class _Fold:
 
         def apply(due: Column) -> Column:
             at = F.array_position(parts, due).cast("int")
-            return F.when(due >= _NO_MERGE << 32, parts).otherwise(let(at, merged))
+            return F.when(due >= _NO_MERGE, parts).otherwise(let(at, merged))
 
         return let(F.array_min(parts), apply)
 
     def _ids(self, parts: Column) -> Column:
         def token(part: Column, index: Column) -> Column:
-            return self._rank_at(_position(part), _position(F.get(parts, index + 2)) - _position(part))
+            piece = F.substring(self.word, _position(part), F.get(parts, index + 2) - part)
+            return let(piece, self._id)
 
         return F.transform(F.slice(parts, 2, F.size(parts) - 2), token)
 
     def _part(self, position: Column, merged_length: Column) -> Column:
-        return F.shiftleft(F.coalesce(self._rank_at(position, merged_length), F.lit(_NO_MERGE)), 32) + position
+        rank = let(F.substring(self.word, position, merged_length), self._rank)
+        return F.coalesce(rank, F.lit(_NO_MERGE)).bitwiseOR(position)
 
-    def _rank_at(self, position: Column, length: Column) -> Column:
-        return let(F.substring(self.word, position, length), lambda piece: self._rank(piece))
+    def _id(self, piece: Column) -> Column:
+        return F.shiftright(self._rank(piece), _POSITION_BITS)
 
     def _rank(self, piece: Column) -> Column:
         return F.get(self.ranks, F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1).cast("int"))[F.hex(piece)]
 
 
 def _position(part: Column) -> Column:
-    return part.bitwiseAND(2**32 - 1).cast("int")
+    return part.bitwiseAND(2**_POSITION_BITS - 1)
+
 
+def _distinct_words(batches: Batches) -> Batches:
+    for block in arrays.text_chunks(batches, BLOCK_BYTES):
+        yield pa.record_batch({"word": _words(_phrases(block["text"]).vocabulary).vocabulary})
 
-def _index_blocks(block_bytes: int, batches: Batches) -> Batches:
-    """Yield a row per block: its texts as lists of distinct phrases, and those as lists of distinct words."""
-    split = regex.compile(SPLIT_PATTERN).findall
+
+def _index_blocks(block_bytes: int, common: Broadcast, batches: Batches) -> Batches:
+    """Yield a row per block: its texts as lists of distinct phrases, and those as lists of distinct words.
+
+    The common words have the first numbers. The block's other words follow, and only they are spelled out.
+    """
     for block in arrays.text_chunks(batches, block_bytes):
         texts = _phrases(block["text"])
-        parts = arrays.slices(pc.binary_length(texts.vocabulary).to_numpy(), _ITEMS_AT_ONCE)
-        matches = [pa.array(map(split, texts.vocabulary[part].to_pylist()), pa.list_(pa.string())) for part in parts]
-        phrases = Words.of_lists(pa.chunked_array(matches, pa.list_(pa.string())).combine_chunks())
+        phrases = _words(texts.vocabulary)
+        places = pc.index_in(common.value, phrases.vocabulary).fill_null(-1).to_numpy()
+        numbers = np.full(len(phrases.vocabulary), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        is_rare = numbers < 0
+        numbers[is_rare] = len(places) + np.arange(is_rare.sum())
         columns = {
             "doc_ids": block["doc_id"],
             "texts": texts.id_lists(),
-            "phrases": phrases.id_lists(),
-            "words": phrases.vocabulary.cast(pa.binary()),
+            "phrases": arrays.list_array(numbers[phrases.ids], phrases.offsets),
+            "words": phrases.vocabulary.filter(is_rare),
         }
         yield pa.record_batch({name: arrays.list_array(column, [0, len(column)]) for name, column in columns.items()})
 
 
+def _words(phrases: pa.Array) -> Words:
+    split, lists = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.binary())
+    parts = arrays.slices(pc.binary_length(phrases).to_numpy(), _ITEMS_AT_ONCE)
+    matches = [pa.array(map(split, phrases[part].to_pylist()), lists) for part in parts]
+    return Words.of_lists(pa.chunked_array(matches, lists).combine_chunks())
+
+
 def _phrases(texts: pa.Array) -> Words:
     """Cut before each space that no white space follows. A match always starts there, so each phrase splits alone."""
     data, offsets = arrays.utf8(texts)
@@ -186,7 +227,7 @@ def _phrases(texts: pa.Array) -> Words:
     return Words.of(arrays.strings(data, cuts), np.searchsorted(cuts, offsets))
 
 
-def _assemble_blocks(ranks: Broadcast, batches: Batches) -> Batches:
+def _assemble_blocks(ranks: Broadcast, common_tokens: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         for block in zip(*batch.columns, strict=True):
             doc_ids, texts, phrases, tokens, long_words = (column.values for column in block)
@@ -195,7 +236,7 @@ def _assemble_blocks(ranks: Broadcast, batches: Batches) -> Batches:
                 is_long = tokens.is_null().to_numpy(zero_copy_only=False)
                 order = np.where(is_long, len(tokens) + np.cumsum(is_long) - 1, np.arange(len(tokens)))
                 tokens = pa.concat_arrays([tokens, merged]).take(order)
-            phrase_tokens = _substituted(phrases, tokens.cast(pa.list_(pa.int32())))
+            phrase_tokens = _substituted(phrases, pa.concat_arrays([common_tokens.value, tokens]))
             for part in arrays.slices(pc.list_value_length(texts).to_numpy(), _ITEMS_AT_ONCE):
                 yield pa.record_batch({"doc_id": doc_ids[part], "token_ids": _substituted(texts[part], phrase_tokens)})
 

@@ -40,7 +40,7 @@ def written_steps(spark: SparkSession) -> Iterator[ScratchScope]:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
 def constant(value: object, data_type: str) -> Column:
