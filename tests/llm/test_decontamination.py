@@ -35,8 +35,8 @@ def test_copies_and_consistent_variants_leak_and_nothing_else_does(spark):
         10: " ".join(question.split()[7:14]),
         **dict(enumerate(ODD_TEXTS, start=20)),
     }
-    leaks = find_leaks(documents(spark, texts.items()).coalesce(1), benchmark(spark, [(7, question), (8, prose(9, 40))]))
-    assert rows_of(leaks) == [
+    items = benchmark(spark, [(7, question), (8, prose(9, 40))])
+    assert rows_of(find_leaks(documents(spark, texts.items()).coalesce(1), items)) == [
         (1, 7, 29, 1.0, False),
         (2, 7, 29, 1.0, False),
         (3, 7, 29, 1.0, True),

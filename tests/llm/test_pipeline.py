@@ -10,7 +10,8 @@ from tests.support import frame, rows_of
 
 
 def write_tables(spark, folder, docs=(), labels=(), benchmark=()):
-    with_clashing_columns(documents(spark, docs)).selectExpr("*", "0L AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    counted = documents(spark, docs).selectExpr("*", "bigint(length(text)) AS n_chars")
+    with_clashing_columns(counted).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id bigint, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
     frame(spark, "item_id bigint, text string", benchmark).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -1,4 +1,5 @@
 import random
+from operator import mul
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ def vectors(spark, rows):
 def by_brute_force(queries, candidates, k):
     results = []
     for query_id, asked in queries:
-        losses = [(-sum(a * b for a, b in zip(asked, held)), vec_id) for vec_id, held in candidates if vec_id != query_id]
+        losses = [(-sum(map(mul, asked, held)), vec_id) for vec_id, held in candidates if vec_id != query_id]
         results += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(sorted(losses)[:k], start=1)]
     return sorted(results)
 
@@ -25,7 +26,7 @@ def test_results_match_brute_force(spark, slices, spread):
     chance = random.Random(spread)
     rows = [(n, [chance.randint(-spread, spread) for _ in range(7)]) for n in range(600)]
     rows += [(n, rows[0][1]) for n in range(600, 900)] + [(901, [0] * 7), (902, []), (903, [spread, -spread])]
-    queries = rows[::45] + rows[-3:]
+    queries = rows[:900:45] + rows[-3:]
     unusable = [(None, [1] * 7), (950, None), (951, [spread, None]), (952, [2**62] * 7)]
     asked, held = (with_clashing_columns(vectors(spark, side + unusable + side[:3])) for side in (queries, rows))
     assert rows_of(top_inner_products(asked, held, 3, slices, shard_size=600)) == by_brute_force(queries, rows, 3)

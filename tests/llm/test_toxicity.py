@@ -17,7 +17,8 @@ VOCABULARY = prose(0, 300).split()
 
 def text(seed, is_toxic):
     chance = random.Random(seed)
-    words = chance.choices(VOCABULARY, k=chance.randint(10, 80)) + chance.choices(INSULTS, k=is_toxic * chance.randint(1, 3))
+    words = chance.choices(VOCABULARY, k=chance.randint(10, 80))
+    words += chance.choices(INSULTS, k=is_toxic * chance.randint(1, 3))
     return " ".join(chance.sample(words, len(words)))
 
 

@@ -62,7 +62,7 @@ def test_mined_rules_judge_unlisted_urls_even_if_learned_from_long_ones(spark):
     tracking = prose(1, 60).replace(" ", "&")
     hosts = {"free-bets": "block", "free-books": "allow", "bets-explained": "allow"}
     rows = [(f"http://{host}.example/{n}?{tracking}", verdict) for host, verdict in hosts.items() for n in range(30)]
-    pages = [(1, "http://bets.free.net/"), (1, "http://bets.free.net/"), (2, "http://free-bets.org/"), (None, "x://free")]
+    pages = [(1, "http://bets.free.net/")] * 2 + [(2, "http://free-bets.org/"), (None, "x://free")]
     verdicts = judged(spark, pages, mine_block_rules(labelled(spark, rows)))
     assert rows_of(verdicts, "page_id", "rule", "verdict", "mined_rule", "confidence") == [
         (None, None, "allow", None, None),

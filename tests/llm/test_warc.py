@@ -24,7 +24,7 @@ def test_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path):
     tricky, long = "é\r\n\r\nWARC/1.1\r\n\x00", prose(1, 60_000)
     rows = [
         (1, "http://a.example/", tricky),
-        (5, "http://a.example/é x\r\nWARC-Type: request", tricky),
+        (5, "é x\r\nWARC-Type: request", tricky),
         (2, None, None),
         (3, "", ""),
         (4, "u", long),
@@ -36,7 +36,7 @@ def test_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path):
         ("response", None, "u", None, digest(tricky), 17, tricky.encode()),
         ("response", 3, "about:blank", None, digest(""), 0, b""),
         *[("response", 4, "u", None, digest(long), len(long), long.encode())] * 2,
-        ("response", 5, "http://a.example/%C3%A9%20x%0D%0AWARC-Type:%20request", None, digest(tricky), 17, tricky.encode()),
+        ("response", 5, "%C3%A9%20x%0D%0AWARC-Type:%20request", None, digest(tricky), 17, tricky.encode()),
         ("revisit", 1, "http://a.example/", 5, digest(tricky), 17, None),
         ("revisit", 2, "about:blank", 3, digest(""), 0, None),
     ]

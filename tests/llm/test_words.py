@@ -14,8 +14,8 @@ def spelled(words):
 
 
 def test_splitting_agrees_with_regular_expressions():
-    chance = random.Random(1)
-    texts = ODD_TEXTS + ["".join(chance.choices("ab12., \né\u00a0\u2003語🙂", k=chance.randrange(12))) for _ in range(3000)]
+    chance, alphabet = random.Random(1), "ab12., \né\u00a0\u2003語🙂"
+    texts = ODD_TEXTS + ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(3000)]
     term = r"[0-9]+(?:[.,][0-9]+)*|[\p{Han}\p{Hiragana}\p{Katakana}]|[a-zé]+"
     assert spelled(split_words(pa.array(texts))) == [(text or "").split() for text in texts]
     assert spelled(split_terms(pa.array(texts)[1:])) == [regex.findall(term, text) for text in texts[1:]]
