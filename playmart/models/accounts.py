@@ -4,23 +4,29 @@ Both jobs give accounts *keys*, and all accounts that share a key belong togethe
 key's first account therefore loses nothing, and a key that millions share costs one link apiece.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.functions.text import normal_email, plain_words, typo_variants
 from playmart.operators.graph import connected_components
-from playmart.operators.relational import lookup, spread, top_per_group, union_all
+from playmart.operators.relational import flag_matches, lookup, spread, union_all
 from playmart.scratch import ScratchScope, materialize
 from playmart.warehouse.schema import UNKNOWN
 
-PERSONAL_HOLDERS = 4
-"""A name or mailbox that more accounts hold is a common one, and alone says nothing about a person."""
-
-SIGNATURE_SONGS = 2
+DOUBT = 0.05
+"""Evidence counts if fewer than this many strangers in the whole table are expected to show it by chance."""
 
 # In a shorter text, one other letter makes another name.
 _MIN_LENGTH_FOR_TYPOS = 6
+# A person may use one address under a few unrelated names. From this many on, it may be a filler.
+_UNRELATED_NAMES_OF_A_FILLER = 5
+# The chance that a namesake makes the same mailbox out of the name.
+_SAME_SPELLING = 0.02
+# How much of the smaller account's listening, weighted by rarity, two accounts of one person share.
+_SHARED_LISTENING = 0.3
 
 
 def linked_accounts(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
@@ -34,34 +40,56 @@ def linked_accounts(listener: DataFrame, listener_edits: DataFrame) -> DataFrame
         return scope.keep(_with_groups(uses.select("listener_id").distinct(), _shared(uses)))
 
 
-def duplicate_accounts(listener: DataFrame, listener_edits: DataFrame, play_history: DataFrame) -> DataFrame:
+def duplicate_accounts(
+    listener: DataFrame, listener_edits: DataFrame, play_history: DataFrame, doubt: float = DOUBT
+) -> DataFrame:
     """Return the accounts that probably belong to one person with others, by any profile they ever had.
 
     Names are compared without case, accents and word order. A mailbox is the part of an email before
-    the @, without punctuation and +tags. *Similar* allows one typo. ``matched_by`` lists the rules
-    that an account met:
+    the @, without punctuation and +tags. *Similar* allows one typo. An address whose holders mostly have
+    unrelated names is a filler, and counts as none. ``matched_by`` lists the rules that an account met:
 
-    * ``same_email``: the same personal mailbox at the same domain.
-    * ``similar_name``: the same mailbox and a similar name, one of them personal.
-    * ``similar_mailbox``: the same name and a similar mailbox, one of them personal.
-    * ``same_habits``: a similar personal name, and one of the same signature songs.
+    * ``same_email``: the same mailbox at the same domain.
+    * ``similar_name``: the same mailbox and a similar name.
+    * ``similar_mailbox``: the same name and a similar mailbox.
+    * ``same_habits``: a similar name or mailbox, and much the same songs over all their plays.
 
-    Matches chain. ``person_id`` is the lowest id among a person's ``account_count`` accounts.
+    The last three are weighed by how rare their parts are among *other* accounts (see ``DOUBT``), so a person
+    may have any number of accounts. Matches chain. ``person_id`` is the lowest id among a person's
+    ``account_count`` accounts.
     """
     with ScratchScope() as scope:
-        profiles, songs = run_together(
+        profiles, heard = run_together(
             listener.sparkSession,
             lambda: _comparable_profiles(listener, listener_edits),
-            lambda: materialize(_signature_songs(play_history)),
+            lambda: materialize(play_history.select("listener_id", "song_id").distinct()),
         )
-        matches = materialize(_shared(_match_keys(profiles, songs)))
-        rules = F.expr("array_join(sort_array(collect_set(rule)), ', ') AS matched_by")
-        people = _with_groups(matches.groupBy("listener_id").agg(rules), matches)
+        population = max(1, profiles.select("listener_id").distinct().count())
+        names, mailboxes = _with_typos(profiles, "name"), _with_typos(profiles, "mailbox")
+        rules = {
+            "same_email": lambda: _shared(profiles.selectExpr("listener_id", "address AS key")),
+            "similar_name": lambda: _rare_profiles(names, population, doubt),
+            "similar_mailbox": lambda: _rare_profiles(mailboxes, population, doubt),
+            "same_habits": lambda: _same_habits(_lookalike_pairs(names, mailboxes, heard), heard, population, doubt),
+        }
+        found = zip(rules, run_together(listener.sparkSession, *rules.values()))
+        links = (rows.selectExpr("listener_id", "first_id", f"'{rule}' AS rule") for rule, rows in found)
+        matches = materialize(union_all(links))
+        members = matches.selectExpr("explode(array(listener_id, first_id)) AS listener_id", "rule")
+        met = F.expr("array_join(sort_array(collect_set(rule)), ', ') AS matched_by")
+        people = _with_groups(members.groupBy("listener_id").agg(met), matches)
         return scope.keep(
             people.selectExpr("listener_id", "group_id AS person_id", "group_size AS account_count", "matched_by")
         )
 
 
+def with_trials(people: DataFrame, trial_listener: DataFrame) -> DataFrame:
+    """Keep those of ``duplicate_accounts`` whose person opened a trial, and add ``is_trial`` and ``trial_count``."""
+    marked = flag_matches(people, trial_listener, ["listener_id"], "is_trial")
+    trials = marked.where("is_trial").groupBy("person_id").agg(F.expr("count(*) AS trial_count"))
+    return lookup(marked, trials, "person_id")
+
+
 def _all_profiles(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
     columns = ("listener_id", "listener_name", "email")
     return listener.select(*columns).union(listener_edits.select(*columns))
@@ -80,46 +108,76 @@ def _with_groups(accounts: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(grouped, sizes, "group_id", "left").fillna({"group_size": 1})
 
 
+def _holders(rows: DataFrame, name: str, *key: str) -> DataFrame:
+    return rows.dropna(subset=list(key)).groupBy(*key).agg(F.count_distinct("listener_id").alias(name))
+
+
 def _comparable_profiles(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
-    """Reduce profiles to ``name``, ``mailbox`` and ``domain``, and say which of the first two are personal."""
-    address = normal_email("email")
+    """Reduce profiles to ``name``, ``mailbox`` and ``address``, the last two null for a filler."""
+    email = normal_email("email")
+    mailbox = F.nullif(F.regexp_replace(email, r"[+@].*|[\s._-]", ""), F.lit(""))
     profiles = _all_profiles(listener, listener_edits).select(
         "listener_id",
         F.nullif(plain_words("listener_name"), F.lit(UNKNOWN.lower())).alias("name"),
-        F.nullif(F.regexp_replace(address, r"[+@].*|[\s._-]", ""), F.lit("")).alias("mailbox"),
-        F.substring_index(address, "@", -1).alias("domain"),
-    )
-    marked = profiles = materialize(profiles.distinct())
-    for value in ("name", "mailbox"):
-        is_personal = F.expr(f"count(DISTINCT listener_id) <= {PERSONAL_HOLDERS} AS personal_{value}")
-        marked = lookup(marked, profiles.groupBy(value).agg(is_personal), value, "left")
-    return materialize(spread(marked, *profiles.columns))
-
-
-def _signature_songs(play_history: DataFrame) -> DataFrame:
-    """Return the songs that mark each listener out: played again and again, and little by anyone else."""
-    habits = play_history.groupBy("listener_id", "song_id").agg(F.expr("count(*) AS plays")).where("plays > 1")
-    totals = play_history.groupBy("song_id").agg(F.expr("count(*) AS all_plays"))
-    devotion = F.expr("plays / all_plays * plays").desc()
-    songs = top_per_group(lookup(habits, totals, "song_id"), ["listener_id"], [devotion, "song_id"], SIGNATURE_SONGS)
-    return songs.select("listener_id", "song_id")
-
-
-def _match_keys(profiles: DataFrame, signature_songs: DataFrame) -> DataFrame:
-    identified = profiles.dropna(subset=["name", "mailbox"]).where("personal_name OR personal_mailbox")
-    with_songs = lookup(profiles.where("personal_name"), signature_songs, "listener_id")
-    rules = {
-        "same_email": (profiles.where("personal_mailbox"), "mailbox, domain"),
-        "similar_name": (_with_typos(identified, "name"), "name, mailbox"),
-        "similar_mailbox": (_with_typos(identified, "mailbox"), "name, mailbox"),
-        "same_habits": (_with_typos(with_songs, "name"), "name, song_id"),
-    }
-    return union_all(
-        rows.selectExpr("listener_id", f"'{rule}' AS rule", f"concat_ws('@', {number}, {parts}) AS key")
-        for number, (rule, (rows, parts)) in enumerate(rules.items())
+        F.when(email.contains("@"), F.concat(mailbox, F.lit("@"), F.substring_index(email, "@", -1))).alias("address"),
     )
+    profiles = materialize(spread(profiles, *profiles.columns).distinct())
+    spellings = _with_typos(profiles.dropna(subset="address"), "name")
+    kin = lookup(spellings, _holders(spellings, "kin", "address", "name"), ["address", "name"], "left")
+    holders = kin.groupBy("address", "listener_id").agg(F.expr("coalesce(max(kin), 1) AS kin"))
+    is_filler = F.expr(f"count_if(kin = 1) >= greatest({_UNRELATED_NAMES_OF_A_FILLER}, max(kin) + 1) AS is_filler")
+    judged = lookup(profiles, holders.groupBy("address").agg(is_filler), "address", "left")
+    personal = judged.selectExpr("listener_id", "name", "if(is_filler, NULL, address) AS address")
+    return materialize(spread(personal, *personal.columns).withColumn("mailbox", F.substring_index("address", "@", 1)))
 
 
 def _with_typos(profiles: DataFrame, value: str) -> DataFrame:
     variants = F.when(F.length(value) >= _MIN_LENGTH_FOR_TYPOS, typo_variants(value)).otherwise(F.array(value))
     return profiles.withColumn(value, F.explode(variants))
+
+
+def _rare_profiles(profiles: DataFrame, population: int, doubt: float) -> DataFrame:
+    """Link the accounts with the same name and mailbox, unless another holder of the name may well have it too."""
+    both = profiles.dropna(subset=["name", "mailbox"]).groupBy("name", "mailbox")
+    shared = both.agg(F.expr("count(DISTINCT listener_id) AS own"), F.expr("min(listener_id) AS first_id"))
+    weighed = shared.where("own > 1")
+    for value in ("name", "mailbox"):
+        weighed = lookup(weighed, _holders(profiles, f"{value}_holders", value), value)
+    by_spelling = f"if(exists(split(name, ' '), word -> contains(mailbox, word)), {_SAME_SPELLING}, 0)"
+    strangers = f"(name_holders - own) * greatest((mailbox_holders - own) / {population}, {by_spelling})"
+    return lookup(profiles, materialize(weighed.where(f"{strangers} < {doubt}")), ["name", "mailbox"])
+
+
+def _lookalike_pairs(names: DataFrame, mailboxes: DataFrame, heard: DataFrame) -> DataFrame:
+    """Pair each account, for each of its songs, with the first lookalike that played it too.
+
+    ``lookalikes`` counts the accounts with the spelling that they share. Spellings with the same holders are
+    one circle, so an account's songs are not gone through once per letter of its name.
+    """
+    spellings = names.selectExpr("listener_id", "name AS key").union(mailboxes.select("listener_id", "mailbox"))
+    spellings = spellings.dropna().distinct()
+    measures = (F.expr("bit_xor(xxhash64(listener_id)) AS circle"), F.expr("count(*) AS lookalikes"))
+    circles = lookup(spellings, spellings.groupBy("key").agg(*measures).where("lookalikes > 1"), "key")
+    songs = lookup(heard, materialize(circles.drop("key").distinct()), "listener_id")
+    pairs = _shared(songs.selectExpr("listener_id", "lookalikes", "concat_ws(' ', circle, song_id) AS key"))
+    distinct = pairs.where("first_id < listener_id").groupBy("listener_id", "first_id")
+    return distinct.agg(F.expr("min(lookalikes) AS lookalikes"))
+
+
+def _same_habits(pairs: DataFrame, heard: DataFrame, population: int, doubt: float) -> DataFrame:
+    """Keep the pairs that share too many rare songs for chance. Only the smaller account's songs are gone through."""
+    sizes = materialize(heard.groupBy("listener_id").count())
+    audiences = heard.groupBy("song_id").agg(F.expr("count(*) AS audience"))
+    mean_size = sizes.selectExpr("coalesce(avg(count), 1)").first()[0]
+    for side in ("listener_id", "first_id"):
+        pairs = lookup(pairs, sizes.selectExpr(f"listener_id AS {side}", f"count AS {side}_songs"), side)
+    sides = "struct(listener_id_songs AS songs, listener_id AS id), struct(first_id_songs AS songs, first_id AS id)"
+    pair = ("listener_id", "first_id", "lookalikes")
+    ordered = pairs.selectExpr(*pair, f"least({sides}).id AS smaller", f"inline(array(greatest({sides})))")
+    songs = lookup(lookup(ordered, heard.toDF("smaller", "song_id"), "smaller"), audiences, "song_id")
+    songs = flag_matches(songs, heard.toDF("id", "song_id"), ["id", "song_id"], "is_shared")
+    # The chance that a stranger who plays as much as the larger account has heard the song.
+    chance = f"least(1, greatest(audience - 1, 1) / {population} * greatest(1, songs / {mean_size}))"
+    weighed = songs.withColumn("surprise", F.expr(f"CAST(-ln({chance}) AS decimal(8, 6))")).groupBy(*pair)
+    totals = weighed.agg(F.expr("sum(surprise) AS possible"), F.expr("sum(if(is_shared, surprise, 0)) AS shared"))
+    return totals.where(f"shared >= {_SHARED_LISTENING} * possible AND shared > ln(lookalikes - 1) - {math.log(doubt)}")

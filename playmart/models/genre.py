@@ -1,90 +1,79 @@
 """Predict a song's genre from the company it keeps.
 
-Every artist, playlist and listener votes for each of its songs with the genres of its other songs.
-Votes come from per-voter genre counts less the song's own label, so no pairs of songs are formed, and
-a song's own genre never counts toward its prediction. The three kinds of voter have an equal say.
+Every artist, playlist and listener votes for each of its songs with the most common genre of its other
+songs. That follows from the voter's two most common genres and the song's own label, so the work is one row
+per link however many genres there are, and a song's own genre never counts toward its prediction. The three
+kinds of voter have an equal say.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import for_each
-from playmart.errors import InputRefused
-from playmart.operators.relational import lookup, union_all
+from playmart.operators.relational import lookup, top_per_group, union_all
 from playmart.scratch import ScratchScope, materialize
 
-MAX_GENRES = 2000
-"""The models keep a column per genre, which suits a curated list but not free-form tags."""
-
 _FULL_VOTE = 10**7
 
 
-def count_genres(song: DataFrame) -> dict[int, int]:
-    """Return the number of songs of each genre id, most common first and then by id."""
-    counts = song.dropna(subset="genre_id").groupBy("genre_id").count()
-    genres = dict(counts.orderBy(F.desc("count"), "genre_id").take(MAX_GENRES + 1))
-    if len(genres) > MAX_GENRES:
-        raise InputRefused(f"songs have more than {MAX_GENRES} different genres")
-    return genres
-
-
 def predict_genres(song: DataFrame, playlist_song: DataFrame, play_history: DataFrame) -> DataFrame:
     """Return each song's ``predicted_genre_id`` and, as ``confidence``, that genre's share of the votes.
 
     A song that nobody votes for gets the other songs' most common genre, with confidence 0.
     """
-    labels, counts = song.select("song_id", "genre_id"), count_genres(song)
-    if not counts:
-        return labels.selectExpr("*", "bigint(NULL) AS predicted_genre_id", "0D AS confidence")
-    genres = sorted(counts)
+    labels = song.select("song_id", "genre_id")
     electorates = (
         song.selectExpr("artist_id AS voter", "song_id").dropna(),
         playlist_song.selectExpr("playlist_id AS voter", "song_id").distinct(),
         play_history.selectExpr("listener_id AS voter", "song_id").distinct(),
     )
     with ScratchScope() as scope:
-        parts = for_each(song.sparkSession, lambda links: _scores(links.join(labels, "song_id"), genres), electorates)
-        totals = ", ".join(f"sum(score_{index})" for index in range(len(genres)))
-        scores = union_all(parts).groupBy("song_id").agg(F.expr(f"array({totals}) AS scores"))
-        winners = scores.where("array_max(scores) > 0").select(
-            "song_id",
-            F.element_at(F.lit(genres), F.expr("int(array_position(scores, array_max(scores)))")).alias("winner"),
-            F.expr("array_max(scores) / aggregate(scores, 0L, (total, score) -> total + score) AS share"),
+        parts = for_each(song.sparkSession, lambda links: _scores(lookup(links, labels, "song_id")), electorates)
+        scores = union_all(parts).groupBy("song_id", "genre").agg(F.expr("sum(score) AS score"))
+        winners = scores.groupBy("song_id").agg(
+            F.expr("min_by(genre, struct(-score, genre)) AS winner"), F.expr("max(score) / sum(score) AS share")
         )
         predictions = labels.join(winners, "song_id", "left").select(
             *labels.columns,
-            F.coalesce("winner", _most_common_among_others(counts)).alias("predicted_genre_id"),
+            F.coalesce("winner", _most_common_among_others(labels)).alias("predicted_genre_id"),
             F.expr("coalesce(share, 0D) AS confidence"),
         )
         return scope.keep(predictions)
 
 
-def _scores(links: DataFrame, genres: Sequence[int]) -> DataFrame:
-    """Return ``score_<index>``: each genre's share of the votes that one kind of voter gives a song.
+def _scores(links: DataFrame) -> DataFrame:
+    """Return each ``genre`` that one kind of voter proposes for a song, with its share of the votes as ``score``.
 
-    The added 1 and full vote make a voter with few other songs, and a song with few voters, count for
-    less. Votes are whole numbers, so that their sums don't depend on the order of rows.
+    A vote weighs as much as its genre's share of the voter's other songs. The two added 1s make a
+    voter with few other songs, and a song with few voters, count for less. Votes are whole numbers, so that
+    their sums don't depend on the order of rows.
     """
-    links, indexes = materialize(links), range(len(genres))
-    tallies = (F.expr(f"count_if(genre_id = {genres[i]}) AS songs_{i}") for i in indexes)
-    voters = materialize(links.groupBy("voter").agg(F.expr("count(genre_id) AS labelled"), *tallies))
-
-    vote_per_song = F.expr(f"{_FULL_VOTE} div (labelled - int(genre_id IS NOT NULL) + 1)")
-    votes = (F.expr(f"sum(vote * (songs_{i} - int(genre_id <=> {genres[i]}))) AS votes_{i}") for i in indexes)
-    received = lookup(links, voters, "voter").withColumn("vote", vote_per_song).groupBy("song_id").agg(*votes)
+    links = materialize(links)
+    tallies = materialize(links.dropna().groupBy("voter", "genre_id").count())
+    leading = top_per_group(tallies, ["voter"], [F.desc("count"), "genre_id"], 2)
+    places = (
+        F.expr(f"max({column}) FILTER (WHERE place = {place}) AS {name}_{place}")
+        for place in (1, 2)
+        for column, name in (("genre_id", "genre"), ("count", "songs"))
+    )
+    voters = union_all([leading, tallies.selectExpr("voter", "count AS labelled")]).groupBy("voter")
+    ballots = lookup(links, materialize(voters.agg(F.expr("sum(labelled) AS labelled"), *places)), "voter")
 
-    all_votes = f"array({', '.join(f'votes_{i}' for i in indexes)})"
-    turnout = F.expr(f"aggregate({all_votes}, {_FULL_VOTE}L, (total, votes) -> total + votes)")
-    shares = (f"ceil(votes_{i} / turnout * {_FULL_VOTE}) AS score_{i}" for i in indexes)
-    return received.withColumn("turnout", turnout).selectExpr("song_id", *shares)
+    own_taken_out = (f"struct(int(genre_id <=> genre_{n}) - songs_{n} AS behind, genre_{n} AS genre)" for n in (1, 2))
+    favourite = "if(genre_2 IS NULL, {0}, least({0}, {1}))".format(*own_taken_out)
+    vote = f"ceil(-favourite.behind / (labelled - int(genre_id IS NOT NULL) + 1) * {_FULL_VOTE})"
+    cast = ballots.withColumn("favourite", F.expr(favourite)).where("favourite.behind < 0")
+    proposals = cast.groupBy("song_id", "favourite.genre")
+    votes = materialize(proposals.agg(F.expr(f"sum({vote}) AS votes"), F.expr("count(*) AS voters")))
+    turnouts = votes.groupBy("song_id").agg(F.expr("sum(voters) + 1 AS turnout"))
+    return lookup(votes, turnouts, "song_id").selectExpr("song_id", "genre", "ceil(votes / turnout) AS score")
 
 
-def _most_common_among_others(counts: dict[int, int]) -> Column:
+def _most_common_among_others(labels: DataFrame) -> Column:
     """Return the most common genre, as it would be without the song's own label."""
-    leader = next(iter(counts))
-    without_one = {**counts, leader: counts[leader] - 1}
-    ranking = sorted((-songs, genre) for genre, songs in without_one.items() if songs)
-    for_the_leaders_songs = ranking[0][1] if ranking else None
+    counts = labels.dropna(subset="genre_id").groupBy("genre_id").count()
+    leading = dict(counts.orderBy(F.desc("count"), "genre_id").take(2))
+    leader = next(iter(leading), None)
+    ranking = sorted((int(genre == leader) - songs, genre) for genre, songs in leading.items())
+    for_the_leaders_songs = next((genre for behind, genre in ranking if behind), None)
     return F.when(F.col("genre_id") == leader, for_the_leaders_songs).otherwise(leader).cast("bigint")

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from playmart.scratch import ScratchScope, materialize
 
-# Longer silences say no more than this one, and mostly come from devices with a wrong clock.
-_LONGEST_SILENCE = 730
-
 _FEATURES = (
-    f"ln(1 + least(days_silent, {_LONGEST_SILENCE}))",
-    f"sqrt(least(days_silent, {_LONGEST_SILENCE}))",
+    "ln(1 + silence)",
+    "sqrt(silence)",
     "ln(1 + days_active_last_30)",
     "ln(1 + days_active_last_90)",
     "ln(1 + days_active)",
@@ -22,11 +19,14 @@ _FEATURES = (
 )
 
 
-def predict_lapse(listener: DataFrame, play_history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def predict_lapse(
+    listener: DataFrame, play_history: DataFrame, first_day: date, last_day: date, longest_silence: int = 730
+) -> DataFrame:
     """Return, for each listener who played before ``first_day``, the chance of no play through ``last_day``.
 
     A logistic regression learns from the equally long period just before ``first_day``, so later plays
-    have no influence. They only fill in ``lapsed``, the outcome to judge the prediction by.
+    have no influence. They only fill in ``lapsed``, the outcome to judge the prediction by. To the model, a
+    silence of over ``longest_silence`` days is just that long, since most such come from a wrong clock.
     """
     period = last_day - first_day + timedelta(days=1)
     with ScratchScope() as scope:
@@ -37,8 +37,8 @@ def predict_lapse(listener: DataFrame, play_history: DataFrame, first_day: date,
         examples, lapses = past.selectExpr("count(*)", "count_if(lapsed)").first()
         if 0 < lapses < examples:
             learner = LogisticRegression(labelCol="label", regParam=0.001, maxIter=25, tol=1e-4)
-            model = learner.fit(_with_features(past).withColumn("label", F.col("lapsed").cast("double")))
-            scored = model.transform(_with_features(present))
+            model = learner.fit(_with_features(past, longest_silence).selectExpr("*", "double(lapsed) AS label"))
+            scored = model.transform(_with_features(present, longest_silence))
             chance = vector_to_array(F.col("probability"))[1]
         else:
             scored, chance = present, F.lit((lapses + 1) / (examples + 2))
@@ -59,5 +59,6 @@ def _observe(listener: DataFrame, active_days: DataFrame, start: date, period: t
     return habits.where("days_silent IS NOT NULL").join(sign_ups, "listener_id")
 
 
-def _with_features(observed: DataFrame) -> DataFrame:
-    return observed.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
+def _with_features(observed: DataFrame, longest_silence: int) -> DataFrame:
+    clipped = observed.withColumn("silence", F.least("days_silent", F.lit(longest_silence)))
+    return clipped.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))

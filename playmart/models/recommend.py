@@ -17,17 +17,20 @@ from playmart.operators.relational import explode_range, last_per_key, top_per_g
 from playmart.scratch import ScratchScope, materialize
 
 CIRCLES = 128
-"""The number of circles, which also bounds every table that is broadcast here."""
+"""The default number of circles. Their number also bounds every table that is broadcast here."""
 
 PRIOR_STRENGTH = 10
 """Every circle and song counts as if it also had this many average listeners or plays."""
 
 
-def recommend_songs(play_history: DataFrame, before: date, k: int = 10, refinements: int = 1) -> DataFrame:
+def recommend_songs(
+    play_history: DataFrame, before: date, k: int = 10, refinements: int = 1, circles: int = CIRCLES
+) -> DataFrame:
     """Return ``k`` songs for each listener that they haven't played, learning from plays ``before`` a day.
 
     ``score`` estimates the share of the listener's circle that plays the song. There are fewer than
-    ``k`` rows only for a listener who has played nearly everything.
+    ``k`` rows only for a listener who has played nearly everything. More ``circles`` tell finer tastes
+    apart, which suits a larger audience; every listener and song takes part however many there are.
     """
     training = play_history.where(F.col("play_date") < before)
     with ScratchScope() as scope:
@@ -45,7 +48,7 @@ def recommend_songs(play_history: DataFrame, before: date, k: int = 10, refineme
         songs = songs.withColumn("popularity", F.col("audience") / population)
         listeners = listeners.withColumn("play_share", F.col("own_plays") / all_plays)
 
-        seeds = songs.orderBy(F.desc("audience"), "song_id").limit(CIRCLES)
+        seeds = songs.orderBy(F.desc("audience"), "song_id").limit(circles)
         seeds = seeds.selectExpr("song_id", "song_id AS circle", "-ln(popularity) AS pull")
         members = _join_circles(heard, F.broadcast(seeds))
         for _ in range(refinements):

@@ -1,28 +1,40 @@
 """Divide listeners into segments by the mix of genres that they play."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.functions.random import DEFAULT_SEED
-from playmart.models.genre import count_genres
+from playmart.operators.ordering import number_rows
+from playmart.operators.relational import lookup
 from playmart.scratch import ScratchScope, materialize
 
 
 def taste_segments(play_history: DataFrame, song: DataFrame, segments: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
     """Return each listener's ``play_count`` and ``segment``, by k-means on their shares of plays per genre.
 
-    "No genre" counts as a genre of its own.
+    "No genre" counts as a genre of its own. Tastes are sparse vectors, so there may be any number of genres.
     """
-    genres = [*sorted(count_genres(song)), "NULL"]
-    shares = ", ".join(f"sum(if(genre_id <=> {genre}, count, 0)) / sum(count)" for genre in genres)
-    counts = play_history.join(song, "song_id").groupBy("listener_id", "genre_id").count()
-    mixes = counts.groupBy("listener_id").agg(F.expr("sum(count) AS play_count"), F.expr(f"array({shares}) AS shares"))
     with ScratchScope() as scope:
-        tastes = materialize(mixes)
+        axes = number_rows(song.select("genre_id").dropna().distinct(), ["genre_id"], "axis")
+        song_axes = lookup(song, axes, "genre_id", "left").selectExpr("song_id", "coalesce(axis, 0) AS axis")
+        counts = lookup(play_history, song_axes, "song_id").groupBy("listener_id", "axis").count()
+        mixes = counts.groupBy("listener_id").agg(
+            F.expr("sum(count) AS play_count"), F.expr("sort_array(collect_list(struct(axis, count))) AS mix")
+        )
+        shares = F.expr("transform(mix.count, plays -> plays / play_count)")
+        taste = _sparse_vector(axes.count() + 1, F.col("mix.axis"), shares)
+        tastes = materialize(mixes.select("listener_id", "play_count", taste.alias("features")))
         if tastes.isEmpty():
             return scope.keep(tastes.selectExpr("listener_id", "play_count", "0 AS segment"))
-        points = tastes.withColumn("features", array_to_vector(F.col("shares")))
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
-        return scope.keep(model.transform(points).select("listener_id", "play_count", "segment"))
+        model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(tastes)
+        return scope.keep(model.transform(tastes).select("listener_id", "play_count", "segment"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector in the JVM, but it reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    spelled_out = F.struct(F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector"))
+    return F.from_json(F.to_json(spelled_out), StructType().add("vector", VectorUDT()))["vector"]

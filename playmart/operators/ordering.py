@@ -90,6 +90,15 @@ class OrderedGroups:
             rows = carried.withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0))).drop("_carry")
         return replace(self, _rows=rows)
 
+    def with_running_xor(self, name: str, value: Column) -> Self:
+        """Add the exclusive or of ``value`` over the group's events up to and including this one."""
+        window = Window.partitionBy(*self._part).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
+        rows = self._rows.withColumn(name, F.bit_xor(value).over(window))
+        if self._is_sliced:
+            carried = self._carry(rows, F.bit_xor(value), F.bit_xor("_carry"), F.asc)
+            rows = carried.withColumn(name, F.expr(f"{name} ^ coalesce(_carry, 0)")).drop("_carry")
+        return replace(self, _rows=rows)
+
     @property
     def _is_sliced(self) -> bool:
         return _SLICE in self._rows.columns

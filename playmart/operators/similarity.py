@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.relational import spread, top_per_group
+from playmart.operators.ordering import OrderedGroups
+from playmart.operators.relational import lookup, spread, top_per_group
 from playmart.operators.salting import every_salt, one_salt
 from playmart.scratch import materialize
 
 SMALL_GROUP = 256
 """Members of a group up to this size are counted against each other, a bounded cost per membership."""
 
+_ROWS_SORTED_TOGETHER = 20_000
+
 
 def most_similar(
     memberships: DataFrame, item: str, group: str, k: int, min_shared: int = 2, small_group: int = SMALL_GROUP
@@ -17,29 +20,40 @@ def most_similar(
     """Return each item's ``k`` most similar items among those it shares ``min_shared`` groups with.
 
     The columns are ``item``, ``place``, ``other``, ``shared`` and ``similarity``; ties go to the lower
-    item. Every group counts, however large. Large groups are not paired up: they only nominate the
-    few partners that could reach a top ``k`` (see ``_nominees``), and are then counted exactly.
+    item. Every group counts, however large. Large groups are not paired up. A few likely partners per
+    member give each item a provisional top ``k``; then only the partners that could still enter it are
+    nominated (see ``_nominees``). All of these are counted exactly.
     """
     links = materialize(memberships.selectExpr(f"{item} AS item", f"{group} AS grp").distinct())
     degrees = materialize(links.groupBy("item").agg(F.expr("count(*) AS degree")).where(f"degree >= {min_shared}"))
     links = links.join(degrees, "item")
     large = materialize(links.groupBy("grp").agg(F.expr("count(*) AS size")).where(f"size > {small_group}"))
 
+    def scored(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.where(f"shared >= {min_shared}")
+            .join(degrees.selectExpr("item AS a", "degree AS degree_a"), "a")
+            .join(degrees.selectExpr("item AS b", "degree AS degree_b"), "b")
+            .withColumn("similarity", F.expr("shared / (degree_a + degree_b - shared)"))
+            .selectExpr("stack(2, a, b, b, a) AS (item, other)", "shared", "similarity")
+        )
+
+    def best(partners: DataFrame) -> DataFrame:
+        return top_per_group(partners, ["item"], [F.desc("similarity"), "other"], k)
+
     pairs = _shared_small_groups(links.join(large, "grp", "left_anti"))
-    if not large.isEmpty():
-        in_large = materialize(_with_larger_groups(links.join(large, "grp")))
-        nominees = _nominees(in_large, k, min_shared, max(small_group, 1)).selectExpr("a", "b", "0L AS shared")
-        pairs = materialize(_total(pairs.union(nominees)))
-        pairs = _total(pairs.union(_shared_large_groups(pairs, in_large)))
-
-    scored = (
-        pairs.where(f"shared >= {min_shared}")
-        .join(degrees.selectExpr("item AS a", "degree AS degree_a"), "a")
-        .join(degrees.selectExpr("item AS b", "degree AS degree_b"), "b")
-        .withColumn("similarity", F.expr("shared / (degree_a + degree_b - shared)"))
-        .selectExpr("stack(2, a, b, b, a) AS (item, other)", "shared", "similarity")
-    )
-    return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], k)
+    if large.isEmpty():
+        return best(scored(pairs))
+
+    in_large = materialize(_with_larger_groups(materialize(links.join(large, "grp"))))
+    able = in_large.where(f"reach >= {min_shared}")
+    pairs = materialize(_total(pairs.union(_likely_partners(able, k).selectExpr("a", "b", "0L AS shared"))))
+    provisional = materialize(best(scored(_total(pairs.union(_shared_large_groups(pairs, in_large))))))
+
+    bars = provisional.where(f"place = {k}").selectExpr("item", "similarity AS bar", "other AS bar_holder")
+    nominees = _nominees(able, bars, k, min_shared, max(small_group, 1))
+    further = materialize(nominees.distinct().join(pairs, ["a", "b"], "left_anti"))
+    return best(provisional.drop("place").union(scored(_total(_shared_large_groups(further, in_large)))))
 
 
 def _total(pairs: DataFrame) -> DataFrame:
@@ -56,27 +70,54 @@ def _shared_small_groups(links: DataFrame) -> DataFrame:
 def _with_larger_groups(links: DataFrame) -> DataFrame:
     """Describe, for each membership, the item's groups from this one up to its largest.
 
-    ``reach`` counts them and ``signature`` is a 128-bit fingerprint of the set.
+    ``reach`` counts them, and ``signature_0`` and ``signature_1`` are a fingerprint of the set. Each group also
+    flips one bit of ``sketch_0`` and ``sketch_1``, so two sketches differ in no more bits than their sets do.
     """
-    larger = Window.partitionBy("item").orderBy(F.desc("size"), "grp")
-    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "grp")).over(larger).alias(half) for half in ("hi", "lo")))
-    return links.withColumns({"reach": F.row_number().over(larger), "signature": signature})
+    links = links.withColumns({"behind": -F.col("size"), "bit": F.expr("pmod(hash(grp), 128)")})
+    larger = OrderedGroups.of(links, ["item"], ["behind", "grp"], keep_copies=True).with_position("reach")
+    for half in (0, 1):
+        larger = larger.with_running_xor(f"signature_{half}", F.xxhash64(F.lit(half), "grp"))
+        larger = larger.with_running_xor(f"sketch_{half}", F.expr(f"shiftleft(bigint(bit div 64 = {half}), bit % 64)"))
+    return larger.rows().drop("behind", "bit")
 
 
-def _nominees(in_large: DataFrame, k: int, min_shared: int, rows_per_salt: int) -> DataFrame:
-    """Return pairs that include every top-``k`` pair sharing only large groups.
+def _likely_partners(able: DataFrame, k: int) -> DataFrame:
+    """Pair each member of a group with about ``k`` others that have much the same sketch.
 
-    Look at such a pair from the smallest group it shares. Both items must have ``min_shared`` groups
-    from there up, so an item's largest group nominates nothing. And partners with the same larger
-    groups have these equally in common with any item, so only those of lowest degree can win: ``k``
-    of them, and one more in case the item itself is among them.
+    Each group sorts its members from another bit of the sketch on, so each finds other partners.
     """
-    able = in_large.where(f"reach >= {min_shared}")
-    delegates = top_per_group(able, ["grp", "signature"], ["degree", "item"], k + 1)
-    seekers = spread(able.select("grp", "item", one_salt("size", "item", rows_per_salt)), "grp", "salt")
-    offers = delegates.select("grp", F.col("item").alias("other"), every_salt("size", rows_per_salt))
-    met = seekers.join(offers, ["grp", "salt"]).where("item != other")
-    return met.selectExpr("least(item, other) AS a", "greatest(item, other) AS b")
+    turn = "pmod(hash(grp, size), 63) + 1"
+    turned = F.expr(f"shiftleft(sketch_0 ^ sketch_1, {turn}) | shiftrightunsigned(sketch_0 ^ sketch_1, 64 - ({turn}))")
+    in_order = Window.partitionBy("grp", "salt").orderBy(turned, "degree", "item")
+    following = F.array(*(F.lead("item", ahead + 1).over(in_order) for ahead in range((k + 1) // 2)))
+    members = able.select("*", one_salt("size", "item", _ROWS_SORTED_TOGETHER)).withColumn("following", following)
+    return _unordered(members.select("item", F.explode(F.array_compact("following")).alias("other")))
+
+
+def _nominees(able: DataFrame, bars: DataFrame, k: int, min_shared: int, rows_per_salt: int) -> DataFrame:
+    """Return pairs that include every pair that shares only large groups and beats an item's ``bar``.
+
+    Look at such a pair from the smallest group it shares. Both items must have ``min_shared`` groups from
+    there up, and enough of them to reach the bar, so an item's largest groups nominate nothing. Partners with
+    the same larger groups have these equally in common with any item, so only those of lowest degree can win:
+    ``k`` of them, and one more in case the item itself is among them. The sketches then bound what each
+    remaining pair shares, within the join, so that a pair which falls short never becomes a row.
+    """
+    hopeful = lookup(able, bars, "item", "left").fillna({"bar": 0.0}).where("reach / degree >= bar")
+    seekers = spread(hopeful.select("*", one_salt("size", "item", rows_per_salt)), "grp", "salt")
+    delegates = top_per_group(able, ["grp", "signature_0", "signature_1"], ["degree", "item"], k + 1)
+    theirs = (F.col(name).alias(f"their_{name}") for name in ("degree", "reach", "sketch_0", "sketch_1"))
+    offers = delegates.select("grp", F.col("item").alias("other"), *theirs, every_salt("size", rows_per_salt))
+
+    differing = "bit_count(sketch_0 ^ their_sketch_0) + bit_count(sketch_1 ^ their_sketch_1)"
+    shared = f"least(reach, their_reach, (reach + their_reach - ({differing})) div 2)"
+    at_best = f"{shared} / (degree + their_degree - {shared})"
+    could_win = f"{at_best} >= bar AND ({at_best} > bar OR other < bar_holder) AND {shared} >= {min_shared}"
+    return _unordered(seekers.join(offers, ["grp", "salt"]).where(f"{could_win} AND item != other"))
+
+
+def _unordered(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("least(item, other) AS a", "greatest(item, other) AS b")
 
 
 def _shared_large_groups(pairs: DataFrame, in_large: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 import random
-from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from playmart.operators import similarity
 from playmart.operators.graph import connected_components, walk_centrality
-from playmart.operators.similarity import most_similar
 from tests.support import frame, rows_of
 
 
@@ -46,24 +45,47 @@ def test_a_walk_that_could_not_converge_is_rejected(spark, options):
         walk_centrality(frame(spark, "i bigint, g bigint", []), "i", "g", **options)
 
 
-@pytest.mark.parametrize("small_group", [1000, 8, 0], ids=["all small", "mixed", "all large"])
-def test_most_similar_matches_brute_force_whichever_groups_count_as_large(spark, small_group):
+def most_similar_by_brute_force(links, k):
+    member = np.zeros(np.max(links, axis=0) + 1)
+    member[tuple(zip(*links))] = 1
+    shared, degrees = member @ member.T, member.sum(axis=1)
+    scores = shared / np.maximum(degrees[:, None] + degrees - shared, 1) * (shared >= 2)
+    np.fill_diagonal(scores, 0)
+    return [
+        (item, place, other, shared[item, other], row[other])
+        for item, row in enumerate(scores)
+        for place, other in enumerate(np.argsort(-row, kind="stable")[:k], start=1)
+        if row[other]
+    ]
+
+
+def found_similar(spark, links, k, **options):
+    found = similarity.most_similar(frame(spark, "i bigint, g bigint", links), "i", "g", k, **options)
+    return rows_of(found, "item", "place", "other", "shared", "similarity")
+
+
+@pytest.mark.parametrize(
+    ("small_group", "either_ordering"),
+    [(1000, "windows"), (8, "windows"), (0, "windows"), (8, "slices")],
+    ids=["all small", "mixed", "all large", "hit songs"],
+    indirect=["either_ordering"],
+)
+def test_most_similar_matches_brute_force_whichever_groups_count_as_large(spark, small_group, either_ordering):
     chance = random.Random(4)
     sizes = [90, 88, 70, 30, 30, *(chance.randint(1, 8) for _ in range(40))]
     links = [(item, group) for group, size in enumerate(sizes) for item in chance.sample(range(90), size)]
-    groups = defaultdict(set)
-    for item, group in links:
-        groups[item].add(group)
-
-    expected = []
-    for item, own in sorted(groups.items()):
-        partners = [
-            (other, len(own & theirs), len(own & theirs) / len(own | theirs))
-            for other, theirs in groups.items()
-            if other != item and len(own & theirs) >= 2
-        ]
-        best = sorted(partners, key=lambda partner: (-partner[2], partner[0]))[:3]
-        expected += [(item, place, *partner) for place, partner in enumerate(best, start=1)]
-
-    found = most_similar(frame(spark, "i bigint, g bigint", links + links[:9]), "i", "g", 3, small_group=small_group)
-    assert rows_of(found, "item", "place", "other", "shared", "similarity") == expected
+    assert found_similar(spark, links + links[:9], 3, small_group=small_group) == most_similar_by_brute_force(links, 3)
+
+
+def test_long_overlapping_groups_make_few_candidates(spark, monkeypatch):
+    chance, candidates, unordered = random.Random(5), [], similarity._unordered
+
+    def counting(pairs):
+        candidates.append(pairs.count())
+        return unordered(pairs)
+
+    monkeypatch.setattr(similarity, "_unordered", counting)
+    links = [(item, group) for group in range(20) for item in chance.sample(range(2000), 1000)]
+    assert found_similar(spark, links, 5) == most_similar_by_brute_force(links, 5)
+    # The groups hold ten million pairs.
+    assert sum(candidates) < 300_000

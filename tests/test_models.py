@@ -1,5 +1,7 @@
 """Estimates and models, judged by their accuracy. Names and emails are made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -208,3 +210,43 @@ def test_duplicates_are_found_despite_typos_and_strangers_are_left_apart(spark):
         (9, 9, 2, "same_email"),
         (10, 9, 2, "same_email"),
     ]
+
+
+@pytest.mark.parametrize("strangers", [100, 10_000])
+def test_people_are_found_whatever_the_number_of_their_accounts_and_of_strangers(spark, strangers):
+    chance = random.Random(6)
+
+    def word():
+        return "".join(chance.choices("abcdefghijklmnop", k=8))
+
+    people = {
+        1: [("Maren Holloway", "maren@x.example")] * 5,
+        10: [("Tobias Quill", "tobias.quill@x.example")] * 50,
+        70: [("Ines Varga", "john@a.example"), ("Nadia Brandt", "john@a.example")],
+        80: [("Oskar Lindqvist", "first@x.example"), ("Oskar Lindkvist", "second@y.example")],
+        90: [("Ann Common", f"pocketful@host{n}.example") for n in range(6)],
+    }
+    accounts = {first + n: (first, *profile) for first, own in people.items() for n, profile in enumerate(own)}
+    emails = ["none@x.example", "john@{}.example", *["{}@x.example"] * 8]
+    crowd = [(f"{word()} {word()}" if n % 7 else "Ann Common", emails[n % 10]) for n in range(strangers)]
+    listeners = [(listener, name, email, AS_OF) for listener, (_, name, email) in accounts.items()]
+    listeners += [(1000 + n, name, email.format(word()), AS_OF) for n, (name, email) in enumerate(crowd)]
+    # This pair's favourites differ. Only the songs that each played once are the same.
+    plays = [(listener, song, AS_OF) for listener in (80, 81) for song in range(500, 510)]
+    plays += [(80 + song % 2, song, when) for song in range(800, 804) for when in (MONTH_BEFORE, AS_OF)]
+    plays += [(1000 + n, song, AS_OF) for n in range(strangers) for song in [0, *chance.sample(range(1, 2000), 12)]]
+
+    tables = inputs(spark, listener=listeners, play_history=plays)
+    found = duplicate_accounts(tables["listener"], tables["listener_edits"], tables["play_history"])
+    assert dict(rows_of(found, "listener_id", "person_id")) == {listener: row[0] for listener, row in accounts.items()}
+
+
+def test_there_may_be_thousands_of_genres(spark):
+    songs = [(song, None, song // 3, 2**40 + song // 3) for song in range(15_000)]
+    plays = [(listener, listener % 8 * 3 + n, AS_OF) for listener in range(400) for n in range(3)]
+    plays += [(listener, 37 * listener + 30, AS_OF) for listener in range(400)]
+    tables = inputs(spark, song=songs, play_history=plays)
+    predicted = predict_genres(tables["song"], tables["playlist_song"], tables["play_history"])
+    assert predicted.where("predicted_genre_id = genre_id").count() >= 0.95 * len(songs)
+    segments = rows_of(taste_segments(tables["play_history"], tables["song"]), "listener_id", "segment")
+    assert len({(listener % 8, segment) for listener, segment in segments}) == len(set(dict(segments).values())) == 8
