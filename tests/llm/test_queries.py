@@ -31,7 +31,10 @@ def sql(sample):
 
 @pytest.mark.parametrize(
     ("query", "stated"),
-    [(queries.archived_pages, queries_sql.ARCHIVED_PAGES), (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS)],
+    [
+        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
+        (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
+    ],
     ids=["archives", "embeddings"],
 )
 def test_results_match_their_sql(spark, sample, sql, query, stated):
@@ -59,7 +62,8 @@ def test_the_documents_that_quote_the_benchmark_are_flagged(spark, sample, sql):
     plain = "regexp_replace(lower(text), '[^\\pL\\pN]+', ' ', 'g').trim() as plain"
     quoting = f"from (select doc_id, {plain} from documents) d, (select {plain} from benchmark) b"
     expected = sql(f"select distinct doc_id {quoting} where contains(d.plain, b.plain) order by all")
-    assert expected and rows_of(queries.contaminated_documents(spark, sample).where("contaminated"), "doc_id") == expected
+    flagged = queries.contaminated_documents(spark, sample).where("contaminated")
+    assert expected and rows_of(flagged, "doc_id") == expected
 
 
 def test_listed_urls_get_the_verdict_of_their_longest_rule(spark, sample, sql):
