@@ -24,6 +24,10 @@ class Folder:
         """Return whether the folder has an entry of this name."""
         return self._files.exists(self._new_path(self._path, name))
 
+    def size(self) -> int:
+        """Return the bytes in the folder and all below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """Return the contents of a small file."""
         stream = self._files.open(self._new_path(self._path, name))

@@ -1,7 +1,6 @@
 """Date and time expressions. None of them depends on the session's time zone."""
 
 import calendar
-from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -44,12 +43,6 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def is_one_of(column: str, days: Collection[date]) -> Column:
-    """Return whether a date is among ``days``. For long lists this is far quicker to build than ``isin``."""
-    literals = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{column} IN ({literals})" if days else "false")
-
-
 def key_of_date(day: date) -> int:
     """Return a Python date as the integer ``yyyyMMdd``."""
     return key_of_month(day) * 100 + day.day

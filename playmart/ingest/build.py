@@ -9,7 +9,7 @@ from playmart.concurrency import run_together
 from playmart.operators.relational import union_all
 from playmart.sources.extracts import open_tables
 from playmart.sources.keys import KeyPolicy
-from playmart.sources.model import SOURCE_TABLES
+from playmart.sources.model import SOURCE_TABLES, applied_edits
 from playmart.sources.store import Snapshot, TableStore
 from playmart.sources.table import Table, Tables
 
@@ -21,7 +21,7 @@ def build_source(
     tables: Sequence[Table] = SOURCE_TABLES,
     keys: KeyPolicy = KeyPolicy.REFUSE,
 ) -> Snapshot:
-    """Copy the extracts into the store at ``source``, in place of any earlier tables.
+    """Copy the extracts into the store at ``source``, in place of any earlier tables and their edits.
 
     Raises:
         InputRefused: An extract has a missing or mistyped column, or an unsound primary key. The
@@ -34,6 +34,8 @@ def build_source(
         def copy(table: Table) -> None:
             change.create(table)
             change.append(table.name, keys.admit(extracts[table.name], table))
+            if (notes := applied_edits(table).name) in change:
+                change.clear(notes)
 
         check = partial(keys.check, extracts, tables)
         run_together(spark, check, *(partial(copy, table) for table in tables))

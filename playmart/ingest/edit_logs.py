@@ -3,28 +3,33 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.concurrency import for_each
+from playmart.concurrency import for_each, run_together
 from playmart.ingest.play_feed import extended_history
 from playmart.operators.changes import apply_change_log
+from playmart.operators.relational import last_per_key
+from playmart.scratch import ScratchScope, materialize
 from playmart.sources import model
 from playmart.sources.extracts import open_tables
 from playmart.sources.mixed import rows_for
-from playmart.sources.model import ARTIST, EDIT_ORDER, GENRE, LISTENER, PLAYLIST, PLAYLIST_SONG, SONG
-from playmart.sources.store import Snapshot, TableStore
+from playmart.sources.model import ARTIST, CATALOG_EDITS, EDIT_ORDER, GENRE, LISTENER, PLAYLIST, PLAYLIST_SONG, SONG
+from playmart.sources.store import Change, Snapshot, TableStore
 from playmart.sources.table import Table, Tables
 from playmart.sources.views import Views
 
 EDITED_TABLES = (GENRE, ARTIST, SONG, LISTENER, PLAYLIST, PLAYLIST_SONG)
 
 
+def log_of(table: Table) -> Table:
+    """Return the log that holds a source table's edits."""
+    return {LISTENER.name: model.LISTENER_EDITS, PLAYLIST_SONG.name: model.ENTRY_EDITS}.get(table.name, CATALOG_EDITS)
+
+
 def edits_of(table: Table, logs: Tables) -> DataFrame:
     """Return the edits of one source table, in that table's own columns."""
-    if table is LISTENER:
-        return logs["listener_edits"]
-    if table is PLAYLIST_SONG:
-        return logs["entry_edits"]
-    return rows_for(logs["catalog_edits"], table, *EDIT_ORDER, "is_delete")
+    log = log_of(table)
+    return rows_for(logs[log.name], table, *EDIT_ORDER, "is_delete") if log is CATALOG_EDITS else logs[log.name]
 
 
 def edited(table: Table, source: Tables, logs: Tables) -> DataFrame:
@@ -35,14 +40,44 @@ def edited(table: Table, source: Tables, logs: Tables) -> DataFrame:
 def apply_edit_logs(
     spark: SparkSession, logs: str | Tables, source: str, tables: Sequence[Table] = EDITED_TABLES
 ) -> Snapshot:
-    """Apply the logs to the store at ``source``. Readers see the old state until all tables are done."""
+    """Apply the logs to the store at ``source``. Readers see the old state until all tables are done.
+
+    The store notes which edit decided each key, deletes included, and an older one that arrives in a later
+    run has no effect. So a log may be applied in parts, in any order and any number of times.
+    """
     logs = open_tables(spark, logs)
     store = TableStore(spark, source)
-    with store.change() as change:
-        for_each(spark, lambda table: change.replace(table.name, edited(table, change, logs)), tables)
+    with ScratchScope(), store.change() as change:
+
+        def apply(table: Table) -> None:
+            write_edits(change, table, materialize(still_deciding(change, table, edits_of(table, logs))))
+
+        for_each(spark, apply, tables)
     return store.snapshot()
 
 
+def still_deciding(source: Tables, table: Table, edits: DataFrame) -> DataFrame:
+    """Return the last of ``edits`` for each key of ``table``, unless the source has already had a later one."""
+    last = last_per_key(edits.dropna(subset=list(table.key)), table.key, EDIT_ORDER)
+    if (notes := model.applied_edits(table).name) not in source:
+        return last
+    applied = source[notes].select(*table.key, F.struct(*EDIT_ORDER).alias("applied"))
+    is_due = F.isnull("applied") | (F.struct(*EDIT_ORDER) >= F.col("applied"))
+    return last.join(applied, list(table.key), "left").where(is_due).select(*last.columns)
+
+
+def write_edits(source: Change, table: Table, deciding: DataFrame) -> None:
+    """Store a table as its ``deciding`` edits leave it, and note that they were applied."""
+    notes = model.applied_edits(table)
+    source.ensure(notes)
+    rows = apply_change_log(source[table.name], deciding, table.key, EDIT_ORDER)
+    run_together(
+        source.spark,
+        lambda: source.replace(table.name, rows),
+        lambda: source.upsert(notes.name, deciding.select(*table.key), deciding),
+    )
+
+
 def current_source(inputs: Tables) -> Tables:
     """Return the seven source tables as of the end of the logs and the play feed, as views over ``inputs``.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
+from playmart.errors import InputRefused
 from playmart.operators.constraints import has_null
 from playmart.operators.relational import absent_from, flag_matches, union_all, unseen_rows
-from playmart.operators.temporal import months_of
+from playmart.operators.skipping import days_of
 from playmart.scratch import ScratchScope, materialize
 from playmart.sources.model import PLAY, PLAY_FEED
 from playmart.sources.store import Change, TableStore
@@ -66,6 +67,8 @@ def retry_quarantine(spark: SparkSession, source: str) -> DataFrame:
     Only the events that still can't be used stay in quarantine. Returns the same as ``ingest_plays``.
     """
     with TableStore(spark, source).change() as change:
+        if "play_history" not in change:
+            raise InputRefused(f"{source} holds no source tables; for a warehouse, use retry_fact_quarantine")
         change.ensure(FEED_QUARANTINE)
         held = change[FEED_QUARANTINE.name].drop("verdict")
         return _ingest(change, held, lambda rejected: change.replace(FEED_QUARANTINE.name, rejected))
@@ -76,7 +79,7 @@ def _ingest(change: Change, feed: DataFrame, quarantine: Callable[[DataFrame], N
         events = materialize(screen_events(feed, change["listener"], change["song"]))
         events = events.selectExpr("*", "date(received_at) AS received_date")
         usable = events.where("verdict IS NULL")
-        history = change.read_months("play_history", months_of(usable, "play_date"))
+        history = change.read_days("play_history", days_of(usable, "play_date"))
         unstored = materialize(absent_from(usable.groupBy(*PLAY, "received_date").count(), history, PLAY))
         accepted = unstored.groupBy(*PLAY).agg(F.min("received_date").alias("received_date"))
         summary, *_ = run_together(

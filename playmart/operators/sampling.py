@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from playmart.functions.random import DRAW_LIMIT, seeded_draw
 from playmart.operators.ordering import OrderedGroups, number_rows
 from playmart.operators.relational import lookup, spread
-from playmart.scratch import materialize
+from playmart.scratch import in_own_scope, materialize
 
 ROWS_PER_SCAN_TASK = 1_000_000
 """Smaller tables are read by fewer tasks than there are cores, and are spread out for the hashing."""
 
 
+@in_own_scope
 def sample_per_group(
     rows: DataFrame, key: Sequence[str], group: str, quota: Column, seed: int, margin: float = 4.0
 ) -> DataFrame:
@@ -46,6 +47,7 @@ def sample_per_group(
     return ordered.with_position("draw_no").rows().where("draw_no <= _quota").select(*rows.columns, "draw_no")
 
 
+@in_own_scope
 def assign_random_member(
     rows: DataFrame, key: str, members: DataFrame, member_key: str, number: str, seed: int
 ) -> DataFrame:

@@ -8,8 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, _current_scope.get())
 
 
+def in_own_scope[**Arguments](job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make ``job`` return its result as a written table, and remove all others that it wrote on the way."""
+
+    @wraps(job)
+    def scoped(*args: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        with ScratchScope() as scope:
+            return scope.keep(job(*args, **options))
+
+    return scoped
+
+
 def _write(rows: DataFrame, scope: "ScratchScope | None") -> DataFrame:
     spark = rows.sparkSession
     path = new_location(spark, "stage")

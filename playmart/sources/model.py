@@ -55,6 +55,9 @@ PLAY_HISTORY = Table(
 
 SOURCE_TABLES = (GENRE, ARTIST, SONG, LISTENER, PLAYLIST, PLAYLIST_SONG, PLAY_HISTORY)
 
+GENERATIONS = ((GENRE, ARTIST, LISTENER), (SONG, PLAYLIST), (PLAYLIST_SONG, PLAY_HISTORY))
+"""Tables of one generation don't depend on each other, and their parents are all in earlier ones."""
+
 PLAY = list(PLAY_HISTORY.key)
 """What identifies a play: this listener heard this song on this day, once or more."""
 
@@ -67,6 +70,7 @@ EDIT_ORDER = ("edited_at", "edit_id")
 LISTENER_EDITS = Table("listener_edits", {**_EDIT, **LISTENER.columns})
 CATALOG_EDITS = Table("catalog_edits", {**_EDIT, "entity": "string", **_ANY_ID, "entity_name": "string"})
 ENTRY_EDITS = Table("entry_edits", {**_EDIT, **PLAYLIST_SONG.columns})
+EDIT_LOGS = (LISTENER_EDITS, CATALOG_EDITS, ENTRY_EDITS)
 
 PLAY_FEED = Table(
     "play_feed",
@@ -91,6 +95,13 @@ IMPORT_ROWS = Table(
     key=("row_id",),
 )
 
-INPUT_TABLES = {
-    table.name: table for table in (*SOURCE_TABLES, LISTENER_EDITS, CATALOG_EDITS, ENTRY_EDITS, PLAY_FEED, IMPORT_ROWS)
-}
+# Free trials are kept apart from the source: no load, edit log or metric covers them.
+TRIAL_TABLES = (Table("trial_listener", LISTENER.columns, LISTENER.key), Table("trial_plays", PLAY_HISTORY.columns))
+
+INPUT_TABLES = {table.name: table for table in (*SOURCE_TABLES, *EDIT_LOGS, PLAY_FEED, IMPORT_ROWS, *TRIAL_TABLES)}
+
+
+def applied_edits(table: Table) -> Table:
+    """Declare the table in which a source store notes the edit that decided each key of ``table``."""
+    kinds = {**table.columns, **_EDIT}
+    return Table(f"{table.name}_applied_edits", {name: kinds[name] for name in table.key + EDIT_ORDER})

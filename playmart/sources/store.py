@@ -17,18 +17,20 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.files import Folder
 from playmart.functions.dates import month_key
+from playmart.operators.skipping import near_days
 from playmart.sources.table import MONTH_KEY, Table
 
 log = logging.getLogger(__name__)
 
-MAX_PENDING_UPSERTS = 32
+MAX_WRITES = 12
+"""A table that is written to again and again is kept in at most this many separate writes."""
 
 
 @dataclass
@@ -37,17 +39,23 @@ class _Entry:
 
     columns: dict[str, str]
     dated_by: str | None
+    sorted_by: str | None = None
     folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     key_folders: list[str] = field(default_factory=list)
 
     @property
     def table(self) -> Table:
-        return Table("rows", self.columns, dated_by=self.dated_by)
+        return Table("rows", self.columns, dated_by=self.dated_by, sorted_by=self.sorted_by)
 
     @property
     def key_table(self) -> Table:
-        return Table("keys", {name: self.columns[name] for name in self.key})
+        order = self.table.order if self.table.order in self.key else None
+        return Table("keys", {name: self.columns[name] for name in self.key}, sorted_by=order)
+
+    def holding(self, folders: list[str]) -> "_Entry":
+        """Return the same table with just these folders."""
+        return replace(self, folders=folders, key=[], key_folders=[])
 
 
 def _manifest_name(version: int) -> str:
@@ -58,6 +66,14 @@ def _month_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _position_of(folder: str) -> int:
+    return int(folder.removeprefix("write=").partition("_")[0])
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """One published state of a store. It stays readable however the store changes later.
 
@@ -70,7 +86,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = root
         self.version = version
-        self.marks: dict[str, int] = manifest.get("marks", {})
+        self.marks: dict[str, int | str] = manifest.get("marks", {})
         self._entries = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
@@ -95,6 +111,10 @@ class Snapshot(Mapping[str, DataFrame]):
         """Return whether a table exists and has been written to since it was created."""
         return name in self and bool(self._entries[name].folders)
 
+    def is_monthly(self, name: str) -> bool:
+        """Return whether a table is partitioned by month."""
+        return self._entries[name].table.monthly
+
     def months(self, name: str) -> set[int]:
         """Return the months (``yyyyMM``) in which a monthly table has rows."""
         return set(map(_month_of, self._entries[name].folders))
@@ -103,13 +123,27 @@ class Snapshot(Mapping[str, DataFrame]):
         """Read some months of a monthly table, without even listing the others' files."""
         return self._read(name, [folder for folder in self._entries[name].folders if _month_of(folder) in months])
 
+    def read_days(self, name: str, days: Collection[int]) -> DataFrame:
+        """Read at least some days (``yyyyMMdd``) of a monthly table, and skip most of the rest of their months."""
+        months, order = self.read_months(name, {day // 100 for day in days}), self._entries[name].table.order
+        return near_days(months, order, days) if order else months
+
+    def with_month_key(self, name: str) -> DataFrame:
+        """Read a monthly table with its ``month_key``, a filter on which leaves other months' folders unopened."""
+        entry = self._entries[name]
+        if MONTH_KEY in entry.columns:
+            return self[name]
+        if not entry.folders:
+            return self[name].withColumn(MONTH_KEY, month_key(entry.dated_by))
+        return self._read(name, entry.folders, MONTH_KEY)
+
     def read_unshared(self, name: str, other: "Snapshot") -> DataFrame:
         """Read the part of a table in which it can differ from ``other``, another state of the store."""
         own, theirs = self._entries[name], other._entries[name]
         shared = set(theirs.folders) if own.key_folders == theirs.key_folders else set()
         return self._read(name, [folder for folder in own.folders if folder not in shared])
 
-    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def _read(self, name: str, folders: Sequence[str], *extra: str) -> DataFrame:
         entry = self._entries[name]
         if not folders:
             return entry.table.empty(self.spark)
@@ -119,7 +153,7 @@ class Snapshot(Mapping[str, DataFrame]):
             older = "int(split_part(rows.write, '_', 1)) < int(split_part(keys.write, '_', 1))"
             keys = self._scan(name, entry.key_table, entry.key_folders).alias("keys")
             rows = rows.alias("rows").join(keys, F.expr(f"{same_key} AND {older}"), "left_anti")
-        return rows.selectExpr(*entry.columns)
+        return rows.selectExpr(*entry.columns, *extra)
 
     def _scan(self, name: str, table: Table, folders: Sequence[str]) -> DataFrame:
         paths = tuple(f"{self.root}/{name}/{folder}" for folder in folders)
@@ -141,7 +175,7 @@ class Change(Snapshot):
 
     def create(self, table: Table) -> None:
         """Declare ``table`` without rows, in place of any earlier table of its name."""
-        self._entries[table.name] = _Entry(dict(table.columns), table.dated_by)
+        self._entries[table.name] = _Entry(dict(table.columns), table.dated_by, table.sorted_by)
 
     def ensure(self, *tables: Table) -> None:
         """Create those of ``tables`` that don't exist yet."""
@@ -151,8 +185,7 @@ class Change(Snapshot):
 
     def clear(self, name: str) -> None:
         """Empty a table and keep its schema."""
-        entry = self._entries[name]
-        self._entries[name] = _Entry(entry.columns, entry.dated_by)
+        self._entries[name] = self._entries[name].holding([])
 
     def save(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` with their own schema, in place of any earlier table of that name."""
@@ -167,30 +200,50 @@ class Change(Snapshot):
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole contents."""
         entry = self._entries[name]
-        self._entries[name] = _Entry(entry.columns, entry.dated_by, self._write(name, entry.table, rows, 0))
+        self._entries[name] = entry.holding(self._write(name, entry.table, rows, 0))
 
     def replace_months(self, name: str, months: Collection[int], rows: DataFrame) -> None:
         """Swap some months of a monthly table for ``rows``. A month may end up empty."""
+        self.drop_months(name, months)
+        self.append(name, rows)
+
+    def drop_months(self, name: str, months: Collection[int]) -> None:
+        """Take some months out of a monthly table."""
         entry = self._entries[name]
         if entry.key_folders:
             raise ValueError(f"{name} has pending upserts; compact it first")
         entry.folders = [folder for folder in entry.folders if _month_of(folder) not in months]
-        self.append(name, rows)
 
     def upsert(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows that match one of ``keys`` and add ``rows``.
 
-        Only the keys and the new rows are written, and readers skip the replaced rows. After
-        ``MAX_PENDING_UPSERTS`` of these the table is rewritten without them.
+        Only the keys and the new rows are written, and readers skip the replaced rows.
         """
         entry = self._entries[name]
         position = len(entry.folders)
-        if not position or len(entry.key_folders) >= MAX_PENDING_UPSERTS or entry.key not in ([], keys.columns):
+        if not position or entry.key not in ([], keys.columns):
             self.replace(name, self[name].join(keys, keys.columns, "left_anti").unionByName(entry.table.conform(rows)))
             return
         entry.key = keys.columns
         entry.key_folders += self._write(name, entry.key_table, keys, position)
+        self.extend(name, rows)
+
+    def extend(self, name: str, rows: DataFrame) -> None:
+        """Append ``rows``, and merge the latest writes once there are more than ``MAX_WRITES``.
+
+        A write is left alone while it outweighs all later ones together. A row is thus rewritten only a
+        logarithmic number of times, and a large table not for the sake of a few small additions.
+        """
         self.append(name, rows)
+        entry = self._entries[name]
+        writes = list(dict.fromkeys(map(_write_of, entry.folders)))
+        if max(len(writes), len(entry.key_folders)) <= MAX_WRITES:
+            return
+        sizes = [Folder(self.spark, f"{self.root}/{name}/{write}").size() for write in writes]
+        kept = 0
+        while kept < min(len(writes), MAX_WRITES) - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        self._merge_from(name, sum(_write_of(folder) in writes[:kept] for folder in entry.folders))
 
     def compact(self, name: str) -> None:
         """Merge what many small writes have left. Of a monthly table, only such months are rewritten."""
@@ -200,7 +253,7 @@ class Change(Snapshot):
             if months := {month for month in writes if writes[month] > 1}:
                 self.replace_months(name, months, self.read_months(name, months))
         elif len(entry.folders + entry.key_folders) > 1:
-            self.replace(name, self[name])
+            self._merge_from(name, 0)
 
     def manifest(self) -> str:
         """Return the manifest that would publish this state."""
@@ -212,18 +265,32 @@ class Change(Snapshot):
         for path in self._written:
             Folder(self.spark, path).remove()
 
+    def _merge_from(self, name: str, position: int) -> None:
+        """Make one write of the folders from ``position`` on, and one of the keys that came with them."""
+        entry = self._entries[name]
+        rows = self._read(name, entry.folders[position:])
+        later_keys = [folder for folder in entry.key_folders if _position_of(folder) >= position]
+        entry.key_folders = [folder for folder in entry.key_folders if folder not in later_keys]
+        if position and later_keys:
+            keys = self._scan(name, entry.key_table, later_keys).select(*entry.key).distinct()
+            entry.key_folders += self._write(name, entry.key_table, keys, position)
+        if entry.sorted_by and not entry.table.monthly:
+            rows = rows.repartitionByRange(entry.sorted_by, *entry.columns)
+        entry.folders[position:] = self._write(name, entry.table, rows, position)
+
     def _write(self, name: str, table: Table, rows: DataFrame, position: int) -> list[str]:
         folder = f"write={position}_{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
         self._written.append(path)
-        rows = table.conform(rows)
+        rows, order = table.conform(rows), [table.order] if table.order else []
         if not table.monthly:
-            rows.write.parquet(path)
+            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
             return [folder]
         if table.dated_by:
             rows = rows.withColumn(MONTH_KEY, month_key(table.dated_by))
         # Rebalancing splits busy months over many tasks and keeps quiet ones in a single file.
-        rows.hint("rebalance", MONTH_KEY).write.partitionBy(MONTH_KEY).parquet(path)
+        rows = rows.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, *order)
+        rows.write.partitionBy(MONTH_KEY).parquet(path)
         return [f"{folder}/{month}" for month in Folder(self.spark, path).names(MONTH_KEY)]
 
 

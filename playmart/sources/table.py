@@ -25,6 +25,8 @@ class Table:
         parents: For each foreign-key column, the table that it points at.
         dated_by: A date or time column by whose month the stored table is partitioned. A table
             that declares a ``month_key`` column is partitioned by that.
+        sorted_by: The column by which each stored file is sorted, so that a reader who wants few of
+            its values can skip most of the file. It defaults to ``dated_by``.
     """
 
     name: str
@@ -34,6 +36,7 @@ class Table:
     unique: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
     dated_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -55,6 +58,11 @@ class Table:
         """Whether the stored table is partitioned by month."""
         return self.dated_by is not None or MONTH_KEY in self.columns
 
+    @property
+    def order(self) -> str | None:
+        """The column by which each stored file is sorted, if any."""
+        return self.sorted_by or self.dated_by
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Return exactly the declared columns of ``rows``, in their order and types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))

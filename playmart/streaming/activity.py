@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.operators.relational import lookup
-from playmart.operators.temporal import interval, join_next_event, label_sessions, months_of
+from playmart.operators.skipping import days_of, matching
+from playmart.operators.temporal import interval, join_next_event, label_sessions
 from playmart.scratch import materialize
 from playmart.sources.model import ENTRY_EDITS, PLAY_FEED
 from playmart.sources.store import Change, Snapshot
@@ -17,13 +18,16 @@ from playmart.streaming.job import StreamJob
 SESSION_GAP = timedelta(minutes=30)
 FOLLOW_UP_TIME = timedelta(hours=24)
 
-_EVENTS = Table(
-    "play_events", {"listener_id": "bigint", "song_id": "bigint", "played_at": "timestamp_ntz"}, dated_by="played_at"
-)
+_EVENT = {"listener_id": "bigint", "song_id": "bigint", "played_at": "timestamp_ntz"}
+_EVENTS = Table("play_events", {**_EVENT, "day": "date"}, dated_by="day")
 
 
 def _distinct_events(feed: DataFrame) -> DataFrame:
-    return feed.select(*_EVENTS.columns).dropna().distinct()
+    return feed.select(*_EVENT).dropna().distinct()
+
+
+def _keep_events(change: Change, events: DataFrame) -> None:
+    change.extend(_EVENTS.name, events.selectExpr("*", "date(played_at) AS day"))
 
 
 def _each_day(start: Column, end: Column) -> Column:
@@ -38,7 +42,7 @@ class SessionsStream(StreamJob):
 
     A late event can extend a session or unite two. So the events are kept, along with an index of the
     sessions by day. Each batch reopens only its listeners' sessions of the days around its events,
-    reads only those months, and groups these events anew.
+    reads only those days, and groups these events anew.
     """
 
     NAME = "listening_sessions"
@@ -64,26 +68,26 @@ class SessionsStream(StreamJob):
                 F.expr("count(DISTINCT song_id) AS song_count"),
             )
         )
-        replaced = reopened.select("listener_id", "session_start")
+        replaced = self._by_day(reopened).drop("session_end")
         run_together(
             self.spark,
-            lambda: change.append(_EVENTS.name, new),
-            lambda: change.upsert(self.NAME, replaced, sessions),
+            lambda: _keep_events(change, new),
+            lambda: change.upsert(self.NAME, reopened.drop("session_end"), sessions),
             lambda: change.upsert(self._INDEX.name, replaced, self._by_day(sessions)),
         )
 
     def _sessions_near(self, stored: Snapshot, events: DataFrame) -> DataFrame:
         time, gap = F.col("played_at"), interval(SESSION_GAP)
         days = materialize(events.select("listener_id", _each_day(time - gap, time + gap)).distinct())
-        index = stored.read_months(self._INDEX.name, months_of(days, "day"))
+        index = stored.read_days(self._INDEX.name, days_of(days, "day"))
         return materialize(index.join(days, ["listener_id", "day"], "left_semi").drop("day").distinct())
 
     def _events_of(self, stored: Snapshot, sessions: DataFrame) -> DataFrame:
         """Return the stored events of ``sessions``. The gap allows a listener at most 48 sessions a day."""
         days = self._by_day(sessions)
-        events = stored.read_months(_EVENTS.name, months_of(days, "day")).selectExpr("*", "date(played_at) AS day")
+        events = stored.read_days(_EVENTS.name, days_of(days, "day"))
         inside = lookup(events, days, ["listener_id", "day"]).where("played_at BETWEEN session_start AND session_end")
-        return inside.select(*_EVENTS.columns)
+        return inside.select(*_EVENT)
 
     def _by_day(self, sessions: DataFrame) -> DataFrame:
         return sessions.select(*self._SPAN, _each_day(F.col("session_start"), F.col("session_end")))
@@ -92,7 +96,7 @@ class SessionsStream(StreamJob):
 class AddedThenPlayedStream(StreamJob):
     """Finds, for each song added to a playlist, when the owner first played it within the next day.
 
-    Either side may arrive first, so both are kept, by month. Each batch matches its own additions, and
+    Either side may arrive first, so both are kept, by day. Each batch matches its own additions, and
     the stored ones whose owner and song it has a play for.
     """
 
@@ -107,26 +111,27 @@ class AddedThenPlayedStream(StreamJob):
         "listener_id": "bigint",
         "edited_at": "timestamp_ntz",
     }
-    _ADDITIONS = Table(NAME, {**_ADDITION, "first_played_at": "timestamp_ntz"}, dated_by="edited_at")
+    _ADDITIONS = Table(NAME, {**_ADDITION, "first_played_at": "timestamp_ntz", "day": "date"}, dated_by="day")
 
     def _prepare(self, change: Change, source: Tables) -> None:
         change.ensure(_EVENTS, self._ADDITIONS)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        owners = source["playlist"].select("playlist_id", "listener_id").dropna()
+        owners = matching(source["playlist"], batch, "playlist_id").select("playlist_id", "listener_id").dropna()
         added = lookup(batch.where("NOT is_delete").drop("listener_id"), owners, "playlist_id").select(*self._ADDITION)
         played = _distinct_events(batch)
         additions, _ = run_together(
             self.spark,
             lambda: materialize(self._additions_before(change, played).union(added).distinct()),
-            lambda: change.append(_EVENTS.name, played),
+            lambda: _keep_events(change, played),
         )
         events = self._events_after(change, additions).withColumnRenamed("played_at", "first_played_at")
         matched = join_next_event(additions, events, self._PAIR, "edited_at", "first_played_at", FOLLOW_UP_TIME)
-        change.upsert(self.NAME, additions.select("edit_id"), matched)
+        day = "date(edited_at) AS day"
+        change.upsert(self.NAME, additions.selectExpr("edit_id", day), matched.selectExpr("*", day))
 
     def _result(self, stored: Snapshot) -> DataFrame:
-        return stored[self.NAME].drop("edited_at")
+        return stored[self.NAME].drop("edited_at", "day")
 
     def _additions_before(self, stored: Snapshot, events: DataFrame) -> DataFrame:
         time = F.col("played_at")
@@ -137,6 +142,6 @@ class AddedThenPlayedStream(StreamJob):
         return self._partners(stored, _EVENTS.name, additions, time, time + interval(FOLLOW_UP_TIME))
 
     def _partners(self, stored: Snapshot, name: str, rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        """Return a table's rows with the owner and song of one of ``rows``, from the months that can match."""
-        months = months_of(rows.select(_each_day(start, end)), "day")
-        return lookup(stored.read_months(name, months), rows.select(*self._PAIR).distinct(), self._PAIR, "left_semi")
+        """Return a table's rows with the owner and song of one of ``rows``, from the days that can match."""
+        days = days_of(rows.select(_each_day(start, end)), "day")
+        return lookup(stored.read_days(name, days), rows.select(*self._PAIR).distinct(), self._PAIR, "left_semi")

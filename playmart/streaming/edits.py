@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from playmart.concurrency import run_together
-from playmart.operators.relational import last_per_key, lookup, union_all
+from playmart.operators.relational import last_per_key, union_all
+from playmart.operators.skipping import matching
 from playmart.scratch import materialize
 from playmart.sources.model import EDIT_ORDER, ENTRY_EDITS, LISTENER, LISTENER_EDITS, PLAYLIST_SONG
 from playmart.sources.store import Change, Snapshot
@@ -22,14 +23,14 @@ class ListenerVersionsStream(StreamJob):
     NAME = "listener_versions"
     INPUTS = (LISTENER_EDITS,)
 
-    _SIGN_UPS = Table("sign_up_profiles", LISTENER.columns)
-    _EDITS = Table("profile_edits", LISTENER_EDITS.columns)
+    _SIGN_UPS = Table("sign_up_profiles", LISTENER.columns, sorted_by="listener_id")
+    _EDITS = Table("profile_edits", LISTENER_EDITS.columns, sorted_by="listener_id")
 
     def _prepare(self, change: Change, source: Tables) -> None:
         change.ensure(self._SIGN_UPS, self._EDITS)
         run_together(
             self.spark,
-            lambda: change.append(self._SIGN_UPS.name, source["listener"]),
+            lambda: change.append(self._SIGN_UPS.name, source["listener"].repartitionByRange("listener_id")),
             lambda: change.save(self.NAME, listener_versions(source["listener"], change[self._EDITS.name])),
         )
 
@@ -37,10 +38,10 @@ class ListenerVersionsStream(StreamJob):
         touched, _ = run_together(
             self.spark,
             lambda: materialize(batch.select("listener_id").distinct()),
-            lambda: change.append(self._EDITS.name, batch),
+            lambda: change.extend(self._EDITS.name, batch),
         )
         sign_ups, edits = (
-            lookup(change[table.name], touched, "listener_id", "left_semi") for table in (self._SIGN_UPS, self._EDITS)
+            matching(change[table.name], touched, "listener_id") for table in (self._SIGN_UPS, self._EDITS)
         )
         change.upsert(self.NAME, touched, listener_versions(sign_ups, edits))
 
@@ -51,27 +52,26 @@ class ListenerVersionsStream(StreamJob):
 class PlaylistMirrorStream(StreamJob):
     """Keeps a copy of all playlist contents, each pair with the time of its deciding edit.
 
-    The edits are kept too, so that an older addition that arrives late can't bring a removed pair back.
+    Each pair's deciding edit is kept too, so that an older addition that arrives late can't undo a removal.
     """
 
     NAME = "playlist_mirror"
     INPUTS = (ENTRY_EDITS,)
 
-    _EDITS = Table("mirrored_edits", ENTRY_EDITS.columns)
+    _DECIDING = Table("mirrored_edits", ENTRY_EDITS.columns, sorted_by="playlist_id")
 
     def _prepare(self, change: Change, source: Tables) -> None:
-        change.ensure(self._EDITS)
+        change.ensure(self._DECIDING)
         pairs = source["playlist_song"].distinct()
         change.save(self.NAME, pairs.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS last_edited_at"))
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        pair = list(PLAYLIST_SONG.key)
-        touched = materialize(batch.select(*pair).distinct())
-        earlier = lookup(change[self._EDITS.name], touched, pair, "left_semi")
-        deciding = last_per_key(union_all([earlier, batch]), pair, EDIT_ORDER)
+        pair = PLAYLIST_SONG.key
+        earlier = matching(change[self._DECIDING.name], batch, *pair)
+        deciding = materialize(last_per_key(union_all([earlier, batch]), pair, EDIT_ORDER))
         present = deciding.where("NOT is_delete").withColumnRenamed("edited_at", "last_edited_at")
         run_together(
             self.spark,
-            lambda: change.upsert(self.NAME, touched, present),
-            lambda: change.append(self._EDITS.name, batch),
+            lambda: change.upsert(self.NAME, deciding.select(*pair), present),
+            lambda: change.upsert(self._DECIDING.name, deciding.select(*pair), deciding),
         )

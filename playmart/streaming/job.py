@@ -2,16 +2,20 @@
 
 No event may be dropped for being late, and some are months late. That rules out watermarks, and
 without them Spark's state store would grow for ever on the executors. So a job's state is its stored
-tables. Each batch reads only the part that it touches, and publishes its writes together with its
-batch number.
+tables, sorted by day or key. Each batch reads only the days or keys that it touches, and publishes its
+writes together with its batch number and the id of the checkpoint that numbered it.
 """
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.errors import InputRefused
+from playmart.files import Folder
 from playmart.operators.relational import union_all
 from playmart.scratch import ScratchScope
 from playmart.sources.extracts import open_tables
@@ -33,10 +37,18 @@ class StreamJob(ABC):
         self.spark = spark
         self.store = TableStore(spark, root)
         self._source = source
+        self._checkpoint = f"{self.store.root}/_streams/{self.NAME}"
+        self._id_mark = f"{self.NAME}.checkpoint"
 
     def start(self, landing: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
-        """Start or resume the stream: at an interval such as '1 minute', or until no file is left."""
-        if self.NAME not in self.store.snapshot().marks:
+        """Start or resume the stream: at an interval such as '1 minute', or until no file is left.
+
+        Raises:
+            InputRefused: The checkpoint is not the one that the stored tables were written under.
+        """
+        marks = self.store.snapshot().marks
+        self._check_checkpoint(marks)
+        if self.NAME not in marks:
             with ScratchScope(), self.store.change() as change:
                 self._prepare(change, open_tables(self.spark, self._source))
                 change.marks[self.NAME] = -1
@@ -47,14 +59,20 @@ class StreamJob(ABC):
         )
         writer = events.writeStream.foreachBatch(self.apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.store.root}/_streams/{self.NAME}").start()
+        return writer.option("checkpointLocation", self._checkpoint).start()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. After a stop Spark offers the last one again, which is skipped if it was published."""
         with ScratchScope(), self.store.change() as change:
             if change.marks[self.NAME] != batch_id:
                 self._apply(change, batch, open_tables(self.spark, self._source))
-                change.marks[self.NAME] = batch_id
+                change.marks |= {self.NAME: batch_id, self._id_mark: self._checkpoint_id()}
+
+    def accept_new_checkpoint(self) -> None:
+        """Let the stream start again after its checkpoint was lost. Events that it reads again count once."""
+        with self.store.change() as change:
+            if change.marks.pop(self._id_mark, None):
+                change.marks[self.NAME] = -1
 
     def result(self) -> DataFrame:
         """Return the job's output as of the last published batch."""
@@ -68,5 +86,17 @@ class StreamJob(ABC):
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
         """Write what one batch changes. With several inputs, a row has nulls in the others' columns."""
 
+    def _checkpoint_id(self) -> str:
+        checkpoint = Folder(self.spark, self._checkpoint)
+        return json.loads(checkpoint.read_text("metadata"))["id"] if checkpoint.has("metadata") else ""
+
+    def _check_checkpoint(self, marks: Mapping[str, int | str]) -> None:
+        """Another checkpoint, or an older copy, would give new events a batch number that counts as applied."""
+        if not (expected := marks.get(self._id_mark)):
+            return
+        has_last_batch = Folder(self.spark, f"{self._checkpoint}/offsets").has(str(marks[self.NAME]))
+        if expected != self._checkpoint_id() or not has_last_batch:
+            raise InputRefused(f"{self._checkpoint} does not match the stored tables; restore it or accept a new one")
+
     def _result(self, stored: Snapshot) -> DataFrame:
         return stored[self.NAME]

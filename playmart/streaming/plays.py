@@ -1,30 +1,36 @@
 """Streaming jobs over plays, in which resent events and replays within a day count once."""
 
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.functions.dates import months_before
-from playmart.ingest.play_feed import FEED_QUARANTINE, distinct_plays, screen_events
+from playmart.functions.dates import key_of_month, months_before
+from playmart.ingest.play_feed import FEED_QUARANTINE, distinct_plays
 from playmart.metrics.base import most_played, sum_plays
-from playmart.operators.relational import absent_from, union_all
-from playmart.operators.temporal import months_of
+from playmart.operators.relational import absent_from, lookup, union_all
+from playmart.operators.skipping import days_of, matching
 from playmart.scratch import materialize
 from playmart.sources.model import PLAY, PLAY_FEED, PLAY_HISTORY
 from playmart.sources.store import Change, Snapshot
 from playmart.sources.table import Table, Tables
 from playmart.streaming.job import StreamJob
-from playmart.warehouse.calendar import is_loadable
-from playmart.warehouse.lookups import dimensions_for, key_map, play_facts, unloaded_plays
+from playmart.warehouse.feed import load_events
 from playmart.warehouse.schema import FACT_PLAY_HISTORY, UNKNOWN
 
 
+def with_genre_name(plays: DataFrame, songs: DataFrame, genre: DataFrame) -> DataFrame:
+    """Add each play's ``genre_name``, or 'Unknown', in a join that Spark can split for a hit song."""
+    genres = lookup(songs, genre, "genre_id").select("song_id", "genre_name")
+    return lookup(plays, genres, "song_id", "left").fillna(UNKNOWN)
+
+
 class FactPlaysStream(StreamJob):
     """Appends each loadable play, once, to the fact of the loaded warehouse at ``root``.
 
-    Events that can't be loaded are quarantined as 'missing', 'orphan' or 'out_of_range'.
+    Events that can't be loaded are quarantined as 'missing', 'orphan' or 'out_of_range', until
+    ``warehouse.feed.retry_fact_quarantine`` can load them.
     """
 
     NAME = "fact_plays"
@@ -34,20 +40,7 @@ class FactPlaysStream(StreamJob):
         change.ensure(FEED_QUARANTINE, FACT_PLAY_HISTORY)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        star = dimensions_for(change, batch)
-        listeners = key_map(star, "listener", "is_current").where("is_current")
-        screened = screen_events(batch, listeners, key_map(star, "song"))
-        verdict = F.coalesce("verdict", F.when(~is_loadable("play_date"), "out_of_range"))
-        events = materialize(screened.withColumn("verdict", verdict))
-
-        def append_plays() -> None:
-            usable = events.where("verdict IS NULL")
-            stored = change.read_months(FACT_PLAY_HISTORY.name, months_of(usable, "play_date"))
-            plays = unloaded_plays(star, usable.select(*PLAY).distinct(), stored)
-            change.append(FACT_PLAY_HISTORY.name, play_facts(star, plays, datetime.now()))
-
-        rejected = events.where("verdict IS NOT NULL")
-        run_together(self.spark, append_plays, lambda: change.append(FEED_QUARANTINE.name, rejected))
+        load_events(change, batch, change.extend)
 
     def _result(self, stored: Snapshot) -> DataFrame:
         return stored[FACT_PLAY_HISTORY.name]
@@ -68,11 +61,11 @@ class DailyGenrePlaysStream(StreamJob):
         change.ensure(self._PLAYS, self._COUNTS)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        songs = source["song"].join(batch.select("song_id").distinct(), "song_id", "left_semi")
-        genres = songs.join(source["genre"], "genre_id").select("song_id", "genre_name")
-        seen = change.read_months(self._PLAYS.name, months_of(batch, "played_at"))
-        unseen = absent_from(distinct_plays(batch), seen, PLAY)
-        plays = materialize(unseen.join(genres, "song_id", "left").fillna(UNKNOWN))
+        songs, days = run_together(
+            self.spark, lambda: matching(source["song"], batch, "song_id"), lambda: days_of(batch, "played_at")
+        )
+        seen = change.read_days(self._PLAYS.name, days)
+        plays = materialize(with_genre_name(absent_from(distinct_plays(batch), seen, PLAY), songs, source["genre"]))
 
         cell = ["play_date", "genre_name"]
         newcomers = absent_from(plays.select(*cell, "listener_id").distinct(), seen, ["listener_id", *cell])
@@ -86,7 +79,7 @@ class DailyGenrePlaysStream(StreamJob):
         counts = tallies.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in ("play_count", "listener_count")))
         run_together(
             self.spark,
-            lambda: change.append(self._PLAYS.name, plays),
+            lambda: change.extend(self._PLAYS.name, plays),
             lambda: change.replace(self._COUNTS.name, counts),
         )
 
@@ -94,16 +87,18 @@ class DailyGenrePlaysStream(StreamJob):
 class TopSongsStream(StreamJob):
     """Keeps the chart of the trailing month's ``k`` most played songs, starting from ``play_history``.
 
-    Without ``as_of`` the month trails the day on which a batch runs.
+    Without ``as_of`` the month trails the day on which a batch runs. While the month stays the same, counts only
+    grow, so a batch ranks just its own titles against the chart. When it moves on, the chart is counted anew,
+    under the catalog's present names, and the months that it has left behind are dropped.
     """
 
     NAME = "top_songs_last_month"
     INPUTS = (PLAY_FEED,)
 
     _PLAYS = Table("charted_plays", PLAY_HISTORY.columns, dated_by="play_date")
-    _TALLIES = Table(
-        "song_day_tallies", {"song_id": "bigint", "play_date": "date", "play_count": "bigint"}, dated_by="play_date"
-    )
+    _TITLE = {"song_name": "string", "artist_name": "string"}
+    _TALLIES = Table("title_tallies", {"title": "bigint", **_TITLE, "play_count": "bigint"}, sorted_by="title")
+    _COUNTED_FOR = f"{NAME}.counted_for"
 
     def __init__(
         self, spark: SparkSession, source: str | Tables, root: str, as_of: date | None = None, k: int = 5
@@ -113,24 +108,50 @@ class TopSongsStream(StreamJob):
         self._k = k
 
     def _prepare(self, change: Change, source: Tables) -> None:
-        change.ensure(self._PLAYS, self._TALLIES)
-        self._count(change, source["play_history"].where(self._in_trailing_month()).distinct(), source)
+        since = self._first_day()
+        change.ensure(self._PLAYS)
+        change.append(self._PLAYS.name, source["play_history"].where(F.col("play_date") >= since).distinct())
+        self._count_anew(change, source, since)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        plays = distinct_plays(batch).where(self._in_trailing_month())
-        seen = change.read_months(self._PLAYS.name, months_of(plays, "play_date"))
-        self._count(change, materialize(absent_from(plays, seen, PLAY)), source)
-
-    def _in_trailing_month(self) -> Column:
-        return F.col("play_date") >= months_before(self._as_of or date.today(), 1)
-
-    def _count(self, change: Change, plays: DataFrame, source: Tables) -> None:
-        def update_chart() -> None:
-            tallies = plays.groupBy("song_id", "play_date").agg(F.expr("count(*) AS play_count"))
-            change.append(self._TALLIES.name, tallies)
-            songs = sum_plays(change[self._TALLIES.name].where(self._in_trailing_month()), "song_id")
-            titled = songs.join(source["song"], "song_id").join(source["artist"], "artist_id")
-            names = ("song_name", "artist_name")
-            change.save(self.NAME, most_played(sum_plays(titled, *names), self._k, *names))
-
-        run_together(self.spark, update_chart, lambda: change.append(self._PLAYS.name, plays))
+        since = self._first_day()
+        plays = distinct_plays(batch).where(F.col("play_date") >= since)
+        plays = materialize(absent_from(plays, change.read_days(self._PLAYS.name, days_of(plays, "play_date")), PLAY))
+        if change.marks.get(self._COUNTED_FOR) == self._chart_name(since):
+            run_together(
+                self.spark,
+                lambda: change.extend(self._PLAYS.name, plays),
+                lambda: self._count_on(change, source, plays),
+            )
+        else:
+            change.extend(self._PLAYS.name, plays)
+            self._count_anew(change, source, since)
+
+    def _first_day(self) -> date:
+        return months_before(self._as_of or date.today(), 1)
+
+    def _chart_name(self, since: date) -> str:
+        return f"top {self._k} since {since}"
+
+    def _count_anew(self, change: Change, source: Tables, since: date) -> None:
+        name = self._PLAYS.name
+        change.drop_months(name, {month for month in change.months(name) if month < key_of_month(since)})
+        plays = change[name].where(F.col("play_date") >= since)
+        change.create(self._TALLIES)
+        change.append(self._TALLIES.name, self._tallies(plays, source["song"], source["artist"]))
+        change.save(self.NAME, most_played(sum_plays(change[self._TALLIES.name], *self._TITLE), self._k, *self._TITLE))
+        change.marks[self._COUNTED_FOR] = self._chart_name(since)
+
+    def _count_on(self, change: Change, source: Tables, plays: DataFrame) -> None:
+        songs = materialize(matching(source["song"], plays, "song_id"))
+        gains = materialize(self._tallies(plays, songs, matching(source["artist"], songs, "artist_id")))
+        change.extend(self._TALLIES.name, gains)
+        risen = sum_plays(matching(change[self._TALLIES.name], gains, "title"), *self._TITLE)
+        contenders = union_all([risen, change[self.NAME]]).groupBy(*self._TITLE)
+        totals = contenders.agg(F.expr("max(play_count) AS play_count"))
+        change.save(self.NAME, most_played(totals, self._k, *self._TITLE))
+
+    def _tallies(self, plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+        counts = plays.groupBy("song_id").agg(F.expr("count(*) AS play_count"))
+        titled = lookup(counts.join(songs, "song_id"), artists, "artist_id")
+        return sum_plays(titled, *self._TITLE).withColumn("title", F.xxhash64(*self._TITLE))

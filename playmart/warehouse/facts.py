@@ -1,26 +1,25 @@
 """Load the two facts. Each loader writes its table into an open change of the warehouse."""
 
-from collections.abc import Collection
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from playmart.concurrency import run_together
-from playmart.functions.dates import is_one_of, key_of_date, key_of_month, moment
+from playmart.functions.dates import moment
 from playmart.operators.changes import diff_rows
-from playmart.operators.relational import lookup
 from playmart.scratch import materialize
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import PLAY, PLAY_HISTORY, PLAYLIST_SONG
-from playmart.sources.store import Change
+from playmart.sources.store import Change, Snapshot
 from playmart.warehouse import ledger
+from playmart.warehouse.ledger import PlayChanges
 from playmart.warehouse.lookups import key_map, play_facts, plays_in_source_ids
 from playmart.warehouse.run import LoadRun
 from playmart.warehouse.schema import FACT_PLAY_HISTORY, FACT_PLAYLIST_SONG
 
 
 def load_playlist_entries(warehouse: Change, run: LoadRun) -> None:
-    """Mirror the source's playlist entries. The fact is rewritten only if a pair has to go."""
+    """Mirror the source's playlist entries. Only the pairs that come or go are written."""
     name, pair = FACT_PLAYLIST_SONG.name, list(FACT_PLAYLIST_SONG.key)
     entries = (
         run.keys.admit(run.source["playlist_song"], PLAYLIST_SONG)
@@ -36,45 +35,54 @@ def load_playlist_entries(warehouse: Change, run: LoadRun) -> None:
     kinds = {row.change for row in differences.select("change").distinct().collect()}
     added = differences.where("change = 'inserted'").select(*pair, moment(run.at).alias("updated_dt"))
     if "deleted" in kinds:
-        warehouse.replace(name, warehouse[name].join(differences, pair, "left_anti").unionByName(added))
+        warehouse.upsert(name, differences.where("change = 'deleted'").select(*pair), added)
     elif kinds:
-        warehouse.append(name, added)
+        warehouse.extend(name, added)
 
 
 def load_plays(warehouse: Change, run: LoadRun) -> None:
     """Append the source's plays that the fact doesn't hold, however old they are.
 
-    After the first load, only the days that the ledger finds due are compared with the fact.
+    After the first load, only the plays that the ledger can't vouch for are compared with the fact.
     """
-    plays = run.source["play_history"]
-    if run.replay_history:
-        # A listener known only from the log has versions, but no plays until the source has the account.
-        plays = lookup(plays, run.source["listener"], "listener_id", "left_semi")
-
-    if warehouse.has_files(FACT_PLAY_HISTORY.name):
-        fingerprints, due = ledger.find_due_days(warehouse, plays)
-        if not due:
-            return
-        plays = _unloaded_on(warehouse, plays, due)
-    else:
+    plays, name, keys_checked = run.plays, FACT_PLAY_HISTORY.name, run.keys is KeyPolicy.REFUSE
+
+    def append(new: DataFrame) -> None:
+        warehouse.append(name, play_facts(warehouse, run.keys.admit(new, PLAY_HISTORY), run.at))
+
+    if not warehouse.has_files(name):
         warehouse.create(FACT_PLAY_HISTORY)
-        fingerprints = ledger.fingerprint_days(plays)
+        cells = ledger.fingerprint_cells(plays)
+        run_together(
+            warehouse.spark,
+            lambda: append(plays),
+            lambda: ledger.record(warehouse, cells, ledger.highest_keys(warehouse), keys_checked),
+        )
+        return
 
-    new = run.keys.admit(plays, PLAY_HISTORY)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.append(FACT_PLAY_HISTORY.name, play_facts(warehouse, new, run.at)),
-        lambda: ledger.record(warehouse, fingerprints, keys_checked=run.keys is KeyPolicy.REFUSE),
-    )
+    changes, keys = run.play_changes, ledger.highest_keys(warehouse)
+    steps = [lambda: ledger.record(warehouse, changes.fingerprints if changes.days else None, keys, keys_checked)]
+    if changes.days or keys != ledger.known_keys(warehouse):
+        steps.append(partial(append, _unloaded(warehouse, plays, changes, keys)))
+    run_together(warehouse.spark, *steps)
+
+
+def due_plays(warehouse: Snapshot, plays: DataFrame, changes: PlayChanges, keys: dict[str, int]) -> DataFrame:
+    """Return the plays that may be unloaded: those of changed cells, and those of new listeners and songs."""
+    if keys == ledger.known_keys(warehouse):
+        return changes.within(plays)
+    flagged = ledger.flag_newcomers(warehouse, changes.flagged(plays), keys)
+    return flagged.where("is_changed OR new_listener OR new_song").select(*PLAY)
 
 
-def _unloaded_on(warehouse: Change, plays: DataFrame, days: Collection[date]) -> DataFrame:
-    """Return the plays of ``days`` that the fact lacks.
+def _unloaded(warehouse: Snapshot, plays: DataFrame, changes: PlayChanges, keys: dict[str, int]) -> DataFrame:
+    """Return the due plays that the fact lacks. It has a newcomer's plays only if a stream brought them.
 
     Plays are recognized by source ids. A version key would not do: a play dated ahead of the load
     resolves to another version once its listener changes, and would be loaded twice.
     """
-    date_keys = ", ".join(str(key_of_date(day)) for day in days)
-    months = warehouse.read_months(FACT_PLAY_HISTORY.name, {key_of_month(day) for day in days})
-    loaded = plays_in_source_ids(warehouse, months.where(f"play_date_key IN ({date_keys})"))
-    return plays.where(is_one_of("play_date", days)).join(loaded, PLAY, "left_anti")
+    name, known = FACT_PLAY_HISTORY.name, ledger.known_keys(warehouse)
+    facts = warehouse.read_days(name, changes.dated_days)
+    if keys != known:
+        facts = facts.union(warehouse[name].where(" OR ".join(f"{entity}_key > {known[entity]}" for entity in known)))
+    return due_plays(warehouse, plays, changes, keys).join(plays_in_source_ids(warehouse, facts), PLAY, "left_anti")

@@ -1,26 +1,30 @@
-"""Remember which days of the source are fully loaded, so that a load needn't compare all of history.
+"""Remember which of the source's plays are loaded, so that a load needn't compare all of history.
 
-A play of any age may turn up, but on most days nothing has. A day can hold an unloaded play only if
-its plays changed, or if one of them is by a listener or song that the last load didn't know. One scan
-of the source, summed up to a row per day, tells both. Every other day is left alone, which spares it
-the shuffles of a play-by-play comparison.
+A play of any age may turn up, but mostly nothing has. Plays are divided into *cells*, by day and by a hash
+of the listener. A play can be unloaded only if its cell changed, or if it is by a listener or song that the
+last load didn't know. One scan of the source, summed up to a row per cell, shows what changed, and serves
+both the key check and the load. All other plays are spared the shuffles of a play-by-play comparison.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.concurrency import run_together
-from playmart.functions.dates import is_one_of
+from playmart.concurrency import for_each
+from playmart.functions.dates import date_key
 from playmart.operators.ordering import highest
-from playmart.operators.relational import flag_matches
+from playmart.operators.relational import broadcast_if_few, flag_matches
+from playmart.operators.skipping import near_days
 from playmart.scratch import materialize
 from playmart.sources.store import Change, Snapshot
 from playmart.sources.table import Table
-from playmart.warehouse.calendar import is_loadable
 from playmart.warehouse.lookups import key_map
 
+_CELL = {"play_date": "date", "bucket": "int"}
+_BUCKET = "pmod(hash(listener_id), 64) AS bucket"
+
 # Sums of two independent 32-bit hashes, which ignore the order of the plays but not their copies.
 _FINGERPRINT = {
     "play_count": "count(*)",
@@ -28,61 +32,99 @@ _FINGERPRINT = {
     "second_hash": "try_sum(shiftright(xxhash64(listener_id, song_id), 32))",
 }
 
-LOADED_DAYS = Table("loaded_play_days", {"play_date": "date", **dict.fromkeys(_FINGERPRINT, "bigint")})
+LOADED_CELLS = Table("loaded_play_cells", _CELL | dict.fromkeys(_FINGERPRINT, "bigint"))
+
+_ENTITIES = ("listener", "song")
+_KEYS_CHECKED = f"{LOADED_CELLS.name}.keys_checked"
 
 
-def fingerprint_days(plays: DataFrame, *measures: Column) -> DataFrame:
-    """Return each loadable day with a fingerprint of its plays, and ``measures``."""
+def fingerprint_cells(plays: DataFrame) -> DataFrame:
+    """Return each cell with a fingerprint of its plays."""
     fingerprint = (F.expr(f"{measure} AS {name}") for name, measure in _FINGERPRINT.items())
-    return plays.where(is_loadable("play_date")).groupBy("play_date").agg(*fingerprint, *measures)
+    return plays.groupBy("play_date", F.expr(_BUCKET)).agg(*fingerprint)
 
 
-def find_due_days(warehouse: Change, plays: DataFrame) -> tuple[DataFrame, list[date]]:
-    """Return the fingerprints of the source's ``plays``, and the days that may hold unloaded ones."""
-    warehouse.ensure(LOADED_DAYS)
-    listeners, songs = run_together(
-        warehouse.spark,
-        lambda: _newcomers(warehouse, key_map(warehouse, "listener", "version_no").where("version_no = 1"), "listener"),
-        lambda: _newcomers(warehouse, key_map(warehouse, "song"), "song"),
-    )
-    plays = flag_matches(plays, listeners, ["listener_id"], "new_listener")
-    plays = flag_matches(plays, songs, ["song_id"], "new_song")
-    days = materialize(fingerprint_days(plays, F.expr("max(new_listener OR new_song) AS has_newcomer")))
-    compared = flag_matches(days, warehouse[LOADED_DAYS.name], list(LOADED_DAYS.columns), "is_unchanged")
-    return days, _dates(compared.where("has_newcomer OR NOT is_unchanged"))
+@dataclass(frozen=True)
+class PlayChanges:
+    """How the source's plays differ from those that were last loaded.
 
+    Attributes:
+        fingerprints: All cells of the source.
+        days: The number of changed cells on each day (``yyyyMMdd``, or ``None``) that has any.
+    """
 
-def unchecked_plays(warehouse: Snapshot, plays: DataFrame) -> DataFrame:
-    """Return ``plays`` without the days that passed the last load's key check and haven't changed since."""
-    if not warehouse.marks.get(_mark("keys_checked")):
-        return plays
-    unchanged = fingerprint_days(plays).join(warehouse[LOADED_DAYS.name], list(LOADED_DAYS.columns), "left_semi")
-    return plays.where(F.isnull("play_date") | ~is_one_of("play_date", _dates(unchanged)))
+    fingerprints: DataFrame
+    days: dict[int | None, int]
 
+    @classmethod
+    def find(cls, warehouse: Snapshot, plays: DataFrame) -> "PlayChanges":
+        """Scan ``plays`` once and compare them with the warehouse's ledger."""
+        loaded = warehouse.get(LOADED_CELLS.name, LOADED_CELLS.empty(warehouse.spark))
+        cells = materialize(flag_matches(fingerprint_cells(plays), loaded, list(LOADED_CELLS.columns), "is_unchanged"))
+        return cls(cells, dict(cells.where("NOT is_unchanged").groupBy(date_key("play_date")).count().collect()))
 
-def record(warehouse: Change, fingerprints: DataFrame, keys_checked: bool) -> None:
-    """Note that these days are loaded as far as the present dimensions allow."""
-    warehouse.create(LOADED_DAYS)
-    warehouse.append(LOADED_DAYS.name, fingerprints)
-    warehouse.marks[_mark("keys_checked")] = int(keys_checked)
-    for entity in ("listener", "song"):
-        warehouse.marks[_mark(f"{entity}_key")] = highest(warehouse[f"dim_{entity}"], f"{entity}_key")
+    @property
+    def dated_days(self) -> set[int]:
+        """The days with a changed cell."""
+        return self.days.keys() - {None}
 
+    def flagged(self, plays: DataFrame) -> DataFrame:
+        """Add ``is_changed``: whether the play is in a changed cell. Plays without a date are in none."""
+        changed = broadcast_if_few(self.fingerprints.where("NOT is_unchanged"), sum(self.days.values()))
+        return flag_matches(plays.selectExpr("*", _BUCKET), changed, list(_CELL), "is_changed").drop("bucket")
 
-def forget_since(warehouse: Change, first_day: date) -> None:
-    """Make the days from ``first_day`` on due again, after plays were deleted from the fact."""
-    warehouse.ensure(LOADED_DAYS)
-    warehouse.replace(LOADED_DAYS.name, warehouse[LOADED_DAYS.name].where(F.col("play_date") < first_day))
+    def within(self, plays: DataFrame) -> DataFrame:
+        """Return the ``plays`` of the changed cells, and those without a date."""
+        changed = self.flagged(near_days(plays, "play_date", self.dated_days)).where("is_changed").drop("is_changed")
+        return changed.union(plays.where("play_date IS NULL")) if None in self.days else changed
+
+
+def highest_keys(warehouse: Snapshot) -> dict[str, int]:
+    """Return the highest listener key and song key."""
+    keys = for_each(warehouse.spark, lambda entity: highest(warehouse[f"dim_{entity}"], f"{entity}_key"), _ENTITIES)
+    return dict(zip(_ENTITIES, keys))
+
+
+def known_keys(warehouse: Snapshot) -> dict[str, int]:
+    """Return what ``highest_keys`` were when plays were last loaded."""
+    return {entity: warehouse.marks.get(_key_mark(entity), 0) for entity in _ENTITIES}
 
 
-def _mark(name: str) -> str:
-    return f"{LOADED_DAYS.name}.{name}"
+def flag_newcomers(warehouse: Snapshot, plays: DataFrame, keys: dict[str, int]) -> DataFrame:
+    """Add ``new_listener`` and ``new_song``: whether these were added since, up to the highest ``keys``."""
+    for entity, known in known_keys(warehouse).items():
+        members = key_map(warehouse, entity, "version_no" if entity == "listener" else "1 AS version_no")
+        newcomers = broadcast_if_few(members.where(f"{entity}_key > {known} AND version_no = 1"), keys[entity] - known)
+        plays = flag_matches(plays, newcomers, [f"{entity}_id"], f"new_{entity}")
+    return plays
+
+
+def keys_were_checked(warehouse: Snapshot) -> bool:
+    """Return whether the cells in the ledger passed a key check."""
+    return bool(warehouse.marks.get(_KEYS_CHECKED))
+
+
+def record(warehouse: Change, fingerprints: DataFrame | None, keys: dict[str, int], keys_checked: bool) -> None:
+    """Note that these cells, or with ``None`` the same ones as before, are loaded for the members up to ``keys``."""
+    if fingerprints is None:
+        keys_checked = keys_checked or keys_were_checked(warehouse)
+    else:
+        warehouse.create(LOADED_CELLS)
+        warehouse.append(LOADED_CELLS.name, fingerprints)
+    warehouse.marks |= {_KEYS_CHECKED: int(keys_checked), **{_key_mark(entity): key for entity, key in keys.items()}}
+
+
+def forget_since(warehouse: Change, first_day: date) -> None:
+    """Make the days from ``first_day`` on due again, after plays were deleted from the fact."""
+    warehouse.ensure(LOADED_CELLS)
+    warehouse.replace(LOADED_CELLS.name, warehouse[LOADED_CELLS.name].where(F.col("play_date") < first_day))
 
 
-def _newcomers(warehouse: Snapshot, members: DataFrame, entity: str) -> DataFrame:
-    """Return the members added since plays were last loaded. Keys only ever grow."""
-    return materialize(members.where(F.col(f"{entity}_key") > warehouse.marks.get(_mark(f"{entity}_key"), 0)))
+def forget_freed_keys(warehouse: Change) -> None:
+    """After members were deleted, let whoever gets one of their keys count as a newcomer."""
+    for entity, key in highest_keys(warehouse).items():
+        warehouse.marks[_key_mark(entity)] = min(key, known_keys(warehouse)[entity])
 
 
-def _dates(days: DataFrame) -> list[date]:
-    return sorted(row.play_date for row in days.select("play_date").collect())
+def _key_mark(entity: str) -> str:
+    return f"{LOADED_CELLS.name}.{entity}_key"

@@ -13,7 +13,7 @@ from playmart.errors import InputRefused, LoadFailed
 from playmart.scratch import ScratchScope
 from playmart.sources.extracts import open_tables
 from playmart.sources.keys import KeyPolicy
-from playmart.sources.model import INPUT_TABLES
+from playmart.sources.model import INPUT_TABLES, PLAY_HISTORY
 from playmart.sources.store import Change, Snapshot, TableStore
 from playmart.sources.table import Tables
 from playmart.warehouse import dimensions, facts, ledger
@@ -91,7 +91,8 @@ def load_warehouse(
         should_stop: Asked between dimensions and facts, for instance whether time is up.
     """
     store = TableStore(spark, warehouse)
-    run = LoadRun(open_tables(spark, source), run_at or datetime.now(), keys, replay_history, ignore_case)
+    run_at = run_at or datetime.now()
+    run = LoadRun(open_tables(spark, source), store.snapshot(), run_at, keys, replay_history, ignore_case)
     wanted = _with_parents(tables)
     with ScratchScope():
         try:
@@ -101,7 +102,8 @@ def load_warehouse(
                     lambda: _load(change, run, wanted, ["dim_genre", "dim_artist"], ["dim_song"]),
                     lambda: _load(change, run, wanted, ["dim_listener"], ["dim_playlist"]),
                     lambda: _ensure_calendar(change, wanted),
-                    lambda: _check_source(change, run, wanted),
+                    lambda: _check_source(run, wanted - {"fact_play_history"}),
+                    lambda: _check_plays(run, wanted),
                 )
         except InputRefused as refusal:
             return LoadStatus("refused", store.snapshot(), str(refusal))
@@ -133,10 +135,19 @@ def _ensure_calendar(change: Change, wanted: Collection[str]) -> None:
         change.append(DIM_DATE.name, full_calendar(change.spark))
 
 
-def _check_source(stored: Snapshot, run: LoadRun, wanted: Collection[str]) -> None:
-    """Check the schema, by opening it, and the keys of every table that the load will read."""
+def _check_source(run: LoadRun, wanted: Collection[str]) -> None:
+    """Check the schema, by opening it, and the keys of every table that these are loaded from."""
     needed = [INPUT_TABLES[source_name(LOADED_TABLES[name])] for name in sorted(wanted)]
-    opened = {table.name: run.source[table.name] for table in needed}
-    if "play_history" in opened and run.keys is KeyPolicy.REFUSE:
-        opened["play_history"] = ledger.unchecked_plays(stored, opened["play_history"])
-    run.keys.check(opened, needed)
+    run.keys.check({table.name: run.source[table.name] for table in needed}, needed)
+
+
+def _check_plays(run: LoadRun, wanted: Collection[str]) -> None:
+    """Check the plays likewise, but for those that passed the last load's check and haven't changed since."""
+    if "fact_play_history" not in wanted:
+        return
+    plays = run.source[PLAY_HISTORY.name]
+    if run.keys is KeyPolicy.REFUSE and ledger.keys_were_checked(run.before) and not run.replay_history:
+        if not run.play_changes.days:
+            return
+        plays = run.play_changes.within(plays)
+    run.keys.check({PLAY_HISTORY.name: plays}, [PLAY_HISTORY])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import for_each
 from playmart.functions.dates import date_from_key, date_key, moment
-from playmart.operators.relational import lookup
+from playmart.operators.skipping import matching
 from playmart.operators.temporal import join_version_on_day
 from playmart.scratch import materialize
 from playmart.sources.model import PLAY
@@ -26,8 +26,8 @@ def dimensions_for(star: Tables, batch: DataFrame) -> Tables:
     """Cut the listener and song dimensions down to a small batch's members, so that it needn't shuffle them."""
 
     def members(entity: str) -> DataFrame:
-        ids = batch.selectExpr(f"{entity}_id AS source_{entity}_id").distinct()
-        return materialize(lookup(star[f"dim_{entity}"], ids, f"source_{entity}_id", "left_semi"))
+        ids = batch.selectExpr(f"{entity}_id AS source_{entity}_id")
+        return materialize(matching(star[f"dim_{entity}"], ids, f"source_{entity}_id"))
 
     listeners, songs = for_each(batch.sparkSession, members, ("listener", "song"))
     return {"dim_listener": listeners, "dim_song": songs}

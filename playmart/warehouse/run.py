@@ -2,17 +2,35 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
+from pyspark.sql import DataFrame
+
+from playmart.operators.relational import lookup
 from playmart.sources.keys import KeyPolicy
+from playmart.sources.store import Snapshot
 from playmart.sources.table import Tables
+from playmart.warehouse.ledger import PlayChanges
 
 
 @dataclass(frozen=True)
 class LoadRun:
-    """The source, the clock and the options of one load; ``load_warehouse`` explains them."""
+    """The source, the warehouse ``before`` the load, the clock, and the options that ``load_warehouse`` explains."""
 
     source: Tables
+    before: Snapshot
     at: datetime
     keys: KeyPolicy = KeyPolicy.REFUSE
     replay_history: bool = False
     ignore_case: bool = False
+
+    @property
+    def plays(self) -> DataFrame:
+        """The plays to load. A listener known only from a replayed log has none until the source has the account."""
+        plays = self.source["play_history"]
+        return lookup(plays, self.source["listener"], "listener_id", "left_semi") if self.replay_history else plays
+
+    @cached_property
+    def play_changes(self) -> PlayChanges:
+        """How the plays have changed since the last load, found by whichever step first asks."""
+        return PlayChanges.find(self.before, self.plays)

@@ -62,6 +62,7 @@ FACT_PLAY_HISTORY = Table(
     {"listener_key": "bigint", "song_key": "bigint", "play_date_key": "int", **_STAMP, MONTH_KEY: "int"},
     key=("listener_key", "song_key", "play_date_key"),
     parents={"listener_key": "dim_listener", "song_key": "dim_song"},
+    sorted_by="play_date_key",
 )
 
 DIMENSIONS = (DIM_GENRE, DIM_ARTIST, DIM_LISTENER, DIM_SONG, DIM_PLAYLIST)

@@ -25,7 +25,7 @@ EDGE_TIMES = [timedelta(seconds=seconds) for seconds in (-31, -30, 0, 29.999999,
 
 
 def awkward_tables(seed):
-    """Return rows for all twelve input tables."""
+    """Return rows for all input tables but the trials."""
     pick = random.Random(seed).choice
     genres, artists = [1, 2, 3, 4, 10, 15, 16], [1, 2, 3, 4, 5, 6, 2**40]
     songs, listeners, playlists = [*range(1, 20), 2**62], [*range(1, 12), 2**33], list(range(1, 12))

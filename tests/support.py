@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -33,12 +34,12 @@ def frame(spark, ddl, rows):
 
 
 def inputs(spark, **rows):
-    """Return all twelve input tables; those not given are empty."""
+    """Return all input tables; those not given are empty."""
     return {name: frame(spark, table.ddl, rows.get(name, [])) for name, table in INPUT_TABLES.items()}
 
 
 def write_inputs(folder, **rows):
-    """Write all twelve input tables as extracts; those not given are empty."""
+    """Write all input tables as extracts; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, table in INPUT_TABLES.items():
         pq.write_table(_arrow(table.ddl, rows.get(name, [])), folder / f"{name}.parquet")
@@ -59,10 +60,10 @@ def contents(snapshot):
 
 
 def database(folder):
-    """Open DuckDB with a view of each input table."""
+    """Open DuckDB with a view of each table in ``folder``."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        connection.execute(f"create view {name} as from '{folder}/{name}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"create view {path.stem} as from '{path}'")
     return connection
 
 

@@ -89,7 +89,7 @@ def test_an_extract_with_the_wrong_schema_is_refused(spark, tmp_path, ddl, compl
 def test_a_location_opens_as_whatever_it_holds(spark, store, tmp_path):
     assert sorted(open_tables(spark, store.root)) == ["genre", "play_history"]
     extracts = open_tables(spark, write_inputs(tmp_path / "extracts"))
-    assert isinstance(extracts, Extracts) and len(extracts) == 12 and "dim_song" not in extracts
+    assert isinstance(extracts, Extracts) and len(extracts) == 14 and "dim_song" not in extracts
 
 
 def test_a_scope_removes_its_own_tables_and_keeps_its_result(spark):

@@ -1,20 +1,24 @@
 """Late events, crashes and restarts in the streaming jobs. Names and emails are made up for the tests."""
 
 import random
+import shutil
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.errors import InputRefused
 from playmart.plans import streams_sql
 from playmart.plans.dates import LAST_LOGGED_DAY
 from playmart.sources.model import INPUT_TABLES
-from playmart.sources.store import TableStore
+from playmart.sources.store import MAX_WRITES, TableStore
 from playmart.sources.table import Table
 from playmart.streaming.activity import AddedThenPlayedStream, SessionsStream
 from playmart.streaming.edits import ListenerVersionsStream, PlaylistMirrorStream
 from playmart.streaming.plays import DailyGenrePlaysStream, FactPlaysStream, TopSongsStream
+from playmart.warehouse.feed import retry_fact_quarantine
 from playmart.warehouse.load import load_warehouse
+from playmart.warehouse.maintenance import reset
 from tests.awkward_inputs import awkward_tables
 from tests.support import assert_matches_sql, at, day, frame, inputs, rows_of, write_inputs
 
@@ -80,6 +84,62 @@ def test_a_crash_loses_and_doubles_nothing(spark, tmp_path, deliver, monkeypatch
     assert rows_of(quarantine, "event_id", "verdict") == [(3, "out_of_range"), (4, "missing"), (9, "orphan")]
 
 
+def test_a_new_checkpoint_is_refused_rather_than_skipping_a_batch(spark, tmp_path, deliver):
+    deliver(PlaylistMirrorStream(spark, inputs(spark), tmp_path / "store"), entry_edits=[(1, NOON, False, 1, 1)])
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    job = PlaylistMirrorStream(spark, inputs(spark), tmp_path / "copy")
+    with pytest.raises(InputRefused, match="does not match"):
+        deliver(job, entry_edits=[(2, NOON, False, 1, 2)])
+    job.accept_new_checkpoint()
+    assert rows_of(deliver(job)) == [(1, 1, NOON), (1, 2, NOON)]
+
+
+def test_a_quarantined_play_is_loaded_once_when_its_listener_arrives(spark, tmp_path, deliver):
+    def load(*only, **tables):
+        source = inputs(spark, song=[(1, "Intro", None, None)], **tables)
+        return load_warehouse(spark, source, tmp_path / "warehouse", tables=only).loaded()
+
+    listeners, plays = [(n, "Bo", None, day("2025-01-01")) for n in (1, 2)], [(n, 1, NOON.date()) for n in (1, 2)]
+    job = FactPlaysStream(spark, {}, load("fact_play_history", listener=listeners[:1], play_history=plays).root)
+    assert deliver(job, play_feed=[(1, 2, 1, NOON, NOON), (2, 3, 1, NOON, NOON)]).count() == 1
+    load("dim_listener", listener=listeners)
+    retried = retry_fact_quarantine(spark, job.store.root)
+    assert rows_of(retried, "verdict", "row_count") == [("loaded", 1), ("orphan", 1)]
+    star = load("fact_play_history", listener=listeners, play_history=plays)
+    assert rows_of(star["fact_play_history"], "listener_key") == [(1,), (2,)]
+    assert rows_of(star["play_feed_quarantine"], "event_id") == [(2,)]
+    assert reset(spark, tmp_path / "source", star.root)[1]["play_feed_quarantine"].isEmpty()
+
+
+def test_forty_batches_stay_exact_in_few_folders_and_leave_the_bulk_alone(spark, tmp_path, deliver):
+    chance, pairs = random.Random(8), [(playlist, playlist**2 % 99_991) for playlist in range(20_000)]
+    job = PlaylistMirrorStream(spark, inputs(spark, playlist_song=pairs), tmp_path / "store")
+    deliver(job, entry_edits=[])
+    bulk = job.store.snapshot().folders(job.NAME)[0]
+    times = [NOON + timedelta(minutes=minutes) for minutes in chance.sample(range(999), 160)]
+    edits = [(number, time, chance.random() < 0.5, *chance.choice(pairs[:30])) for number, time in enumerate(times)]
+    for batch in range(40):
+        job.apply_batch(frame(spark, INPUT_TABLES["entry_edits"].ddl, edits[batch::40]), batch + 1)
+
+    stored, folder = job.store.snapshot(), write_inputs(tmp_path / "extracts", playlist_song=pairs, entry_edits=edits)
+    assert_matches_sql(job.result().toArrow(), folder, streams_sql.STREAM_PLAYLIST_MIRROR)
+    assert all(len(stored.folders(name)) <= 2 * MAX_WRITES for name in stored)
+    assert bulk in stored.folders(job.NAME)
+
+
+def test_the_chart_forgets_the_months_that_it_has_left_behind(spark, tmp_path, deliver):
+    source = inputs(
+        spark,
+        artist=[(1, "Ada")],
+        song=[(1, "Old", 1, None), (2, "New", 1, None)],
+        play_history=[(listener, 1, day("2025-05-25")) for listener in range(3)],
+    )
+    june, july = (TopSongsStream(spark, source, tmp_path / "store", day(f"2025-0{month}-15"), k=1) for month in (6, 7))
+    assert rows_of(deliver(june, play_feed=[(1, 1, 2, NOON, NOON)])) == [("Old", "Ada", 3)]
+    assert rows_of(deliver(july, play_feed=[(2, 2, 2, NOON, NOON)])) == [("New", "Ada", 2)]
+    assert july.store.snapshot().months("charted_plays") == {202506}
+
+
 def test_a_late_event_unites_two_sessions(spark, tmp_path, deliver):
     job, late, last = SessionsStream(spark, {}, tmp_path / "store"), at("2025-06-20 12:30"), at("2025-06-20 13:00")
     assert deliver(job, play_feed=[(1, 1, 7, NOON, NOON), (2, 1, 7, last, NOON)]).count() == 2
@@ -111,7 +171,7 @@ def test_an_older_addition_does_not_undo_a_newer_removal(spark, tmp_path, delive
 
 
 def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("playmart.sources.store.MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr("playmart.sources.store.MAX_WRITES", 2)
     table, store = Table("t", {"k": "bigint", "v": "string"}), TableStore(spark, tmp_path)
     steps = [
         ([], [(1, "a"), (1, "b"), (2, "c")], [(1, "a"), (1, "b"), (2, "c")]),

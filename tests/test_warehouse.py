@@ -11,11 +11,10 @@ from playmart.operators.scd import HISTORY_END, HISTORY_START
 from playmart.quality.audit import reconcile_plays
 from playmart.quality.rules import check_warehouse
 from playmart.sources.keys import KeyPolicy
-from playmart.sources.store import TableStore
 from playmart.warehouse import facts, ledger
 from playmart.warehouse.load import load_warehouse
 from playmart.warehouse.lookups import plays_in_source_ids
-from playmart.warehouse.maintenance import purge_genre_plays, reset
+from playmart.warehouse.maintenance import erase_listeners, purge_genre_plays, reset
 from playmart.warehouse.schema import DIMENSIONS, FACTS
 from tests.awkward_inputs import awkward_tables
 from tests.support import at, contents, day, inputs, rows_of
@@ -54,6 +53,20 @@ def test_reloading_an_unchanged_source_publishes_nothing(load):
     assert load(FIRST).version == load(SECOND).version
 
 
+def test_reloading_an_unchanged_source_scans_its_plays_once(spark, load):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    source = inputs(spark, **SOURCE)
+    source["play_history"] = source["play_history"].mapInArrow(counting, source["play_history"].schema)
+    load_warehouse(spark, source, load(FIRST).root, SECOND).loaded()
+    assert scanned.value == len(SOURCE["play_history"])
+
+
 def test_a_rename_cascades_and_only_changed_rows_are_stamped(load):
     load(FIRST, "dim_song")
     songs = [(5, "Newer, with a lower id", 2, 1), *SOURCE["song"][:2]]
@@ -109,18 +122,19 @@ def test_entries_are_mirrored_but_plays_are_never_deleted(load):
     assert plays(shrunk) == SOURCE["play_history"]
 
 
-def test_only_days_that_changed_or_whose_members_arrived_are_compared_again(spark, load):
+def test_only_plays_whose_cell_changed_or_whose_members_arrived_are_compared_again(spark, load):
     settled, swapped, of_new_listener, of_new_song, of_nobody = (day(f"2024-01-0{n}") for n in range(1, 6))
-    waiting = [(5, 10, settled), (6, 10, of_new_listener), (5, 40, of_new_song), (8, 10, of_nobody)]
+    waiting = [(5, 10, settled), (6, 10, of_new_listener), (5, 40, of_new_song), (8, 10, of_nobody), (9, 10, swapped)]
     load(FIRST, "fact_play_history", play_history=[*waiting, (5, 10, swapped)])
     later = {
         "listener": [(5, "Renamed", None, MAY), (6, "Di", None, MAY)],
         "song": [(40, "Late", 1, 1)],
         "play_history": [*waiting, (5, 20, swapped)],
     }
-    with TableStore(spark, load(SECOND, "dim_listener", "dim_song", **later).root).change() as warehouse:
-        _, due = ledger.find_due_days(warehouse, inputs(spark, **later)["play_history"])
-    assert due == [swapped, of_new_listener, of_new_song]
+    warehouse, offered = load(SECOND, "dim_listener", "dim_song", **later), inputs(spark, **later)["play_history"]
+    changes = ledger.PlayChanges.find(warehouse, offered)
+    due = facts.due_plays(warehouse, offered, changes, ledger.highest_keys(warehouse))
+    assert rows_of(due) == [(5, 20, swapped), (5, 40, of_new_song), (6, 10, of_new_listener)]
     star = load(SECOND, "fact_play_history", **later)
     assert plays(star) == sorted([*waiting[:3], (5, 10, swapped), (5, 20, swapped)])
 
@@ -203,6 +217,28 @@ def test_purged_plays_stay_gone_until_the_source_has_them_again(spark, tmp_path,
     assert plays(load(THIRD, "fact_play_history", play_history=history)) == history
 
 
+def test_an_erased_listener_stays_gone_and_the_next_one_may_take_their_key(spark, tmp_path, load):
+    tables = {
+        "listener": [*SOURCE["listener"], (6, "Di", None, MAY)],
+        "playlist": [(7, "Mix", 6), (8, "Nobody's", None)],
+        "playlist_song": [(7, 10), (8, 10)],
+        "play_history": [(5, 10, MAY), (6, 10, MAY), (6, 10, day("1970-01-01")), (9, 10, day("2024-01-01"))],
+    }
+    source = build_source(spark, inputs(spark, **SOURCE | tables), tmp_path / "source").root
+    closed = inputs(spark, listener=[(listener, None, None, MAY) for listener in (0, 6, 77)])["listener"]
+    erased, star = erase_listeners(spark, source, load(FIRST, **tables).root, closed)
+    assert rows_of(erased["playlist_song"]) == [(8, 10)]
+    assert rows_of(star["dim_listener"], "source_listener_id") == [(0,), (5,)]
+    assert plays(star) == [(5, 10, MAY)]
+    assert rows_of(check_warehouse(star).where("bad_rows > 0")) == []
+
+    erased_again, star_again = erase_listeners(spark, source, star.root, closed)
+    assert (contents(erased_again), contents(star_again)) == (contents(erased), contents(star))
+    assert contents(load_warehouse(spark, source, star.root, SECOND).loaded()) == contents(star)
+    joined = dict(erased) | {"listener": inputs(spark, listener=[(9, "Flo", None, MAY)])["listener"]}
+    assert plays(load_warehouse(spark, joined, star.root, THIRD).loaded()) == rows_of(erased["play_history"])
+
+
 def test_after_a_reset_everything_starts_afresh(spark, tmp_path, load):
     source = build_source(spark, inputs(spark, **SOURCE), tmp_path / "source")
     ingest_plays(spark, inputs(spark, play_feed=[(1, 99, 99, FIRST, FIRST)])["play_feed"], source.root)
