@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import month_key, month_label
 from playmart.operators.relational import lookup, top_per_group, union_all
-from playmart.scratch import materialize
+from playmart.scratch import in_own_scope, materialize
 from playmart.sources.table import MONTH_KEY
 from playmart.warehouse.calendar import is_loadable
 from playmart.warehouse.schema import UNKNOWN_ID
@@ -43,6 +43,7 @@ def monthly_rollup(play_history: DataFrame, listener: DataFrame, song: DataFrame
     )
 
 
+@in_own_scope
 def genre_charts(play_history: DataFrame, song: DataFrame, k: int = 5) -> DataFrame:
     """Return every genre's top ``k`` songs of every month, each with its place in the month before.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.functions.dates import month_label, months_before
-from playmart.scratch import materialize
+from playmart.scratch import in_own_scope, materialize
 from playmart.sources.table import MONTH_KEY, Tables
 
 SHARED_METRICS = (
@@ -134,7 +134,7 @@ class Metrics(ABC):
         picked = most_played(self._with_song_id(sum_plays(self._by_song, "song")), k, "song_id")
         months = sum_plays(self._by_song.join(F.broadcast(picked), "song", "left_semi"), "song", MONTH_KEY)
         # At most k rows per calendar month, so the catalog need not be shuffled to name them.
-        return self._timeline(self._song_titles().join(F.broadcast(months), "song"), "song_name", "artist_name")
+        return self._timeline(self._titles_of_few(months), "song_name", "artist_name")
 
     @abstractmethod
     def top_genre_timeline(self, k: int = 5) -> DataFrame:
@@ -218,6 +218,10 @@ class Metrics(ABC):
     def _by_listener(self) -> DataFrame:
         return self._plays
 
+    def _titles_of_few(self, rows: DataFrame) -> DataFrame:
+        """Add ``song_name`` and ``artist_name`` to a bounded number of ``rows`` with ``song``."""
+        return self._song_titles().join(F.broadcast(rows), "song")
+
     def _song_chart(self, plays: DataFrame, k: int) -> DataFrame:
         titled = sum_plays(plays, "song").join(self._song_titles(), "song")
         return most_played(sum_plays(titled, "song_name", "artist_name"), k, "song_name", "artist_name")
@@ -239,6 +243,7 @@ class Metrics(ABC):
         songs = plays.groupBy("song").agg(F.max(self._since(self._month_ago)).alias("is_recent"))
         return songs.join(song_genres, "song").groupBy(genre).agg(F.expr("max(is_recent) AS is_recent"))
 
+    @in_own_scope
     def _top_genre_months(self, song_genres: DataFrame, genre: str, k: int) -> DataFrame:
         """Return plays per ``genre`` and month for the ``k`` most played genres."""
         songs = sum_plays(self._by_song, "song", MONTH_KEY)

@@ -6,8 +6,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import month_key
+from playmart.functions.dates import key_of_month, month_key
 from playmart.metrics.base import Metrics, most_played, sum_plays
+from playmart.scratch import in_own_scope
+from playmart.sources.store import Snapshot
 from playmart.sources.table import MONTH_KEY
 
 
@@ -17,6 +19,7 @@ class SourceMetrics(Metrics):
     Only a null is missing here. A song without an artist or genre drops out of the charts that show one.
     """
 
+    @in_own_scope
     def top_fans(self, artists: int = 5, k: int = 3) -> DataFrame:
         """The listeners with most plays of the most played artists; ties go by name, then id."""
         return most_played(self._fans(self._songs("artist_id"), artists), k, "listener_name", "listener_id")
@@ -70,13 +73,19 @@ class SourceMetrics(Metrics):
 
     @cached_property
     def _plays(self) -> DataFrame:
-        plays = self.tables["play_history"].withColumn(MONTH_KEY, month_key("play_date"))
+        if isinstance(self.tables, Snapshot):
+            plays = self.tables.with_month_key("play_history")
+        else:
+            plays = self.tables["play_history"].withColumn(MONTH_KEY, month_key("play_date"))
         return plays.selectExpr(
             "listener_id AS listener", "song_id AS song", "play_date AS day", MONTH_KEY, "1L AS play_count"
         )
 
     def _since(self, first: date) -> Column:
-        return F.expr(f"day >= DATE '{first}'")
+        from_day, from_month = F.expr(f"day >= DATE '{first}'"), F.col(MONTH_KEY) >= key_of_month(first)
+        if not isinstance(self.tables, Snapshot):
+            return from_day
+        return from_month if first.day == 1 else from_month & from_day
 
     def _songs(self, *columns: str) -> DataFrame:
         return self.tables["song"].selectExpr("song_id AS song", *columns)
@@ -84,6 +93,10 @@ class SourceMetrics(Metrics):
     def _song_titles(self) -> DataFrame:
         return self._songs("song_name", "artist_id").join(self.tables["artist"], "artist_id")
 
+    def _titles_of_few(self, rows: DataFrame) -> DataFrame:
+        songs = self._songs("song_name", "artist_id").join(F.broadcast(rows), "song")
+        return self.tables["artist"].join(F.broadcast(songs), "artist_id")
+
     def _with_song_id(self, totals: DataFrame) -> DataFrame:
         return totals.selectExpr("*", "song AS song_id")
 

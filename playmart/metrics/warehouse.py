@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import key_of_date, key_of_month
 from playmart.metrics.base import SHARED_METRICS, Metrics, most_played, sum_plays
+from playmart.scratch import in_own_scope
 from playmart.sources.table import MONTH_KEY
 from playmart.warehouse.schema import UNKNOWN, UNKNOWN_ID
 
@@ -22,6 +23,7 @@ class WarehouseMetrics(Metrics):
 
     NAMES = (*SHARED_METRICS, "most_changed_listeners")
 
+    @in_own_scope
     def top_fans(self, artists: int = 5, k: int = 3) -> DataFrame:
         """The listeners with most plays of the most played artists; ties go by id."""
         return most_played(self._fans(self._songs("source_artist_id AS artist_id"), artists), k, "listener_id")

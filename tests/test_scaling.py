@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from playmart.ingest.build import build_source
 from playmart.metrics.source import SourceMetrics
 from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.operators.relational import lookup, top_per_group
+from playmart.operators.skipping import matching
 from playmart.plans.dates import AS_OF, FIRST_RUN
 from playmart.scratch import materialize
 from playmart.sources.extracts import Extracts
+from playmart.streaming.plays import with_genre_name
 from playmart.warehouse.load import load_warehouse
 from playmart.warehouse.lookups import play_facts
 
@@ -61,6 +64,24 @@ def test_a_warehouse_metric_opens_only_its_months(star, explain):
     assert "ReadSchema: struct<listener_key:bigint>" in plan
 
 
+def test_trailing_metrics_open_only_their_months_of_a_stored_source(spark, source, tmp_path, explain):
+    stored, flat = SourceMetrics(build_source(spark, source, tmp_path), AS_OF), SourceMetrics(source, AS_OF)
+    first_months = {
+        "top_songs_last_month": 202505,
+        "top_genres_last_quarter": 202503,
+        "lapsed_genres": 202411,
+        "listener_growth": 202504,
+    }
+    for name, month in first_months.items():
+        assert re.search(rf"PartitionFilters: \[[^]]*>= {month}", explain(stored.compute(name))), name
+        assert stored.compute(name).collect() == flat.compute(name).collect()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_five_songs_are_named_without_shuffling_the_catalog(source, explain):
+    assert "SortMergeJoin" not in explain(SourceMetrics(source, AS_OF).top_song_timeline())
+
+
 def test_no_metric_needs_python_a_window_or_a_join_without_keys(source, star, explain):
     for form in (SourceMetrics(source, AS_OF), WarehouseMetrics(star, AS_OF)):
         for name in form.NAMES:
@@ -87,3 +108,10 @@ def test_the_fact_load_splits_a_hot_listener_and_a_hot_song(spark, star, explain
 def test_a_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, explain):
     rows = materialize(spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v"))
     assert "skew=true" in explain(lookup(rows, rows.groupBy("k").count(), "k").groupBy("k").sum("v", "count"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_genre_stream_splits_a_hit_song(spark, source, explain):
+    hit = source["song"].first().song_id
+    plays = materialize(spark.range(60_000, numPartitions=8).selectExpr(f"if(id % 3 = 0, {hit}, id) AS song_id", "id"))
+    assert "skew=true" in explain(with_genre_name(plays, matching(source["song"], plays, "song_id"), source["genre"]))
