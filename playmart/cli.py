@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.errors import InputRefused, LoadFailed
 from playmart.ingest.build import build_source
 from playmart.ingest.bulk_import import import_batch
+from playmart.ingest.checked_edits import apply_checked_edits
 from playmart.ingest.edit_logs import apply_edit_logs
+from playmart.ingest.merging import merge_by_name, merge_lookalikes
 from playmart.ingest.play_feed import ingest_plays, retry_quarantine
 from playmart.ingest.repairs import REPAIRS, repair_source
 from playmart.metrics.report import write_source_report, write_warehouse_report
@@ -21,10 +23,12 @@ from playmart.sources.extracts import open_tables, read_extract, register_views
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import IMPORT_ROWS, PLAY_FEED
 from playmart.sources.store import TableStore
+from playmart.sources.table import Table
 from playmart.streaming.activity import AddedThenPlayedStream, SessionsStream
 from playmart.streaming.edits import ListenerVersionsStream, PlaylistMirrorStream
 from playmart.streaming.plays import DailyGenrePlaysStream, FactPlaysStream, TopSongsStream
 from playmart.warehouse import maintenance
+from playmart.warehouse.feed import retry_fact_quarantine
 from playmart.warehouse.load import load_warehouse
 
 log = logging.getLogger("playmart")
@@ -83,10 +87,14 @@ def _parser() -> ArgumentParser:
         return arguments
 
     build = add(_build_source, "extracts", "source")
-    add(_import_batch, "path", "source")
-    add(_apply_edits, "extracts", "source")
+    importer = add(_import_batch, "path", "source")
+    importer.add_argument("--ignore-case", action="store_true", help="refuse names taken but for case and padding")
+    add(_merge_by_name, "path", "source")
+    add(_merge_lookalikes, "source")
+    editor = add(_apply_edits, "extracts", "source")
+    editor.add_argument("--checked", action="store_true", help="quarantine the edits that would break a rule")
     add(_ingest_plays, "path", "source")
-    add(_retry_quarantine, "source")
+    add(_retry_quarantine, "store")
     add(_repair, "extracts", "source").add_argument("repair", choices=REPAIRS)
 
     load = add(_load, "source", "warehouse")
@@ -101,12 +109,14 @@ def _parser() -> ArgumentParser:
     purge.add_argument("genre_ids", type=int, nargs="+")
     for arguments in (add(_source_report, "source", "output"), add(_warehouse_report, "warehouse", "output"), purge):
         arguments.add_argument("--as-of", type=date.fromisoformat, help="the day to count back from (default: today)")
+    add(_erase_listeners, "path", "source", "warehouse")
     add(_reset, "source", "warehouse")
     add(_check, "source", "warehouse")
 
     stream = add(_stream, "source", "landing", "store")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    stream.add_argument("--new-checkpoint", action="store_true", help="go on although the checkpoint was lost")
 
     run = add(_run, "extracts")
     run.add_argument("plan", choices=all_plans(), metavar="plan", help="one of: %(choices)s")
@@ -129,13 +139,26 @@ def _build_source(spark: SparkSession, args: Namespace) -> None:
 
 def _import_batch(spark: SparkSession, args: Namespace) -> None:
     """Add a bulk import to the source and quarantine its faulty rows."""
-    judged = import_batch(spark, read_extract(spark, args.path, IMPORT_ROWS), args.source)
-    _preview(judged.groupBy("verdict").count().orderBy("verdict"))
+    judged = import_batch(spark, read_extract(spark, args.path, IMPORT_ROWS), args.source, args.ignore_case)
+    _preview_verdicts(judged)
+
+
+def _merge_by_name(spark: SparkSession, args: Namespace) -> None:
+    """Add another system's rows that the source lacks by name, under new ids."""
+    _preview_verdicts(merge_by_name(spark, read_extract(spark, args.path, IMPORT_ROWS), args.source))
+
+
+def _merge_lookalikes(spark: SparkSession, args: Namespace) -> None:
+    """Merge the source's rows whose names differ only in case or trailing spaces."""
+    _preview(merge_lookalikes(spark, args.source))
 
 
 def _apply_edits(spark: SparkSession, args: Namespace) -> None:
     """Apply the three edit logs to the source."""
-    apply_edit_logs(spark, args.extracts, args.source)
+    if args.checked:
+        _preview_verdicts(apply_checked_edits(spark, args.extracts, args.source))
+    else:
+        apply_edit_logs(spark, args.extracts, args.source)
 
 
 def _ingest_plays(spark: SparkSession, args: Namespace) -> None:
@@ -145,8 +168,9 @@ def _ingest_plays(spark: SparkSession, args: Namespace) -> None:
 
 
 def _retry_quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Add the quarantined play events whose listener and song have since arrived."""
-    _preview(retry_quarantine(spark, args.source).orderBy("received_date", "verdict"))
+    """Add a source's or warehouse's quarantined play events whose listener and song have since arrived."""
+    retry = retry_fact_quarantine if "dim_listener" in TableStore(spark, args.store).snapshot() else retry_quarantine
+    _preview(retry(spark, args.store).orderBy("received_date", "verdict"))
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -175,6 +199,12 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
     maintenance.purge_genre_plays(spark, args.source, args.warehouse, args.genre_ids, args.as_of)
 
 
+def _erase_listeners(spark: SparkSession, args: Namespace) -> None:
+    """Delete the accounts in a table of listener_id, with all that is theirs, from both models."""
+    accounts = read_extract(spark, args.path, Table("accounts", {"listener_id": "bigint"}))
+    maintenance.erase_listeners(spark, args.source, args.warehouse, accounts)
+
+
 def _reset(spark: SparkSession, args: Namespace) -> None:
     """Empty both models."""
     maintenance.reset(spark, args.source, args.warehouse)
@@ -189,7 +219,10 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
-    STREAMS[args.job](spark, args.source, args.store).start(args.landing, args.every).awaitTermination()
+    job = STREAMS[args.job](spark, args.source, args.store)
+    if args.new_checkpoint:
+        job.accept_new_checkpoint()
+    job.start(args.landing, args.every).awaitTermination()
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -225,5 +258,9 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         _preview(rows)
 
 
+def _preview_verdicts(judged: DataFrame) -> None:
+    _preview(judged.groupBy("verdict").count().orderBy("verdict"))
+
+
 def _preview(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=False)

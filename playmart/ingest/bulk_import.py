@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import for_each, run_together
-from playmart.operators.constraints import has_null, text_rules
-from playmart.operators.relational import absent_from, any_of, first_per_key, flag_matches, union_all, unseen_rows
+from playmart.ingest.screening import has_bad_text, is_orphan, with_identity, with_parent_flags
+from playmart.operators.constraints import has_null
+from playmart.operators.relational import absent_from, first_per_key, union_all, unseen_rows
 from playmart.scratch import ScratchScope, materialize
 from playmart.sources import model
 from playmart.sources.mixed import rows_for
@@ -19,15 +20,8 @@ from playmart.sources.table import Table, Tables
 IMPORT_QUARANTINE = Table("import_quarantine", {**model.IMPORT_ROWS.columns, "verdict": "string"})
 IMPORT_ACCEPTED = Table("import_accepted", model.IMPORT_ROWS.columns)
 
-# Tables of one generation don't depend on each other, and their parents are all in earlier ones.
-_GENERATIONS = (
-    (model.GENRE, model.ARTIST, model.LISTENER),
-    (model.SONG, model.PLAYLIST),
-    (model.PLAYLIST_SONG, model.PLAY_HISTORY),
-)
 
-
-def import_batch(spark: SparkSession, import_rows: DataFrame, source: str) -> DataFrame:
+def import_batch(spark: SparkSession, import_rows: DataFrame, source: str, ignore_case: bool = False) -> DataFrame:
     """Append the import's sound rows to the stored tables, parents first, and quarantine the rest.
 
     A row's verdict is the first that applies:
@@ -37,7 +31,8 @@ def import_batch(spark: SparkSession, import_rows: DataFrame, source: str) -> Da
     * ``bad_text``: a name or email is blank or too long.
     * ``orphan``: it points at a parent that is neither stored nor accepted.
     * ``duplicate_key``: its key is stored, or a lower ``row_id`` that got this far has it.
-    * ``duplicate_name``: likewise for the name, or pair with a name, that must be unique.
+    * ``duplicate_name``: likewise for the name, or pair with a name, that must be unique. With
+      ``ignore_case``, names and emails that differ only in case or trailing spaces count as the same.
     * ``accepted``.
 
     All tables change together. Accepted rows are also kept as they came, in ``import_accepted``, so
@@ -49,8 +44,8 @@ def import_batch(spark: SparkSession, import_rows: DataFrame, source: str) -> Da
     with ScratchScope() as scope, TableStore(spark, source).change() as change:
         extended = {table.name: change[table.name] for table in model.SOURCE_TABLES}
         outcomes: list[_Outcome] = []
-        for tables in _GENERATIONS:
-            for outcome in for_each(spark, partial(_judge, import_rows, extended), tables):
+        for tables in model.GENERATIONS:
+            for outcome in for_each(spark, partial(_judge, import_rows, extended, ignore_case), tables):
                 extended[outcome.table] = extended[outcome.table].unionByName(outcome.accepted)
                 outcomes.append(outcome)
         reached = union_all(outcome.verdicts for outcome in outcomes)
@@ -70,7 +65,7 @@ class _Outcome(NamedTuple):
     verdicts: DataFrame
 
 
-def _judge(import_rows: DataFrame, source: Tables, table: Table) -> _Outcome:
+def _judge(import_rows: DataFrame, source: Tables, ignore_case: bool, table: Table) -> _Outcome:
     """Judge the rows offered to one table. ``source`` holds the parents accepted so far as well."""
     screened = _screen(rows_for(import_rows, table, "row_id"), table, source)
     if table.parents:
@@ -79,7 +74,8 @@ def _judge(import_rows: DataFrame, source: Tables, table: Table) -> _Outcome:
     accepted = with_free_key = materialize(_first_claims(screened.where("verdict IS NULL"), stored, table.key))
     if table.unique:
         exempt = has_null(table.unique)
-        with_free_name = _first_claims(with_free_key.where(~exempt), stored, table.unique)
+        claims, taken = (with_identity(rows, table, table.unique, ignore_case) for rows in (with_free_key, stored))
+        with_free_name = _first_claims(claims.where(~exempt), taken, ["identity"]).drop("identity")
         accepted = materialize(with_free_key.where(exempt).unionByName(with_free_name))
     # A row appears once for each hurdle that it reached, with the verdict for getting no further.
     verdicts = union_all(
@@ -106,13 +102,9 @@ def _file_away(change: Change, judged: DataFrame) -> None:
 
 def _screen(offered: DataFrame, table: Table, source: Tables) -> DataFrame:
     """Add the ``verdict`` of the rules that don't depend on the table's other rows; null if they pass."""
-    rows = offered
-    for column, parent in table.parents.items():
-        rows = flag_matches(rows, source[parent], [column], f"has_{parent}")
-    bad_text = any_of(rule for name in table.text_columns for rule in text_rules(name, model.MAX_TEXT_LENGTH).values())
-    orphan = any_of(F.expr(f"{column} IS NOT NULL AND NOT has_{parent}") for column, parent in table.parents.items())
-    verdict = F.when(has_null(table.not_null), "missing").when(bad_text, "bad_text").when(orphan, "orphan")
-    return rows.select(*offered.columns, verdict.alias("verdict"))
+    verdict = F.when(has_null(table.not_null), "missing").when(has_bad_text(table), "bad_text")
+    verdict = verdict.when(is_orphan(table), "orphan").alias("verdict")
+    return with_parent_flags(offered, table, source).select(*offered.columns, verdict)
 
 
 def _first_claims(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -89,6 +89,15 @@ def match_duplicate_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.duplicate_accounts(inputs["listener"], inputs["listener_edits"], inputs["play_history"])
 
 
+def match_trial_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the free trials of people who have an account or another trial, and those other accounts."""
+    inputs = Extracts(spark, data_dir)
+    everyone = inputs["listener"].union(inputs["trial_listener"])
+    plays = inputs["play_history"].union(inputs["trial_plays"])
+    people = accounts.duplicate_accounts(everyone, inputs["listener_edits"], plays)
+    return accounts.with_trials(people, inputs["trial_listener"])
+
+
 def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten new songs to each listener, holding the trailing month back to judge them by."""
     return recommend.recommend_songs(Extracts(spark, data_dir)["play_history"], MONTH_BEFORE)

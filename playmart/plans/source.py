@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.ingest import repairs, sandbox
+from playmart.ingest import merging, repairs, sandbox
 from playmart.ingest.build import build_source, profile_tables
 from playmart.ingest.bulk_import import import_batch
+from playmart.ingest.checked_edits import apply_checked_edits
 from playmart.ingest.edit_logs import EDITED_TABLES, apply_edit_logs, current_source
 from playmart.ingest.play_feed import ingest_plays, retry_quarantine
 from playmart.quality import imports, rules
@@ -31,12 +32,36 @@ def source_import_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_batch(spark, inputs["import_rows"], source.root).select("row_id", "entity", "verdict")
 
 
+def source_import_batch_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the bulk import likewise, but refuse names that only case or trailing spaces tell from taken ones."""
+    inputs = Extracts(spark, data_dir)
+    judged = import_batch(spark, inputs["import_rows"], copy_source(spark, inputs).root, ignore_case=True)
+    return judged.select("row_id", "entity", "verdict")
+
+
 def source_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the edit logs to a stored copy of the source and count what changed in each table."""
     before = copy_source(spark, data_dir, EDITED_TABLES)
     return count_changes(before, apply_edit_logs(spark, data_dir, before.root), EDITED_TABLES)
 
 
+def source_apply_checked_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the edit logs to a stored copy of the source under all its rules, and return each edit's verdict."""
+    return apply_checked_edits(spark, data_dir, copy_source(spark, data_dir).root)
+
+
+def source_merge_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the bulk import into a stored copy of the source by name, and return each row's verdict and id."""
+    inputs = Extracts(spark, data_dir)
+    source = copy_source(spark, inputs, [table for table in SOURCE_TABLES if table.unique])
+    return merging.merge_by_name(spark, inputs["import_rows"], source.root)
+
+
+def source_merge_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the lookalike rows of a stored copy of the source, and count what that does to each table."""
+    return merging.merge_lookalikes(spark, copy_source(spark, data_dir).root)
+
+
 def source_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the play feed to a stored copy of the history and count events per day and verdict."""
     inputs = Extracts(spark, data_dir)

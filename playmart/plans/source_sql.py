@@ -51,17 +51,26 @@ def _draw(*key: str) -> str:
     return f"('0x' || left(md5(concat_ws(':', 42, {', '.join(key)})), 15))::bigint"
 
 
-def _judge(table: str) -> str:
+def _fold(value: str) -> str:
+    return f"lower(rtrim({value}::varchar, ' '))"
+
+
+def _bad_text(table: str) -> str:
+    texts = ["entity_name"] * (table in _NAME_PARTNERS) + ["email"] * (table == "listener")
+    return " or ".join(f"trim({text}, ' ') = '' or length({text}) > 100" for text in texts) or "false"
+
+
+def _judge(table: str, ignore_case: bool) -> str:
     """Judge one table's import rows. Stored rows take part with a null row_id, which ranks first."""
     missing = " or ".join(f"{column} is null" for column in _KEYS[table] + _ALSO_REQUIRED.get(table, []))
-    texts = ["entity_name"] * (table in _NAME_PARTNERS) + ["email"] * (table == "listener")
-    bad_text = " or ".join(f"trim({text}, ' ') = '' or length({text}) > 100" for text in texts) or "false"
+    bad_text = _bad_text(table)
     orphan = " or ".join(
         f"{parent}_id not in (select {parent}_id from judged_{parent} where verdict = 'accepted')"
         f" and {parent}_id is not null"
         for parent in _PARENTS.get(table, [])
     )
     partner = _NAME_PARTNERS.get(table, "null")
+    name = f"{_fold('entity_name')}, {_fold(partner)}" if ignore_case else f"entity_name, {partner}"
     return f"""
     screened_{table} as (
         select *, case when row_id is null then null when {missing} then 'missing' when {bad_text} then 'bad_text'
@@ -74,7 +83,7 @@ def _judge(table: str) -> str:
         from screened_{table}),
     judged_{table} as (
         select *, coalesce(fault, case when row_id is not null and entity_name is not null and {partner} is not null
-            and 1 < row_number() over (partition by fault, entity_name, {partner} order by row_id nulls first)
+            and 1 < row_number() over (partition by fault, {name} order by row_id nulls first)
             then 'duplicate_name' else 'accepted' end) as verdict
         from keyed_{table})"""
 
@@ -86,11 +95,14 @@ SOURCE_STORE_BUILD = " union all ".join(
     for column in columns
 )
 
-SOURCE_IMPORT_BATCH = f"""
-with {_STORED_AND_OFFERED}, {", ".join(map(_judge, _COLUMNS))}
-select row_id, entity, coalesce(verdict, 'bad_entity') as verdict
-from import_rows
-left join ({" union all ".join(f"select row_id, verdict from judged_{table}" for table in _COLUMNS)}) using (row_id)"""
+SOURCE_IMPORT_BATCH, SOURCE_IMPORT_BATCH_IGNORING_CASE = (
+    f"""
+    with {_STORED_AND_OFFERED}, {", ".join(_judge(table, ignore_case) for table in _COLUMNS)},
+    verdicts as ({" union all ".join(f"select row_id, verdict from judged_{table}" for table in _COLUMNS)})
+    select row_id, entity, coalesce(verdict, 'bad_entity') as verdict
+    from import_rows left join verdicts using (row_id)"""
+    for ignore_case in (False, True)
+)
 
 SOURCE_APPLY_EDITS = " union all ".join(
     f"""select '{table}' as table_name, count(*) filter (was is null) as inserted,
@@ -102,6 +114,130 @@ SOURCE_APPLY_EDITS = " union all ".join(
 )
 
 
+def _judge_writes(table: str) -> str:
+    key, partner = ", ".join(_KEYS[table]), _NAME_PARTNERS.get(table, "null")
+    required = [f"{column} is null" for column in _KEYS[table]]
+    required += [f"not is_delete and {column} is null" for column in _ALSO_REQUIRED.get(table, [])]
+    orphan = " or ".join(
+        f"""{parent}_id is not null and {parent}_id not in (select {parent}_id from {parent}
+            union select {parent}_id from written_{parent} where not is_delete and verdict = 'accepted')"""
+        for parent in _PARENTS.get(table, [])
+    )
+    return f"""
+    screened_{table} as (
+        select *, if(not is_delete and entity_name is not null and {partner} is not null,
+                     [entity_name, {partner}::varchar], null) as claim,
+               case when {" or ".join(required)} then 'missing'
+                    when not is_delete and ({_bad_text(table)}) then 'bad_text' end as first_fault
+        from edits where entity = '{table}'),
+    holders_{table} as (
+        select [entity_name, {partner}::varchar] as held, {_KEYS[table][0]} as holder from everything
+        where entity = '{table}' and row_id is null),
+    latest_{table} as (
+        select *, coalesce(first_fault, case
+            when 1 < row_number() over (partition by first_fault, {key} order by edited_at desc, edit_id desc)
+                then 'superseded'
+            when not is_delete and ({orphan or "false"}) then 'orphan'
+            when exists (from holders_{table} where held = claim and holder != {_KEYS[table][0]})
+                then 'duplicate_name' end) as fault
+        from screened_{table}),
+    written_{table} as materialized (
+        select *, coalesce(fault, if(claim is not null and 1 < row_number() over (
+            partition by fault, claim order by edited_at, edit_id), 'duplicate_name', 'accepted')) as verdict
+        from latest_{table})"""
+
+
+def _judge_deletes(table: str) -> str:
+    children = (child for child, parents in _PARENTS.items() if table in parents)
+    used = " or ".join(f"{table}_id in (select {table}_id from surviving_{child})" for child in children)
+    referenced = f"{table}_id in (select {table}_id from {table}) and ({used})" if used else "false"
+    return f"""
+    judged_{table} as materialized (
+        select * replace (if(verdict = 'accepted' and is_delete and {referenced}, 'referenced', verdict) as verdict)
+        from written_{table}),
+    surviving_{table} as (
+        from (from everything where entity = '{table}' and row_id is null)
+        anti join (from judged_{table} where verdict = 'accepted') using ({", ".join(_KEYS[table])})
+        union all by name from judged_{table} where verdict = 'accepted' and not is_delete)"""
+
+
+_EDITED_TABLES = [*_COLUMNS][:-1]
+
+SOURCE_APPLY_CHECKED_EDITS = f"""
+with {_STORED_AND_OFFERED},
+edits as (
+    select *, 'listener_edits' as log_name, 'listener' as entity,
+           listener_name as entity_name, created_date as entity_date from listener_edits
+    union by name select *, 'entry_edits' as log_name, 'playlist_song' as entity from entry_edits
+    union by name select * replace (if(entity in ('genre', 'artist', 'song', 'playlist'), entity, null) as entity),
+                         'catalog_edits' as log_name from catalog_edits),
+surviving_play_history as (from play_history),
+{", ".join([*map(_judge_writes, _EDITED_TABLES), *map(_judge_deletes, reversed(_EDITED_TABLES))])}
+select log_name, edit_id, 'bad_entity' as verdict from edits where entity is null
+{" ".join(f"union all select log_name, edit_id, verdict from judged_{table}" for table in _EDITED_TABLES)}"""
+
+
+def _merge_by_name(table: str) -> str:
+    parents = _PARENTS.get(table, [])
+    resolved = "".join(
+        f""", coalesce((select arg_min(source_id, p.row_id) from merged_{parent} p
+                        where p.{parent}_id = o.{parent}_id and verdict != 'rejected'),
+                       (select p.{parent}_id from {parent} p where p.{parent}_id = o.{parent}_id)) as new_{parent}"""
+        for parent in parents
+    )
+    owner, stored_owner = (f"new_{parents[0]}", f"{parents[0]}_id") if parents else ("0", "0")
+    faults = [_bad_text(table), f"entity_name is null or {owner} is null"]
+    faults += [f"{parent}_id is not null and new_{parent} is null" for parent in parents]
+    faults += [f"{column} is null" for column in _ALSO_REQUIRED.get(table, [])]
+    return f"""
+    placed_{table} as (
+        select *, case when is_faulty then 'rejected'
+                       when stored_id is null and row_id = min(row_id) over (partition by is_faulty, name, owner)
+                       then 'inserted' else 'present' end as verdict
+        from (select *, {_fold("entity_name")} as name, {owner} as owner,
+                     coalesce({" or ".join(faults)}, false) as is_faulty
+              from (select * {resolved} from import_rows o where entity = '{table}'))
+        left join (select name, owner, min(id) as stored_id from (
+                       select {_fold(f"{table}_name")} as name, {stored_owner} as owner, {table}_id as id from {table})
+                   group by all) using (name, owner)),
+    merged_{table} as materialized (
+        select *, if(is_faulty, null, min(id) over (partition by is_faulty, name, owner)) as source_id
+        from (select *, if(verdict = 'inserted', (select coalesce(max({table}_id), 0) from {table})
+                           + row_number() over (partition by verdict order by row_id), stored_id) as id
+              from placed_{table}))"""
+
+
+SOURCE_MERGE_BY_NAME = f"""
+with {", ".join(map(_merge_by_name, _NAME_PARTNERS))}
+{" union all ".join(f"select row_id, entity, verdict, source_id from merged_{table}" for table in _NAME_PARTNERS)}"""
+
+
+def _merge_lookalikes(table: str) -> str:
+    parents = _PARENTS.get(table, [])
+    moved = {f"{parent}_id": f"coalesce(to_{parent}, {parent}_id) as {parent}_id" for parent in parents}
+    redirected = f"""
+    redirected_{table} as (
+        select {", ".join(moved.get(column, column) for column in _COLUMNS[table])},
+               {" or ".join(f"to_{parent} is not null" for parent in parents) or "false"} as is_moved
+        from {table} {" ".join(f"left join moves_{parent} using ({parent}_id)" for parent in parents)})"""
+    if table not in _NAME_PARTNERS:
+        return f"{redirected}, after_{table} as (select distinct * exclude (is_moved) from redirected_{table})"
+    name, partner = _fold(f"{table}_name"), _fold(_NAME_PARTNERS[table])
+    return f"""{redirected},
+    moves_{table} as (
+        select {table}_id, min({table}_id) over (partition by {name}, {partner}) as to_{table} from redirected_{table}
+        where {name} is not null and {partner} is not null qualify to_{table} != {table}_id),
+    after_{table} as (from {table} anti join moves_{table} using ({table}_id))"""
+
+
+SOURCE_MERGE_LOOKALIKES = f"with {', '.join(map(_merge_lookalikes, _COLUMNS))} " + " union all ".join(
+    f"""select '{table}' as table_name, count(*) filter (is_moved) as redirected,
+        count(*) - (select count(*) from after_{table}) as removed, (select count(*) from after_{table}) as row_count
+        from redirected_{table}"""
+    for table in _COLUMNS
+)
+
+
 def _verdicts(feed: str, plays: str, listeners: str, songs: str) -> str:
     return f"""(
     select f.*, case

@@ -15,13 +15,14 @@ from playmart.errors import LoadFailed
 from playmart.functions.dates import moment, month_key, month_label
 from playmart.ingest.edit_logs import current_source
 from playmart.ingest.play_feed import distinct_plays
+from playmart.ingest.repairs import closed_accounts
 from playmart.metrics.source import SourceMetrics
 from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.operators.relational import union_all
 from playmart.plans.dates import AS_OF, FIRST_RUN, HALF_YEARLY_RUNS, RERUN, SECOND_RUN
 from playmart.plans.source import copy_source
 from playmart.quality import audit, rules
-from playmart.scratch import materialize, new_location
+from playmart.scratch import in_own_scope, materialize, new_location
 from playmart.sources.extracts import Extracts
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import GENRE, PLAY_HISTORY, SONG, SOURCE_TABLES
@@ -32,7 +33,7 @@ from playmart.warehouse.calendar import calendar_of_plays
 from playmart.warehouse.catch_up import catch_up
 from playmart.warehouse.load import load_warehouse
 from playmart.warehouse.play_keys import assign_play_keys
-from playmart.warehouse.schema import LOADED_TABLES
+from playmart.warehouse.schema import LOADED_TABLES, source_name
 
 PURGED_GENRES = (10, 15)
 
@@ -50,7 +51,7 @@ def etl_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_rerun_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the same source twice and count the rows that the second load changed, which is none."""
-    load = partial(load_warehouse, spark, data_dir, new_location(spark, "warehouse"), keys=KeyPolicy.TRUST)
+    load = partial(load_warehouse, spark, data_dir, new_location(spark, "warehouse"))
     before, after = load(FIRST_RUN).loaded(), load(RERUN).loaded()
     stamps = union_all(
         after[name].selectExpr(f"'{name}' AS table_name", "max(updated_dt) AS last_updated") for name in LOADED_TABLES
@@ -143,6 +144,7 @@ def listener_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listener_versions(load_star(spark, data_dir, "dim_listener", with_history=True))
 
 
+@in_own_scope
 def point_in_time_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each play with the name and email that its listener had on that day."""
     inputs = Extracts(spark, data_dir)
@@ -190,6 +192,20 @@ def lapsed_genres_after_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(form.lapsed_genres().selectExpr(f"'{model}' AS model", "*") for model, form in forms.items())
 
 
+def erase_listeners_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the closed accounts from both models, and count each table's removed and remaining rows."""
+    inputs = Extracts(spark, data_dir)
+    source, star = run_together(
+        spark, lambda: copy_source(spark, inputs), lambda: load_star(spark, inputs, *LOADED_TABLES, with_history=True)
+    )
+    closed = closed_accounts(inputs["listener_edits"])
+    erased_source, erased_star = maintenance.erase_listeners(spark, source.root, star.root, closed)
+    in_star = ("dim_listener", "dim_playlist", "fact_playlist_song", "fact_play_history")
+    in_source = (source_name(LOADED_TABLES[name]) for name in in_star)
+    counts = audit.count_rows(source, erased_source, in_source).union(audit.count_rows(star, erased_star, in_star))
+    return counts.selectExpr("table_name", "rows_before - rows_after AS removed", "rows_after AS remaining")
+
+
 def reset_source_and_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a source and a warehouse, reset both, and count every table before and after."""
     source, star = _both_models(spark, Extracts(spark, data_dir), SOURCE_TABLES, LOADED_TABLES)

@@ -1,6 +1,15 @@
 """What the plans in ``warehouse`` must return, in DuckDB SQL."""
 
-from playmart.plans.shared_sql import EDITED, FACTS, FEED_PLAYS, LISTENER_STATES, LISTENER_VERSIONS, LOADABLE, PURGED
+from playmart.plans.shared_sql import (
+    EDITED,
+    FACTS,
+    FEED_PLAYS,
+    LISTENER_STATES,
+    LISTENER_VERSIONS,
+    LOADABLE,
+    PURGED,
+    last_edits,
+)
 
 _START, _END = "timestamp '2000-01-01'", "timestamp '2079-01-01'"
 _RUN_1, _RUN_2 = "timestamp '2025-06-15 10:00:00'", "timestamp '2025-07-01 10:00:00'"
@@ -240,3 +249,23 @@ RESET_SOURCE_AND_WAREHOUSE = " union all ".join(
         *(f"select '{name}', count(*), 0 from {name}" for name in (*_ENTITIES, "playlist_song", "play_history")),
     ]
 )
+
+_CLOSED = "listener_id in (from closed)"
+_OF_CLOSED = f"playlist_id in (select playlist_id from playlist where {_CLOSED})"
+
+ERASE_LISTENERS_EVERYWHERE = f"""
+with closed as (select listener_id from {last_edits("listener_edits", "listener_id")} where is_delete)
+""" + " union all ".join(
+    f"""select '{table}' as table_name, count(*) filter ({doomed}) as removed,
+        count(*) - count(*) filter ({doomed}) + {int(table.startswith("dim_"))} as remaining from {rows}"""
+    for table, rows, doomed in (
+        ("listener", "listener", _CLOSED),
+        ("playlist", "playlist", _CLOSED),
+        ("playlist_song", "playlist_song", _OF_CLOSED),
+        ("play_history", "play_history", _CLOSED),
+        ("dim_listener", LISTENER_VERSIONS, _CLOSED),
+        ("dim_playlist", "playlist", _CLOSED),
+        ("fact_playlist_song", _ENTRIES, _OF_CLOSED),
+        ("fact_play_history", FACTS, _CLOSED),
+    )
+)

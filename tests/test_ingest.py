@@ -1,15 +1,20 @@
 """The jobs that change the stored source. Names and emails are made up for the tests."""
 
+import random
+
 import pytest
 
 from playmart.errors import KeyViolation
 from playmart.ingest.build import build_source
 from playmart.ingest.bulk_import import import_batch
-from playmart.ingest.edit_logs import apply_edit_logs
+from playmart.ingest.checked_edits import apply_checked_edits
+from playmart.ingest.edit_logs import EDITED_TABLES, apply_edit_logs, current_source
+from playmart.ingest.merging import merge_by_name, merge_lookalikes
 from playmart.ingest.play_feed import ingest_plays
 from playmart.ingest.repairs import REPAIRS, repair_source
+from playmart.quality.rules import check_source
 from playmart.sources.keys import KeyPolicy
-from playmart.sources.model import IMPORT_ROWS, INPUT_TABLES, PLAY_HISTORY
+from playmart.sources.model import EDIT_LOGS, IMPORT_ROWS, INPUT_TABLES, PLAY_HISTORY
 from playmart.sources.store import TableStore
 from tests.awkward_inputs import awkward_tables
 from tests.support import at, contents, day, inputs, rows_of
@@ -123,3 +128,95 @@ def test_a_repair_changes_its_table_only_the_first_time(spark, tmp_path, repair)
     before = contents(build_source(spark, tables, tmp_path, [INPUT_TABLES[name]]))
     once = contents(repair_source(spark, repair, tables, tmp_path))
     assert before != once == contents(repair_source(spark, repair, tables, tmp_path))
+
+
+def test_logs_split_over_several_nights_in_any_order_end_like_one_run(spark, tmp_path):
+    tables, chance = awkward_tables(seed=4), random.Random(4)
+    shuffled = {log.name: chance.sample(tables[log.name], len(tables[log.name])) for log in EDIT_LOGS}
+    build_source(spark, inputs(spark, **tables), tmp_path)
+    for night in range(3):
+        logs = inputs(spark, **{log: rows[night::3] for log, rows in shuffled.items()})
+        stored = apply_edit_logs(spark, logs, tmp_path)
+    at_once = current_source(inputs(spark, **tables))
+    for table in EDITED_TABLES:
+        assert rows_of(stored[table.name]) == rows_of(at_once[table.name])
+
+
+def test_an_import_that_ignores_case_refuses_lookalikes(spark, tmp_path):
+    build_source(spark, inputs(spark, **STORED), tmp_path)
+    names = ["ADA ", " Ada", "Cy", "cy"]
+    rows = [offer(row, "artist", artist_id=row, entity_name=name) for row, name in enumerate(names, start=2)]
+    judged = import_batch(spark, inputs(spark, import_rows=rows)["import_rows"], tmp_path, ignore_case=True)
+    assert rows_of(judged.where("verdict = 'duplicate_name'"), "entity_name") == [("ADA ",), ("cy",)]
+    assert rows_of(TableStore(spark, tmp_path).snapshot()["artist"]) == [(1, "Ada"), (3, " Ada"), (4, "Cy")]
+
+
+def test_checked_edits_break_no_rule_and_the_refused_ones_are_kept_once(spark, tmp_path):
+    def edit(entity, key, name, is_delete=False, artist=None):
+        return is_delete, entity, None, artist if entity == "song" else key, key, None, None, name
+
+    expected = {
+        edit("Artist", 5, "Eve"): "bad_entity",
+        edit("artist", 5, None): "missing",
+        edit("artist", 5, "  "): "bad_text",
+        edit("artist", 3, "Draft"): "superseded",
+        edit("song", 3, "Before its artist", artist=3): "accepted",
+        edit("artist", 3, "Di"): "accepted",
+        edit("artist", 4, "Di"): "duplicate_name",
+        edit("artist", 6, "Ada"): "duplicate_name",
+        edit("song", 4, "Of a refused artist", artist=4): "orphan",
+        edit("song", 1, None, is_delete=True): "referenced",
+        edit("artist", 1, None, is_delete=True): "referenced",
+        edit("artist", 2, None, is_delete=True): "accepted",
+        edit("song", 2, None, is_delete=True): "accepted",
+    }
+    stored = STORED | {"artist": [(1, "Ada"), (2, "Cy")], "song": [(1, "Intro", 1, None), (2, "Unplayed", 2, None)]}
+    build_source(spark, inputs(spark, **stored), tmp_path)
+    edits = [(number, at("2025-06-20"), *values) for number, values in enumerate(expected)]
+    for _ in range(2):
+        verdicts = apply_checked_edits(spark, inputs(spark, catalog_edits=edits + edits[:2]), tmp_path)
+        assert rows_of(verdicts, "edit_id", "verdict") == list(enumerate(expected.values()))
+    source = TableStore(spark, tmp_path).snapshot()
+    assert (rows_of(source["artist"]), rows_of(source["song"], "song_id")) == ([(1, "Ada"), (3, "Di")], [(1,), (3,)])
+    assert rows_of(check_source(source).where("bad_rows > 0")) == []
+    refused = [(*row, verdict) for row, verdict in zip(edits, expected.values())]
+    assert rows_of(source["catalog_edits_quarantine"]) == refused[:3] + refused[6:11]
+
+
+def test_foreign_rows_are_merged_by_name_once_with_their_references_translated(spark, tmp_path):
+    build_source(spark, inputs(spark, **STORED), tmp_path)
+    expected = {
+        offer(1, "song", song_id=70, entity_name="INTRO ", artist_id=50): ("present", 1),
+        offer(2, "song", song_id=71, entity_name="Intro", artist_id=1, genre_id=9): ("inserted", 2),
+        offer(3, "artist", artist_id=50, entity_name="ada"): ("present", 1),
+        offer(4, "artist", artist_id=1, entity_name="Cy "): ("inserted", 2),
+        offer(5, "artist", artist_id=52, entity_name="CY"): ("present", 2),
+        offer(6, "genre", genre_id=9, entity_name="Folk"): ("inserted", 1),
+        offer(7, "listener", listener_id=60, entity_name="Di"): ("rejected", None),
+        offer(8, "playlist", entity_name="Mix", listener_id=60): ("rejected", None),
+        offer(9, "listener", listener_id=61, entity_name="di", entity_date=JUNE): ("inserted", 2),
+        offer(10, "playlist", entity_name="Mix", listener_id=1): ("inserted", 1),
+    }
+    rows = inputs(spark, import_rows=list(expected))["import_rows"]
+    assert [row[2:] for row in rows_of(merge_by_name(spark, rows, tmp_path))] == list(expected.values())
+    merged = contents(TableStore(spark, tmp_path).snapshot())
+    assert (merged["artist"][1:], merged["song"][1:]) == ([(2, "Cy ")], [(2, "Intro", 2, 1)])
+    assert merged["merge_quarantine"] == list(expected)[6:8]
+    merge_by_name(spark, rows, tmp_path)
+    assert contents(TableStore(spark, tmp_path).snapshot()) == merged
+
+
+def test_merging_lookalikes_cascades_to_songs_and_plays_and_then_rests(spark, tmp_path):
+    lookalikes = {
+        "artist": [(1, "Ada"), (2, "ADA "), (3, " Ada")],
+        "song": [(1, "Intro", 2, None), (2, "intro", 1, 9), (3, "Intro", None, None), (4, "Intro", None, None)],
+        "play_history": [(1, 1, JUNE), (1, 2, JUNE), (7, 2, JUNE)],
+    }
+    build_source(spark, inputs(spark, **STORED | lookalikes), tmp_path)
+    counts = merge_lookalikes(spark, tmp_path).where("removed > 0")
+    assert rows_of(counts) == [("artist", 0, 1, 2), ("play_history", 2, 1, 2), ("song", 1, 1, 3)]
+    merged = contents(TableStore(spark, tmp_path).snapshot())
+    assert (merged["song"][0], merged["play_history"]) == ((1, "Intro", 1, None), [(1, 1, JUNE), (7, 1, JUNE)])
+    assert merged["merged_ids"] == [("artist", 2, 1), ("song", 2, 1)]
+    merge_lookalikes(spark, tmp_path)
+    assert contents(TableStore(spark, tmp_path).snapshot()) == merged
