@@ -27,7 +27,7 @@ MARKED, UNDECIDED = -1, -2
 MAX_WINDOWS = 23
 
 _SCAN_BYTES = 1 << 16
-_SORT_BYTES = 1 << 18
+_SORT_BYTES = 200_000
 _MAX_SORTED_TOGETHER = 16
 _RECUT_FRAGMENTS = 10_000
 
@@ -52,13 +52,10 @@ def document_key(records: np.ndarray) -> np.ndarray:
 
 def shared_anchors(records: np.ndarray) -> np.ndarray:
     """Return which records have an anchor that more than one document holds."""
-    order = np.argsort(records["anchor"])
-    is_first = changes(records["anchor"][order])
-    group = np.cumsum(is_first)
-    is_shared = np.zeros(len(records) + 1, bool)
-    is_shared[group[changes(records["doc_id"][order]) & ~is_first]] = True
-    shared = np.empty(len(records), bool)
-    shared[order] = is_shared[group]
+    order, starts, sizes = _by_anchor(records)
+    doc_ids, shared = records["doc_id"][order], np.empty(len(records), bool)
+    others_so_far = offsets_of(doc_ids != np.repeat(doc_ids[starts], sizes))
+    shared[order] = np.repeat(others_so_far[starts + sizes] > others_so_far[starts], sizes)
     return shared
 
 
@@ -109,17 +106,23 @@ class Fragmenter:
         is_kept = is_first_in_text & ~is_later
         return fragments.compress(is_kept), findings(fragments, sources).compress(~is_kept)
 
+    def thinned(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply ``combine`` to the anchors that have too many fragments to be sorted together, and to no others."""
+        order, _, sizes = _by_anchor(fragments)
+        is_crowded = np.repeat(sizes > _MAX_SORTED_TOGETHER, sizes)
+        distinct, found = self.combine(fragments.take(order[is_crowded]))
+        return joined([fragments.take(order[~is_crowded]), distinct]), found
+
     def compare(self, fragments: np.ndarray) -> Records:
         """Yield findings that mark every window which an earlier document also has among ``fragments``.
 
-        The different fragments of an anchor are suffix-sorted as one text. Where they are many, longer
-        anchors first divide them, so that all texts stay short.
+        The fragments of an anchor are suffix-sorted as one text. Where they are too many for that, equal ones
+        are first combined, and then longer anchors divide the rest, so that all texts stay short.
         """
         for longer in (*self._anchor_lengths[1:], None):
-            fragments, found = self.combine(fragments)
+            fragments, found = self.thinned(fragments)
             yield found
-            order = np.argsort(fragments["anchor"])
-            starts, sizes = runs(changes(fragments["anchor"][order]))
+            order, starts, sizes = _by_anchor(fragments)
             is_crowded = (sizes > _MAX_SORTED_TOGETHER) & (longer is not None)
             due = np.flatnonzero((sizes > 1) & ~is_crowded)
             due = due[np.argsort(sizes[due])]
@@ -134,17 +137,19 @@ class Fragmenter:
         """Equal windows are neighbours in their group's suffix array. Mark all but the earliest document's."""
         data, offsets = self._bytes_of(fragments)
         suffixes = suffix_arrays(data, offsets[offsets_of(group_sizes)])
-        owner = arrays.owners(offsets)[suffixes]
-        is_window = suffixes + self.length <= offsets[owner + 1]
-        suffixes, owner = suffixes[is_window], owner[is_window]
+        owner = np.full(len(data), -1, np.int32)
+        owner[ranges(offsets[:-1], fragments["windows"])] = np.repeat(np.arange(len(fragments)), fragments["windows"])
+        suffixes = suffixes[owner.take(suffixes) >= 0]
         windows = sliding_window_view(data, self.length)[suffixes].view(f"S{self.length}").ravel()
         starts, sizes = runs(changes(windows))
-        doc_ids = fragments["doc_id"][owner]
-        is_later = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, starts), sizes)
-        later = findings(fragments).take(owner[is_later])
-        later["start"] += (suffixes - offsets[owner])[is_later]
-        later["windows"] = 1
-        return later
+        doc_ids = fragments["doc_id"][owner[suffixes]]
+        later = np.sort(suffixes[doc_ids > np.repeat(np.minimum.reduceat(doc_ids, starts), sizes)])
+        firsts, counts = runs(changes(later - np.arange(len(later))))
+        holders = owner[later[firsts]]
+        found = findings(fragments).take(holders)
+        found["start"] += later[firsts] - offsets[holders]
+        found["windows"] = counts
+        return found
 
     def _bytes_of(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = fragments["windows"].astype(np.int64) + self.length - 1
@@ -206,6 +211,12 @@ class Fragmenter:
         yield pa.record_batch(columns | {"spans": arrays.list_array(spans, offsets_of(counts))})
 
 
+def _by_anchor(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the order of ``records`` by anchor, and each anchor's start and size in it."""
+    order = np.argsort(records["anchor"])
+    return order, *runs(changes(records["anchor"][order]))
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

@@ -4,11 +4,12 @@ No task can sort the suffixes of a whole corpus, and shuffling a row per suffix
 The corpus is therefore cut into fragments in such a way that equal windows always meet (see ``fragments``):
 
 1. The hashes of all anchors are shuffled. Only text around an anchor that two documents hold can repeat.
-2. That text is shuffled as fragments, by anchor. Equal fragments are combined before and after.
-3. The different fragments of each anchor are suffix-sorted, which brings equal windows together.
+2. That text is shuffled as fragments, by anchor. Equal fragments of a crowded anchor are combined first.
+3. The fragments of each anchor are suffix-sorted, which brings equal windows together.
 4. The later windows return to their documents and are merged into spans.
 
-Hashes only decide where bytes are compared. Every removal rests on a comparison of the bytes themselves.
+Anchors only decide where bytes are compared, so a collision of their hashes costs time but never a byte. Of a
+group of whole copies, recognized by SHA-256, only the first takes part.
 """
 
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from playmart.llm.arrays import Batches
 from playmart.llm.fragments import ANCHOR, FINDING, UNDECIDED, Fragmenter, document_key
 from playmart.llm.frames import let, shuffle_partitions, written_steps
 from playmart.llm.packing import PackedShuffle, Producer, Records, buffered
+from playmart.operators.relational import broadcast_if_few, lookup
 from playmart.scratch import materialize
 
 MIN_LENGTH = 50
@@ -63,11 +65,13 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, hot_count: int =
     )
     texts = rows.where("doc_id IS NOT NULL").select("doc_id", "version", F.lit(0).alias("start"), "text")
     with written_steps(docs.sparkSession) as scope:
+        copies = materialize(_later_copies(texts, min_length))
+        texts = texts.join(broadcast_if_few(copies, copies.count()), ["doc_id", "version"], "left_anti")
         fragmenter = Fragmenter(min_length)
         search = _Search(fragmenter, _hot_anchors(texts, fragmenter, hot_count))
         suspects = _with_spans(texts, materialize(search.suspect_spans(texts)), "inner")
         passages = materialize(suspects.select("doc_id", "version", F.inline(let(F.col("text"), _inside_spans))))
-        repeated = scope.keep(search.repeated_spans(passages))
+        repeated = scope.keep(search.repeated_spans(passages).union(copies))
     marked = _with_spans(rows, repeated, "left").withColumn("spans", F.coalesce("spans", F.array()))
     pieces = let(F.col("text"), _outside_spans).alias("pieces")
     return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", pieces, "other")
@@ -84,6 +88,15 @@ def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return cut_repeats(docs, min_length).selectExpr("other.*", text).select(*columns)
 
 
+def _later_copies(texts: DataFrame, min_length: int) -> DataFrame:
+    """Return one span over each text that an earlier document has whole. It holds nothing that the original lacks."""
+    digests = texts.selectExpr("doc_id", "version", "length(text) AS size", "sha2(text, 256) AS digest")
+    digests = materialize(digests.where(f"size >= {min_length}"))
+    holders = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    later = lookup(digests, holders.where("first_id < last_id"), "digest").where("doc_id > first_id")
+    return later.selectExpr("doc_id", "version", "array(struct(0 AS start, size AS end)) AS spans").distinct()
+
+
 def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Join by hashing the spans, so that the texts need not be sorted."""
     return texts.join(spans.hint("shuffle_hash"), ["doc_id", "version"], how)
@@ -158,14 +171,14 @@ class _Search:
             yield records
 
     def _fragments(self, batches: Batches) -> Records:
-        """Yield each task's different fragments. Those of a hot anchor go window by window, each its own anchor."""
+        """Yield a task's fragments. Those of a hot anchor go window by window, each window its own anchor."""
         for records in buffered(self.fragmenter.scan(batches, self.fragmenter.dtype)):
-            distinct, found = self.fragmenter.combine(records)
-            is_hot = self._is_hot(distinct)
-            yield from (distinct.compress(~is_hot), self._decided(found))
-            for windows in self.fragmenter.recut(distinct.compress(is_hot), self.fragmenter.length):
-                distinct_windows, found = self.fragmenter.combine(windows)
-                yield from (distinct_windows, self._decided(found))
+            remaining, found = self.fragmenter.thinned(records)
+            is_hot = self._is_hot(remaining)
+            yield from (remaining.compress(~is_hot), self._decided(found))
+            for windows in self.fragmenter.recut(remaining.compress(is_hot), self.fragmenter.length):
+                distinct, found = self.fragmenter.combine(windows)
+                yield from (distinct, self._decided(found))
 
     def _decided(self, found: np.ndarray) -> np.ndarray:
         return fragments.converted(found, self.fragmenter.dtype, source=found["source"])

@@ -40,7 +40,7 @@ class _Groups:
         # A group's members are listed once, in text order. Those that have since moved on are skipped.
         self._lists = np.empty(2 * count, np.int64)
         self._used = 0
-        order = np.argsort(symbols, kind="stable")
+        order = np.sort(symbols << 32 | np.arange(count)) & 2**32 - 1
         starts, sizes = runs(changes(symbols[order]))
         self._open(starts, order, starts, sizes)
 
