@@ -8,7 +8,7 @@ corpus, and the others once per block of documents that holds them. The document
 import base64
 import heapq
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white-space character can start in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 LONGEST_FOLDED_WORD = 256
 
 # The common words are picked from one text in eight. Their number and length bound what is broadcast.
@@ -44,7 +44,9 @@ _SAMPLED_SHARE = 1 / 8
 _RANK_BUCKETS = 1 << 15
 _POSITION_BITS = 9
 _NO_MERGE = 2**31 - 2**_POSITION_BITS
-_ITEMS_AT_ONCE = 200_000
+_ITEMS_AT_ONCE = 100_000
+
+Finish = Callable[[pa.ListArray], dict[str, pa.Array]]
 
 
 @dataclass(frozen=True)
@@ -78,26 +80,42 @@ class BytePairCoder:
         quadratic in a word's length, so a word of more than ``LONGEST_FOLDED_WORD`` bytes gets the same
         merges from a heap; texts and words may thus have any length.
         """
+        return self._encoded(docs, block_bytes, common_words, lambda ids: {"token_ids": ids}, "token_ids array<int>")
+
+    def decode(self, token_ids: Column) -> Column:
+        """Return the bytes that ``token_ids`` stand for. Null and unknown ids add none, nor does a null array."""
+        pieces = self._pieces()
+        return F.arrow_udf(lambda ids: _decoded(ids.fill_null([]), pieces), "binary")(token_ids)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Encode ``docs`` as ``encode`` does, and decode the ids in the same task, which spares the JVM each id.
+
+        The result has ``doc_id``, the ``packed_ids`` as little-endian unsigned 32-bit integers, as trainers read
+        them, and the ``decoded`` bytes.
+        """
+        pieces = self._pieces()
+
+        def finish(ids: pa.ListArray) -> dict[str, pa.Array]:
+            packed = ids.flatten().to_numpy().astype("<u4").view(np.uint8)
+            return {"packed_ids": _binaries(packed, 4 * arrays.list_offsets(ids)), "decoded": _decoded(ids, pieces)}
+
+        return self._encoded(docs, BLOCK_BYTES, COMMON_WORDS, finish, "packed_ids binary, decoded binary")
+
+    def _encoded(self, docs: DataFrame, block_bytes: int, common_words: int, finish: Finish, columns: str) -> DataFrame:
         rows, broadcast = docs.select("doc_id", "text"), docs.sparkSession.sparkContext.broadcast
         words, tokens = (broadcast(column.combine_chunks()) for column in self._common(rows, common_words).columns)
         id_type = rows.dtypes[0][1]
-        layout = f"doc_ids array<{id_type}>, texts array<array<int>>, phrases array<array<int>>, words array<binary>"
+        layout = f"doc_ids array<{id_type}>, texts binary, phrases binary, words array<binary>"
         blocks = rows.mapInArrow(partial(_index_blocks, block_bytes, words), layout)
         long_words = F.filter("words", lambda word: F.length(word) > LONGEST_FOLDED_WORD)
         merged = blocks.select("doc_ids", "texts", "phrases", self._folded_words(), long_words.alias("long_words"))
-        assemble = partial(_assemble_blocks, broadcast(self.ranks), tokens)
-        return merged.mapInArrow(assemble, f"doc_id {id_type}, token_ids array<int>")
+        assemble = partial(_assemble_blocks, broadcast(self.ranks), tokens, finish)
+        return merged.mapInArrow(assemble, f"doc_id {id_type}, {columns}")
 
-    def decode(self, token_ids: Column) -> Column:
-        """Return the bytes that ``token_ids`` stand for. Null and unknown ids add none; a null array gives null."""
-        pieces = [b""] * self.size
-        for piece, rank in self.ranks.items():
-            pieces[rank] = piece
-        return _concatenated(token_ids, pieces)
-
-    def packed(self, token_ids: Column) -> Column:
-        """Return this vocabulary's ``token_ids`` as little-endian unsigned 32-bit integers, as trainers read them."""
-        return _concatenated(token_ids, [token.to_bytes(4, "little") for token in range(self.size)])
+    def _pieces(self) -> pa.Array:
+        """Return the bytes of each token id, followed by an empty piece for the unknown ones."""
+        by_rank = {rank: piece for piece, rank in self.ranks.items()}
+        return pa.array([by_rank.get(rank, b"") for rank in range(self.size + 1)], pa.large_binary())
 
     def _common(self, rows: DataFrame, limit: int) -> pa.Table:
         """Return the ``words`` that most blocks of a sample hold, and their ``tokens``."""
@@ -119,10 +137,14 @@ class BytePairCoder:
         return constant(buckets, "array<map<string, int>>")
 
 
-def _concatenated(token_ids: Column, pieces: Sequence[bytes]) -> Column:
-    """Spark joins only arrays of strings, but does so byte by byte, whether or not they are valid text."""
-    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda token: F.get(table, token)), "").cast("binary")
+def _decoded(token_ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    ids = token_ids.flatten().fill_null(-1).to_numpy()
+    data, offsets = arrays.utf8(pieces.take(np.where((ids >= 0) & (ids < len(pieces)), ids, len(pieces) - 1)))
+    return _binaries(data, offsets[arrays.list_offsets(token_ids)])
+
+
+def _binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return arrays.strings(data, offsets).cast(pa.binary())
 
 
 @dataclass(frozen=True)
@@ -199,13 +221,26 @@ def _index_blocks(block_bytes: int, common: Broadcast, batches: Batches) -> Batc
         numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
         is_rare = numbers < 0
         numbers[is_rare] = len(places) + np.arange(is_rare.sum())
-        columns = {
-            "doc_ids": block["doc_id"],
-            "texts": texts.id_lists(),
-            "phrases": arrays.list_array(numbers[phrases.ids], phrases.offsets),
-            "words": phrases.vocabulary.filter(is_rare),
-        }
-        yield pa.record_batch({name: arrays.list_array(column, [0, len(column)]) for name, column in columns.items()})
+        words = phrases.vocabulary.filter(is_rare)
+        yield pa.record_batch(
+            {
+                "doc_ids": arrays.list_array(block["doc_id"], [0, len(block)]),
+                "texts": [_sealed(texts.ids, texts.offsets)],
+                "phrases": [_sealed(numbers[phrases.ids], phrases.offsets)],
+                "words": arrays.list_array(words, [0, len(words)]),
+            }
+        )
+        pa.default_memory_pool().release_unused()
+
+
+def _sealed(values: np.ndarray, offsets: np.ndarray) -> bytes:
+    """Return lists of integers as bytes, which the JVM passes on without visiting each element."""
+    return np.concatenate([[len(offsets)], offsets, values], dtype="<i4").tobytes()
+
+
+def _unsealed(sealed: pa.BinaryScalar) -> pa.ListArray:
+    numbers = np.frombuffer(sealed.as_buffer(), "<i4")
+    return arrays.list_array(numbers[numbers[0] + 1 :], numbers[1 : numbers[0] + 1])
 
 
 def _words(phrases: pa.Array) -> Words:
@@ -227,10 +262,11 @@ def _phrases(texts: pa.Array) -> Words:
     return Words.of(arrays.strings(data, cuts), np.searchsorted(cuts, offsets))
 
 
-def _assemble_blocks(ranks: Broadcast, common_tokens: Broadcast, batches: Batches) -> Batches:
+def _assemble_blocks(ranks: Broadcast, common_tokens: Broadcast, finish: Finish, batches: Batches) -> Batches:
     for batch in batches:
-        for block in zip(*batch.columns, strict=True):
-            doc_ids, texts, phrases, tokens, long_words = (column.values for column in block)
+        for block in batch.to_struct_array():
+            doc_ids, tokens, long_words = (block[name].values for name in ("doc_ids", "tokens", "long_words"))
+            texts, phrases = _unsealed(block["texts"]), _unsealed(block["phrases"])
             if len(long_words):
                 merged = pa.array([_merge_by_heap(word, ranks.value) for word in long_words.to_pylist()], tokens.type)
                 is_long = tokens.is_null().to_numpy(zero_copy_only=False)
@@ -238,7 +274,8 @@ def _assemble_blocks(ranks: Broadcast, common_tokens: Broadcast, batches: Batche
                 tokens = pa.concat_arrays([tokens, merged]).take(order)
             phrase_tokens = _substituted(phrases, pa.concat_arrays([common_tokens.value, tokens]))
             for part in arrays.slices(pc.list_value_length(texts).to_numpy(), _ITEMS_AT_ONCE):
-                yield pa.record_batch({"doc_id": doc_ids[part], "token_ids": _substituted(texts[part], phrase_tokens)})
+                yield pa.record_batch({"doc_id": doc_ids[part], **finish(_substituted(texts[part], phrase_tokens))})
+            pa.default_memory_pool().release_unused()
 
 
 def _substituted(indexes: pa.ListArray, table: pa.ListArray) -> pa.ListArray:

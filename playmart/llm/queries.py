@@ -60,22 +60,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of both results."""
-    return token_report(read_table(spark, data_dir, "documents")).drop("token_ids")
+    return token_report(read_table(spark, data_dir, "documents")).drop("packed_ids")
 
 
 def token_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Return each document's token ids, their number, and digests of them and of what they decode to.
+    """Return each document's packed token ids, their number, and digests of them and of what they decode to.
 
     ``tokenizer_dir`` holds ``RANK_FILE``, and defaults to the environment variable ``TOKENIZER_DIR``.
     """
     coder = BytePairCoder.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    token_ids = F.col("token_ids")
-    return coder.encode(docs).select(
+    return coder.round_trip(docs).selectExpr(
         "doc_id",
-        F.size(token_ids).cast("long").alias("n_tokens"),
-        F.sha2(coder.packed(token_ids), 256).alias("ids_sha256"),
-        F.sha2(coder.decode(token_ids), 256).alias("decoded_sha256"),
-        token_ids,
+        "length(packed_ids) div 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "packed_ids",
     )
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from playmart.llm.arrays import list_array, list_offsets, offsets_of, ranges, strings, sums, utf8
+from playmart.llm.arrays import list_offsets, offsets_of, ranges, strings, sums, utf8
 
 _BETWEEN, _INSIDE, _ALONE = range(3)
 
@@ -41,10 +41,6 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def id_lists(self) -> pa.ListArray:
-        """Return one Arrow list of vocabulary indexes per text."""
-        return list_array(self.ids, self.offsets)
-
     def total(self, values: np.ndarray) -> np.ndarray:
         """Add up, per text, a value that is given for each entry of the vocabulary."""
         found = np.flatnonzero(values.astype(bool)[self.ids])

@@ -23,11 +23,12 @@ def test_tokens_equal_tiktokens_and_decode_to_the_text(spark):
     texts += ["a" * (LONGEST_FOLDED_WORD + extra) for extra in (-1, 0, 1)]
     texts += [prose(2, 5000), prose(3, 2000).replace(" ", ""), " " * 5000 + "x"]
 
-    encoded = coder.encode(with_clashing_columns(documents(spark, enumerate(texts))), block_bytes=20_000)
-    ids = F.col("token_ids")
-    for text, row in zip(texts, rows_of(encoded.select("*", coder.decode(ids), coder.packed(ids))), strict=True):
-        tokens = expected.encode_ordinary(text or "")
-        assert row[1:] == (tokens, (text or "").encode(), np.array(tokens, "<u4").tobytes())
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    encoded = coder.encode(docs, block_bytes=20_000).select("*", coder.decode(F.col("token_ids")))
+    for text, apart, at_once in zip(texts, rows_of(encoded), rows_of(coder.round_trip(docs)), strict=True):
+        tokens, original = expected.encode_ordinary(text or ""), (text or "").encode()
+        assert apart[1:] == (tokens, original)
+        assert at_once[1:] == (np.array(tokens, "<u4").tobytes(), original)
 
 
 def test_ties_merge_leftmost_and_rows_are_kept_as_they_come(spark):
@@ -36,7 +37,8 @@ def test_ties_merge_leftmost_and_rows_are_kept_as_they_come(spark):
     expected = [(None, [256, 97]), (1, [97, 257]), (1, [97, 257]), (2, [300]), (3, [120, 121, 122, 120])]
     assert rows_of(coder.encode(documents(spark, rows))) == expected
     assert rows_of(coder.encode(documents(spark, []))) == []
-    assert spark.range(1).select(coder.decode(F.lit([256, None, 299, -1, 9999, 255]))).first()[0] == b"aa\xff"
+    odd_ids = spark.sql("VALUES (array(256, NULL, 299, -1, 9999, 255)), (NULL)")
+    assert rows_of(odd_ids.select(coder.decode(F.col("col1")))) == [(b"",), (b"aa\xff",)]
 
 
 def test_a_vocabulary_must_cover_every_byte():

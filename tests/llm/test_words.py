@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import regex
 
@@ -10,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS
 
 def spelled(words):
     vocabulary = words.vocabulary.to_pylist()
-    return [[vocabulary[index] for index in ids] for ids in words.id_lists().to_pylist()]
+    return [[vocabulary[index] for index in ids] for ids in np.split(words.ids, words.offsets[1:-1])]
 
 
 def test_splitting_agrees_with_regular_expressions():
