@@ -30,7 +30,8 @@ def distinct_plays(feed: DataFrame) -> DataFrame:
 
 def extended_history(feed: DataFrame, play_history: DataFrame) -> DataFrame:
     """Return ``play_history`` with the feed's new plays, whose ids and dates aren't checked."""
-    return play_history.unionByName(materialize(absent_from(distinct_plays(feed), play_history, PLAY)))
+    # Once written, the feed's plays have a known size, and Spark can spare the history a shuffle.
+    return play_history.unionByName(materialize(absent_from(materialize(distinct_plays(feed)), play_history, PLAY)))
 
 
 def screen_events(feed: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:

@@ -82,7 +82,9 @@ def _unloaded(warehouse: Snapshot, plays: DataFrame, changes: PlayChanges, keys:
     resolves to another version once its listener changes, and would be loaded twice.
     """
     name, known = FACT_PLAY_HISTORY.name, ledger.known_keys(warehouse)
-    facts = warehouse.read_days(name, changes.dated_days)
-    if keys != known:
-        facts = facts.union(warehouse[name].where(" OR ".join(f"{entity}_key > {known[entity]}" for entity in known)))
-    return due_plays(warehouse, plays, changes, keys).join(plays_in_source_ids(warehouse, facts), PLAY, "left_anti")
+    facts = plays_in_source_ids(warehouse, warehouse.read_days(name, changes.dated_days))
+    loaded = changes.flagged(facts).where("is_changed").select(*PLAY)
+    if ledger.was_bypassed(warehouse):
+        of_newcomers = warehouse[name].where(" OR ".join(f"{entity}_key > {known[entity]}" for entity in known))
+        loaded = loaded.union(plays_in_source_ids(warehouse, of_newcomers).select(*PLAY))
+    return due_plays(warehouse, plays, changes, keys).join(loaded, PLAY, "left_anti")

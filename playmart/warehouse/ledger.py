@@ -36,6 +36,7 @@ LOADED_CELLS = Table("loaded_play_cells", _CELL | dict.fromkeys(_FINGERPRINT, "b
 
 _ENTITIES = ("listener", "song")
 _KEYS_CHECKED = f"{LOADED_CELLS.name}.keys_checked"
+_BYPASSED = f"{LOADED_CELLS.name}.bypassed"
 
 
 def fingerprint_cells(plays: DataFrame) -> DataFrame:
@@ -104,6 +105,16 @@ def keys_were_checked(warehouse: Snapshot) -> bool:
     return bool(warehouse.marks.get(_KEYS_CHECKED))
 
 
+def note_bypass(warehouse: Change) -> None:
+    """Note that plays came into the fact by another way than a load."""
+    warehouse.marks[_BYPASSED] = 1
+
+
+def was_bypassed(warehouse: Snapshot) -> bool:
+    """Return whether that has happened since plays were last loaded."""
+    return _BYPASSED in warehouse.marks
+
+
 def record(warehouse: Change, fingerprints: DataFrame | None, keys: dict[str, int], keys_checked: bool) -> None:
     """Note that these cells, or with ``None`` the same ones as before, are loaded for the members up to ``keys``."""
     if fingerprints is None:
@@ -111,6 +122,7 @@ def record(warehouse: Change, fingerprints: DataFrame | None, keys: dict[str, in
     else:
         warehouse.create(LOADED_CELLS)
         warehouse.append(LOADED_CELLS.name, fingerprints)
+    warehouse.marks.pop(_BYPASSED, None)
     warehouse.marks |= {_KEYS_CHECKED: int(keys_checked), **{_key_mark(entity): key for entity, key in keys.items()}}
 
 
