@@ -31,6 +31,9 @@ _FOLDS = 5
 _ALL_FOLDS = _FOLDS
 # Every term is taken to have been in this many more clean texts, so that rare ones weigh little.
 _DOUBT = 3
+# The best of many useless splits lowers the summed squared error by up to about this much. A split must do
+# better, or among very few examples, explain a quarter of their variance.
+_CHANCE_GAIN = 15
 # Calibration is a step function. This much of the trees' own output orders the texts on one step.
 _TIE_BREAK = 1e-3
 _CHUNK_BYTES = 4 << 20
@@ -95,7 +98,8 @@ def fit_toxicity(
 
         # The bounded sample is put in one order, so that the model does not depend on how the corpus is split.
         training = materialize(examples.where("fold > 0").orderBy("key", "label").limit(max_labels))
-        booster = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.3, minInstancesPerNode=2, seed=0)
+        booster = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.3, minInstancesPerNode=5, seed=0)
+        booster.setMinInfoGain(min(_CHANCE_GAIN / training.count(), base_rate * (1 - base_rate)))
         boosted = booster.fit(training.select("label", array_to_vector("features").alias("features")))
         # The two ends of the scale are added as examples, so that a small fold still gives a rising curve.
         ends = spark.range(0, 2, 1, 1).selectExpr("double(id) AS raw", "int(id) AS label")

@@ -20,7 +20,8 @@ def write_tables(spark, folder, docs=(), labels=(), benchmark=()):
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     marks = [(n, int(n % 5 == 0)) for n in range(200)]
     original, passage, question = prose(501, 200), prose(502, 60), prose(503, 20)
-    planted = {300: text(300, True), 301: original, 302: f"{original} again", 303: passage, 304: f"<{passage}>"}
+    quoting = prose(504, 60) + "<{}>"
+    planted = dict(enumerate([text(300, True), original, f"{original} again", passage, quoting.format(passage)], 300))
     rows = [*((n, text(n, mark)) for n, mark in marks), *planted.items(), (305, question), *enumerate(ODD_TEXTS, 400)]
     folder = write_tables(spark, tmp_path, [*rows, (None, "no id"), (301, original)], marks, [(1, question)])
 
@@ -32,7 +33,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         docs = result
     assert dropped == [[*range(0, 200, 5), 300], [302], [], [305], []]
     digests = dict(rows_of(docs, "doc_id", "decoded_sha256"))
-    assert [digests[303], digests[304]] == [hashlib.sha256(kept.encode()).hexdigest() for kept in (passage, "<>")]
+    for doc_id, kept in ((303, passage), (304, quoting.format(""))):
+        assert digests[doc_id] == hashlib.sha256(kept.encode()).hexdigest()
 
 
 def test_empty_tables_run_through(spark, tmp_path):
