@@ -2,7 +2,7 @@
 
 Spark's higher-order functions fold the merges over the bytes of a word, looking up ranks in a literal map.
 Most words of a corpus are repeats, so only distinct words are folded: the common ones once for the whole
-corpus, and the others once per block of documents that holds them. The documents are never shuffled.
+corpus, and the others once per block of documents that holds them. Nothing is joined or grouped by word.
 """
 
 import base64
@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays
 from playmart.llm.arrays import Batches
-from playmart.llm.frames import constant, let
+from playmart.llm.frames import constant, let, shuffle_partitions, written_steps
 from playmart.llm.words import Words
 from playmart.operators.relational import spread
 
@@ -107,6 +108,10 @@ class BytePairCoder:
         id_type = rows.dtypes[0][1]
         layout = f"doc_ids array<{id_type}>, texts binary, phrases binary, words array<binary>"
         blocks = rows.mapInArrow(partial(_index_blocks, block_bytes, words), layout)
+        # The compressed blocks move on to another stage. Two Python steps in one task would double the workers,
+        # which stay, and keep their memory, for all later jobs. A task's blocks stay together, so a retry is safe.
+        blocks = blocks.withColumn("sender", F.spark_partition_id())
+        blocks = blocks.repartitionById(shuffle_partitions(docs.sparkSession), "sender")
         long_words = F.filter("words", lambda word: F.length(word) > LONGEST_FOLDED_WORD)
         merged = blocks.select("doc_ids", "texts", "phrases", self._folded_words(), long_words.alias("long_words"))
         assemble = partial(_assemble_blocks, broadcast(self.ranks), tokens, finish)
@@ -123,7 +128,8 @@ class BytePairCoder:
         counts = sampled.where(F.length("word") <= _LONGEST_COMMON_WORD).groupBy("word").count()
         common = counts.orderBy(F.desc("count")).limit(limit).withColumn("lot", F.pmod(F.hash("word"), 1024))
         lots = spread(common, "lot").groupBy("lot").agg(F.collect_list("word").alias("words"))
-        return lots.select(F.inline(F.arrays_zip("words", self._folded_words()))).toArrow()
+        with written_steps(rows.sparkSession):
+            return lots.select(F.inline(F.arrays_zip("words", self._folded_words()))).toArrow()
 
     def _folded_words(self) -> Column:
         tokens = let(self._rank_map(), lambda ranks: F.transform("words", lambda word: _Fold(ranks, word).tokens()))
@@ -234,13 +240,15 @@ def _index_blocks(block_bytes: int, common: Broadcast, batches: Batches) -> Batc
 
 
 def _sealed(values: np.ndarray, offsets: np.ndarray) -> bytes:
-    """Return lists of integers as bytes, which the JVM passes on without visiting each element."""
-    return np.concatenate([[len(offsets)], offsets, values], dtype="<i4").tobytes()
+    """Compress lists of integers. Their first bytes go first, and so on, since the high ones are much alike."""
+    numbers = np.concatenate([[len(offsets)], np.diff(offsets), values], dtype="<i4")
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unsealed(sealed: pa.BinaryScalar) -> pa.ListArray:
-    numbers = np.frombuffer(sealed.as_buffer(), "<i4")
-    return arrays.list_array(numbers[numbers[0] + 1 :], numbers[1 : numbers[0] + 1])
+    planes = np.frombuffer(zstandard.decompress(sealed.as_buffer()), np.uint8).reshape(4, -1)
+    numbers = np.column_stack(tuple(planes)).view("<i4").ravel()
+    return arrays.list_array(numbers[numbers[0] :], arrays.offsets_of(numbers[1 : numbers[0]]))
 
 
 def _words(phrases: pa.Array) -> Words:
