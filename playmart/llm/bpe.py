@@ -16,9 +16,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from playmart.llm.arrays import Batches
 from playmart.llm.frames import constant, let, shuffle_partitions, written_steps
 from playmart.llm.words import Words
 from playmart.operators.relational import spread
+from playmart.scratch import materialize, new_location
 
 # The pattern whose matches are encoded separately, as published with the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,7 +38,7 @@ _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 BLOCK_BYTES = 8 << 20
 LONGEST_FOLDED_WORD = 256
 
-# The common words are picked from one text in eight. Their number and length bound what is broadcast.
+# Common words are picked from one text in eight. Their number and length bound what each executor gets.
 # Which words count as common changes how often they are folded, never the result.
 COMMON_WORDS = 1_000_000
 _LONGEST_COMMON_WORD = 24
@@ -103,18 +105,18 @@ class BytePairCoder:
         return self._encoded(docs, BLOCK_BYTES, COMMON_WORDS, finish, "packed_ids binary, decoded binary")
 
     def _encoded(self, docs: DataFrame, block_bytes: int, common_words: int, finish: Finish, columns: str) -> DataFrame:
-        rows, broadcast = docs.select("doc_id", "text"), docs.sparkSession.sparkContext.broadcast
-        words, tokens = (broadcast(column.combine_chunks()) for column in self._common(rows, common_words).columns)
+        rows = docs.select("doc_id", "text")
+        common = self._shipped_common_words(rows, common_words)
         id_type = rows.dtypes[0][1]
         layout = f"doc_ids array<{id_type}>, texts binary, phrases binary, words array<binary>"
-        blocks = rows.mapInArrow(partial(_index_blocks, block_bytes, words), layout)
+        blocks = rows.mapInArrow(partial(_index_blocks, block_bytes, common), layout)
         # The compressed blocks move on to another stage. Two Python steps in one task would double the workers,
         # which stay, and keep their memory, for all later jobs. A task's blocks stay together, so a retry is safe.
         blocks = blocks.withColumn("sender", F.spark_partition_id())
         blocks = blocks.repartitionById(shuffle_partitions(docs.sparkSession), "sender")
         long_words = F.filter("words", lambda word: F.length(word) > LONGEST_FOLDED_WORD)
         merged = blocks.select("doc_ids", "texts", "phrases", self._folded_words(), long_words.alias("long_words"))
-        assemble = partial(_assemble_blocks, broadcast(self.ranks), tokens, finish)
+        assemble = partial(_assemble_blocks, docs.sparkSession.sparkContext.broadcast(self.ranks), common, finish)
         return merged.mapInArrow(assemble, f"doc_id {id_type}, {columns}")
 
     def _pieces(self) -> pa.Array:
@@ -122,14 +124,23 @@ class BytePairCoder:
         by_rank = {rank: piece for piece, rank in self.ranks.items()}
         return pa.array([by_rank.get(rank, b"") for rank in range(self.size + 1)], pa.large_binary())
 
-    def _common(self, rows: DataFrame, limit: int) -> pa.Table:
-        """Return the ``words`` that most blocks of a sample hold, and their ``tokens``."""
+    def _shipped_common_words(self, rows: DataFrame, limit: int) -> list[str]:
+        """Send every executor the ``words`` that most blocks of a sample hold, with their ``tokens``; name the files.
+
+        The files stay in the shared folder, since an executor that joins later fetches them too.
+        """
+        spark = rows.sparkSession
         sampled = rows.select("text").sample(_SAMPLED_SHARE, seed=0).mapInArrow(_distinct_words, "word binary")
         counts = sampled.where(F.length("word") <= _LONGEST_COMMON_WORD).groupBy("word").count()
-        common = counts.orderBy(F.desc("count")).limit(limit).withColumn("lot", F.pmod(F.hash("word"), 1024))
+        common = counts.orderBy(F.desc("count")).limit(limit).withColumn("lot", F.pmod(F.hash("word"), 256))
         lots = spread(common, "lot").groupBy("lot").agg(F.collect_list("word").alias("words"))
-        with written_steps(rows.sparkSession):
-            return lots.select(F.inline(F.arrays_zip("words", self._folded_words()))).toArrow()
+        path = new_location(spark, "common-words")
+        with written_steps(spark):
+            materialize(lots).select(F.inline(F.arrays_zip("words", self._folded_words()))).write.parquet(path)
+        files = sorted(spark.read.parquet(path).inputFiles())
+        for file in files:
+            spark.sparkContext.addFile(file)
+        return [file.rpartition("/")[2] for file in files]
 
     def _folded_words(self) -> Column:
         tokens = let(self._rank_map(), lambda ranks: F.transform("words", lambda word: _Fold(ranks, word).tokens()))
@@ -214,15 +225,21 @@ def _distinct_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": _words(_phrases(block["text"]).vocabulary).vocabulary})
 
 
-def _index_blocks(block_bytes: int, common: Broadcast, batches: Batches) -> Batches:
+def _shipped(files: list[str], column: str) -> pa.Array:
+    parts = (pq.ParquetFile(SparkFiles.get(name)).read([column], use_threads=False) for name in files)
+    return pa.concat_tables(parts)[column].combine_chunks()
+
+
+def _index_blocks(block_bytes: int, common: list[str], batches: Batches) -> Batches:
     """Yield a row per block: its texts as lists of distinct phrases, and those as lists of distinct words.
 
     The common words have the first numbers. The block's other words follow, and only they are spelled out.
     """
+    common_words = _shipped(common, "words")
     for block in arrays.text_chunks(batches, block_bytes):
         texts = _phrases(block["text"])
         phrases = _words(texts.vocabulary)
-        places = pc.index_in(common.value, phrases.vocabulary).fill_null(-1).to_numpy()
+        places = pc.index_in(common_words, phrases.vocabulary).fill_null(-1).to_numpy()
         numbers = np.full(len(phrases.vocabulary), -1, np.int32)
         numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
         is_rare = numbers < 0
@@ -270,7 +287,8 @@ def _phrases(texts: pa.Array) -> Words:
     return Words.of(arrays.strings(data, cuts), np.searchsorted(cuts, offsets))
 
 
-def _assemble_blocks(ranks: Broadcast, common_tokens: Broadcast, finish: Finish, batches: Batches) -> Batches:
+def _assemble_blocks(ranks: Broadcast, common: list[str], finish: Finish, batches: Batches) -> Batches:
+    common_tokens = _shipped(common, "tokens")
     for batch in batches:
         for block in batch.to_struct_array():
             doc_ids, tokens, long_words = (block[name].values for name in ("doc_ids", "tokens", "long_words"))
@@ -280,7 +298,7 @@ def _assemble_blocks(ranks: Broadcast, common_tokens: Broadcast, finish: Finish,
                 is_long = tokens.is_null().to_numpy(zero_copy_only=False)
                 order = np.where(is_long, len(tokens) + np.cumsum(is_long) - 1, np.arange(len(tokens)))
                 tokens = pa.concat_arrays([tokens, merged]).take(order)
-            phrase_tokens = _substituted(phrases, pa.concat_arrays([common_tokens.value, tokens]))
+            phrase_tokens = _substituted(phrases, pa.concat_arrays([common_tokens.cast(tokens.type), tokens]))
             for part in arrays.slices(pc.list_value_length(texts).to_numpy(), _ITEMS_AT_ONCE):
                 yield pa.record_batch({"doc_id": doc_ids[part], **finish(_substituted(texts[part], phrase_tokens))})
             pa.default_memory_pool().release_unused()
