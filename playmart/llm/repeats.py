@@ -40,6 +40,10 @@ _MAX_HOT_ANCHORS = 1_000_000
 _SCANNED_BYTES_PER_TASK = 12 << 20
 _COMPARED_BYTES_PER_TASK = 3 << 20
 
+# UTF-8 in hex digits: continuation bytes at the start, and a first byte with too few of them at the end.
+_HEADLESS_CHARACTER = "^([89AB].)+"
+_UNFINISHED_CHARACTER = "([CD].|E.([89AB].)?|F.([89AB].){0,2})$"
+
 _SPANS = "doc_id long, version int, spans array<struct<start: int, end: int>>"
 
 
@@ -80,12 +84,21 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, hot_count: int =
 def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Return all rows and columns of ``docs``, each text without what ``cut_repeats`` removes.
 
-    What remains of a character that was cut in two goes as well. A null text becomes empty.
+    What remains of a character that was cut in two goes as well, and nothing else. A null text becomes empty.
     """
-    whole_characters = "transform(pieces, piece -> btrim(make_valid_utf8(string(piece)), '\\uFFFD'))"
-    text = f"if(size(spans) = 0, string(pieces[0]), array_join({whole_characters}, '')) AS text"
+    rejoined = F.array_join(F.transform("pieces", _whole_characters), "")
     columns = (f"`{name.replace('`', '``')}`" for name in docs.columns)
-    return cut_repeats(docs, min_length).selectExpr("other.*", text).select(*columns)
+    return cut_repeats(docs, min_length).select("other.*", rejoined.alias("text")).select(*columns)
+
+
+def _whole_characters(piece: Column) -> Column:
+    """Return UTF-8 bytes as text, without the part of a character that a cut left at either end."""
+
+    def stray_bytes(position: int, pattern: str) -> Column:
+        return F.length(F.unhex(F.regexp_extract(F.hex(F.substring(piece, position, 3)), pattern, 0)))
+
+    leading, trailing = stray_bytes(1, _HEADLESS_CHARACTER), stray_bytes(-3, _UNFINISHED_CHARACTER)
+    return F.substring(piece, leading + 1, F.length(piece) - leading - trailing).cast("string")
 
 
 def _later_copies(texts: DataFrame, min_length: int) -> DataFrame:

@@ -80,6 +80,20 @@ def test_other_columns_stay_and_no_character_is_left_in_halves(spark):
     assert rows_of(cut.drop("text")) == rows_of(docs.drop("text"))
 
 
+def test_a_cut_takes_no_whole_character_with_it(spark):
+    # Pairs of characters that share one to three bytes. The replacement character is made up for the test.
+    same_end = ["éĩ", "語瞞", "語窞", "🙂🚂", "🙂\U00020642", "🙂\U0005f642"]
+    same_start = ["éè", "語言", "語誠", "🙂\U00020000", "🙂🚀", "🙂🙃"]
+    rows, expected = [], []
+    for kept in ("�", "é", "語", "🙂", ""):
+        for before, after in zip(same_end, same_start, strict=True):
+            doc_id, shared = len(rows), prose(len(rows), 15)
+            original = (doc_id, before[0] + shared + after[0])
+            rows += [original, (doc_id + 1, kept + before[1] + shared + after[1] + kept)]
+            expected += [original, (doc_id + 1, 2 * kept)]
+    assert rows_of(without_repeats(documents(spark, rows))) == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert found(documents(spark, [])) == []
 
