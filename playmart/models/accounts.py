@@ -2,6 +2,7 @@
 
 Both jobs give accounts *keys*, and all accounts that share a key belong together. Linking each to the
 key's first account therefore loses nothing, and a key that millions share costs one link apiece.
+Listening habits are no such key: they are compared pair by pair, for every pair that could pass.
 """
 
 import math
@@ -13,6 +14,7 @@ from playmart.concurrency import run_together
 from playmart.functions.text import normal_email, plain_words, typo_variants
 from playmart.operators.graph import connected_components
 from playmart.operators.relational import flag_matches, lookup, spread, union_all
+from playmart.operators.salting import every_salt, one_salt
 from playmart.scratch import ScratchScope, materialize
 from playmart.warehouse.schema import UNKNOWN
 
@@ -27,6 +29,9 @@ _UNRELATED_NAMES_OF_A_FILLER = 5
 _SAME_SPELLING = 0.02
 # How much of the smaller account's listening, weighted by rarity, two accounts of one person share.
 _SHARED_LISTENING = 0.3
+# More than rounding can change a song's weight.
+_ROUNDING = 1e-6
+_LOOKALIKES_PER_SALT = 256
 
 
 def linked_accounts(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
@@ -70,7 +75,7 @@ def duplicate_accounts(
             "same_email": lambda: _shared(profiles.selectExpr("listener_id", "address AS key")),
             "similar_name": lambda: _rare_profiles(names, population, doubt),
             "similar_mailbox": lambda: _rare_profiles(mailboxes, population, doubt),
-            "same_habits": lambda: _same_habits(_lookalike_pairs(names, mailboxes, heard), heard, population, doubt),
+            "same_habits": lambda: _same_habits(_circles(names, mailboxes), heard, population, doubt),
         }
         found = zip(rules, run_together(listener.sparkSession, *rules.values()))
         links = (rows.selectExpr("listener_id", "first_id", f"'{rule}' AS rule") for rule, rows in found)
@@ -148,36 +153,73 @@ def _rare_profiles(profiles: DataFrame, population: int, doubt: float) -> DataFr
     return lookup(profiles, materialize(weighed.where(f"{strangers} < {doubt}")), ["name", "mailbox"])
 
 
-def _lookalike_pairs(names: DataFrame, mailboxes: DataFrame, heard: DataFrame) -> DataFrame:
-    """Pair each account, for each of its songs, with the first lookalike that played it too.
+def _circles(names: DataFrame, mailboxes: DataFrame) -> DataFrame:
+    """Return each account's circles: the groups of ``lookalikes`` accounts with which it shares a spelling.
 
-    ``lookalikes`` counts the accounts with the spelling that they share. Spellings with the same holders are
-    one circle, so an account's songs are not gone through once per letter of its name.
+    Spellings with the same holders are one ``circle``, so an account's songs are not gone through once per
+    letter of its name.
     """
     spellings = names.selectExpr("listener_id", "name AS key").union(mailboxes.select("listener_id", "mailbox"))
     spellings = spellings.dropna().distinct()
     measures = (F.expr("bit_xor(xxhash64(listener_id)) AS circle"), F.expr("count(*) AS lookalikes"))
     circles = lookup(spellings, spellings.groupBy("key").agg(*measures).where("lookalikes > 1"), "key")
-    songs = lookup(heard, materialize(circles.drop("key").distinct()), "listener_id")
-    pairs = _shared(songs.selectExpr("listener_id", "lookalikes", "concat_ws(' ', circle, song_id) AS key"))
-    distinct = pairs.where("first_id < listener_id").groupBy("listener_id", "first_id")
-    return distinct.agg(F.expr("min(lookalikes) AS lookalikes"))
+    return materialize(circles.drop("key").distinct())
 
 
-def _same_habits(pairs: DataFrame, heard: DataFrame, population: int, doubt: float) -> DataFrame:
-    """Keep the pairs that share too many rare songs for chance. Only the smaller account's songs are gone through."""
-    sizes = materialize(heard.groupBy("listener_id").count())
+def _same_habits(circles: DataFrame, heard: DataFrame, population: int, doubt: float) -> DataFrame:
+    """Link lookalikes that share too many rare songs for chance. Only the smaller account's songs are gone through."""
+    sizes = materialize(heard.groupBy("listener_id").agg(F.expr("count(*) AS songs")))
     audiences = heard.groupBy("song_id").agg(F.expr("count(*) AS audience"))
-    mean_size = sizes.selectExpr("coalesce(avg(count), 1)").first()[0]
-    for side in ("listener_id", "first_id"):
-        pairs = lookup(pairs, sizes.selectExpr(f"listener_id AS {side}", f"count AS {side}_songs"), side)
-    sides = "struct(listener_id_songs AS songs, listener_id AS id), struct(first_id_songs AS songs, first_id AS id)"
-    pair = ("listener_id", "first_id", "lookalikes")
-    ordered = pairs.selectExpr(*pair, f"least({sides}).id AS smaller", f"inline(array(greatest({sides})))")
-    songs = lookup(lookup(ordered, heard.toDF("smaller", "song_id"), "smaller"), audiences, "song_id")
-    songs = flag_matches(songs, heard.toDF("id", "song_id"), ["id", "song_id"], "is_shared")
-    # The chance that a stranger who plays as much as the larger account has heard the song.
+    mean_size = sizes.selectExpr("coalesce(avg(songs), 1)").first()[0]
+    members = sizes.join(circles, "listener_id", "left_semi")
+    played = materialize(lookup(lookup(heard, members, "listener_id"), audiences, "song_id"))
+    # The chance that a stranger who plays as many ``songs`` as the larger account has heard the song.
     chance = f"least(1, greatest(audience - 1, 1) / {population} * greatest(1, songs / {mean_size}))"
-    weighed = songs.withColumn("surprise", F.expr(f"CAST(-ln({chance}) AS decimal(8, 6))")).groupBy(*pair)
-    totals = weighed.agg(F.expr("sum(surprise) AS possible"), F.expr("sum(if(is_shared, surprise, 0)) AS shared"))
-    return totals.where(f"shared >= {_SHARED_LISTENING} * possible AND shared > ln(lookalikes - 1) - {math.log(doubt)}")
+    surprise, needed = f"-ln({chance})", f"ln(lookalikes - 1) - {math.log(doubt)}"
+
+    pairs = _candidate_pairs(_with_prefix(circles, played, surprise, needed), played)
+    songs = lookup(pairs, played.selectExpr("listener_id AS smaller", "song_id", "audience"), "smaller")
+    theirs = played.selectExpr("listener_id AS larger", "song_id")
+    songs = flag_matches(songs, theirs, ["larger", "song_id"], "is_shared")
+    weighed = songs.withColumn("surprise", F.expr(f"CAST({surprise} AS decimal(8, 6))"))
+    totals = weighed.groupBy("smaller", "larger", "lookalikes").agg(
+        F.expr("sum(surprise) AS possible"), F.expr("sum(if(is_shared, surprise, 0)) AS shared")
+    )
+    alike = totals.where(f"shared >= {_SHARED_LISTENING} * possible AND shared > {needed}")
+    return alike.selectExpr("greatest(smaller, larger) AS listener_id", "least(smaller, larger) AS first_id")
+
+
+def _with_prefix(circles: DataFrame, played: DataFrame, surprise: str, needed: str) -> DataFrame:
+    """Add ``max_audience``: a larger lookalike can match the account only by sharing a song at least that rare.
+
+    The account's more popular songs together fall short of ``_SHARED_LISTENING`` or of the ``needed`` weight.
+    They are weighed as for a partner of its own size. A larger partner takes the same amount off every weight,
+    down to zero, which lowers both their sum and their share. It is null if all its songs would not be enough.
+    """
+    levels = played.groupBy("listener_id", "songs", "audience").agg(F.expr(f"sum({surprise}) AS weight"))
+    levels = levels.selectExpr(
+        "*",
+        "sum(weight) OVER (PARTITION BY listener_id ORDER BY audience DESC) AS remaining",
+        "sum(weight) OVER (PARTITION BY listener_id) AS total",
+    ).where(f"remaining >= ({_SHARED_LISTENING} - songs * {_ROUNDING}) * total")
+    enough = lookup(circles, levels, "listener_id").where(f"remaining + songs * {_ROUNDING} > {needed}")
+    prefixes = enough.groupBy("listener_id", "circle").agg(F.expr("max(audience) AS max_audience"))
+    return circles.join(prefixes, ["listener_id", "circle"], "left")
+
+
+def _candidate_pairs(circles: DataFrame, played: DataFrame) -> DataFrame:
+    """Pair each ``smaller`` account with every ``larger`` lookalike that played a song of its prefix.
+
+    ``songs`` counts the larger one's songs, and ``lookalikes`` the accounts of the smallest circle that they share.
+    """
+    key = ["circle", "song_id"]
+    songs = lookup(played, materialize(circles), "listener_id")
+    crowds = songs.groupBy(*key).agg(F.expr("count(*) AS crowd"), F.expr("any(audience <= max_audience) AS is_probed"))
+    songs = materialize(lookup(songs, crowds.where("crowd > 1 AND is_probed").drop("is_probed"), key))
+    account = F.struct("songs", "listener_id")
+    probes = songs.where("audience <= max_audience")
+    probes = probes.select(*key, "lookalikes", account.alias("own"), every_salt("crowd", _LOOKALIKES_PER_SALT))
+    partners = songs.select(*key, account.alias("other"), one_salt("crowd", "listener_id", _LOOKALIKES_PER_SALT))
+    met = spread(probes, *key, "salt").join(spread(partners, *key, "salt"), [*key, "salt"]).where("own < other")
+    pairs = met.selectExpr("own.listener_id AS smaller", "other.listener_id AS larger", "other.songs", "lookalikes")
+    return pairs.groupBy("smaller", "larger", "songs").agg(F.expr("min(lookalikes) AS lookalikes"))

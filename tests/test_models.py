@@ -1,12 +1,15 @@
 """Estimates and models, judged by their accuracy. Names and emails are made up for the tests."""
 
+import math
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.models.accounts import duplicate_accounts
+from playmart.models.accounts import DOUBT, _same_habits, duplicate_accounts
 from playmart.models.genre import predict_genres
 from playmart.models.lapse import predict_lapse
 from playmart.models.recommend import recommend_songs
@@ -15,7 +18,7 @@ from playmart.plans import insights
 from playmart.plans.dates import AS_OF, MONTH_BEFORE
 from playmart.sources.extracts import Extracts
 from tests.awkward_inputs import awkward_tables
-from tests.support import at, database, day, inputs, rows_of, write_inputs
+from tests.support import at, database, day, frame, inputs, rows_of, write_inputs
 
 on_awkward_inputs_too = pytest.mark.parametrize("sample", ["sample", "awkward"], indirect=True)
 
@@ -241,6 +244,39 @@ def test_people_are_found_whatever_the_number_of_their_accounts_and_of_strangers
     assert dict(rows_of(found, "listener_id", "person_id")) == {listener: row[0] for listener, row in accounts.items()}
 
 
+def test_same_habits_are_found_behind_thousands_of_earlier_namesakes(spark):
+    listeners = [(n, "Ann Common", None, AS_OF) for n in range(2000)]
+    listeners += [(5000, "Ann Common", "pocketful@x.example", AS_OF), (5001, "Ann Common", "zigzag@y.example", AS_OF)]
+    # Each song that the pair shares was also played by an earlier namesake.
+    plays = [(n, song, AS_OF) for n in range(2000) for song in [0, *range(10 * n + 1, 10 * n + 11)]]
+    plays += [(listener, 10 * n + 1, AS_OF) for listener in (5000, 5001) for n in range(10)]
+    tables = inputs(spark, listener=listeners, play_history=plays)
+    found = duplicate_accounts(tables["listener"], tables["listener_edits"], tables["play_history"])
+    assert rows_of(found) == [(5000, 5000, 2, "same_habits"), (5001, 5000, 2, "same_habits")]
+
+
+def test_habits_link_the_same_pairs_as_scoring_all_lookalikes(spark, monkeypatch):
+    monkeypatch.setattr("playmart.models.accounts._LOOKALIKES_PER_SALT", 4)
+    chance, popularity = random.Random(4), [1 / (song + 1) for song in range(300)]
+    heard = {n: set(chance.choices(range(300), popularity, k=chance.choice([2, 6, 20, 90]))) for n in range(400)}
+    circles = [range(150), range(100, 130), *(range(n, n + 3) for n in range(140, 300, 2))]
+    audience = Counter(song for songs in heard.values() for song in songs)
+    expected = set()
+    for circle in circles:
+        for pair in combinations(circle, 2):
+            smaller, larger = sorted((heard[n] for n in pair), key=len)
+            activity = max(1, len(larger) / (audience.total() / 400))
+            weights = {song: -math.log(min(1, max(audience[song] - 1, 1) / 400 * activity)) for song in smaller}
+            shared = sum(weights[song] for song in smaller & larger)
+            if shared >= 0.3 * sum(weights.values()) and shared > math.log((len(circle) - 1) / DOUBT):
+                expected.add(pair)
+
+    members = [(n, number, len(circle)) for number, circle in enumerate(circles) for n in circle]
+    plays = frame(spark, "listener_id bigint, song_id bigint", [(n, song) for n in heard for song in heard[n]])
+    links = _same_habits(frame(spark, "listener_id bigint, circle bigint, lookalikes int", members), plays, 400, DOUBT)
+    assert len(expected) > 20 and rows_of(links, "first_id", "listener_id") == sorted(expected)
+
+
 def test_there_may_be_thousands_of_genres(spark):
     songs = [(song, None, song // 3, 2**40 + song // 3) for song in range(15_000)]
     plays = [(listener, listener % 8 * 3 + n, AS_OF) for listener in range(400) for n in range(3)]
