@@ -6,20 +6,23 @@ A URL's *host* is what follows its first ``://`` up to a ``/``, ``?`` or ``#``,
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.frames import shuffle_partitions
-from playmart.operators.relational import first_per_key, lookup, top_per_group
+from playmart.operators.relational import first_per_key, lookup, spread, union_all
 from playmart.scratch import ScratchScope, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
+# FP-growth lists every subset of a frequent basket, so longer ones are searched level by level. The rules are the same.
+_SHORT_BASKET = 8
+
 
 def with_host_and_path(urls: DataFrame) -> DataFrame:
     """Add or replace the ``host`` and ``path`` of the column ``url``."""
@@ -53,11 +56,7 @@ def listed_verdicts(urls: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def mine_block_rules(
-    labelled: DataFrame,
-    min_support: float = 0.002,
-    min_confidence: float = 0.95,
-    min_count: int = 20,
-    basket_size: int = 8,
+    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.95, min_count: int = 20
 ) -> DataFrame:
     """Find the combinations of URL tokens that mean "block" in ``labelled`` (``url``, ``verdict``).
 
@@ -66,31 +65,27 @@ def mine_block_rules(
     and are blocked) and ``confidence`` (the share of blocked ones among those that have them all). A rule
     needs ``min_support``, ``min_count`` URLs and ``min_confidence``, and is dropped if a subset of it will do.
 
-    FP-growth lists every subset of a frequent combination, which long URLs would make endless. So it is
-    given each blocked URL's ``basket_size`` most telling tokens. Support and confidence are then counted
-    over all tokens of all labelled URLs. Repeated rows count once, and rows with a null not at all.
+    All tokens of every URL take part, and rules may have any length. Tokens that always occur together, going by
+    a 64-bit hash of their URLs, are searched as one. A token that is a rule by itself, or that every allowed URL
+    has, is in no longer rule. Repeated rows count once, and rows with a null not at all.
     """
     with ScratchScope() as scope:
-        distinct = labelled.select("url", (F.col("verdict") == BLOCK).alias("is_blocked")).dropna().distinct()
-        examples = materialize(distinct.withColumn("held", _tokens()))
-        total = examples.count()
+        distinct = labelled.select("url", (F.col("verdict") == BLOCK).cast("int").alias("blocked")).dropna().distinct()
+        examples = materialize(distinct.withColumns({"seen": F.lit(1), "held": _tokens()}))
+        total, allowed = examples.selectExpr("count(*)", "count_if(blocked = 0)").first()
         least = max(1, min_count, math.ceil(min_support * total))
-        tallies = (F.count_if("is_blocked").alias("blocked"), F.count("*").alias("seen"))
+        is_confident = F.col("blocked") / F.col("seen") >= min_confidence
 
-        postings = examples.select("url", "is_blocked", F.explode("held").alias("token"))
-        frequent = materialize(postings.groupBy("token").agg(*tallies).where(F.col("blocked") >= least))
-        telling = [F.desc(F.col("blocked") / F.col("seen")), "token"]
-        best = top_per_group(lookup(postings.where("is_blocked"), frequent, "token"), ["url"], telling, basket_size)
-        baskets = materialize(best.groupBy("url").agg(F.expr("collect_list(struct(seen, token)) AS items")).drop("url"))
-        itemsets = _frequent_itemsets(baskets, least)
-        proposed = itemsets.selectExpr("array_sort(items.token) AS tokens", "array_min(items).token AS rarest")
+        postings = examples.select("url", "blocked", "seen", F.explode("held").alias("token"))
+        frequent = materialize(_frequent_tokens(postings, least))
+        undecided = frequent.where(~is_confident).where(f"seen - blocked < {allowed}")
+        counted = _as_sets(frequent).unionByName(_combinations(postings, undecided, least, is_confident))
 
-        counted = _matches(examples, materialize(proposed)).groupBy("tokens", "rarest").agg(*tallies)
         measures = (f"blocked / {max(1, total)} AS support", "blocked / seen AS confidence")
-        measured = counted.where(F.col("blocked") >= least).selectExpr("tokens", "rarest", *measures)
-        sound = materialize(measured.where(F.col("confidence") >= min_confidence))
+        sound = materialize(counted.where(is_confident).selectExpr("tokens", "rarest", *measures))
         implied = _matches(sound.selectExpr("tokens AS held"), sound).where("size(tokens) < size(held)")
-        return scope.keep(sound.join(implied.selectExpr("held AS tokens"), "tokens", "left_anti"))
+        minimal = materialize(sound.join(implied.selectExpr("held AS tokens"), "tokens", "left_anti"))
+        return scope.keep(_for_all_twins(minimal, frequent))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: DataFrame) -> DataFrame:
@@ -122,6 +117,68 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(tagged("host", 1), tagged("path", 2), tagged("query", 3)))
 
 
+def _tallies() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("blocked", "seen")]
+
+
+def _frequent_tokens(postings: DataFrame, least: int) -> DataFrame:
+    """Tally the tokens of at least ``least`` blocked URLs. One ``token`` stands for all ``twins`` on the same URLs."""
+    tallied = postings.groupBy("token").agg(*_tallies(), F.expr("bit_xor(xxhash64(url, blocked)) AS urls"))
+    alike = tallied.where(F.col("blocked") >= least).groupBy("blocked", "seen", "urls")
+    return alike.agg(F.expr("min(token) AS token"), F.expr("collect_list(struct(seen, token)) AS twins")).drop("urls")
+
+
+def _as_sets(tokens: DataFrame) -> DataFrame:
+    return tokens.selectExpr("array(token) AS tokens", "token AS rarest", "blocked", "seen")
+
+
+def _combinations(postings: DataFrame, tokens: DataFrame, least: int, is_confident: Column) -> DataFrame:
+    """Tally frequent sets of two or more ``tokens``, each rarest first. Every minimal confident set is among them."""
+    items = lookup(postings, tokens.selectExpr("token", "struct(seen, token) AS item"), "token")
+    baskets = items.groupBy("url", "blocked", "seen").agg(F.expr("sort_array(collect_list(item)) AS items"))
+    baskets = materialize(baskets.where("size(items) > 1").drop("url"))
+    distinct = materialize(baskets.groupBy(F.col("items.token").alias("held")).agg(*_tallies()))
+    blocked = baskets.where("blocked = 1").select("items")
+    if not blocked.where(F.size("items") > _SHORT_BASKET).isEmpty():
+        return union_all(_levels(spread(distinct, "held"), _as_sets(tokens), least, is_confident))
+    itemsets = _frequent_itemsets(blocked, least).where("size(items) > 1")
+    proposed = materialize(itemsets.selectExpr("sort_array(items).token AS tokens", "array_min(items).token AS rarest"))
+    return _matches(distinct, proposed).groupBy("tokens", "rarest").agg(*_tallies())
+
+
+def _levels(baskets: DataFrame, undecided: DataFrame, least: int, is_confident: Column) -> Iterator[DataFrame]:
+    """Yield the frequent sets that have one token more than the ``undecided`` ones, until none is left undecided.
+
+    A set stays only if all its subsets are undecided and each of its tokens shuts out some allowed URL that the
+    others let in. Without a token that doesn't, the set and all that grows from it are at least as confident.
+    """
+    later = "slice(held, int(array_position(held, element_at(tokens, -1))) + 1, size(held))"
+    while not undecided.isEmpty():
+        grown = _matches(baskets, undecided.select("tokens", "rarest")).selectExpr("*", f"explode({later}) AS added")
+        counted = grown.groupBy(F.expr("tokens || array(added) AS tokens"), "rarest").agg(*_tallies())
+        subsets = counted.where(F.col("blocked") >= least).selectExpr(
+            "*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS subset"
+        )
+        compared = subsets.join(undecided.selectExpr("tokens AS subset", "seen - blocked AS allowed"), "subset")
+        narrowing = compared.where("seen - blocked < allowed").groupBy(*counted.columns).count()
+        level = materialize(narrowing.where("count = size(tokens)").drop("count"))
+        yield level
+        undecided = level.where(~is_confident)
+
+
+def _for_all_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Repeat each rule for every choice among the twins of its tokens, and put the tokens in alphabetical order."""
+    longest = rules.agg(F.max(F.size("tokens"))).first()[0] or 1
+    places = lookup(rules.withColumn("token", F.explode("tokens")), frequent.select("token", "twins"), "token")
+    chosen = places.groupBy(*rules.columns).agg(F.collect_list("twins").alias("choices"))
+    for place in range(longest):
+        chosen = chosen.withColumn(f"item_{place}", F.explode_outer(F.get("choices", place)))
+    items = F.array_compact(F.array(*(f"item_{place}" for place in range(longest))))
+    return chosen.withColumn("items", items).selectExpr(
+        "array_sort(items.token) AS tokens", "array_min(items).token AS rarest", "support", "confidence"
+    )
+
+
 def _frequent_itemsets(baskets: DataFrame, least: int) -> DataFrame:
     """Return the sets of ``items`` that at least ``least`` baskets hold."""
     if (count := baskets.count()) < least:

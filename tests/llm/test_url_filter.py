@@ -69,3 +69,38 @@ def test_mined_rules_judge_unlisted_urls_even_if_learned_from_long_ones(spark):
         *[(1, None, "block", "host:bets host:free", pytest.approx(1))] * 2,
         (2, "org/", "allow", "host:bets host:free", pytest.approx(1)),
     ]
+
+
+def test_tokens_that_block_only_together_are_not_crowded_out_by_more_telling_ones(spark):
+    tracking = prose(1, 8).replace(" ", "&")
+    rows = [(f"http://free-bets.example/{n}?{tracking}", "block") for n in range(30)]
+    for host in ("free-books", "bets-explained"):
+        rows += [(f"http://{host}.example/{n}?{tracking if n < 10 else ''}", "allow") for n in range(30)]
+    verdicts = judged(spark, [(1, "http://bets.free.net/")], mine_block_rules(labelled(spark, rows)))
+    assert rows_of(verdicts, "verdict", "mined_rule", "confidence") == [("block", "host:bets host:free", 1)]
+
+
+def test_rules_from_urls_of_many_frequent_tokens_equal_brute_force(spark):
+    chance = random.Random(5)
+    baskets = [set(chance.sample("abcdefghijkl", chance.randint(2, 11))) for _ in range(300)]
+    baskets = [basket | set("xy" if "a" in basket else "") | set("z" if "b" in basket else "") for basket in baskets]
+    blocked = [set("ab") <= basket or set("cdef") <= basket or chance.random() < 0.2 for basket in baskets]
+    sound = {}
+    for rule in (rule for size in range(1, 16) for rule in map(frozenset, combinations("abcdefghijklxyz", size))):
+        outcomes = [is_blocked for basket, is_blocked in zip(baskets, blocked) if basket >= rule]
+        if sum(outcomes) >= 20 and sum(outcomes) / len(outcomes) >= 0.95 and not any(other < rule for other in sound):
+            sound[rule] = (sum(outcomes) / 300, sum(outcomes) / len(outcomes))
+
+    urls = [f"x:///{'/'.join(basket)}#{number}" for number, basket in enumerate(baskets)]
+    rows = [(url, "block" if is_blocked else "allow") for url, is_blocked in zip(urls, blocked)]
+    expected = sorted(([f"path:{word}" for word in sorted(rule)], *measures) for rule, measures in sound.items())
+    assert max(map(len, sound)) > 3 and frozenset("yz") in sound
+    assert rows_of(mine_block_rules(labelled(spark, rows)), "tokens", "support", "confidence") == expected
+
+
+def test_a_rule_may_need_many_tokens(spark):
+    words = "abcdefghi"
+    rows = [(f"x:///{'/'.join(words)}#{n}", "block") for n in range(20)]
+    rows += [(f"x:///{'/'.join(words.replace(word, ''))}#{n}", "allow") for word in words for n in range(2)]
+    rules = mine_block_rules(labelled(spark, rows))
+    assert rows_of(rules, "tokens", "confidence") == [([f"path:{word}" for word in words], 1)]
