@@ -41,9 +41,10 @@ def find_leaks(
     """Return each pair of a document (``doc_id``, ``text``) and a benchmark item (``item_id``, ``text``) in it.
 
     An item has leaked if matching windows of ``window`` terms cover ``min_matched`` of its terms, or all of a
-    shorter item. Case and punctuation don't count. A window with changed slots counts only if at least half of
-    it is literal, and if the slots are consistent throughout the aligned passage: whatever the item repeats,
-    the document repeats too, and different names stay different.
+    shorter item. Case and punctuation don't count. Windows with changed slots count only if the slots are
+    consistent throughout the aligned passage: whatever the item repeats, the document repeats too, and different
+    names stay different. A window that is mostly slots also needs literal terms around it: half of the passage,
+    or half of ``min_matched`` in a longer one. Where such windows fail, the others are judged without them.
 
     The columns are ``doc_id``, ``item_id``, ``matched_terms``, their share of the item as ``coverage``, and
     ``reparameterised``: whether changed slots were needed to cover them. Null and empty texts match nothing,
@@ -60,7 +61,7 @@ def find_leaks(
         scan = partial(_document_windows, sorted(widths), _BloomFilter.of(asked, count))
         found = texts.mapInArrow(scan, f"id {texts.dtypes[0][1]}, {_WINDOWS}")
         found = found.toDF("doc_id", "doc_version", "found_at", "template", "found")
-        covered = _covered_terms(lookup(found, asked.withColumnRenamed("id", "item_id"), "template"))
+        covered = _covered_terms(lookup(found, asked.withColumnRenamed("id", "item_id"), "template"), min_matched)
 
         leaks = covered.where(f"matched_terms >= least(item_terms, {min_matched})")
         evidence = "matched_terms, matched_terms / item_terms AS coverage, verbatim < matched_terms AS reparameterised"
@@ -77,27 +78,34 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(F.col(id_column).alias("id"), F.hash("text").alias("version"), "text")
 
 
-def _covered_terms(matches: DataFrame) -> DataFrame:
+def _covered_terms(matches: DataFrame, min_matched: int) -> DataFrame:
     """Count the terms of each item that a document's consistent windows cover, and that its verbatim ones do.
 
     Windows are gathered per alignment of the two texts, so no group outgrows its item.
     """
     pair = ("doc_id", "doc_version", "item_id", "version", "item_terms")
-    windows = matches.selectExpr(
+    windows = matches.withColumn("places", F.expr("sequence(at, at + size(terms) - 1)")).selectExpr(
         *pair,
         "found_at - at AS shift",
-        "sequence(at, at + size(terms) - 1) AS places",
+        "places",
         "terms = found AS is_verbatim",
-        f"filter(arrays_zip(kinds, terms, found), slot -> slot.kinds != {Kind.LITERAL}) AS slots",
+        f"filter(arrays_zip(kinds, terms, found, places), slot -> slot.kinds != {Kind.LITERAL}) AS slots",
     )
+    is_wordy = "2 * size(slots) <= size(places)"
     passages = windows.groupBy(*pair, "shift").agg(
-        F.expr("flatten(collect_set(slots)) AS slots"),
+        F.expr("array_distinct(flatten(collect_set(slots))) AS slots"),
         F.expr("array_distinct(flatten(collect_set(places))) AS places"),
+        F.expr(f"array_distinct(flatten(collect_set(slots) FILTER (WHERE {is_wordy}))) AS wordy_slots"),
+        F.expr(f"array_distinct(flatten(collect_set(places) FILTER (WHERE {is_wordy}))) AS wordy_places"),
         F.expr("array_distinct(flatten(collect_set(places) FILTER (WHERE is_verbatim))) AS verbatim"),
     )
-    names = f"filter(slots, slot -> slot.kinds = {Kind.NAME})"
-    is_consistent = f"{_decides('slots', 'terms')} AND {_decides(names, 'found')}"
-    changed = f"if({is_consistent}, array_except(places, verbatim), array())"
+    # A name that was left as it is counts as literal.
+    literals = f"size(places) - size(filter(slots, slot -> slot.kinds != {Kind.NAME} OR slot.terms != slot.found))"
+    covered = f"""CASE
+        WHEN 2 * ({literals}) >= least(size(places), {min_matched}) AND {_is_consistent("slots")} THEN places
+        WHEN {_is_consistent("wordy_slots")} THEN wordy_places
+        ELSE array() END"""
+    changed = f"array_except({covered}, verbatim)"
     places = passages.selectExpr(*pair, "size(verbatim) AS exact", f"posexplode(verbatim || {changed}) AS (n, place)")
     return places.groupBy(*pair).agg(
         F.expr("size(collect_set(place)) AS matched_terms"),
@@ -105,6 +113,12 @@ def _covered_terms(matches: DataFrame) -> DataFrame:
     )
 
 
+def _is_consistent(slots: str) -> str:
+    """Return SQL for whether the document repeats what the item repeats, and keeps different names different."""
+    names = f"filter({slots}, slot -> slot.kinds = {Kind.NAME})"
+    return f"{_decides(slots, 'terms')} AND {_decides(names, 'found')}"
+
+
 def _decides(slots: str, side: str) -> str:
     """Return SQL for whether each value on one ``side`` of the slots always has the same value on the other."""
     pairs = f"transform({slots}, slot -> xxhash64(slot.terms, slot.found))"
@@ -137,7 +151,7 @@ class _BloomFilter:
 
 
 def _item_windows(window: int, min_terms: int, batches: Batches) -> Batches:
-    """Yield every window of each item, or the whole of a shorter item, unless it is mostly placeholders."""
+    """Yield every window of each item, or the whole of a shorter item."""
     for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
         templates = Templates(chunk["text"])
         lengths = np.diff(templates.offsets).astype(np.int32)
@@ -145,8 +159,7 @@ def _item_windows(window: int, min_terms: int, batches: Batches) -> Batches:
         for width in np.unique(widths[lengths >= max(1, min_terms)]).tolist():
             for kinds, hashes, is_new in templates.windows(width):
                 starts, text = templates.locate(np.flatnonzero(is_new), width)
-                slots = arrays.offsets_of(kinds != Kind.LITERAL)
-                is_due = (widths[text] == width) & (2 * (slots[starts + width] - slots[starts]) <= width)
+                is_due = widths[text] == width
                 starts, text = starts[is_due], text[is_due]
                 extra = {"kinds": _window_lists(kinds.view(np.int8), starts, width), "item_terms": lengths[text]}
                 yield pa.record_batch(_window_columns(chunk, templates, hashes, starts, text, width) | extra)

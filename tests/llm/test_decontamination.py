@@ -45,6 +45,25 @@ def test_copies_and_consistent_variants_leak_and_nothing_else_does(spark):
     ]
 
 
+def test_variants_of_a_short_question_that_is_dense_with_slots_leak(spark):
+    items = benchmark(spark, [(1, "Tom ran 5 miles in 30 minutes. How fast did Tom run?")])
+    texts = {
+        1: among_prose("Ann ran 8 km in 45 minutes. How fast did Ann run?"),
+        2: among_prose("Ann ran 8 km in 45 minutes. How fast did Lea run?"),
+        3: among_prose("Ann ran 8 km in 45 minutes. How nice for Ann!"),
+    }
+    assert rows_of(find_leaks(documents(spark, texts.items()), items)) == [(1, 1, 12, 1.0, True)]
+
+
+def test_a_run_of_numbers_neither_leaks_alone_nor_hides_the_words_before_it(spark):
+    question = "{} wants to know the median of all the values in this list:"
+    runs = ([*range(20), 19], [*range(0, 40, 2), 38], range(50, 71))
+    numbers, doubled, unrelated = (" ".join(map(str, run)) for run in runs)
+    items = benchmark(spark, [(1, f"{question.format('Tom')} {numbers}")])
+    texts = {1: f"{question.format('Ann')} {doubled}", 2: f"{question.format('Ann')} {unrelated}", 3: doubled}
+    assert rows_of(find_leaks(documents(spark, texts.items()), items), "doc_id", "matched_terms") == [(1, 34), (2, 17)]
+
+
 def test_short_numeric_null_and_repeated_rows(spark):
     short, numbers = "name the largest desert planet", "continue 2 3 5 7 11 13 17 19 23"
     items = benchmark(spark, [(1, short), (1, short), (None, numbers), (3, "too short"), (4, None), (5, "")])
