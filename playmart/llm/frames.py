@@ -48,6 +48,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def group_key(column: str) -> Column:
+    """Return a text to join on that stands for the column's value one to one: empty for null, else ``=<value>``."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
+
+
 def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Return the rows of ``docs`` whose ``doc_id`` is not in the written table ``rejected``, columns unchanged."""
     ids = broadcast_if_few(rejected.select("doc_id"), rejected.count()).alias("rejected")

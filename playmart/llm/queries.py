@@ -4,20 +4,27 @@ Each is a function of ``(spark, data_dir)`` that reads whole ``<table>.parquet``
 report with digests in place of texts. ``queries_sql`` states in DuckDB SQL what SQL can state of them.
 """
 
+import hashlib
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import url_filter, warc
 from playmart.llm.bpe import BytePairCoder
+from playmart.llm.clustering import cluster_vectors
 from playmart.llm.decontamination import find_leaks
-from playmart.llm.frames import read_table
+from playmart.llm.frames import constant, group_key, read_table
 from playmart.llm.jaccard import near_duplicate_classes
 from playmart.llm.language import fit_languages
+from playmart.llm.mixing import plan_mix, repeating_weights
 from playmart.llm.repeats import cut_repeats
 from playmart.llm.top_k import quantized, top_inner_products
 from playmart.llm.toxicity import THRESHOLD, fit_toxicity
+from playmart.llm.vector_codes import compress_vectors
+from playmart.llm.vectors import integer_vectors
+from playmart.operators.relational import lookup
 from playmart.scratch import materialize, new_location
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -124,5 +131,53 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", languages)
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the words taken of each document by a mix of 150% of the corpus, in at most two epochs.
+
+    The sources weigh 3, 1 and 2 in turn. Mixes of a half and a quarter of that budget lie within it.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    mix = plan_mix(docs, repeating_weights(docs, (3, 1, 2)), budgets=(1.5, 0.75, 0.375), max_epochs=2)
+    return mix.allotments().selectExpr(
+        "doc_id",
+        "size",
+        "source_size",
+        "targets[0] AS target",
+        "size * copies[0] AS taken",
+        "size * copies[1] AS taken_at_half",
+        "size * copies[2] AS taken_at_quarter",
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the embeddings of 64 components, in steps of 1/1024, into eight clusters, and report their inertia."""
+    embeddings = read_table(spark, data_dir, "embeddings").where("size(embedding) = 64")
+    clustering = cluster_vectors(integer_vectors(embeddings, 1024), k=8, rounds=10, seed=3)
+    sums = dict(clustering.members.groupBy("cluster").sum("distance").collect())
+    inertias = [sums.get(cluster, 0) for cluster in range(len(clustering.centroids))]
+    digests = list(map(_digest, clustering.centroids))
+    return clustering.members.select(
+        "*",
+        constant(inertias, "array<long>")[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(sum(inertias)).cast("long").alias("inertia"),
+        constant(digests, "array<string>")[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress each embedding, in steps of 1/256, to 16 parts of 64 entries, and report the errors, also per label."""
+    vectors = integer_vectors(read_table(spark, data_dir, "embeddings"), 256).withColumn("label", group_key("label"))
+    compression = compress_vectors(vectors, parts=16, entries=64, rounds=2, keep=("vec_id", "label"))
+    per_label = materialize(compression.codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = _digest(value for codebook in compression.codebooks for entry in codebook for value in entry)
+    return lookup(compression.codes, per_label, "label").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def _digest(integers: Iterable[int]) -> str:
+    return hashlib.sha256(",".join(map(str, integers)).encode()).hexdigest()
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

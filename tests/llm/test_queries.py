@@ -34,8 +34,11 @@ def sql(sample):
     [
         (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
         (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
+        (queries.mixed_sources, queries_sql.MIXED_SOURCES),
+        (queries.embedding_clusters, queries_sql.EMBEDDING_CLUSTERS),
+        (queries.embedding_codes, queries_sql.EMBEDDING_CODES),
     ],
-    ids=["archives", "embeddings"],
+    ids=["archives", "embeddings", "mix", "clusters", "codes"],
 )
 def test_results_match_their_sql(spark, sample, sql, query, stated):
     assert rows_of(query(spark, sample)) == sorted(sql(stated))
