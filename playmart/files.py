@@ -24,9 +24,9 @@ class Folder:
         """Return whether the folder has an entry of this name."""
         return self._files.exists(self._new_path(self._path, name))
 
-    def size(self) -> int:
-        """Return the bytes in the folder and all below it."""
-        return self._files.getContentSummary(self._path).getLength()
+    def absolute_path(self) -> str:
+        """Return the folder's path, a relative one resolved against the working directory."""
+        return (self._path if self._path.isAbsolute() else self._files.makeQualified(self._path)).toString()
 
     def read_text(self, name: str) -> str:
         """Return the contents of a small file."""

@@ -14,6 +14,7 @@ from playmart.sources import model
 from playmart.sources.extracts import open_tables
 from playmart.sources.mixed import rows_for
 from playmart.sources.model import ARTIST, CATALOG_EDITS, EDIT_ORDER, GENRE, LISTENER, PLAYLIST, PLAYLIST_SONG, SONG
+from playmart.sources.rewrite import upsert
 from playmart.sources.store import Change, Snapshot, TableStore
 from playmart.sources.table import Table, Tables
 from playmart.sources.views import Views
@@ -74,7 +75,7 @@ def write_edits(source: Change, table: Table, deciding: DataFrame) -> None:
     run_together(
         source.spark,
         lambda: source.replace(table.name, rows),
-        lambda: source.upsert(notes.name, deciding.select(*table.key), deciding),
+        lambda: upsert(source, notes.name, deciding.select(*table.key), deciding),
     )
 
 

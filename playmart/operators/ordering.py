@@ -17,23 +17,35 @@ _TICK = "_tick"
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number ``rows`` consecutively from ``after + 1`` in ``order``, which must have no ties.
+    """Number ``rows`` consecutively from ``after + 1`` in ``order``, which must have no ties."""
+    return KeySequence(name, after).issue(rows, order)
 
-    A distributed sort cuts the rows into slices, each slice counts its own rows, and the slices'
-    sizes (one number each) tell where each one starts. The result doesn't depend on the layout of
-    the input or on where the cuts fall.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _TICK: F.monotonically_increasing_id()}))
-    extents = sorted(sliced.groupBy(_SLICE).agg(F.min(_TICK), F.count("*")).collect())
-
-    shifts = [0] * (extents[-1][_SLICE] + 1 if extents else 1)
-    next_number = after + 1
-    for index, first_tick, size in extents:
-        shifts[index] = next_number - first_tick
-        next_number += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[{_SLICE}]"
-    return sliced.selectExpr(*rows.columns, f"{_TICK} + {shift} AS {name}")
+
+@dataclass
+class KeySequence:
+    """Consecutive numbers for the column ``name``, of which ``last`` is the highest that was ever issued."""
+
+    name: str
+    last: int = 0
+
+    def issue(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Give ``rows`` the next numbers in ``order``, which must have no ties.
+
+        A distributed sort cuts the rows into slices, each slice counts its own rows, and the slices'
+        sizes (one number each) tell where each one starts. The result doesn't depend on the layout of
+        the input or on where the cuts fall.
+        """
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        counters = {_SLICE: F.spark_partition_id(), _TICK: F.monotonically_increasing_id()}
+        sliced = materialize(ordered.withColumns(counters))
+        extents = sorted(sliced.groupBy(_SLICE).agg(F.min(_TICK), F.count("*")).collect())
+
+        shifts = [0] * (extents[-1][_SLICE] + 1 if extents else 1)
+        for index, first_tick, size in extents:
+            shifts[index] = self.last + 1 - first_tick
+            self.last += size
+        shift = f"array({', '.join(f'{value}L' for value in shifts)})[{_SLICE}]"
+        return sliced.selectExpr(*rows.columns, f"{_TICK} + {shift} AS {self.name}")
 
 
 def highest(rows: DataFrame, column: str) -> int:

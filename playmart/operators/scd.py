@@ -1,6 +1,6 @@
 """Slowly changing dimensions: overwriting (type 1) and versioned (type 2).
 
-The operators return a dimension's next state and leave storing it to the caller. Every row has the
+The operators return the rows that a load adds or alters, and leave storing them to the caller. Every row has the
 audit stamp ``updated_dt``. A version also has ``version_no``, ``is_current`` and a validity from
 ``from_dt`` through ``to_dt``, both whole minutes and both included.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import moment, nearest_minute
 from playmart.functions.text import fold_case_and_padding
-from playmart.operators.ordering import OrderedGroups, highest, number_rows
+from playmart.operators.ordering import KeySequence, OrderedGroups
 from playmart.operators.relational import any_of, union_all
 from playmart.scratch import materialize
 
@@ -29,14 +29,14 @@ class DimensionMerge:
 
     Attributes:
         member: The column with the source's id.
-        surrogate: The column with the dimension's own key, if it has one. New rows get the next free
-            keys in id order, and no key ever changes.
+        keys: Where the dimension's own keys come from, if it has any. New rows get the next ones in id
+            order, and no key ever changes.
         run_at: The time of the load.
         ignore_case: Whether texts that differ only in case or trailing spaces count as unchanged.
     """
 
     member: str
-    surrogate: str | None
+    keys: KeySequence | None
     run_at: datetime
     ignore_case: bool = False
 
@@ -54,34 +54,33 @@ class DimensionMerge:
         paired = source.join(stored.selectExpr(self.member, "struct(*) AS stored"), self.member, "left")
         return paired.where(F.isnull("stored") | any_of(map(differs, tracked)))
 
-    def new_rows(self, source: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """Return ``source`` stamped, and keyed above the ``stored`` rows if there are any."""
-        if self.surrogate:
-            last_key = 0 if stored is None else highest(stored, self.surrogate)
-            source = number_rows(source, [self.member], self.surrogate, last_key)
-        return self._stamped(source)
+    def new_rows(self, source: DataFrame) -> DataFrame:
+        """Return ``source`` stamped and keyed."""
+        return self._stamped(self.keys.issue(source, [self.member]) if self.keys else source)
 
     def overwrite(self, stored: DataFrame, source: DataFrame) -> DataFrame | None:
-        """Add new members and overwrite changed ones; return ``None`` if there are neither."""
+        """Return the rows of new members and the next rows of changed ones; ``None`` if there are neither."""
         changes = materialize(self.changes(stored, source, source.columns))
         if changes.isEmpty():
             return None
-        kept_key = [f"stored.{self.surrogate}"] if self.surrogate else []
+        kept_key = [f"stored.{self.keys.name}"] if self.keys else []
         overwritten = self._stamped(changes.where("stored IS NOT NULL").select(*source.columns, *kept_key))
-        added = self.new_rows(changes.where("stored IS NULL").drop("stored"), stored)
-        return union_all([stored.join(changes, self.member, "left_anti"), overwritten, added])
+        return union_all([overwritten, self.new_rows(changes.where("stored IS NULL").drop("stored"))])
 
     def first_versions(self, source: DataFrame) -> DataFrame:
         """Return version 1 of every member, valid through all of history."""
         return _opened(self.new_rows(source).withColumns({"version_no": F.lit(1), "from_dt": self._minute}))
 
-    def add_versions(self, stored: DataFrame, source: DataFrame, tracked: Sequence[str]) -> DataFrame | None:
-        """Open a version for each member who is new or changed in ``tracked``; ``None`` if there is none.
+    def add_versions(self, current: DataFrame, source: DataFrame, tracked: Sequence[str]) -> DataFrame | None:
+        """Open a version for each member who is new or differs from the ``current`` one in ``tracked``.
 
         A changed member's new version starts at the minute nearest to the load, and the old one ends a
-        minute earlier, otherwise untouched. Both are in the result, so storing it can't part them.
+        minute earlier, otherwise untouched.
+
+        Returns:
+            The closed and the opened versions, so that storing them can't part them; ``None`` if there are none.
         """
-        changes = materialize(self.changes(stored.where("is_current"), source, tracked))
+        changes = materialize(self.changes(current, source, tracked))
         if changes.isEmpty():
             return None
         # A clock that was set back must not start a version before the one that it follows.
@@ -89,8 +88,7 @@ class DimensionMerge:
         superseded = changes.where("stored IS NOT NULL").selectExpr("stored.*", "from_dt AS next_from_dt")
         closed = superseded.withColumns({"to_dt": _minute_before(F.col("next_from_dt")), "is_current": F.lit(False)})
         successors = changes.selectExpr(*source.columns, "from_dt", "coalesce(stored.version_no, 0) + 1 AS version_no")
-        untouched = stored.join(superseded, [self.member, "version_no"], "left_anti")
-        return union_all([untouched, closed.drop("next_from_dt"), _opened(self.new_rows(successors, stored))])
+        return union_all([closed.drop("next_from_dt"), _opened(self.new_rows(successors))])
 
     @property
     def _minute(self) -> Column:

@@ -4,9 +4,13 @@ Parquet folders cannot be updated in place, and overwriting one breaks its reade
 goes to a new folder, and a small numbered manifest then names the folders that make up each table::
 
     <root>/_manifests/0000000002.json
-    <root>/dim_song/write=<id>/part-*.parquet
+    <root>/dim_genre/write=<id>/part-*.parquet
+    <root>/dim_song/write=<id>/bucket=3/part-*.parquet
     <root>/fact_play_history/write=<id>/month_key=202506/part-*.parquet
 
+A table is always just the rows in those folders. The part of a path after the write, such as ``bucket=3``,
+is a *partition*, and a job changes rows by writing their partitions anew.
+
 Published folders are never altered or removed. A store takes one writing job at a time.
 """
 
@@ -17,7 +21,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,53 +29,48 @@ from pyspark.sql import functions as F
 from playmart.files import Folder
 from playmart.functions.dates import month_key
 from playmart.operators.skipping import near_days
+from playmart.sources import external
 from playmart.sources.table import MONTH_KEY, Table
 
 log = logging.getLogger(__name__)
 
-MAX_WRITES = 12
-"""A table that is written to again and again is kept in at most this many separate writes."""
+BUCKETS_SETTING = "spark.playmart.buckets"
+"""The number of buckets that a new bucketed table gets. It defaults to the cluster's cores."""
 
 
 @dataclass
 class _Entry:
-    """A table in the manifest. ``key_folders`` hold the values of ``key`` whose earlier rows were replaced."""
+    """A table in the manifest."""
 
     columns: dict[str, str]
     dated_by: str | None
-    sorted_by: str | None = None
+    sorted_by: str | None
+    split_by: str | None
+    bucketed_by: list[str]
+    buckets: int
     folders: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    key_folders: list[str] = field(default_factory=list)
 
     @property
     def table(self) -> Table:
-        return Table("rows", self.columns, dated_by=self.dated_by, sorted_by=self.sorted_by)
-
-    @property
-    def key_table(self) -> Table:
-        order = self.table.order if self.table.order in self.key else None
-        return Table("keys", {name: self.columns[name] for name in self.key}, sorted_by=order)
+        layout = {"dated_by": self.dated_by, "sorted_by": self.sorted_by, "split_by": self.split_by}
+        return Table("rows", self.columns, bucketed_by=tuple(self.bucketed_by), buckets=self.buckets, **layout)
 
-    def holding(self, folders: list[str]) -> "_Entry":
-        """Return the same table with just these folders."""
-        return replace(self, folders=folders, key=[], key_folders=[])
+    def within(self, partitions: Collection[str] | None) -> list[str]:
+        """Return the folders of some partitions, or with ``None`` all."""
+        return [folder for folder in self.folders if partitions is None or _partition_of(folder) in partitions]
 
 
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _month_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
-
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
 
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
 
-
-def _position_of(folder: str) -> int:
-    return int(folder.removeprefix("write=").partition("_")[0])
+def month_partitions(months: Collection[int]) -> set[str]:
+    """Return the partitions in which a monthly table keeps these months (``yyyyMM``)."""
+    return {f"{MONTH_KEY}={month}" for month in months}
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -86,12 +85,12 @@ class Snapshot(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = root
         self.version = version
-        self.marks: dict[str, int | str] = manifest.get("marks", {})
+        self.marks: dict[str, int | str | list[str]] = manifest.get("marks", {})
         self._entries = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self._entries[name].folders)
+        return self.read_folders(name, self.folders(name))
 
     def __contains__(self, name: object) -> bool:
         return name in self._entries
@@ -102,30 +101,47 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._entries)
 
-    def folders(self, name: str) -> list[str]:
-        """Return a table's Parquet folders. Other tools can read them as they are unless upserts are pending."""
-        entry = self._entries[name]
-        return [f"{self.root}/{name}/{folder}" for folder in entry.folders + entry.key_folders]
+    def layout(self, name: str) -> Table:
+        """Return a table's columns and layout, as they were declared when it was created."""
+        return self._entries[name].table
+
+    def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
+        """Return the Parquet folders of a table, or of some of its partitions. Any tool can read them as they are."""
+        return [f"{self.root}/{name}/{folder}" for folder in self._entries[name].within(partitions)]
 
     def has_files(self, name: str) -> bool:
         """Return whether a table exists and has been written to since it was created."""
         return name in self and bool(self._entries[name].folders)
 
-    def is_monthly(self, name: str) -> bool:
-        """Return whether a table is partitioned by month."""
-        return self._entries[name].table.monthly
+    def partitions(self, name: str) -> Counter[str]:
+        """Return a table's partitions, each with the number of writes that it is made of."""
+        return Counter(map(_partition_of, self._entries[name].folders))
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
+        """Return the partitions of a table in which ``rows`` belong. The calendar or the buckets bound them."""
+        values = self.layout(name).partitioning.items()
+        steps = (F.concat(F.lit(f"{column}="), value.cast("string")) for column, value in values)
+        return {row[0] for row in rows.select(F.concat_ws("/", *steps)).distinct().collect()}
 
     def months(self, name: str) -> set[int]:
         """Return the months (``yyyyMM``) in which a monthly table has rows."""
-        return set(map(_month_of, self._entries[name].folders))
+        return {int(partition.partition("=")[2]) for partition in self.partitions(name)}
+
+    def read_partitions(self, name: str, partitions: Collection[str]) -> DataFrame:
+        """Read some partitions of a table, without even listing the others' files."""
+        return self.read_folders(name, self.folders(name, partitions))
+
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """Read the partitions of a table in which ``keys`` belong."""
+        return self.read_partitions(name, self.partitions_of(name, keys))
 
     def read_months(self, name: str, months: Collection[int]) -> DataFrame:
-        """Read some months of a monthly table, without even listing the others' files."""
-        return self._read(name, [folder for folder in self._entries[name].folders if _month_of(folder) in months])
+        """Read some months of a monthly table."""
+        return self.read_partitions(name, month_partitions(months))
 
     def read_days(self, name: str, days: Collection[int]) -> DataFrame:
         """Read at least some days (``yyyyMMdd``) of a monthly table, and skip most of the rest of their months."""
-        months, order = self.read_months(name, {day // 100 for day in days}), self._entries[name].table.order
+        months, order = self.read_months(name, {day // 100 for day in days}), self.layout(name).order
         return near_days(months, order, days) if order else months
 
     def with_month_key(self, name: str) -> DataFrame:
@@ -135,32 +151,33 @@ class Snapshot(Mapping[str, DataFrame]):
             return self[name]
         if not entry.folders:
             return self[name].withColumn(MONTH_KEY, month_key(entry.dated_by))
-        return self._read(name, entry.folders, MONTH_KEY)
+        return self.read_folders(name, self.folders(name), MONTH_KEY)
 
     def read_unshared(self, name: str, other: "Snapshot") -> DataFrame:
         """Read the part of a table in which it can differ from ``other``, another state of the store."""
-        own, theirs = self._entries[name], other._entries[name]
-        shared = set(theirs.folders) if own.key_folders == theirs.key_folders else set()
-        return self._read(name, [folder for folder in own.folders if folder not in shared])
-
-    def _read(self, name: str, folders: Sequence[str], *extra: str) -> DataFrame:
-        entry = self._entries[name]
-        if not folders:
-            return entry.table.empty(self.spark)
-        rows = self._scan(name, entry.table, folders)
-        if entry.key_folders:
-            same_key = " AND ".join(f"rows.{column} = keys.{column}" for column in entry.key)
-            older = "int(split_part(rows.write, '_', 1)) < int(split_part(keys.write, '_', 1))"
-            keys = self._scan(name, entry.key_table, entry.key_folders).alias("keys")
-            rows = rows.alias("rows").join(keys, F.expr(f"{same_key} AND {older}"), "left_anti")
-        return rows.selectExpr(*entry.columns, *extra)
-
-    def _scan(self, name: str, table: Table, folders: Sequence[str]) -> DataFrame:
-        paths = tuple(f"{self.root}/{name}/{folder}" for folder in folders)
+        shared = set(other.folders(name))
+        return self.read_folders(name, [folder for folder in self.folders(name) if folder not in shared])
+
+    def read_folders(self, name: str, folders: Sequence[str], *extra: str) -> DataFrame:
+        """Read some of a table's ``folders``, with its own columns and any ``extra`` ones that their paths give."""
+        table, paths = self.layout(name), tuple(folders)
+        if not paths:
+            return table.empty(self.spark)
         if paths not in self._scans:
             reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", f"{self.root}/{name}")
             self._scans[paths] = reader.parquet(*paths)
-        return self._scans[paths]
+        return self._scans[paths].selectExpr(*table.columns, *extra)
+
+    @contextmanager
+    def read_bucketed(self, name: str, partitions: Collection[str] | None = None) -> Iterator[DataFrame]:
+        """Read a bucketed table so that, within the ``with`` block, a join on its bucket columns doesn't shuffle it.
+
+        Spark can't split a hot key in such a join, so the other side must have none.
+        """
+        table = self.layout(name)
+        with external.passing_name(self.spark) as known_as:
+            external.declare(self.spark, known_as, table, f"{self.root}/{name}", self.folders(name, partitions))
+            yield self.spark.table(known_as).selectExpr(*table.columns)
 
 
 class Change(Snapshot):
@@ -175,7 +192,11 @@ class Change(Snapshot):
 
     def create(self, table: Table) -> None:
         """Declare ``table`` without rows, in place of any earlier table of its name."""
-        self._entries[table.name] = _Entry(dict(table.columns), table.dated_by, table.sorted_by)
+        buckets = table.buckets
+        if table.bucketed_by and not buckets:
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
+        layout = (table.dated_by, table.sorted_by, table.split_by, list(table.bucketed_by), buckets)
+        self._entries[table.name] = _Entry(dict(table.columns), *layout)
 
     def ensure(self, *tables: Table) -> None:
         """Create those of ``tables`` that don't exist yet."""
@@ -185,113 +206,81 @@ class Change(Snapshot):
 
     def clear(self, name: str) -> None:
         """Empty a table and keep its schema."""
-        self._entries[name] = self._entries[name].holding([])
+        self._entries[name].folders = []
 
     def save(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` with their own schema, in place of any earlier table of that name."""
         self.create(Table(name, dict(rows.dtypes)))
         self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table, leaving its files as they are."""
-        entry = self._entries[name]
-        entry.folders += self._write(name, entry.table, rows, len(entry.folders))
+    def append(self, name: str, rows: DataFrame, arranged: bool = False) -> None:
+        """Add ``rows`` to a table, leaving its files as they are.
+
+        They are shuffled into the table's partitions, unless they are so ``arranged`` already.
+        """
+        self._entries[name].folders += self._write(name, rows, arranged)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole contents."""
-        entry = self._entries[name]
-        self._entries[name] = entry.holding(self._write(name, entry.table, rows, 0))
+        self._entries[name].folders = self._write(name, rows, arranged=False)
 
-    def replace_months(self, name: str, months: Collection[int], rows: DataFrame) -> None:
-        """Swap some months of a monthly table for ``rows``. A month may end up empty."""
-        self.drop_months(name, months)
+    def replace_partitions(self, name: str, partitions: Collection[str], rows: DataFrame) -> None:
+        """Swap some partitions of a table for ``rows``. A partition may end up empty."""
+        self.drop_partitions(name, partitions)
         self.append(name, rows)
 
-    def drop_months(self, name: str, months: Collection[int]) -> None:
-        """Take some months out of a monthly table."""
+    def drop_partitions(self, name: str, partitions: Collection[str]) -> None:
+        """Take some partitions out of a table."""
         entry = self._entries[name]
-        if entry.key_folders:
-            raise ValueError(f"{name} has pending upserts; compact it first")
-        entry.folders = [folder for folder in entry.folders if _month_of(folder) not in months]
+        entry.folders = [folder for folder in entry.folders if _partition_of(folder) not in partitions]
 
-    def upsert(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the rows that match one of ``keys`` and add ``rows``.
+    def compact(self, name: str, max_writes: int = 1) -> None:
+        """Rewrite each partition of a table that is made of more than ``max_writes`` writes."""
+        if crowded := {partition for partition, writes in self.partitions(name).items() if writes > max_writes}:
+            self.replace_partitions(name, crowded, self.read_partitions(name, crowded))
 
-        Only the keys and the new rows are written, and readers skip the replaced rows.
-        """
+    def rebucket(self, name: str, buckets: int) -> None:
+        """Rewrite a table in this many buckets, if it has another number of them."""
         entry = self._entries[name]
-        position = len(entry.folders)
-        if not position or entry.key not in ([], keys.columns):
-            self.replace(name, self[name].join(keys, keys.columns, "left_anti").unionByName(entry.table.conform(rows)))
-            return
-        entry.key = keys.columns
-        entry.key_folders += self._write(name, entry.key_table, keys, position)
-        self.extend(name, rows)
-
-    def extend(self, name: str, rows: DataFrame) -> None:
-        """Append ``rows``, and merge the latest writes once there are more than ``MAX_WRITES``.
-
-        A write is left alone while it outweighs all later ones together. A row is thus rewritten only a
-        logarithmic number of times, and a large table not for the sake of a few small additions.
-        """
-        self.append(name, rows)
-        entry = self._entries[name]
-        writes = list(dict.fromkeys(map(_write_of, entry.folders)))
-        if max(len(writes), len(entry.key_folders)) <= MAX_WRITES:
-            return
-        sizes = [Folder(self.spark, f"{self.root}/{name}/{write}").size() for write in writes]
-        kept = 0
-        while kept < min(len(writes), MAX_WRITES) - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        self._merge_from(name, sum(_write_of(folder) in writes[:kept] for folder in entry.folders))
-
-    def compact(self, name: str) -> None:
-        """Merge what many small writes have left. Of a monthly table, only such months are rewritten."""
-        entry = self._entries[name]
-        if entry.table.monthly and not entry.key_folders:
-            writes = Counter(map(_month_of, entry.folders))
-            if months := {month for month in writes if writes[month] > 1}:
-                self.replace_months(name, months, self.read_months(name, months))
-        elif len(entry.folders + entry.key_folders) > 1:
-            self._merge_from(name, 0)
+        if entry.bucketed_by and entry.buckets != buckets:
+            entry.buckets = buckets
+            self.replace(name, self[name])
 
     def manifest(self) -> str:
         """Return the manifest that would publish this state."""
         tables = {name: asdict(entry) for name, entry in sorted(self._entries.items())}
-        return json.dumps({"tables": tables, "marks": self.marks}, indent=1)
+        return json.dumps({"tables": tables, "marks": dict(sorted(self.marks.items()))}, indent=1)
 
     def abandon(self) -> None:
         """Remove the folders written for this change, which must not have been published."""
         for path in self._written:
             Folder(self.spark, path).remove()
 
-    def _merge_from(self, name: str, position: int) -> None:
-        """Make one write of the folders from ``position`` on, and one of the keys that came with them."""
-        entry = self._entries[name]
-        rows = self._read(name, entry.folders[position:])
-        later_keys = [folder for folder in entry.key_folders if _position_of(folder) >= position]
-        entry.key_folders = [folder for folder in entry.key_folders if folder not in later_keys]
-        if position and later_keys:
-            keys = self._scan(name, entry.key_table, later_keys).select(*entry.key).distinct()
-            entry.key_folders += self._write(name, entry.key_table, keys, position)
-        if entry.sorted_by and not entry.table.monthly:
-            rows = rows.repartitionByRange(entry.sorted_by, *entry.columns)
-        entry.folders[position:] = self._write(name, entry.table, rows, position)
-
-    def _write(self, name: str, table: Table, rows: DataFrame, position: int) -> list[str]:
-        folder = f"write={position}_{uuid.uuid4().hex}"
-        path = f"{self.root}/{name}/{folder}"
+    def _write(self, name: str, rows: DataFrame, arranged: bool) -> list[str]:
+        table, base = self.layout(name), f"{self.root}/{name}/"
+        path = f"{base}write={uuid.uuid4().hex}"
         self._written.append(path)
-        rows, order = table.conform(rows), [table.order] if table.order else []
-        if not table.monthly:
-            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
-            return [folder]
-        if table.dated_by:
-            rows = rows.withColumn(MONTH_KEY, month_key(table.dated_by))
-        # Rebalancing splits busy months over many tasks and keeps quiet ones in a single file.
-        rows = rows.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, *order)
-        rows.write.partitionBy(MONTH_KEY).parquet(path)
-        return [f"{folder}/{month}" for month in Folder(self.spark, path).names(MONTH_KEY)]
+        partitioning, order = table.partitioning, [table.order] if table.order else list(table.bucketed_by)
+        rows = table.conform(rows).withColumns(partitioning)
+        if partitioning and not arranged:
+            # Rebalancing splits a large partition over many tasks and keeps a small one in a single file.
+            rows = rows.hint("rebalance", *partitioning)
+        if table.bucketed_by:
+            with external.passing_name(rows.sparkSession) as known_as:
+                writer = rows.write.partitionBy(*partitioning).bucketBy(table.buckets, *table.bucketed_by)
+                writer.sortBy(*order).saveAsTable(known_as, "parquet", path=path)
+        else:
+            rows = rows.sortWithinPartitions(*partitioning, *order) if order else rows
+            rows.write.partitionBy(*partitioning).parquet(path)
+        return [folder.removeprefix(base) for folder in _descend(self.spark, path, partitioning)]
+
+
+def _descend(spark: SparkSession, path: str, columns: Collection[str]) -> list[str]:
+    """Return the folders ``<path>/<first column>=*/<second column>=*/...``."""
+    paths = [path]
+    for column in columns:
+        paths = [f"{parent}/{name}" for parent in paths for name in Folder(spark, parent).names(f"{column}=")]
+    return paths
 
 
 class TableStore:
@@ -299,7 +288,8 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        # Spark's catalog would take a relative path as relative to its own warehouse folder.
+        self.root = Folder(spark, str(root)).absolute_path()
         self._manifests = Folder(spark, f"{self.root}/_manifests")
 
     def snapshot(self) -> Snapshot:
@@ -326,10 +316,12 @@ class TableStore:
             change.save(name, rows)
         return change[name]
 
-    def compact(self) -> None:
-        """Merge the small files of all tables."""
+    def compact(self, buckets: int | None = None) -> None:
+        """Merge the small files of all tables, and give the bucketed ones another number of ``buckets`` if asked."""
         with self.change() as change:
             for name in list(change):
+                if buckets:
+                    change.rebucket(name, buckets)
                 change.compact(name)
 
     def retired_folders(self) -> list[str]:
@@ -340,14 +332,10 @@ class TableStore:
         latest = self.snapshot()
         retired = []
         for name in latest:
-            in_use = set(latest.folders(name))
-            for write in self._subfolders(f"{self.root}/{name}", "write="):
-                retired += [leaf for leaf in self._subfolders(write, MONTH_KEY) or [write] if leaf not in in_use]
+            stored = _descend(self.spark, f"{self.root}/{name}", ["write", *latest.layout(name).partitioning])
+            retired += sorted(set(stored) - set(latest.folders(name)))
         return retired
 
-    def _subfolders(self, path: str, prefix: str) -> list[str]:
-        return [f"{path}/{name}" for name in Folder(self.spark, path).names(prefix)]
-
     def _latest(self) -> tuple[int, dict]:
         """Find the last manifest by bisection: they are numbered without gaps, and a stream writes very many."""
 

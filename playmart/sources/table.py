@@ -3,7 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.functions.dates import month_key
 
 Tables = Mapping[str, DataFrame]
 """DataFrames by table name: a folder of extracts, a store's snapshot or a plain ``dict``."""
@@ -11,6 +14,9 @@ Tables = Mapping[str, DataFrame]
 MONTH_KEY = "month_key"
 """The month as the integer ``yyyyMM``, by which large dated tables are partitioned."""
 
+BUCKET = "bucket"
+"""The number of a key's bucket, by which large keyed tables are partitioned."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -27,6 +33,9 @@ class Table:
             that declares a ``month_key`` column is partitioned by that.
         sorted_by: The column by which each stored file is sorted, so that a reader who wants few of
             its values can skip most of the file. It defaults to ``dated_by``.
+        split_by: A boolean column whose true and false rows are stored apart.
+        bucketed_by: The columns by which Spark buckets the stored table. Each bucket is a partition.
+        buckets: The number of buckets. Left at 0, it is chosen when the table is created.
     """
 
     name: str
@@ -37,6 +46,9 @@ class Table:
     parents: Mapping[str, str] = field(default_factory=dict)
     dated_by: str | None = None
     sorted_by: str | None = None
+    split_by: str | None = None
+    bucketed_by: tuple[str, ...] = ()
+    buckets: int = 0
 
     @property
     def ddl(self) -> str:
@@ -54,9 +66,14 @@ class Table:
         return tuple(name for name, kind in self.columns.items() if kind == "string")
 
     @property
-    def monthly(self) -> bool:
-        """Whether the stored table is partitioned by month."""
-        return self.dated_by is not None or MONTH_KEY in self.columns
+    def partitioning(self) -> dict[str, Column]:
+        """The columns by which the stored table is partitioned, in order, each as a function of a row."""
+        values = {self.split_by: F.col(self.split_by)} if self.split_by else {}
+        if self.dated_by or MONTH_KEY in self.columns:
+            values[MONTH_KEY] = month_key(self.dated_by) if self.dated_by else F.col(MONTH_KEY)
+        if self.bucketed_by:
+            values[BUCKET] = F.expr(f"pmod(hash({', '.join(self.bucketed_by)}), {self.buckets})")
+        return values
 
     @property
     def order(self) -> str | None:

@@ -11,6 +11,7 @@ from playmart.operators.skipping import days_of, matching
 from playmart.operators.temporal import interval, join_next_event, label_sessions
 from playmart.scratch import materialize
 from playmart.sources.model import ENTRY_EDITS, PLAY_FEED
+from playmart.sources.rewrite import upsert
 from playmart.sources.store import Change, Snapshot
 from playmart.sources.table import Table, Tables
 from playmart.streaming.job import StreamJob
@@ -27,7 +28,7 @@ def _distinct_events(feed: DataFrame) -> DataFrame:
 
 
 def _keep_events(change: Change, events: DataFrame) -> None:
-    change.extend(_EVENTS.name, events.selectExpr("*", "date(played_at) AS day"))
+    change.append(_EVENTS.name, events.selectExpr("*", "date(played_at) AS day"))
 
 
 def _each_day(start: Column, end: Column) -> Column:
@@ -49,7 +50,7 @@ class SessionsStream(StreamJob):
     INPUTS = (PLAY_FEED,)
 
     _SPAN = {"listener_id": "bigint", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
-    _SESSIONS = Table(NAME, {**_SPAN, "event_count": "bigint", "song_count": "bigint"})
+    _SESSIONS = Table(NAME, {**_SPAN, "event_count": "bigint", "song_count": "bigint"}, dated_by="session_start")
     _INDEX = Table("session_days", {**_SPAN, "day": "date"}, dated_by="day")
 
     def _prepare(self, change: Change, source: Tables) -> None:
@@ -72,8 +73,8 @@ class SessionsStream(StreamJob):
         run_together(
             self.spark,
             lambda: _keep_events(change, new),
-            lambda: change.upsert(self.NAME, reopened.drop("session_end"), sessions),
-            lambda: change.upsert(self._INDEX.name, replaced, self._by_day(sessions)),
+            lambda: upsert(change, self.NAME, reopened.drop("session_end"), sessions),
+            lambda: upsert(change, self._INDEX.name, replaced, self._by_day(sessions)),
         )
 
     def _sessions_near(self, stored: Snapshot, events: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ class AddedThenPlayedStream(StreamJob):
         events = self._events_after(change, additions).withColumnRenamed("played_at", "first_played_at")
         matched = join_next_event(additions, events, self._PAIR, "edited_at", "first_played_at", FOLLOW_UP_TIME)
         day = "date(edited_at) AS day"
-        change.upsert(self.NAME, additions.selectExpr("edit_id", day), matched.selectExpr("*", day))
+        upsert(change, self.NAME, additions.selectExpr("edit_id", day), matched.selectExpr("*", day))
 
     def _result(self, stored: Snapshot) -> DataFrame:
         return stored[self.NAME].drop("edited_at", "day")

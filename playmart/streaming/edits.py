@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from playmart.concurrency import run_together
+from playmart.concurrency import for_each, run_together
 from playmart.operators.relational import last_per_key, union_all
 from playmart.operators.skipping import matching
 from playmart.scratch import materialize
 from playmart.sources.model import EDIT_ORDER, ENTRY_EDITS, LISTENER, LISTENER_EDITS, PLAYLIST_SONG
-from playmart.sources.store import Change, Snapshot
+from playmart.sources.rewrite import upsert, upsert_unique
+from playmart.sources.store import Change
 from playmart.sources.table import Table, Tables
 from playmart.streaming.job import StreamJob
 from playmart.warehouse.history import listener_versions
@@ -23,30 +24,32 @@ class ListenerVersionsStream(StreamJob):
     NAME = "listener_versions"
     INPUTS = (LISTENER_EDITS,)
 
-    _SIGN_UPS = Table("sign_up_profiles", LISTENER.columns, sorted_by="listener_id")
-    _EDITS = Table("profile_edits", LISTENER_EDITS.columns, sorted_by="listener_id")
+    _VERSION = {"listener_id": "bigint", "version_no": "int", "listener_name": "string", "email": "string"}
+    _VALIDITY = {"from_dt": "timestamp_ntz", "to_dt": "timestamp_ntz"}
+    _VERSIONS = Table(NAME, _VERSION | _VALIDITY, bucketed_by=LISTENER.key)
+    _SIGN_UPS = Table("sign_up_profiles", LISTENER.columns, bucketed_by=LISTENER.key)
+    _EDITS = Table("profile_edits", LISTENER_EDITS.columns, bucketed_by=LISTENER.key)
 
     def _prepare(self, change: Change, source: Tables) -> None:
-        change.ensure(self._SIGN_UPS, self._EDITS)
+        change.ensure(self._VERSIONS, self._SIGN_UPS, self._EDITS)
         run_together(
             self.spark,
-            lambda: change.append(self._SIGN_UPS.name, source["listener"].repartitionByRange("listener_id")),
-            lambda: change.save(self.NAME, listener_versions(source["listener"], change[self._EDITS.name])),
+            lambda: change.append(self._SIGN_UPS.name, source["listener"]),
+            lambda: change.append(self.NAME, listener_versions(source["listener"], change[self._EDITS.name])),
         )
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
         touched, _ = run_together(
             self.spark,
             lambda: materialize(batch.select("listener_id").distinct()),
-            lambda: change.extend(self._EDITS.name, batch),
+            lambda: change.append(self._EDITS.name, batch),
         )
-        sign_ups, edits = (
-            matching(change[table.name], touched, "listener_id") for table in (self._SIGN_UPS, self._EDITS)
-        )
-        change.upsert(self.NAME, touched, listener_versions(sign_ups, edits))
 
-    def _result(self, stored: Snapshot) -> DataFrame:
-        return stored[self.NAME].select("listener_id", "version_no", "listener_name", "email", "from_dt", "to_dt")
+        def of_touched(table: Table) -> DataFrame:
+            return matching(change.read_near(table.name, touched), touched, "listener_id")
+
+        versions = listener_versions(*for_each(self.spark, of_touched, (self._SIGN_UPS, self._EDITS)))
+        upsert(change, self.NAME, touched, versions)
 
 
 class PlaylistMirrorStream(StreamJob):
@@ -58,20 +61,20 @@ class PlaylistMirrorStream(StreamJob):
     NAME = "playlist_mirror"
     INPUTS = (ENTRY_EDITS,)
 
-    _DECIDING = Table("mirrored_edits", ENTRY_EDITS.columns, sorted_by="playlist_id")
+    _PAIRS = Table(NAME, {**PLAYLIST_SONG.columns, "last_edited_at": "timestamp_ntz"}, bucketed_by=PLAYLIST_SONG.key)
+    _DECIDING = Table("mirrored_edits", ENTRY_EDITS.columns, bucketed_by=PLAYLIST_SONG.key)
 
     def _prepare(self, change: Change, source: Tables) -> None:
-        change.ensure(self._DECIDING)
-        pairs = source["playlist_song"].distinct()
-        change.save(self.NAME, pairs.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS last_edited_at"))
+        change.ensure(self._PAIRS, self._DECIDING)
+        change.append(self.NAME, source["playlist_song"].distinct().selectExpr("*", "NULL AS last_edited_at"))
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
         pair = PLAYLIST_SONG.key
-        earlier = matching(change[self._DECIDING.name], batch, *pair)
+        earlier = matching(change.read_near(self._DECIDING.name, batch), batch, *pair)
         deciding = materialize(last_per_key(union_all([earlier, batch]), pair, EDIT_ORDER))
         present = deciding.where("NOT is_delete").withColumnRenamed("edited_at", "last_edited_at")
         run_together(
             self.spark,
-            lambda: change.upsert(self.NAME, deciding.select(*pair), present),
-            lambda: change.upsert(self._DECIDING.name, deciding.select(*pair), deciding),
+            lambda: upsert_unique(change, self.NAME, deciding, present),
+            lambda: upsert_unique(change, self._DECIDING.name, deciding, deciding),
         )

@@ -2,8 +2,9 @@
 
 No event may be dropped for being late, and some are months late. That rules out watermarks, and
 without them Spark's state store would grow for ever on the executors. So a job's state is its stored
-tables, sorted by day or key. Each batch reads only the days or keys that it touches, and publishes its
-writes together with its batch number and the id of the checkpoint that numbered it.
+tables, partitioned by month or by key bucket. Each batch reads only the days or buckets that it touches, appends
+to or rewrites those partitions, and publishes them with its batch number and the id of the checkpoint that
+numbered it.
 """
 
 import json
@@ -22,6 +23,9 @@ from playmart.sources.extracts import open_tables
 from playmart.sources.store import Change, Snapshot, TableStore
 from playmart.sources.table import Table, Tables
 
+MAX_WRITES = 24
+"""A partition that more batches than this have appended to is compacted."""
+
 
 class StreamJob(ABC):
     """Keeps the tables under ``root`` current from the files that arrive in ``<landing>/<input>/``.
@@ -66,6 +70,8 @@ class StreamJob(ABC):
         with ScratchScope(), self.store.change() as change:
             if change.marks[self.NAME] != batch_id:
                 self._apply(change, batch, open_tables(self.spark, self._source))
+                for name in change:
+                    change.compact(name, MAX_WRITES)
                 change.marks |= {self.NAME: batch_id, self._id_mark: self._checkpoint_id()}
 
     def accept_new_checkpoint(self) -> None:

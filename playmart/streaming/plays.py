@@ -13,7 +13,7 @@ from playmart.operators.relational import absent_from, lookup, union_all
 from playmart.operators.skipping import days_of, matching
 from playmart.scratch import materialize
 from playmart.sources.model import PLAY, PLAY_FEED, PLAY_HISTORY
-from playmart.sources.store import Change, Snapshot
+from playmart.sources.store import Change, Snapshot, month_partitions
 from playmart.sources.table import Table, Tables
 from playmart.streaming.job import StreamJob
 from playmart.warehouse.feed import load_events
@@ -40,7 +40,7 @@ class FactPlaysStream(StreamJob):
         change.ensure(FEED_QUARANTINE, FACT_PLAY_HISTORY)
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        load_events(change, batch, change.extend)
+        load_events(change, batch, change.append)
 
     def _result(self, stored: Snapshot) -> DataFrame:
         return stored[FACT_PLAY_HISTORY.name]
@@ -79,7 +79,7 @@ class DailyGenrePlaysStream(StreamJob):
         counts = tallies.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in ("play_count", "listener_count")))
         run_together(
             self.spark,
-            lambda: change.extend(self._PLAYS.name, plays),
+            lambda: change.append(self._PLAYS.name, plays),
             lambda: change.replace(self._COUNTS.name, counts),
         )
 
@@ -97,7 +97,7 @@ class TopSongsStream(StreamJob):
 
     _PLAYS = Table("charted_plays", PLAY_HISTORY.columns, dated_by="play_date")
     _TITLE = {"song_name": "string", "artist_name": "string"}
-    _TALLIES = Table("title_tallies", {"title": "bigint", **_TITLE, "play_count": "bigint"}, sorted_by="title")
+    _TALLIES = Table("title_tallies", {"title": "bigint", **_TITLE, "play_count": "bigint"}, bucketed_by=("title",))
     _COUNTED_FOR = f"{NAME}.counted_for"
 
     def __init__(
@@ -120,11 +120,11 @@ class TopSongsStream(StreamJob):
         if change.marks.get(self._COUNTED_FOR) == self._chart_name(since):
             run_together(
                 self.spark,
-                lambda: change.extend(self._PLAYS.name, plays),
+                lambda: change.append(self._PLAYS.name, plays),
                 lambda: self._count_on(change, source, plays),
             )
         else:
-            change.extend(self._PLAYS.name, plays)
+            change.append(self._PLAYS.name, plays)
             self._count_anew(change, source, since)
 
     def _first_day(self) -> date:
@@ -135,7 +135,8 @@ class TopSongsStream(StreamJob):
 
     def _count_anew(self, change: Change, source: Tables, since: date) -> None:
         name = self._PLAYS.name
-        change.drop_months(name, {month for month in change.months(name) if month < key_of_month(since)})
+        left_behind = {month for month in change.months(name) if month < key_of_month(since)}
+        change.drop_partitions(name, month_partitions(left_behind))
         plays = change[name].where(F.col("play_date") >= since)
         change.create(self._TALLIES)
         change.append(self._TALLIES.name, self._tallies(plays, source["song"], source["artist"]))
@@ -145,8 +146,8 @@ class TopSongsStream(StreamJob):
     def _count_on(self, change: Change, source: Tables, plays: DataFrame) -> None:
         songs = materialize(matching(source["song"], plays, "song_id"))
         gains = materialize(self._tallies(plays, songs, matching(source["artist"], songs, "artist_id")))
-        change.extend(self._TALLIES.name, gains)
-        risen = sum_plays(matching(change[self._TALLIES.name], gains, "title"), *self._TITLE)
+        change.append(self._TALLIES.name, gains)
+        risen = sum_plays(matching(change.read_near(self._TALLIES.name, gains), gains, "title"), *self._TITLE)
         contenders = union_all([risen, change[self.NAME]]).groupBy(*self._TITLE)
         totals = contenders.agg(F.expr("max(play_count) AS play_count"))
         change.save(self.NAME, most_played(totals, self._k, *self._TITLE))

@@ -1,13 +1,17 @@
 """Load the five dimensions. Each loader writes its table into an open change of the warehouse."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.errors import InputRefused
 from playmart.functions.dates import moment
-from playmart.operators.ordering import number_rows
+from playmart.operators.ordering import KeySequence
 from playmart.operators.scd import DimensionMerge
-from playmart.sources.store import Change
+from playmart.sources.rewrite import upsert_unique
+from playmart.sources.store import Change, Snapshot
 from playmart.sources.table import Table
 from playmart.warehouse import schema
 from playmart.warehouse.history import PROFILE, listener_versions, with_unknown_profile
@@ -38,15 +42,33 @@ def load_playlists(warehouse: Change, run: LoadRun) -> None:
 
 
 def load_listeners(warehouse: Change, run: LoadRun) -> None:
-    """Open a version for each listener who is new or has another name or email."""
-    listeners = with_unknown_profile(_members(run, "listener"))
-    merge = _merge(run, schema.DIM_LISTENER)
-    if run.replay_history:
-        _create(warehouse, schema.DIM_LISTENER, _replayed_listeners(warehouse, run))
-    elif "dim_listener" not in warehouse:
-        _create(warehouse, schema.DIM_LISTENER, merge.first_versions(listeners))
-    elif (merged := merge.add_versions(warehouse["dim_listener"], listeners, PROFILE)) is not None:
-        warehouse.replace("dim_listener", merged)
+    """Open a version for each listener who is new or has another name or email.
+
+    Only current versions are read. The versions that this closes join the history in the same write.
+    """
+    dimension, listeners = schema.DIM_LISTENER, with_unknown_profile(_members(run, "listener"))
+    with _merging(warehouse, run, dimension) as merge:
+        if run.replay_history:
+            _create(warehouse, dimension, _replayed_listeners(warehouse, run, merge.keys))
+        elif dimension.name not in warehouse:
+            _create(warehouse, dimension, merge.first_versions(listeners))
+        else:
+            current = {part for part in warehouse.partitions(dimension.name) if part.startswith("is_current=true")}
+            with warehouse.read_bucketed(dimension.name, current) as stored:
+                versions = merge.add_versions(stored, listeners, PROFILE)
+            if versions is not None:
+                upsert_unique(warehouse, dimension.name, versions.where("is_current"), versions)
+
+
+def last_key(warehouse: Snapshot, dimension: Table) -> int:
+    """Return the highest key that a dimension has ever issued, even if that row was erased since."""
+    return warehouse.marks.get(_key_mark(dimension), UNKNOWN_ID)
+
+
+def start_afresh(warehouse: Change, dimension: Table) -> None:
+    """Leave a dimension with only its Unknown row, and let its keys start at 1 again."""
+    _create(warehouse, dimension, dimension.empty(warehouse.spark))
+    warehouse.marks.pop(_key_mark(dimension), None)
 
 
 def lookup_or_unknown(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
@@ -58,11 +80,11 @@ def lookup_or_unknown(rows: DataFrame, dimension: DataFrame, entity: str) -> Dat
     return rows.join(dimension.select(f"source_{entity}_id", f"{entity}_name"), found, "left").drop(f"{entity}_id")
 
 
-def _replayed_listeners(warehouse: Change, run: LoadRun) -> DataFrame:
+def _replayed_listeners(warehouse: Change, run: LoadRun, keys: KeySequence) -> DataFrame:
     if warehouse.has_files("fact_play_history"):
         raise InputRefused("history can't be replayed once stored plays point at listener versions")
     versions = listener_versions(run.source["listener"], run.source["listener_edits"])
-    keyed = number_rows(versions, ["listener_id", "version_no"], "listener_key")
+    keyed = keys.issue(versions, ["listener_id", "version_no"])
     return keyed.withColumnRenamed("listener_id", "source_listener_id").withColumn("updated_dt", moment(run.at))
 
 
@@ -71,18 +93,29 @@ def _members(run: LoadRun, entity: str) -> DataFrame:
     return renamed.fillna(UNKNOWN, [f"{entity}_name"])
 
 
-def _merge(run: LoadRun, dimension: Table) -> DimensionMerge:
+def _key_mark(dimension: Table) -> str:
+    return f"{dimension.name}.last_key"
+
+
+@contextmanager
+def _merging(warehouse: Change, run: LoadRun, dimension: Table) -> Iterator[DimensionMerge]:
+    """Set up a dimension's merge. The highest key that it issues is published along with the rows."""
     member = f"source_{schema.source_name(dimension)}_id"
-    surrogate = None if dimension.key == (member,) else dimension.key[0]
-    return DimensionMerge(member, surrogate, run.at, run.ignore_case)
+    keys = None if dimension.key == (member,) else KeySequence(dimension.key[0], last_key(warehouse, dimension))
+    yield DimensionMerge(member, keys, run.at, run.ignore_case)
+    if keys:
+        warehouse.marks[_key_mark(dimension)] = keys.last
 
 
 def _overwrite(warehouse: Change, run: LoadRun, dimension: Table, members: DataFrame) -> None:
-    merge = _merge(run, dimension)
-    if dimension.name not in warehouse:
-        _create(warehouse, dimension, merge.new_rows(members))
-    elif (merged := merge.overwrite(warehouse[dimension.name], members)) is not None:
-        warehouse.replace(dimension.name, merged)
+    with _merging(warehouse, run, dimension) as merge:
+        if dimension.name not in warehouse:
+            _create(warehouse, dimension, merge.new_rows(members))
+            return
+        with warehouse.read_bucketed(dimension.name) as stored:
+            rows = merge.overwrite(stored, members)
+        if rows is not None:
+            upsert_unique(warehouse, dimension.name, rows, rows)
 
 
 def _create(warehouse: Change, dimension: Table, members: DataFrame) -> None:

@@ -10,6 +10,7 @@ from playmart.operators.changes import diff_rows
 from playmart.scratch import materialize
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import PLAY, PLAY_HISTORY, PLAYLIST_SONG
+from playmart.sources.rewrite import upsert_unique
 from playmart.sources.store import Change, Snapshot
 from playmart.warehouse import ledger
 from playmart.warehouse.ledger import PlayChanges
@@ -19,7 +20,7 @@ from playmart.warehouse.schema import FACT_PLAY_HISTORY, FACT_PLAYLIST_SONG
 
 
 def load_playlist_entries(warehouse: Change, run: LoadRun) -> None:
-    """Mirror the source's playlist entries. Only the pairs that come or go are written."""
+    """Mirror the source's playlist entries. No stored one is shuffled, and only changed buckets are rewritten."""
     name, pair = FACT_PLAYLIST_SONG.name, list(FACT_PLAYLIST_SONG.key)
     entries = (
         run.keys.admit(run.source["playlist_song"], PLAYLIST_SONG)
@@ -31,13 +32,10 @@ def load_playlist_entries(warehouse: Change, run: LoadRun) -> None:
         warehouse.create(FACT_PLAYLIST_SONG)
         warehouse.append(name, entries.withColumn("updated_dt", moment(run.at)))
         return
-    differences = materialize(diff_rows(warehouse[name].select(*pair), entries, pair).select(*pair, "change"))
-    kinds = {row.change for row in differences.select("change").distinct().collect()}
-    added = differences.where("change = 'inserted'").select(*pair, moment(run.at).alias("updated_dt"))
-    if "deleted" in kinds:
-        warehouse.upsert(name, differences.where("change = 'deleted'").select(*pair), added)
-    elif kinds:
-        warehouse.extend(name, added)
+    with warehouse.read_bucketed(name) as stored:
+        differences = materialize(diff_rows(stored.select(*pair), entries, pair).select(*pair, "change"))
+    added = differences.where("change = 'inserted'").withColumn("updated_dt", moment(run.at))
+    upsert_unique(warehouse, name, differences, added)
 
 
 def load_plays(warehouse: Change, run: LoadRun) -> None:

@@ -34,7 +34,7 @@ def load_events(warehouse: Change, feed: DataFrame, quarantine: Callable[[str, D
         usable = events.where("verdict = 'loaded'")
         stored = warehouse.read_days(FACT_PLAY_HISTORY.name, days_of(usable, "play_date"))
         plays = unloaded_plays(star, usable.select(*PLAY).distinct(), stored)
-        warehouse.extend(FACT_PLAY_HISTORY.name, play_facts(star, plays, datetime.now()))
+        warehouse.append(FACT_PLAY_HISTORY.name, play_facts(star, plays, datetime.now()))
         ledger.note_bypass(warehouse)
 
     rejected = events.where("verdict != 'loaded'")

@@ -12,9 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.concurrency import for_each
 from playmart.functions.dates import date_key
-from playmart.operators.ordering import highest
 from playmart.operators.relational import broadcast_if_few, flag_matches
 from playmart.operators.skipping import near_days
 from playmart.scratch import materialize
@@ -82,8 +80,7 @@ class PlayChanges:
 
 def highest_keys(warehouse: Snapshot) -> dict[str, int]:
     """Return the highest listener key and song key."""
-    keys = for_each(warehouse.spark, lambda entity: highest(warehouse[f"dim_{entity}"], f"{entity}_key"), _ENTITIES)
-    return dict(zip(_ENTITIES, keys))
+    return {entity: warehouse.marks.get(f"dim_{entity}.last_key", 0) for entity in _ENTITIES}
 
 
 def known_keys(warehouse: Snapshot) -> dict[str, int]:
@@ -132,11 +129,5 @@ def forget_since(warehouse: Change, first_day: date) -> None:
     warehouse.replace(LOADED_CELLS.name, warehouse[LOADED_CELLS.name].where(F.col("play_date") < first_day))
 
 
-def forget_freed_keys(warehouse: Change) -> None:
-    """After members were deleted, let whoever gets one of their keys count as a newcomer."""
-    for entity, key in highest_keys(warehouse).items():
-        warehouse.marks[_key_mark(entity)] = min(key, known_keys(warehouse)[entity])
-
-
 def _key_mark(entity: str) -> str:
     return f"{LOADED_CELLS.name}.{entity}_key"

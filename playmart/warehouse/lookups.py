@@ -11,6 +11,7 @@ from playmart.operators.skipping import matching
 from playmart.operators.temporal import join_version_on_day
 from playmart.scratch import materialize
 from playmart.sources.model import PLAY
+from playmart.sources.store import Snapshot
 from playmart.sources.table import MONTH_KEY, Tables
 from playmart.warehouse.calendar import is_loadable
 from playmart.warehouse.schema import UNKNOWN_ID
@@ -22,12 +23,12 @@ def key_map(star: Tables, entity: str, *extra: str) -> DataFrame:
     return members.selectExpr(f"source_{entity}_id AS {entity}_id", f"{entity}_key", *extra)
 
 
-def dimensions_for(star: Tables, batch: DataFrame) -> Tables:
+def dimensions_for(star: Snapshot, batch: DataFrame) -> Tables:
     """Cut the listener and song dimensions down to a small batch's members, so that it needn't shuffle them."""
 
     def members(entity: str) -> DataFrame:
-        ids = batch.selectExpr(f"{entity}_id AS source_{entity}_id")
-        return materialize(matching(star[f"dim_{entity}"], ids, f"source_{entity}_id"))
+        ids = batch.selectExpr(f"{entity}_id AS source_{entity}_id", "explode(array(true, false)) AS is_current")
+        return materialize(matching(star.read_near(f"dim_{entity}", ids), ids, f"source_{entity}_id"))
 
     listeners, songs = for_each(batch.sparkSession, members, ("listener", "song"))
     return {"dim_listener": listeners, "dim_song": songs}

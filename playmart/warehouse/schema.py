@@ -1,4 +1,9 @@
-"""The star schema: five dimensions, a calendar and two facts without measures."""
+"""The star schema: five dimensions, a calendar and two facts without measures.
+
+Tables whose rows can change are bucketed by what identifies a row in the source, so that a load finds the changes
+without shuffling the stored rows and rewrites only the buckets that have any. Closed listener versions never
+change. They are stored apart from the current ones, and only appended to.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +23,10 @@ _GENRE = {"source_genre_id": "bigint", "genre_name": "string"}
 _ARTIST = {"source_artist_id": "bigint", "artist_name": "string"}
 _LISTENER = {"source_listener_id": "bigint", "listener_name": "string"}
 
-DIM_GENRE = Table("dim_genre", {**_GENRE, **_STAMP}, key=("source_genre_id",))
-DIM_ARTIST = Table("dim_artist", {**_ARTIST, **_STAMP}, key=("source_artist_id",))
+DIM_GENRE = Table(
+    "dim_genre", {**_GENRE, **_STAMP}, key=("source_genre_id",), bucketed_by=("source_genre_id",), buckets=1
+)
+DIM_ARTIST = Table("dim_artist", {**_ARTIST, **_STAMP}, key=("source_artist_id",), bucketed_by=("source_artist_id",))
 DIM_LISTENER = Table(
     "dim_listener",
     {
@@ -35,6 +42,8 @@ DIM_LISTENER = Table(
     },
     key=("listener_key",),
     unique=("source_listener_id", "version_no"),
+    split_by="is_current",
+    bucketed_by=("source_listener_id",),
 )
 DIM_SONG = Table(
     "dim_song",
@@ -42,6 +51,7 @@ DIM_SONG = Table(
     key=("song_key",),
     unique=("source_song_id",),
     parents={"source_artist_id": "dim_artist", "source_genre_id": "dim_genre"},
+    bucketed_by=("source_song_id",),
 )
 DIM_PLAYLIST = Table(
     "dim_playlist",
@@ -49,6 +59,7 @@ DIM_PLAYLIST = Table(
     key=("playlist_key",),
     unique=("source_playlist_id",),
     parents={"source_listener_id": "dim_listener"},
+    bucketed_by=("source_playlist_id",),
 )
 DIM_DATE = Table("dim_date", {"date_key": "int", "full_date": "date", "year": "int", "month": "int"}, key=("date_key",))
 FACT_PLAYLIST_SONG = Table(
@@ -56,6 +67,7 @@ FACT_PLAYLIST_SONG = Table(
     {"playlist_key": "bigint", "song_key": "bigint", **_STAMP},
     key=("playlist_key", "song_key"),
     parents={"playlist_key": "dim_playlist", "song_key": "dim_song"},
+    bucketed_by=("playlist_key", "song_key"),
 )
 FACT_PLAY_HISTORY = Table(
     "fact_play_history",

@@ -8,7 +8,9 @@ from playmart.errors import SchemaMismatch
 from playmart.scratch import ScratchScope, materialize, shared_folder
 from playmart.sources.extracts import Extracts, open_tables, read_extract
 from playmart.sources.model import GENRE, PLAY_HISTORY
+from playmart.sources.rewrite import upsert
 from playmart.sources.store import TableStore
+from playmart.sources.table import Table
 from tests.support import day, frame, rows_of, write_inputs
 
 JANUARY, FEBRUARY = (1, 1, day("2025-01-31")), (1, 1, day("2025-02-01"))
@@ -57,7 +59,7 @@ def test_of_two_overlapping_writers_the_later_one_fails(store):
 def test_a_month_can_be_emptied_without_rewriting_the_others(store):
     before = store.snapshot()
     with store.change() as change:
-        change.replace_months("play_history", {202502}, change["play_history"].limit(0))
+        change.replace_partitions("play_history", {"month_key=202502"}, change["play_history"].limit(0))
     after = store.snapshot()
     assert rows_of(after["play_history"]) == [JANUARY]
     assert rows_of(after.read_unshared("play_history", before)) == []
@@ -73,6 +75,36 @@ def test_compaction_merges_only_the_months_with_several_writes(spark, store):
     assert [folder[-6:] for folder in store.retired_folders()] == ["202502", "202502"]
 
 
+@pytest.mark.parametrize("bucketed_by", [(), ("k",)], ids=["whole", "bucketed"])
+def test_after_every_upsert_the_folders_hold_exactly_the_table(spark, store, bucketed_by):
+    table = Table("t", {"k": "bigint", "v": "string"}, bucketed_by=bucketed_by)
+    steps = [
+        ([], [(1, "a"), (1, "b"), (2, "c")], [(1, "a"), (1, "b"), (2, "c")]),
+        ([(1,)], [(1, "d")], [(1, "d"), (2, "c")]),
+        ([(2,), (2,)], [], [(1, "d")]),
+        ([(2,)], [(2, "e")], [(1, "d"), (2, "e")]),
+        ([(1,)], [(3, "f")], [(2, "e"), (3, "f")]),
+    ]
+    for keys, rows, expected in steps:
+        with store.change() as change:
+            change.ensure(table)
+            upsert(change, "t", frame(spark, "k bigint", keys), frame(spark, table.ddl, rows))
+        assert rows_of(store.snapshot()["t"]) == rows_of(spark.read.parquet(*store.snapshot().folders("t"))) == expected
+
+
+def test_a_table_can_be_divided_into_more_buckets(spark, store):
+    with store.change() as change:
+        change.create(Table("t", {"id": "bigint"}, bucketed_by=("id",), buckets=2))
+        change.append("t", spark.range(200))
+    store.compact(buckets=5)
+    stored = store.snapshot()
+    assert sorted(stored.partitions("t").elements()) == [f"bucket={number}" for number in range(5)]
+    assert store.retired_folders() == change.folders("t")
+    with stored.read_bucketed("t") as rows:
+        assert rows.join(spark.range(200).hint("merge"), "id").count() == 200
+    assert not spark.catalog.listTables(pattern="playmart_*")
+
+
 @pytest.mark.parametrize(
     ("ddl", "complaint"),
     [

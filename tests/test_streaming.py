@@ -11,8 +11,7 @@ from playmart.errors import InputRefused
 from playmart.plans import streams_sql
 from playmart.plans.dates import LAST_LOGGED_DAY
 from playmart.sources.model import INPUT_TABLES
-from playmart.sources.store import MAX_WRITES, TableStore
-from playmart.sources.table import Table
+from playmart.sources.store import BUCKETS_SETTING
 from playmart.streaming.activity import AddedThenPlayedStream, SessionsStream
 from playmart.streaming.edits import ListenerVersionsStream, PlaylistMirrorStream
 from playmart.streaming.plays import DailyGenrePlaysStream, FactPlaysStream, TopSongsStream
@@ -111,11 +110,14 @@ def test_a_quarantined_play_is_loaded_once_when_its_listener_arrives(spark, tmp_
     assert reset(spark, tmp_path / "source", star.root)[1]["play_feed_quarantine"].isEmpty()
 
 
-def test_forty_batches_stay_exact_in_few_folders_and_leave_the_bulk_alone(spark, tmp_path, deliver):
+def test_forty_batches_stay_exact_in_few_folders_and_leave_the_bulk_alone(spark, tmp_path, deliver, configure):
+    configure({BUCKETS_SETTING: "24"})
     chance, pairs = random.Random(8), [(playlist, playlist**2 % 99_991) for playlist in range(20_000)]
     job = PlaylistMirrorStream(spark, inputs(spark, playlist_song=pairs), tmp_path / "store")
     deliver(job, entry_edits=[])
-    bulk = job.store.snapshot().folders(job.NAME)[0]
+    first = job.store.snapshot()
+    edited = first.partitions_of(job.NAME, inputs(spark, playlist_song=pairs[:30])["playlist_song"])
+    bulk = set(first.folders(job.NAME)) - set(first.folders(job.NAME, edited))
     times = [NOON + timedelta(minutes=minutes) for minutes in chance.sample(range(999), 160)]
     edits = [(number, time, chance.random() < 0.5, *chance.choice(pairs[:30])) for number, time in enumerate(times)]
     for batch in range(40):
@@ -123,8 +125,17 @@ def test_forty_batches_stay_exact_in_few_folders_and_leave_the_bulk_alone(spark,
 
     stored, folder = job.store.snapshot(), write_inputs(tmp_path / "extracts", playlist_song=pairs, entry_edits=edits)
     assert_matches_sql(job.result().toArrow(), folder, streams_sql.STREAM_PLAYLIST_MIRROR)
-    assert all(len(stored.folders(name)) <= 2 * MAX_WRITES for name in stored)
-    assert bulk in stored.folders(job.NAME)
+    assert all(len(stored.folders(name)) <= 24 for name in stored)
+    assert bulk and bulk < set(stored.folders(job.NAME))
+
+
+def test_a_partition_that_many_batches_append_to_is_compacted(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr("playmart.streaming.job.MAX_WRITES", 2)
+    job = DailyGenrePlaysStream(spark, inputs(spark), tmp_path / "store")
+    for listener, writes in enumerate([1, 2, 1], start=1):
+        deliver(job, play_feed=[(listener, listener, 1, NOON, NOON)])
+        assert job.store.snapshot().partitions("genre_plays") == {"month_key=202506": writes}
+    assert job.store.snapshot()["genre_plays"].count() == 3
 
 
 def test_the_chart_forgets_the_months_that_it_has_left_behind(spark, tmp_path, deliver):
@@ -168,22 +179,3 @@ def test_an_older_addition_does_not_undo_a_newer_removal(spark, tmp_path, delive
     job = PlaylistMirrorStream(spark, inputs(spark, playlist_song=[(1, 1), (1, 2)]), tmp_path / "store")
     deliver(job, entry_edits=[(1, NOON, True, 1, 1)])
     assert rows_of(deliver(job, entry_edits=[(2, at("2025-06-19"), False, 1, 1)])) == [(1, 2, None)]
-
-
-def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("playmart.sources.store.MAX_WRITES", 2)
-    table, store = Table("t", {"k": "bigint", "v": "string"}), TableStore(spark, tmp_path)
-    steps = [
-        ([], [(1, "a"), (1, "b"), (2, "c")], [(1, "a"), (1, "b"), (2, "c")]),
-        ([(1,)], [(1, "d")], [(1, "d"), (2, "c")]),
-        ([(2,), (2,)], [], [(1, "d")]),
-        ([(2,)], [(2, "e")], [(1, "d"), (2, "e")]),
-        ([(1,)], [(3, "f")], [(2, "e"), (3, "f")]),
-    ]
-    for keys, rows, expected in steps:
-        with store.change() as change:
-            change.ensure(table)
-            change.upsert("t", frame(spark, "k bigint", keys), frame(spark, table.ddl, rows))
-        assert rows_of(store.snapshot()["t"]) == expected
-    store.compact()
-    assert rows_of(spark.read.parquet(*store.snapshot().folders("t"))) == steps[-1][2]

@@ -217,7 +217,7 @@ def test_purged_plays_stay_gone_until_the_source_has_them_again(spark, tmp_path,
     assert plays(load(THIRD, "fact_play_history", play_history=history)) == history
 
 
-def test_an_erased_listener_stays_gone_and_the_next_one_may_take_their_key(spark, tmp_path, load):
+def test_an_erased_listener_stays_gone_and_so_does_their_key(spark, tmp_path, load):
     tables = {
         "listener": [*SOURCE["listener"], (6, "Di", None, MAY)],
         "playlist": [(7, "Mix", 6), (8, "Nobody's", None)],
@@ -236,7 +236,9 @@ def test_an_erased_listener_stays_gone_and_the_next_one_may_take_their_key(spark
     assert (contents(erased_again), contents(star_again)) == (contents(erased), contents(star))
     assert contents(load_warehouse(spark, source, star.root, SECOND).loaded()) == contents(star)
     joined = dict(erased) | {"listener": inputs(spark, listener=[(9, "Flo", None, MAY)])["listener"]}
-    assert plays(load_warehouse(spark, joined, star.root, THIRD).loaded()) == rows_of(erased["play_history"])
+    star = load_warehouse(spark, joined, star.root, THIRD).loaded()
+    assert plays(star) == rows_of(erased["play_history"])
+    assert rows_of(star["dim_listener"], "source_listener_id", "listener_key") == [(0, 0), (5, 1), (9, 3)]
 
 
 def test_after_a_reset_everything_starts_afresh(spark, tmp_path, load):
