@@ -34,6 +34,14 @@ def extended_history(feed: DataFrame, play_history: DataFrame) -> DataFrame:
     return play_history.unionByName(materialize(absent_from(materialize(distinct_plays(feed)), play_history, PLAY)))
 
 
+def append_unchecked(spark: SparkSession, feed: DataFrame, source: str) -> None:
+    """Store those same plays. A warehouse load lets them wait until their listener and song have arrived."""
+    with ScratchScope(), TableStore(spark, source).change() as change:
+        plays = materialize(distinct_plays(feed))
+        history = change.read_days("play_history", days_of(plays, "play_date"))
+        change.append("play_history", absent_from(plays, history, PLAY))
+
+
 def screen_events(feed: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:
     """Add ``play_date`` and a ``verdict``: 'missing', 'orphan', or null if the event is usable."""
     events = flag_matches(with_play_date(feed), listeners, ["listener_id"], "has_listener")

@@ -15,3 +15,4 @@ FIRST_RUN = datetime(2025, 6, 15, 10)
 RERUN = datetime(2025, 6, 16, 10)
 SECOND_RUN = datetime(2025, 7, 1, 10)
 HALF_YEARLY_RUNS = tuple(datetime(year, month, 1, 10) for year in (2024, 2025) for month in (1, 7))
+EVERY_EIGHTH_DAY = (FIRST_RUN, datetime(2025, 6, 23, 10), SECOND_RUN)

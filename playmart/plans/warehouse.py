@@ -5,6 +5,7 @@ and the play feed have changed it since.
 """
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +14,22 @@ from pyspark.sql import functions as F
 from playmart.concurrency import run_together
 from playmart.errors import LoadFailed
 from playmart.functions.dates import moment, month_key, month_label
-from playmart.ingest.edit_logs import current_source
-from playmart.ingest.play_feed import distinct_plays
-from playmart.ingest.repairs import closed_accounts
+from playmart.ingest.edit_logs import apply_edit_logs, current_source
+from playmart.ingest.play_feed import append_unchecked, distinct_plays
+from playmart.ingest.repairs import closed_accounts, unused_accounts
 from playmart.metrics.source import SourceMetrics
 from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.operators.relational import union_all
-from playmart.plans.dates import AS_OF, FIRST_RUN, HALF_YEARLY_RUNS, RERUN, SECOND_RUN
+from playmart.plans.dates import AS_OF, EVERY_EIGHTH_DAY, FIRST_RUN, HALF_YEARLY_RUNS, RERUN, SECOND_RUN
 from playmart.plans.source import copy_source
 from playmart.quality import audit, rules
 from playmart.scratch import in_own_scope, materialize, new_location
 from playmart.sources.extracts import Extracts
 from playmart.sources.keys import KeyPolicy
-from playmart.sources.model import GENRE, PLAY_HISTORY, SONG, SOURCE_TABLES
+from playmart.sources.model import GENRE, INPUT_TABLES, LISTENER, PLAY_HISTORY, SONG, SOURCE_TABLES
 from playmart.sources.store import Snapshot, TableStore
 from playmart.sources.table import MONTH_KEY, Table, Tables
+from playmart.sources.views import Views
 from playmart.warehouse import history, lookups, maintenance
 from playmart.warehouse.calendar import calendar_of_plays
 from playmart.warehouse.catch_up import catch_up
@@ -71,6 +73,31 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.count_per_listener(load(current_source(inputs), run_at=SECOND_RUN).loaded())
 
 
+def etl_load_added_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a stored source four times, and count the plays in the files new to each load, loaded, and left waiting.
+
+    The second load finds no change, the third the feed's plays, and the fourth the edit logs' listeners and songs.
+    """
+    inputs, root = Extracts(spark, data_dir), new_location(spark, "warehouse")
+    source = copy_source(spark, inputs).root
+    load = partial(load_warehouse, spark, source, root, tables=["fact_play_history"], keys=KeyPolicy.MERGE_COPIES)
+    states = [load(FIRST_RUN).loaded(), load(RERUN).loaded()]
+    append_unchecked(spark, inputs["play_feed"], source)
+    states.append(load(SECOND_RUN).loaded())
+    apply_edit_logs(spark, inputs, source, (LISTENER, SONG))
+    return audit.count_plays_per_load([*states, load(SECOND_RUN).loaded()])
+
+
+def etl_load_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that never played between two runs, and list every listener and playlist key ever issued."""
+    source = copy_source(spark, data_dir)
+    load = partial(load_warehouse, spark, source.root, new_location(spark, "warehouse"), keys=KeyPolicy.MERGE_COPIES)
+    first = load(FIRST_RUN).loaded()
+    maintenance.erase_listeners(spark, source.root, first.root, unused_accounts(source))
+    apply_edit_logs(spark, data_dir, source.root)
+    return audit.issued_keys([first, load(SECOND_RUN).loaded()], ("listener", "playlist"))
+
+
 def check_loaded_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse with listener history and count the rows that break each of its rules."""
     return rules.check_warehouse(load_star(spark, data_dir, *LOADED_TABLES, with_history=True))
@@ -102,12 +129,7 @@ def load_dim_listener_periodically(spark: SparkSession, data_dir: str) -> DataFr
 
     Unlike a replay of the log, such loads see only the last of the changes between two of them.
     """
-    inputs, root = Extracts(spark, data_dir), new_location(spark, "warehouse")
-    for run_at in HALF_YEARLY_RUNS:
-        so_far = inputs["listener_edits"].where(F.col("edited_at") < moment(run_at))
-        source = current_source({"listener": inputs["listener"], "listener_edits": so_far})
-        load_warehouse(spark, source, root, run_at, tables=["dim_listener"]).loaded()
-    return _listener_versions(TableStore(spark, root).snapshot())
+    return _listener_versions(_after_runs(spark, data_dir, "dim_listener", HALF_YEARLY_RUNS))
 
 
 def load_dim_song(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +137,11 @@ def load_dim_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_both_runs(spark, data_dir, "dim_song")["dim_song"]
 
 
+def load_dim_song_periodically(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the catalog every eighth day, each time as edited until then, and return the song dimension."""
+    return _after_runs(spark, data_dir, "dim_song", EVERY_EIGHTH_DAY)["dim_song"]
+
+
 def load_dim_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the playlist dimension after both runs."""
     return _after_both_runs(spark, data_dir, "dim_playlist")["dim_playlist"]
@@ -126,6 +153,12 @@ def load_fact_playlist_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("playlist_id", "song_id", "playlist_key", "song_key", "updated_dt")
 
 
+def load_fact_playlist_song_periodically(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the playlist entries every eighth day, and return them with the time of the load that last added them."""
+    entries = lookups.entries_in_source_ids(_after_runs(spark, data_dir, "fact_playlist_song", EVERY_EIGHTH_DAY))
+    return entries.select("playlist_id", "song_id", "updated_dt")
+
+
 def load_fact_play_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the loaded plays after both runs, with source ids and the start of their listener version."""
     star = _after_both_runs(spark, data_dir, "fact_play_history")
@@ -238,6 +271,19 @@ def _after_both_runs(spark: SparkSession, data_dir: str, table: str) -> Snapshot
     return _both_runs(spark, data_dir, tables=[table], keys=KeyPolicy.MERGE_COPIES)[1]
 
 
+def _after_runs(spark: SparkSession, data_dir: str, table: str, runs: Iterable[datetime]) -> Snapshot:
+    inputs, root = Extracts(spark, data_dir), new_location(spark, "warehouse")
+
+    def until(run_at: datetime, name: str) -> DataFrame:
+        rows = inputs[name]
+        return rows.where(F.col("edited_at") < moment(run_at)) if "edited_at" in rows.columns else rows
+
+    for run_at in runs:
+        source = current_source(Views(INPUT_TABLES, partial(until, run_at)))
+        load_warehouse(spark, source, root, run_at, tables=[table], keys=KeyPolicy.MERGE_COPIES).loaded()
+    return TableStore(spark, root).snapshot()
+
+
 def _both_models(
     spark: SparkSession, inputs: Tables, source_tables: tuple[Table, ...], star_tables: Iterable[str]
 ) -> list[Snapshot]:

@@ -111,6 +111,54 @@ left join (select *, {_RUN_1} as first_loaded from {_ENTRIES}) using (playlist_i
 join ({LOAD_DIM_PLAYLIST}) on source_playlist_id = playlist_id
 join ({LOAD_DIM_SONG}) on source_song_id = song_id"""
 
+_EVERY_EIGHTH_DAY = f"runs as (select unnest(generate_series({_RUN_1}, {_RUN_2}, interval 8 day)) as run_at)"
+
+
+def _at_each_run(table: str, log: str, key: str) -> str:
+    """Return a table's rows at each of ``runs``, as the log has edited them until then."""
+    return f"""(
+    from (select distinct * from {table} union all by name from {log}) join runs on coalesce(edited_at < run_at, true)
+    qualify is_delete is not true
+        and 1 = row_number() over (partition by {key}, run_at order by edited_at desc nulls last, edit_id desc))"""
+
+
+def _members_at_each_run(entity: str) -> str:
+    log = f"(select *, entity_name as {entity}_name from catalog_edits where entity = '{entity}' and {entity}_id > 0)"
+    return _at_each_run(entity, log, f"{entity}_id")
+
+
+def _names_at_each_run(entity: str) -> str:
+    """Return a dimension's members at each of ``runs``, under the last name that the source had for them."""
+    return f"""(
+    select runs.run_at, {entity}_id, arg_max(coalesce({entity}_name, 'Unknown'), seen.run_at) as {entity}_name
+    from runs join {_members_at_each_run(entity)} seen on seen.run_at <= runs.run_at group by all
+    union all select run_at, 0, 'Unknown' from runs)"""
+
+
+LOAD_DIM_SONG_PERIODICALLY = f"""
+with {_EVERY_EIGHTH_DAY},
+seen as (
+    select song_id as source_song_id, s.run_at as updated_dt, min(s.run_at) over (partition by song_id) as first_seen,
+           struct_pack(song_name := coalesce(song_name, 'Unknown'), source_artist_id := a.artist_id, artist_name,
+                       source_genre_id := g.genre_id, genre_name) as song
+    from {_members_at_each_run("song")} s
+    left join {_names_at_each_run("artist")} a on a.run_at = s.run_at and a.artist_id = coalesce(s.artist_id, 0)
+    left join {_names_at_each_run("genre")} g on g.run_at = s.run_at and g.genre_id = coalesce(s.genre_id, 0)),
+written as (from seen qualify song is distinct from lag(song) over (partition by source_song_id order by updated_dt))
+select row_number() over (order by first_seen, source_song_id) as song_key, source_song_id, song.*, updated_dt
+from (from written qualify updated_dt = max(updated_dt) over (partition by source_song_id))
+union all select 0, 0, 'Unknown', 0, 'Unknown', 0, 'Unknown', {_START}"""
+
+LOAD_FACT_PLAYLIST_SONG_PERIODICALLY = f"""
+with {_EVERY_EIGHTH_DAY},
+unbroken as (
+    select playlist_id, song_id, run_at from {_at_each_run("playlist_song", "entry_edits", "playlist_id, song_id")}
+    semi join {_names_at_each_run("playlist")} using (run_at, playlist_id)
+    semi join {_names_at_each_run("song")} using (run_at, song_id)
+    qualify date_diff('day', run_at, {_RUN_2}) // 8 + 1
+            = row_number() over (partition by playlist_id, song_id order by run_at desc))
+select playlist_id, song_id, min(run_at) as updated_dt from unbroken group by all"""
+
 LOAD_FACT_PLAY_HISTORY = f"""
 select listener_id, song_id, strftime(play_date, '%Y%m%d')::int as play_date_key, version_from_dt, updated_dt from (
     select distinct *, {_START} as version_from_dt, {_RUN_1} as updated_dt from {FACTS}
@@ -183,6 +231,39 @@ from (select source_listener_id as listener_id, count(*) as version_count,
       from ({LOAD_DIM_LISTENER}) where listener_key > 0 group by all)
 left join (select listener_id, count(*) as plays from ({LOAD_FACT_PLAY_HISTORY}) group by all) using (listener_id)"""
 
+ETL_LOAD_ADDED_FILES = f"""
+with filed as (
+    select *, 1 as filed_by from play_history union all select *, 3 from (from {FEED_PLAYS} except from play_history)),
+plays as (
+    select distinct *, case
+        when listener_id in (select listener_id from listener) and song_id in (select song_id from song) then filed_by
+        when listener_id in (select listener_id from listener union select listener_id from {EDITED["listener"]})
+             and song_id in (select song_id from song union select song_id from {EDITED["song"]}) then 4
+        else 5 end as loaded_by
+    from filed where play_date {LOADABLE})
+select load_no::int as load_no, (select count(*) from filed where filed_by = load_no) as in_new_files,
+       (select count(*) from plays where loaded_by = load_no) as loaded,
+       (select count(*) from plays where filed_by <= load_no and load_no < loaded_by) as waiting
+from range(1, 5) loads(load_no)"""
+
+ETL_LOAD_AFTER_ERASURE = f"""
+with unused as (select listener_id from listener anti join play_history using (listener_id)),
+first_keys as (
+    select 'dim_listener' as table_name, listener_id as source_id, listener_id in (from unused) as erased from listener
+    union all select 'dim_playlist', playlist_id, coalesce(listener_id in (from unused), false) from playlist),
+issued as (
+    select *, 1 as run_no from first_keys
+    union all
+    select 'dim_listener', source_listener_id, false, 2 from (select {_PROFILE} from {EDITED["listener"]} t)
+    anti join (select {_PROFILE} from listener t where listener_id not in (from unused))
+        using (source_listener_id, listener_name, email)
+    union all
+    select 'dim_playlist', playlist_id, false, 2 from {EDITED["playlist"]}
+    where playlist_id not in (select source_id from first_keys where table_name = 'dim_playlist' and not erased))
+select table_name, source_id, run_no,
+       row_number() over (partition by table_name order by run_no, source_id) as surrogate_key, erased
+from issued"""
+
 BUILD_DIM_DATE = f"""
 select strftime(d, '%Y%m%d')::int as date_key, d::date as full_date, year(d)::int as year, month(d)::int as month
 from (select unnest(generate_series(min(play_date), max(play_date), interval 1 day)) as d

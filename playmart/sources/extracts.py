@@ -36,8 +36,13 @@ class Extracts(Views):
     """A folder with one ``<table>.parquet`` per input table, each opened on first use."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(INPUT_TABLES, lambda name: read_extract(spark, f"{folder}/{name}.parquet", INPUT_TABLES[name]))
-        self._folder = Folder(spark, str(folder))
+        super().__init__(INPUT_TABLES, lambda name: read_extract(spark, *self.folders(name), INPUT_TABLES[name]))
+        self._path = str(folder)
+        self._folder = Folder(spark, self._path)
+
+    def folders(self, name: str) -> list[str]:
+        """Return the one file or folder of a table."""
+        return [f"{self._path}/{name}.parquet"]
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in INPUT_TABLES if self._folder.has(f"{name}.parquet"))

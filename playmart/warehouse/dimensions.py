@@ -11,10 +11,11 @@ from playmart.functions.dates import moment
 from playmart.operators.ordering import KeySequence
 from playmart.operators.scd import DimensionMerge
 from playmart.sources.rewrite import upsert_unique
-from playmart.sources.store import Change, Snapshot
+from playmart.sources.store import Change
 from playmart.sources.table import Table
 from playmart.warehouse import schema
 from playmart.warehouse.history import PROFILE, listener_versions, with_unknown_profile
+from playmart.warehouse.lookups import key_mark, last_key
 from playmart.warehouse.run import LoadRun
 from playmart.warehouse.schema import UNKNOWN, UNKNOWN_ID
 
@@ -60,15 +61,10 @@ def load_listeners(warehouse: Change, run: LoadRun) -> None:
                 upsert_unique(warehouse, dimension.name, versions.where("is_current"), versions)
 
 
-def last_key(warehouse: Snapshot, dimension: Table) -> int:
-    """Return the highest key that a dimension has ever issued, even if that row was erased since."""
-    return warehouse.marks.get(_key_mark(dimension), UNKNOWN_ID)
-
-
 def start_afresh(warehouse: Change, dimension: Table) -> None:
     """Leave a dimension with only its Unknown row, and let its keys start at 1 again."""
     _create(warehouse, dimension, dimension.empty(warehouse.spark))
-    warehouse.marks.pop(_key_mark(dimension), None)
+    warehouse.marks.pop(key_mark(schema.source_name(dimension)), None)
 
 
 def lookup_or_unknown(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
@@ -93,18 +89,15 @@ def _members(run: LoadRun, entity: str) -> DataFrame:
     return renamed.fillna(UNKNOWN, [f"{entity}_name"])
 
 
-def _key_mark(dimension: Table) -> str:
-    return f"{dimension.name}.last_key"
-
-
 @contextmanager
 def _merging(warehouse: Change, run: LoadRun, dimension: Table) -> Iterator[DimensionMerge]:
     """Set up a dimension's merge. The highest key that it issues is published along with the rows."""
-    member = f"source_{schema.source_name(dimension)}_id"
-    keys = None if dimension.key == (member,) else KeySequence(dimension.key[0], last_key(warehouse, dimension))
+    entity = schema.source_name(dimension)
+    member = f"source_{entity}_id"
+    keys = None if dimension.key == (member,) else KeySequence(dimension.key[0], last_key(warehouse, entity))
     yield DimensionMerge(member, keys, run.at, run.ignore_case)
     if keys:
-        warehouse.marks[_key_mark(dimension)] = keys.last
+        warehouse.marks[key_mark(entity)] = keys.last
 
 
 def _overwrite(warehouse: Change, run: LoadRun, dimension: Table, members: DataFrame) -> None:

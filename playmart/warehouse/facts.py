@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from playmart.concurrency import run_together
 from playmart.functions.dates import moment
 from playmart.operators.changes import diff_rows
+from playmart.operators.skipping import days_of, near_days
 from playmart.scratch import materialize
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import PLAY, PLAY_HISTORY, PLAYLIST_SONG
 from playmart.sources.rewrite import upsert_unique
 from playmart.sources.store import Change, Snapshot
 from playmart.warehouse import ledger
-from playmart.warehouse.ledger import PlayChanges
-from playmart.warehouse.lookups import key_map, play_facts, plays_in_source_ids
+from playmart.warehouse.ledger import PlayChanges, PlayScan
+from playmart.warehouse.lookups import key_map, play_facts, plays_in_source_ids, unloaded_plays
 from playmart.warehouse.run import LoadRun
 from playmart.warehouse.schema import FACT_PLAY_HISTORY, FACT_PLAYLIST_SONG
 
@@ -41,48 +42,47 @@ def load_playlist_entries(warehouse: Change, run: LoadRun) -> None:
 def load_plays(warehouse: Change, run: LoadRun) -> None:
     """Append the source's plays that the fact doesn't hold, however old they are.
 
-    After the first load, only the plays that the ledger can't vouch for are compared with the fact.
+    After the first load, only the plays that the ledger can't vouch for are read and compared with the fact.
     """
-    plays, name, keys_checked = run.plays, FACT_PLAY_HISTORY.name, run.keys is KeyPolicy.REFUSE
+    name, keys_checked = FACT_PLAY_HISTORY.name, run.keys is KeyPolicy.REFUSE
+    warehouse.ensure(FACT_PLAY_HISTORY, *ledger.TABLES)
 
     def append(new: DataFrame) -> None:
         warehouse.append(name, play_facts(warehouse, run.keys.admit(new, PLAY_HISTORY), run.at))
 
-    if not warehouse.has_files(name):
-        warehouse.create(FACT_PLAY_HISTORY)
-        cells = ledger.fingerprint_cells(plays)
-        run_together(
+    if not any(warehouse.has_files(table.name) for table in (FACT_PLAY_HISTORY, *ledger.TABLES)):
+        unloaded, scan = run.plays, PlayScan.of(warehouse, run.plays, run.play_folders)
+        steps = [partial(ledger.record_scan, warehouse, scan, scan.fingerprints())]
+    else:
+        changes = run.play_changes
+        steps = [partial(ledger.record_scan, warehouse, changes.scan, changes.fingerprints)] if changes else []
+        unloaded, released = run_together(
             warehouse.spark,
-            lambda: append(plays),
-            lambda: ledger.record(warehouse, cells, ledger.highest_keys(warehouse), keys_checked),
+            lambda: _unloaded(warehouse, changes) if changes and changes.days else None,
+            lambda: ledger.released_plays(warehouse),
         )
-        return
-
-    changes, keys = run.play_changes, ledger.highest_keys(warehouse)
-    steps = [lambda: ledger.record(warehouse, changes.fingerprints if changes.days else None, keys, keys_checked)]
-    if changes.days or keys != ledger.known_keys(warehouse):
-        steps.append(partial(append, _unloaded(warehouse, plays, changes, keys)))
+        keys_checked |= unloaded is None and ledger.keys_were_checked(warehouse)
+        if released is not None:
+            unloaded = _with_released(warehouse, run.plays, released, unloaded)
+    if unloaded is not None:
+        steps += [partial(append, unloaded), partial(ledger.record_waiting, warehouse, unloaded)]
     run_together(warehouse.spark, *steps)
+    ledger.record_load(warehouse, keys_checked)
 
 
-def due_plays(warehouse: Snapshot, plays: DataFrame, changes: PlayChanges, keys: dict[str, int]) -> DataFrame:
-    """Return the plays that may be unloaded: those of changed cells, and those of new listeners and songs."""
-    if keys == ledger.known_keys(warehouse):
-        return changes.within(plays)
-    flagged = ledger.flag_newcomers(warehouse, changes.flagged(plays), keys)
-    return flagged.where("is_changed OR new_listener OR new_song").select(*PLAY)
-
-
-def _unloaded(warehouse: Snapshot, plays: DataFrame, changes: PlayChanges, keys: dict[str, int]) -> DataFrame:
-    """Return the due plays that the fact lacks. It has a newcomer's plays only if a stream brought them.
+def _unloaded(warehouse: Snapshot, changes: PlayChanges) -> DataFrame:
+    """Return the due plays that the fact lacks.
 
     Plays are recognized by source ids. A version key would not do: a play dated ahead of the load
     resolves to another version once its listener changes, and would be loaded twice.
     """
-    name, known = FACT_PLAY_HISTORY.name, ledger.known_keys(warehouse)
-    facts = plays_in_source_ids(warehouse, warehouse.read_days(name, changes.dated_days))
-    loaded = changes.flagged(facts).where("is_changed").select(*PLAY)
-    if ledger.was_bypassed(warehouse):
-        of_newcomers = warehouse[name].where(" OR ".join(f"{entity}_key > {known[entity]}" for entity in known))
-        loaded = loaded.union(plays_in_source_ids(warehouse, of_newcomers).select(*PLAY))
-    return due_plays(warehouse, plays, changes, keys).join(loaded, PLAY, "left_anti")
+    facts = plays_in_source_ids(warehouse, warehouse.read_days(FACT_PLAY_HISTORY.name, changes.dated_days))
+    return materialize(changes.due.join(changes.in_changed_cells(facts), PLAY, "left_anti"))
+
+
+def _with_released(warehouse: Snapshot, plays: DataFrame, released: DataFrame, unloaded: DataFrame | None) -> DataFrame:
+    """Add the ``released`` plays to ``unloaded``, unless they have left the source or a stream has loaded them."""
+    days = days_of(released, "play_date")
+    offered = materialize(near_days(plays, "play_date", days).join(released, PLAY, "left_semi"))
+    missing = unloaded_plays(warehouse, offered, warehouse.read_days(FACT_PLAY_HISTORY.name, days))
+    return materialize(missing if unloaded is None else missing.unionByName(unloaded.join(released, PLAY, "left_anti")))

@@ -12,7 +12,6 @@ from playmart.operators.skipping import days_of
 from playmart.scratch import ScratchScope, materialize
 from playmart.sources.model import PLAY
 from playmart.sources.store import Change, TableStore
-from playmart.warehouse import ledger
 from playmart.warehouse.calendar import is_loadable
 from playmart.warehouse.lookups import dimensions_for, key_map, play_facts, unloaded_plays
 from playmart.warehouse.schema import FACT_PLAY_HISTORY
@@ -35,7 +34,6 @@ def load_events(warehouse: Change, feed: DataFrame, quarantine: Callable[[str, D
         stored = warehouse.read_days(FACT_PLAY_HISTORY.name, days_of(usable, "play_date"))
         plays = unloaded_plays(star, usable.select(*PLAY).distinct(), stored)
         warehouse.append(FACT_PLAY_HISTORY.name, play_facts(star, plays, datetime.now()))
-        ledger.note_bypass(warehouse)
 
     rejected = events.where("verdict != 'loaded'")
     run_together(warehouse.spark, append_plays, lambda: quarantine(FEED_QUARANTINE.name, rejected))

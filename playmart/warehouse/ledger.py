@@ -1,46 +1,82 @@
-"""Remember which of the source's plays are loaded, so that a load needn't compare all of history.
+"""Remember which of the source's plays a load has seen, so that the next one needn't read or compare all of history.
 
-A play of any age may turn up, but mostly nothing has. Plays are divided into *cells*, by day and by a hash
-of the listener. A play can be unloaded only if its cell changed, or if it is by a listener or song that the
-last load didn't know. One scan of the source, summed up to a row per cell, shows what changed, and serves
-both the key check and the load. All other plays are spared the shuffles of a play-by-play comparison.
+A play of any age may turn up, but mostly nothing has. The ledger has three tables:
+
+* The source's *files*. As long as files are only added, only those are read.
+* A fingerprint per *cell*, which is a day and a hash of the listener. If files were replaced, or the plays come
+  from none, one scan shows which cells changed, and all others are spared a play-by-play comparison.
+* The plays that are *waiting* for their listener or song, so that a newcomer calls for no search of history.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.concurrency import run_together
 from playmart.functions.dates import date_key
-from playmart.operators.relational import broadcast_if_few, flag_matches
+from playmart.operators.relational import broadcast_if_few, flag_matches, union_all
 from playmart.operators.skipping import near_days
 from playmart.scratch import materialize
+from playmart.sources.arrivals import FILE, added_files, with_file
+from playmart.sources.model import PLAY, PLAY_HISTORY
 from playmart.sources.store import Change, Snapshot
 from playmart.sources.table import Table
-from playmart.warehouse.lookups import key_map
+from playmart.warehouse.calendar import is_loadable
+from playmart.warehouse.lookups import key_map, last_key
 
 _CELL = {"play_date": "date", "bucket": "int"}
 _BUCKET = "pmod(hash(listener_id), 64) AS bucket"
 
 # Sums of two independent 32-bit hashes, which ignore the order of the plays but not their copies.
 _FINGERPRINT = {
-    "play_count": "count(*)",
-    "first_hash": "try_sum(hash(listener_id, song_id))",
-    "second_hash": "try_sum(shiftright(xxhash64(listener_id, song_id), 32))",
+    "play_count": "1",
+    "first_hash": "hash(listener_id, song_id)",
+    "second_hash": "shiftright(xxhash64(listener_id, song_id), 32)",
 }
 
+LOADED_FILES = Table("loaded_play_files", {**FILE, "play_count": "bigint"})
 LOADED_CELLS = Table("loaded_play_cells", _CELL | dict.fromkeys(_FINGERPRINT, "bigint"))
+WAITING_PLAYS = Table("waiting_plays", PLAY_HISTORY.columns)
+TABLES = (LOADED_FILES, LOADED_CELLS, WAITING_PLAYS)
 
 _ENTITIES = ("listener", "song")
 _KEYS_CHECKED = f"{LOADED_CELLS.name}.keys_checked"
-_BYPASSED = f"{LOADED_CELLS.name}.bypassed"
+_WAITING_SINCE = f"{WAITING_PLAYS.name}.last_keys"
+
+
+@dataclass(frozen=True)
+class PlayScan:
+    """The ``plays`` that a load must read.
+
+    Attributes:
+        files: The files that they come from, if any, with the number of plays in each.
+        is_addition: Whether they are just what was added to the source, rather than all of it.
+    """
 
+    plays: DataFrame
+    files: DataFrame | None = None
+    is_addition: bool = False
 
-def fingerprint_cells(plays: DataFrame) -> DataFrame:
-    """Return each cell with a fingerprint of its plays."""
-    fingerprint = (F.expr(f"{measure} AS {name}") for name, measure in _FINGERPRINT.items())
-    return plays.groupBy("play_date", F.expr(_BUCKET)).agg(*fingerprint)
+    @classmethod
+    def of(cls, warehouse: Snapshot, plays: DataFrame, folders: Sequence[str]) -> "PlayScan | None":
+        """Narrow ``plays``, all rows of ``folders`` if these are given, to the added files; ``None`` if none is."""
+        if not folders:
+            return cls(plays)
+        has_known = warehouse.has_files(LOADED_FILES.name)
+        added = added_files(folders, warehouse[LOADED_FILES.name]) if has_known else None
+        if added == []:
+            return None
+        rows = with_file(plays).where(F.col("file_path").isin(added)) if added else with_file(plays)
+        return cls(rows.select(*PLAY), rows.groupBy(*FILE).agg(F.count("*").alias("play_count")), bool(added))
+
+    def fingerprints(self) -> DataFrame:
+        """Return each cell with a fingerprint of these plays."""
+        sums = (F.expr(f"try_sum({value}) AS {name}") for name, value in _FINGERPRINT.items())
+        return self.plays.groupBy("play_date", F.expr(_BUCKET)).agg(*sums)
 
 
 @dataclass(frozen=True)
@@ -48,86 +84,114 @@ class PlayChanges:
     """How the source's plays differ from those that were last loaded.
 
     Attributes:
-        fingerprints: All cells of the source.
+        scan: The plays that had to be read.
+        fingerprints: All their cells.
         days: The number of changed cells on each day (``yyyyMMdd``, or ``None``) that has any.
     """
 
+    scan: PlayScan
     fingerprints: DataFrame
     days: dict[int | None, int]
 
     @classmethod
-    def find(cls, warehouse: Snapshot, plays: DataFrame) -> "PlayChanges":
-        """Scan ``plays`` once and compare them with the warehouse's ledger."""
-        loaded = warehouse.get(LOADED_CELLS.name, LOADED_CELLS.empty(warehouse.spark))
-        cells = materialize(flag_matches(fingerprint_cells(plays), loaded, list(LOADED_CELLS.columns), "is_unchanged"))
-        return cls(cells, dict(cells.where("NOT is_unchanged").groupBy(date_key("play_date")).count().collect()))
+    def find(cls, warehouse: Snapshot, plays: DataFrame, folders: Sequence[str] = ()) -> "PlayChanges | None":
+        """Compare ``plays`` with the ledger, in one scan at most. Return ``None`` if no cell or file is new."""
+        if (scan := PlayScan.of(warehouse, plays, folders)) is None:
+            return None
+        # An added file changes its cells even if it is a copy of an earlier one.
+        loaded = LOADED_CELLS.empty(warehouse.spark) if scan.is_addition else _noted(warehouse, LOADED_CELLS)
+        cells = materialize(flag_matches(scan.fingerprints(), loaded, list(LOADED_CELLS.columns), "is_unchanged"))
+        counts = cells.groupBy(date_key("play_date")).agg(F.expr("count_if(NOT is_unchanged)")).collect()
+        days = {day: changed for day, changed in counts if changed}
+        return cls(scan, cells, days) if days or (counts and scan.files is not None) else None
 
     @property
     def dated_days(self) -> set[int]:
         """The days with a changed cell."""
         return self.days.keys() - {None}
 
-    def flagged(self, plays: DataFrame) -> DataFrame:
-        """Add ``is_changed``: whether the play is in a changed cell. Plays without a date are in none."""
-        changed = broadcast_if_few(self.fingerprints.where("NOT is_unchanged"), sum(self.days.values()))
-        return flag_matches(plays.selectExpr("*", _BUCKET), changed, list(_CELL), "is_changed").drop("bucket")
+    @property
+    def due(self) -> DataFrame:
+        """The plays that no load may have seen yet."""
+        return self.scan.plays if self.scan.is_addition else self.within(self.scan.plays)
 
     def within(self, plays: DataFrame) -> DataFrame:
         """Return the ``plays`` of the changed cells, and those without a date."""
-        changed = self.flagged(near_days(plays, "play_date", self.dated_days)).where("is_changed").drop("is_changed")
-        return changed.union(plays.where("play_date IS NULL")) if None in self.days else changed
+        changed = self.in_changed_cells(near_days(plays, "play_date", self.dated_days))
+        return changed.union(plays.where("play_date IS NULL").select(*PLAY)) if None in self.days else changed
 
-
-def highest_keys(warehouse: Snapshot) -> dict[str, int]:
-    """Return the highest listener key and song key."""
-    return {entity: warehouse.marks.get(f"dim_{entity}.last_key", 0) for entity in _ENTITIES}
-
-
-def known_keys(warehouse: Snapshot) -> dict[str, int]:
-    """Return what ``highest_keys`` were when plays were last loaded."""
-    return {entity: warehouse.marks.get(_key_mark(entity), 0) for entity in _ENTITIES}
+    def in_changed_cells(self, plays: DataFrame) -> DataFrame:
+        """Return the ``plays`` of the changed cells."""
+        changed = broadcast_if_few(self.fingerprints.where("NOT is_unchanged"), sum(self.days.values()))
+        return plays.selectExpr(*PLAY, _BUCKET).join(changed, list(_CELL), "left_semi").select(*PLAY)
 
 
-def flag_newcomers(warehouse: Snapshot, plays: DataFrame, keys: dict[str, int]) -> DataFrame:
-    """Add ``new_listener`` and ``new_song``: whether these were added since, up to the highest ``keys``."""
-    for entity, known in known_keys(warehouse).items():
-        members = key_map(warehouse, entity, "version_no" if entity == "listener" else "1 AS version_no")
-        newcomers = broadcast_if_few(members.where(f"{entity}_key > {known} AND version_no = 1"), keys[entity] - known)
-        plays = flag_matches(plays, newcomers, [f"{entity}_id"], f"new_{entity}")
-    return plays
+def released_plays(warehouse: Snapshot) -> DataFrame | None:
+    """Return the waiting plays whose listener and song have arrived, or ``None`` if there are none."""
+    if warehouse.marks.get(_WAITING_SINCE) == _last_keys(warehouse):
+        return None
+    released = materialize(_with_readiness(warehouse, _noted(warehouse, WAITING_PLAYS)).where("is_ready").select(*PLAY))
+    return None if released.isEmpty() else released
 
 
 def keys_were_checked(warehouse: Snapshot) -> bool:
-    """Return whether the cells in the ledger passed a key check."""
+    """Return whether the plays in the ledger passed a key check."""
     return bool(warehouse.marks.get(_KEYS_CHECKED))
 
 
-def note_bypass(warehouse: Change) -> None:
-    """Note that plays came into the fact by another way than a load."""
-    warehouse.marks[_BYPASSED] = 1
+def record_scan(warehouse: Change, scan: PlayScan, fingerprints: DataFrame) -> None:
+    """Note the files and the cells of a scan whose plays are now loaded or waiting."""
+    files = scan.files
+    if scan.is_addition:
+        files = warehouse[LOADED_FILES.name].unionByName(files)
+        both = warehouse[LOADED_CELLS.name].unionByName(LOADED_CELLS.conform(fingerprints))
+        fingerprints = both.groupBy(*_CELL).agg(*(F.try_sum(name).alias(name) for name in _FINGERPRINT))
+    run_together(
+        warehouse.spark,
+        partial(warehouse.replace, LOADED_CELLS.name, fingerprints),
+        lambda: warehouse.clear(LOADED_FILES.name) if files is None else warehouse.replace(LOADED_FILES.name, files),
+    )
 
 
-def was_bypassed(warehouse: Snapshot) -> bool:
-    """Return whether that has happened since plays were last loaded."""
-    return _BYPASSED in warehouse.marks
+def record_waiting(warehouse: Change, offered: DataFrame) -> None:
+    """Note which loadable plays, of these and the waiting ones, still lack their listener or song."""
+    plays = offered.dropna().where(is_loadable("play_date")).unionByName(warehouse[WAITING_PLAYS.name])
+    warehouse.replace(WAITING_PLAYS.name, _with_readiness(warehouse, plays).where("NOT is_ready").distinct())
 
 
-def record(warehouse: Change, fingerprints: DataFrame | None, keys: dict[str, int], keys_checked: bool) -> None:
-    """Note that these cells, or with ``None`` the same ones as before, are loaded for the members up to ``keys``."""
-    if fingerprints is None:
-        keys_checked = keys_checked or keys_were_checked(warehouse)
-    else:
-        warehouse.create(LOADED_CELLS)
-        warehouse.append(LOADED_CELLS.name, fingerprints)
-    warehouse.marks.pop(_BYPASSED, None)
-    warehouse.marks |= {_KEYS_CHECKED: int(keys_checked), **{_key_mark(entity): key for entity, key in keys.items()}}
+def record_load(warehouse: Change, keys_checked: bool) -> None:
+    """Note for which members plays were loaded, and whether all plays in the ledger have passed a key check."""
+    warehouse.marks |= {_WAITING_SINCE: _last_keys(warehouse), _KEYS_CHECKED: int(keys_checked)}
 
 
 def forget_since(warehouse: Change, first_day: date) -> None:
     """Make the days from ``first_day`` on due again, after plays were deleted from the fact."""
-    warehouse.ensure(LOADED_CELLS)
+    warehouse.ensure(*TABLES)
+    warehouse.clear(LOADED_FILES.name)
     warehouse.replace(LOADED_CELLS.name, warehouse[LOADED_CELLS.name].where(F.col("play_date") < first_day))
 
 
-def _key_mark(entity: str) -> str:
-    return f"{LOADED_CELLS.name}.{entity}_key"
+def forget_listeners(warehouse: Change, listeners: DataFrame, deleted_plays: DataFrame) -> None:
+    """Drop the waiting plays of erased ``listeners``, and make their cells and those of ``deleted_plays`` due again."""
+    warehouse.ensure(*TABLES)
+    warehouse.clear(LOADED_FILES.name)
+    waiting = flag_matches(warehouse[WAITING_PLAYS.name], listeners, ["listener_id"], "is_erased")
+    cells = union_all([deleted_plays, waiting.where("is_erased")]).selectExpr("play_date", _BUCKET).distinct()
+    warehouse.replace(LOADED_CELLS.name, warehouse[LOADED_CELLS.name].join(cells, list(_CELL), "left_anti"))
+    warehouse.replace(WAITING_PLAYS.name, waiting.where("NOT is_erased"))
+
+
+def _noted(warehouse: Snapshot, table: Table) -> DataFrame:
+    return warehouse[table.name] if table.name in warehouse else table.empty(warehouse.spark)
+
+
+def _last_keys(warehouse: Snapshot) -> str:
+    return ", ".join(f"{entity} {last_key(warehouse, entity)}" for entity in _ENTITIES)
+
+
+def _with_readiness(warehouse: Snapshot, plays: DataFrame) -> DataFrame:
+    """Add ``is_ready``: whether the dimensions have the play's listener and song."""
+    listeners = key_map(warehouse, "listener", "is_current").where("is_current")
+    plays = flag_matches(plays, listeners, ["listener_id"], "has_listener")
+    plays = flag_matches(plays, key_map(warehouse, "song"), ["song_id"], "has_song")
+    return plays.selectExpr(*PLAY, "has_listener AND has_song AS is_ready")

@@ -147,7 +147,7 @@ def _check_plays(run: LoadRun, wanted: Collection[str]) -> None:
         return
     plays = run.source[PLAY_HISTORY.name]
     if run.keys is KeyPolicy.REFUSE and ledger.keys_were_checked(run.before) and not run.replay_history:
-        if not run.play_changes.days:
+        if not (run.play_changes and run.play_changes.days):
             return
         plays = run.play_changes.within(plays)
     run.keys.check({PLAY_HISTORY.name: plays}, [PLAY_HISTORY])

@@ -23,6 +23,16 @@ def key_map(star: Tables, entity: str, *extra: str) -> DataFrame:
     return members.selectExpr(f"source_{entity}_id AS {entity}_id", f"{entity}_key", *extra)
 
 
+def key_mark(entity: str) -> str:
+    """Return the name of the mark in which a warehouse keeps ``last_key``."""
+    return f"dim_{entity}.last_key"
+
+
+def last_key(star: Snapshot, entity: str) -> int:
+    """Return the highest key that a dimension has ever issued, even if that row was erased since."""
+    return star.marks.get(key_mark(entity), UNKNOWN_ID)
+
+
 def dimensions_for(star: Snapshot, batch: DataFrame) -> Tables:
     """Cut the listener and song dimensions down to a small batch's members, so that it needn't shuffle them."""
 

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from playmart.operators.relational import lookup
+from playmart.sources.arrivals import folders_behind
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.store import Snapshot
 from playmart.sources.table import Tables
@@ -30,7 +31,12 @@ class LoadRun:
         plays = self.source["play_history"]
         return lookup(plays, self.source["listener"], "listener_id", "left_semi") if self.replay_history else plays
 
+    @property
+    def play_folders(self) -> list[str]:
+        """The paths whose files hold exactly these plays, if there are such."""
+        return [] if self.replay_history else folders_behind(self.source, "play_history")
+
     @cached_property
-    def play_changes(self) -> PlayChanges:
-        """How the plays have changed since the last load, found by whichever step first asks."""
-        return PlayChanges.find(self.before, self.plays)
+    def play_changes(self) -> PlayChanges | None:
+        """How the plays have changed since the last load, if at all, found by whichever step first asks."""
+        return PlayChanges.find(self.before, self.plays, self.play_folders)

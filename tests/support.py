@@ -24,13 +24,13 @@ _ARROW_TYPES = {
 }
 
 
-def _arrow(ddl, rows):
+def arrow_table(ddl, rows):
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(","))])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def frame(spark, ddl, rows):
-    return spark.createDataFrame(_arrow(ddl, rows), ddl)
+    return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
 def inputs(spark, **rows):
@@ -42,7 +42,7 @@ def write_inputs(folder, **rows):
     """Write all input tables as extracts; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, table in INPUT_TABLES.items():
-        pq.write_table(_arrow(table.ddl, rows.get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(table.ddl, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -132,9 +132,8 @@ def test_only_plays_whose_cell_changed_or_whose_members_arrived_are_compared_aga
         "play_history": [*waiting, (5, 20, swapped)],
     }
     warehouse, offered = load(SECOND, "dim_listener", "dim_song", **later), inputs(spark, **later)["play_history"]
-    changes = ledger.PlayChanges.find(warehouse, offered)
-    due = facts.due_plays(warehouse, offered, changes, ledger.highest_keys(warehouse))
-    assert rows_of(due) == [(5, 20, swapped), (5, 40, of_new_song), (6, 10, of_new_listener)]
+    assert rows_of(ledger.PlayChanges.find(warehouse, offered).due) == [(5, 20, swapped)]
+    assert rows_of(ledger.released_plays(warehouse)) == [(5, 40, of_new_song), (6, 10, of_new_listener)]
     star = load(SECOND, "fact_play_history", **later)
     assert plays(star) == sorted([*waiting[:3], (5, 10, swapped), (5, 20, swapped)])
 
@@ -234,7 +233,8 @@ def test_an_erased_listener_stays_gone_and_so_does_their_key(spark, tmp_path, lo
 
     erased_again, star_again = erase_listeners(spark, source, star.root, closed)
     assert (contents(erased_again), contents(star_again)) == (contents(erased), contents(star))
-    assert contents(load_warehouse(spark, source, star.root, SECOND).loaded()) == contents(star)
+    reloaded = load_warehouse(spark, source, star.root, SECOND).loaded()
+    assert all(rows_of(reloaded[table.name]) == rows_of(star[table.name]) for table in DIMENSIONS + FACTS)
     joined = dict(erased) | {"listener": inputs(spark, listener=[(9, "Flo", None, MAY)])["listener"]}
     star = load_warehouse(spark, joined, star.root, THIRD).loaded()
     assert plays(star) == rows_of(erased["play_history"])
