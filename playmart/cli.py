@@ -15,10 +15,13 @@ from playmart.ingest.edit_logs import apply_edit_logs
 from playmart.ingest.merging import merge_by_name, merge_lookalikes
 from playmart.ingest.play_feed import ingest_plays, retry_quarantine
 from playmart.ingest.repairs import REPAIRS, repair_source
+from playmart.metrics.dashboard import refresh_dashboard
 from playmart.metrics.report import write_source_report, write_warehouse_report
+from playmart.operators.collation import EXACT, IGNORE_CASE
 from playmart.plans.catalog import all_plans
 from playmart.quality import audit, rules
 from playmart.session import build_session
+from playmart.sources.databases import Database
 from playmart.sources.extracts import open_tables, read_extract, register_views
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import IMPORT_ROWS, PLAY_FEED
@@ -30,6 +33,7 @@ from playmart.streaming.plays import DailyGenrePlaysStream, FactPlaysStream, Top
 from playmart.warehouse import maintenance
 from playmart.warehouse.feed import retry_fact_quarantine
 from playmart.warehouse.load import load_warehouse
+from playmart.warehouse.publishing import publish_models
 
 log = logging.getLogger("playmart")
 
@@ -88,7 +92,6 @@ def _parser() -> ArgumentParser:
 
     build = add(_build_source, "extracts", "source")
     importer = add(_import_batch, "path", "source")
-    importer.add_argument("--ignore-case", action="store_true", help="refuse names taken but for case and padding")
     add(_merge_by_name, "path", "source")
     add(_merge_lookalikes, "source")
     editor = add(_apply_edits, "extracts", "source")
@@ -100,18 +103,24 @@ def _parser() -> ArgumentParser:
     load = add(_load, "source", "warehouse")
     load.add_argument("--run-at", type=datetime.fromisoformat, help="time of the load (default: now)")
     load.add_argument("--replay-history", action="store_true", help="take listener versions from listener_edits")
-    load.add_argument("--ignore-case", action="store_true", help="overlook changes of case and trailing spaces")
     for arguments in (build, load):
         policies = [policy.value for policy in KeyPolicy]
         arguments.add_argument("--keys", choices=policies, default="refuse", help="how to treat unsound primary keys")
 
     purge = add(_purge, "source", "warehouse")
     purge.add_argument("genre_ids", type=int, nargs="+")
-    for arguments in (add(_source_report, "source", "output"), add(_warehouse_report, "warehouse", "output"), purge):
+    reports = (add(_source_report, "source", "output"), add(_warehouse_report, "warehouse", "output"))
+    for arguments in (*reports, purge):
         arguments.add_argument("--as-of", type=date.fromisoformat, help="the day to count back from (default: today)")
     add(_erase_listeners, "path", "source", "warehouse")
     add(_reset, "source", "warehouse")
-    add(_check, "source", "warehouse")
+    add(_refresh_dashboard, "warehouse", "output")
+    publish = add(_publish, "source", "warehouse")
+    publish.add_argument("--names", nargs=2, default=("source", "warehouse"), help="the two databases' names")
+    for arguments in (importer, load, *reports, add(_check, "source", "warehouse")):
+        arguments.add_argument("--collation", default=EXACT, help="how texts compare, such as UNICODE_CI_AI")
+        ignoring = {"dest": "collation", "action": "store_const", "const": IGNORE_CASE}
+        arguments.add_argument("--ignore-case", **ignoring, help="ignore case and trailing spaces")
 
     stream = add(_stream, "source", "landing", "store")
     stream.add_argument("job", choices=STREAMS)
@@ -128,7 +137,7 @@ def _parser() -> ArgumentParser:
     for arguments in (run, show, sql):
         arguments.add_argument("--output", help="write all rows to this new folder instead of printing some")
         arguments.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
-    add(_compact, "store")
+    add(_compact, "store").add_argument("--buckets", type=int, help="divide the bucketed tables anew, into this many")
     return parser
 
 
@@ -139,7 +148,7 @@ def _build_source(spark: SparkSession, args: Namespace) -> None:
 
 def _import_batch(spark: SparkSession, args: Namespace) -> None:
     """Add a bulk import to the source and quarantine its faulty rows."""
-    judged = import_batch(spark, read_extract(spark, args.path, IMPORT_ROWS), args.source, args.ignore_case)
+    judged = import_batch(spark, read_extract(spark, args.path, IMPORT_ROWS), args.source, args.collation)
     _preview_verdicts(judged)
 
 
@@ -180,18 +189,30 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the warehouse from a source store or a folder of extracts."""
-    options = {"keys": KeyPolicy(args.keys), "replay_history": args.replay_history, "ignore_case": args.ignore_case}
+    options = {"keys": KeyPolicy(args.keys), "replay_history": args.replay_history, "collation": args.collation}
     load_warehouse(spark, args.source, args.warehouse, args.run_at, **options).loaded()
 
 
 def _source_report(spark: SparkSession, args: Namespace) -> None:
     """Write the sixteen metrics from the source."""
-    write_source_report(spark, args.source, args.output, args.as_of)
+    write_source_report(spark, args.source, args.output, args.as_of, args.collation)
 
 
 def _warehouse_report(spark: SparkSession, args: Namespace) -> None:
     """Write the seventeen metrics from the warehouse."""
-    write_warehouse_report(spark, args.warehouse, args.output, args.as_of)
+    write_warehouse_report(spark, args.warehouse, args.output, args.as_of, args.collation)
+
+
+def _refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Bring the monthly play counts and the timelines up to date with the warehouse."""
+    log.info("months counted: %s", sorted(refresh_dashboard(spark, args.warehouse, args.output).months))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Enter the latest state of both models in Spark's catalog, as two databases."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("this session has no metastore, so the names last only as long as it does")
+    log.info("tables published: %s", publish_models(spark, *map(Database, args.names, (args.source, args.warehouse))))
 
 
 def _purge(spark: SparkSession, args: Namespace) -> None:
@@ -213,7 +234,7 @@ def _reset(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Print the rules that either model breaks, and how their plays compare."""
     source, star = open_tables(spark, args.source), open_tables(spark, args.warehouse)
-    _preview(rules.check_source(source).union(rules.check_warehouse(star)).where("bad_rows > 0"))
+    _preview(rules.check_source(source, args.collation).union(rules.check_warehouse(star)).where("bad_rows > 0"))
     _preview(audit.reconcile_plays(source, star).orderBy("month"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import for_each, run_together
 from playmart.ingest.screening import has_bad_text, is_orphan, with_identity, with_parent_flags
+from playmart.operators.collation import EXACT
 from playmart.operators.constraints import has_null
 from playmart.operators.relational import absent_from, first_per_key, union_all, unseen_rows
 from playmart.scratch import ScratchScope, materialize
@@ -21,7 +22,7 @@ IMPORT_QUARANTINE = Table("import_quarantine", {**model.IMPORT_ROWS.columns, "ve
 IMPORT_ACCEPTED = Table("import_accepted", model.IMPORT_ROWS.columns)
 
 
-def import_batch(spark: SparkSession, import_rows: DataFrame, source: str, ignore_case: bool = False) -> DataFrame:
+def import_batch(spark: SparkSession, import_rows: DataFrame, source: str, collation: str = EXACT) -> DataFrame:
     """Append the import's sound rows to the stored tables, parents first, and quarantine the rest.
 
     A row's verdict is the first that applies:
@@ -31,8 +32,8 @@ def import_batch(spark: SparkSession, import_rows: DataFrame, source: str, ignor
     * ``bad_text``: a name or email is blank or too long.
     * ``orphan``: it points at a parent that is neither stored nor accepted.
     * ``duplicate_key``: its key is stored, or a lower ``row_id`` that got this far has it.
-    * ``duplicate_name``: likewise for the name, or pair with a name, that must be unique. With
-      ``ignore_case``, names and emails that differ only in case or trailing spaces count as the same.
+    * ``duplicate_name``: likewise for the name, or pair with a name, that must be unique. Names and
+      emails compare under ``collation``.
     * ``accepted``.
 
     All tables change together. Accepted rows are also kept as they came, in ``import_accepted``, so
@@ -45,7 +46,7 @@ def import_batch(spark: SparkSession, import_rows: DataFrame, source: str, ignor
         extended = {table.name: change[table.name] for table in model.SOURCE_TABLES}
         outcomes: list[_Outcome] = []
         for tables in model.GENERATIONS:
-            for outcome in for_each(spark, partial(_judge, import_rows, extended, ignore_case), tables):
+            for outcome in for_each(spark, partial(_judge, import_rows, extended, collation), tables):
                 extended[outcome.table] = extended[outcome.table].unionByName(outcome.accepted)
                 outcomes.append(outcome)
         reached = union_all(outcome.verdicts for outcome in outcomes)
@@ -65,7 +66,7 @@ class _Outcome(NamedTuple):
     verdicts: DataFrame
 
 
-def _judge(import_rows: DataFrame, source: Tables, ignore_case: bool, table: Table) -> _Outcome:
+def _judge(import_rows: DataFrame, source: Tables, collation: str, table: Table) -> _Outcome:
     """Judge the rows offered to one table. ``source`` holds the parents accepted so far as well."""
     screened = _screen(rows_for(import_rows, table, "row_id"), table, source)
     if table.parents:
@@ -74,7 +75,7 @@ def _judge(import_rows: DataFrame, source: Tables, ignore_case: bool, table: Tab
     accepted = with_free_key = materialize(_first_claims(screened.where("verdict IS NULL"), stored, table.key))
     if table.unique:
         exempt = has_null(table.unique)
-        claims, taken = (with_identity(rows, table, table.unique, ignore_case) for rows in (with_free_key, stored))
+        claims, taken = (with_identity(rows, table.unique, collation) for rows in (with_free_key, stored))
         with_free_name = _first_claims(claims.where(~exempt), taken, ["identity"]).drop("identity")
         accepted = materialize(with_free_key.where(exempt).unionByName(with_free_name))
     # A row appears once for each hurdle that it reached, with the verdict for getting no further.

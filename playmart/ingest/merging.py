@@ -56,10 +56,10 @@ def _merge_table(
         rows = rows.where(f"{column} IS NULL OR translated IS NOT NULL").drop(column)
         rows = rows.withColumnRenamed("translated", column)
     recognized_by = [column for column in table.unique if column != "email"]
-    sound = with_identity(rows, table, recognized_by).where(~has_null(["identity", *table.required]))
+    sound = with_identity(rows, recognized_by).where(~has_null(["identity", *table.required]))
     sound = materialize(sound.where(~has_bad_text(table).eqNullSafe(True)))
 
-    known = with_identity(stored[table.name], table, recognized_by)
+    known = with_identity(stored[table.name], recognized_by)
     inserted = rows_to_insert(known, sound, ["identity"], "row_id", key)
     change.append(table.name, inserted)
     holders = union_all([known, inserted]).groupBy("identity")
@@ -120,7 +120,7 @@ def _redirected(rows: DataFrame, table: Table, moves: Mapping[str, DataFrame]) -
 
 def _moves(rows: DataFrame, table: Table) -> DataFrame:
     (key,) = table.key
-    named = with_identity(rows, table, table.unique).selectExpr("identity", f"{key} AS removed_id").dropna()
+    named = with_identity(rows, table.unique).selectExpr("identity", f"{key} AS removed_id").dropna()
     lookalikes = named.groupBy("identity").agg(F.min("removed_id").alias("survivor_id"), F.count("*").alias("size"))
     moved = lookup(named, lookalikes.where("size > 1"), "identity").where("removed_id != survivor_id")
     return materialize(moved.selectExpr(f"'{table.name}' AS table_name", "removed_id", "survivor_id"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.text import fold_case_and_padding
+from playmart.operators.collation import EXACT, IGNORE_CASE, comparison_keys
 from playmart.operators.constraints import text_rules
 from playmart.operators.relational import any_of, lookup
 from playmart.sources.model import MAX_TEXT_LENGTH
@@ -29,11 +29,9 @@ def is_orphan(table: Table) -> Column:
     return any_of(F.isnotnull(column) & F.isnull(f"has_{parent}") for column, parent in table.parents.items())
 
 
-def with_identity(rows: DataFrame, table: Table, columns: Sequence[str], ignore_case: bool = True) -> DataFrame:
-    """Add ``identity``: one text for what a row has in ``columns``, or null if one of them is null.
-
-    With ``ignore_case``, case and trailing spaces make no difference to it.
-    """
-    is_folded = {name: ignore_case and name in table.text_columns for name in columns}
-    parts = (fold_case_and_padding(name) if is_folded[name] else F.col(name).cast("string") for name in columns)
-    return rows.withColumn("identity", F.when(~any_of(map(F.isnull, columns)), F.to_json(F.array(*parts))))
+def with_identity(rows: DataFrame, columns: Sequence[str], collation: str = IGNORE_CASE) -> DataFrame:
+    """Add ``identity``, which rows share if they agree in ``columns`` under ``collation``; null if one is null."""
+    parts = F.struct(*(key.alias(str(place)) for place, key in enumerate(comparison_keys(rows, columns, collation))))
+    # One text groups faster than a struct, but can't carry one of Spark's collations for its parts.
+    identity = F.to_json(parts) if collation in (EXACT, IGNORE_CASE) else parts
+    return rows.withColumn("identity", F.when(~any_of(map(F.isnull, columns)), identity))

@@ -1,12 +1,14 @@
 """Monthly charts and summary tables of what is played."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import month_key, month_label
+from playmart.metrics.base import sum_plays
+from playmart.operators.collation import IGNORE_CASE, group_alike
 from playmart.operators.relational import lookup, top_per_group, union_all
 from playmart.scratch import in_own_scope, materialize
-from playmart.sources.table import MONTH_KEY
+from playmart.sources.table import MONTH_KEY, Tables
 from playmart.warehouse.calendar import is_loadable
 from playmart.warehouse.schema import UNKNOWN_ID
 
@@ -43,6 +45,35 @@ def monthly_rollup(play_history: DataFrame, listener: DataFrame, song: DataFrame
     )
 
 
+@in_own_scope
+def charts_by_name(source: Tables, collation: str = IGNORE_CASE) -> DataFrame:
+    """Rank all genres, artists and songs by their plays, adding up names that are equal under ``collation``.
+
+    A row is one name, or for a song one pair of names, in its first played spelling, with the number of
+    ``spellings`` that were added up. Equal counts share a ``place``. A song without a known genre or artist is
+    left out of the charts that need one.
+    """
+    plays = sum_plays(source["play_history"].selectExpr("song_id", "1L AS play_count"), "song_id")
+    songs = materialize(plays.join(source["song"], "song_id"))
+
+    def chart(title: str, parent: str, *own: str) -> DataFrame:
+        names, parent_id = [f"{parent}_name", *own], f"{parent}_id"
+        spellings = sum_plays(lookup(sum_plays(songs, parent_id, *own), source[parent], parent_id), *names)
+        totals = (F.expr("sum(play_count) AS play_count"), F.expr("count(*) AS spellings"))
+        return group_alike(spellings, names, collation, *totals).withColumn("chart", F.lit(title))
+
+    entries = union_all([chart("genre", "genre"), chart("artist", "artist"), chart("song", "artist", "song_name")])
+    placed = _with_place(materialize(entries))
+    return placed.select("chart", "genre_name", "artist_name", "song_name", "play_count", "spellings", "place")
+
+
+def _with_place(entries: DataFrame) -> DataFrame:
+    """Rank each chart's different counts rather than its entries: n plays make fewer than sqrt(2n) of them."""
+    ties = entries.groupBy("play_count", "chart").count()
+    ahead = F.sum("count").over(Window.partitionBy("chart").orderBy(F.desc("play_count"))) - F.col("count")
+    return lookup(entries, ties.select("play_count", "chart", (ahead + 1).alias("place")), ["play_count", "chart"])
+
+
 @in_own_scope
 def genre_charts(play_history: DataFrame, song: DataFrame, k: int = 5) -> DataFrame:
     """Return every genre's top ``k`` songs of every month, each with its place in the month before.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.functions.dates import month_label, months_before
+from playmart.operators.collation import EXACT, spell_alike
 from playmart.scratch import in_own_scope, materialize
 from playmart.sources.table import MONTH_KEY, Tables
 
@@ -52,14 +53,15 @@ class Metrics(ABC):
     """The business metrics over one model as of one date, each a method that returns a DataFrame.
 
     Plays are always counted per song or listener before they meet another table, so a hit song or a
-    busy account is one row by the time of a join. Trailing periods have no upper bound. Names compare
-    exactly and sort by code point, nulls first.
+    busy account is one row by the time of a join. Trailing periods have no upper bound. Names that are
+    equal under ``collation`` count as one, in their first spelling. They sort by code point, nulls first.
     """
 
     NAMES: ClassVar[tuple[str, ...]] = SHARED_METRICS
 
-    def __init__(self, tables: Tables, as_of: date | None = None) -> None:
+    def __init__(self, tables: Tables, as_of: date | None = None, collation: str = EXACT) -> None:
         self.tables = tables
+        self.collation = collation
         self.as_of = as_of or date.today()
         self._month_ago = months_before(self.as_of, 1)
         self._quarter_ago = months_before(self.as_of, 3)
@@ -218,6 +220,9 @@ class Metrics(ABC):
     def _by_listener(self) -> DataFrame:
         return self._plays
 
+    def _alike(self, rows: DataFrame, *names: str) -> DataFrame:
+        return spell_alike(rows, names, self.collation)
+
     def _titles_of_few(self, rows: DataFrame) -> DataFrame:
         """Add ``song_name`` and ``artist_name`` to a bounded number of ``rows`` with ``song``."""
         return self._song_titles().join(F.broadcast(rows), "song")

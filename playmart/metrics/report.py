@@ -10,6 +10,7 @@ from playmart.concurrency import for_each
 from playmart.metrics.base import SHARED_METRICS, Metrics
 from playmart.metrics.source import SourceMetrics
 from playmart.metrics.warehouse import WarehouseMetrics
+from playmart.operators.collation import EXACT
 from playmart.operators.relational import union_all
 from playmart.scratch import ScratchScope
 from playmart.sources.extracts import open_tables
@@ -19,16 +20,18 @@ from playmart.sources.table import Tables
 RELATIVE_TOLERANCE = 1e-9
 
 
-def write_source_report(spark: SparkSession, source: str | Tables, output: str, as_of: date | None = None) -> Snapshot:
+def write_source_report(
+    spark: SparkSession, source: str | Tables, output: str, as_of: date | None = None, collation: str = EXACT
+) -> Snapshot:
     """Store the sixteen source metrics at ``output``, one table each, in place of the last report."""
-    return _write_report(spark, SourceMetrics(open_tables(spark, source), as_of), output)
+    return _write_report(spark, SourceMetrics(open_tables(spark, source), as_of, collation), output)
 
 
 def write_warehouse_report(
-    spark: SparkSession, warehouse: str | Tables, output: str, as_of: date | None = None
+    spark: SparkSession, warehouse: str | Tables, output: str, as_of: date | None = None, collation: str = EXACT
 ) -> Snapshot:
     """Store the seventeen warehouse metrics at ``output``, all from one state of the warehouse."""
-    return _write_report(spark, WarehouseMetrics(open_tables(spark, warehouse), as_of), output)
+    return _write_report(spark, WarehouseMetrics(open_tables(spark, warehouse), as_of, collation), output)
 
 
 def _write_report(spark: SparkSession, metrics: Metrics, output: str) -> Snapshot:

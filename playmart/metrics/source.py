@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import key_of_month, month_key
 from playmart.metrics.base import Metrics, most_played, sum_plays
+from playmart.operators.collation import EXACT
 from playmart.scratch import in_own_scope
 from playmart.sources.store import Snapshot
 from playmart.sources.table import MONTH_KEY
@@ -33,13 +34,13 @@ class SourceMetrics(Metrics):
         genres = self._genre_recency(self._songs("genre_id"), "genre_id")
         doubts = genres.selectExpr("count_if(genre_id IS NULL AND is_recent)").scalar()
         lapsed = genres.where(~F.col("is_recent") & (doubts == 0))
-        names = self.tables["genre"].join(lapsed, "genre_id", "left_semi").select("genre_name")
+        names = self._genres().join(lapsed, "genre_id", "left_semi").select("genre_name")
         return names.distinct().orderBy("genre_name")
 
     def top_genre_timeline(self, k: int = 5) -> DataFrame:
         """Monthly plays of the most played genres; ties go by id, and "no genre" can use up a place."""
         months = self._top_genre_months(self._songs("genre_id"), "genre_id", k)
-        return self._timeline(months.join(self.tables["genre"], "genre_id"), "genre_name")
+        return self._timeline(months.join(self._genres(), "genre_id"), "genre_name")
 
     def play_to_playlist_ratio(self, k: int = 3) -> DataFrame:
         """The songs with most plays per playlist that holds them. Unplayed ones come last, with nulls."""
@@ -90,10 +91,16 @@ class SourceMetrics(Metrics):
     def _songs(self, *columns: str) -> DataFrame:
         return self.tables["song"].selectExpr("song_id AS song", *columns)
 
+    def _genres(self) -> DataFrame:
+        return self._alike(self.tables["genre"], "genre_name")
+
     def _song_titles(self) -> DataFrame:
-        return self._songs("song_name", "artist_id").join(self.tables["artist"], "artist_id")
+        titles = self._songs("song_name", "artist_id").join(self.tables["artist"], "artist_id")
+        return self._alike(titles, "song_name", "artist_name")
 
     def _titles_of_few(self, rows: DataFrame) -> DataFrame:
+        if self.collation != EXACT:
+            return super()._titles_of_few(rows)
         songs = self._songs("song_name", "artist_id").join(F.broadcast(rows), "song")
         return self.tables["artist"].join(F.broadcast(songs), "artist_id")
 
@@ -102,7 +109,7 @@ class SourceMetrics(Metrics):
 
     def _per_genre_name(self, totals: DataFrame) -> DataFrame:
         per_id = sum_plays(totals.join(self._songs("genre_id"), "song"), "genre_id")
-        return sum_plays(per_id.join(self.tables["genre"], "genre_id"), "genre_name")
+        return sum_plays(per_id.join(self._genres(), "genre_id"), "genre_name")
 
     def _sign_ups(self) -> DataFrame:
         return self.tables["listener"].selectExpr("listener_id AS listener", "created_date")

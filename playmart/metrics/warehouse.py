@@ -30,18 +30,18 @@ class WarehouseMetrics(Metrics):
 
     def lapsed_genres(self) -> DataFrame:
         """Genre names played in the six months before the trailing month but not since."""
-        genres = self._genre_recency(self._songs("genre_name").dropna(), "genre_name")
+        genres = self._genre_recency(self._song_genres().dropna(), "genre_name")
         return genres.where("NOT is_recent").select("genre_name").orderBy("genre_name")
 
     def top_genre_timeline(self, k: int = 5) -> DataFrame:
         """Monthly plays of the most played genre names; ties go by name."""
-        return self._timeline(self._top_genre_months(self._songs("genre_name"), "genre_name", k), "genre_name")
+        return self._timeline(self._top_genre_months(self._song_genres(), "genre_name", k), "genre_name")
 
     def play_to_playlist_ratio(self, k: int = 3) -> DataFrame:
         """The played songs with most plays per playlist that holds them."""
         entries = self.tables["fact_playlist_song"].selectExpr("song_key AS song")
         titles = self._songs("song_name", "source_artist_id").join(self.tables["dim_artist"], "source_artist_id")
-        return self._ratio_chart(entries, titles, keep_unplayed=False, k=k)
+        return self._ratio_chart(entries, self._alike(titles, "song_name", "artist_name"), keep_unplayed=False, k=k)
 
     def incomplete_listeners(self) -> DataFrame:
         """Listeners whose current name or email is 'Unknown', with the start of that version."""
@@ -89,14 +89,17 @@ class WarehouseMetrics(Metrics):
     def _songs(self, *columns: str) -> DataFrame:
         return self.tables["dim_song"].selectExpr("song_key AS song", *columns)
 
+    def _song_genres(self) -> DataFrame:
+        return self._alike(self._songs("genre_name"), "genre_name")
+
     def _song_titles(self) -> DataFrame:
-        return self._songs("song_name", "artist_name")
+        return self._alike(self._songs("song_name", "artist_name"), "song_name", "artist_name")
 
     def _with_song_id(self, totals: DataFrame) -> DataFrame:
         return totals.join(self._songs("source_song_id AS song_id"), "song")
 
     def _per_genre_name(self, totals: DataFrame) -> DataFrame:
-        return sum_plays(totals.join(self._songs("genre_name"), "song"), "genre_name")
+        return sum_plays(totals.join(self._song_genres(), "song"), "genre_name")
 
     def _sign_ups(self) -> DataFrame:
         return self.tables["dim_listener"].selectExpr("listener_key AS listener", "created_date")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import is_blank
+from playmart.operators.collation import EXACT, group_alike
 from playmart.operators.relational import any_of
 
 
@@ -28,13 +29,13 @@ def bad_text(rows: DataFrame, column: str, max_length: int) -> DataFrame:
     return broken.withColumn("text_length", F.length(column))
 
 
-def repeated_values(rows: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
+def repeated_values(rows: DataFrame, columns: Sequence[str], *measures: Column, collation: str = EXACT) -> DataFrame:
     """Return the combinations of ``columns`` that occur twice or more, with ``row_count`` and ``measures``.
 
-    Rows with a null in one of the columns are exempt.
+    Texts compare under ``collation``. Rows with a null in one of the columns are exempt.
     """
-    counted = rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("row_count"), *measures)
-    return counted.where("row_count > 1")
+    complete = rows.dropna(subset=list(columns))
+    return group_alike(complete, columns, collation, F.count("*").alias("row_count"), *measures).where("row_count > 1")
 
 
 def bad_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -38,10 +38,11 @@ def lookup(rows: DataFrame, other: DataFrame, key: str | Sequence[str], how: str
 
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step counts
     on its partitioning. An aggregate or another join on the same key, before or after, breaks that. So
-    the join runs on a one-to-one stand-in for the first key column, an integer or a text.
+    the join runs on a one-to-one stand-in for the first key column.
     """
     first, *rest = [key] if isinstance(key, str) else key
-    stand_in = f"binary({first}) AS _key" if dict(rows.dtypes)[first] == "string" else f"~{first} AS _key"
+    kind = dict(rows.dtypes)[first]
+    stand_in = f"{'binary' if kind == 'string' else '~' if kind.endswith('int') else 'array'}({first}) AS _key"
     others = other.selectExpr(stand_in, *(name for name in other.columns if name != first))
     return rows.selectExpr("*", stand_in).join(others, ["_key", *rest], how).drop("_key")
 

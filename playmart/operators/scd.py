@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import moment, nearest_minute
-from playmart.functions.text import fold_case_and_padding
+from playmart.operators.collation import EXACT, comparable
 from playmart.operators.ordering import KeySequence, OrderedGroups
 from playmart.operators.relational import any_of, union_all
 from playmart.scratch import materialize
@@ -32,13 +32,13 @@ class DimensionMerge:
         keys: Where the dimension's own keys come from, if it has any. New rows get the next ones in id
             order, and no key ever changes.
         run_at: The time of the load.
-        ignore_case: Whether texts that differ only in case or trailing spaces count as unchanged.
+        collation: Under which a text must differ to count as changed.
     """
 
     member: str
     keys: KeySequence | None
     run_at: datetime
-    ignore_case: bool = False
+    collation: str = EXACT
 
     def changes(self, stored: DataFrame, source: DataFrame, tracked: Sequence[str]) -> DataFrame:
         """Return the source rows that are new or differ from the stored row in a ``tracked`` column.
@@ -48,8 +48,8 @@ class DimensionMerge:
         types = dict(source.dtypes)
 
         def differs(name: str) -> Column:
-            comparable = fold_case_and_padding if self.ignore_case and types[name] == "string" else F.col
-            return ~comparable(name).eqNullSafe(comparable(f"stored.{name}"))
+            collation = self.collation if types[name] == "string" else EXACT
+            return ~comparable(name, collation).eqNullSafe(comparable(f"stored.{name}", collation))
 
         paired = source.join(stored.selectExpr(self.member, "struct(*) AS stored"), self.member, "left")
         return paired.where(F.isnull("stored") | any_of(map(differs, tracked)))

@@ -50,6 +50,11 @@ def monthly_genre_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.genre_charts(inputs["play_history"], inputs["song"])
 
 
+def play_charts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all genres, artists and songs by plays, adding up names that differ only in case or trailing spaces."""
+    return charts.charts_by_name(Extracts(spark, data_dir))
+
+
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the songs with at least a thousandth of a month's plays."""
     return charts.heavy_songs(Extracts(spark, data_dir)["play_history"])

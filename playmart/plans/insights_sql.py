@@ -93,3 +93,15 @@ grouped as (
     select listener_id, coalesce(min(account), listener_id) as group_id
     from uses left join reached using (address) group by listener_id)
 select *, count(*) over (partition by group_id) as group_size from grouped"""
+
+PLAY_CHARTS_BY_NAME = """
+with plays as (from play_history join song using (song_id)),
+named as (
+    select 'genre' as chart, genre_name from plays join genre using (genre_id)
+    union all by name select 'artist' as chart, artist_name from plays join artist using (artist_id)
+    union all by name select 'song' as chart, artist_name, song_name from plays join artist using (artist_id))
+select chart, min(n.genre_name) as genre_name, min(n.artist_name) as artist_name, min(n.song_name) as song_name,
+       count(*) as play_count, count(distinct (n.genre_name, n.artist_name, n.song_name)) as spellings,
+       rank() over (partition by chart order by count(*) desc) as place
+from named n
+group by chart, lower(rtrim(n.genre_name, ' ')), lower(rtrim(n.artist_name, ' ')), lower(rtrim(n.song_name, ' '))"""

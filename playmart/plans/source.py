@@ -10,6 +10,7 @@ from playmart.ingest.bulk_import import import_batch
 from playmart.ingest.checked_edits import apply_checked_edits
 from playmart.ingest.edit_logs import EDITED_TABLES, apply_edit_logs, current_source
 from playmart.ingest.play_feed import ingest_plays, retry_quarantine
+from playmart.operators.collation import IGNORE_CASE, IGNORE_CASE_AND_ACCENTS
 from playmart.quality import imports, rules
 from playmart.quality.audit import count_changes
 from playmart.scratch import new_location
@@ -35,7 +36,7 @@ def source_import_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_import_batch_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the bulk import likewise, but refuse names that only case or trailing spaces tell from taken ones."""
     inputs = Extracts(spark, data_dir)
-    judged = import_batch(spark, inputs["import_rows"], copy_source(spark, inputs).root, ignore_case=True)
+    judged = import_batch(spark, inputs["import_rows"], copy_source(spark, inputs).root, IGNORE_CASE)
     return judged.select("row_id", "entity", "verdict")
 
 
@@ -100,6 +101,12 @@ def check_unique_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.repeated_names(inputs, inputs["import_rows"])
 
 
+def check_unique_names_ignoring_accents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names that would not be unique in a database that ignores accents, case and trailing spaces."""
+    inputs = Extracts(spark, data_dir)
+    return imports.repeated_names(inputs, inputs["import_rows"], IGNORE_CASE_AND_ACCENTS)
+
+
 def check_lookalike_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names that would differ only in case or trailing spaces after the bulk import."""
     inputs = Extracts(spark, data_dir)

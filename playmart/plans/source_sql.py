@@ -285,6 +285,18 @@ CHECK_UNIQUE_NAMES = f"""
 with {_STORED_AND_OFFERED}
 select table_name, entity_name, paired_with, {_SIDE_COUNTS} from ({_NAMES}) group by all having count(*) > 1"""
 
+
+def _base_letters(text: str) -> str:
+    """Return the first level of a text's Unicode sort key, which ends at the first byte 01."""
+    return f"regexp_extract(icu_sort_key(rtrim({text}, ' '), 'en'), '^((?:..)*?)01', 1)"
+
+
+CHECK_UNIQUE_NAMES_IGNORING_ACCENTS = f"""
+with {_STORED_AND_OFFERED}
+select table_name, min(n.entity_name) as entity_name, min(n.paired_with) as paired_with, {_SIDE_COUNTS}
+from ({_NAMES}) n group by table_name, {_base_letters("n.entity_name")}, {_base_letters("n.paired_with")}
+having count(*) > 1"""
+
 CHECK_LOOKALIKE_NAMES = f"""
 with {_STORED_AND_OFFERED}
 select table_name, lower(rtrim(entity_name, ' ')) as folded_name, lower(rtrim(n.paired_with, ' ')) as paired_with,

@@ -4,6 +4,7 @@ A first run loads the extracts. A second run, where there is one, loads the sour
 and the play feed have changed it since.
 """
 
+import uuid
 from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
@@ -17,13 +18,16 @@ from playmart.functions.dates import moment, month_key, month_label
 from playmart.ingest.edit_logs import apply_edit_logs, current_source
 from playmart.ingest.play_feed import append_unchecked, distinct_plays
 from playmart.ingest.repairs import closed_accounts, unused_accounts
+from playmart.metrics.dashboard import refresh_dashboard
 from playmart.metrics.source import SourceMetrics
 from playmart.metrics.warehouse import WarehouseMetrics
+from playmart.operators.collation import IGNORE_CASE
 from playmart.operators.relational import union_all
 from playmart.plans.dates import AS_OF, EVERY_EIGHTH_DAY, FIRST_RUN, HALF_YEARLY_RUNS, RERUN, SECOND_RUN
 from playmart.plans.source import copy_source
 from playmart.quality import audit, rules
 from playmart.scratch import in_own_scope, materialize, new_location
+from playmart.sources.databases import Database, open_database
 from playmart.sources.extracts import Extracts
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import GENRE, INPUT_TABLES, LISTENER, PLAY_HISTORY, SONG, SOURCE_TABLES
@@ -35,6 +39,7 @@ from playmart.warehouse.calendar import calendar_of_plays
 from playmart.warehouse.catch_up import catch_up
 from playmart.warehouse.load import load_warehouse
 from playmart.warehouse.play_keys import assign_play_keys
+from playmart.warehouse.publishing import publish_models
 from playmart.warehouse.schema import LOADED_TABLES, source_name
 
 PURGED_GENRES = (10, 15)
@@ -98,6 +103,48 @@ def etl_load_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.issued_keys([first, load(SECOND_RUN).loaded()], ("listener", "playlist"))
 
 
+def publish_named_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep both models as named databases, and compare their keys, by name alone, before and after the second run."""
+    inputs, suffix = Extracts(spark, data_dir), uuid.uuid4().hex
+    source = Database(f"source_{suffix}", copy_source(spark, inputs).root)
+    warehouse = Database(f"warehouse_{suffix}", new_location(spark, "warehouse"))
+
+    def load(run_at: datetime) -> None:
+        load_warehouse(spark, source.root, warehouse.root, run_at, keys=KeyPolicy.MERGE_COPIES).loaded()
+        publish_models(spark, source, warehouse)
+
+    def compare(stage: str) -> DataFrame:
+        counts = audit.compare_keys(open_database(spark, source.name), open_database(spark, warehouse.name))
+        return materialize(counts.selectExpr(f"'{stage}' AS stage", "*"))
+
+    load(FIRST_RUN)
+    apply_edit_logs(spark, inputs, source.root)
+    append_unchecked(spark, inputs["play_feed"], source.root)
+    publish_models(spark, source, warehouse)
+    before = compare("before")
+    load(SECOND_RUN)
+    return before.union(compare("after"))
+
+
+def refresh_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the dashboard after each run and after a purge, and return its plays per month and genre each time."""
+    inputs, root = Extracts(spark, data_dir), new_location(spark, "warehouse")
+    load = partial(load_warehouse, spark, warehouse=root, tables=["fact_play_history"], keys=KeyPolicy.MERGE_COPIES)
+    dashboard = new_location(spark, "dashboard")
+
+    def refresh(refresh_no: int) -> DataFrame:
+        done = refresh_dashboard(spark, root, dashboard)
+        changed = F.expr("int(replace(month, '-'))").isin(done.months).alias("month_changed")
+        return done.dashboard["monthly_genre_plays"].select(F.lit(refresh_no).alias("refresh_no"), "*", changed)
+
+    load(inputs, run_at=FIRST_RUN).loaded()
+    first = refresh(1)
+    load(current_source(inputs), run_at=SECOND_RUN).loaded()
+    second = refresh(2)
+    maintenance.purge_loaded_plays(spark, root, PURGED_GENRES, SECOND_RUN.date())
+    return union_all([first, second, refresh(3)])
+
+
 def check_loaded_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse with listener history and count the rows that break each of its rules."""
     return rules.check_warehouse(load_star(spark, data_dir, *LOADED_TABLES, with_history=True))
@@ -120,7 +167,7 @@ def load_dim_listener(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_listener_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the listener versions after both runs, where case or trailing spaces alone open none."""
-    _, star = _both_runs(spark, data_dir, tables=["dim_listener"], ignore_case=True)
+    _, star = _both_runs(spark, data_dir, tables=["dim_listener"], collation=IGNORE_CASE)
     return star["dim_listener"].drop("version_no", "is_current")
 
 

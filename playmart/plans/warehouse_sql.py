@@ -264,6 +264,55 @@ select table_name, source_id, run_no,
        row_number() over (partition by table_name order by run_no, source_id) as surrogate_key, erased
 from issued"""
 
+_PLAY_KEY = "listener_id, song_id, play_date_key"
+_CHANGED_PLAYS = f"""(
+    select *, strftime(play_date, '%Y%m%d')::int as play_date_key from (from play_history union from {FEED_PLAYS}))"""
+
+
+def _compared(table: str, key: str, source: str, first_load: str, second_load: str) -> str:
+    return " union all ".join(
+        f"""select '{stage}' as stage, '{table}' as table_name, count(s and w or null) as matched,
+            count(s) - matched as source_only, count(w) - matched as warehouse_only
+        from (select distinct {key}, true as s from {source})
+        full join (select distinct {key}, true as w from {loaded}) using ({key})"""
+        for stage, loaded in (("before", first_load), ("after", second_load))
+    )
+
+
+PUBLISH_NAMED_DATABASES = " union all ".join(
+    [
+        *(
+            _compared(name, f"{name}_id", EDITED[name], name, f"(from {name} union from {EDITED[name]})")
+            for name in _ENTITIES
+        ),
+        _compared(
+            "playlist_song", "playlist_id, song_id", EDITED["playlist_song"], _ENTRIES, f"({LOAD_FACT_PLAYLIST_SONG})"
+        ),
+        _compared(
+            "play_history",
+            _PLAY_KEY,
+            _CHANGED_PLAYS,
+            f"(from ({LOAD_FACT_PLAY_HISTORY}) where updated_dt = {_RUN_1})",
+            f"({LOAD_FACT_PLAY_HISTORY})",
+        ),
+    ]
+)
+
+REFRESH_DASHBOARD_COUNTS = f"""
+with plays as materialized (
+    select song_id, printf('%d-%02d', play_date_key // 10000, play_date_key // 100 % 100) as month,
+           f.updated_dt = {_RUN_2} as is_new, at_first.genre_name as first_genre, later.genre_name,
+           play_date_key >= 20250601 and coalesce(later.source_genre_id in (10, 15), false) as is_purged
+    from ({LOAD_FACT_PLAY_HISTORY}) f join ({LOAD_DIM_SONG}) later on later.source_song_id = song_id
+    left join {_denormalized("song", ("genre",), later=False)} at_first on at_first.source_song_id = song_id)
+select refresh_no, month, genre_name, count(*) as play_count, count(distinct song_id) as song_count, month_changed
+from (select 1 as refresh_no, month, first_genre as genre_name, song_id, true as month_changed
+      from plays where not is_new
+      union all select 2, month, genre_name, song_id, month in (select month from plays where is_new) from plays
+      union all select 3, month, genre_name, song_id, month in (select month from plays where is_purged)
+      from plays where not is_purged)
+group by all"""
+
 BUILD_DIM_DATE = f"""
 select strftime(d, '%Y%m%d')::int as date_key, d::date as full_date, year(d)::int as year, month(d)::int as month
 from (select unnest(generate_series(min(play_date), max(play_date), interval 1 day)) as d

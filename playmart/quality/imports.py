@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import fold_case_and_padding
 from playmart.operators import constraints
+from playmart.operators.collation import EXACT
 from playmart.operators.relational import union_all
 from playmart.sources.mixed import mixed_name, rows_for
 from playmart.sources.model import INPUT_TABLES, MAX_TEXT_LENGTH, SOURCE_TABLES
@@ -52,11 +53,12 @@ def repeated_keys(source: Tables, import_rows: DataFrame) -> DataFrame:
     return union_all(map(check, SOURCE_TABLES))
 
 
-def repeated_names(source: Tables, import_rows: DataFrame) -> DataFrame:
-    """Return the names, or pairs with a name, that must be unique but would come more than once."""
+def repeated_names(source: Tables, import_rows: DataFrame, collation: str = EXACT) -> DataFrame:
+    """Return the names, or pairs with a name, that must be unique under ``collation`` but would come more than once."""
 
     def check(table: Table) -> DataFrame:
-        repeated = constraints.repeated_values(_together(source, import_rows, table), table.unique, *_side_counts())
+        rows = _together(source, import_rows, table)
+        repeated = constraints.repeated_values(rows, table.unique, *_side_counts(), collation=collation)
         return repeated.select(_named(table), *_name_and_partner(table, "entity_name"), "stored_rows", "offered_rows")
 
     return union_all(map(check, _NAMED_TABLES))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators import constraints
+from playmart.operators.collation import EXACT
 from playmart.operators.relational import union_all
 from playmart.sources.model import MAX_TEXT_LENGTH, PLAY, SOURCE_TABLES
 from playmart.sources.table import Table, Tables
@@ -13,12 +14,15 @@ from playmart.warehouse.lookups import plays_in_source_ids
 from playmart.warehouse.schema import LOADED_TABLES
 
 
-def check_source(source: Tables) -> DataFrame:
+def check_source(source: Tables, collation: str = EXACT) -> DataFrame:
     """Return, per rule of the seven source tables, ``table_name``, ``rule``, ``column_names`` and ``bad_rows``.
 
     Edit logs are applied unchecked and extracts are taken at different times, so a source can drift.
+    Names must be unique under ``collation``.
     """
-    return union_all(check for table in SOURCE_TABLES for check in _declared_rules(source, table, table.text_columns))
+    return union_all(
+        check for table in SOURCE_TABLES for check in _declared_rules(source, table, table.text_columns, collation)
+    )
 
 
 def check_warehouse(star: Tables) -> DataFrame:
@@ -41,7 +45,9 @@ def check_warehouse(star: Tables) -> DataFrame:
     )
 
 
-def _declared_rules(tables: Tables, table: Table, texts: Sequence[str] = ()) -> Iterator[DataFrame]:
+def _declared_rules(
+    tables: Tables, table: Table, texts: Sequence[str] = (), collation: str = EXACT
+) -> Iterator[DataFrame]:
     rows = tables[table.name]
     per_row = {("not_null", name): F.isnull(name) for name in table.not_null}
     for name in texts:
@@ -53,7 +59,8 @@ def _declared_rules(tables: Tables, table: Table, texts: Sequence[str] = ()) ->
     yield rows.agg(F.array(*counts).alias("counts")).selectExpr(f"'{table.name}' AS table_name", "inline(counts)")
     yield _total(constraints.repeated_values(rows, table.key), table.name, "primary_key", table.key)
     if table.unique:
-        yield _total(constraints.repeated_values(rows, table.unique), table.name, "unique", table.unique)
+        repeated = constraints.repeated_values(rows, table.unique, collation=collation)
+        yield _total(repeated, table.name, "unique", table.unique)
     for column, parent in table.parents.items():
         yield _total(constraints.dangling_ids(rows, tables[parent], column), table.name, "foreign_key", [column])
 

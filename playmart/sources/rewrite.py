@@ -9,7 +9,7 @@ from playmart.sources.store import Change
 def upsert(change: Change, name: str, keys: DataFrame, rows: DataFrame) -> None:
     """Remove the rows that match one of ``keys``, and add ``rows``. Any number of rows may share a key.
 
-    ``keys`` must include the columns that the table is partitioned by, and start with an integer or a text.
+    ``keys`` must include the columns that the table is partitioned by.
     """
     touched = change.partitions_of(name, keys)
     kept = lookup(change.read_partitions(name, touched), keys, keys.columns, "left_anti")

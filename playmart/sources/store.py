@@ -68,6 +68,11 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def month_of(path: str) -> int:
+    """Return the month (``yyyyMM``) of a monthly table's folder or partition."""
+    return int(path.rpartition("=")[2])
+
+
 def month_partitions(months: Collection[int]) -> set[str]:
     """Return the partitions in which a monthly table keeps these months (``yyyyMM``)."""
     return {f"{MONTH_KEY}={month}" for month in months}
@@ -125,7 +130,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def months(self, name: str) -> set[int]:
         """Return the months (``yyyyMM``) in which a monthly table has rows."""
-        return {int(partition.partition("=")[2]) for partition in self.partitions(name)}
+        return set(map(month_of, self.partitions(name)))
 
     def read_partitions(self, name: str, partitions: Collection[str]) -> DataFrame:
         """Read some partitions of a table, without even listing the others' files."""

@@ -95,7 +95,7 @@ def _merging(warehouse: Change, run: LoadRun, dimension: Table) -> Iterator[Dime
     entity = schema.source_name(dimension)
     member = f"source_{entity}_id"
     keys = None if dimension.key == (member,) else KeySequence(dimension.key[0], last_key(warehouse, entity))
-    yield DimensionMerge(member, keys, run.at, run.ignore_case)
+    yield DimensionMerge(member, keys, run.at, run.collation)
     if keys:
         warehouse.marks[key_mark(entity)] = keys.last
 

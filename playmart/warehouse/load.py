@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from playmart.concurrency import for_each, run_together
 from playmart.errors import InputRefused, LoadFailed
+from playmart.operators.collation import EXACT
 from playmart.scratch import ScratchScope
 from playmart.sources.extracts import open_tables
 from playmart.sources.keys import KeyPolicy
@@ -69,7 +70,7 @@ def load_warehouse(
     tables: Iterable[str] = tuple(LOADED_TABLES),
     keys: KeyPolicy = KeyPolicy.REFUSE,
     replay_history: bool = False,
-    ignore_case: bool = False,
+    collation: str = EXACT,
     should_stop: Callable[[], bool] = lambda: False,
 ) -> LoadStatus:
     """Bring the warehouse up to date with the source, creating it if need be.
@@ -87,12 +88,12 @@ def load_warehouse(
         keys: What to do about null or repeated primary keys; by default the source is refused.
         replay_history: Take listener versions from the source's ``listener_edits``. This is for a
             warehouse without plays, whose listener keys are not in use yet.
-        ignore_case: Overlook changes in nothing but case or trailing spaces, as many databases do.
+        collation: Overlook changes between texts that are equal under it; see ``operators.collation``.
         should_stop: Asked between dimensions and facts, for instance whether time is up.
     """
     store = TableStore(spark, warehouse)
     run_at = run_at or datetime.now()
-    run = LoadRun(open_tables(spark, source), store.snapshot(), run_at, keys, replay_history, ignore_case)
+    run = LoadRun(open_tables(spark, source), store.snapshot(), run_at, keys, replay_history, collation)
     wanted = _with_parents(tables)
     with ScratchScope():
         try:

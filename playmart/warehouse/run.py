@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from playmart.operators.collation import EXACT
 from playmart.operators.relational import lookup
 from playmart.sources.arrivals import folders_behind
 from playmart.sources.keys import KeyPolicy
@@ -23,7 +24,7 @@ class LoadRun:
     at: datetime
     keys: KeyPolicy = KeyPolicy.REFUSE
     replay_history: bool = False
-    ignore_case: bool = False
+    collation: str = EXACT
 
     @property
     def plays(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from playmart.plans import insights, metrics, source, warehouse
+from playmart.plans.dates import EVERY_EIGHTH_DAY
 from tests.support import at, day, rows_of, write_inputs
 from tests.test_ingest import offer
 
@@ -149,3 +150,54 @@ def test_ignoring_case_only_a_leading_space_opens_a_version(run):
     plan = warehouse.load_dim_listener_ignoring_case
     result = run(plan, listener=listeners("2025-01-10", "2025-01-10"), listener_edits=edits)
     assert rows_of(result, "source_listener_id", "listener_name") == [(0, "Unknown"), (1, "Bo"), (2, " Bo"), (2, "Bo")]
+
+
+def test_a_listener_who_returns_after_an_erasure_gets_a_new_key(run):
+    saved = at("2025-06-20 12:00")
+    result = run(
+        warehouse.etl_load_after_erasure,
+        listener=listeners("2025-01-01", "2025-01-02", "2025-01-03"),
+        playlist=[(7, "Kept", 1), (8, "Erased", 3)],
+        play_history=plays(1, 99, "1970-01-01"),
+        listener_edits=[(n, saved, False, n, name, "bo@x.example", JANUARY) for n, name in ((1, "Cy"), (3, "Bo"))],
+        catalog_edits=[(1, saved, False, "playlist", None, None, None, 1, 2, "New")],
+    )
+    assert rows_of(result) == [
+        ("dim_listener", 1, 1, 1, False),
+        ("dim_listener", 1, 2, 4, False),
+        ("dim_listener", 2, 1, 2, True),
+        ("dim_listener", 3, 1, 3, True),
+        ("dim_listener", 3, 2, 5, False),
+        ("dim_playlist", 2, 2, 3, False),
+        ("dim_playlist", 7, 1, 1, False),
+        ("dim_playlist", 8, 1, 2, True),
+    ]
+
+
+def test_a_fed_play_waits_for_its_listener_and_is_not_filed_twice(run):
+    noon = at("2025-06-20 12:00")
+    result = run(
+        warehouse.etl_load_added_files,
+        listener=listeners("2025-01-01"),
+        song=[(1, "Intro", None, None)],
+        play_history=plays(1, 1, "1970-01-01", "2025-06-20") + plays(1, 99, "2025-06-01"),
+        play_feed=[(1, 1, 1, noon, noon), (2, 2, 1, noon, noon), (3, 1, 1, at("2024-01-01"), noon)],
+        listener_edits=[(1, noon, False, 2, "Di", None, JANUARY)],
+    )
+    assert rows_of(result) == [(1, 3, 1, 1), (2, 0, 0, 1), (3, 2, 1, 2), (4, 0, 1, 1)]
+
+
+def test_only_what_a_periodic_load_sees_changed_gets_its_stamp(run):
+    early, late = at("2025-06-20 12:00"), at("2025-06-25 12:00")
+    first, second, third = EVERY_EIGHTH_DAY
+    tables = {
+        "artist": [(1, "Ada")],
+        "song": [(1, "Intro", 1, None), (2, "Outro", None, None)],
+        "playlist": [(7, "Mix", None)],
+        "playlist_song": [(7, 1), (7, 2)],
+        "catalog_edits": [(1, early, False, "artist", None, 1, None, None, None, "Ada B")],
+        "entry_edits": [(1, early, True, 7, 1), (2, late, False, 7, 1), (3, late, True, 7, 2), (4, late, False, 7, 2)],
+    }
+    songs = run(warehouse.load_dim_song_periodically, **tables).where("song_key > 0")
+    assert rows_of(songs, "song_key", "artist_name", "updated_dt") == [(1, "Ada B", second), (2, "Unknown", first)]
+    assert rows_of(run(warehouse.load_fact_playlist_song_periodically, **tables)) == [(7, 1, third), (7, 2, first)]

@@ -27,7 +27,7 @@ def test_from_extracts_to_an_exported_metric(data_root, tmp_path):
     assert [(row["genre_name"], int(row["play_count"])) for row in exported] == expected
 
 
-def test_a_nights_commands_leave_both_models_with_the_same_plays(tmp_path, capsys):
+def test_a_nights_commands_leave_both_models_with_the_same_plays(spark, tmp_path, capsys):
     joined, now = day("2025-06-01"), at("2025-06-16 12:00")
     extracts = write_inputs(
         tmp_path / "extracts",
@@ -43,13 +43,19 @@ def test_a_nights_commands_leave_both_models_with_the_same_plays(tmp_path, capsy
         ("ingest-plays", f"{extracts}/play_feed.parquet", source),
         ("apply-edits", extracts, source),
         ("retry-quarantine", source),
-        ("load", source, warehouse),
+        ("load", source, warehouse, "--ignore-case"),
         ("compact", source),
-        ("check", source, warehouse),
+        ("compact", warehouse, "--buckets", 2),
+        ("refresh-dashboard", warehouse, tmp_path / "dashboard"),
+        ("show", tmp_path / "dashboard", "top_song_timeline"),
+        ("publish", source, warehouse, "--names", "nightly_source", "nightly_star"),
+        ("check", source, warehouse, "--collation", "UNICODE_CI_AI"),
         ("sql", both, source, warehouse),
     ):
         assert run(*command) == 0
-    assert "7 on 2025-06-16" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "7 on 2025-06-16" in printed and "|Intro" in printed
+    assert spark.table("nightly_star.fact_play_history").count() == 1
 
 
 def test_a_plan_prints_its_result(tmp_path, capsys):

@@ -12,6 +12,7 @@ from playmart.ingest.edit_logs import EDITED_TABLES, apply_edit_logs, current_so
 from playmart.ingest.merging import merge_by_name, merge_lookalikes
 from playmart.ingest.play_feed import ingest_plays
 from playmart.ingest.repairs import REPAIRS, repair_source
+from playmart.operators.collation import IGNORE_CASE
 from playmart.quality.rules import check_source
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import EDIT_LOGS, IMPORT_ROWS, INPUT_TABLES, PLAY_HISTORY
@@ -146,7 +147,7 @@ def test_an_import_that_ignores_case_refuses_lookalikes(spark, tmp_path):
     build_source(spark, inputs(spark, **STORED), tmp_path)
     names = ["ADA ", " Ada", "Cy", "cy"]
     rows = [offer(row, "artist", artist_id=row, entity_name=name) for row, name in enumerate(names, start=2)]
-    judged = import_batch(spark, inputs(spark, import_rows=rows)["import_rows"], tmp_path, ignore_case=True)
+    judged = import_batch(spark, inputs(spark, import_rows=rows)["import_rows"], tmp_path, collation=IGNORE_CASE)
     assert rows_of(judged.where("verdict = 'duplicate_name'"), "entity_name") == [("ADA ",), ("cy",)]
     assert rows_of(TableStore(spark, tmp_path).snapshot()["artist"]) == [(1, "Ada"), (3, " Ada"), (4, "Cy")]
 
