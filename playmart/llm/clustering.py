@@ -1,23 +1,32 @@
 """Lloyd's k-means, sharded by dimension.
 
-The vectors are cut into *tiles*: a block of rows by a *shard* of the dimensions. Tiles are shuffled once and
-then stay where they are, each task with tiles of one shard. In a round, every tile gives its rows' partial
-distances to the shard's slice of the centroids. A block's partial distances are added up, and the nearest
-centroids go back to its tiles, from which each shard computes its own new slice.
+The vectors are cut into *tiles*: a block of rows by a *shard* of the dimensions. Tiles are written once, by shard
+and bucketed by block, and never shuffled again. In a round, every tile gives its rows' partial distances to the
+shard's slice of the centroids. A block's partial distances are added up, and the nearest centroids go back to
+its tiles, from which each shard computes its own new slice.
 """
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.files import Folder
 from playmart.llm import arrays
+from playmart.llm.arrays import Batches
 from playmart.llm.vectors import VectorBlocks, exact_type, squared_distances
-from playmart.scratch import ScratchScope
+from playmart.operators.relational import union_all
+from playmart.scratch import ScratchScope, new_location
+from playmart.sources.external import passing_name
 
 Numbered = tuple[int, np.ndarray]
+Tile = tuple[int, int, bytes]
+
+_TOTALS = "shard long, cluster long, column long, n long, total decimal(38)"
 
 
 @dataclass(frozen=True)
@@ -45,84 +54,105 @@ def cluster_vectors(
     """
     if k < 1 or shards < 1 or rounds < 0:
         raise ValueError("k and shards must be positive, and rounds not negative")
-    with ScratchScope() as scope:
+    spark = vectors.sparkSession
+    with ScratchScope() as scope, passing_name(spark) as name:
         blocks = VectorBlocks.of(vectors, ["vec_id"], shards, distances_per_block // k)
         starts = blocks.first(k, F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256))
         centroids = _Centroids(np.stack(np.hsplit(starts, shards)), blocks.distance_bound, blocks.sum_type)
-        # A multiple of the shards keeps these apart. An odd one spreads blocks whose numbers differ in high bits.
-        tiles = blocks.matrices().flatMap(centroids.cut).partitionBy(shards * (blocks.partitions // shards | 1))
-        tiles.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for _ in range(rounds):
-                before, centroids = centroids, centroids.moved(tiles)
-                if np.array_equal(before.slices, centroids.slices):
-                    break
-            nearest = centroids.distances(tiles).map(_nearest)
-            members = scope.keep(blocks.per_row(nearest, cluster="int", distance="long"))
-        finally:
-            tiles.unpersist()
+        scope.written.append(Folder(spark, path := new_location(spark, "tiles")))
+        tiles = _Tiles.write(spark, blocks.matrices().flatMap(centroids.cut), shards, blocks.partitions, name, path)
+        for _ in range(rounds):
+            before, distances = centroids, tiles.distances(centroids)
+            centroids = before.moved_to(tiles.means(before, distances).toArrow())
+            distances.cleanShuffleDependencies()
+            if np.array_equal(before.slices, centroids.slices):
+                break
+        members = scope.keep(blocks.per_row(tiles.distances(centroids).map(_nearest), cluster="int", distance="long"))
     return Clustering(np.hstack(centroids.slices)[:, : blocks.longest].tolist(), members)
 
 
 @dataclass(frozen=True)
 class _Centroids:
-    """The ``slices`` of the centroids by shard. A tile's number is ``block * shards + shard``."""
+    """The ``slices`` of the centroids by shard, and what a task does with them."""
 
     slices: np.ndarray
     distance_bound: int
     sum_type: np.dtype
 
-    def cut(self, block: Numbered) -> list[Numbered]:
-        """Return a block's tiles."""
+    def cut(self, block: Numbered) -> list[Tile]:
+        """Return a block's tiles, each with its shard and block."""
         number, matrix = block
-        return list(zip(self._tiles_of(number), np.hsplit(matrix, len(self.slices)), strict=True))
-
-    def distances(self, tiles: RDD[Numbered]) -> RDD[Numbered]:
-        """Return each block's distances from every row to every centroid."""
-        return tiles.map(self._partial_distances).reduceByKey(np.add, tiles.getNumPartitions())
-
-    def updates(self, tiles: RDD[Numbered]) -> RDD[Numbered]:
-        """Return each shard's next slice. The assignments are partitioned like the tiles, so no tile moves."""
-        partitions = tiles.getNumPartitions()
-        clusters = self.distances(tiles).flatMap(self._clusters_per_tile).partitionBy(partitions)
-        totals = tiles.join(clusters, partitions).map(self._totals).reduceByKey(np.add, len(self.slices))
-        return totals.map(self._next_slice)
-
-    def moved(self, tiles: RDD[Numbered]) -> "_Centroids":
-        """Run one round, and free its shuffle files."""
-        updates, slices = self.updates(tiles), self.slices.copy()
-        for shard, moved in updates.collect():
-            slices[shard] = moved
-        updates.cleanShuffleDependencies()
+        return [(shard, number, tile.tobytes()) for shard, tile in enumerate(np.hsplit(matrix, len(self.slices)))]
+
+    def partial_distances(self, tile: Tile) -> Numbered:
+        """Return a tile's block, and the distances from its rows to its shard's slice."""
+        shard, block, components = tile
+        return block, squared_distances(self._matrix(components), self.slices[shard], self.distance_bound)
+
+    def clusters(self, distances: np.ndarray) -> bytes:
+        """Return each row's nearest centroid."""
+        return distances.argmin(axis=1).astype(self._cluster_type).tobytes()
+
+    def totals(self, assigned: Batches) -> Batches:
+        """Count and sum the rows of tiles per shard, cluster and column."""
+        _, k, width = self.slices.shape
+        counts, sums = np.zeros((len(self.slices), k), np.int64), np.zeros(self.slices.shape, self.sum_type)
+        for tile in (row for batch in assigned for row in batch.to_pylist()):
+            clusters = np.frombuffer(tile["clusters"], self._cluster_type)
+            order = np.argsort(clusters, kind="stable")
+            starts, sizes = arrays.runs(arrays.changes(clusters[order]))
+            used = (tile["shard"], clusters[order[starts]])
+            counts[used] += sizes
+            sums[used] += np.add.reduceat(self._matrix(tile["components"])[order].astype(self.sum_type), starts)
+        shard, cluster, column = np.nonzero(counts[:, :, None].repeat(width, axis=2))
+        total = pa.array(sums[shard, cluster, column].tolist(), pa.decimal128(38))
+        places = {"shard": shard, "cluster": cluster, "column": column}
+        yield pa.record_batch(places | {"n": counts[shard, cluster], "total": total})
+
+    def moved_to(self, means: pa.Table) -> "_Centroids":
+        """Return the centroids with a new ``mean`` for some ``shard``, ``cluster`` and ``column``."""
+        slices = self.slices.copy()
+        slices[tuple(means[name].to_numpy() for name in ("shard", "cluster", "column"))] = means["mean"].to_numpy()
         return replace(self, slices=slices)
 
-    def _tiles_of(self, block: int) -> range:
-        return range(block * len(self.slices), (block + 1) * len(self.slices))
-
-    def _partial_distances(self, tile: Numbered) -> Numbered:
-        block, shard = divmod(tile[0], len(self.slices))
-        return block, squared_distances(tile[1], self.slices[shard], self.distance_bound)
-
-    def _clusters_per_tile(self, block: Numbered) -> list[Numbered]:
-        number, distances = block
-        clusters = distances.argmin(axis=1).astype(exact_type(distances.shape[1]))
-        return [(tile, clusters) for tile in self._tiles_of(number)]
-
-    def _totals(self, assigned: tuple[int, tuple[np.ndarray, np.ndarray]]) -> Numbered:
-        """Return the tile's shard, and per centroid the number of its rows followed by their sum."""
-        number, (tile, clusters) = assigned
-        shards, k, width = self.slices.shape
-        order = np.argsort(clusters, kind="stable")
-        starts, counts = arrays.runs(arrays.changes(clusters[order]))
-        totals, used = np.zeros((k, 1 + width), self.sum_type), clusters[order[starts]]
-        totals[used, 0] = counts
-        totals[used, 1:] = np.add.reduceat(tile[order].astype(self.sum_type), starts)
-        return number % shards, totals
-
-    def _next_slice(self, summed: Numbered) -> Numbered:
-        shard, totals = summed
-        counts, sums = totals[:, :1], totals[:, 1:]
-        return shard, np.where(counts > 0, sums // np.maximum(counts, 1), self.slices[shard])
+    @property
+    def _cluster_type(self) -> np.dtype:
+        return exact_type(self.slices.shape[1])
+
+    def _matrix(self, components: bytes) -> np.ndarray:
+        return np.frombuffer(components, self.slices.dtype).reshape(-1, self.slices.shape[2])
+
+
+@dataclass(frozen=True)
+class _Tiles:
+    """The written tiles: one table for each of the ``shards``, and ``all`` of them with no task spanning two."""
+
+    shards: list[DataFrame]
+    all: RDD[Tile]
+    partitions: int
+
+    @classmethod
+    def write(cls, spark: SparkSession, tiles: RDD[Tile], shards: int, partitions: int, name: str, path: str) -> Self:
+        """Write ``tiles`` as the external table ``name``, in about ``partitions`` files."""
+        buckets = -(-partitions // shards)
+        rows = spark.createDataFrame(tiles, "shard int, block long, components binary", verifySchema=False)
+        writer = rows.repartition(buckets, "block").write.partitionBy("shard").bucketBy(buckets, "block")
+        writer.saveAsTable(name, "parquet", path=path)
+        by_shard = [spark.table(name).where(F.col("shard") == shard).select(*rows.columns) for shard in range(shards)]
+        return cls(by_shard, union_all(by_shard).rdd, partitions)
+
+    def distances(self, centroids: _Centroids) -> RDD[Numbered]:
+        """Return each block's distances from every row to every centroid."""
+        return self.all.map(centroids.partial_distances).reduceByKey(np.add, self.partitions)
+
+    def means(self, centroids: _Centroids, distances: RDD[Numbered]) -> DataFrame:
+        """Assign all rows, and return the ``mean`` of each ``shard``, used ``cluster`` and ``column``, rounded down."""
+        spark, nearest = self.shards[0].sparkSession, distances.mapValues(centroids.clusters)
+        clusters = spark.createDataFrame(nearest, "block long, clusters binary", verifySchema=False)
+        assigned = union_all(tiles.join(clusters.hint("shuffle_hash"), "block").drop("block") for tiles in self.shards)
+        totals = assigned.mapInArrow(centroids.totals, _TOTALS)
+        mean = F.expr("(sum(total) - pmod(sum(total), sum(n))) div sum(n) AS mean")
+        return totals.groupBy("shard", "cluster", "column").agg(mean)
 
 
 def _nearest(block: Numbered) -> tuple[int, list[int], list[int]]:

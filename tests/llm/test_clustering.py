@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from playmart.llm import queries
-from playmart.llm.clustering import _Centroids, cluster_vectors
+from playmart.llm.clustering import _Centroids, _Tiles, cluster_vectors
 from playmart.llm.vectors import integer_vectors
+from playmart.sources.external import passing_name
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_top_k import vectors
 from tests.support import rows_of
@@ -37,10 +38,6 @@ def lloyd(points, centres, rounds):
     return centres
 
 
-def shuffles(rdd):
-    return len(set(re.findall(rb"ShuffledRDD\[\d+]", rdd.toDebugString())))
-
-
 def awkward_vectors(spread, width):
     """Return random rows with a hot vector, repeated rows, a null id and short vectors."""
     chance = random.Random(spread)
@@ -73,11 +70,19 @@ def test_far_apart_vectors_are_exact_and_only_a_real_overflow_fails(spark):
         cluster_vectors(rows, 1, 0)
 
 
-def test_a_round_shuffles_no_tile_again(spark):
+def test_a_task_reads_one_shard_and_a_round_shuffles_no_tile(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
     centroids = _Centroids(np.zeros((2, 3, 1), np.int8), 100, np.dtype(np.int64))
-    tiles = spark.sparkContext.parallelize([(0, np.ones((5, 2), np.int8))], 1).flatMap(centroids.cut).partitionBy(6)
-    # The tiles' own shuffle, then partial distances, assignments and sums.
-    assert shuffles(centroids.updates(tiles)) == 4
+    blocks = spark.sparkContext.parallelize([(block, np.array([[1, -2], [2, -3]], np.int8)) for block in range(9)], 2)
+    with passing_name(spark) as name:
+        tiles = _Tiles.write(spark, blocks.flatMap(centroids.cut), 2, 6, name, str(tmp_path))
+        assert {len({tile.shard for tile in task}) for task in tiles.all.glom().collect()} == {1}
+        means = tiles.means(centroids, tiles.distances(centroids))
+        assert rows_of(means) == [(0, 0, 0, 1), (1, 0, 0, -3)]
+        # Only the assignments, once for all shards, and the sums.
+        plan = means._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"- Exchange hashpartitioning\((\w+)", plan) == ["shard", "block"]
+        assert plan.count("Bucketed: true") == 2
 
 
 def test_only_finite_embeddings_are_scaled_and_they_round_down(spark):

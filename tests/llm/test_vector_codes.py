@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from playmart.llm import queries
 from playmart.llm.vector_codes import _Codebooks, compress_vectors, migrated
 from playmart.llm.vectors import VectorBlocks
 from tests.llm.corpus import with_clashing_columns
-from tests.llm.test_clustering import INFINITY, awkward_vectors, embeddings, lloyd, nearest, shuffles
+from tests.llm.test_clustering import INFINITY, awkward_vectors, embeddings, lloyd, nearest
 from tests.llm.test_top_k import vectors
 from tests.support import rows_of
 
@@ -30,6 +31,10 @@ def test_codes_match_plain_lloyd_and_decode_to_their_entries(spark, rounds, spre
     assert rows_of(compression.codes.select("*", compression.decode(F.col("code")))) == expected
 
 
+def shuffles(rdd):
+    return len(set(re.findall(rb"ShuffledRDD\[\d+]", rdd.toDebugString())))
+
+
 def test_only_parts_that_change_their_entry_are_shuffled(spark):
     blocks = VectorBlocks.of(vectors(spark, [(n, [n]) for n in range(10)]).coalesce(1), ["vec_id"], 1, 10)
     start = _Codebooks.of(np.array([[[0], [1]]], np.int8), blocks)
