@@ -16,7 +16,6 @@ from playmart.functions.dates import moment, nearest_minute
 from playmart.operators.collation import EXACT, comparable
 from playmart.operators.ordering import KeySequence, OrderedGroups
 from playmart.operators.relational import any_of, union_all
-from playmart.scratch import materialize
 
 # A first version is valid from the start of history, and the current one until its end.
 HISTORY_START = datetime(2000, 1, 1)
@@ -58,36 +57,27 @@ class DimensionMerge:
         """Return ``source`` stamped and keyed."""
         return self._stamped(self.keys.issue(source, [self.member]) if self.keys else source)
 
-    def overwrite(self, stored: DataFrame, source: DataFrame) -> DataFrame | None:
-        """Return the rows of new members and the next rows of changed ones; ``None`` if there are neither."""
-        changes = materialize(self.changes(stored, source, source.columns))
-        if changes.isEmpty():
-            return None
+    def overwrite(self, changes: DataFrame) -> DataFrame:
+        """Return the rows of the new members and the next rows of the changed ones."""
         kept_key = [f"stored.{self.keys.name}"] if self.keys else []
-        overwritten = self._stamped(changes.where("stored IS NOT NULL").select(*source.columns, *kept_key))
+        overwritten = self._stamped(changes.where("stored IS NOT NULL").select("*", *kept_key).drop("stored"))
         return union_all([overwritten, self.new_rows(changes.where("stored IS NULL").drop("stored"))])
 
     def first_versions(self, source: DataFrame) -> DataFrame:
         """Return version 1 of every member, valid through all of history."""
         return _opened(self.new_rows(source).withColumns({"version_no": F.lit(1), "from_dt": self._minute}))
 
-    def add_versions(self, current: DataFrame, source: DataFrame, tracked: Sequence[str]) -> DataFrame | None:
-        """Open a version for each member who is new or differs from the ``current`` one in ``tracked``.
+    def add_versions(self, changes: DataFrame) -> DataFrame:
+        """Open a version for each member who is new or differs from the current one.
 
         A changed member's new version starts at the minute nearest to the load, and the old one ends a
-        minute earlier, otherwise untouched.
-
-        Returns:
-            The closed and the opened versions, so that storing them can't part them; ``None`` if there are none.
+        minute earlier, otherwise untouched. Both are in the result, so storing it can't part them.
         """
-        changes = materialize(self.changes(current, source, tracked))
-        if changes.isEmpty():
-            return None
         # A clock that was set back must not start a version before the one that it follows.
         changes = changes.withColumn("from_dt", F.greatest(self._minute, "stored.from_dt"))
         superseded = changes.where("stored IS NOT NULL").selectExpr("stored.*", "from_dt AS next_from_dt")
         closed = superseded.withColumns({"to_dt": _minute_before(F.col("next_from_dt")), "is_current": F.lit(False)})
-        successors = changes.selectExpr(*source.columns, "from_dt", "coalesce(stored.version_no, 0) + 1 AS version_no")
+        successors = changes.selectExpr("*", "coalesce(stored.version_no, 0) + 1 AS version_no").drop("stored")
         return union_all([closed.drop("next_from_dt"), _opened(self.new_rows(successors))])
 
     @property

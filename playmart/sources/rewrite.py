@@ -1,5 +1,7 @@
 """Change a few rows of a stored table: an anti join and a union over just the partitions that hold them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from playmart.operators.relational import lookup
@@ -16,15 +18,13 @@ def upsert(change: Change, name: str, keys: DataFrame, rows: DataFrame) -> None:
     change.replace_partitions(name, touched, kept.unionByName(change.layout(name).conform(rows)))
 
 
-def upsert_unique(change: Change, name: str, keys: DataFrame, rows: DataFrame) -> None:
-    """Do the same where the partitions of ``keys`` hold one row per value of the table's bucket columns.
+def rewrite_buckets(change: Change, name: str, touched: Collection[str], keys: DataFrame, rows: DataFrame) -> None:
+    """Do the same in the ``touched`` partitions of ``keys``, where these have one row per value of the bucket columns.
 
     No bucket can be hot then, so each is rewritten by one task, and no stored row is shuffled. Those of ``rows``
     that belong in other partitions are appended there.
     """
-    table, touched = change.layout(name), change.partitions_of(name, keys)
-    if not touched:
-        return
+    table = change.layout(name)
     with change.read_bucketed(name, touched) as stored:
         # With a broadcast join, Spark would read by file rather than by bucket, and write more files.
         kept = stored.join(keys.hint("merge"), list(table.bucketed_by), "left_anti")

@@ -7,7 +7,7 @@ from playmart.operators.relational import last_per_key, union_all
 from playmart.operators.skipping import matching
 from playmart.scratch import materialize
 from playmart.sources.model import EDIT_ORDER, ENTRY_EDITS, LISTENER, LISTENER_EDITS, PLAYLIST_SONG
-from playmart.sources.rewrite import upsert, upsert_unique
+from playmart.sources.rewrite import rewrite_buckets, upsert
 from playmart.sources.store import Change
 from playmart.sources.table import Table, Tables
 from playmart.streaming.job import StreamJob
@@ -69,12 +69,13 @@ class PlaylistMirrorStream(StreamJob):
         change.append(self.NAME, source["playlist_song"].distinct().selectExpr("*", "NULL AS last_edited_at"))
 
     def _apply(self, change: Change, batch: DataFrame, source: Tables) -> None:
-        pair = PLAYLIST_SONG.key
-        earlier = matching(change.read_near(self._DECIDING.name, batch), batch, *pair)
+        # Both tables are bucketed alike.
+        pair, touched = PLAYLIST_SONG.key, change.partitions_of(self.NAME, batch)
+        earlier = matching(change.read_partitions(self._DECIDING.name, touched), batch, *pair)
         deciding = materialize(last_per_key(union_all([earlier, batch]), pair, EDIT_ORDER))
         present = deciding.where("NOT is_delete").withColumnRenamed("edited_at", "last_edited_at")
         run_together(
             self.spark,
-            lambda: upsert_unique(change, self.NAME, deciding, present),
-            lambda: upsert_unique(change, self._DECIDING.name, deciding, deciding),
+            lambda: rewrite_buckets(change, self.NAME, touched, deciding, present),
+            lambda: rewrite_buckets(change, self._DECIDING.name, touched, deciding, deciding),
         )

@@ -10,7 +10,8 @@ from playmart.errors import InputRefused
 from playmart.functions.dates import moment
 from playmart.operators.ordering import KeySequence
 from playmart.operators.scd import DimensionMerge
-from playmart.sources.rewrite import upsert_unique
+from playmart.scratch import materialize
+from playmart.sources.rewrite import rewrite_buckets
 from playmart.sources.store import Change
 from playmart.sources.table import Table
 from playmart.warehouse import schema
@@ -56,9 +57,9 @@ def load_listeners(warehouse: Change, run: LoadRun) -> None:
         else:
             current = {part for part in warehouse.partitions(dimension.name) if part.startswith("is_current=true")}
             with warehouse.read_bucketed(dimension.name, current) as stored:
-                versions = merge.add_versions(stored, listeners, PROFILE)
-            if versions is not None:
-                upsert_unique(warehouse, dimension.name, versions.where("is_current"), versions)
+                changes = materialize(merge.changes(stored, listeners, PROFILE))
+            if touched := warehouse.partitions_of(dimension.name, changes.selectExpr("*", "true AS is_current")):
+                rewrite_buckets(warehouse, dimension.name, touched, changes, merge.add_versions(changes))
 
 
 def start_afresh(warehouse: Change, dimension: Table) -> None:
@@ -106,9 +107,9 @@ def _overwrite(warehouse: Change, run: LoadRun, dimension: Table, members: DataF
             _create(warehouse, dimension, merge.new_rows(members))
             return
         with warehouse.read_bucketed(dimension.name) as stored:
-            rows = merge.overwrite(stored, members)
-        if rows is not None:
-            upsert_unique(warehouse, dimension.name, rows, rows)
+            changes = materialize(merge.changes(stored, members, members.columns))
+        if touched := warehouse.partitions_of(dimension.name, changes):
+            rewrite_buckets(warehouse, dimension.name, touched, changes, merge.overwrite(changes))
 
 
 def _create(warehouse: Change, dimension: Table, members: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.functions.dates import moment
@@ -11,7 +12,7 @@ from playmart.operators.skipping import days_of, near_days
 from playmart.scratch import materialize
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import PLAY, PLAY_HISTORY, PLAYLIST_SONG
-from playmart.sources.rewrite import upsert_unique
+from playmart.sources.rewrite import rewrite_buckets
 from playmart.sources.store import Change, Snapshot
 from playmart.warehouse import ledger
 from playmart.warehouse.ledger import PlayChanges, PlayScan
@@ -35,8 +36,9 @@ def load_playlist_entries(warehouse: Change, run: LoadRun) -> None:
         return
     with warehouse.read_bucketed(name) as stored:
         differences = materialize(diff_rows(stored.select(*pair), entries, pair).select(*pair, "change"))
-    added = differences.where("change = 'inserted'").withColumn("updated_dt", moment(run.at))
-    upsert_unique(warehouse, name, differences, added)
+    if touched := warehouse.partitions_of(name, differences):
+        added = differences.where("change = 'inserted'").withColumn("updated_dt", moment(run.at))
+        rewrite_buckets(warehouse, name, touched, differences, added)
 
 
 def load_plays(warehouse: Change, run: LoadRun) -> None:
@@ -77,7 +79,10 @@ def _unloaded(warehouse: Snapshot, changes: PlayChanges) -> DataFrame:
     resolves to another version once its listener changes, and would be loaded twice.
     """
     facts = plays_in_source_ids(warehouse, warehouse.read_days(FACT_PLAY_HISTORY.name, changes.dated_days))
-    return materialize(changes.due.join(changes.in_changed_cells(facts), PLAY, "left_anti"))
+    # Spark would move an anti join ahead of the choice of cells, and shuffle the plays of all others too.
+    loaded = changes.in_changed_cells(facts).selectExpr(*PLAY, "true AS is_loaded")
+    sides = loaded.union(changes.due.selectExpr(*PLAY, "false")).groupBy(*PLAY)
+    return materialize(sides.agg(F.expr("max(is_loaded) AS is_loaded")).where("NOT is_loaded").select(*PLAY))
 
 
 def _with_released(warehouse: Snapshot, plays: DataFrame, released: DataFrame, unloaded: DataFrame | None) -> DataFrame:

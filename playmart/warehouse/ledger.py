@@ -122,8 +122,8 @@ class PlayChanges:
 
     def in_changed_cells(self, plays: DataFrame) -> DataFrame:
         """Return the ``plays`` of the changed cells."""
-        changed = broadcast_if_few(self.fingerprints.where("NOT is_unchanged"), sum(self.days.values()))
-        return plays.selectExpr(*PLAY, _BUCKET).join(changed, list(_CELL), "left_semi").select(*PLAY)
+        changed = broadcast_if_few(self.fingerprints.where("NOT is_unchanged").select(*_CELL), sum(self.days.values()))
+        return plays.selectExpr(*PLAY, _BUCKET).join(changed, list(_CELL)).select(*PLAY)
 
 
 def released_plays(warehouse: Snapshot) -> DataFrame | None:

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
-        "spark.playmart.buckets": "4",
         # Nothing may depend on the time zone, so the tests run in one with clock changes.
         "spark.sql.session.timeZone": "America/Santiago",
     }

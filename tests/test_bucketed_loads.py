@@ -2,9 +2,9 @@
 
 import pytest
 
-from playmart.operators import scd
+from playmart.operators.scd import HISTORY_END
 from playmart.sources.store import BUCKETS_SETTING, Change
-from playmart.warehouse import facts
+from playmart.warehouse import dimensions, facts
 from playmart.warehouse.load import load_warehouse
 from playmart.warehouse.schema import LOADED_TABLES
 from tests.support import at, day, inputs, rows_of
@@ -65,7 +65,7 @@ def test_closed_versions_are_appended_and_never_read_or_rewritten(load, monkeypa
     assert rows_of(after["dim_listener"].where("source_listener_id = 1"), "listener_key", "is_current", "to_dt") == [
         (1, False, at("2025-06-02 09:59")),
         (41, False, at("2025-06-03 09:59")),
-        (42, True, scd.HISTORY_END),
+        (42, True, HISTORY_END),
     ]
 
 
@@ -86,7 +86,7 @@ def test_stored_rows_are_compared_and_rewritten_without_an_exchange(load, config
         scans.extend(bucketed_scans(rows._jdf.queryExecution().executedPlan()))
         return rows
 
-    for module in (scd, facts):
+    for module in (dimensions, facts):
         monkeypatch.setattr(module, "materialize", lambda rows, write=module.materialize: write(planned(rows)))
     monkeypatch.setattr(Change, "append", lambda own, name, rows, **how: append(own, name, planned(rows), **how))
     star = load(1, "fact_playlist_song", **renamed("song", "New"), playlist_song=[(2, n) for n in IDS])
