@@ -5,6 +5,7 @@ bounded size keeps nearly all windows of the corpus out of that join, so the cor
 never shuffled. Matches that line up are then checked for consistent slots.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,18 +18,19 @@ from pyspark.sql import functions as F
 from playmart.llm import arrays
 from playmart.llm.arrays import Batches
 from playmart.llm.frames import without_ids, written_steps
-from playmart.llm.templates import Kind, Templates
-from playmart.operators.relational import lookup
+from playmart.llm.templates import Kind, Templates, readings
+from playmart.operators.relational import flag_matches, lookup
 from playmart.scratch import materialize
 
 WINDOW = 8
 MIN_MATCHED_TERMS = 13
-MIN_ITEM_TERMS = 5
+MIN_TEMPLATE_TERMS = 5
+MAX_SHARING = 5
 
 _CHUNK_BYTES = 1 << 20
 _MAX_FILTER_WORDS = 1 << 21
 
-_WINDOWS = "version int, at int, template long, terms array<long>"
+_WINDOWS = "version long, at int, template long, terms array<long>"
 
 
 def find_leaks(
@@ -36,7 +38,8 @@ def find_leaks(
     benchmark: DataFrame,
     window: int = WINDOW,
     min_matched: int = MIN_MATCHED_TERMS,
-    min_item_terms: int = MIN_ITEM_TERMS,
+    min_template_terms: int = MIN_TEMPLATE_TERMS,
+    max_sharing: int = MAX_SHARING,
 ) -> DataFrame:
     """Return each pair of a document (``doc_id``, ``text``) and a benchmark item (``item_id``, ``text``) in it.
 
@@ -46,15 +49,20 @@ def find_leaks(
     names stay different. A window that is mostly slots also needs literal terms around it: half of the passage,
     or half of ``min_matched`` in a longer one. Where such windows fail, the others are judged without them.
 
+    An item of fewer than ``min_template_terms`` terms has no slots, and so matches only verbatim. A passage that
+    items of more than ``max_sharing`` different templates have, such as an instruction, is no evidence of any of
+    them: such an item leaks by its other windows, or if it has none, only as a whole.
+
     The columns are ``doc_id``, ``item_id``, ``matched_terms``, their share of the item as ``coverage``, and
-    ``reparameterised``: whether changed slots were needed to cover them. Null and empty texts match nothing,
-    nor do items of fewer than ``min_item_terms`` terms or documents without an id. Texts may have any length.
-    Rows with one id, repeated or not, give one row for their best match. Other columns are ignored.
+    ``reparameterised``: whether changed slots were needed to cover them. Null and empty texts match nothing, nor
+    do documents without an id, and an empty table gives no pair. Texts may have any length. Rows with one id,
+    repeated or not, give one row for their best match. Other columns are ignored.
     """
     with written_steps(docs.sparkSession) as scope:
         items = _texts(benchmark, "item_id")
-        layout = f"id {items.dtypes[0][1]}, {_WINDOWS}, kinds array<tinyint>, item_terms int"
-        asked = materialize(items.mapInArrow(partial(_item_windows, window, min_item_terms), layout).distinct())
+        layout = f"id {items.dtypes[0][1]}, {_WINDOWS}, kinds array<tinyint>, item_terms int, whole long"
+        windows = materialize(items.mapInArrow(partial(_item_windows, window, min_template_terms), layout).distinct())
+        asked = materialize(_without_boilerplate(windows, max_sharing, min_matched))
         count, widths = asked.agg(F.count("*"), F.collect_set(F.size("terms"))).first()
 
         texts = _texts(docs, "doc_id").where("id IS NOT NULL")
@@ -63,7 +71,7 @@ def find_leaks(
         found = found.toDF("doc_id", "doc_version", "found_at", "template", "found")
         covered = _covered_terms(lookup(found, asked.withColumnRenamed("id", "item_id"), "template"), min_matched)
 
-        leaks = covered.where(f"matched_terms >= least(item_terms, {min_matched})")
+        leaks = covered.where("matched_terms >= needed")
         evidence = "matched_terms, matched_terms / item_terms AS coverage, verbatim < matched_terms AS reparameterised"
         best = leaks.groupBy("doc_id", "item_id").agg(F.expr(f"max(struct({evidence})) AS best"))
         return scope.keep(best.select("doc_id", "item_id", "best.*"))
@@ -75,7 +83,22 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, **settings: int) -> Dat
 
 
 def _texts(rows: DataFrame, id_column: str) -> DataFrame:
-    return rows.select(F.col(id_column).alias("id"), F.hash("text").alias("version"), "text")
+    return rows.select(F.col(id_column).alias("id"), F.xxhash64("text").alias("version"), "text")
+
+
+def _without_boilerplate(windows: DataFrame, max_sharing: int, min_matched: int) -> DataFrame:
+    """Return the windows that count for their items, with the number of matched terms that each item ``needed``.
+
+    Windows that are mostly slots are alike by chance, so they make nothing boilerplate.
+    """
+    wordy = windows.where(f"2 * size(filter(kinds, kind -> kind != {Kind.LITERAL})) <= size(kinds)")
+    shared = wordy.groupBy("template").agg(F.count_distinct("whole").alias("wholes")).where(f"wholes > {max_sharing}")
+    boilerplate = lookup(wordy, shared, "template", "left_semi").select("version", "at").distinct()
+    flagged = flag_matches(windows, boilerplate, ["version", "at"], "is_shared")
+    own = flagged.where("NOT is_shared").selectExpr("version", "explode(sequence(at, at + size(terms) - 1)) AS place")
+    needs = own.groupBy("version").agg(F.expr(f"least(count(DISTINCT place), {min_matched}) AS needed"))
+    counting = flagged.join(needs, "version", "left").where("NOT is_shared OR needed IS NULL")
+    return counting.withColumn("needed", F.coalesce("needed", "item_terms")).drop("is_shared", "whole")
 
 
 def _covered_terms(matches: DataFrame, min_matched: int) -> DataFrame:
@@ -83,7 +106,7 @@ def _covered_terms(matches: DataFrame, min_matched: int) -> DataFrame:
 
     Windows are gathered per alignment of the two texts, so no group outgrows its item.
     """
-    pair = ("doc_id", "doc_version", "item_id", "version", "item_terms")
+    pair = ("doc_id", "doc_version", "item_id", "version", "item_terms", "needed")
     windows = matches.withColumn("places", F.expr("sequence(at, at + size(terms) - 1)")).selectExpr(
         *pair,
         "found_at - at AS shift",
@@ -150,24 +173,31 @@ class _BloomFilter:
         return passed
 
 
-def _item_windows(window: int, min_terms: int, batches: Batches) -> Batches:
-    """Yield every window of each item, or the whole of a shorter item."""
+def _readings(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Templates, bool]]:
+    """Yield each chunk in both readings, each under versions of its own, and whether it is the one by phrases."""
     for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
-        templates = Templates(chunk["text"])
-        lengths = np.diff(templates.offsets).astype(np.int32)
+        for by_phrase, templates in zip((False, True), readings(chunk["text"]), strict=True):
+            rows = pa.record_batch({"id": chunk["id"], "version": chunk["version"].to_numpy() ^ by_phrase})
+            yield rows, templates, by_phrase
+
+
+def _item_windows(window: int, min_template_terms: int, batches: Batches) -> Batches:
+    """Yield every window of each item, or the whole of a shorter item."""
+    for chunk, templates, by_phrase in _readings(batches):
+        lengths, wholes = np.diff(templates.offsets).astype(np.int32), templates.wholes().view(np.int64)
         widths = np.minimum(lengths, window)
-        for width in np.unique(widths[lengths >= max(1, min_terms)]).tolist():
-            for kinds, hashes, is_new in templates.windows(width):
+        for width in np.unique(widths[lengths > 0]).tolist():
+            for form, (kinds, hashes, is_new) in enumerate(templates.windows(width)):
                 starts, text = templates.locate(np.flatnonzero(is_new), width)
-                is_due = widths[text] == width
+                is_due = (widths[text] == width) & (lengths[text] >= (min_template_terms if form or by_phrase else 0))
                 starts, text = starts[is_due], text[is_due]
-                extra = {"kinds": _window_lists(kinds.view(np.int8), starts, width), "item_terms": lengths[text]}
-                yield pa.record_batch(_window_columns(chunk, templates, hashes, starts, text, width) | extra)
+                columns = _window_columns(chunk, templates, hashes, starts, text, width)
+                columns["kinds"] = _window_lists(kinds.view(np.int8), starts, width)
+                yield pa.record_batch(columns | {"item_terms": lengths[text], "whole": wholes[text]})
 
 
 def _document_windows(widths: list[int], bloom_filter: _BloomFilter, batches: Batches) -> Batches:
-    for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
-        templates = Templates(chunk["text"])
+    for chunk, templates, _ in _readings(batches):
         for width in widths:
             for _, hashes, is_new in templates.windows(width):
                 starts = np.flatnonzero(is_new)

@@ -2,9 +2,14 @@
 
 A term's kind depends on its spelling alone, so a passage has the same template in any surroundings. Every
 capitalised word but a function word counts as a name, at the start of a sentence too.
+
+A text is read twice: word by word, and with phrases as single terms. A *phrase* is a run of names, or a number
+with the number words and the unit after it. In that reading "Ann Lee" fills the slot of "Tom", "forty-five"
+that of "30", and "$8" that of "5 dollars".
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from enum import IntEnum
 
 import numpy as np
@@ -51,15 +56,17 @@ class Kind(IntEnum):
 _FORMS = (Kind.LITERAL, Kind.UNIT, Kind.NAME)
 
 
+@dataclass(frozen=True)
 class Templates:
-    """The terms of some texts, each with its kind and a hash of its lower-cased spelling."""
+    """The terms of some texts in one reading: their ``kinds``, and as ``values`` a hash of each in lower case."""
+
+    values: np.ndarray
+    kinds: np.ndarray
+    offsets: np.ndarray
 
-    def __init__(self, texts: pa.Array) -> None:
-        terms = split_terms(texts)
-        lowered = pc.utf8_lower(terms.vocabulary)
-        self.offsets = terms.offsets
-        self.values = arrays.string_hashes(lowered).take(terms.ids)
-        self.kinds = _kinds(terms.vocabulary, lowered).take(terms.ids)
+    def wholes(self) -> np.ndarray:
+        """Return a hash of each text's whole template."""
+        return _list_hashes(np.where(self.kinds, self.kinds, self.values), self.offsets)
 
     def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield, for each form, the terms' kinds in it, each window's hash, and which windows it changed.
@@ -80,14 +87,34 @@ class Templates:
         return starts[fits], text[fits]
 
 
-def _kinds(spellings: pa.Array, lowered: pa.Array) -> np.ndarray:
-    def among(words: list[str]) -> pa.Array:
-        return pc.is_in(lowered, pa.array(words, lowered.type))
+def readings(texts: pa.Array) -> tuple[Templates, Templates]:
+    """Return the templates of ``texts`` word by word, and by phrases. No value occurs in both."""
+    terms = split_terms(texts)
+    lowered = pc.utf8_lower(terms.vocabulary)
+    values, kinds = arrays.string_hashes(lowered).take(terms.ids), _kinds(terms.vocabulary, lowered).take(terms.ids)
+    ends_number = (kinds == Kind.UNIT) | _among(lowered, NUMBER_WORDS).to_numpy(zero_copy_only=False).take(terms.ids)
+    before = np.roll(kinds, 1)
+    continues = (before == Kind.NUMBER) & ends_number | (before == Kind.NAME) & (kinds == Kind.NAME)
+    starts = np.flatnonzero(~(continues & terms.is_attached))
+    phrases = _list_hashes(values, np.append(starts, len(values)))
+    by_phrase = Templates(phrases, kinds[starts], np.searchsorted(starts, terms.offsets))
+    return Templates(values, kinds, terms.offsets), by_phrase
+
+
+def _list_hashes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    placed = arrays.mix(arrays.mix(values) + arrays.ranges(1, np.diff(offsets)).view(np.uint64))
+    return np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(placed)])[offsets])
 
+
+def _among(lowered: pa.Array, words: list[str]) -> pa.Array:
+    return pc.is_in(lowered, pa.array(words, lowered.type))
+
+
+def _kinds(spellings: pa.Array, lowered: pa.Array) -> np.ndarray:
     initials = pc.utf8_slice_codeunits(spellings, 0, 1)
     tests = {
-        Kind.NUMBER: pc.or_(pc.utf8_is_numeric(initials), among(NUMBER_WORDS)),
-        Kind.UNIT: among([*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]),
-        Kind.NAME: pc.and_not(pc.utf8_is_upper(initials), among(FUNCTION_WORDS)),
+        Kind.NUMBER: pc.or_(pc.utf8_is_numeric(initials), _among(lowered, NUMBER_WORDS)),
+        Kind.UNIT: _among(lowered, [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]),
+        Kind.NAME: pc.and_not(pc.utf8_is_upper(initials), _among(lowered, FUNCTION_WORDS)),
     }
     return np.select([test.to_numpy(zero_copy_only=False) for test in tests.values()], list(tests)).astype(np.uint8)

@@ -58,14 +58,21 @@ class Words:
         return Words(parts.vocabulary, ids, offsets_of(counts)[self.offsets])
 
 
+@dataclass(frozen=True)
+class Terms(Words):
+    """Words, each with whether it ``is_attached``: at most a space or a hyphen parts it from the one before."""
+
+    is_attached: np.ndarray
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at white space. A null has no words."""
     data, offsets = utf8(texts)
     inside, begins = _classify(data, _WORD_CHARACTER)
-    return _gather(data, offsets, inside, begins)
+    return _gather(data, offsets, inside, begins)[0]
 
 
-def split_terms(texts: pa.Array) -> Words:
+def split_terms(texts: pa.Array) -> Terms:
     """Split texts into runs of letters, whole numbers such as ``1,250.5``, and single ideographs."""
     data, offsets = utf8(texts)
     inside, begins = _classify(data, _TERM_CHARACTER)
@@ -74,7 +81,11 @@ def split_terms(texts: pa.Array) -> Words:
     within_text = ~np.isin(between, offsets) & ~np.isin(between + 1, offsets)
     is_digit[between[np.isin(data[between], list(b".,")) & within_text]] = True
     begins[1:-1] |= is_digit[1:] != is_digit[:-1]
-    return _gather(data, offsets, inside | is_digit, begins)
+    inside |= is_digit
+    words, starts = _gather(data, offsets, inside, begins)
+    is_attached = inside[starts - 1] | inside.take(starts - 2, mode="clip") & np.isin(data[starts - 1], list(b" -"))
+    is_attached[words.offsets[:-1][words.lengths > 0]] = False
+    return Terms(words.vocabulary, words.ids, words.offsets, is_attached)
 
 
 def _classify(data: np.ndarray, character: regex.Pattern) -> tuple[np.ndarray, np.ndarray]:
@@ -105,10 +116,12 @@ def _code_points(data: np.ndarray, leads: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes, widths
 
 
-def _gather(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.ndarray) -> Words:
+def _gather(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Return the words, and the byte at which each starts."""
     breaks[offsets] = True
     breaks[1:-1] |= inside[1:] != inside[:-1]
     cuts = np.flatnonzero(breaks)
     is_word = inside[cuts[:-1]]
     words = strings(data[inside], offsets_of(np.diff(cuts)[is_word]))
-    return Words.of(words, np.searchsorted(cuts[:-1][is_word], offsets))
+    starts = cuts[:-1][is_word]
+    return Words.of(words, np.searchsorted(starts, offsets)), starts

@@ -1,5 +1,7 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
+
 from playmart.llm.decontamination import find_leaks, without_leaks
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -68,11 +70,74 @@ def test_short_numeric_null_and_repeated_rows(spark):
     short, numbers = "name the largest desert planet", "continue 2 3 5 7 11 13 17 19 23"
     items = benchmark(spark, [(1, short), (1, short), (None, numbers), (3, "too short"), (4, None), (5, "")])
     rows = [(1, among_prose(short)), (1, among_prose(short)), (2, numbers), (3, "continue 1 2 3 4 5 6 7 8 9")]
-    docs = with_clashing_columns(documents(spark, [*rows, (4, "too short"), (5, None), (None, short)]))
+    docs = with_clashing_columns(documents(spark, [*rows, (4, "too, long"), (5, None), (None, short)]))
     assert rows_of(find_leaks(docs, items), "doc_id", "item_id") == [(1, 1), (2, None)]
     assert rows_of(without_leaks(docs, items)) == rows_of(docs.where("doc_id IS NULL OR doc_id > 2"))
 
 
+def test_a_short_item_leaks_verbatim_and_whole_under_any_text_of_an_id(spark):
+    items = benchmark(spark, [(1, "Who wrote Moby Dick?"), (2, "Serendipity")])
+    texts = ["who wrote moby dick", "Who wrote Jane Eyre?", "Who wrote Moby?", "SERENDIPITY!"]
+    docs = documents(spark, [*enumerate(map(among_prose, texts)), (0, "another text")])
+    assert rows_of(find_leaks(docs, items)) == [(0, 1, 4, 1.0, False), (3, 2, 1, 1.0, False)]
+
+
+def test_a_slot_may_hold_several_words_on_either_side(spark):
+    question = "{} ran {} in {} and won {}. How fast did {} run?"
+    fillings = [
+        ("Tom", "5 miles", "30 minutes", "7 dollars", "Tom"),
+        ("Ann Lee", "8km", "forty-five minutes", "$20", "Ann Lee"),
+        ("Jean-Luc", "two hundred feet", "9 seconds", "€3", "Jean-Luc"),
+        ("Ann Lee", "8 km", "45 minutes", "$20", "Ann Smith"),
+        ("Ann. Lee", "8 km", "45 minutes", "$20", "Ann. Lee"),
+    ]
+    texts = [question.format(*filling) for filling in fillings]
+    leaks = find_leaks(documents(spark, enumerate(map(among_prose, texts))), benchmark(spark, enumerate(texts[:2])))
+    expected = [(doc_id, item_id, doc_id != item_id) for doc_id in range(3) for item_id in range(2)]
+    assert rows_of(leaks, "doc_id", "item_id", "reparameterised") == expected
+
+
+def test_a_shared_instruction_is_no_leak_but_every_item_of_a_shared_template_is(spark):
+    instruction = f"{prose(70, 9)} {{}} {prose(71, 9)}"
+    items = [(n, f"{instruction.format(n)} {prose(1000 + n, 3 + n % 20)}") for n in range(200)]
+    items += [(n, QUESTION.format(**ORIGINAL | {"x": n})) for n in range(200, 210)]
+    rows = [(n, f"{instruction.format(n)} {prose(2000 + n, 20)}") for n in range(200)]
+    rows += [(300, among_prose(items[0][1])), (301, prose(1019, 22)), (302, QUESTION.format(**CHANGED))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert rows_of(leaks, "doc_id", "item_id") == [(300, 0), (301, 19), *((302, n) for n in range(200, 210))]
+
+
+def test_an_item_of_nothing_but_shared_passages_leaks_as_a_whole(spark):
+    shared = prose(72, 20)
+    items = benchmark(spark, [(0, shared), *((n, f"{shared} {prose(n, 5)}") for n in range(1, 9))])
+    docs = documents(spark, [(1, f"see {shared}"), (2, shared.rpartition(" ")[0])])
+    assert rows_of(find_leaks(docs, items), "doc_id", "item_id") == [(1, 0)]
+
+
+def test_refilled_templates_match_as_a_plain_comparison_of_their_slots_says(spark):
+    chance = random.Random(2)
+    pools = {"name": ["Ann", "Bo", "Cy"], "number": ["1", "2", "3"]}
+    layouts = [[(prose(f"{n} {slot}", 1), chance.choice(list(pools))) for slot in range(4)] for n in range(4)]
+
+    def filled(count):
+        chosen = [chance.choice(layouts) for _ in range(count)]
+        return [[(word, kind, chance.choice(pools[kind])) for word, kind in layout] for layout in chosen]
+
+    def leaks(item, doc):
+        pairs = {(kind, asked, found) for (_, kind, asked), (*_, found) in zip(item, doc, strict=True)}
+        names = [found for kind, _, found in pairs if kind == "name"]
+        repeats_alike = len(pairs) == len({asked for _, asked, _ in pairs})
+        return item[0][0] == doc[0][0] and repeats_alike and len(names) == len(set(names))
+
+    def written(texts):
+        return enumerate(" ".join(f"{word} {value}" for word, _, value in text) for text in texts)
+
+    items, docs = filled(20), filled(150)
+    expected = [(n, m) for n, doc in enumerate(docs) for m, item in enumerate(items) if leaks(item, doc)]
+    found = find_leaks(documents(spark, written(docs)), benchmark(spark, written(items)))
+    assert len(expected) > 50 and rows_of(found, "doc_id", "item_id") == expected
+
+
 def test_empty_tables_leak_nothing(spark):
     assert rows_of(find_leaks(documents(spark, [(1, prose(1, 20))]), benchmark(spark, []))) == []
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1, 20))]))) == []
