@@ -20,7 +20,7 @@ from playmart.llm.jaccard import near_duplicate_classes
 from playmart.llm.language import fit_languages
 from playmart.llm.mixing import plan_mix, repeating_weights
 from playmart.llm.repeats import cut_repeats
-from playmart.llm.top_k import quantized, top_inner_products
+from playmart.llm.top_k import top_inner_products
 from playmart.llm.toxicity import THRESHOLD, fit_toxicity
 from playmart.llm.vector_codes import compress_vectors
 from playmart.llm.vectors import integer_vectors
@@ -60,8 +60,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five highest inner products, in steps of 1/256, of each embedding whose id is divisible by 50."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 256).alias("vector"))
+    vectors = integer_vectors(read_table(spark, data_dir, "embeddings"), 256)
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 

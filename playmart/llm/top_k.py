@@ -10,25 +10,25 @@ the candidates is a *list* of partial scores that one task holds, for one block
    high enough, and whose total is still unknown, are scored exactly.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays
 from playmart.llm.arrays import Batches
 from playmart.llm.frames import written_steps
+from playmart.llm.vectors import exact_type
 from playmart.operators.relational import lookup, spread, top_per_group
 from playmart.scratch import materialize
 
 COMPONENTS_PER_SHARD = 1 << 19
 
-# Below this squared length, no sum or bound of scores can leave the range of a 64-bit integer.
-_MAX_SQUARED_LENGTH = 2.0**60
 _FIRST_DEPTH_PER_RESULT = 8
 _SCORES_AT_ONCE = 1 << 21
 _ENTRY = "query long, row long, vec_id long, slice int, score long"
@@ -36,12 +36,6 @@ _ENTRY = "query long, row long, vec_id long, slice int, score long"
 Chooser = Callable[[np.ndarray, pa.StructArray, np.ndarray], np.ndarray]
 
 
-def quantized(vector: Column, scale: int) -> Column:
-    """Return ``floor(scale * x)`` of each component, and null for one that is null or not finite."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
-
-
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, slices: int = 2, shard_size: int = COMPONENTS_PER_SHARD
 ) -> DataFrame:
@@ -50,8 +44,9 @@ def top_inner_products(
     Both inputs have an integer ``vec_id`` and a ``vector`` of integers; other columns are ignored. Ties go
     to the smaller id, and a query never finds its own id. A shorter vector counts as padded with zeros.
     Repeated rows count once, while different vectors under one id each take part. A row takes no part if its
-    id, its vector or a component is null, or if its vector's length is 2**30 or more, where scores could
-    overflow. A shard holds about ``shard_size`` components, and a block of queries a quarter of that.
+    id, its vector or a component is null, and an empty table gives no result. Scores are exact, and one that
+    exceeds 64 bits on the way fails the job. A shard holds about ``shard_size`` components, and a block of queries
+    a quarter of that.
     """
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be positive")
@@ -81,8 +76,7 @@ def top_inner_products(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector")
-    squared_length = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH)).distinct()
+    return rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").distinct()
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
@@ -145,9 +139,8 @@ def _scan_lists(choose: Chooser, batches: Batches) -> Batches:
             asked, held = _matrices(queries.field("vector"), candidates.field("vector"))
             ids = candidates.field("vec_id").to_numpy()
             for part in arrays.slices(np.full(len(queries), len(ids)), _SCORES_AT_ONCE):
-                scores = (asked[part] @ held.T).astype(np.int64)
                 is_own = queries[part].field("vec_id").to_numpy()[:, None] == ids
-                scores[is_own] = np.iinfo(np.int64).min
+                scores = np.where(is_own, np.iinfo(np.int64).min, asked[part] @ held.T).astype(np.int64)
                 query, row = np.nonzero(choose(scores, queries[part], ids) & ~is_own)
                 yield pa.record_batch(
                     {
@@ -167,8 +160,8 @@ def _matrices(*sides: pa.ListArray) -> list[np.ndarray]:
     matrices = [np.zeros((len(vectors), width), np.int64) for vectors in sides]
     for matrix, vectors, bounds in zip(matrices, sides, offsets, strict=True):
         matrix[np.arange(width) < np.diff(bounds)[:, None]] = vectors.flatten().to_numpy()
-    largest = max(int(np.abs(matrix).max(initial=0)) for matrix in matrices)
-    return [matrix.astype(np.float64) for matrix in matrices] if largest**2 * int(width) < 2**53 else matrices
+    bound = int(width) * math.prod(max(-int(matrix.min(initial=-1)), int(matrix.max(initial=1))) for matrix in matrices)
+    return [matrix.astype(np.float64 if bound < 2**53 else exact_type(bound)) for matrix in matrices]
 
 
 def _best_of_list(depth: int, scores: np.ndarray, _queries: pa.StructArray, ids: np.ndarray) -> np.ndarray:

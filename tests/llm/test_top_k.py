@@ -2,9 +2,8 @@ import random
 from operator import mul
 
 import pytest
-from pyspark.sql import functions as F
 
-from playmart.llm.top_k import quantized, top_inner_products
+from playmart.llm.top_k import top_inner_products
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of
 
@@ -26,8 +25,9 @@ def test_results_match_brute_force(spark, slices, spread):
     chance = random.Random(spread)
     rows = [(n, [chance.randint(-spread, spread) for _ in range(7)]) for n in range(600)]
     rows += [(n, rows[0][1]) for n in range(600, 900)] + [(901, [0] * 7), (902, []), (903, [spread, -spread])]
-    queries = rows[:900:45] + rows[-3:]
-    unusable = [(None, [1] * 7), (950, None), (951, [spread, None]), (952, [2**62] * 7)]
+    rows += [(904, [2**33, 1]), (905, [1] * 9000)]
+    queries = rows[:900:45] + rows[-5:]
+    unusable = [(None, [1] * 7), (950, None), (951, [spread, None])]
     asked, held = (with_clashing_columns(vectors(spark, side + unusable + side[:3])) for side in (queries, rows))
     assert rows_of(top_inner_products(asked, held, 3, slices, shard_size=600)) == by_brute_force(queries, rows, 3)
 
@@ -37,10 +37,12 @@ def test_few_candidates_are_all_returned_even_with_negative_scores(spark):
     assert rows_of(top_inner_products(rows.where("vec_id = 1"), rows, 5)) == [(1, 1, 3, -2), (1, 2, 2, -3)]
 
 
-def test_an_empty_table_has_no_results(spark):
-    assert rows_of(top_inner_products(vectors(spark, [(1, [1])]), vectors(spark, []), 5)) == []
+def test_an_empty_table_on_either_side_has_no_results(spark):
+    some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
+    assert rows_of(top_inner_products(some, none, 5)) == rows_of(top_inner_products(none, some, 5)) == []
 
 
-def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
-    rows = spark.createDataFrame([([0.999, -0.001, None, float("nan"), float("-inf")],)], "v array<float>")
-    assert rows.select(quantized(F.col("v"), 256)).first()[0] == [255, -1, None, None, None]
+def test_a_score_beyond_64_bits_fails_the_job(spark):
+    rows = vectors(spark, [(1, [2**40]), (2, [2**40])])
+    with pytest.raises(Exception, match="OverflowError"):
+        top_inner_products(rows, rows, 1)
