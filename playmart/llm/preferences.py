@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.ordering import OrderedGroups
 from playmart.operators.relational import lookup
 from playmart.scratch import materialize
 
@@ -54,36 +55,45 @@ def format_preferences(
     Both inputs have one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Conversations are paired
     by id, and the prompt is their longest common prefix of turns, by role and text. The result has
     ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``chosen_mask``, ``rejected``,
-    ``rejected_mask`` and ``is_trainable``, which says that neither mask is empty. A mask lists the spans
-    of its completion to train on, in characters from 0, ends excluded.
+    ``rejected_mask`` and ``is_trainable``, which says that the row is a whole pair and neither mask is empty. A
+    mask lists the spans of its completion to train on, in characters from 0, ends excluded.
 
-    A pair normally is one row, with part 0. No row gathers more than ``turns_per_row`` turn numbers: a longer
-    pair continues in further parts, whose prompts and completions are to be concatenated. Its two sides must
-    then number their common turns alike.
+    Turn numbers only give the order, so they may have gaps and differ between the sides. A pair is one row, with
+    part 0, unless a side has more than ``turns_per_row`` turns. Then it continues in further parts, whose prompts
+    and completions are to be concatenated.
 
     A null text is empty, a null role is the template's ``missing_role``, and a null turn number comes first.
     Repeated rows count once, and turns with one number are ordered by role and text. Rows without an id are
     left out. A missing partner counts as an empty conversation, and equal conversations have empty
-    completions. Texts are never cut or escaped, and other columns are ignored.
+    completions. Texts are never cut or escaped, other columns are ignored, and empty tables give no row.
     """
-    turns = _turns(chosen, True, template, turns_per_row).union(_turns(rejected, False, template, turns_per_row))
-    long_pairs = materialize(turns.where("part > 0").select("conv_id").distinct())
-    forked = _aligned(lookup(turns, long_pairs, "conv_id", "left_semi")).where("chosen != rejected")
-    forks = materialize(forked.groupBy("conv_id").agg(F.min("part").alias("fork")))
+    sides = _turns(chosen, True, template).union(_turns(rejected, False, template))
+    lengths = sides.groupBy("conv_id", "is_chosen").count()
+    long_ids = materialize(lengths.where(F.col("count") > turns_per_row).select("conv_id").distinct())
+    long_pairs = materialize(_in_parts(lookup(sides, long_ids, "conv_id", "left_semi"), turns_per_row))
+    fork, last_part = F.expr("min(part) FILTER (WHERE chosen != rejected) AS fork"), F.expr("max(part) AS last_part")
+    forks = materialize(_aligned(long_pairs).groupBy("conv_id").agg(fork, last_part))
+    turns = lookup(sides, long_ids, "conv_id", "left_anti").selectExpr("*", "0L AS part").unionByName(long_pairs)
 
     parts = lookup(_aligned(turns), forks, "conv_id", "left").withColumn("common", F.expr("if(part > fork, 0, common)"))
     columns = {"prompt_turns": F.col("common"), "prompt": template.render(F.expr("slice(chosen, 1, common)"))}
     for side in ("chosen", "rejected"):
         completion = F.expr(f"slice({side}, common + 1, size({side}))")
         columns |= {side: template.render(completion), f"{side}_mask": template.mask(completion)}
-    rendered = parts.select("conv_id", "part", *(column.alias(name) for name, column in columns.items()))
-    return rendered.withColumn("is_trainable", F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
+    rendered = parts.select("conv_id", "part", "last_part", *(column.alias(name) for name, column in columns.items()))
+    is_trainable = F.expr("coalesce(last_part, 0) = 0 AND size(chosen_mask) > 0 AND size(rejected_mask) > 0")
+    return rendered.withColumn("is_trainable", is_trainable).drop("last_part")
 
 
-def _turns(conversations: DataFrame, is_chosen: bool, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add each distinct turn's ``part``, by its position in its side."""
+    placed = OrderedGroups.of(turns, ["conv_id", "is_chosen"], ["turn", "role", "text"]).with_position("position")
+    return placed.rows().withColumn("part", F.expr(f"(position - 1) div {turns_per_row}")).drop("position")
+
+
+def _turns(conversations: DataFrame, is_chosen: bool, template: ChatTemplate) -> DataFrame:
     return conversations.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.expr(f"greatest(bigint(turn), 0) div {turns_per_row} AS part"),
         "turn",
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),

@@ -1,5 +1,8 @@
 """The chat turns here are made up for the tests."""
 
+import random
+from os.path import commonprefix
+
 import pytest
 
 from playmart.llm.preferences import ChatTemplate, format_preferences
@@ -34,6 +37,28 @@ def test_the_prompt_ends_at_the_first_difference_even_if_later_turns_agree(spark
     assert [text for part in parts for text in masked(part.rejected, part.rejected_mask)] == ["no]", "bye]"]
 
 
+@pytest.mark.usefixtures("either_ordering")
+def test_pairs_equal_plain_python_however_their_turns_are_numbered(spark):
+    chance, rows, expected = random.Random(1), ([], []), {}
+    for conv_id in range(60):
+        sides = [[("ua"[n % 2], chance.choice("xxxxxy")) for n in range(chance.randint(1, 7))] for _ in rows]
+        for side, numbered in zip(sides, rows, strict=True):
+            numbers = sorted(chance.sample(range(-2000, 9000), len(side)))
+            once = [(conv_id, number, *turn) for number, turn in zip(numbers, side, strict=True)]
+            numbered += once * chance.randint(1, 2)
+        prompt = commonprefix(sides)
+        completions = [side[len(prompt) :] for side in sides]
+        texts = ["".join(f"[{role}:{text}]" for role, text in part) for part in (prompt, *completions)]
+        is_trainable = max(map(len, sides)) <= 4 and all("[a:" in text for text in texts[1:])
+        expected[conv_id] = (*texts, -(-max(map(len, sides)) // 4), is_trainable)
+
+    found = sorted(format_preferences(turns(spark, rows[0]), turns(spark, rows[1]), PLAIN, turns_per_row=4).collect())
+    for conv_id, pair in expected.items():
+        parts = [row for row in found if row.conv_id == conv_id]
+        texts = ["".join(part[name] for part in parts) for name in ("prompt", "chosen", "rejected")]
+        assert (*texts, len(parts), any(part.is_trainable for part in parts)) == pair
+
+
 def test_odd_conversations_have_defined_results(spark):
     long = "x" * 200_000
     both = [(1, 0, "u", "same"), (2, None, None, None), (2, 0, "u", "b"), (2, 0, "u", "a"), (None, 0, "u", "lost")]
