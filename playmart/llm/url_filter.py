@@ -6,7 +6,7 @@ A URL's *host* is what follows its first ``://`` up to a ``/``, ``?`` or ``#``,
 
 import math
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +20,9 @@ ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
-# FP-growth lists every subset of a frequent basket, so longer ones are searched level by level. The rules are the same.
-_SHORT_BASKET = 8
+# FP-growth lists every subset of a frequent set. A conditional database in which a set of more tokens than this
+# can be frequent is first divided further, which lets needless branches be dropped. The rules are the same.
+_MINED_AT_ONCE = 8
 
 
 def with_host_and_path(urls: DataFrame) -> DataFrame:
@@ -61,13 +62,14 @@ def mine_block_rules(
     """Find the combinations of URL tokens that mean "block" in ``labelled`` (``url``, ``verdict``).
 
     A token is a lower-cased run of letters or digits, tagged with the part of the URL that it stands in.
-    The result has ``tokens``, their ``rarest`` one, ``support`` (the share of labelled URLs that have them all
-    and are blocked) and ``confidence`` (the share of blocked ones among those that have them all). A rule
-    needs ``min_support``, ``min_count`` URLs and ``min_confidence``, and is dropped if a subset of it will do.
-
-    All tokens of every URL take part, and rules may have any length. Tokens that always occur together, going by
-    a 64-bit hash of their URLs, are searched as one. A token that is a rule by itself, or that every allowed URL
-    has, is in no longer rule. Repeated rows count once, and rows with a null not at all.
+    Tokens that always occur together, going by a 64-bit hash of their URLs, are *twins*. A rule has ``choices``,
+    rarest first, and fits a URL that has one of the twins of each. Its ``support`` is the share of labelled URLs
+    that it fits and that are blocked, and its ``confidence`` the share of blocked ones among those that it fits. A
+    rule needs ``min_support``, ``min_count`` URLs and ``min_confidence``, and is dropped if a part of it will do.
+
+    All tokens of every URL take part, and rules may have any length. A token that is a rule by itself, or that
+    every allowed URL has, is in no longer rule. Repeated rows count once, rows with a null not at all, and an
+    empty table gives no rule.
     """
     with ScratchScope() as scope:
         distinct = labelled.select("url", (F.col("verdict") == BLOCK).cast("int").alias("blocked")).dropna().distinct()
@@ -85,7 +87,7 @@ def mine_block_rules(
         sound = materialize(counted.where(is_confident).selectExpr("tokens", "rarest", *measures))
         implied = _matches(sound.selectExpr("tokens AS held"), sound).where("size(tokens) < size(held)")
         minimal = materialize(sound.join(implied.selectExpr("held AS tokens"), "tokens", "left_anti"))
-        return scope.keep(_for_all_twins(minimal, frequent))
+        return scope.keep(_with_twins(minimal, frequent))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: DataFrame) -> DataFrame:
@@ -97,7 +99,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: DataFrame) -> DataFra
     URLs may have any length, and other columns are ignored.
     """
     rows = pages.select("page_id", "url")
-    fitting = _matches(rows.select("url", _tokens().alias("held")), rules).drop("held", "rarest")
+    probes = rows.select("url", _tokens().alias("held")).withColumn("rarest", F.explode("held"))
+    met = lookup(probes, rules.withColumn("rarest", F.explode(F.col("choices")[0])), "rarest")
+    tokens = "array_sort(transform(choices, twins -> array_min(array_intersect(twins, held)))) AS tokens"
+    fitting = met.where("forall(choices, twins -> arrays_overlap(twins, held))")
+    fitting = fitting.selectExpr("url", tokens, "support", "confidence")
     mined = first_per_key(fitting, ["url"], [-F.col("confidence"), -F.col("support"), "tokens"])
     judged = with_host_and_path(lookup(rows, listed.join(mined, "url", "full"), "url", "left"))
     verdict = f"coalesce(verdict, if(tokens IS NULL, '{ALLOW}', '{BLOCK}')) AS verdict"
@@ -125,7 +131,7 @@ def _frequent_tokens(postings: DataFrame, least: int) -> DataFrame:
     """Tally the tokens of at least ``least`` blocked URLs. One ``token`` stands for all ``twins`` on the same URLs."""
     tallied = postings.groupBy("token").agg(*_tallies(), F.expr("bit_xor(xxhash64(url, blocked)) AS urls"))
     alike = tallied.where(F.col("blocked") >= least).groupBy("blocked", "seen", "urls")
-    return alike.agg(F.expr("min(token) AS token"), F.expr("collect_list(struct(seen, token)) AS twins")).drop("urls")
+    return alike.agg(F.expr("min(token) AS token"), F.expr("sort_array(collect_list(token)) AS twins")).drop("urls")
 
 
 def _as_sets(tokens: DataFrame) -> DataFrame:
@@ -133,50 +139,63 @@ def _as_sets(tokens: DataFrame) -> DataFrame:
 
 
 def _combinations(postings: DataFrame, tokens: DataFrame, least: int, is_confident: Column) -> DataFrame:
-    """Tally frequent sets of two or more ``tokens``, each rarest first. Every minimal confident set is among them."""
+    """Tally frequent sets of two or more ``tokens``, each rarest first. Every minimal confident set is among them.
+
+    A *prefix* has a conditional database: the baskets that hold it, cut to their ``later`` tokens. Prefixes start
+    as single tokens. FP-growth mines each database, but one with too many long baskets is divided by its next token.
+    """
     items = lookup(postings, tokens.selectExpr("token", "struct(seen, token) AS item"), "token")
     baskets = items.groupBy("url", "blocked", "seen").agg(F.expr("sort_array(collect_list(item)) AS items"))
-    baskets = materialize(baskets.where("size(items) > 1").drop("url"))
-    distinct = materialize(baskets.groupBy(F.col("items.token").alias("held")).agg(*_tallies()))
-    blocked = baskets.where("blocked = 1").select("items")
-    if not blocked.where(F.size("items") > _SHORT_BASKET).isEmpty():
-        return union_all(_levels(spread(distinct, "held"), _as_sets(tokens), least, is_confident))
-    itemsets = _frequent_itemsets(blocked, least).where("size(items) > 1")
-    proposed = materialize(itemsets.selectExpr("sort_array(items).token AS tokens", "array_min(items).token AS rarest"))
-    return _matches(distinct, proposed).groupBy("tokens", "rarest").agg(*_tallies())
-
-
-def _levels(baskets: DataFrame, undecided: DataFrame, least: int, is_confident: Column) -> Iterator[DataFrame]:
-    """Yield the frequent sets that have one token more than the ``undecided`` ones, until none is left undecided.
-
-    A set stays only if all its subsets are undecided and each of its tokens shuts out some allowed URL that the
+    baskets = materialize(baskets.where("size(items) > 1").drop("url")).withColumn("held", F.col("items.token"))
+    distinct = materialize(baskets.groupBy("held", "items").agg(*_tallies()))
+    found, prefixes = [], _as_sets(tokens)
+    while True:
+        blocked = _conditional(baskets.where("blocked = 1"), prefixes)
+        long_baskets = blocked.where(F.size("later") > _MINED_AT_ONCE).groupBy("tokens", "rarest").count()
+        deep = materialize(long_baskets.where(F.col("count") >= least))
+        proposed = materialize(_mined(blocked.join(deep, "tokens", "left_anti"), least))
+        found.append(materialize(_matches(distinct, proposed).groupBy("tokens", "rarest").agg(*_tallies())))
+        if deep.isEmpty():
+            return union_all(found)
+        undecided = union_all([_as_sets(tokens), *found]).where(~is_confident)
+        found.append(materialize(_grown(_conditional(spread(distinct, "held"), deep), undecided, least)))
+        prefixes = found[-1].where(~is_confident)
+
+
+def _conditional(baskets: DataFrame, prefixes: DataFrame) -> DataFrame:
+    later = "slice(items, int(array_position(held, element_at(tokens, -1))) + 1, size(held)) AS later"
+    return _matches(baskets, prefixes.select("tokens", "rarest")).selectExpr("*", later).drop("items", "held")
+
+
+def _mined(blocked: DataFrame, least: int) -> DataFrame:
+    """Return each prefix with each frequent set of its database. Items carry their prefix, so one run mines all."""
+    items = "transform(later, item -> struct(item.seen, item.token, tokens AS prefix)) AS items"
+    itemsets = _frequent_itemsets(materialize(blocked.where("size(later) > 0").selectExpr(items)), least)
+    return itemsets.selectExpr("items[0].prefix || sort_array(items).token AS tokens", "items[0].prefix[0] AS rarest")
+
+
+def _grown(conditional: DataFrame, undecided: DataFrame, least: int) -> DataFrame:
+    """Tally the frequent sets that have one token more than a prefix.
+
+    A set stays only if all its subsets are ``undecided`` and each of its tokens shuts out some allowed URL that the
     others let in. Without a token that doesn't, the set and all that grows from it are at least as confident.
     """
-    later = "slice(held, int(array_position(held, element_at(tokens, -1))) + 1, size(held))"
-    while not undecided.isEmpty():
-        grown = _matches(baskets, undecided.select("tokens", "rarest")).selectExpr("*", f"explode({later}) AS added")
-        counted = grown.groupBy(F.expr("tokens || array(added) AS tokens"), "rarest").agg(*_tallies())
-        subsets = counted.where(F.col("blocked") >= least).selectExpr(
-            "*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS subset"
-        )
-        compared = subsets.join(undecided.selectExpr("tokens AS subset", "seen - blocked AS allowed"), "subset")
-        narrowing = compared.where("seen - blocked < allowed").groupBy(*counted.columns).count()
-        level = materialize(narrowing.where("count = size(tokens)").drop("count"))
-        yield level
-        undecided = level.where(~is_confident)
-
-
-def _for_all_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Repeat each rule for every choice among the twins of its tokens, and put the tokens in alphabetical order."""
-    longest = rules.agg(F.max(F.size("tokens"))).first()[0] or 1
-    places = lookup(rules.withColumn("token", F.explode("tokens")), frequent.select("token", "twins"), "token")
-    chosen = places.groupBy(*rules.columns).agg(F.collect_list("twins").alias("choices"))
-    for place in range(longest):
-        chosen = chosen.withColumn(f"item_{place}", F.explode_outer(F.get("choices", place)))
-    items = F.array_compact(F.array(*(f"item_{place}" for place in range(longest))))
-    return chosen.withColumn("items", items).selectExpr(
-        "array_sort(items.token) AS tokens", "array_min(items).token AS rarest", "support", "confidence"
+    grown = conditional.selectExpr("*", "explode(later.token) AS added")
+    counted = grown.groupBy(F.expr("tokens || array(added) AS tokens"), "rarest").agg(*_tallies())
+    subsets = counted.where(F.col("blocked") >= least).selectExpr(
+        "*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS subset"
     )
+    compared = subsets.join(undecided.selectExpr("tokens AS subset", "seen - blocked AS allowed"), "subset")
+    narrowing = compared.where("seen - blocked < allowed").groupBy(*counted.columns).count()
+    return narrowing.where("count = size(tokens)").drop("count")
+
+
+def _with_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Replace each rule's ``tokens`` by ``choices``: the twins of each, in the same order."""
+    places = rules.select("*", F.posexplode("tokens").alias("place", "token"))
+    choices = F.expr("sort_array(collect_list(struct(place, twins))).twins AS choices")
+    twinned = lookup(places, frequent.select("token", "twins"), "token").groupBy(*rules.columns).agg(choices)
+    return twinned.select("choices", "support", "confidence")
 
 
 def _frequent_itemsets(baskets: DataFrame, least: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """The URLs here are made up for the tests."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
+from playmart.llm import url_filter
 from playmart.llm.queries import URL_LIST
 from playmart.llm.url_filter import judge_urls, listed_verdicts, mine_block_rules, url_list
 from tests.llm.corpus import prose, with_clashing_columns
@@ -20,6 +21,11 @@ def judged(spark, rows, rules):
     return judge_urls(pages, listed_verdicts(pages, url_list(spark, URL_LIST)), rules)
 
 
+def spelled_out(rules):
+    """Return each rule once for every pick among its twins, with its support and confidence."""
+    return sorted((sorted(pick), *measures) for choices, *measures in rules.collect() for pick in product(*choices))
+
+
 def test_the_longest_listed_rule_decides(spark):
     cases = {
         "https://WWW.Example.ORG/es/x?q=/#f": ("www.example.org", "/es/x", "example.org/es/", "block"),
@@ -55,7 +61,7 @@ def test_mined_rules_are_the_minimal_ones_that_brute_force_finds(spark):
     rows = [(url, "block" if is_blocked else "allow") for url, is_blocked in zip(urls, blocked)]
     rules = mine_block_rules(labelled(spark, [*rows, *rows[:50], (None, "block"), ("x:///free", None)]), 0.02, 0.9, 1)
     expected = sorted(([f"path:{word}" for word in rule], *sound[rule]) for rule in minimal)
-    assert len(expected) > 1 and rows_of(rules, "tokens", "support", "confidence") == expected
+    assert len(expected) > 1 and spelled_out(rules) == expected
 
 
 def test_mined_rules_judge_unlisted_urls_even_if_learned_from_long_ones(spark):
@@ -80,8 +86,13 @@ def test_tokens_that_block_only_together_are_not_crowded_out_by_more_telling_one
     assert rows_of(verdicts, "verdict", "mined_rule", "confidence") == [("block", "host:bets host:free", 1)]
 
 
-def test_rules_from_urls_of_many_frequent_tokens_equal_brute_force(spark):
-    chance = random.Random(5)
+def test_rules_from_urls_of_many_frequent_tokens_equal_brute_force(spark, monkeypatch):
+    def counted(baskets, least, mine=url_filter._frequent_itemsets):
+        mined.append((itemsets := mine(baskets, least)).count())
+        return itemsets
+
+    monkeypatch.setattr(url_filter, "_frequent_itemsets", counted)
+    chance, mined = random.Random(5), []
     baskets = [set(chance.sample("abcdefghijkl", chance.randint(2, 11))) for _ in range(300)]
     baskets = [basket | set("xy" if "a" in basket else "") | set("z" if "b" in basket else "") for basket in baskets]
     blocked = [set("ab") <= basket or set("cdef") <= basket or chance.random() < 0.2 for basket in baskets]
@@ -95,7 +106,9 @@ def test_rules_from_urls_of_many_frequent_tokens_equal_brute_force(spark):
     rows = [(url, "block" if is_blocked else "allow") for url, is_blocked in zip(urls, blocked)]
     expected = sorted(([f"path:{word}" for word in sorted(rule)], *measures) for rule, measures in sound.items())
     assert max(map(len, sound)) > 3 and frozenset("yz") in sound
-    assert rows_of(mine_block_rules(labelled(spark, rows)), "tokens", "support", "confidence") == expected
+    assert spelled_out(mine_block_rules(labelled(spark, rows))) == expected
+    # FP-growth finds sets both before and after the databases with long baskets are divided.
+    assert len(mined) > 1 and all(mined[:2])
 
 
 def test_a_rule_may_need_many_tokens(spark):
@@ -103,4 +116,15 @@ def test_a_rule_may_need_many_tokens(spark):
     rows = [(f"x:///{'/'.join(words)}#{n}", "block") for n in range(20)]
     rows += [(f"x:///{'/'.join(words.replace(word, ''))}#{n}", "allow") for word in words for n in range(2)]
     rules = mine_block_rules(labelled(spark, rows))
-    assert rows_of(rules, "tokens", "confidence") == [([f"path:{word}" for word in words], 1)]
+    assert spelled_out(rules) == [([f"path:{word}" for word in words], 20 / 38, 1)]
+
+
+def test_twins_make_one_rule_however_many_they_are(spark):
+    groups = [prose(seed, 30).replace(" ", "/") for seed in range(3)]
+    rows = [(f"x:///{'/'.join(groups)}#{n}", "block") for n in range(20)]
+    rows += [(f"x:///{'/'.join(pair)}#{n}", "allow") for pair in combinations(groups, 2) for n in range(5)]
+    ((choices, _, _),) = rows_of(rules := mine_block_rules(labelled(spark, rows)))
+    assert list(map(len, choices)) == [30] * 3
+    picks = [group.rpartition("/")[2] for group in groups]
+    pages = [(1, f"x:///{'/'.join(picks)}"), (2, f"x:///{'/'.join(picks[1:])}")]
+    assert rows_of(judged(spark, pages, rules), "page_id", "verdict") == [(1, "block"), (2, "allow")]
