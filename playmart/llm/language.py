@@ -25,8 +25,8 @@ UNDETERMINED = "und"
 PENALTY = 20.0
 
 _ORDERS = 4
-# N-grams are hashed into cells. The model, which is broadcast, has at most 2**24 of them: 64 MB.
-_MAX_BITS, _MIN_BITS, _MODEL_BITS = 18, 10, 24
+# The model is broadcast, so it may have no more cells than this: 256 MB.
+_MAX_MODEL_CELLS = 1 << 26
 # Each language is smoothed with this share of the average of all languages.
 _SMOOTHING = 1e-3
 # One word, such as a name or a loanword, can count this much log-likelihood against a language at most.
@@ -90,17 +90,17 @@ class LanguageModel:
         return np.exp(np.maximum((totals - totals.max(axis=0)) / _ORDERS, -_MAX_WORD_EVIDENCE))
 
 
-def fit_languages(docs: DataFrame) -> LanguageModel:
+def fit_languages(docs: DataFrame, cell_bits: int = 18) -> LanguageModel:
     """Count the n-grams of all of ``docs`` (``text``, ``lang``). Each task adds up its own before the shuffle.
 
-    Rows with a null count for nothing, repeated rows count each time, and other columns are ignored. A
-    language without any word is not learned. More than 2**14 languages, which the model can't hold, are refused.
+    Each language's n-grams are hashed into ``2**cell_bits`` cells. By default a model thus holds 256 languages,
+    and more are refused. Rows with a null count for nothing, repeated rows count each time, and other columns are
+    ignored. A language without any word is not learned, and from an empty table none is.
     """
-    rows, most = docs.select("text", "lang").dropna(), 1 << _MODEL_BITS - _MIN_BITS
+    rows, size, most = docs.select("text", "lang").dropna(), 1 << cell_bits, _MAX_MODEL_CELLS >> cell_bits
     names = docs.select("lang").dropna().distinct().orderBy("lang").limit(most + 1).toArrow()["lang"].to_pylist()
     if len(names) > most:
-        raise ValueError(f"a model holds at most {most} languages")
-    size = 1 << min(_MAX_BITS, _MODEL_BITS - (len(names) - 1).bit_length())
+        raise ValueError(f"a model holds at most {most} languages; lower cell_bits for more")
     counted = rows.mapInArrow(partial(_count_ngrams, names, size), "cell long, seen double")
     totals = counted.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
 

@@ -51,3 +51,8 @@ def test_texts_without_letters_are_undetermined_and_unknown_letters_are_not(spar
 def test_what_can_be_said_with_too_little_to_learn_from(spark, rows, expected):
     found = fit_languages(training(spark, rows)).identify(documents(spark, [(1, "same")]))
     assert rows_of(found, "lang_pred", "score") == [expected]
+
+
+def test_more_languages_than_a_model_holds_are_refused(spark):
+    with pytest.raises(ValueError, match="at most 2 languages"):
+        fit_languages(training(spark, [("text", lang) for lang in ALPHABETS]), cell_bits=25)

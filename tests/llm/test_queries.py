@@ -4,6 +4,7 @@ import hashlib
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.llm import queries, queries_sql
 from tests.llm import test_jaccard, test_repeats
@@ -94,3 +95,18 @@ def test_toxicity_is_found_in_held_out_documents(spark, sample, sql):
 def test_languages_are_found_in_held_out_documents(spark, sample, sql):
     accuracy = "select avg((lang_pred = lang)::int) from result join documents using (doc_id) where held_out"
     assert sql(accuracy, queries.document_languages(spark, sample))[0][0] >= 0.98
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column", "changed"),
+    [
+        (queries.toxicity_scores, "labels", "toxic", "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)"),
+        (queries.document_languages, "documents", "lang", "if(crc32(string(doc_id)) % 5 = 0, 'other', lang)"),
+    ],
+    ids=["toxicity", "languages"],
+)
+def test_held_out_answers_have_no_influence(spark, sample, tmp_path, query, table, column, changed):
+    for name in ("documents", "labels"):
+        rows = spark.read.parquet(f"{sample}/{name}.parquet")
+        rows.withColumns({column: F.expr(changed)} if name == table else {}).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows_of(query(spark, tmp_path)) == rows_of(query(spark, sample))
