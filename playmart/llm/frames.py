@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from playmart.scratch import ScratchScope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session with open ``written_steps``: how many there are, and the setting from before the first.
+_open_steps: dict[SparkSession, tuple[int, str]] = {}
+_open_steps_lock = Lock()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` from a folder on any file system that Spark can reach."""
@@ -29,13 +34,20 @@ def written_steps(spark: SparkSession) -> Iterator[ScratchScope]:
 
     The job then needs the disk of its largest step, not of all steps together.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _open_steps_lock:
+        count, before = _open_steps.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        _open_steps[spark] = (count + 1, before)
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         with ScratchScope() as scope:
             yield scope
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        with _open_steps_lock:
+            count, _ = _open_steps.pop(spark)
+            if count > 1:
+                _open_steps[spark] = (count - 1, before)
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
