@@ -1,7 +1,12 @@
 """From raw documents to token ids: drop toxic texts, near duplicates, repeated passages and benchmark leaks.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents``,
-``labels`` and ``benchmark``. All stages but the last return the columns that they were given.
+``labels`` and ``benchmark``. All stages but the last return the columns that they were given, whatever their
+names. Every stage reads whole texts, however long, and gives an empty table for an empty one.
+
+A stage judges the texts as its predecessor left them. So a benchmark item that several documents quote is cut
+from all but the first as a repeated passage, and that one is dropped. The item is gone from the corpus, but what
+stood beside it in the others stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +22,37 @@ from playmart.scratch import ScratchScope, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop all that score as toxic. Without labels, all stay."""
+    """Learn from the labelled documents and drop all that score as toxic. Without labels, all stay.
+
+    A null text scores as an empty one, and repeated rows or rows without an id each by their own text.
+    """
     return fit_toxicity(docs, read_table(spark, sf_dir, "labels")).without_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Blank and null texts, and rows without an id, stay."""
+    """Keep the smallest id of each group of near duplicates.
+
+    Blank and null texts stay, as do rows without an id and every repeated row of a kept id.
+    """
     return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document holds, and recount ``n_chars``. Every row stays; a null text becomes empty."""
+    """Cut out what a document with a smaller id holds, and recount ``n_chars``.
+
+    Every row stays. A null text becomes empty, and rows with one id take nothing from each other.
+    """
     cut = without_repeats(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Empty and null texts, and rows without an id, stay."""
+    """Drop all rows of each id that holds a benchmark item. Empty and null texts, and rows without an id, stay."""
     return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row's token ids, with digests of them and of their decoding. A null text has no tokens."""
+    """Return the token ids of each row, repeated or not, and digests of them and their decoding. A null has none."""
     return token_report(docs)
 
 

@@ -37,5 +37,15 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         assert digests[doc_id] == hashlib.sha256(kept.encode()).hexdigest()
 
 
+def test_an_item_that_several_documents_quote_is_in_no_result_even_from_a_long_text(spark, tmp_path):
+    question, long = prose(503, 20), prose(505, 40_000) + "<{}>"
+    rows = [(1, f"[{question}]"), (2, f"({question}) and more"), (3, long.format(question))]
+    tokens = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, benchmark=[(1, question)]))
+    kept = {2: "() and more", 3: long.format("")}
+    assert rows_of(tokens, "doc_id", "decoded_sha256") == [
+        (doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in kept.items()
+    ]
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path))) == []
