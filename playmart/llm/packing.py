@@ -1,16 +1,16 @@
-"""Shuffle very many tiny records as compressed blocks, since a Spark row would outweigh each of them."""
+"""Group very many tiny records by key. They travel many to a row, since a row would outweigh each of them."""
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from playmart.llm.arrays import Batches, changes, runs
+from playmart.llm.arrays import Batches, changes, offsets_of, runs
 
 Records = Iterator[np.ndarray]
 Producer = Callable[[Batches], Records]
@@ -37,47 +37,30 @@ def joined(parts: list[np.ndarray]) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class PackedShuffle:
-    """Brings the records of one ``dtype`` that have the same unsigned ``key`` into the same partition.
-
-    A task sends blocks to at most about ``fan_out`` partitions, so that blocks stay large. Where there
-    are more partitions, records reach theirs in several hops, each to a narrower range of partitions.
-    """
+class RecordBuckets:
+    """Divides the records of one ``dtype`` by an unsigned ``key`` into ``count`` buckets that each fit in memory."""
 
     dtype: np.dtype
     key: Callable[[np.ndarray], np.ndarray]
-    partitions: int
-    fan_out: int = 4096
+    count: int
 
-    def send(self, rows: DataFrame, produce: Producer) -> DataFrame:
-        """Shuffle the records that ``produce`` makes of each partition of ``rows``."""
-        reach = 1
-        while reach * self.fan_out < self.partitions:
-            reach *= self.fan_out
-        while reach:
-            blocks = rows.mapInArrow(partial(self._pack, produce, reach), "target int, block binary")
-            rows = blocks.repartitionById(self.partitions, "target")
-            produce, reach = self._unpack, reach // self.fan_out
-        return rows
+    def fill(self, rows: DataFrame, produce: Producer, tasks: int) -> DataFrame:
+        """Return the records that ``produce`` makes of ``rows``, so that each bucket's rows follow one another."""
+        packed = rows.mapInArrow(partial(self._pack, produce), "bucket int, records binary")
+        return packed.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
 
-    def receive(self, batches: Batches) -> np.ndarray:
-        """Return all records in one partition of what ``send`` returned."""
-        return joined([np.empty(0, self.dtype), *self._unpack(batches)])
+    def each(self, batches: Batches) -> Records:
+        """Yield the records of one bucket after another, from a partition of what ``fill`` returned."""
+        rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["records"], strict=True))
+        for _, parts in groupby(rows, itemgetter(0)):
+            yield joined([np.frombuffer(records.as_buffer(), self.dtype) for _, records in parts])
 
-    def _pack(self, produce: Producer, reach: int, batches: Batches) -> Batches:
-        compressor = zstandard.ZstdCompressor(level=1)
-        sender = TaskContext.get().partitionId()
+    def _pack(self, produce: Producer, batches: Batches) -> Batches:
         for records in buffered(produce(batches)):
-            groups = (self.key(records) % self.partitions // reach).astype(np.min_scalar_type(self.partitions))
-            order = np.argsort(groups, kind="stable")
-            starts, _ = runs(changes(groups[order]))
-            lowest = groups[order[starts]].astype(np.int32) * reach
-            targets = lowest + sender % np.minimum(reach, self.partitions - lowest)
-            blocks = [compressor.compress(records.take(part).view(np.uint8)) for part in np.split(order, starts[1:])]
-            yield pa.record_batch({"target": targets, "block": blocks})
-
-    def _unpack(self, batches: Batches) -> Records:
-        decompressor = zstandard.ZstdDecompressor()
-        for batch in batches:
-            for block in batch["block"]:
-                yield np.frombuffer(decompressor.decompress(block.as_buffer()), self.dtype)
+            buckets = (self.key(records) % self.count).astype(np.min_scalar_type(self.count))
+            order = np.argsort(buckets, kind="stable")
+            starts, sizes = runs(changes(buckets[order]))
+            offsets = pa.py_buffer((offsets_of(sizes) * self.dtype.itemsize).astype(np.int32))
+            data = pa.py_buffer(records.take(order).view(np.uint8))
+            packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, data])
+            yield pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), "records": packed})

@@ -12,6 +12,7 @@ Anchors only decide where bytes are compared, so a collision of their hashes cos
 group of whole copies, recognized by SHA-256, only the first takes part.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +26,7 @@ from playmart.llm import fragments
 from playmart.llm.arrays import Batches
 from playmart.llm.fragments import ANCHOR, FINDING, UNDECIDED, Fragmenter, document_key
 from playmart.llm.frames import let, shuffle_partitions, written_steps
-from playmart.llm.packing import PackedShuffle, Producer, Records, buffered
+from playmart.llm.packing import Producer, RecordBuckets, Records, buffered
 from playmart.operators.relational import broadcast_if_few, lookup
 from playmart.scratch import materialize
 
@@ -37,8 +38,8 @@ HOT_ANCHOR_COUNT = 10_000
 _SAMPLE_ONE_IN = 16
 _MAX_HOT_ANCHORS = 1_000_000
 
-_SCANNED_BYTES_PER_TASK = 12 << 20
-_COMPARED_BYTES_PER_TASK = 3 << 20
+_SCANNED_BYTES_PER_BUCKET = 12 << 20
+_COMPARED_BYTES_PER_BUCKET = 3 << 20
 
 # UTF-8 in hex digits: continuation bytes at the start, and a first byte with too few of them at the end.
 _HEADLESS_CHARACTER = "^([89AB].)+"
@@ -57,7 +58,7 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, hot_count: int =
     Strings are judged on the input, and never cross documents. A null text is empty. Texts may have any
     length. Rows with the same id remove nothing from each other, nor does a text from itself, and a row
     with a null id neither loses nor causes the loss of anything. The work for an anchor that occurs more
-    than about ``hot_count`` times is spread over all tasks.
+    than about ``hot_count`` times is spread over all tasks. An empty table stays empty.
     """
     if min_length < 8:
         raise ValueError("repeats must be at least 8 bytes long")
@@ -72,7 +73,7 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, hot_count: int =
         copies = materialize(_later_copies(texts, min_length))
         texts = texts.join(broadcast_if_few(copies, copies.count()), ["doc_id", "version"], "left_anti")
         fragmenter = Fragmenter(min_length)
-        search = _Search(fragmenter, _hot_anchors(texts, fragmenter, hot_count))
+        search = _Search(fragmenter, _hot_anchors(texts, fragmenter, hot_count), shuffle_partitions(docs.sparkSession))
         suspects = _with_spans(texts, materialize(search.suspect_spans(texts)), "inner")
         passages = materialize(suspects.select("doc_id", "version", F.inline(let(F.col("text"), _inside_spans))))
         repeated = scope.keep(search.repeated_spans(passages).union(copies))
@@ -140,9 +141,9 @@ def _hot_anchors(texts: DataFrame, fragmenter: Fragmenter, hot_count: int) -> Br
     return texts.sparkSession.sparkContext.broadcast(np.sort(hottest.toArrow()["anchor"].to_numpy().view(np.uint64)))
 
 
-def _tasks_for(texts: DataFrame, bytes_per_task: int) -> int:
+def _buckets_for(texts: DataFrame, bytes_per_bucket: int) -> int:
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    return max(shuffle_partitions(texts.sparkSession), total // bytes_per_task + 1)
+    return max(shuffle_partitions(texts.sparkSession), total // bytes_per_bucket + 1)
 
 
 @dataclass(frozen=True)
@@ -151,32 +152,29 @@ class _Search:
 
     fragmenter: Fragmenter
     hot_anchors: Broadcast
+    tasks: int
 
     def suspect_spans(self, texts: DataFrame) -> DataFrame:
         """Cover every window whose anchor is hot or occurs in another document."""
-        shuffle = PackedShuffle(ANCHOR, _destination, _tasks_for(texts, _SCANNED_BYTES_PER_TASK))
-        # Within a task, 32 bits tell anchors apart well enough, and the zeros above them compress away.
-        unused_bits = max(0, 32 - shuffle.partitions.bit_length())
+        buckets = RecordBuckets(ANCHOR, _destination, _buckets_for(texts, _SCANNED_BYTES_PER_BUCKET))
+        # Within a bucket, 32 bits tell anchors apart well enough, and the zeros above them compress away.
+        unused_bits = max(0, 32 - buckets.count.bit_length())
 
-        def suspects(batches: Batches) -> Records:
-            records = shuffle.receive(batches)
+        def suspects(records: np.ndarray) -> Records:
             yield fragments.findings(records.compress(fragments.shared_anchors(records) | (records["anchor"] == 0)))
 
-        anchors = shuffle.send(texts, partial(self._anchors, unused_bits))
-        return self._spans(anchors, suspects, shuffle.partitions)
+        return self._spans(texts, partial(self._anchors, unused_bits), buckets, suspects)
 
     def repeated_spans(self, passages: DataFrame) -> DataFrame:
         """Cover every window that an earlier document holds."""
-        shuffle = PackedShuffle(self.fragmenter.dtype, _destination, _tasks_for(passages, _COMPARED_BYTES_PER_TASK))
+        buckets = RecordBuckets(self.fragmenter.dtype, _destination, _buckets_for(passages, _COMPARED_BYTES_PER_BUCKET))
 
-        def repeats(batches: Batches) -> Records:
-            records = shuffle.receive(batches)
+        def repeats(records: np.ndarray) -> Records:
             decided = records.compress(records["source"] != UNDECIDED)
             yield fragments.findings(decided, decided["source"])
-            records = records.compress(records["source"] == UNDECIDED)
-            yield from self.fragmenter.compare(records)
+            yield from self.fragmenter.compare(records.compress(records["source"] == UNDECIDED))
 
-        return self._spans(shuffle.send(passages, self._fragments), repeats, shuffle.partitions)
+        return self._spans(passages, self._fragments, buckets, repeats)
 
     def _anchors(self, unused_bits: int, batches: Batches) -> Records:
         for records in self.fragmenter.scan(batches, ANCHOR):
@@ -202,10 +200,20 @@ class _Search:
             return np.zeros(len(anchors), bool)
         return hot.take(np.searchsorted(hot, anchors), mode="clip") == anchors
 
-    def _spans(self, blocks: DataFrame, find: Producer, partitions: int) -> DataFrame:
-        shuffle = PackedShuffle(FINDING, document_key, partitions)
-        found = shuffle.send(blocks, find)
-        return found.mapInArrow(lambda batches: self.fragmenter.spans(shuffle.receive(batches)), _SPANS)
+    def _spans(
+        self, texts: DataFrame, produce: Producer, buckets: RecordBuckets, find: Callable[[np.ndarray], Records]
+    ) -> DataFrame:
+        """Fill ``buckets`` from the texts, ``find`` windows in each, and merge these into spans per text."""
+        by_document = RecordBuckets(FINDING, document_key, buckets.count)
+
+        def findings(batches: Batches) -> Records:
+            return (found for records in buckets.each(batches) for found in find(records))
+
+        def spans(batches: Batches) -> Batches:
+            return (merged for found in by_document.each(batches) for merged in self.fragmenter.spans(found))
+
+        filled = buckets.fill(texts, produce, self.tasks)
+        return by_document.fill(filled, findings, self.tasks).mapInArrow(spans, _SPANS)
 
 
 def _destination(records: np.ndarray) -> np.ndarray:

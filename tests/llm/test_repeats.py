@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playmart.llm.arrays import offsets_of
-from playmart.llm.packing import PackedShuffle
+from playmart.llm.packing import RecordBuckets
 from playmart.llm.repeats import cut_repeats, without_repeats
 from playmart.llm.suffix_array import suffix_arrays
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -98,15 +98,17 @@ def test_an_empty_table_stays_empty(spark):
     assert found(documents(spark, [])) == []
 
 
-def test_records_reach_their_partition_over_several_hops(spark):
-    shuffle = PackedShuffle(np.dtype([("key", "u8")]), lambda records: records["key"], partitions=7, fan_out=2)
+def test_a_task_gets_its_buckets_whole_and_one_at_a_time(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    buckets = RecordBuckets(np.dtype([("key", "u8")]), lambda records: records["key"], count=7)
 
     def produce(batches):
-        return (batch["id"].to_numpy().view(shuffle.dtype) for batch in batches)
+        return (batch["id"].to_numpy().view(buckets.dtype) for batch in batches)
 
     def report(batches):
-        yield pa.record_batch({"keys": [np.sort(shuffle.receive(batches)["key"]).astype(np.int64)]})
+        for records in buckets.each(batches):
+            yield pa.record_batch({"keys": [np.sort(records["key"]).astype(np.int64)]})
 
-    partitions = rows_of(shuffle.send(spark.range(100), produce).mapInArrow(report, "keys array<long>"))
+    received = rows_of(buckets.fill(spark.range(100), produce, tasks=2).mapInArrow(report, "keys array<long>"))
     in_order = sorted(range(100), key=lambda key: key % 7)
-    assert partitions == [(list(keys),) for _, keys in groupby(in_order, lambda key: key % 7)]
+    assert received == [(list(keys),) for _, keys in groupby(in_order, lambda key: key % 7)]
