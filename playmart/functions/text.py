@@ -32,6 +32,11 @@ def plain_words(text: Column | str) -> Column:
     return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
 
 
+def sorted_words(text: Column | str) -> Column:
+    """Return the parts of a text between its spaces in code point order."""
+    return F.array_join(F.sort_array(F.split(text, " ")), " ")
+
+
 def typo_variants(text: str) -> Column:
     """Return the column ``text`` and each way to drop one character. Texts one typo apart share a variant."""
     return F.expr(f"transform(sequence(0, length({text})), i -> concat(left({text}, i), substring({text}, i + 2)))")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.functions.text import normal_email, plain_words, typo_variants
+from playmart.functions.text import normal_email, plain_words, sorted_words, typo_variants
 from playmart.operators.graph import connected_components
 from playmart.operators.relational import flag_matches, lookup, spread, union_all
 from playmart.operators.salting import every_salt, one_salt
@@ -21,14 +21,12 @@ from playmart.warehouse.schema import UNKNOWN
 DOUBT = 0.05
 """Evidence counts if fewer than this many strangers in the whole table are expected to show it by chance."""
 
-# In a shorter text, one other letter makes another name.
-_MIN_LENGTH_FOR_TYPOS = 6
-# A person may use one address under a few unrelated names. From this many on, it may be a filler.
-_UNRELATED_NAMES_OF_A_FILLER = 5
 # The chance that a namesake makes the same mailbox out of the name.
 _SAME_SPELLING = 0.02
 # How much of the smaller account's listening, weighted by rarity, two accounts of one person share.
 _SHARED_LISTENING = 0.3
+# An account's most popular songs find it no partners, as long as they weigh less than this share of what a match needs.
+_UNPROBED = 0.5
 # More than rounding can change a song's weight.
 _ROUNDING = 1e-6
 _LOOKALIKES_PER_SALT = 256
@@ -46,13 +44,20 @@ def linked_accounts(listener: DataFrame, listener_edits: DataFrame) -> DataFrame
 
 
 def duplicate_accounts(
-    listener: DataFrame, listener_edits: DataFrame, play_history: DataFrame, doubt: float = DOUBT
+    listener: DataFrame,
+    listener_edits: DataFrame,
+    play_history: DataFrame,
+    doubt: float = DOUBT,
+    typo_length: int = 6,
+    filler_names: int = 5,
 ) -> DataFrame:
     """Return the accounts that probably belong to one person with others, by any profile they ever had.
 
     Names are compared without case, accents and word order. A mailbox is the part of an email before
-    the @, without punctuation and +tags. *Similar* allows one typo. An address whose holders mostly have
-    unrelated names is a filler, and counts as none. ``matched_by`` lists the rules that an account met:
+    the @, without punctuation and +tags. *Similar* allows one typo in a text of ``typo_length`` or more
+    characters; in a shorter one, another letter makes another name. An address is a filler, and counts as none,
+    if at least ``filler_names`` of its holders have unrelated names and outnumber those of any one name.
+    ``matched_by`` lists the rules that an account met:
 
     * ``same_email``: the same mailbox at the same domain.
     * ``similar_name``: the same mailbox and a similar name.
@@ -66,11 +71,11 @@ def duplicate_accounts(
     with ScratchScope() as scope:
         profiles, heard = run_together(
             listener.sparkSession,
-            lambda: _comparable_profiles(listener, listener_edits),
+            lambda: _comparable_profiles(_all_profiles(listener, listener_edits), typo_length, filler_names),
             lambda: materialize(play_history.select("listener_id", "song_id").distinct()),
         )
         population = max(1, profiles.select("listener_id").distinct().count())
-        names, mailboxes = _with_typos(profiles, "name"), _with_typos(profiles, "mailbox")
+        names, mailboxes = (_with_typos(profiles, value, typo_length) for value in ("name", "mailbox"))
         rules = {
             "same_email": lambda: _shared(profiles.selectExpr("listener_id", "address AS key")),
             "similar_name": lambda: _rare_profiles(names, population, doubt),
@@ -117,28 +122,29 @@ def _holders(rows: DataFrame, name: str, *key: str) -> DataFrame:
     return rows.dropna(subset=list(key)).groupBy(*key).agg(F.count_distinct("listener_id").alias(name))
 
 
-def _comparable_profiles(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
+def _comparable_profiles(typed: DataFrame, typo_length: int, filler_names: int) -> DataFrame:
     """Reduce profiles to ``name``, ``mailbox`` and ``address``, the last two null for a filler."""
     email = normal_email("email")
     mailbox = F.nullif(F.regexp_replace(email, r"[+@].*|[\s._-]", ""), F.lit(""))
-    profiles = _all_profiles(listener, listener_edits).select(
+    profiles = typed.select(
         "listener_id",
         F.nullif(plain_words("listener_name"), F.lit(UNKNOWN.lower())).alias("name"),
         F.when(email.contains("@"), F.concat(mailbox, F.lit("@"), F.substring_index(email, "@", -1))).alias("address"),
     )
     profiles = materialize(spread(profiles, *profiles.columns).distinct())
-    spellings = _with_typos(profiles.dropna(subset="address"), "name")
+    spellings = _with_typos(profiles.dropna(subset="address"), "name", typo_length)
     kin = lookup(spellings, _holders(spellings, "kin", "address", "name"), ["address", "name"], "left")
     holders = kin.groupBy("address", "listener_id").agg(F.expr("coalesce(max(kin), 1) AS kin"))
-    is_filler = F.expr(f"count_if(kin = 1) >= greatest({_UNRELATED_NAMES_OF_A_FILLER}, max(kin) + 1) AS is_filler")
+    is_filler = F.expr(f"count_if(kin = 1) >= greatest({filler_names}, max(kin) + 1) AS is_filler")
     judged = lookup(profiles, holders.groupBy("address").agg(is_filler), "address", "left")
     personal = judged.selectExpr("listener_id", "name", "if(is_filler, NULL, address) AS address")
     return materialize(spread(personal, *personal.columns).withColumn("mailbox", F.substring_index("address", "@", 1)))
 
 
-def _with_typos(profiles: DataFrame, value: str) -> DataFrame:
-    variants = F.when(F.length(value) >= _MIN_LENGTH_FOR_TYPOS, typo_variants(value)).otherwise(F.array(value))
-    return profiles.withColumn(value, F.explode(variants))
+def _with_typos(profiles: DataFrame, value: str, typo_length: int) -> DataFrame:
+    variants = F.when(F.length(value) >= typo_length, typo_variants(value)).otherwise(F.array(value))
+    # A typo in a word's first letters can change the order of the words, so each variant is sorted anew.
+    return profiles.withColumn(value, F.explode(variants)).withColumn(value, sorted_words(value))
 
 
 def _rare_profiles(profiles: DataFrame, population: int, doubt: float) -> DataFrame:
@@ -177,7 +183,8 @@ def _same_habits(circles: DataFrame, heard: DataFrame, population: int, doubt: f
     chance = f"least(1, greatest(audience - 1, 1) / {population} * greatest(1, songs / {mean_size}))"
     surprise, needed = f"-ln({chance})", f"ln(lookalikes - 1) - {math.log(doubt)}"
 
-    pairs = _candidate_pairs(_with_prefix(circles, played, surprise, needed), played)
+    prefixes = materialize(_with_prefix(circles, played, surprise, needed))
+    pairs = _within_reach(_candidate_pairs(prefixes, played, surprise), prefixes, mean_size, needed)
     songs = lookup(pairs, played.selectExpr("listener_id AS smaller", "song_id", "audience"), "smaller")
     theirs = played.selectExpr("listener_id AS larger", "song_id")
     songs = flag_matches(songs, theirs, ["larger", "song_id"], "is_shared")
@@ -190,36 +197,60 @@ def _same_habits(circles: DataFrame, heard: DataFrame, population: int, doubt: f
 
 
 def _with_prefix(circles: DataFrame, played: DataFrame, surprise: str, needed: str) -> DataFrame:
-    """Add ``max_audience``: a larger lookalike can match the account only by sharing a song at least that rare.
+    """Add ``max_audience``: a larger lookalike can match the account only by sharing songs at least that rare.
 
-    The account's more popular songs together fall short of ``_SHARED_LISTENING`` or of the ``needed`` weight.
-    They are weighed as for a partner of its own size. A larger partner takes the same amount off every weight,
-    down to zero, which lowers both their sum and their share. It is null if all its songs would not be enough.
+    These are its *prefix*: so many ``probes``, of the weight ``probed``. Its other songs, of the weight ``unprobed``,
+    fall well short of ``_SHARED_LISTENING`` or of the ``needed`` weight. All are weighed as for a partner of its own
+    size. A larger partner takes the same amount off every weight, down to zero, which lowers both the other songs'
+    sum and their share. There is no prefix if all the account's songs would not be enough.
     """
-    levels = played.groupBy("listener_id", "songs", "audience").agg(F.expr(f"sum({surprise}) AS weight"))
-    levels = levels.selectExpr(
+    levels = played.groupBy("listener_id", "songs", "audience")
+    levels = levels.agg(F.expr(f"sum({surprise}) AS weight"), F.expr("count(*) AS probes")).selectExpr(
         "*",
         "sum(weight) OVER (PARTITION BY listener_id ORDER BY audience DESC) AS remaining",
         "sum(weight) OVER (PARTITION BY listener_id) AS total",
-    ).where(f"remaining >= ({_SHARED_LISTENING} - songs * {_ROUNDING}) * total")
-    enough = lookup(circles, levels, "listener_id").where(f"remaining + songs * {_ROUNDING} > {needed}")
-    prefixes = enough.groupBy("listener_id", "circle").agg(F.expr("max(audience) AS max_audience"))
+    )
+    levels = levels.where(f"remaining >= {_UNPROBED * _SHARED_LISTENING} * total")
+    enough = lookup(circles, levels, "listener_id").where(f"remaining > {_UNPROBED} * ({needed})")
+    prefixes = (
+        enough.where(f"total + songs * {_ROUNDING} > {needed}")
+        .groupBy("listener_id", "circle")
+        .agg(
+            F.expr("max(audience) AS max_audience"),
+            F.expr("sum(probes) AS probes"),
+            F.expr("sum(weight) AS probed"),
+            F.expr("min(remaining - weight) AS unprobed"),
+        )
+    )
     return circles.join(prefixes, ["listener_id", "circle"], "left")
 
 
-def _candidate_pairs(circles: DataFrame, played: DataFrame) -> DataFrame:
-    """Pair each ``smaller`` account with every ``larger`` lookalike that played a song of its prefix.
+def _candidate_pairs(prefixes: DataFrame, played: DataFrame, surprise: str) -> DataFrame:
+    """Pair each ``smaller`` account with every ``larger`` one of a circle that played songs of its prefix.
 
-    ``songs`` counts the larger one's songs, and ``lookalikes`` the accounts of the smallest circle that they share.
+    ``found`` is the weight of these. ``own_songs`` and ``songs`` count all songs of the two.
     """
     key = ["circle", "song_id"]
-    songs = lookup(played, materialize(circles), "listener_id")
+    songs = lookup(played, prefixes.select("listener_id", "circle", "max_audience"), "listener_id")
     crowds = songs.groupBy(*key).agg(F.expr("count(*) AS crowd"), F.expr("any(audience <= max_audience) AS is_probed"))
     songs = materialize(lookup(songs, crowds.where("crowd > 1 AND is_probed").drop("is_probed"), key))
     account = F.struct("songs", "listener_id")
     probes = songs.where("audience <= max_audience")
-    probes = probes.select(*key, "lookalikes", account.alias("own"), every_salt("crowd", _LOOKALIKES_PER_SALT))
+    probes = probes.select(*key, "audience", account.alias("own"), every_salt("crowd", _LOOKALIKES_PER_SALT))
     partners = songs.select(*key, account.alias("other"), one_salt("crowd", "listener_id", _LOOKALIKES_PER_SALT))
     met = spread(probes, *key, "salt").join(spread(partners, *key, "salt"), [*key, "salt"]).where("own < other")
-    pairs = met.selectExpr("own.listener_id AS smaller", "other.listener_id AS larger", "other.songs", "lookalikes")
-    return pairs.groupBy("smaller", "larger", "songs").agg(F.expr("min(lookalikes) AS lookalikes"))
+    sides = ("own.listener_id AS smaller", "own.songs AS own_songs", "other.listener_id AS larger", "other.songs")
+    pairs = met.selectExpr("circle", "audience", *sides).groupBy("circle", "smaller", "own_songs", "larger", "songs")
+    return pairs.agg(F.expr(f"sum({surprise}) AS found"))
+
+
+def _within_reach(pairs: DataFrame, prefixes: DataFrame, mean_size: float, needed: str) -> DataFrame:
+    """Keep the pairs that would match if they also shared all songs beyond the prefix.
+
+    ``lookalikes`` counts the accounts of the smallest circle in which they would.
+    """
+    bounded = lookup(pairs, prefixes.withColumnRenamed("listener_id", "smaller"), ["smaller", "circle"])
+    discount = f"ln(greatest(songs, {mean_size}) / greatest(own_songs, {mean_size}))"
+    most, possible = f"found + unprobed + own_songs * {_ROUNDING}", f"probed - probes * {discount} + unprobed"
+    reaching = bounded.where(f"{most} > {needed} AND {most} >= {_SHARED_LISTENING} * ({possible})")
+    return reaching.groupBy("smaller", "larger", "songs").agg(F.expr("min(lookalikes) AS lookalikes"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.models import accounts
 from playmart.models.accounts import DOUBT, _same_habits, duplicate_accounts
 from playmart.models.genre import predict_genres
 from playmart.models.lapse import predict_lapse
@@ -229,10 +230,10 @@ def test_people_are_found_whatever_the_number_of_their_accounts_and_of_strangers
         80: [("Oskar Lindqvist", "first@x.example"), ("Oskar Lindkvist", "second@y.example")],
         90: [("Ann Common", f"pocketful@host{n}.example") for n in range(6)],
     }
-    accounts = {first + n: (first, *profile) for first, own in people.items() for n, profile in enumerate(own)}
+    planted = {first + n: (first, *profile) for first, own in people.items() for n, profile in enumerate(own)}
     emails = ["none@x.example", "john@{}.example", *["{}@x.example"] * 8]
     crowd = [(f"{word()} {word()}" if n % 7 else "Ann Common", emails[n % 10]) for n in range(strangers)]
-    listeners = [(listener, name, email, AS_OF) for listener, (_, name, email) in accounts.items()]
+    listeners = [(listener, name, email, AS_OF) for listener, (_, name, email) in planted.items()]
     listeners += [(1000 + n, name, email.format(word()), AS_OF) for n, (name, email) in enumerate(crowd)]
     # This pair's favourites differ. Only the songs that each played once are the same.
     plays = [(listener, song, AS_OF) for listener in (80, 81) for song in range(500, 510)]
@@ -241,7 +242,7 @@ def test_people_are_found_whatever_the_number_of_their_accounts_and_of_strangers
 
     tables = inputs(spark, listener=listeners, play_history=plays)
     found = duplicate_accounts(tables["listener"], tables["listener_edits"], tables["play_history"])
-    assert dict(rows_of(found, "listener_id", "person_id")) == {listener: row[0] for listener, row in accounts.items()}
+    assert dict(rows_of(found, "listener_id", "person_id")) == {listener: row[0] for listener, row in planted.items()}
 
 
 def test_same_habits_are_found_behind_thousands_of_earlier_namesakes(spark):
@@ -277,6 +278,81 @@ def test_habits_link_the_same_pairs_as_scoring_all_lookalikes(spark, monkeypatch
     assert len(expected) > 20 and rows_of(links, "first_id", "listener_id") == sorted(expected)
 
 
+def test_among_thousands_of_namesakes_hardly_any_pair_that_shares_a_song_is_scored(spark, monkeypatch):
+    def counted(pairs, *bounds, within_reach=accounts._within_reach):
+        scored = within_reach(pairs, *bounds)
+        counts.extend([pairs.count(), scored.count()])
+        return scored
+
+    monkeypatch.setattr(accounts, "_within_reach", counted)
+    chance, counts = random.Random(7), []
+    heard = {n: chance.sample(range(4000), 30) for n in range(3000)}
+    heard[1][:15] = heard[0][:15]
+    circle = frame(spark, "listener_id bigint, circle bigint, lookalikes int", [(n, 1, len(heard)) for n in heard])
+    plays = frame(spark, "listener_id bigint, song_id bigint", {(n, song) for n in heard for song in heard[n]})
+    assert rows_of(_same_habits(circle, plays, len(heard), DOUBT)) == [(1, 0)]
+    assert counts[0] > 500_000 and counts[1] < 300
+
+
+def test_planted_trials_are_traced_to_their_people_and_few_strangers_are(spark, tmp_path):
+    chance, members, trials, plays, person_of = random.Random(11), [], [], {}, {}
+
+    def word():
+        return "".join(chance.choices("abcdefghiklmnoprstuv", k=7))
+
+    def typo(text):
+        place = chance.randrange(6)
+        return f"{text[:place]}{chance.choice('qwxyz')}{text[place + 1 :]}"
+
+    def taste():
+        return [*range(5), *chance.sample(range(5, 5000), 35)]
+
+    def open_account(table, name, email, songs, person=None):
+        table.append((listener := len(person_of) + 1, name, email, AS_OF))
+        plays[listener], person_of[listener] = songs, person or listener
+        return listener
+
+    for _ in range(600):
+        open_account(members, f"{word()} {word()}", f"{word()}@x.example", taste())
+    disguises = [
+        lambda name, email: (name, email),
+        lambda name, email: (typo(name), email),
+        lambda name, email: (name, typo(email)),
+        lambda name, email: (typo(name), typo(email)),
+        lambda name, email: (name, email.replace("@x", "@y")),
+        lambda name, email: (name, f"{word()}@y.example"),
+        lambda name, email: (f"{word()} {word()}", email),
+        lambda name, email: (", ".join(reversed(name.upper().split())), None),
+    ]
+    for (person, *profile, _), disguise in zip(members[:160], disguises * 20, strict=True):
+        songs = chance.sample(plays[person], 12) + taste()[-8:] if person % 25 else []
+        open_account(trials, *disguise(*profile), songs, person)
+    # Strangers who share only a name, the songs, the filler email or, as in a household, a real one.
+    for person, name, email, _ in members[200:260]:
+        open_account(trials, name, f"{word()}@x.example", taste())
+        open_account(trials, f"{word()} {word()}", "none@x.example" if person % 6 else email, plays[person])
+    # Each trial of the chain has a typo more than the one before, and swaps a quarter of its songs.
+    name, songs, chain = f"{word()} {word()}", taste(), []
+    for _ in range(30):
+        name, songs = " ".join(reversed(typo(name).split())), songs[10:] + taste()[-10:]
+        chain.append(open_account(trials, name, f"{word()}@y.example", songs, min(chain, default=None)))
+
+    def heard_by(table):
+        return {(listener, song, AS_OF) for listener, *_ in table for song in plays[listener]}
+
+    def pairs(people):
+        return {(one, other) for one, other in combinations(sorted(people), 2) if people[one] == people[other]}
+
+    tables = {"listener": members, "play_history": heard_by(members)}
+    folder = write_inputs(tmp_path, **tables, trial_listener=trials, trial_plays=heard_by(trials))
+    matched = insights.match_trial_accounts(spark, folder)
+    in_chain = matched.where(F.col("listener_id").isin(chain))
+    assert rows_of(in_chain, "person_id", "trial_count", "is_trial") == [(chain[0], 30, True)] * 30
+    found = pairs(dict(rows_of(matched, "listener_id", "person_id"))) - set(combinations(chain, 2))
+    true = pairs(person_of) - set(combinations(chain, 2))
+    assert len(found & true) >= 0.95 * len(true) and len(found & true) >= 0.9 * len(found)
+
+
 def test_there_may_be_thousands_of_genres(spark):
     songs = [(song, None, song // 3, 2**40 + song // 3) for song in range(15_000)]
     plays = [(listener, listener % 8 * 3 + n, AS_OF) for listener in range(400) for n in range(3)]
