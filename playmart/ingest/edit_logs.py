@@ -14,7 +14,7 @@ from playmart.sources import model
 from playmart.sources.extracts import open_tables
 from playmart.sources.mixed import rows_for
 from playmart.sources.model import ARTIST, CATALOG_EDITS, EDIT_ORDER, GENRE, LISTENER, PLAYLIST, PLAYLIST_SONG, SONG
-from playmart.sources.rewrite import upsert
+from playmart.sources.rewrite import rewrite_buckets
 from playmart.sources.store import Change, Snapshot, TableStore
 from playmart.sources.table import Table, Tables
 from playmart.sources.views import Views
@@ -68,14 +68,16 @@ def still_deciding(source: Tables, table: Table, edits: DataFrame) -> DataFrame:
 
 
 def write_edits(source: Change, table: Table, deciding: DataFrame) -> None:
-    """Store a table as its ``deciding`` edits leave it, and note that they were applied."""
+    """Rewrite a table's buckets that have ``deciding`` edits, at most one per key, and note that these were applied."""
     notes = model.applied_edits(table)
     source.ensure(notes)
-    rows = apply_change_log(source[table.name], deciding, table.key, EDIT_ORDER)
+
+    def write(name: str, rows: DataFrame) -> None:
+        if touched := source.partitions_of(name, deciding):
+            rewrite_buckets(source, name, touched, deciding, rows)
+
     run_together(
-        source.spark,
-        lambda: source.replace(table.name, rows),
-        lambda: upsert(source, notes.name, deciding.select(*table.key), deciding),
+        source.spark, lambda: write(table.name, deciding.where("NOT is_delete")), lambda: write(notes.name, deciding)
     )
 
 

@@ -10,6 +10,8 @@ GENRE = Table(
     key=("genre_id",),
     required=("genre_name",),
     unique=("genre_name",),
+    bucketed_by=("genre_id",),
+    buckets=1,
 )
 ARTIST = Table(
     "artist",
@@ -17,6 +19,7 @@ ARTIST = Table(
     key=("artist_id",),
     required=("artist_name",),
     unique=("artist_name",),
+    bucketed_by=("artist_id",),
 )
 SONG = Table(
     "song",
@@ -24,6 +27,7 @@ SONG = Table(
     key=("song_id",),
     unique=("song_name", "artist_id"),
     parents={"artist_id": "artist", "genre_id": "genre"},
+    bucketed_by=("song_id",),
 )
 LISTENER = Table(
     "listener",
@@ -31,6 +35,7 @@ LISTENER = Table(
     key=("listener_id",),
     required=("created_date",),
     unique=("listener_name", "email"),
+    bucketed_by=("listener_id",),
 )
 PLAYLIST = Table(
     "playlist",
@@ -38,12 +43,14 @@ PLAYLIST = Table(
     key=("playlist_id",),
     unique=("playlist_name", "listener_id"),
     parents={"listener_id": "listener"},
+    bucketed_by=("playlist_id",),
 )
 PLAYLIST_SONG = Table(
     "playlist_song",
     {"playlist_id": "bigint", "song_id": "bigint"},
     key=("playlist_id", "song_id"),
     parents={"playlist_id": "playlist", "song_id": "song"},
+    bucketed_by=("playlist_id", "song_id"),
 )
 PLAY_HISTORY = Table(
     "play_history",
@@ -104,4 +111,5 @@ INPUT_TABLES = {table.name: table for table in (*SOURCE_TABLES, *EDIT_LOGS, PLAY
 def applied_edits(table: Table) -> Table:
     """Declare the table in which a source store notes the edit that decided each key of ``table``."""
     kinds = {**table.columns, **_EDIT}
-    return Table(f"{table.name}_applied_edits", {name: kinds[name] for name in table.key + EDIT_ORDER})
+    columns = {name: kinds[name] for name in table.key + EDIT_ORDER}
+    return Table(f"{table.name}_applied_edits", columns, bucketed_by=table.key, buckets=table.buckets)

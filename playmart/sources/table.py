@@ -72,7 +72,9 @@ class Table:
         if self.dated_by or MONTH_KEY in self.columns:
             values[MONTH_KEY] = month_key(self.dated_by) if self.dated_by else F.col(MONTH_KEY)
         if self.bucketed_by:
-            values[BUCKET] = F.expr(f"pmod(hash({', '.join(self.bucketed_by)}), {self.buckets})")
+            # The hash depends on the type, so it is taken of the values as they are stored.
+            stored = ", ".join(f"CAST({name} AS {self.columns[name]})" for name in self.bucketed_by)
+            values[BUCKET] = F.expr(f"pmod(hash({stored}), {self.buckets})")
         return values
 
     @property

@@ -2,6 +2,8 @@
 
 import pytest
 
+from playmart.ingest.build import build_source
+from playmart.ingest.edit_logs import apply_edit_logs
 from playmart.operators.scd import HISTORY_END
 from playmart.sources.store import BUCKETS_SETTING, Change
 from playmart.warehouse import dimensions, facts
@@ -107,3 +109,18 @@ def test_a_table_keeps_its_buckets_and_few_files_when_the_setting_changes(load,
         ("Take 2", 4),
         ("Take 3", 1),
     ]
+
+
+def test_ids_of_a_narrower_type_find_their_bucket(spark, load):
+    root = load(0, "dim_artist").root
+    artist = spark.range(1, 2).selectExpr("int(id) AS artist_id", "'New' AS artist_name")
+    for step in (artist, artist.selectExpr("artist_id + 1 AS artist_id", "artist_name")):
+        star = load_warehouse(spark, {"artist": step}, root, tables=["dim_artist"]).loaded()
+    assert star["dim_artist"].count() == len(IDS) + 1
+
+
+def test_one_edit_rewrites_one_bucket_of_the_source(spark, tmp_path):
+    before = build_source(spark, inputs(spark, **SOURCE), tmp_path)
+    after = apply_edit_logs(spark, inputs(spark, entry_edits=[(1, RUNS[0], True, 1, 1)]), tmp_path)
+    assert [name for name in before for _ in retired(before, after, name)] == ["playlist_song"]
+    assert rows_of(after["playlist_song"]) == SOURCE["playlist_song"][1:] and len(after.folders("playlist_song")) == 4

@@ -99,7 +99,7 @@ def test_a_table_can_be_divided_into_more_buckets(spark, store):
     store.compact(buckets=5)
     stored = store.snapshot()
     assert sorted(stored.partitions("t").elements()) == [f"bucket={number}" for number in range(5)]
-    assert store.retired_folders() == change.folders("t")
+    assert store.retired_folders() == change.folders("genre") + change.folders("t")
     with stored.read_bucketed("t") as rows:
         assert rows.join(spark.range(200).hint("merge"), "id").count() == 200
     assert not spark.catalog.listTables(pattern="playmart_*")
