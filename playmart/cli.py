@@ -114,10 +114,10 @@ def _parser() -> ArgumentParser:
         arguments.add_argument("--as-of", type=date.fromisoformat, help="the day to count back from (default: today)")
     add(_erase_listeners, "path", "source", "warehouse")
     add(_reset, "source", "warehouse")
-    add(_refresh_dashboard, "warehouse", "output")
+    dashboard = add(_refresh_dashboard, "warehouse", "output")
     publish = add(_publish, "source", "warehouse")
     publish.add_argument("--names", nargs=2, default=("source", "warehouse"), help="the two databases' names")
-    for arguments in (importer, load, *reports, add(_check, "source", "warehouse")):
+    for arguments in (importer, load, *reports, dashboard, add(_check, "source", "warehouse")):
         arguments.add_argument("--collation", default=EXACT, help="how texts compare, such as UNICODE_CI_AI")
         ignoring = {"dest": "collation", "action": "store_const", "const": IGNORE_CASE}
         arguments.add_argument("--ignore-case", **ignoring, help="ignore case and trailing spaces")
@@ -133,7 +133,8 @@ def _parser() -> ArgumentParser:
     show.add_argument("table")
     sql = add(_sql)
     sql.add_argument("query")
-    sql.add_argument("stores", nargs="+", help="stores or folders of extracts whose tables the query may use")
+    sql.add_argument("stores", nargs="*", help="stores or folders of extracts whose tables the query may use")
+    sql.add_argument("--database", nargs=2, action="append", metavar=("NAME", "STORE"), help="publish a store first")
     for arguments in (run, show, sql):
         arguments.add_argument("--output", help="write all rows to this new folder instead of printing some")
         arguments.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
@@ -205,7 +206,7 @@ def _warehouse_report(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Bring the monthly play counts and the timelines up to date with the warehouse."""
-    log.info("months counted: %s", sorted(refresh_dashboard(spark, args.warehouse, args.output).months))
+    log.info("months counted: %s", sorted(refresh_dashboard(spark, args.warehouse, args.output, args.collation).months))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -260,7 +261,9 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Answer a Spark SQL query over the tables of one or more stores."""
+    """Answer a Spark SQL query over the tables of stores and of published databases."""
+    for name, root in args.database or ():
+        Database(name, root).publish(spark)
     register_views(spark, *args.stores)
     _deliver(spark.sql(args.query), args)
 

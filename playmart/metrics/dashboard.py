@@ -18,6 +18,7 @@ from playmart.errors import InputRefused
 from playmart.functions.dates import month_label
 from playmart.metrics.base import sum_plays
 from playmart.metrics.warehouse import WarehouseMetrics
+from playmart.operators.collation import EXACT
 from playmart.scratch import ScratchScope
 from playmart.sources.store import Change, Snapshot, TableStore, month_of, month_partitions
 from playmart.sources.table import MONTH_KEY, Table
@@ -39,18 +40,19 @@ class Refresh:
     months: set[int]
 
 
-def refresh_dashboard(spark: SparkSession, warehouse: str, output: str) -> Refresh:
+def refresh_dashboard(spark: SparkSession, warehouse: str, output: str, collation: str = EXACT) -> Refresh:
     """Bring the counts at ``output`` up to date with the warehouse, and write the timelines from them.
 
     The tables are ``monthly_song_plays``, ``monthly_genre_plays``, and the metrics ``monthly_plays``,
-    ``top_song_timeline`` and ``top_genre_timeline``. All are published together.
+    ``top_song_timeline`` and ``top_genre_timeline``. All are published together. Names compare under ``collation``.
     """
     star, store = TableStore(spark, warehouse).snapshot(), TableStore(spark, output)
     if FACT_PLAY_HISTORY.name not in star:
         raise InputRefused(f"{warehouse} holds no loaded plays")
     with ScratchScope(), store.change() as dashboard:
         months = _update_counts(dashboard, star)
-        timelines = _Timelines({"dim_song": star["dim_song"], SONG_MONTHS.name: dashboard[SONG_MONTHS.name]})
+        tables = {"dim_song": star["dim_song"], SONG_MONTHS.name: dashboard[SONG_MONTHS.name]}
+        timelines = _Timelines(tables, collation=collation)
         for_each(spark, lambda name: dashboard.save(name, timelines.compute(name)), timelines.NAMES)
     return Refresh(store.snapshot(), months)
 

@@ -35,7 +35,7 @@ def test_a_nights_commands_leave_both_models_with_the_same_plays(spark, tmp_path
         listener_edits=[(1, now, False, 7, "Newcomer", None, joined)],
         play_feed=[(1, 7, 1, now, now)],
     )
-    source, warehouse = tmp_path / "source", tmp_path / "warehouse"
+    source, warehouse, dashboard = tmp_path / "source", tmp_path / "warehouse", tmp_path / "dashboard"
     both = """SELECT concat(listener_id, ' on ', full_date) FROM play_history
         JOIN dim_date ON full_date = play_date JOIN fact_play_history ON play_date_key = date_key"""
     for command in (
@@ -46,15 +46,16 @@ def test_a_nights_commands_leave_both_models_with_the_same_plays(spark, tmp_path
         ("load", source, warehouse, "--ignore-case"),
         ("compact", source),
         ("compact", warehouse, "--buckets", 2),
-        ("refresh-dashboard", warehouse, tmp_path / "dashboard"),
-        ("show", tmp_path / "dashboard", "top_song_timeline"),
+        ("refresh-dashboard", warehouse, dashboard),
+        ("show", dashboard, "top_song_timeline"),
         ("publish", source, warehouse, "--names", "nightly_source", "nightly_star"),
         ("check", source, warehouse, "--collation", "UNICODE_CI_AI"),
         ("sql", both, source, warehouse),
+        ("sql", "SELECT concat('in ', month) FROM nightly.monthly_plays", "--database", "nightly", dashboard),
     ):
         assert run(*command) == 0
     printed = capsys.readouterr().out
-    assert "7 on 2025-06-16" in printed and "|Intro" in printed
+    assert "7 on 2025-06-16" in printed and "|Intro" in printed and "in 2025-06" in printed
     assert spark.table("nightly_star.fact_play_history").count() == 1
 
 
