@@ -21,7 +21,6 @@ from playmart.operators.collation import EXACT, IGNORE_CASE
 from playmart.plans.catalog import all_plans
 from playmart.quality import audit, rules
 from playmart.session import build_session
-from playmart.sources.databases import Database
 from playmart.sources.extracts import open_tables, read_extract, register_views
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import IMPORT_ROWS, PLAY_FEED
@@ -33,7 +32,7 @@ from playmart.streaming.plays import DailyGenrePlaysStream, FactPlaysStream, Top
 from playmart.warehouse import maintenance
 from playmart.warehouse.feed import retry_fact_quarantine
 from playmart.warehouse.load import load_warehouse
-from playmart.warehouse.publishing import publish_models
+from playmart.warehouse.publishing import Database, publish_models
 
 log = logging.getLogger("playmart")
 
@@ -210,7 +209,7 @@ def _refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Enter the latest state of both models in Spark's catalog, as two databases."""
+    """Enter both models in Spark's catalog as two databases, which later jobs keep current."""
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("this session has no metastore, so the names last only as long as it does")
     log.info("tables published: %s", publish_models(spark, *map(Database, args.names, (args.source, args.warehouse))))
@@ -263,7 +262,7 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a Spark SQL query over the tables of stores and of published databases."""
     for name, root in args.database or ():
-        Database(name, root).publish(spark)
+        TableStore(spark, root).publish_as(name)
     register_views(spark, *args.stores)
     _deliver(spark.sql(args.query), args)
 

@@ -26,7 +26,11 @@ class Folder:
 
     def absolute_path(self) -> str:
         """Return the folder's path, a relative one resolved against the working directory."""
-        return (self._path if self._path.isAbsolute() else self._files.makeQualified(self._path)).toString()
+        return self._path.toString() if self._path.isAbsolute() else self.uri()
+
+    def uri(self) -> str:
+        """Return the folder's full path with its file system, the same however it was spelled."""
+        return self._files.makeQualified(self._path).toString()
 
     def read_text(self, name: str) -> str:
         """Return the contents of a small file."""

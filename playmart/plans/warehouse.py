@@ -27,7 +27,7 @@ from playmart.plans.dates import AS_OF, EVERY_EIGHTH_DAY, FIRST_RUN, HALF_YEARLY
 from playmart.plans.source import copy_source
 from playmart.quality import audit, rules
 from playmart.scratch import in_own_scope, materialize, new_location
-from playmart.sources.databases import Database, open_database
+from playmart.sources.databases import open_database
 from playmart.sources.extracts import Extracts
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import GENRE, INPUT_TABLES, LISTENER, PLAY_HISTORY, SONG, SOURCE_TABLES
@@ -39,7 +39,7 @@ from playmart.warehouse.calendar import calendar_of_plays
 from playmart.warehouse.catch_up import catch_up
 from playmart.warehouse.load import load_warehouse
 from playmart.warehouse.play_keys import assign_play_keys
-from playmart.warehouse.publishing import publish_models
+from playmart.warehouse.publishing import Database, publish_models
 from playmart.warehouse.schema import LOADED_TABLES, source_name
 
 PURGED_GENRES = (10, 15)
@@ -108,21 +108,18 @@ def publish_named_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, suffix = Extracts(spark, data_dir), uuid.uuid4().hex
     source = Database(f"source_{suffix}", copy_source(spark, inputs).root)
     warehouse = Database(f"warehouse_{suffix}", new_location(spark, "warehouse"))
-
-    def load(run_at: datetime) -> None:
-        load_warehouse(spark, source.root, warehouse.root, run_at, keys=KeyPolicy.MERGE_COPIES).loaded()
-        publish_models(spark, source, warehouse)
+    load = partial(load_warehouse, spark, source.root, warehouse.root, keys=KeyPolicy.MERGE_COPIES)
 
     def compare(stage: str) -> DataFrame:
         counts = audit.compare_keys(open_database(spark, source.name), open_database(spark, warehouse.name))
         return materialize(counts.selectExpr(f"'{stage}' AS stage", "*"))
 
-    load(FIRST_RUN)
+    load(FIRST_RUN).loaded()
+    publish_models(spark, source, warehouse)
     apply_edit_logs(spark, inputs, source.root)
     append_unchecked(spark, inputs["play_feed"], source.root)
-    publish_models(spark, source, warehouse)
     before = compare("before")
-    load(SECOND_RUN)
+    load(SECOND_RUN).loaded()
     return before.union(compare("after"))
 
 

@@ -1,4 +1,4 @@
-"""Publish stores as databases of Spark's catalog, for readers who know nothing but names.
+"""Show a store as a database of Spark's catalog, for readers who know nothing but names.
 
 ``<database>.<table>`` is a view of an external table in ``<database>_files``, whose partitions are the folders
 of one state of the store. No row is copied. The next state gets another external table, and only when that is
@@ -8,63 +8,21 @@ complete is the view switched over, in one step.
 import hashlib
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import SparkSession
 
 from playmart.errors import InputRefused
-from playmart.sources import external
-from playmart.sources.store import Snapshot, TableStore
+from playmart.files import Folder
+from playmart.sources.external import declare, literal
 from playmart.sources.table import Tables
 from playmart.sources.views import Views
 
+if TYPE_CHECKING:
+    from playmart.sources.store import Snapshot
 
-@dataclass(frozen=True)
-class Database:
-    """The ``name`` under which the store at ``root`` is known in the catalog."""
-
-    name: str
-    root: str
-
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
-            raise InputRefused(f"{self.name!r} is no database name: use a letter, then letters, digits or _")
-
-    def publish(self, spark: SparkSession, tables: Iterable[str] | None = None) -> list[str]:
-        """Make the names of some or all tables show the store's latest state.
-
-        A table's previous state stays in the catalog, for queries that are under way, until it changes again.
-
-        Returns:
-            The tables that changed. For all others, the catalog is left as it is.
-        """
-        stored = TableStore(spark, self.root).snapshot()
-        tables = list(stored if tables is None else tables)
-        if missing := [table for table in tables if table not in stored]:
-            raise InputRefused(f"{self.root} has no {', '.join(missing)}")
-        for database in (self.name, self._files):
-            # Dropping a database deletes its folder, so that must not be one with the store's files.
-            location = external.literal(f"{stored.root}/_databases/{database}")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-        return [table for table in tables if self._publish_table(stored, table)]
-
-    @property
-    def _files(self) -> str:
-        return f"{self.name}_files"
-
-    def _publish_table(self, stored: Snapshot, table: str) -> bool:
-        spark, view, layout, folders = stored.spark, f"{self.name}.{table}", stored.layout(table), stored.folders(table)
-        state = f"{table}_{hashlib.sha256(repr((layout.ddl, folders)).encode()).hexdigest()[:32]}"
-        shown = spark.sql(f"SHOW CREATE TABLE {view}").first()[0] if spark.catalog.tableExists(view) else ""
-        if state in shown:
-            return False
-        external.declare(spark, f"{self._files}.{state}", layout, f"{stored.root}/{table}", folders)
-        query = f"SELECT {', '.join(layout.columns)} FROM {self._files}.{state}"
-        spark.sql(f"{'ALTER' if shown else 'CREATE'} VIEW {view} AS {query}")
-        for older in _table_names(spark, self._files) if shown else ():
-            if re.fullmatch(rf"{table}_[0-9a-f]{{32}}", older) and older != state and older not in shown:
-                spark.sql(f"DROP TABLE {self._files}.{older}")
-        return True
+# Dropping a database deletes its folder, so each gets an empty one here. They also tell a store its names.
+_FOLDERS = "_databases"
 
 
 def open_database(spark: SparkSession, name: str) -> Tables:
@@ -72,5 +30,54 @@ def open_database(spark: SparkSession, name: str) -> Tables:
     return Views(_table_names(spark, name), lambda table: spark.table(f"{name}.{table}"))
 
 
+def publish(stored: "Snapshot", database: str, tables: Iterable[str]) -> list[str]:
+    """Make ``<database>.<table>`` show each of ``tables`` as ``stored`` has it, and return those that didn't yet."""
+    spark, tables = stored.spark, list(tables)
+    if not re.fullmatch(r"[a-z][a-z0-9_]*", database):
+        raise InputRefused(f"{database!r} is no database name: use a small letter, then those, digits or _")
+    if missing := [table for table in tables if table not in stored]:
+        raise InputRefused(f"{stored.root} has no {', '.join(missing)}")
+    if spark.catalog.databaseExists(database) and not _shows(stored, database):
+        raise InputRefused(f"the database {database} exists, but does not show {stored.root}")
+    for name, comment in ((f"{database}_files", f"Files behind {database}"), (database, _comment(stored))):
+        location = literal(f"{stored.root}/{_FOLDERS}/{name}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} COMMENT {literal(comment)} LOCATION {location}")
+    return [table for table in tables if _switch(stored, database, table)]
+
+
+def keep_current(stored: "Snapshot") -> None:
+    """Bring every database that shows this store, in the session's catalog, up to the state ``stored``."""
+    spark = stored.spark
+    for database in Folder(spark, f"{stored.root}/{_FOLDERS}").names():
+        if spark.catalog.databaseExists(database) and _shows(stored, database):
+            for table in set(_table_names(spark, database)) & set(stored):
+                _switch(stored, database, table)
+
+
+def _comment(stored: "Snapshot") -> str:
+    return f"Playmart store {Folder(stored.spark, stored.root).uri()}"
+
+
+def _shows(stored: "Snapshot", database: str) -> bool:
+    return stored.spark.catalog.getDatabase(database).description == _comment(stored)
+
+
+def _switch(stored: "Snapshot", database: str, table: str) -> bool:
+    """Point a view at this state unless it is there. The one before stays declared, for queries that are under way."""
+    spark, layout, folders = stored.spark, stored.layout(table), stored.folders(table)
+    view, files = f"{database}.{table}", f"{database}_files"
+    state = f"{table}_{hashlib.sha256(repr((layout.ddl, folders)).encode()).hexdigest()[:32]}"
+    shown = spark.sql(f"SHOW CREATE TABLE {view}").first()[0] if spark.catalog.tableExists(view) else ""
+    if state in shown:
+        return False
+    declare(spark, f"{files}.{state}", layout, f"{stored.root}/{table}", folders)
+    query = f"SELECT {', '.join(layout.columns)} FROM {files}.{state}"
+    spark.sql(f"{'ALTER' if shown else 'CREATE'} VIEW {view} AS {query}")
+    for older in _table_names(spark, files) if shown else ():
+        if re.fullmatch(rf"{table}_[0-9a-f]{{32}}", older) and older != state and older not in shown:
+            spark.sql(f"DROP TABLE {files}.{older}")
+    return True
+
+
 def _table_names(spark: SparkSession, database: str) -> list[str]:
     return [row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect() if not row.isTemporary]

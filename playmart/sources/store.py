@@ -19,7 +19,7 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from playmart.files import Folder
 from playmart.functions.dates import month_key
 from playmart.operators.skipping import near_days
-from playmart.sources import external
+from playmart.sources import databases, external
 from playmart.sources.table import MONTH_KEY, Table
 
 log = logging.getLogger(__name__)
@@ -303,7 +303,10 @@ class TableStore:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Collect writes in a ``with`` block and publish them together if it ends without error."""
+        """Collect writes in a ``with`` block and publish them together if it ends without error.
+
+        The store's databases then follow, even after a block without writes: an earlier job may have died first.
+        """
         change = Change(self.spark, self.root, *self._latest())
         unchanged = change.manifest()
         try:
@@ -314,6 +317,16 @@ class TableStore:
         if (manifest := change.manifest()) != unchanged:
             self._manifests.publish_text(_manifest_name(change.version + 1), manifest)
             log.info("published version %d of %s", change.version + 1, self.root)
+        databases.keep_current(change)
+
+    def publish_as(self, database: str, tables: Iterable[str] | None = None) -> list[str]:
+        """Show some or all tables as a database of Spark's catalog, now and after every later change.
+
+        Returns:
+            The tables whose names were missing or out of date. For all others, the catalog is left as it is.
+        """
+        latest = self.snapshot()
+        return databases.publish(latest, database, latest if tables is None else tables)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the table ``name`` and return the stored table."""

@@ -10,20 +10,27 @@ from playmart.ingest.edit_logs import apply_edit_logs
 from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.plans.warehouse import publish_named_databases
 from playmart.sources import external
-from playmart.sources.databases import Database, open_database
+from playmart.sources.databases import open_database
 from playmart.sources.model import PLAYLIST_SONG, SONG
 from playmart.sources.store import TableStore
 from playmart.warehouse.load import load_warehouse
-from playmart.warehouse.publishing import publish_models
+from playmart.warehouse.maintenance import purge_genre_plays
+from playmart.warehouse.publishing import Database, publish_models
 from tests.support import day, inputs, rows_of, write_inputs
 from tests.test_warehouse import FIRST, MAY, SECOND, SOURCE
 
 
 @pytest.fixture
-def numbers(spark, tmp_path):
-    """Return a database, and a function that stores the first so many numbers as its one table."""
-    database = Database(f"test_{uuid.uuid4().hex}", tmp_path / "it's a store")
-    return database, lambda count: TableStore(spark, database.root).save("numbers", spark.range(count))
+def store(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "it's a store")
+    store.save("numbers", spark.range(1))
+    return store
+
+
+@pytest.fixture
+def database(store):
+    store.publish_as(name := f"test_{uuid.uuid4().hex}")
+    return name
 
 
 def test_a_reader_who_knows_only_names_joins_both_models_through_a_load(spark, tmp_path):
@@ -41,11 +48,10 @@ def test_a_reader_who_knows_only_names_joins_both_models_through_a_load(spark, t
     renamed, removed = (1, SECOND, False, "song", 1, 1, 10, None, None, "Opening"), (1, SECOND, True, 7, 10)
     logs = inputs(spark, catalog_edits=[renamed], entry_edits=[removed])
     apply_edit_logs(spark, logs, source.root, (SONG, PLAYLIST_SONG))
-    assert publish_models(spark, source, warehouse) == ["song", "playlist_song"]
     assert rows_of(reader.sql(names)) == [("Opening", "Intro", 1)]
     load_warehouse(spark, source.root, warehouse.root, SECOND).loaded()
-    assert publish_models(spark, source, warehouse) == ["dim_song", "fact_playlist_song"]
     assert rows_of(reader.sql(names)) == [("Opening", "Opening", 1)]
+    assert publish_models(spark, source, warehouse) == []
 
     for database, count in ((source, 7), (warehouse, 8)):
         stored, listed = TableStore(spark, database.root).snapshot(), reader.catalog.listTables(database.name)
@@ -57,35 +63,36 @@ def test_a_reader_who_knows_only_names_joins_both_models_through_a_load(spark, t
     chart = WarehouseMetrics(open_database(reader, "warehouse"), day("2025-06-15")).top_songs_last_month()
     assert rows_of(chart) == [("Opening", "Ada", 1)]
 
+    purge_genre_plays(spark, source.root, warehouse.root, [1], day("2025-06-15"))
+    assert reader.table("source.play_history").isEmpty() and reader.table("warehouse.fact_play_history").isEmpty()
+
 
-def test_the_old_state_stays_readable_until_the_new_one_is_complete_and_beyond(spark, numbers, monkeypatch):
-    database, store = numbers
-    store(1)
-    database.publish(spark)
-    under_way = spark.table(f"{database.name}.numbers")
-    store(2)
+def test_the_old_state_stays_readable_until_the_new_one_is_complete_and_beyond(spark, store, database, monkeypatch):
+    under_way = spark.table(f"{database}.numbers")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(external, "_values", lambda *_: 1 / 0)
-        database.publish(spark)
-    assert spark.table(f"{database.name}.numbers").count() == 1
-    database.publish(spark)
-    assert (under_way.count(), spark.table(f"{database.name}.numbers").count()) == (1, 2)
+        store.save("numbers", spark.range(0, 2, numPartitions=1))
+    assert spark.table(f"{database}.numbers").count() == 1
+    store.compact()
+    assert (under_way.count(), spark.table(f"{database}.numbers").count()) == (1, 2)
 
 
-def test_only_two_states_stay_in_the_catalog_and_dropping_it_all_costs_no_row(spark, numbers):
-    database, store = numbers
-    states = [(store(count), database.publish(spark))[0] for count in (1, 2, 3)]
-    assert len(open_database(spark, f"{database.name}_files")) == 2
-    for name in (database.name, f"{database.name}_files"):
+def test_only_two_states_stay_in_the_catalog_and_dropping_it_all_costs_no_row(spark, store, database):
+    states = [store.save("numbers", spark.range(count)) for count in (2, 3, 4)]
+    assert len(open_database(spark, f"{database}_files")) == 2
+    for name in (database, f"{database}_files"):
         spark.sql(f"DROP DATABASE {name} CASCADE")
-    assert [state.count() for state in states] == [1, 2, 3]
+    assert [state.count() for state in (*states, store.save("numbers", spark.range(5)))] == [2, 3, 4, 5]
 
 
-def test_a_bad_name_or_a_missing_table_is_refused(spark, numbers):
+def test_a_bad_or_taken_name_or_a_missing_table_is_refused(spark, tmp_path, store, database):
     with pytest.raises(InputRefused, match="no database name"):
-        Database("two words", "anywhere")
+        store.publish_as("two words")
     with pytest.raises(InputRefused, match="has no dim_song"):
-        numbers[0].publish(spark, ["dim_song"])
+        store.publish_as(database, ["dim_song"])
+    with pytest.raises(InputRefused, match="does not show"):
+        TableStore(spark, tmp_path / "another").publish_as(database)
+    assert TableStore(spark, f"file://{store.root}/").publish_as(database, []) == []
 
 
 def test_deleted_members_stay_in_the_warehouse_and_unloadable_rows_in_the_source(spark, tmp_path):
