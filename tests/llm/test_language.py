@@ -1,8 +1,14 @@
 """The languages here are made up for the tests: random words over overlapping alphabets."""
 
+import math
+import random
+from itertools import combinations
+from statistics import fmean
+
+import numpy as np
 import pytest
 
-from playmart.llm.language import fit_languages
+from playmart.llm.language import PENALTY, _Texts, fit_languages
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -37,6 +43,30 @@ def test_the_proportions_of_a_mixed_text_are_recovered(spark, model, words):
     assert dict(mixture) == pytest.approx(shares, abs=0.02)
 
 
+def best_of_all_sets(words):
+    """Run EM on every set of languages, given each word's likelihoods, and return the best set's shares."""
+    fits = []
+    for chosen in (chosen for size in (1, 2, 3) for chosen in combinations(range(3), size)):
+        shares = [(lang in chosen) / len(chosen) for lang in range(3)]
+        for _ in range(30):
+            chances = [math.sumprod(shares, word) for word in words]
+            shares = [share * fmean(w[lang] / c for w, c in zip(words, chances)) for lang, share in enumerate(shares)]
+        fits.append((sum(map(math.log, chances)) - len(chosen) * (PENALTY + math.log(len(words)) / 2), shares))
+    return max(fits)[1]
+
+
+def test_mixtures_equal_a_search_of_all_sets_of_languages():
+    chance, texts = random.Random(3), []
+    for _ in range(60):
+        weights = [chance.random() ** 3 for _ in range(3)]
+        spoken = chance.choices(range(3), weights, k=chance.choice([1, 12, 150]))
+        texts.append([[1 if lang == own else math.exp(-chance.uniform(3, 8)) for lang in range(3)] for own in spoken])
+    likelihoods = np.array([word for text in texts for word in text], np.float32).T
+    shares, _ = _Texts(likelihoods, np.array(list(map(len, texts)))).best_mixtures(PENALTY)
+    assert set((shares > 0).sum(axis=1)) == {1, 2, 3}
+    assert shares == pytest.approx(np.array(list(map(best_of_all_sets, texts))), abs=1e-3)
+
+
 def test_texts_without_letters_are_undetermined_and_unknown_letters_are_not(spark, model):
     rows = [(None, None), (1, ""), (1, ""), (2, "12 ½ 🙂 \u0301"), (3, "語")]
     *blank, (_, lang, score, _) = rows_of(model.identify(with_clashing_columns(documents(spark, rows))))

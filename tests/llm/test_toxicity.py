@@ -68,3 +68,31 @@ def test_features_by_hand():
     assert found["second_person_proximity"] == [0.5, 0, 0, 0, 0]
     assert found["capitals_rate"] == found["obfuscation_rate"] == found["exclamation_rate"] == [0.25, 0, 0, 0, 0]
     assert found["punctuation_rate"] == [0.75, 0, 0, 0, 0]
+
+
+def test_features_equal_a_word_by_word_count():
+    chance, weights = random.Random(2), {"blorket": 0.95, "snarfle": 0.7, "grumbit": 0.4}
+    typed = {"YOU": "you", "your": "your", "bl0rket": "blorket", "Snarfle!": "snarfle", "(grumbit?)": "grumbit"}
+    texts = [chance.choices([*typed, *VOCABULARY[:9]], k=chance.randint(1, 30)) for _ in range(200)]
+    lexicon = Lexicon(pa.array(list(weights), pa.large_string()), np.array([list(weights.values())]))
+    found = features(pa.array(map(" ".join, texts)), lexicon, np.zeros(len(texts), int))
+    for number, tokens in enumerate(texts):
+        words = [typed.get(token, token) for token in tokens]
+        addresses = [at for at, word in enumerate(words) if word in ("you", "your")]
+        hits = [
+            (weights[word], min((abs(at - other) for other in addresses), default=np.inf))
+            for at, word in enumerate(words)
+            if word in weights
+        ]
+        expected = {
+            "strongest": max((weight for weight, _ in hits), default=0),
+            "density_0.6": sum(weight >= 0.6 for weight, _ in hits) / len(words),
+            "weighted_density": sum(weight**4 for weight, _ in hits) / len(words),
+            "second_person_proximity": max((weight**4 / distance for weight, distance in hits), default=0),
+            "addressed_hits": sum(weight >= 0.6 and distance <= 4 for weight, distance in hits),
+            "second_person_rate": len(addresses) / len(words),
+            "capitals_rate": tokens.count("YOU") / len(tokens),
+            "punctuation_rate": sum(mark in "()!?" for token in tokens for mark in token) / len(tokens),
+            "obfuscation_rate": tokens.count("bl0rket") / len(tokens),
+        }
+        assert {name: found[name][number] for name in expected} == pytest.approx(expected)

@@ -73,6 +73,26 @@ def test_the_leading_dictionary_opens_any_record_and_saves_space(spark, tmp_path
         read_archives(spark, f"{tmp_path}/cut").collect()
 
 
+def test_a_plain_reader_finds_the_records_that_the_pages_call_for(spark, tmp_path):
+    rows = [(n, f"http://a.example/{n}", prose(n % 70, 40)) for n in range(200)]
+    write_archives(pages(spark, rows).coalesce(1), f"{tmp_path}/out")
+    (archive,) = (file.read_bytes() for file in (tmp_path / "out").glob("*.warc.zst"))
+    dictionary = zstandard.decompress(archive[8 : 8 + int.from_bytes(archive[4:8], "little")])
+    reader = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+    rest, found = reader.stream_reader(archive, read_across_frames=True).readall(), {}
+    while rest:
+        header, _, rest = rest.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
+        block, rest = rest[: int(fields["Content-Length"])], rest[int(fields["Content-Length"]) + 4 :]
+        payload = block.partition(b"\r\n\r\n")[2].decode()
+        found[fields["WARC-Target-URI"]] = (fields["WARC-Type"], payload, fields["WARC-Payload-Digest"])
+    last = {html: n for n, _, html in rows}
+    assert found == {
+        url: (*(("response", html) if n == last[html] else ("revisit", "")), f"sha1:{digest(html)}")
+        for n, url, html in rows
+    }
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(pages(spark, []), f"{tmp_path}/out")
     assert rows_of(read_archives(spark, f"{tmp_path}/out")) == []
