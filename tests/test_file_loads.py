@@ -1,7 +1,9 @@
 """A load reads only the files of plays that it hasn't seen. Names are made up for the tests."""
 
 import os
+import random
 import shutil
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -124,3 +126,21 @@ def test_after_the_source_is_compacted_no_play_is_compared_again(spark, tmp_path
     assert (changes.scan.is_addition, changes.days) == (False, {})
     star = load(source.root).loaded()
     assert ledger.PlayChanges.find(star, tables["play_history"], tables.folders("play_history")) is None
+
+
+def test_facts_follow_a_model_while_files_and_members_come_and_change(put, load):
+    chance, files, expected = random.Random(5), {"first": FIRST_FILE}, set()
+    listeners, songs = {5}, {10, 20}
+    possible = list(product(range(5, 11), (10, 30, 40), (OLD, MAY, JUNE)))
+    for night, file in enumerate(["a", "b", None, "a", "c", "b", None]):
+        if file:
+            files[file] = chance.sample(possible, 9)
+            put("play_history", file, files[file])
+        if night % 3:
+            listeners.add(5 + night)
+            put("listener", night, [(5 + night, "Di", None, OLD)])
+        elif night:
+            songs.add(song := 20 + 10 * night // 3)
+            put("song", night, [(song, None, None, None)])
+        expected |= {play for rows in files.values() for play in rows if play[0] in listeners and play[1] in songs}
+        assert plays(load(keys=KeyPolicy.MERGE_COPIES).loaded()) == sorted(expected), night
