@@ -29,7 +29,7 @@ def with_file(rows: DataFrame) -> DataFrame:
 def added_files(folders: Sequence[str], known: DataFrame) -> list[str] | None:
     """Return the paths of the files in ``folders`` that aren't ``known``; ``None`` if a known one changed or is gone.
 
-    They are no more than Spark lists on the driver for any scan of these folders.
+    They are collected, but are no more than Spark itself lists to plan a scan of these folders.
     """
     spark = known.sparkSession
     # This format has a row per file, and opens none unless asked for the content.
