@@ -254,12 +254,14 @@ first_keys as (
 issued as (
     select *, 1 as run_no from first_keys
     union all
-    select 'dim_listener', source_listener_id, false, 2 from (select {_PROFILE} from {EDITED["listener"]} t)
+    select 'dim_listener', source_listener_id, false, 2
+    from (select {_PROFILE} from {last_edits("listener_edits", "listener_id")} t where not is_delete)
     anti join (select {_PROFILE} from listener t where listener_id not in (from unused))
         using (source_listener_id, listener_name, email)
     union all
     select 'dim_playlist', playlist_id, false, 2 from {EDITED["playlist"]}
-    where playlist_id not in (select source_id from first_keys where table_name = 'dim_playlist' and not erased))
+    where playlist_id in (select playlist_id from catalog_edits where entity = 'playlist')
+        and playlist_id not in (select source_id from first_keys where table_name = 'dim_playlist' and not erased))
 select table_name, source_id, run_no,
        row_number() over (partition by table_name order by run_no, source_id) as surrogate_key, erased
 from issued"""
