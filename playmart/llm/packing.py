@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ Records = Iterator[np.ndarray]
 Producer = Callable[[Batches], Records]
 
 _BUFFER_BYTES = 16 << 20
+_MAX_BUCKETS_PER_TASK = 16
 
 
 def buffered(parts: Iterable[np.ndarray], limit: int = _BUFFER_BYTES) -> Records:
@@ -43,11 +45,18 @@ class RecordBuckets:
     dtype: np.dtype
     key: Callable[[np.ndarray], np.ndarray]
     count: int
+    tasks: int
 
-    def fill(self, rows: DataFrame, produce: Producer, tasks: int) -> DataFrame:
+    @classmethod
+    def at_least(cls, dtype: np.dtype, key: Callable[[np.ndarray], np.ndarray], count: int, tasks: int) -> Self:
+        """Choose at least this many buckets and tasks, such that all tasks get equally many buckets, and few."""
+        tasks = max(tasks, -(-count // _MAX_BUCKETS_PER_TASK))
+        return cls(dtype, key, -(-count // tasks) * tasks, tasks)
+
+    def fill(self, rows: DataFrame, produce: Producer) -> DataFrame:
         """Return the records that ``produce`` makes of ``rows``, so that each bucket's rows follow one another."""
         packed = rows.mapInArrow(partial(self._pack, produce), "bucket int, records binary")
-        return packed.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+        return packed.repartitionById(self.tasks, "bucket").sortWithinPartitions("bucket")
 
     def each(self, batches: Batches) -> Records:
         """Yield the records of one bucket after another, from a partition of what ``fill`` returned."""

@@ -73,7 +73,7 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, hot_count: int =
         copies = materialize(_later_copies(texts, min_length))
         texts = texts.join(broadcast_if_few(copies, copies.count()), ["doc_id", "version"], "left_anti")
         fragmenter = Fragmenter(min_length)
-        search = _Search(fragmenter, _hot_anchors(texts, fragmenter, hot_count), shuffle_partitions(docs.sparkSession))
+        search = _Search(fragmenter, _hot_anchors(texts, fragmenter, hot_count))
         suspects = _with_spans(texts, materialize(search.suspect_spans(texts)), "inner")
         passages = materialize(suspects.select("doc_id", "version", F.inline(let(F.col("text"), _inside_spans))))
         repeated = scope.keep(search.repeated_spans(passages).union(copies))
@@ -141,9 +141,9 @@ def _hot_anchors(texts: DataFrame, fragmenter: Fragmenter, hot_count: int) -> Br
     return texts.sparkSession.sparkContext.broadcast(np.sort(hottest.toArrow()["anchor"].to_numpy().view(np.uint64)))
 
 
-def _buckets_for(texts: DataFrame, bytes_per_bucket: int) -> int:
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    return max(shuffle_partitions(texts.sparkSession), total // bytes_per_bucket + 1)
+def _buckets_for(texts: DataFrame, dtype: np.dtype, bytes_per_bucket: int) -> RecordBuckets:
+    count = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // bytes_per_bucket + 1
+    return RecordBuckets.at_least(dtype, _destination, count, shuffle_partitions(texts.sparkSession))
 
 
 @dataclass(frozen=True)
@@ -152,11 +152,10 @@ class _Search:
 
     fragmenter: Fragmenter
     hot_anchors: Broadcast
-    tasks: int
 
     def suspect_spans(self, texts: DataFrame) -> DataFrame:
         """Cover every window whose anchor is hot or occurs in another document."""
-        buckets = RecordBuckets(ANCHOR, _destination, _buckets_for(texts, _SCANNED_BYTES_PER_BUCKET))
+        buckets = _buckets_for(texts, ANCHOR, _SCANNED_BYTES_PER_BUCKET)
         # Within a bucket, 32 bits tell anchors apart well enough, and the zeros above them compress away.
         unused_bits = max(0, 32 - buckets.count.bit_length())
 
@@ -167,7 +166,7 @@ class _Search:
 
     def repeated_spans(self, passages: DataFrame) -> DataFrame:
         """Cover every window that an earlier document holds."""
-        buckets = RecordBuckets(self.fragmenter.dtype, _destination, _buckets_for(passages, _COMPARED_BYTES_PER_BUCKET))
+        buckets = _buckets_for(passages, self.fragmenter.dtype, _COMPARED_BYTES_PER_BUCKET)
 
         def repeats(records: np.ndarray) -> Records:
             decided = records.compress(records["source"] != UNDECIDED)
@@ -204,7 +203,7 @@ class _Search:
         self, texts: DataFrame, produce: Producer, buckets: RecordBuckets, find: Callable[[np.ndarray], Records]
     ) -> DataFrame:
         """Fill ``buckets`` from the texts, ``find`` windows in each, and merge these into spans per text."""
-        by_document = RecordBuckets(FINDING, document_key, buckets.count)
+        by_document = RecordBuckets(FINDING, document_key, buckets.count, buckets.tasks)
 
         def findings(batches: Batches) -> Records:
             return (found for records in buckets.each(batches) for found in find(records))
@@ -212,8 +211,7 @@ class _Search:
         def spans(batches: Batches) -> Batches:
             return (merged for found in by_document.each(batches) for merged in self.fragmenter.spans(found))
 
-        filled = buckets.fill(texts, produce, self.tasks)
-        return by_document.fill(filled, findings, self.tasks).mapInArrow(spans, _SPANS)
+        return by_document.fill(buckets.fill(texts, produce), findings).mapInArrow(spans, _SPANS)
 
 
 def _destination(records: np.ndarray) -> np.ndarray:

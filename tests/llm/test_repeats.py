@@ -100,7 +100,7 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_a_task_gets_its_buckets_whole_and_one_at_a_time(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
-    buckets = RecordBuckets(np.dtype([("key", "u8")]), lambda records: records["key"], count=7)
+    buckets = RecordBuckets.at_least(np.dtype([("key", "u8")]), lambda records: records["key"], count=7, tasks=2)
 
     def produce(batches):
         return (batch["id"].to_numpy().view(buckets.dtype) for batch in batches)
@@ -109,6 +109,6 @@ def test_a_task_gets_its_buckets_whole_and_one_at_a_time(spark, configure):
         for records in buckets.each(batches):
             yield pa.record_batch({"keys": [np.sort(records["key"]).astype(np.int64)]})
 
-    received = rows_of(buckets.fill(spark.range(100), produce, tasks=2).mapInArrow(report, "keys array<long>"))
-    in_order = sorted(range(100), key=lambda key: key % 7)
-    assert received == [(list(keys),) for _, keys in groupby(in_order, lambda key: key % 7)]
+    received = rows_of(buckets.fill(spark.range(100), produce).mapInArrow(report, "keys array<long>"))
+    in_order = sorted(range(100), key=lambda key: key % 8)
+    assert received == [(list(keys),) for _, keys in groupby(in_order, lambda key: key % 8)]
