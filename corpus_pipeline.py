@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.decontamination import without_leaks
-from playmart.llm.frames import read_table
+from playmart.llm.frames import read_table, release_finished_jobs
 from playmart.llm.jaccard import without_near_duplicates
 from playmart.llm.queries import token_report
 from playmart.llm.repeats import without_repeats
@@ -53,7 +53,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the token ids of each row, repeated or not, and digests of them and their decoding. A null has none."""
-    return token_report(docs)
+    # Both of this stage's jobs carry all ranks in their plans, and need the room.
+    release_finished_jobs(spark)
+    tokens = token_report(docs)
+    release_finished_jobs(spark)
+    return tokens
 
 
 STAGES = [

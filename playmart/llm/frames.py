@@ -1,5 +1,6 @@
 """DataFrame helpers that several corpus operators share."""
 
+import gc
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -50,6 +51,12 @@ def written_steps(spark: SparkSession) -> Iterator[ScratchScope]:
                 spark.conf.set(_FREE_SHUFFLES, before)
 
 
+def release_finished_jobs(spark: SparkSession) -> None:
+    """Free the plans, broadcasts and shuffles that nothing uses any more. Spark does so only after a collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside lambdas."""
     return F.aggregate(F.array(), value, lambda held, _: held, body)
