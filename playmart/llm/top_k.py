@@ -1,13 +1,17 @@
 """Exact top-k inner products by the three-phase uniform threshold of Cao and Wang (2004).
 
 An inner product is the sum of partial scores over slices of the dimensions. Every slice of every shard of
-the candidates is a *list* of partial scores that one task holds, for one block of queries.
+the candidates is a *list* of partial scores. One task holds all lists of a shard, for one block of queries.
 
 1. Each list reports its best entries. Their exact scores give a cutoff that the k-th best must reach.
-2. The cutoff goes out to all lists. A candidate that reaches it has an even share of it in some list, so
-   the lists report the entries that have that share, and no others.
-3. What a list kept back is below its share, which bounds each total. The few candidates whose bound is
-   high enough, and whose total is still unknown, are scored exactly.
+2. The cutoff goes out to all lists, with one threshold for all of them, and they report the entries that reach
+   it. What a list kept back is below the threshold, which bounds each total. Only a candidate whose bound
+   reaches the cutoff leaves its task.
+3. The totals that are known raise the cutoff. The few candidates whose bound is still high enough, and whose
+   total is unknown, are scored exactly.
+
+An even share of the cutoff would be a safe threshold, but every candidate reported under it has a bound that
+reaches the cutoff. So the threshold is set lower, as in the paper, which tightens the bounds.
 """
 
 import math
@@ -30,10 +34,13 @@ from playmart.scratch import materialize
 COMPONENTS_PER_SHARD = 1 << 19
 
 _FIRST_DEPTH_PER_RESULT = 8
+# The threshold lies below an even share of the cutoff by this much of that share.
+_THRESHOLD_MARGIN = 0.75
 _SCORES_AT_ONCE = 1 << 21
-_ENTRY = "query long, row long, vec_id long, slice int, score long"
+_ENTRY = "query long, row long, vec_id long, score long, is_exact boolean"
 
-Chooser = Callable[[np.ndarray, pa.StructArray, np.ndarray], np.ndarray]
+# What a shard reports: the places of queries and candidates, their scores or bounds, and which of them are exact.
+Report = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def top_inner_products(
@@ -55,20 +62,15 @@ def top_inner_products(
         eligible = top_per_group(_usable(candidates), ["vector"], ["vec_id"], k + 1).drop("place")
         search = _Search(_Side.of(_usable(queries), shard_size // 4), _Side.of(eligible, shard_size), slices)
 
-        depth = _FIRST_DEPTH_PER_RESULT * k
-        heads = search.entries(search.queries.rows, partial(_best_of_list, depth))
-        heads = top_per_group(heads, ["query", "slice"], [F.desc("score"), "vec_id"], depth)
-        cutoffs = materialize(_kth_best(search.exact_scores(heads.select("query", "row").distinct()), k))
+        heads = search.entries(search.queries.rows, partial(_Lists.best_heads, k=k))
+        cutoffs = materialize(_cutoffs(heads, k, slices))
 
         informed = search.queries.rows.join(cutoffs.withColumnRenamed("query", "row"), "row")
-        reported = search.entries(informed, partial(_with_share, slices)).groupBy("query", "row", "vec_id")
-        known = materialize(reported.agg(F.sum("score").alias("score"), (slices - F.count("*")).alias("unreported")))
+        bounds = materialize(search.entries(informed, _Lists.within_reach))
 
-        complete = known.where("unreported = 0").drop("unreported")
+        complete = bounds.where("is_exact").drop("is_exact")
         raised = _ranked(complete, k).where(F.col("place") == k).selectExpr("query", "score AS raised")
-        bounded = lookup(known.where("unreported > 0"), cutoffs.join(raised, "query", "left"), "query")
-        share = f"(cutoff - pmod(cutoff, {slices})) div {slices}"
-        unresolved = bounded.where(f"score + unreported * ({share}) >= greatest(cutoff, raised)")
+        unresolved = lookup(bounds.where("NOT is_exact"), raised, "query", "left").where("score < raised IS NOT TRUE")
         best = _ranked(complete.unionByName(search.exact_scores(unresolved.select("query", "row"))), k)
         named = best.join(search.queries.rows.selectExpr("row AS query", "vec_id AS query_id"), "query")
         return scope.keep(named.selectExpr("query_id", "place AS rank", "vec_id", "score"))
@@ -83,9 +85,12 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
     return top_per_group(scores, ["query"], [F.desc("score"), "vec_id"], k)
 
 
-def _kth_best(scores: DataFrame, k: int) -> DataFrame:
+def _cutoffs(heads: DataFrame, k: int, slices: int) -> DataFrame:
+    """Return per query the score and id of its k-th best head, and the ``threshold`` for its lists."""
     last = (F.expr("min(score) AS cutoff"), F.expr("max_by(vec_id, place) AS cutoff_id"))
-    return _ranked(scores, k).groupBy("query").agg(*last)
+    share = F.expr(f"cutoff div {slices}")
+    threshold = share - F.floor(F.abs(share) * _THRESHOLD_MARGIN)
+    return _ranked(heads, k).groupBy("query").agg(*last).withColumn("threshold", threshold)
 
 
 @dataclass(frozen=True)
@@ -108,12 +113,11 @@ class _Search:
     candidates: _Side
     slices: int
 
-    def entries(self, queries: DataFrame, choose: Chooser) -> DataFrame:
-        """Score every list against every block of ``queries``, and return the entries that ``choose`` picks."""
-        blocks = self._packed(queries, "block", self.queries.groups, "shard", self.candidates.groups)
-        shards = self._packed(self.candidates.rows, "shard", self.candidates.groups, "block", self.queries.groups)
-        lists = blocks.join(shards, ["block", "shard", "slice"])
-        return lists.mapInArrow(partial(_scan_lists, choose), _ENTRY)
+    def entries(self, queries: DataFrame, report: Callable[["_Lists"], Report]) -> DataFrame:
+        """Build every shard's lists for every block of ``queries``, and return what they ``report``."""
+        blocks = _packed(queries, "block", self.queries.groups, "shard", self.candidates.groups)
+        shards = _packed(self.candidates.rows, "shard", self.candidates.groups, "block", self.queries.groups)
+        return blocks.join(shards, ["block", "shard"]).mapInArrow(partial(_scan_shards, self.slices, report), _ENTRY)
 
     def exact_scores(self, pairs: DataFrame) -> DataFrame:
         """Add the candidate's ``vec_id`` and the whole ``score`` to pairs of ``query`` and ``row``."""
@@ -122,57 +126,80 @@ class _Search:
         joined = lookup(lookup(pairs, self.candidates.rows, "row"), asked, "query")
         return joined.selectExpr("query", "row", "vec_id", score)
 
-    def _packed(self, vectors: DataFrame, group: str, groups: int, partner: str, partners: int) -> DataFrame:
-        """Pack each slice of each group into one row, and repeat that for every group of the other side."""
-        sliced = vectors.withColumn("slice", F.expr(f"explode(sequence(0, {self.slices - 1}))"))
-        sliced = sliced.withColumn("vector", F.expr(f"filter(vector, (x, i) -> i % {self.slices} = slice)"))
-        grouped = sliced.groupBy(F.expr(f"pmod(xxhash64(row), {groups}) AS {group}"), "slice")
-        packed = grouped.agg(F.collect_list(F.struct(*vectors.columns)).alias(f"{group}_rows"))
-        repeated = packed.withColumn(partner, F.expr(f"explode(sequence(0L, {partners - 1}))"))
-        return spread(repeated, "block", "shard", "slice")
 
-
-def _scan_lists(choose: Chooser, batches: Batches) -> Batches:
+@dataclass(frozen=True)
+class _Lists:
+    """A shard's partial ``scores`` by slice, query and candidate. The candidates lie in the order of their ``ids``."""
+
+    scores: np.ndarray
+    queries: pa.StructArray
+    ids: np.ndarray
+
+    def best_heads(self, k: int) -> Report:
+        """Score the candidates that head any list, and report each query's ``k`` best of them."""
+        is_other = self.ids != self._per_query("vec_id")
+        lists = np.where(is_other, self.scores, self.scores.min() - 1)
+        query, row = np.nonzero(_highest(lists, _FIRST_DEPTH_PER_RESULT * k).any(axis=0) & is_other)
+        totals = self.scores[:, query, row].sum(axis=0).astype(np.int64)
+        best_first = np.lexsort((row, ~totals, query))
+        best = best_first[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        return query[best], row[best], totals[best], np.ones(len(best), bool)
+
+    def within_reach(self) -> Report:
+        """Report the candidates whose bound reaches the cutoff, or exceeds it where they would lose a tie."""
+        threshold, cutoff = (self._per_query(name).astype(self.scores.dtype) for name in ("threshold", "cutoff"))
+        is_reported = self.scores >= threshold
+        bounds = np.where(is_reported, self.scores, threshold - 1).sum(axis=0)
+        can_win = np.where(self.ids > self._per_query("cutoff_id"), bounds > cutoff, bounds >= cutoff)
+        query, row = np.nonzero(can_win & (self.ids != self._per_query("vec_id")))
+        return query, row, bounds[query, row].astype(np.int64), is_reported[:, query, row].all(axis=0)
+
+    def _per_query(self, name: str) -> np.ndarray:
+        return self.queries.field(name).to_numpy()[:, None]
+
+
+def _packed(vectors: DataFrame, group: str, groups: int, partner: str, partners: int) -> DataFrame:
+    """Pack each group into one row, and repeat that for every group of the other side."""
+    grouped = vectors.groupBy(F.expr(f"pmod(xxhash64(row), {groups}) AS {group}"))
+    packed = grouped.agg(F.collect_list(F.struct(*vectors.columns)).alias(f"{group}_rows"))
+    return spread(packed.withColumn(partner, F.expr(f"explode(sequence(0L, {partners - 1}))")), "block", "shard")
+
+
+def _scan_shards(slices: int, report: Callable[[_Lists], Report], batches: Batches) -> Batches:
     for batch in batches:
-        for slice_no, block, shard in zip(batch["slice"], batch["block_rows"], batch["shard_rows"], strict=True):
+        for block, shard in zip(batch["block_rows"], batch["shard_rows"], strict=True):
             queries, candidates = block.values, shard.values.sort(by="vec_id")
-            asked, held = _matrices(queries.field("vector"), candidates.field("vector"))
+            asked, held = _matrices(queries, candidates, slices)
+            held_slices = [np.ascontiguousarray(held[:, start::slices].T) for start in range(slices)]
             ids = candidates.field("vec_id").to_numpy()
-            for part in arrays.slices(np.full(len(queries), len(ids)), _SCORES_AT_ONCE):
-                is_own = queries[part].field("vec_id").to_numpy()[:, None] == ids
-                scores = np.where(is_own, np.iinfo(np.int64).min, asked[part] @ held.T).astype(np.int64)
-                query, row = np.nonzero(choose(scores, queries[part], ids) & ~is_own)
-                yield pa.record_batch(
-                    {
-                        "query": queries[part].field("row").take(query),
-                        "row": candidates.field("row").take(row),
-                        "vec_id": ids[row],
-                        "slice": pa.repeat(slice_no, len(row)),
-                        "score": scores[query, row],
-                    }
-                )
-
-
-def _matrices(*sides: pa.ListArray) -> list[np.ndarray]:
-    """Pad vectors to one width. Use doubles, which multiply much faster, if they hold every score exactly."""
-    offsets = [arrays.list_offsets(vectors) for vectors in sides]
-    width = max(np.diff(bounds).max() for bounds in offsets)
+            for part in arrays.slices(np.full(len(queries), slices * len(ids)), _SCORES_AT_ONCE):
+                scores = np.stack([asked[part, start::slices].copy() @ held_slices[start] for start in range(slices)])
+                query, row, score, is_exact = report(_Lists(scores, queries[part], ids))
+                pairs = {"query": queries[part].field("row").take(query), "row": candidates.field("row").take(row)}
+                yield pa.record_batch(pairs | {"vec_id": ids[row], "score": score, "is_exact": is_exact})
+
+
+def _matrices(queries: pa.StructArray, candidates: pa.StructArray, slices: int) -> list[np.ndarray]:
+    """Pad vectors to one width. Use doubles, which multiply much faster, if they hold every score and bound exactly."""
+    sides = [queries.field("vector"), candidates.field("vector")]
+    lengths = [np.diff(arrays.list_offsets(vectors)) for vectors in sides]
+    width = max(int(sizes.max()) for sizes in lengths)
     matrices = [np.zeros((len(vectors), width), np.int64) for vectors in sides]
-    for matrix, vectors, bounds in zip(matrices, sides, offsets, strict=True):
-        matrix[np.arange(width) < np.diff(bounds)[:, None]] = vectors.flatten().to_numpy()
-    bound = int(width) * math.prod(max(-int(matrix.min(initial=-1)), int(matrix.max(initial=1))) for matrix in matrices)
+    for matrix, vectors, sizes in zip(matrices, sides, lengths, strict=True):
+        matrix[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy()
+    # A cutoff may stem from a shard with far longer vectors. The thresholds add up to less than twice as much.
+    cutoff = _magnitude(queries.field("cutoff").to_numpy()) if "cutoff" in queries.type.names else 0
+    bound = max(1, width) * math.prod(map(_magnitude, matrices)) + 2 * cutoff + slices
     return [matrix.astype(np.float64 if bound < 2**53 else exact_type(bound)) for matrix in matrices]
 
 
-def _best_of_list(depth: int, scores: np.ndarray, _queries: pa.StructArray, ids: np.ndarray) -> np.ndarray:
-    """Pick each query's ``depth`` best entries. They lie in the order of ``ids``, so the first of a tie win."""
-    last = max(0, len(ids) - depth)
-    lowest = np.partition(scores, last, axis=1)[:, [last]]
-    is_above, is_tied = scores > lowest, scores == lowest
-    return is_above | is_tied & (is_tied.cumsum(axis=1) <= depth - is_above.sum(axis=1, keepdims=True))
+def _magnitude(values: np.ndarray) -> int:
+    return max(-int(values.min(initial=-1)), int(values.max(initial=1)))
 
 
-def _with_share(slices: int, scores: np.ndarray, queries: pa.StructArray, ids: np.ndarray) -> np.ndarray:
-    """Pick the entries with an even share of the cutoff, or of one more where a tie would be lost."""
-    cutoff, cutoff_id = (queries.field(name).to_numpy()[:, None] for name in ("cutoff", "cutoff_id"))
-    return scores >= np.where(ids > cutoff_id, cutoff // slices + 1, -(-cutoff // slices))
+def _highest(lists: np.ndarray, depth: int) -> np.ndarray:
+    """Mark the ``depth`` highest entries along the last axis. Of a tie, the first ones win."""
+    last = max(0, lists.shape[-1] - depth)
+    lowest = np.partition(lists, last)[..., [last]]
+    is_above, is_tied = lists > lowest, lists == lowest
+    return is_above | is_tied & (is_tied.cumsum(axis=-1) <= depth - is_above.sum(axis=-1, keepdims=True))

@@ -3,6 +3,7 @@ from operator import mul
 
 import pytest
 
+from playmart.llm import top_k
 from playmart.llm.top_k import top_inner_products
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of
@@ -32,6 +33,47 @@ def test_results_match_brute_force(spark, slices, spread):
     assert rows_of(top_inner_products(asked, held, 3, slices, shard_size=600)) == by_brute_force(queries, rows, 3)
 
 
+@pytest.fixture
+def reports(monkeypatch):
+    """Count, per phase, the entries that leave the shards' tasks, and those of them that are only bounds."""
+    counts, entries = [], top_k._Search.entries
+
+    def counted(search, queries, report):
+        rows = entries(search, queries, report)
+        counts.append(tuple(rows.selectExpr("count(*)", "count_if(NOT is_exact)").first()))
+        return rows
+
+    monkeypatch.setattr(top_k._Search, "entries", counted)
+    return counts
+
+
+@pytest.mark.parametrize(("centre", "sign"), [(0, 1), (90, 1), (90, -1)], ids=["centred", "positive", "negative"])
+def test_few_entries_leave_their_shard(spark, reports, centre, sign):
+    chance = random.Random(centre)
+    rows = [(n, [round(chance.gauss(centre, 30)) for _ in range(32)]) for n in range(6000)]
+    queries = [(n, [sign * x for x in vector]) for n, vector in rows[::200]] + [(-1, [0] * 32)]
+    found = top_inner_products(vectors(spark, queries), vectors(spark, rows), 5, shard_size=100_000)
+    assert rows_of(found) == by_brute_force(queries, rows, 5)
+    (heads, _), (within_reach, unresolved) = reports
+    assert heads == len(queries) * 2 * 5
+    assert within_reach < len(queries) * 2 * 5
+    assert unresolved > 0 or centre
+
+
+def test_a_winner_that_heads_no_list_or_is_missing_from_one_is_found(spark):
+    lopsided = [(n, [1000 + n, -900 - n][:: 1 if n % 2 else -1]) for n in range(1, 61)]
+    rows = [*lopsided, (70, [60, 60]), (71, [300, -170]), (72, [300, -250])]
+    found = top_inner_products(vectors(spark, [(0, [1, 1])]), vectors(spark, rows), 2)
+    assert rows_of(found) == [(0, 1, 71, 130), (0, 2, 70, 120)]
+
+
+def test_shards_of_short_and_of_very_long_vectors_share_a_cutoff(spark):
+    rows = [(n, [n, -n % 7]) for n in range(1, 20)] + [(20 + n, [2**61 + n, -n]) for n in range(4)]
+    queries = [(0, [3, 2]), (30, [-3, 1]), (31, [1, 1])]
+    found = top_inner_products(vectors(spark, queries), vectors(spark, rows), 2, shard_size=6)
+    assert rows_of(found) == by_brute_force(queries, rows, 2)
+
+
 def test_few_candidates_are_all_returned_even_with_negative_scores(spark):
     rows = vectors(spark, [(1, [1, 1]), (2, [-3, 0]), (3, [0, -2])])
     assert rows_of(top_inner_products(rows.where("vec_id = 1"), rows, 5)) == [(1, 1, 3, -2), (1, 2, 2, -3)]
