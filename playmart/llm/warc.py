@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.files import Folder
 from playmart.llm.arrays import Batches, text_chunks
 from playmart.llm.frames import written_steps
+from playmart.llm.renaming import Locator, replace_suffix
 from playmart.operators.relational import lookup
 from playmart.scratch import materialize
 
@@ -64,6 +64,7 @@ def write_archives(
     min_revisit_bytes: int = 0,
     archive_bytes: int = ARCHIVE_BYTES,
     level: int = 3,
+    locate: Locator | None = None,
 ) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to archives in the new folder ``path``.
 
@@ -73,7 +74,10 @@ def write_archives(
 
     A null html is empty, a null url becomes ``about:blank``, and what a header can't hold of a url is
     percent-encoded. Repeated rows give repeated records, and a page without an id is always a response.
-    Other columns are ignored. Spark's own writer commits the files, so a retried task leaves nothing twice.
+    Other columns are ignored, and an empty table gives no records.
+
+    Spark's own writer commits the files, so a retried task leaves nothing twice. The executors then give them
+    their suffix. For that they need ``locate`` where Arrow doesn't know the path's scheme, as with ``s3a``.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -91,9 +95,7 @@ def write_archives(
         separator = struct.pack(_FRAME_HEADER, _SKIPPABLE_FRAME, 0).decode("ascii")
         writer = archives.selectExpr("string(archive)").write.option("maxRecordsPerFile", 1)
         writer.text(path, compression="none", lineSep=separator)
-    folder = Folder(spark, path)
-    for name in folder.names("part-"):
-        folder.rename(name, name.removesuffix(".txt") + SUFFIX)
+    replace_suffix(spark, path, ".txt", SUFFIX, locate)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
