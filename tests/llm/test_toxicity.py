@@ -1,10 +1,12 @@
 """The insults and their disguises here are made up for the tests."""
 
 import random
+from statistics import mean
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.regression import IsotonicRegression
 
 from playmart.llm.toxicity import THRESHOLD, fit_toxicity
 from playmart.llm.toxicity_features import Lexicon, features
@@ -59,6 +61,34 @@ def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     assert rows_of(fit_toxicity(docs, labels(spark, marks)).score(docs), "score") == [(0.0,), (0.0,)]
 
 
+def pool_adjacent_violators(examples):
+    """Return the calibrated value of each raw score."""
+    pools = []
+    for raw in sorted({raw for raw, _ in examples}):
+        scores, marks = [raw], [label for score, label in examples if score == raw]
+        while pools and mean(pools[-1][1]) > mean(marks):
+            lower_scores, lower_marks = pools.pop()
+            scores, marks = lower_scores + scores, lower_marks + marks
+        pools.append((scores, marks))
+    return {raw: mean(marks) for scores, marks in pools for raw in scores}
+
+
+def test_calibration_equals_pooling_adjacent_violators(spark, monkeypatch, many_partitions):
+    unseen, fit = [], IsotonicRegression.fit
+
+    def recorded(estimator, examples):
+        unseen.extend(examples.select("raw", "label").collect())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(IsotonicRegression, "fit", recorded)
+    chance, docs = random.Random(4), documents(spark, [(n, text(n, n % 3 == 0)) for n in range(1500)])
+    noisy = [(n, int((n % 3 == 0) != (chance.random() < 0.1))) for n in range(1500)]
+    calibration = fit_toxicity(docs, labels(spark, noisy), trees=4).calibration
+    expected = pool_adjacent_violators(unseen)
+    assert len(set(expected.values())) > 2
+    assert {raw: calibration.predict(raw) for raw in expected} == pytest.approx(expected)
+
+
 def test_features_by_hand():
     lexicon = Lexicon(pa.array(["blorket", "blork-"], pa.large_string()), np.array([[1.0, 1.0], [0.0, 0.0]]))
     texts = pa.array(["YOU utter bl0rket, why?!", "blorket blorkets", "you", None, "you blorket"])
