@@ -30,7 +30,7 @@ from playmart.files import Folder
 from playmart.functions.dates import month_key
 from playmart.operators.skipping import near_days
 from playmart.sources import databases, external
-from playmart.sources.table import MONTH_KEY, Table
+from playmart.sources.table import DAY_KEY, MONTH_KEY, Table
 
 log = logging.getLogger(__name__)
 
@@ -48,12 +48,13 @@ class _Entry:
     split_by: str | None
     bucketed_by: list[str]
     buckets: int
+    daily: bool = False
     folders: list[str] = field(default_factory=list)
 
     @property
     def table(self) -> Table:
-        layout = {"dated_by": self.dated_by, "sorted_by": self.sorted_by, "split_by": self.split_by}
-        return Table("rows", self.columns, bucketed_by=tuple(self.bucketed_by), buckets=self.buckets, **layout)
+        layout = {name: getattr(self, name) for name in ("dated_by", "daily", "sorted_by", "split_by", "buckets")}
+        return Table("rows", self.columns, bucketed_by=tuple(self.bucketed_by), **layout)
 
     def within(self, partitions: Collection[str] | None) -> list[str]:
         """Return the folders of some partitions, or with ``None`` all."""
@@ -145,7 +146,9 @@ class Snapshot(Mapping[str, DataFrame]):
         return self.read_partitions(name, month_partitions(months))
 
     def read_days(self, name: str, days: Collection[int]) -> DataFrame:
-        """Read at least some days (``yyyyMMdd``) of a monthly table, and skip most of the rest of their months."""
+        """Read at least some days (``yyyyMMdd``) of a dated table. Of a monthly one, most other days are skipped."""
+        if self.layout(name).daily:
+            return self.read_partitions(name, {f"{DAY_KEY}={day}" for day in days})
         months, order = self.read_months(name, {day // 100 for day in days}), self.layout(name).order
         return near_days(months, order, days) if order else months
 
@@ -200,7 +203,7 @@ class Change(Snapshot):
         buckets = table.buckets
         if table.bucketed_by and not buckets:
             buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
-        layout = (table.dated_by, table.sorted_by, table.split_by, list(table.bucketed_by), buckets)
+        layout = (table.dated_by, table.sorted_by, table.split_by, list(table.bucketed_by), buckets, table.daily)
         self._entries[table.name] = _Entry(dict(table.columns), *layout)
 
     def ensure(self, *tables: Table) -> None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import month_key
+from playmart.functions.dates import date_key, month_key
 
 Tables = Mapping[str, DataFrame]
 """DataFrames by table name: a folder of extracts, a store's snapshot or a plain ``dict``."""
@@ -14,6 +14,9 @@ Tables = Mapping[str, DataFrame]
 MONTH_KEY = "month_key"
 """The month as the integer ``yyyyMM``, by which large dated tables are partitioned."""
 
+DAY_KEY = "day_key"
+"""The day as the integer ``yyyyMMdd``, by which dated tables are partitioned whose rows change often."""
+
 BUCKET = "bucket"
 """The number of a key's bucket, by which large keyed tables are partitioned."""
 
@@ -36,6 +39,7 @@ class Table:
         split_by: A boolean column whose true and false rows are stored apart.
         bucketed_by: The columns by which Spark buckets the stored table. Each bucket is a partition.
         buckets: The number of buckets. Left at 0, it is chosen when the table is created.
+        daily: Whether the stored table is partitioned by the day of ``dated_by`` instead of its month.
     """
 
     name: str
@@ -49,6 +53,7 @@ class Table:
     split_by: str | None = None
     bucketed_by: tuple[str, ...] = ()
     buckets: int = 0
+    daily: bool = False
 
     @property
     def ddl(self) -> str:
@@ -69,7 +74,9 @@ class Table:
     def partitioning(self) -> dict[str, Column]:
         """The columns by which the stored table is partitioned, in order, each as a function of a row."""
         values = {self.split_by: F.col(self.split_by)} if self.split_by else {}
-        if self.dated_by or MONTH_KEY in self.columns:
+        if self.daily:
+            values[DAY_KEY] = date_key(self.dated_by)
+        elif self.dated_by or MONTH_KEY in self.columns:
             values[MONTH_KEY] = month_key(self.dated_by) if self.dated_by else F.col(MONTH_KEY)
         if self.bucketed_by:
             # The hash depends on the type, so it is taken of the values as they are stored.

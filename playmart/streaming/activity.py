@@ -42,16 +42,17 @@ class SessionsStream(StreamJob):
     """Groups each listener's events into sessions, which a pause of over 30 minutes ends.
 
     A late event can extend a session or unite two. So the events are kept, along with an index of the
-    sessions by day. Each batch reopens only its listeners' sessions of the days around its events,
-    reads only those days, and groups these events anew.
+    sessions by day. Each batch reopens only the sessions that its events come near, reads only their
+    days, and groups these events anew. It rewrites the days of the reopened sessions and appends to others.
     """
 
     NAME = "listening_sessions"
     INPUTS = (PLAY_FEED,)
 
     _SPAN = {"listener_id": "bigint", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
-    _SESSIONS = Table(NAME, {**_SPAN, "event_count": "bigint", "song_count": "bigint"}, dated_by="session_start")
-    _INDEX = Table("session_days", {**_SPAN, "day": "date"}, dated_by="day")
+    _COUNTS = {"event_count": "bigint", "song_count": "bigint"}
+    _SESSIONS = Table(NAME, _SPAN | _COUNTS, dated_by="session_start", daily=True)
+    _INDEX = Table("session_days", {**_SPAN, "day": "date"}, dated_by="day", daily=True)
 
     def _prepare(self, change: Change, source: Tables) -> None:
         change.ensure(_EVENTS, self._SESSIONS, self._INDEX)
@@ -78,10 +79,14 @@ class SessionsStream(StreamJob):
         )
 
     def _sessions_near(self, stored: Snapshot, events: DataFrame) -> DataFrame:
-        time, gap = F.col("played_at"), interval(SESSION_GAP)
-        days = materialize(events.select("listener_id", _each_day(time - gap, time + gap)).distinct())
+        """Return the stored sessions that ``events`` may extend. A listener's events of one hour count as one span."""
+        gap = interval(SESSION_GAP)
+        hours = events.groupBy("listener_id", F.expr("date(played_at)"), F.hour("played_at"))
+        spans = hours.agg((F.min("played_at") - gap).alias("since"), (F.max("played_at") + gap).alias("until"))
+        days = materialize(spans.select("listener_id", "since", "until", _each_day(F.col("since"), F.col("until"))))
         index = stored.read_days(self._INDEX.name, days_of(days, "day"))
-        return materialize(index.join(days, ["listener_id", "day"], "left_semi").drop("day").distinct())
+        near = index.join(days, ["listener_id", "day"]).where("session_end >= since AND session_start <= until")
+        return materialize(near.select(*self._SPAN).distinct())
 
     def _events_of(self, stored: Snapshot, sessions: DataFrame) -> DataFrame:
         """Return the stored events of ``sessions``. The gap allows a listener at most 48 sessions a day."""
@@ -98,7 +103,7 @@ class AddedThenPlayedStream(StreamJob):
     """Finds, for each song added to a playlist, when the owner first played it within the next day.
 
     Either side may arrive first, so both are kept, by day. Each batch matches its own additions, and
-    the stored ones whose owner and song it has a play for.
+    the stored ones whose owner and song it has a play for. Only the days of stored ones are rewritten.
     """
 
     NAME = "added_then_played"
@@ -112,7 +117,9 @@ class AddedThenPlayedStream(StreamJob):
         "listener_id": "bigint",
         "edited_at": "timestamp_ntz",
     }
-    _ADDITIONS = Table(NAME, {**_ADDITION, "first_played_at": "timestamp_ntz", "day": "date"}, dated_by="day")
+    _ADDITIONS = Table(
+        NAME, {**_ADDITION, "first_played_at": "timestamp_ntz", "day": "date"}, dated_by="day", daily=True
+    )
 
     def _prepare(self, change: Change, source: Tables) -> None:
         change.ensure(_EVENTS, self._ADDITIONS)
@@ -129,7 +136,9 @@ class AddedThenPlayedStream(StreamJob):
         events = self._events_after(change, additions).withColumnRenamed("played_at", "first_played_at")
         matched = join_next_event(additions, events, self._PAIR, "edited_at", "first_played_at", FOLLOW_UP_TIME)
         day = "date(edited_at) AS day"
-        upsert(change, self.NAME, additions.selectExpr("edit_id", day), matched.selectExpr("*", day))
+        keys = additions.selectExpr("edit_id", day)
+        replaced = materialize(keys.join(change.read_near(self.NAME, keys), keys.columns, "left_semi"))
+        upsert(change, self.NAME, replaced, matched.selectExpr("*", day))
 
     def _result(self, stored: Snapshot) -> DataFrame:
         return stored[self.NAME].drop("edited_at", "day")

@@ -2,7 +2,7 @@
 
 No event may be dropped for being late, and some are months late. That rules out watermarks, and
 without them Spark's state store would grow for ever on the executors. So a job's state is its stored
-tables, partitioned by month or by key bucket. Each batch reads only the days or buckets that it touches, appends
+tables, partitioned by day, month or key bucket. Each batch reads only the days or buckets that it touches, appends
 to or rewrites those partitions, and publishes them with its batch number and the id of the checkpoint that
 numbered it.
 """

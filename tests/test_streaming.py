@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -167,6 +168,46 @@ def test_a_session_that_spans_months_is_reopened_whole(spark, tmp_path, deliver)
     assert rows_of(deliver(job, play_feed=events[:1])) == [(1, times[0], times[-1], 120, 3)]
 
 
+def rewritten(job, before):
+    """Return the partitions, of any of the job's tables, that have lost a folder since the snapshot ``before``."""
+    now = job.store.snapshot()
+    return {folder.rpartition("/")[2] for name in now for folder in set(before.folders(name)) - set(now.folders(name))}
+
+
+def test_only_the_days_of_extended_sessions_are_rewritten(spark, tmp_path, deliver):
+    job, noons = SessionsStream(spark, {}, tmp_path / "store"), [NOON + timedelta(days=n) for n in range(3)]
+    deliver(job, play_feed=[(n, 1, 7, time, NOON) for n, time in enumerate(noons)])
+    before = job.store.snapshot()
+    apart, near = noons[0] + timedelta(minutes=30, microseconds=1), noons[1] - timedelta(minutes=30)
+    sessions = deliver(job, play_feed=[(8, 1, 7, apart, NOON), (9, 1, 8, near, NOON)])
+    assert rows_of(sessions.drop("listener_id")) == [
+        (noons[0], noons[0], 1, 1),
+        (apart, apart, 1, 1),
+        (near, noons[1], 2, 2),
+        (noons[2], noons[2], 1, 1),
+    ]
+    assert rewritten(job, before) == {"day_key=20250621"}
+
+
+def test_sessions_that_were_stored_by_month_carry_on_that_way(spark, tmp_path, deliver):
+    monthly, later = SessionsStream(spark, {}, tmp_path / "store"), at("2025-06-20 12:10")
+    monthly._SESSIONS, monthly._INDEX = (replace(table, daily=False) for table in (monthly._SESSIONS, monthly._INDEX))
+    deliver(monthly, play_feed=[(1, 1, 7, NOON, NOON)])
+    job = SessionsStream(spark, {}, tmp_path / "store")
+    assert rows_of(deliver(job, play_feed=[(2, 1, 7, later, NOON)])) == [(1, NOON, later, 2, 1)]
+    assert job.store.snapshot().months(job.NAME) == {202506}
+
+
+def test_only_the_days_of_additions_that_were_played_or_resent_are_rewritten(spark, tmp_path, deliver):
+    job = AddedThenPlayedStream(spark, inputs(spark, playlist=[(1, "Mix", 5)]), tmp_path / "store")
+    edits = [(n, NOON + timedelta(days=n), False, 1, 10 + n) for n in range(4)]
+    deliver(job, entry_edits=edits, play_feed=[])
+    before, played_at = job.store.snapshot(), at("2025-06-22 08:00")
+    result = deliver(job, entry_edits=[(9, NOON, False, 1, 19), edits[3]], play_feed=[(1, 5, 11, played_at, NOON)])
+    assert rows_of(result, "edit_id", "first_played_at") == [(0, None), (1, played_at), (2, None), (3, None), (9, None)]
+    assert rewritten(job, before) == {"day_key=20250621", "day_key=20250623"}
+
+
 def test_a_late_edit_moves_a_version(spark, tmp_path, deliver):
     joined, earlier = day("2025-01-01"), at("2025-02-01 09:00")
     job = ListenerVersionsStream(spark, inputs(spark, listener=[(1, "Bo", None, joined)]), tmp_path / "store")
