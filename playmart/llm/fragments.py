@@ -116,11 +116,11 @@ class Fragmenter:
     def compare(self, fragments: np.ndarray) -> Records:
         """Yield findings that mark every window which an earlier document also has among ``fragments``.
 
-        The fragments of an anchor are suffix-sorted as one text. Where they are too many for that, equal ones
-        are first combined, and then longer anchors divide the rest, so that all texts stay short.
+        The different fragments of an anchor are suffix-sorted as one text, each once however many documents hold it.
+        Where they are too many for that, longer anchors divide them, so that all texts stay short.
         """
         for longer in (*self._anchor_lengths[1:], None):
-            fragments, found = self.thinned(fragments)
+            fragments, found = self.combine(fragments)
             yield found
             order, starts, sizes = _by_anchor(fragments)
             is_crowded = (sizes > _MAX_SORTED_TOGETHER) & (longer is not None)

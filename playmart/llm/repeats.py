@@ -5,7 +5,7 @@ The corpus is therefore cut into fragments in such a way that equal windows alwa
 
 1. The hashes of all anchors are shuffled. Only text around an anchor that two documents hold can repeat.
 2. That text is shuffled as fragments, by anchor. Equal fragments of a crowded anchor are combined first.
-3. The fragments of each anchor are suffix-sorted, which brings equal windows together.
+3. Equal fragments count once. Those of each anchor are suffix-sorted, which brings equal windows together.
 4. The later windows return to their documents and are merged into spans.
 
 Anchors only decide where bytes are compared, so a collision of their hashes costs time but never a byte. Of a

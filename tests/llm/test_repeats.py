@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playmart.llm.arrays import offsets_of
-from playmart.llm.packing import RecordBuckets
+from playmart.llm.fragments import Fragmenter
+from playmart.llm.packing import RecordBuckets, joined
 from playmart.llm.repeats import cut_repeats, without_repeats
 from playmart.llm.suffix_array import suffix_arrays
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -112,3 +113,29 @@ def test_a_task_gets_its_buckets_whole_and_one_at_a_time(spark, configure):
     received = rows_of(buckets.fill(spark.range(100), produce).mapInArrow(report, "keys array<long>"))
     in_order = sorted(range(100), key=lambda key: key % 8)
     assert received == [(list(keys),) for _, keys in groupby(in_order, lambda key: key % 8)]
+
+
+def text_batch(texts):
+    zeros = np.zeros(len(texts), np.int32)
+    return pa.record_batch({"doc_id": np.arange(len(texts)), "version": zeros, "start": zeros, "text": texts})
+
+
+def assert_exact(texts, findings):
+    (batch,) = Fragmenter(50).spans(joined(findings))
+    spans = {row["doc_id"]: [(span["start"], span["end"]) for span in row["spans"]] for row in batch.to_pylist()}
+    assert spans == {doc_id: spans for doc_id, _, spans, _ in by_brute_force(enumerate(texts)) if spans}
+
+
+def test_more_holders_of_a_passage_add_nothing_to_the_suffix_arrays(monkeypatch):
+    def counted(data, offsets):
+        sorted_bytes[-1] += len(data)
+        return suffix_arrays(data, offsets)
+
+    monkeypatch.setattr("playmart.llm.fragments.suffix_arrays", counted)
+    fragmenter, passage, sorted_bytes = Fragmenter(50), prose(6, 400), []
+    for holders in (1, 7):
+        sorted_bytes.append(0)
+        texts = holders * [passage, "#".join(passage[start : start + 150] for start in range(0, len(passage), 150))]
+        fragments = joined(list(fragmenter.scan([text_batch(texts)], fragmenter.dtype)))
+        assert_exact(texts, list(fragmenter.compare(fragments)))
+    assert sorted_bytes[0] == sorted_bytes[1] > 0
