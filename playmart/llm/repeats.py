@@ -185,8 +185,10 @@ class _Search:
         for records in buffered(self.fragmenter.scan(batches, self.fragmenter.dtype)):
             remaining, found = self.fragmenter.thinned(records)
             is_hot = self._is_hot(remaining)
-            yield from (remaining.compress(~is_hot), self._decided(found))
-            for windows in self.fragmenter.recut(remaining.compress(is_hot), self.fragmenter.length):
+            # The larger the corpus, the more anchors are hot without being crowded in any one task.
+            hot, copies = self.fragmenter.combine(remaining.compress(is_hot))
+            yield from (remaining.compress(~is_hot), self._decided(found), self._decided(copies))
+            for windows in self.fragmenter.recut(hot, self.fragmenter.length):
                 distinct, found = self.fragmenter.combine(windows)
                 yield from (distinct, self._decided(found))
 

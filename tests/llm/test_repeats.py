@@ -1,5 +1,6 @@
 import random
 from itertools import groupby, pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from playmart.llm.arrays import offsets_of
 from playmart.llm.fragments import Fragmenter
 from playmart.llm.packing import RecordBuckets, joined
-from playmart.llm.repeats import cut_repeats, without_repeats
+from playmart.llm.repeats import _Search, cut_repeats, without_repeats
 from playmart.llm.suffix_array import suffix_arrays
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -139,3 +140,12 @@ def test_more_holders_of_a_passage_add_nothing_to_the_suffix_arrays(monkeypatch)
         fragments = joined(list(fragmenter.scan([text_batch(texts)], fragmenter.dtype)))
         assert_exact(texts, list(fragmenter.compare(fragments)))
     assert sorted_bytes[0] == sorted_bytes[1] > 0
+
+
+def test_copies_of_a_hot_fragment_are_not_shuffled_window_by_window():
+    fragmenter, texts = Fragmenter(50), 12 * [prose(7, 400)]
+    fragments = joined(list(fragmenter.scan([text_batch(texts)], fragmenter.dtype)))
+    search = _Search(fragmenter, SimpleNamespace(value=np.unique(fragments["anchor"])))
+    shuffled = joined(list(search._fragments([text_batch(texts)])))
+    assert shuffled["windows"].sum() == fragments["windows"].sum()
+    assert len(shuffled) <= len(fragments) + len(texts[0])
