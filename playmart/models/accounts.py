@@ -6,11 +6,12 @@ Listening habits are no such key: they are compared pair by pair, for every pair
 """
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.concurrency import run_together
+from playmart.concurrency import for_each, run_together
 from playmart.functions.text import normal_email, plain_words, sorted_words, typo_variants
 from playmart.operators.graph import connected_components
 from playmart.operators.relational import flag_matches, lookup, spread, union_all
@@ -30,6 +31,7 @@ _UNPROBED = 0.5
 # More than rounding can change a song's weight.
 _ROUNDING = 1e-6
 _LOOKALIKES_PER_SALT = 256
+_PARTS = ("name", "mailbox")
 
 
 def linked_accounts(listener: DataFrame, listener_edits: DataFrame) -> DataFrame:
@@ -75,11 +77,12 @@ def duplicate_accounts(
             lambda: materialize(play_history.select("listener_id", "song_id").distinct()),
         )
         population = max(1, profiles.select("listener_id").distinct().count())
-        names, mailboxes = (_with_typos(profiles, value, typo_length) for value in ("name", "mailbox"))
+        spellings = _telling_spellings(profiles, typo_length)
+        names, mailboxes = for_each(listener.sparkSession, partial(_respelled, profiles, spellings), _PARTS)
         rules = {
             "same_email": lambda: _shared(profiles.selectExpr("listener_id", "address AS key")),
-            "similar_name": lambda: _rare_profiles(names, population, doubt),
-            "similar_mailbox": lambda: _rare_profiles(mailboxes, population, doubt),
+            "similar_name": lambda: _rare_profiles(names, names, profiles, population, doubt),
+            "similar_mailbox": lambda: _rare_profiles(mailboxes, profiles, mailboxes, population, doubt),
             "same_habits": lambda: _same_habits(_circles(names, mailboxes), heard, population, doubt),
         }
         found = zip(rules, run_together(listener.sparkSession, *rules.values()))
@@ -147,13 +150,50 @@ def _with_typos(profiles: DataFrame, value: str, typo_length: int) -> DataFrame:
     return profiles.withColumn(value, F.explode(variants)).withColumn(value, sorted_words(value))
 
 
-def _rare_profiles(profiles: DataFrame, population: int, doubt: float) -> DataFrame:
-    """Link the accounts with the same name and mailbox, unless another holder of the name may well have it too."""
+def _telling_spellings(profiles: DataFrame, typo_length: int) -> DataFrame:
+    """Return each ``spelling`` by which a name or mailbox, the ``text``, may link two accounts.
+
+    Few spellings belong to several texts, and one shuffle of hashes finds these. A text's other spellings all have
+    the same holders, so one stands for them, unless two accounts have a whole profile with that text in common.
+    """
+    holders = (F.expr("min(listener_id) AS first_id"), F.expr("max(listener_id) AS last_id"))
+    wholes = profiles.groupBy(*_PARTS).agg(*holders).withColumn("text", F.explode(F.array(*_PARTS)))
+    texts = wholes.dropna(subset="text").groupBy("text").agg(
+        F.expr("min(first_id) < max(last_id) AS is_common"),
+        F.expr("any(first_id < last_id AND name IS NOT NULL AND mailbox IS NOT NULL) AS in_common_profile"),
+    )
+    texts = materialize(texts).withColumns({"spelling": F.col("text"), "text_hash": F.xxhash64("text")})
+    hashes = _with_typos(spread(texts, "text_hash"), "spelling", typo_length)
+    hashes = spread(hashes.selectExpr("text_hash", "xxhash64(spelling) AS hash"), "hash")
+    # A spelling's texts are one character longer than it, so the alphabet bounds each window.
+    is_shared = "min(text_hash) OVER (PARTITION BY hash) < max(text_hash) OVER (PARTITION BY hash) AS is_shared"
+    shared = hashes.selectExpr("*", is_shared).where("is_shared").groupBy("text_hash")
+    linking = texts.join(shared.agg(F.expr("collect_set(hash) AS shared")), "text_hash", "left")
+    spellings = _with_typos(spread(linking.where("is_common OR shared IS NOT NULL"), "text"), "spelling", typo_length)
+    kept_apart = "in_common_profile OR array_contains(shared, xxhash64(spelling))"
+    alike = spellings.where(f"is_common OR {kept_apart}").groupBy("text", F.expr(f"if({kept_apart}, spelling, NULL)"))
+    chosen = alike.agg(F.expr("min(spelling) AS spelling"))
+    return materialize(chosen.select("text", "spelling"))
+
+
+def _respelled(profiles: DataFrame, spellings: DataFrame, value: str) -> DataFrame:
+    """Repeat each profile for every one of the ``spellings`` of its name or mailbox."""
+    spelled = lookup(profiles, spellings.withColumnRenamed("text", value), value)
+    return materialize(spelled.withColumn(value, F.col("spelling")).select("listener_id", *_PARTS))
+
+
+def _rare_profiles(
+    profiles: DataFrame, names: DataFrame, mailboxes: DataFrame, population: int, doubt: float
+) -> DataFrame:
+    """Link the accounts with the same name and mailbox, unless another holder of the name may well have it too.
+
+    The holders of a name are counted in ``names``, and those of a mailbox in ``mailboxes``.
+    """
     both = profiles.dropna(subset=["name", "mailbox"]).groupBy("name", "mailbox")
     shared = both.agg(F.expr("count(DISTINCT listener_id) AS own"), F.expr("min(listener_id) AS first_id"))
     weighed = shared.where("own > 1")
-    for value in ("name", "mailbox"):
-        weighed = lookup(weighed, _holders(profiles, f"{value}_holders", value), value)
+    for value, held in zip(_PARTS, (names, mailboxes), strict=True):
+        weighed = lookup(weighed, _holders(held, f"{value}_holders", value), value)
     by_spelling = f"if(exists(split(name, ' '), word -> contains(mailbox, word)), {_SAME_SPELLING}, 0)"
     strangers = f"(name_holders - own) * greatest((mailbox_holders - own) / {population}, {by_spelling})"
     return lookup(profiles, materialize(weighed.where(f"{strangers} < {doubt}")), ["name", "mailbox"])
@@ -204,7 +244,7 @@ def _with_prefix(circles: DataFrame, played: DataFrame, surprise: str, needed: s
     size. A larger partner takes the same amount off every weight, down to zero, which lowers both the other songs'
     sum and their share. There is no prefix if all the account's songs would not be enough.
     """
-    levels = played.groupBy("listener_id", "songs", "audience")
+    levels = played.repartition("listener_id").groupBy("listener_id", "songs", "audience")
     levels = levels.agg(F.expr(f"sum({surprise}) AS weight"), F.expr("count(*) AS probes")).selectExpr(
         "*",
         "sum(weight) OVER (PARTITION BY listener_id ORDER BY audience DESC) AS remaining",
@@ -225,15 +265,36 @@ def _with_prefix(circles: DataFrame, played: DataFrame, surprise: str, needed: s
     return circles.join(prefixes, ["listener_id", "circle"], "left")
 
 
+def _songs_in_common(prefixes: DataFrame, played: DataFrame) -> DataFrame:
+    """Return the plays, per circle, of the songs that a ``crowd`` of its accounts played, one of them in its prefix.
+
+    The larger the table, the more circles an account is in. So its songs travel to each as a list, not row by row,
+    and those that no lookalike played go no further. A large circle is shared out among tasks by song.
+    """
+    lists = played.repartition("listener_id").groupBy("listener_id")
+    lists = lists.agg(F.expr("collect_list(struct(song_id, audience)) AS heard"), F.expr("max(songs) AS songs"))
+    share_of = f"pmod(hash(song.song_id), lookalikes div {_LOOKALIKES_PER_SALT} + 1)"
+    shares = (
+        lists.join(prefixes, "listener_id")
+        .withColumn("share", F.expr(f"explode(array_distinct(transform(heard, song -> {share_of})))"))
+        .withColumn("heard", F.expr(f"filter(heard, song -> {share_of} = share)"))
+    )
+    member = ["circle", "share", "listener_id", "songs", "max_audience"]
+    shares = spread(shares.select(*member, "heard.song_id", "heard.audience"), "circle", "share")
+    same_song = Window.partitionBy("circle", "share", "song_id")
+    songs = shares.select(*member, F.inline(F.arrays_zip("song_id", "audience"))).withColumns(
+        {"crowd": F.count("*").over(same_song), "is_probed": F.expr("max(audience <= max_audience)").over(same_song)}
+    )
+    return songs.where("crowd > 1 AND is_probed").drop("share", "is_probed")
+
+
 def _candidate_pairs(prefixes: DataFrame, played: DataFrame, surprise: str) -> DataFrame:
     """Pair each ``smaller`` account with every ``larger`` one of a circle that played songs of its prefix.
 
     ``found`` is the weight of these. ``own_songs`` and ``songs`` count all songs of the two.
     """
     key = ["circle", "song_id"]
-    songs = lookup(played, prefixes.select("listener_id", "circle", "max_audience"), "listener_id")
-    crowds = songs.groupBy(*key).agg(F.expr("count(*) AS crowd"), F.expr("any(audience <= max_audience) AS is_probed"))
-    songs = materialize(lookup(songs, crowds.where("crowd > 1 AND is_probed").drop("is_probed"), key))
+    songs = materialize(_songs_in_common(prefixes, played))
     account = F.struct("songs", "listener_id")
     probes = songs.where("audience <= max_audience")
     probes = probes.select(*key, "audience", account.alias("own"), every_salt("crowd", _LOOKALIKES_PER_SALT))

@@ -362,3 +362,25 @@ def test_there_may_be_thousands_of_genres(spark):
     assert predicted.where("predicted_genre_id = genre_id").count() >= 0.95 * len(songs)
     segments = rows_of(taste_segments(tables["play_history"], tables["song"]), "listener_id", "segment")
     assert len({(listener % 8, segment) for listener, segment in segments}) == len(set(dict(segments).values())) == 8
+
+
+def unrelated_profiles(spark, count):
+    chance = random.Random(3)
+    words = [["".join(chance.choices("abcdefghiklmnoprstuv", k=8)) for _ in range(3)] for _ in range(count)]
+    rows = [(n + 1, f"{first} {last}", f"{mailbox}@x.example") for n, (first, last, mailbox) in enumerate(words)]
+    return frame(spark, "listener_id bigint, listener_name string, email string", rows)
+
+
+def test_only_spellings_that_can_link_accounts_are_compared(spark, monkeypatch):
+    def counted(names, mailboxes, circles=accounts._circles):
+        counts.extend([names.count(), mailboxes.count()])
+        return circles(names, mailboxes)
+
+    monkeypatch.setattr(accounts, "_circles", counted)
+    twins = [(901, "Odile Varnas", "kw7zq@x.example"), (902, "Odile Vornas", "kw7zq@y.example")]
+    twins += [(903, "Teodor Quill", None), (904, "Teodor Quill", None)]
+    profiles = unrelated_profiles(spark, 200).union(frame(spark, "id bigint, name string, email string", twins))
+    counts, empty = [], inputs(spark)
+    people = duplicate_accounts(profiles, empty["listener_edits"], empty["play_history"])
+    assert rows_of(people) == [(901, 901, 2, "similar_name"), (902, 901, 2, "similar_name")]
+    assert counts == [4, 2]
