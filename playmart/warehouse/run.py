@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from playmart.operators.collation import EXACT
-from playmart.operators.relational import lookup
+from playmart.operators.relational import unknown_ids
 from playmart.sources.arrivals import folders_behind
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.store import Snapshot
@@ -26,11 +26,14 @@ class LoadRun:
     replay_history: bool = False
     collation: str = EXACT
 
-    @property
+    @cached_property
     def plays(self) -> DataFrame:
         """The plays to load. A listener known only from a replayed log has none until the source has the account."""
         plays = self.source["play_history"]
-        return lookup(plays, self.source["listener"], "listener_id", "left_semi") if self.replay_history else plays
+        if not self.replay_history:
+            return plays
+        strangers = unknown_ids(plays, self.source["listener"], "listener_id")
+        return plays.dropna(subset="listener_id").join(strangers, "listener_id", "left_anti")
 
     @property
     def play_folders(self) -> list[str]:

@@ -48,6 +48,13 @@ def plan_of(capsys, configure):
     return describe
 
 
+def test_a_replay_leaves_out_strangers_without_shuffling_the_plays(spark, source, star, plan_of):
+    offered = source["play_history"].union(frame(spark, PLAY_HISTORY.ddl, [(None, 10, DAYS[0]), PLAYS[0]]))
+    plays = LoadRun(source | {"play_history": offered}, star, FIRST_RUN, replay_history=True).plays
+    assert "Exchange hashpartitioning" not in plan_of(plays)
+    assert rows_of(plays, *PLAY) == sorted([*PLAYS, PLAYS[0], STRAYS[0]])
+
+
 def test_waiting_plays_are_found_without_shuffling_the_plays(source, star, plan_of):
     assert "Exchange hashpartitioning" not in plan_of(ledger._with_readiness(star, source["play_history"]))
     assert rows_of(star[ledger.WAITING_PLAYS.name]) == STRAYS
