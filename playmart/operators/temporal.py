@@ -15,11 +15,13 @@ MAX_VERSIONS_COMPARED = 31
 """An event is never compared with more versions than a month has days."""
 
 
-def join_version_on_day(events: DataFrame, versions: DataFrame, member: str, day: str) -> DataFrame:
+def join_version_on_day(
+    events: DataFrame, versions: DataFrame, member: str, day: str, hashed: bool = False
+) -> DataFrame:
     """Join each event to its member's version that is valid at the midnight starting ``day``.
 
     ``versions`` has ``version_no``, counting from 1, and ``from_dt`` and ``to_dt``, both included. Events
-    without a version drop out.
+    without a version drop out. If ``hashed``, the versions are hashed by partition, and no event is sorted.
 
     A plain range join compares every event of a member with every version of that member. So
     versions that span no midnight are dropped first, and members with many versions are matched
@@ -38,6 +40,7 @@ def join_version_on_day(events: DataFrame, versions: DataFrame, member: str, day
         spans = materialize(lookup(spans, busy, member, "left").select(*spans.columns, months.alias("_month")))
         events = lookup(events, busy, member, "left").select(*events.columns, _busy_month(day).alias("_month"))
         on.append("_month")
+    spans = spans.hint("shuffle_hash") if hashed else spans
     return events.join(spans, on).where(f"{day} BETWEEN _first AND _last").drop("_first", "_last", "_month")
 
 

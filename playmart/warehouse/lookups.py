@@ -16,6 +16,9 @@ from playmart.sources.table import MONTH_KEY, Tables
 from playmart.warehouse.calendar import is_loadable
 from playmart.warehouse.schema import UNKNOWN_ID
 
+LARGE_DIMENSION = 100_000
+"""Beyond this many keys, a dimension is hashed by partition when it meets a fact."""
+
 
 def key_map(star: Tables, entity: str, *extra: str) -> DataFrame:
     """Return ``<entity>_id`` and ``<entity>_key`` of a dimension's real rows, and ``extra`` columns."""
@@ -33,6 +36,16 @@ def last_key(star: Snapshot, entity: str) -> int:
     return star.marks.get(key_mark(entity), UNKNOWN_ID)
 
 
+def keys_for_facts(star: Tables, entity: str, *extra: str) -> DataFrame:
+    """Return ``key_map`` for a join with the far larger facts, which Spark would otherwise sort and spill."""
+    keys = key_map(star, entity, *extra)
+    return keys.hint("shuffle_hash") if _is_large(star, entity) else keys
+
+
+def _is_large(star: Tables, entity: str) -> bool:
+    return isinstance(star, Snapshot) and last_key(star, entity) > LARGE_DIMENSION
+
+
 def dimensions_for(star: Snapshot, batch: DataFrame) -> Tables:
     """Cut the listener and song dimensions down to a small batch's members, so that it needn't shuffle them."""
 
@@ -73,9 +86,10 @@ def play_facts(star: Tables, plays: DataFrame, run_at: datetime) -> DataFrame:
     Plays outside the loadable span, or of a listener or song that isn't loaded, drop out.
     """
     versions = key_map(star, "listener", "version_no", "from_dt", "to_dt")
-    resolved = join_version_on_day(plays.where(is_loadable("play_date")), versions, "listener_id", "play_date")
+    loadable = plays.where(is_loadable("play_date"))
+    resolved = join_version_on_day(loadable, versions, "listener_id", "play_date", _is_large(star, "listener"))
     return (
-        resolved.join(key_map(star, "song"), "song_id")
+        resolved.join(keys_for_facts(star, "song"), "song_id")
         .select("listener_key", "song_key", date_key("play_date").alias("play_date_key"))
         .withColumns({"updated_dt": moment(run_at), MONTH_KEY: F.expr("int(play_date_key div 100)")})
     )

@@ -58,3 +58,10 @@ def test_a_replay_leaves_out_strangers_without_shuffling_the_plays(spark, source
 def test_waiting_plays_are_found_without_shuffling_the_plays(source, star, plan_of):
     assert "Exchange hashpartitioning" not in plan_of(ledger._with_readiness(star, source["play_history"]))
     assert rows_of(star[ledger.WAITING_PLAYS.name]) == STRAYS
+
+
+def test_plays_are_not_sorted_to_meet_large_dimensions(source, star, plan_of, monkeypatch):
+    monkeypatch.setattr(lookups, "last_key", lambda *_: 10**7)
+    facts = lookups.play_facts(star, source["play_history"], FIRST_RUN)
+    assert "SortMergeJoin" not in plan_of(facts)
+    assert rows_of(facts) == rows_of(star["fact_play_history"])
