@@ -65,8 +65,9 @@ def entries_in_source_ids(star: Tables) -> DataFrame:
 
 def plays_in_source_ids(star: Tables, facts: DataFrame, *version_columns: str) -> DataFrame:
     """Return play ``facts`` with ``listener_id``, ``song_id``, ``play_date`` and columns of their version."""
-    with_listener = facts.join(key_map(star, "listener", *version_columns), "listener_key")
-    return with_listener.join(key_map(star, "song"), "song_key").withColumn("play_date", date_from_key("play_date_key"))
+    with_song = facts.join(keys_for_facts(star, "song"), "song_key")
+    plays = with_song.join(keys_for_facts(star, "listener", *version_columns), "listener_key")
+    return plays.withColumn("play_date", date_from_key("play_date_key"))
 
 
 def unloaded_plays(star: Tables, batch: DataFrame, facts: DataFrame) -> DataFrame:

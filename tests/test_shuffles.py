@@ -65,3 +65,10 @@ def test_plays_are_not_sorted_to_meet_large_dimensions(source, star, plan_of, mo
     facts = lookups.play_facts(star, source["play_history"], FIRST_RUN)
     assert "SortMergeJoin" not in plan_of(facts)
     assert rows_of(facts) == rows_of(star["fact_play_history"])
+
+
+def test_facts_are_not_sorted_to_get_their_source_ids_back(star, plan_of, monkeypatch):
+    monkeypatch.setattr(lookups, "last_key", lambda *_: 10**7)
+    plays = lookups.plays_in_source_ids(star, star["fact_play_history"])
+    assert "SortMergeJoin" not in plan_of(plays)
+    assert rows_of(plays, *PLAY) == PLAYS
