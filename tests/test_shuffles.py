@@ -72,3 +72,14 @@ def test_facts_are_not_sorted_to_get_their_source_ids_back(star, plan_of, monkey
     plays = lookups.plays_in_source_ids(star, star["fact_play_history"])
     assert "SortMergeJoin" not in plan_of(plays)
     assert rows_of(plays, *PLAY) == PLAYS
+
+
+def test_a_few_keys_are_deleted_without_a_shuffle_by_key(spark, source, tmp_path, plan_of, monkeypatch):
+    with TableStore(spark, tmp_path).change() as change:
+        change.create(PLAY_HISTORY)
+        change.append("play_history", source["play_history"])
+        spared = []
+        monkeypatch.setattr(change, "replace_partitions", lambda _name, _partitions, rows: spared.append(rows))
+        delete_keys(change, "play_history", source["listener"], "listener_id")
+        assert "Exchange hashpartitioning" not in plan_of(spared[0])
+        assert rows_of(spared[0], *PLAY) == STRAYS[1:]
