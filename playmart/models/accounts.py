@@ -135,7 +135,8 @@ def _comparable_profiles(typed: DataFrame, typo_length: int, filler_names: int)
         F.when(email.contains("@"), F.concat(mailbox, F.lit("@"), F.substring_index(email, "@", -1))).alias("address"),
     )
     profiles = materialize(spread(profiles, *profiles.columns).distinct())
-    spellings = _with_typos(profiles.dropna(subset="address"), "name", typo_length)
+    crowded = _holders(profiles, "holders", "address").where(f"holders >= {filler_names}")
+    spellings = _with_typos(materialize(lookup(profiles, crowded, "address", "left_semi")), "name", typo_length)
     kin = lookup(spellings, _holders(spellings, "kin", "address", "name"), ["address", "name"], "left")
     holders = kin.groupBy("address", "listener_id").agg(F.expr("coalesce(max(kin), 1) AS kin"))
     is_filler = F.expr(f"count_if(kin = 1) >= greatest({filler_names}, max(kin) + 1) AS is_filler")

@@ -384,3 +384,15 @@ def test_only_spellings_that_can_link_accounts_are_compared(spark, monkeypatch):
     people = duplicate_accounts(profiles, empty["listener_edits"], empty["play_history"])
     assert rows_of(people) == [(901, 901, 2, "similar_name"), (902, 901, 2, "similar_name")]
     assert counts == [4, 2]
+
+
+def test_only_the_holders_of_a_crowded_address_are_spelled_out_to_find_fillers(spark, monkeypatch):
+    def counted(profiles, *options, with_typos=accounts._with_typos):
+        counts.append(profiles.count())
+        return with_typos(profiles, *options)
+
+    monkeypatch.setattr(accounts, "_with_typos", counted)
+    counts, email = [], F.expr("if(listener_id <= 5, 'none@x.example', email)")
+    profiles = accounts._comparable_profiles(unrelated_profiles(spark, 200).withColumn("email", email), 6, 5)
+    assert rows_of(profiles.where("address IS NULL"), "listener_id") == [(1,), (2,), (3,), (4,), (5,)]
+    assert counts == [5]
