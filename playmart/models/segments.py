@@ -20,7 +20,9 @@ def taste_segments(play_history: DataFrame, song: DataFrame, segments: int = 8,
     with ScratchScope() as scope:
         axes = number_rows(song.select("genre_id").dropna().distinct(), ["genre_id"], "axis")
         song_axes = lookup(song, axes, "genre_id", "left").selectExpr("song_id", "coalesce(axis, 0) AS axis")
-        counts = lookup(play_history, song_axes, "song_id").groupBy("listener_id", "axis").count()
+        # A sort-merge join would hold all plays of a hit song in one task's memory.
+        plays = lookup(play_history, song_axes.hint("shuffle_hash"), "song_id")
+        counts = plays.groupBy("listener_id", "axis").count()
         mixes = counts.groupBy("listener_id").agg(
             F.expr("sum(count) AS play_count"), F.expr("sort_array(collect_list(struct(axis, count))) AS mix")
         )

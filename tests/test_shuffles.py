@@ -83,3 +83,15 @@ def test_a_few_keys_are_deleted_without_a_shuffle_by_key(spark, source, tmp_path
         delete_keys(change, "play_history", source["listener"], "listener_id")
         assert "Exchange hashpartitioning" not in plan_of(spared[0])
         assert rows_of(spared[0], *PLAY) == STRAYS[1:]
+
+
+def test_tastes_are_counted_without_sorting_the_plays(source, plan_of, monkeypatch):
+    def noted(tastes):
+        plans.append(plan_of(tastes))
+        return tastes.limit(0)
+
+    plans = []
+    monkeypatch.setattr(segments, "materialize", noted)
+    segments.taste_segments(source["play_history"], source["song"])
+    (with_songs,) = (line for line in plans[0].splitlines() if "Inner" in line)
+    assert "ShuffledHashJoin" in with_songs and "BuildRight" in with_songs
