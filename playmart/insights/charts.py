@@ -26,8 +26,10 @@ def monthly_rollup(play_history: DataFrame, listener: DataFrame, song: DataFrame
     Each grain's distinct members are derived from those of the finer grain. A rollup with two distinct
     counts would instead shuffle twelve copies of every play.
     """
-    plays = lookup(play_history.where(is_loadable("play_date")), listener, "listener_id", "left_semi")
-    plays = lookup(plays, _song_groups(song), "song_id")
+    # Sort-merge joins would hold all plays of a busy listener or a hit song in one task's memory.
+    plays = play_history.where(is_loadable("play_date"))
+    plays = lookup(plays, listener.hint("shuffle_hash"), "listener_id", "left_semi")
+    plays = lookup(plays, _song_groups(song).hint("shuffle_hash"), "song_id")
     facts = plays.withColumns({MONTH_KEY: month_key("play_date"), "plays": F.lit(1)})
     parts = []
     for member in ("listener", "song"):

@@ -95,3 +95,9 @@ def test_tastes_are_counted_without_sorting_the_plays(source, plan_of, monkeypat
     segments.taste_segments(source["play_history"], source["song"])
     (with_songs,) = (line for line in plans[0].splitlines() if "Inner" in line)
     assert "ShuffledHashJoin" in with_songs and "BuildRight" in with_songs
+
+
+def test_the_rollup_does_not_sort_the_plays(source, plan_of):
+    summary = monthly_rollup(source["play_history"], source["listener"], source["song"])
+    assert "SortMergeJoin" not in plan_of(summary)
+    assert rows_of(summary.where("grain = 'total'"), "play_count", "listener_count", "song_count") == [(40, 2, 2)]
