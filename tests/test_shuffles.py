@@ -85,6 +85,18 @@ def test_a_few_keys_are_deleted_without_a_shuffle_by_key(spark, source, tmp_path
         assert rows_of(spared[0], *PLAY) == STRAYS[1:]
 
 
+def test_facts_are_added_up_before_they_meet_the_unknown_songs(star, monkeypatch):
+    def counted(rows, *others, flag_matches=audit.flag_matches):
+        counts.append(rows.count())
+        return flag_matches(rows, *others)
+
+    counts = []
+    monkeypatch.setattr(audit, "flag_matches", counted)
+    facts = audit.count_unknown_rows(star).where("table_name LIKE 'fact%'")
+    assert rows_of(facts) == [("fact_play_history", 40, 30), ("fact_playlist_song", 0, 0)]
+    assert counts[-2:] == [40, 4]
+
+
 def test_tastes_are_counted_without_sorting_the_plays(source, plan_of, monkeypatch):
     def noted(tastes):
         plans.append(plan_of(tastes))
