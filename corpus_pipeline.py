@@ -53,7 +53,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the token ids of each row, repeated or not, and digests of them and their decoding. A null has none."""
-    # Both of this stage's jobs carry all ranks in their plans, and need the room.
+    # Both of this stage's jobs send all ranks to their tasks, and need the room.
     release_finished_jobs(spark)
     tokens = token_report(docs)
     release_finished_jobs(spark)

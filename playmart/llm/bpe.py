@@ -1,6 +1,6 @@
 """Byte-level BPE: encode texts by a vocabulary of ranks, and decode token ids.
 
-Spark's higher-order functions fold the merges over the bytes of a word, looking up ranks in a literal map.
+Spark's higher-order functions fold the merges over the bytes of a word, looking up ranks in a constant map.
 Most words of a corpus are repeats, so only distinct words are folded: the common ones once for the whole
 corpus, and the others once per block of documents that holds them. Nothing is joined or grouped by word.
 """
@@ -20,12 +20,12 @@ import pyarrow.parquet as pq
 import regex
 import zstandard
 from pyspark import Broadcast, SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays
 from playmart.llm.arrays import Batches
-from playmart.llm.frames import constant, let, shuffle_partitions, written_steps
+from playmart.llm.frames import large_constant, let, shuffle_partitions, written_steps
 from playmart.llm.words import Words
 from playmart.operators.relational import spread
 from playmart.scratch import materialize, new_location
@@ -115,7 +115,7 @@ class BytePairCoder:
         blocks = blocks.withColumn("sender", F.spark_partition_id())
         blocks = blocks.repartitionById(shuffle_partitions(docs.sparkSession), "sender")
         long_words = F.filter("words", lambda word: F.length(word) > LONGEST_FOLDED_WORD)
-        merged = blocks.select("doc_ids", "texts", "phrases", self._folded_words(), long_words.alias("long_words"))
+        merged = self._folded(blocks).select("doc_ids", "texts", "phrases", "tokens", long_words.alias("long_words"))
         assemble = partial(_assemble_blocks, docs.sparkSession.sparkContext.broadcast(self.ranks), common, finish)
         return merged.mapInArrow(assemble, f"doc_id {id_type}, {columns}")
 
@@ -136,22 +136,23 @@ class BytePairCoder:
         lots = spread(common, "lot").groupBy("lot").agg(F.collect_list("word").alias("words"))
         path = new_location(spark, "common-words")
         with written_steps(spark):
-            materialize(lots).select(F.inline(F.arrays_zip("words", self._folded_words()))).write.parquet(path)
+            self._folded(materialize(lots)).select(F.inline(F.arrays_zip("words", "tokens"))).write.parquet(path)
         files = sorted(spark.read.parquet(path).inputFiles())
         for file in files:
             spark.sparkContext.addFile(file)
         return [file.rpartition("/")[2] for file in files]
 
-    def _folded_words(self) -> Column:
-        tokens = let(self._rank_map(), lambda ranks: F.transform("words", lambda word: _Fold(ranks, word).tokens()))
-        return tokens.alias("tokens")
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """Add the ``tokens`` of each row's ``words``."""
+        tokens = let(F.col("ranks"), lambda ranks: F.transform("words", lambda word: _Fold(ranks, word).tokens()))
+        return rows.withColumn("ranks", self._rank_map(rows.sparkSession)).withColumn("tokens", tokens).drop("ranks")
 
-    def _rank_map(self) -> Column:
+    def _rank_map(self, spark: SparkSession) -> Column:
         """Spark searches a map from end to end, so the ranks are dealt into many small maps by a checksum."""
         buckets = [{} for _ in range(_RANK_BUCKETS)]
         for piece, rank in self.ranks.items():
             buckets[zlib.crc32(piece) % _RANK_BUCKETS][piece.hex().upper()] = rank << _POSITION_BITS
-        return constant(buckets, "array<map<string, int>>")
+        return large_constant(spark, buckets, "array<map<string, int>>")
 
 
 def _decoded(token_ids: pa.ListArray, pieces: pa.Array) -> pa.Array:

@@ -41,6 +41,14 @@ def test_ties_merge_leftmost_and_rows_are_kept_as_they_come(spark):
     assert rows_of(odd_ids.select(coder.decode(F.col("col1")))) == [(b"",), (b"aa\xff",)]
 
 
+def test_the_plan_does_not_spell_out_the_vocabulary(spark, capsys):
+    pairs = {bytes(divmod(number, 256)): 256 + number for number in range(30_000)}
+    encoded = BytePairCoder(SINGLE_BYTES | pairs).encode(documents(spark, [(1, "abc")]))
+    assert encoded.collect() == [(1, [pairs[b"ab"], 99])]
+    encoded.explain("formatted")
+    assert len(capsys.readouterr().out) < 100_000
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256"):
         BytePairCoder({b"a": 0})
