@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.errors import KeyViolation
 from playmart.operators.constraints import bad_keys
+from playmart.operators.parcels import Lots
 from playmart.operators.relational import union_all
 from playmart.sources.table import Table, Tables
 
@@ -34,6 +35,12 @@ class KeyPolicy(Enum):
         """Return ``rows`` of ``table`` as a job under this policy takes them in."""
         return rows.dropna().distinct() if self is KeyPolicy.MERGE_COPIES and not _is_entity(table) else rows
 
+    def admit_in_lots(self, keys: DataFrame, lots: Lots, partition: Column) -> DataFrame:
+        """Admit the ``keys`` of very many plays or entries, and arrange them by ``partition``, in one shuffle."""
+        if self is not KeyPolicy.MERGE_COPIES:
+            return lots.gather(keys, partition)
+        return lots.add_up(keys.dropna().selectExpr("*", "1L AS copies"), partition, "copies").drop("copies")
+
     def check(self, source: Tables, tables: Sequence[Table]) -> None:
         """Raise ``KeyViolation`` if this policy refuses one of ``tables``."""
         checked = [table for table in tables if self is KeyPolicy.REFUSE or _is_entity(table)]

@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.functions.dates import moment
+from playmart.functions.dates import moment, month_key
 from playmart.operators.changes import diff_rows
+from playmart.operators.parcels import Lots
 from playmart.operators.skipping import days_of, near_days
 from playmart.scratch import materialize
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import PLAY, PLAY_HISTORY, PLAYLIST_SONG
 from playmart.sources.rewrite import rewrite_buckets
 from playmart.sources.store import Change, Snapshot
+from playmart.sources.table import BUCKET, MONTH_KEY
 from playmart.warehouse import ledger
 from playmart.warehouse.ledger import PlayChanges, PlayScan
-from playmart.warehouse.lookups import key_map, play_facts, plays_in_source_ids, unloaded_plays
+from playmart.warehouse.lookups import (
+    key_map,
+    month_of_fact,
+    play_facts,
+    plays_in_source_ids,
+    stamped_plays,
+    unloaded_plays,
+)
 from playmart.warehouse.run import LoadRun
 from playmart.warehouse.schema import FACT_PLAY_HISTORY, FACT_PLAYLIST_SONG
 
@@ -24,18 +33,22 @@ from playmart.warehouse.schema import FACT_PLAY_HISTORY, FACT_PLAYLIST_SONG
 def load_playlist_entries(warehouse: Change, run: LoadRun) -> None:
     """Mirror the source's playlist entries. No stored one is shuffled, and only changed buckets are rewritten."""
     name, pair = FACT_PLAYLIST_SONG.name, list(FACT_PLAYLIST_SONG.key)
-    entries = (
-        run.keys.admit(run.source["playlist_song"], PLAYLIST_SONG)
-        .join(key_map(warehouse, "playlist"), "playlist_id")
-        .join(key_map(warehouse, "song"), "song_id")
-        .select(*pair)
-    )
+    offered = run.source["playlist_song"].select("playlist_id", "song_id")
+    entries = offered.join(key_map(warehouse, "playlist"), "playlist_id").join(key_map(warehouse, "song"), "song_id")
+    entries = entries.select(*pair)
     if not warehouse.has_files(name):
         warehouse.create(FACT_PLAYLIST_SONG)
-        warehouse.append(name, entries.withColumn("updated_dt", moment(run.at)))
+        bucket = warehouse.layout(name).partitioning[BUCKET]
+        # Ids fall into buckets as evenly as keys do, and can be counted without a lookup.
+        lots = Lots.of(offered.toDF(*pair).select(bucket))
+        entries = run.keys.admit_in_lots(entries, lots, bucket) if lots else run.keys.admit(entries, PLAYLIST_SONG)
+        warehouse.append(name, entries.withColumn("updated_dt", moment(run.at)), arranged=bool(lots))
         return
+    entries = entries.repartition(warehouse.layout(name).buckets, *pair)
     with warehouse.read_bucketed(name) as stored:
-        differences = materialize(diff_rows(stored.select(*pair), entries, pair).select(*pair, "change"))
+        # Copies of a stored entry make no difference, so only those of the new ones need merging.
+        differences = diff_rows(stored.select(*pair), entries, pair).select(*pair, "change")
+        differences = materialize(run.keys.admit(differences, PLAYLIST_SONG))
     if touched := warehouse.partitions_of(name, differences):
         added = differences.where("change = 'inserted'").withColumn("updated_dt", moment(run.at))
         rewrite_buckets(warehouse, name, touched, differences, added)
@@ -46,12 +59,8 @@ def load_plays(warehouse: Change, run: LoadRun) -> None:
 
     After the first load, only the plays that the ledger can't vouch for are read and compared with the fact.
     """
-    name, keys_checked = FACT_PLAY_HISTORY.name, run.keys is KeyPolicy.REFUSE
+    keys_checked = run.keys is KeyPolicy.REFUSE
     warehouse.ensure(FACT_PLAY_HISTORY, *ledger.TABLES)
-
-    def append(new: DataFrame) -> None:
-        warehouse.append(name, play_facts(warehouse, run.keys.admit(new, PLAY_HISTORY), run.at))
-
     if not any(warehouse.has_files(table.name) for table in (FACT_PLAY_HISTORY, *ledger.TABLES)):
         unloaded, scan = run.plays, PlayScan.of(warehouse, run.plays, run.play_folders)
         steps = [partial(ledger.record_scan, warehouse, scan, scan.fingerprints())]
@@ -67,22 +76,34 @@ def load_plays(warehouse: Change, run: LoadRun) -> None:
         if released is not None:
             unloaded = _with_released(warehouse, run.plays, released, unloaded)
     if unloaded is not None:
-        steps += [partial(append, unloaded), partial(ledger.record_waiting, warehouse, unloaded)]
+        steps += [partial(_append_plays, warehouse, run, unloaded), partial(ledger.record_waiting, warehouse, unloaded)]
     run_together(warehouse.spark, *steps)
     ledger.record_load(warehouse, keys_checked)
 
 
+def _append_plays(warehouse: Change, run: LoadRun, plays: DataFrame) -> None:
+    if lots := Lots.of(plays.select(month_key("play_date"))):
+        keys = play_facts(warehouse, plays, run.at).select("play_date_key", "listener_key", "song_key")
+        facts = stamped_plays(run.keys.admit_in_lots(keys, lots, month_of_fact()), run.at)
+    else:
+        facts = play_facts(warehouse, run.keys.admit(plays, PLAY_HISTORY), run.at)
+    warehouse.append(FACT_PLAY_HISTORY.name, facts, arranged=bool(lots))
+
+
 def _unloaded(warehouse: Snapshot, changes: PlayChanges) -> DataFrame:
     """Return the due plays that the fact lacks.
 
     Plays are recognized by source ids. A version key would not do: a play dated ahead of the load
     resolves to another version once its listener changes, and would be loaded twice.
     """
-    facts = plays_in_source_ids(warehouse, warehouse.read_days(FACT_PLAY_HISTORY.name, changes.dated_days))
+    stored, month = warehouse.read_days(FACT_PLAY_HISTORY.name, changes.dated_days), month_key("play_date")
+    play = ("play_date", "listener_id", "song_id")
     # Spark would move an anti join ahead of the choice of cells, and shuffle the plays of all others too.
-    loaded = changes.in_changed_cells(facts).selectExpr(*PLAY, "true AS is_loaded")
-    sides = loaded.union(changes.due.selectExpr(*PLAY, "false")).groupBy(*PLAY)
-    return materialize(sides.agg(F.expr("max(is_loaded) AS is_loaded")).where("NOT is_loaded").select(*PLAY))
+    loaded = changes.in_changed_cells(plays_in_source_ids(warehouse, stored)).selectExpr(*play, "1L AS facts")
+    sides = loaded.union(changes.due.selectExpr(*play, "0L"))
+    lots = Lots.of(stored.select(MONTH_KEY).union(changes.due.select(month)))
+    counted = lots.add_up(sides, month, "facts") if lots else sides.groupBy(*play).agg(F.expr("sum(facts) AS facts"))
+    return materialize(counted.where("facts = 0").select(*PLAY))
 
 
 def _with_released(warehouse: Snapshot, plays: DataFrame, released: DataFrame, unloaded: DataFrame | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import for_each
@@ -89,8 +89,15 @@ def play_facts(star: Tables, plays: DataFrame, run_at: datetime) -> DataFrame:
     versions = key_map(star, "listener", "version_no", "from_dt", "to_dt")
     loadable = plays.where(is_loadable("play_date"))
     resolved = join_version_on_day(loadable, versions, "listener_id", "play_date", _is_large(star, "listener"))
-    return (
-        resolved.join(keys_for_facts(star, "song"), "song_id")
-        .select("listener_key", "song_key", date_key("play_date").alias("play_date_key"))
-        .withColumns({"updated_dt": moment(run_at), MONTH_KEY: F.expr("int(play_date_key div 100)")})
-    )
+    keyed = resolved.join(keys_for_facts(star, "song"), "song_id")
+    return stamped_plays(keyed.select("listener_key", "song_key", date_key("play_date").alias("play_date_key")), run_at)
+
+
+def stamped_plays(keys: DataFrame, run_at: datetime) -> DataFrame:
+    """Make whole facts of the three ``keys`` of plays."""
+    return keys.withColumns({"updated_dt": moment(run_at), MONTH_KEY: month_of_fact()})
+
+
+def month_of_fact() -> Column:
+    """Return the month (``yyyyMM``) of ``play_date_key``."""
+    return F.expr("int(play_date_key div 100)")
