@@ -91,6 +91,7 @@ class Metrics(ABC):
             lambda: roll_up("song", self._month_ago, self._quarter_ago, self._lapse_horizon),
             lambda: roll_up("listener"),
         )
+        self._song_months, self._song_totals = self._by_song, materialize(sum_plays(self._by_song, "song"))
 
     def avg_monthly_plays(self) -> DataFrame:
         """Mean plays per listener and calendar month, over the months in which the listener played."""
@@ -99,7 +100,7 @@ class Metrics(ABC):
 
     def top_songs(self, k: int = 5) -> DataFrame:
         """The most played songs of all time. Songs with the same name and artist name count as one."""
-        return self._song_chart(self._by_song, k).select("artist_name", "song_name", "play_count")
+        return self._song_chart(self._song_totals, k).select("artist_name", "song_name", "play_count")
 
     def new_listener_plays(self) -> DataFrame:
         """All plays by listeners who signed up in the trailing year."""
@@ -109,7 +110,7 @@ class Metrics(ABC):
 
     def top_genres(self, k: int = 3) -> DataFrame:
         """The most played genres of all time."""
-        return self._genre_chart(self._by_song, k)
+        return self._genre_chart(self._song_totals, k)
 
     @abstractmethod
     def top_fans(self, artists: int = 5, k: int = 3) -> DataFrame:
@@ -133,7 +134,7 @@ class Metrics(ABC):
 
     def top_song_timeline(self, k: int = 5) -> DataFrame:
         """Monthly plays of the most played songs of all time; ties go to the lower song id."""
-        picked = most_played(self._with_song_id(sum_plays(self._by_song, "song")), k, "song_id")
+        picked = most_played(self._with_song_id(self._song_totals), k, "song_id")
         months = sum_plays(self._by_song.join(F.broadcast(picked), "song", "left_semi"), "song", MONTH_KEY)
         # At most k rows per calendar month, so the catalog need not be shuffled to name them.
         return self._timeline(self._titles_of_few(months), "song_name", "artist_name")
@@ -216,6 +217,15 @@ class Metrics(ABC):
     def _by_song(self) -> DataFrame:
         return self._plays
 
+    @cached_property
+    def _song_totals(self) -> DataFrame:
+        return sum_plays(self._by_song, "song")
+
+    @cached_property
+    def _song_months(self) -> DataFrame:
+        """The plays in one row, or very few, per song and month."""
+        return sum_plays(self._by_song, "song", MONTH_KEY)
+
     @cached_property
     def _by_listener(self) -> DataFrame:
         return self._plays
@@ -236,7 +246,7 @@ class Metrics(ABC):
 
     def _fans(self, song_artists: DataFrame, artists: int) -> DataFrame:
         """Return each listener's plays of the top artists, given ``song`` with ``artist_id``."""
-        played = sum_plays(self._by_song, "song").join(song_artists, "song")
+        played = self._song_totals.join(song_artists, "song")
         # Once written, these few songs have a known size, and Spark can spare the plays a shuffle.
         songs = materialize(among_most_played(song_artists, played, "artist_id", artists).select("song"))
         counts = self._per_account(sum_plays(self._plays.join(songs, "song", "left_semi"), "listener"))
@@ -251,8 +261,7 @@ class Metrics(ABC):
     @in_own_scope
     def _top_genre_months(self, song_genres: DataFrame, genre: str, k: int) -> DataFrame:
         """Return plays per ``genre`` and month for the ``k`` most played genres."""
-        songs = sum_plays(self._by_song, "song", MONTH_KEY)
-        months = materialize(sum_plays(songs.join(song_genres, "song"), genre, MONTH_KEY))
+        months = materialize(sum_plays(self._song_months.join(song_genres, "song"), genre, MONTH_KEY))
         return among_most_played(months, months, genre, k)
 
     def _timeline(self, plays: DataFrame, *series: str) -> DataFrame:
@@ -261,7 +270,7 @@ class Metrics(ABC):
 
     def _ratio_chart(self, entries: DataFrame, titles: DataFrame, keep_unplayed: bool, k: int) -> DataFrame:
         listed = entries.groupBy("song").agg(F.expr("count(*) AS playlist_count"))
-        counts = listed.join(sum_plays(self._by_song, "song"), "song", "left" if keep_unplayed else "inner")
+        counts = listed.join(self._song_totals, "song", "left" if keep_unplayed else "inner")
         return (
             counts.join(titles, "song")
             .select("artist_name", "song_name", "playlist_count", "play_count")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.operators import parcels
 from playmart.plans.dates import AS_OF, FIRST_RUN, SECOND_RUN
 from playmart.sources.keys import KeyPolicy
@@ -88,3 +89,11 @@ def test_copies_are_merged_on_the_way_to_their_partition_and_no_play_loads_twice
     star = load_warehouse(spark, inputs(spark, **second), tmp_path, SECOND_RUN, keys=KeyPolicy.MERGE_COPIES).loaded()
     assert rows_of(lookups.plays_in_source_ids(star, star["fact_play_history"]), *PLAY) == PLAYS
     assert rows_of(lookups.entries_in_source_ids(star), "playlist_id", "song_id") == [*ENTRIES[1:], (70, 10)]
+
+
+def test_the_all_time_charts_of_a_report_share_one_total_per_song(spark, star):
+    metrics = WarehouseMetrics(star, AS_OF)
+    metrics.share_scans()
+    for chart, counts in ((metrics.top_songs(), [(18,)] * 3), (metrics.top_genres(), [(54,)])):
+        assert spark.read.parquet(*(file for file in chart.inputFiles() if "/stage-" in file)).count() == len(SONGS)
+        assert rows_of(chart, "play_count") == counts
