@@ -49,6 +49,23 @@ def lookup(rows: DataFrame, other: DataFrame, key: str | Sequence[str], how: str
     return rows.selectExpr("*", stand_in).join(others, ["_key", *rest], how).drop("_key")
 
 
+def translate_by_blocks(rows: DataFrame, pairs: DataFrame, known: str, wanted: str) -> DataFrame | None:
+    """Join the bigint ``wanted`` to ``rows`` without shuffling them, from ``pairs`` that hold each ``known`` once.
+
+    Where neighbouring numbers have neighbouring translations, as serial ids and their keys do, up to 64 pairs fit in
+    one row, at a byte each. If even those rows are too many to broadcast, the result is ``None``.
+    """
+    groups = pairs.dropna().groupBy(F.expr(f"shiftright({known}, 6) AS _block"), F.expr(f"{wanted} & -256 AS _base"))
+    offsets = f"map_from_entries(collect_list(struct(int({known} & 63), tinyint(({wanted} & 255) - 128)))) AS _offsets"
+    by_place = "transform(sequence(0, 63), place -> try_element_at(_offsets, place)) AS _offsets"
+    blocks = materialize(groups.agg(F.expr(offsets)).selectExpr("_block", "_base", by_place))
+    if blocks.count() > MAX_BROADCAST_ROWS:
+        return None
+    near = rows.join(F.broadcast(blocks), F.expr(f"shiftright({known}, 6) = _block"))
+    translated = near.selectExpr(*rows.columns, f"_base | (_offsets[int({known} & 63)] + 128) AS {wanted}")
+    return translated.where(f"{wanted} IS NOT NULL")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Return each key's first row in ``order``. Every task reduces its own rows before the shuffle."""
     first = F.min_by(F.struct(*rows.columns), F.struct(*order))

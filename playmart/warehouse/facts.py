@@ -19,12 +19,12 @@ from playmart.sources.table import BUCKET, MONTH_KEY
 from playmart.warehouse import ledger
 from playmart.warehouse.ledger import PlayChanges, PlayScan
 from playmart.warehouse.lookups import (
-    key_map,
     month_of_fact,
     play_facts,
     plays_in_source_ids,
     stamped_plays,
     unloaded_plays,
+    with_key,
 )
 from playmart.warehouse.run import LoadRun
 from playmart.warehouse.schema import FACT_PLAY_HISTORY, FACT_PLAYLIST_SONG
@@ -34,8 +34,7 @@ def load_playlist_entries(warehouse: Change, run: LoadRun) -> None:
     """Mirror the source's playlist entries. No stored one is shuffled, and only changed buckets are rewritten."""
     name, pair = FACT_PLAYLIST_SONG.name, list(FACT_PLAYLIST_SONG.key)
     offered = run.source["playlist_song"].select("playlist_id", "song_id")
-    entries = offered.join(key_map(warehouse, "playlist"), "playlist_id").join(key_map(warehouse, "song"), "song_id")
-    entries = entries.select(*pair)
+    entries = with_key(warehouse, with_key(warehouse, offered, "playlist"), "song").select(*pair)
     if not warehouse.has_files(name):
         warehouse.create(FACT_PLAYLIST_SONG)
         bucket = warehouse.layout(name).partitioning[BUCKET]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import for_each
 from playmart.functions.dates import date_from_key, date_key, moment
+from playmart.operators.relational import translate_by_blocks
 from playmart.operators.skipping import matching
 from playmart.operators.temporal import join_version_on_day
 from playmart.scratch import materialize
@@ -42,6 +43,21 @@ def keys_for_facts(star: Tables, entity: str, *extra: str) -> DataFrame:
     return keys.hint("shuffle_hash") if _is_large(star, entity) else keys
 
 
+def with_key(star: Tables, rows: DataFrame, entity: str) -> DataFrame:
+    """Join ``<entity>_key`` by ``<entity>_id``, from a dimension with one row per member."""
+    return _translated(star, rows, entity, f"{entity}_id", f"{entity}_key")
+
+
+def with_id(star: Tables, facts: DataFrame, entity: str) -> DataFrame:
+    """Join ``<entity>_id`` by ``<entity>_key``."""
+    return _translated(star, facts, entity, f"{entity}_key", f"{entity}_id")
+
+
+def _translated(star: Tables, rows: DataFrame, entity: str, known: str, wanted: str) -> DataFrame:
+    in_place = translate_by_blocks(rows, key_map(star, entity), known, wanted) if _is_large(star, entity) else None
+    return rows.join(keys_for_facts(star, entity), known) if in_place is None else in_place
+
+
 def _is_large(star: Tables, entity: str) -> bool:
     return isinstance(star, Snapshot) and last_key(star, entity) > LARGE_DIMENSION
 
@@ -65,8 +81,11 @@ def entries_in_source_ids(star: Tables) -> DataFrame:
 
 def plays_in_source_ids(star: Tables, facts: DataFrame, *version_columns: str) -> DataFrame:
     """Return play ``facts`` with ``listener_id``, ``song_id``, ``play_date`` and columns of their version."""
-    with_song = facts.join(keys_for_facts(star, "song"), "song_key")
-    plays = with_song.join(keys_for_facts(star, "listener", *version_columns), "listener_key")
+    plays = with_id(star, facts, "song")
+    if version_columns:
+        plays = plays.join(keys_for_facts(star, "listener", *version_columns), "listener_key")
+    else:
+        plays = with_id(star, plays, "listener")
     return plays.withColumn("play_date", date_from_key("play_date_key"))
 
 

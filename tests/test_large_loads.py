@@ -3,7 +3,7 @@
 import pytest
 
 from playmart.metrics.warehouse import WarehouseMetrics
-from playmart.operators import parcels
+from playmart.operators import parcels, relational
 from playmart.plans.dates import AS_OF, FIRST_RUN, SECOND_RUN
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import PLAY
@@ -97,3 +97,21 @@ def test_the_all_time_charts_of_a_report_share_one_total_per_song(spark, star):
     for chart, counts in ((metrics.top_songs(), [(18,)] * 3), (metrics.top_genres(), [(54,)])):
         assert spark.read.parquet(*(file for file in chart.inputFiles() if "/stage-" in file)).count() == len(SONGS)
         assert rows_of(chart, "play_count") == counts
+
+
+def test_entries_and_facts_change_between_ids_and_keys_without_a_shuffle(spark, star, shuffles_of):
+    entries = inputs(spark, playlist_song=[*ENTRIES, (59, 10), (60, 11), (None, 10)])["playlist_song"]
+    keyed = lookups.with_key(star, lookups.with_key(star, entries, "playlist"), "song")
+    plays = lookups.plays_in_source_ids(star, star["fact_play_history"])
+    assert shuffles_of(keyed) == shuffles_of(plays) == []
+    assert rows_of(keyed) == [(playlist, song, playlist - 59, SONGS.index(song) + 1) for playlist, song in ENTRIES]
+    assert rows_of(plays, *PLAY) == PLAYS
+
+
+def test_any_numbers_are_translated_and_too_many_blocks_get_a_plain_join(spark, star, monkeypatch):
+    numbers = [(-(2**63), 2**63 - 1), (-1, 255), (0, 256), (1, 256), (63, -1), (64, 0), (2**63 - 1, -(2**63))]
+    pairs = frame(spark, "a bigint, b bigint", numbers)
+    rows = frame(spark, "a bigint", [(None,), (2,), *(pair[:1] for pair in numbers)])
+    assert rows_of(relational.translate_by_blocks(rows, pairs, "a", "b")) == numbers
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    assert rows_of(lookups.plays_in_source_ids(star, star["fact_play_history"]), *PLAY) == PLAYS
