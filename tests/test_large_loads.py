@@ -2,11 +2,14 @@
 
 import pytest
 
+from playmart.errors import KeyViolation
+from playmart.ingest.build import build_source
 from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.operators import parcels, relational
 from playmart.plans.dates import AS_OF, FIRST_RUN, SECOND_RUN
+from playmart.quality import audit
 from playmart.sources.keys import KeyPolicy
-from playmart.sources.model import PLAY
+from playmart.sources.model import PLAY, PLAY_HISTORY, PLAYLIST, PLAYLIST_SONG
 from playmart.sources.store import Change, TableStore
 from playmart.warehouse import lookups
 from playmart.warehouse.load import load_warehouse
@@ -115,3 +118,18 @@ def test_any_numbers_are_translated_and_too_many_blocks_get_a_plain_join(spark,
     assert rows_of(relational.translate_by_blocks(rows, pairs, "a", "b")) == numbers
     monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
     assert rows_of(lookups.plays_in_source_ids(star, star["fact_play_history"]), *PLAY) == PLAYS
+
+
+def test_keys_are_checked_in_lots(spark, monkeypatch):
+    monkeypatch.delattr("playmart.sources.keys.bad_keys")
+    source = inputs(spark, play_history=[*PLAYS, PLAYS[0], (70, 10, None)], playlist_song=[*ENTRIES, ENTRIES[0]])
+    with pytest.raises(KeyViolation, match="2 in play_history, such as {1, 10, 2025-04-10}; 1 in playlist_song"):
+        KeyPolicy.REFUSE.check(source, [PLAY_HISTORY, PLAYLIST_SONG])
+
+
+def test_only_the_rows_that_differ_leave_their_bucket_to_be_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(audit, "LARGE_REWRITE", 0)
+    states = (TABLES["playlist"], [*TABLES["playlist"][2:], (61, "Mix", 1), (71, None, None)])
+    before, after = (build_source(spark, inputs(spark, playlist=rows), tmp_path, [PLAYLIST]) for rows in states)
+    assert [side.count() for side in audit._possible_changes(before, after, PLAYLIST)] == [2, 2]
+    assert rows_of(audit.count_changes(before, after, [PLAYLIST])) == [("playlist", 1, 1, 1, 11)]
