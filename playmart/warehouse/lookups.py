@@ -107,8 +107,12 @@ def play_facts(star: Tables, plays: DataFrame, run_at: datetime) -> DataFrame:
     """
     versions = key_map(star, "listener", "version_no", "from_dt", "to_dt")
     loadable = plays.where(is_loadable("play_date"))
-    resolved = join_version_on_day(loadable, versions, "listener_id", "play_date", _is_large(star, "listener"))
-    keyed = resolved.join(keys_for_facts(star, "song"), "song_id")
+    if _is_large(star, "listener") and versions.where("version_no > 1").isEmpty():
+        # An only version is valid through the whole loadable span.
+        resolved = with_key(star, loadable, "listener")
+    else:
+        resolved = join_version_on_day(loadable, versions, "listener_id", "play_date", _is_large(star, "listener"))
+    keyed = with_key(star, resolved, "song")
     return stamped_plays(keyed.select("listener_key", "song_key", date_key("play_date").alias("play_date_key")), run_at)
 
 

@@ -133,3 +133,10 @@ def test_only_the_rows_that_differ_leave_their_bucket_to_be_counted(spark, tmp_p
     before, after = (build_source(spark, inputs(spark, playlist=rows), tmp_path, [PLAYLIST]) for rows in states)
     assert [side.count() for side in audit._possible_changes(before, after, PLAYLIST)] == [2, 2]
     assert rows_of(audit.count_changes(before, after, [PLAYLIST])) == [("playlist", 1, 1, 1, 11)]
+
+
+def test_plays_get_their_keys_without_a_shuffle(spark, star, shuffles_of):
+    strays = [(2, 10, DAYS[0]), (1, 11, DAYS[0]), (1, 10, day("1999-12-31")), (0, 0, DAYS[0])]
+    facts = lookups.play_facts(star, inputs(spark, play_history=PLAYS + strays)["play_history"], FIRST_RUN)
+    assert shuffles_of(facts) == []
+    assert rows_of(lookups.plays_in_source_ids(star, facts, "version_no"), *PLAY) == PLAYS
