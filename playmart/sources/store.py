@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 BUCKETS_SETTING = "spark.playmart.buckets"
 """The number of buckets that a new bucketed table gets. It defaults to the cluster's cores."""
 
+COMPRESSION = "zstd"
+"""Stored tables are written once and kept, so they get a denser codec than Spark's default."""
+
 
 @dataclass
 class _Entry:
@@ -276,10 +279,10 @@ class Change(Snapshot):
         if table.bucketed_by:
             with external.passing_name(rows.sparkSession) as known_as:
                 writer = rows.write.partitionBy(*partitioning).bucketBy(table.buckets, *table.bucketed_by)
-                writer.sortBy(*order).saveAsTable(known_as, "parquet", path=path)
+                writer.sortBy(*order).saveAsTable(known_as, "parquet", path=path, compression=COMPRESSION)
         else:
             rows = rows.sortWithinPartitions(*partitioning, *order) if order else rows
-            rows.write.partitionBy(*partitioning).parquet(path)
+            rows.write.partitionBy(*partitioning).parquet(path, compression=COMPRESSION)
         return [folder.removeprefix(base) for folder in _descend(self.spark, path, partitioning)]
 
 

@@ -140,3 +140,8 @@ def test_plays_get_their_keys_without_a_shuffle(spark, star, shuffles_of):
     facts = lookups.play_facts(star, inputs(spark, play_history=PLAYS + strays)["play_history"], FIRST_RUN)
     assert shuffles_of(facts) == []
     assert rows_of(lookups.plays_in_source_ids(star, facts, "version_no"), *PLAY) == PLAYS
+
+
+@pytest.mark.parametrize("name", ["dim_listener", "fact_play_history"])
+def test_stored_tables_are_densely_compressed(star, name):
+    assert {file.split(".")[-2] for file in star[name].inputFiles()} == {"zstd"}
