@@ -9,11 +9,11 @@ from playmart.operators import parcels, relational
 from playmart.plans.dates import AS_OF, FIRST_RUN, SECOND_RUN
 from playmart.quality import audit
 from playmart.sources.keys import KeyPolicy
-from playmart.sources.model import PLAY, PLAY_HISTORY, PLAYLIST, PLAYLIST_SONG
+from playmart.sources.model import LISTENER_EDITS, PLAY, PLAY_HISTORY, PLAYLIST, PLAYLIST_SONG
 from playmart.sources.store import Change, TableStore
 from playmart.warehouse import lookups
 from playmart.warehouse.load import load_warehouse
-from tests.support import day, frame, inputs, rows_of
+from tests.support import at, day, frame, inputs, rows_of
 
 DAYS = [day(f"2025-{month}-{number}") for month in ("04", "05", "08") for number in (10, 11, 12)]
 SONGS = (10, 20, 2**40)
@@ -145,3 +145,15 @@ def test_plays_get_their_keys_without_a_shuffle(spark, star, shuffles_of):
 @pytest.mark.parametrize("name", ["dim_listener", "fact_play_history"])
 def test_stored_tables_are_densely_compressed(star, name):
     assert {file.split(".")[-2] for file in star[name].inputFiles()} == {"zstd"}
+
+
+def test_plays_are_shuffled_only_to_find_their_listener_version(spark, tmp_path, shuffles_of, writes):
+    edit = {"edit_id": 1, "edited_at": at("2025-05-11 08:00"), "is_delete": False, "listener_id": 1}
+    edit |= {"listener_name": "Bob", "email": None, "created_date": DAYS[0]}
+    source = inputs(spark, **TABLES, listener_edits=[[edit[name] for name in LISTENER_EDITS.columns]])
+    star = load_warehouse(spark, source, tmp_path, tables=["fact_play_history"], replay_history=True).loaded()
+    shuffles = shuffles_of(lookups.play_facts(star, source["play_history"], FIRST_RUN))
+    assert {shuffle.partition("#")[0] for shuffle in shuffles} == {"hashpartitioning(listener_id"}
+    assert writes["fact_play_history"]
+    assert rows_of(star["fact_play_history"].groupBy("listener_key").count()) == [(1, 15), (2, 12), (3, 27)]
+    assert rows_of(WarehouseMetrics(star, AS_OF).avg_monthly_plays()) == [(9.0,)]
