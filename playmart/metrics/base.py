@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playmart.concurrency import run_together
 from playmart.functions.dates import month_label, months_before
 from playmart.operators.collation import EXACT, spell_alike
+from playmart.operators.relational import broadcast_if_few
 from playmart.scratch import in_own_scope, materialize
 from playmart.sources.table import MONTH_KEY, Tables
 
@@ -247,8 +248,9 @@ class Metrics(ABC):
     def _fans(self, song_artists: DataFrame, artists: int) -> DataFrame:
         """Return each listener's plays of the top artists, given ``song`` with ``artist_id``."""
         played = self._song_totals.join(song_artists, "song")
-        # Once written, these few songs have a known size, and Spark can spare the plays a shuffle.
         songs = materialize(among_most_played(song_artists, played, "artist_id", artists).select("song"))
+        # Counted, these few songs spare the plays a shuffle whatever size Spark would broadcast by itself.
+        songs = broadcast_if_few(songs, songs.count())
         counts = self._per_account(sum_plays(self._plays.join(songs, "song", "left_semi"), "listener"))
         return counts.join(self._account_names(), "listener_id").select("listener_id", "listener_name", "play_count")
 

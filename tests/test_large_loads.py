@@ -157,3 +157,10 @@ def test_plays_are_shuffled_only_to_find_their_listener_version(spark, tmp_path,
     assert writes["fact_play_history"]
     assert rows_of(star["fact_play_history"].groupBy("listener_key").count()) == [(1, 15), (2, 12), (3, 27)]
     assert rows_of(WarehouseMetrics(star, AS_OF).avg_monthly_plays()) == [(9.0,)]
+
+
+def test_fans_are_found_without_shuffling_the_plays_by_song(star, shuffles_of):
+    artists = star["dim_song"].selectExpr("song_key AS song", "source_artist_id AS artist_id")
+    fans = WarehouseMetrics(star, AS_OF)._fans(artists, 5)
+    assert not any("(song" in shuffle for shuffle in shuffles_of(fans))
+    assert rows_of(fans) == [(1, "Bo", 27), (70, "Cy", 27)]
