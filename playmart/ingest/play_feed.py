@@ -9,7 +9,7 @@ from playmart.concurrency import run_together
 from playmart.errors import InputRefused
 from playmart.operators.constraints import has_null
 from playmart.operators.relational import absent_from, flag_matches, union_all, unseen_rows
-from playmart.operators.skipping import days_of
+from playmart.operators.skipping import days_of, likely_among
 from playmart.scratch import ScratchScope, materialize
 from playmart.sources.model import PLAY, PLAY_FEED
 from playmart.sources.store import Change, TableStore
@@ -30,8 +30,12 @@ def distinct_plays(feed: DataFrame) -> DataFrame:
 
 def extended_history(feed: DataFrame, play_history: DataFrame) -> DataFrame:
     """Return ``play_history`` with the feed's new plays, whose ids and dates aren't checked."""
-    # Once written, the feed's plays have a known size, and Spark can spare the history a shuffle.
-    return play_history.unionByName(materialize(absent_from(materialize(distinct_plays(feed)), play_history, PLAY)))
+    return play_history.unionByName(materialize(_new_plays(materialize(distinct_plays(feed)), play_history)))
+
+
+def _new_plays(plays: DataFrame, history: DataFrame) -> DataFrame:
+    """Return the ``plays`` that ``history`` lacks. However many they are, only their lookalikes in it are shuffled."""
+    return plays.join(likely_among(history, plays, "play_date", "listener_id", "song_id"), PLAY, "left_anti")
 
 
 def append_unchecked(spark: SparkSession, feed: DataFrame, source: str) -> None:

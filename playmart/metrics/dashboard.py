@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from playmart.concurrency import for_each
 from playmart.errors import InputRefused
 from playmart.functions.dates import month_label
-from playmart.metrics.base import sum_plays
+from playmart.metrics.base import among_most_played, sum_plays
 from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.operators.collation import EXACT
-from playmart.scratch import ScratchScope
+from playmart.scratch import ScratchScope, materialize
 from playmart.sources.store import Change, Snapshot, TableStore, month_of, month_partitions
 from playmart.sources.table import MONTH_KEY, Table
 from playmart.warehouse.schema import FACT_PLAY_HISTORY
@@ -53,6 +53,7 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, output: str, collatio
         months = _update_counts(dashboard, star)
         tables = {"dim_song": star["dim_song"], SONG_MONTHS.name: dashboard[SONG_MONTHS.name]}
         timelines = _Timelines(tables, collation=collation)
+        timelines.share_scans()
         for_each(spark, lambda name: dashboard.save(name, timelines.compute(name)), timelines.NAMES)
     return Refresh(store.snapshot(), months)
 
@@ -76,11 +77,20 @@ class _Timelines(WarehouseMetrics):
 
     NAMES = ("monthly_plays", "top_song_timeline", "top_genre_timeline", "monthly_genre_plays")
 
-    def monthly_genre_plays(self) -> DataFrame:
-        """Plays and played songs per month and genre name, as the songs are classed now."""
+    def share_scans(self) -> None:
+        """Give the counts their genres once, for both tables that show genres."""
         genres = self._plays.join(self._song_genres(), "song").groupBy(MONTH_KEY, "genre_name")
         counts = genres.agg(F.expr("sum(play_count) AS play_count"), F.expr("count(*) AS song_count"))
-        return counts.select(month_label(MONTH_KEY).alias("month"), "genre_name", "play_count", "song_count")
+        self._genre_months = materialize(counts)
+
+    def top_genre_timeline(self, k: int = 5) -> DataFrame:
+        """Monthly plays of the most played genre names; ties go by name."""
+        return self._timeline(among_most_played(self._genre_months, self._genre_months, "genre_name", k), "genre_name")
+
+    def monthly_genre_plays(self) -> DataFrame:
+        """Plays and played songs per month and genre name, as the songs are classed now."""
+        month = month_label(MONTH_KEY).alias("month")
+        return self._genre_months.select(month, "genre_name", "play_count", "song_count")
 
     @cached_property
     def _plays(self) -> DataFrame:

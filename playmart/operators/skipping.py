@@ -4,9 +4,10 @@ from collections.abc import Callable, Collection
 from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.dates import date_key
-from playmart.operators.relational import lookup
+from playmart.operators.relational import MAX_BROADCAST_ROWS, lookup
 
 MAX_RANGES = 300
 """More scattered values than this are not worth a filter, and the table is simply scanned."""
@@ -31,6 +32,20 @@ def matching(rows: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     return lookup(near, batch.select(*key).distinct(), key, "left_semi").select(*rows.columns)
 
 
+def likely_among(rows: DataFrame, batch: DataFrame, day: str, *ids: str) -> DataFrame:
+    """Return at least the ``rows`` whose ``day`` and integer ``ids`` are in ``batch``, without shuffling any.
+
+    Each of the batch's rows sets one bit of its day. The days share a fixed number of bits, so a larger batch
+    lets more rows pass instead of growing the broadcast.
+    """
+    words = max(1, MAX_BROADCAST_ROWS // max(1, batch.select(day).distinct().count()))
+    slot = f"int(pmod(xxhash64({', '.join(f'bigint({name})' for name in ids)}), {64 * words}))"
+    word = F.expr(f"shiftright({slot}, 6) AS _word")
+    marks = batch.groupBy(day, word).agg(F.expr(f"bit_or(shiftleft(1L, {slot} & 63)) AS _bits"))
+    near = rows.select("*", word).join(F.broadcast(marks), [day, "_word"])
+    return near.where(f"getbit(_bits, {slot} & 63) = 1").select(*rows.columns)
+
+
 def _within_ranges(rows: DataFrame, column: str, values: Collection[int], spell: Callable[[int], str]) -> DataFrame:
     """Parquet skips pages for each of many ranges, but for a long list only outside its least and greatest value."""
     runs = [[value for _, value in run] for _, run in groupby(enumerate(sorted(values)), lambda at: at[1] - at[0])]

@@ -4,8 +4,10 @@ import pytest
 
 from playmart.errors import KeyViolation
 from playmart.ingest.build import build_source
+from playmart.metrics.dashboard import refresh_dashboard
 from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.operators import parcels, relational
+from playmart.operators.skipping import likely_among
 from playmart.plans.dates import AS_OF, FIRST_RUN, SECOND_RUN
 from playmart.quality import audit
 from playmart.sources.keys import KeyPolicy
@@ -164,3 +166,19 @@ def test_fans_are_found_without_shuffling_the_plays_by_song(star, shuffles_of):
     fans = WarehouseMetrics(star, AS_OF)._fans(artists, 5)
     assert not any("(song" in shuffle for shuffle in shuffles_of(fans))
     assert rows_of(fans) == [(1, "Bo", 27), (70, "Cy", 27)]
+
+
+def test_history_is_narrowed_to_a_feed_without_a_shuffle(spark, shuffles_of):
+    history = frame(spark, PLAY_HISTORY.ddl, [*PLAYS, (None, None, None)])
+    feed = frame(spark, "listener_id int, song_id bigint, play_date date", [*PLAYS[::7], (3, 10, DAYS[0])])
+    suspects = likely_among(history, feed, "play_date", "listener_id", "song_id")
+    assert len(shuffles_of(suspects)) == 1
+    assert rows_of(suspects) == PLAYS[::7]
+
+
+def test_a_refresh_joins_the_counts_to_their_genres_once(spark, star, tmp_path, monkeypatch):
+    joins, genres = [], WarehouseMetrics._song_genres
+    monkeypatch.setattr(WarehouseMetrics, "_song_genres", lambda metrics: joins.append(metrics) or genres(metrics))
+    dashboard = refresh_dashboard(spark, star.root, tmp_path).dashboard
+    assert len(joins) == 1
+    assert rows_of(dashboard["top_genre_timeline"]) == [("Folk", f"2025-0{month}", 18) for month in (4, 5, 8)]
