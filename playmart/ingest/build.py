@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.concurrency import run_together
+from playmart.operators.parcels import Lots
 from playmart.operators.relational import union_all
 from playmart.sources.extracts import open_tables
 from playmart.sources.keys import KeyPolicy
-from playmart.sources.model import SOURCE_TABLES, applied_edits
-from playmart.sources.store import Snapshot, TableStore
+from playmart.sources.model import PLAY_HISTORY, PLAYLIST_SONG, SOURCE_TABLES, applied_edits
+from playmart.sources.store import Change, Snapshot, TableStore
 from playmart.sources.table import Table, Tables
 
 
@@ -33,7 +34,7 @@ def build_source(
 
         def copy(table: Table) -> None:
             change.create(table)
-            change.append(table.name, keys.admit(extracts[table.name], table))
+            _fill(change, table, extracts[table.name], keys)
             if (notes := applied_edits(table).name) in change:
                 change.clear(notes)
 
@@ -42,6 +43,16 @@ def build_source(
     return store.snapshot()
 
 
+def _fill(change: Change, table: Table, rows: DataFrame, keys: KeyPolicy) -> None:
+    if table in (PLAY_HISTORY, PLAYLIST_SONG):
+        (partition,) = change.layout(table.name).partitioning.values()
+        if lots := Lots.of(rows.select(partition)):
+            rows = table.conform(rows).select(*table.date_first(table.columns))
+            change.append(table.name, keys.admit_in_lots(rows, lots, partition), arranged=True)
+            return
+    change.append(table.name, keys.admit(rows, table))
+
+
 def profile_tables(tables: Tables) -> DataFrame:
     """Return, per table and column, the exact numbers of rows, nulls and different values."""
 

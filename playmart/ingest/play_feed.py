@@ -43,7 +43,7 @@ def append_unchecked(spark: SparkSession, feed: DataFrame, source: str) -> None:
     with ScratchScope(), TableStore(spark, source).change() as change:
         plays = materialize(distinct_plays(feed))
         history = change.read_days("play_history", days_of(plays, "play_date"))
-        change.append("play_history", absent_from(plays, history, PLAY))
+        change.append("play_history", _new_plays(plays, history))
 
 
 def screen_events(feed: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:

@@ -182,3 +182,10 @@ def test_a_refresh_joins_the_counts_to_their_genres_once(spark, star, tmp_path,
     dashboard = refresh_dashboard(spark, star.root, tmp_path).dashboard
     assert len(joins) == 1
     assert rows_of(dashboard["top_genre_timeline"]) == [("Folk", f"2025-0{month}", 18) for month in (4, 5, 8)]
+
+
+def test_a_source_is_copied_in_lots_with_all_its_rows(spark, tmp_path, writes):
+    extracts = inputs(spark, play_history=[*PLAYS, PLAYS[0], (1, None, None)], playlist_song=[*ENTRIES, (None, 10)] * 2)
+    source = build_source(spark, extracts, tmp_path, [PLAY_HISTORY, PLAYLIST_SONG], KeyPolicy.TRUST)
+    assert writes == {"play_history": True, "playlist_song": True}
+    assert all(rows_of(source[name]) == rows_of(extracts[name]) for name in writes)
