@@ -12,6 +12,7 @@ from playmart.plans.dates import AS_OF, FIRST_RUN, SECOND_RUN
 from playmart.quality import audit
 from playmart.sources.keys import KeyPolicy
 from playmart.sources.model import LISTENER_EDITS, PLAY, PLAY_HISTORY, PLAYLIST, PLAYLIST_SONG
+from playmart.sources.rewrite import delete_keys
 from playmart.sources.store import Change, TableStore
 from playmart.warehouse import lookups
 from playmart.warehouse.load import load_warehouse
@@ -189,3 +190,12 @@ def test_a_source_is_copied_in_lots_with_all_its_rows(spark, tmp_path, writes):
     source = build_source(spark, extracts, tmp_path, [PLAY_HISTORY, PLAYLIST_SONG], KeyPolicy.TRUST)
     assert writes == {"play_history": True, "playlist_song": True}
     assert all(rows_of(source[name]) == rows_of(extracts[name]) for name in writes)
+
+
+def test_buckets_lose_a_few_keys_without_a_shuffle(spark, tmp_path, writes):
+    build_source(spark, inputs(spark, **TABLES), tmp_path, [PLAYLIST])
+    with TableStore(spark, tmp_path).change() as change:
+        delete_keys(change, "playlist", frame(spark, "playlist_id bigint", [(60,), (61,), (None,)]), "playlist_id")
+    assert writes["playlist"]
+    with change.read_bucketed("playlist") as stored:
+        assert rows_of(stored) == TABLES["playlist"][2:]
