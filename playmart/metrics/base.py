@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.concurrency import run_together
 from playmart.functions.dates import month_label, months_before
 from playmart.operators.collation import EXACT, spell_alike
-from playmart.operators.relational import broadcast_if_few
+from playmart.operators.relational import broadcast_if_few, id_block, id_mask
 from playmart.scratch import in_own_scope, materialize
 from playmart.sources.table import MONTH_KEY, Tables
 
@@ -53,7 +53,7 @@ def among_most_played(rows: DataFrame, plays: DataFrame, column: str, k: int) ->
 class Metrics(ABC):
     """The business metrics over one model as of one date, each a method that returns a DataFrame.
 
-    Plays are always counted per song or listener before they meet another table, so a hit song or a
+    Plays are always counted per song or listener before they are shuffled to another table, so a hit song or a
     busy account is one row by the time of a join. Trailing periods have no upper bound. Names that are
     equal under ``collation`` count as one, in their first spelling. They sort by code point, nulls first.
     """
@@ -96,8 +96,13 @@ class Metrics(ABC):
 
     def avg_monthly_plays(self) -> DataFrame:
         """Mean plays per listener and calendar month, over the months in which the listener played."""
-        months = self._per_account(sum_plays(self._by_listener, "listener", MONTH_KEY), MONTH_KEY)
-        return months.selectExpr("avg(play_count) AS avg_songs_per_listener_per_month")
+        plays = self._with_account(self._by_listener.select("listener", MONTH_KEY, "play_count"))
+        blocks = plays.groupBy(MONTH_KEY, id_block("listener_id")).agg(
+            F.expr("sum(play_count) AS play_count"),
+            # A month's plays without a listener set no bit, and count as one listener's.
+            F.coalesce(F.bit_count(id_mask("listener_id")), F.lit(1)).alias("listener_count"),
+        )
+        return blocks.selectExpr("sum(play_count) / sum(listener_count) AS avg_songs_per_listener_per_month")
 
     def top_songs(self, k: int = 5) -> DataFrame:
         """The most played songs of all time. Songs with the same name and artist name count as one."""
@@ -207,8 +212,12 @@ class Metrics(ABC):
         """``listener`` with ``created_date``."""
 
     @abstractmethod
-    def _per_account(self, counts: DataFrame, *by: str) -> DataFrame:
-        """Turn counts per ``listener`` and ``by`` into counts per ``listener_id`` and ``by``."""
+    def _with_account(self, plays: DataFrame) -> DataFrame:
+        """Replace ``listener`` with ``listener_id``. Rows that are equal but for ``play_count`` may be added up."""
+
+    @abstractmethod
+    def _per_account(self, counts: DataFrame) -> DataFrame:
+        """Turn counts per ``listener`` into counts per ``listener_id``."""
 
     @abstractmethod
     def _account_names(self) -> DataFrame:

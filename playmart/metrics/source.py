@@ -114,7 +114,10 @@ class SourceMetrics(Metrics):
     def _sign_ups(self) -> DataFrame:
         return self.tables["listener"].selectExpr("listener_id AS listener", "created_date")
 
-    def _per_account(self, counts: DataFrame, *by: str) -> DataFrame:
+    def _with_account(self, plays: DataFrame) -> DataFrame:
+        return plays.withColumnRenamed("listener", "listener_id")
+
+    def _per_account(self, counts: DataFrame) -> DataFrame:
         return counts.withColumnRenamed("listener", "listener_id")
 
     def _account_names(self) -> DataFrame:

@@ -10,6 +10,7 @@ from playmart.functions.dates import key_of_date, key_of_month
 from playmart.metrics.base import SHARED_METRICS, Metrics, most_played, sum_plays
 from playmart.scratch import in_own_scope
 from playmart.sources.table import MONTH_KEY
+from playmart.warehouse.lookups import amounts_by_id
 from playmart.warehouse.schema import UNKNOWN, UNKNOWN_ID
 
 
@@ -104,10 +105,13 @@ class WarehouseMetrics(Metrics):
     def _sign_ups(self) -> DataFrame:
         return self.tables["dim_listener"].selectExpr("listener_key AS listener", "created_date")
 
-    def _per_account(self, counts: DataFrame, *by: str) -> DataFrame:
+    def _with_account(self, plays: DataFrame) -> DataFrame:
+        return amounts_by_id(self.tables, plays.withColumnRenamed("listener", "listener_key"), "listener", "play_count")
+
+    def _per_account(self, counts: DataFrame) -> DataFrame:
         accounts = self._members("listener").selectExpr("listener_key AS listener", "listener_id")
-        sums = (F.expr(f"sum({name}) AS {name}") for name in counts.drop("listener", *by).columns)
-        return counts.join(accounts, "listener").groupBy("listener_id", *by).agg(*sums)
+        sums = (F.expr(f"sum({name}) AS {name}") for name in counts.drop("listener").columns)
+        return counts.join(accounts, "listener").groupBy("listener_id").agg(*sums)
 
     def _account_names(self) -> DataFrame:
         return self._members("listener").where("is_current").select("listener_id", "listener_name")

@@ -98,15 +98,33 @@ def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return batch.join(taken, list(key), "left_anti")
 
 
+def id_block(column: str) -> Column:
+    """Return the first of the 64 neighbouring numbers among which an integer id lies."""
+    return F.expr(f"{column} & -64")
+
+
+def id_mask(column: str) -> Column:
+    """Aggregate the ids of one ``id_block`` into a bigint that has a bit set for each.
+
+    The more ids there are, the fewer of them repeat within a task, so that a plain ``distinct`` shuffles a growing
+    share of its rows. Neighbours share a mask whether they repeat or not; scattered ids still take a row each.
+    """
+    return F.expr(f"bit_or(shiftleft(1L, int({column} & 63)))")
+
+
 def unknown_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
     """Return, as a written table, the different values of ``column`` that ``rows`` have and ``known`` lacks.
 
     Unlike the known ids, these are mostly few enough to broadcast, so joining them spares ``rows`` a shuffle.
     """
-    ids = rows.select(column).dropna().distinct()
-    # Spark would move an anti join ahead of the aggregate, and shuffle an id for every row.
-    marked = ids.join(known.select(column, F.lit(True).alias("_is_known")), column, "left")
-    unknown = materialize(marked.where("_is_known IS NULL").select(column))
+
+    def masks(table: DataFrame, name: str) -> DataFrame:
+        return table.select(column).dropna().groupBy(id_block(column).alias("_block")).agg(id_mask(column).alias(name))
+
+    both = masks(rows, "_used").join(masks(known, "_known"), "_block", "left")
+    lacking = both.selectExpr("_block", "_used & ~coalesce(_known, 0L) AS _lacking").where("_lacking != 0")
+    places = "filter(sequence(0, 63), place -> bit_get(_lacking, place) = 1)"
+    unknown = materialize(lacking.selectExpr(f"explode(transform({places}, place -> _block + place)) AS {column}"))
     return broadcast_if_few(unknown, unknown.count())
 
 

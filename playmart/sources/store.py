@@ -282,10 +282,19 @@ class Change(Snapshot):
                 writer.sortBy(*order).saveAsTable(known_as, "parquet", path=path, compression=COMPRESSION)
         else:
             rows = rows.sortWithinPartitions(*partitioning, *order) if order else rows
-            rows.write.partitionBy(*partitioning).parquet(path, compression=COMPRESSION)
+            rows.write.options(**_plain_keys(table)).partitionBy(*partitioning).parquet(path, compression=COMPRESSION)
         return [folder.removeprefix(base) for folder in _descend(self.spark, path, partitioning)]
 
 
+def _plain_keys(table: Table) -> dict[str, bool]:
+    """Return the Parquet options that store surrogate keys without a dictionary.
+
+    A file's dictionary grows with the dimension until it overflows, and its bit-packed codes hardly compress.
+    """
+    keys = (name for name, kind in table.columns.items() if kind == "bigint" and name.endswith("_key"))
+    return {f"parquet.enable.dictionary#{name}": False for name in keys}
+
+
 def _descend(spark: SparkSession, path: str, columns: Collection[str]) -> list[str]:
     """Return the folders ``<path>/<first column>=*/<second column>=*/...``."""
     paths = [path]

@@ -53,11 +53,28 @@ def with_id(star: Tables, facts: DataFrame, entity: str) -> DataFrame:
     return _translated(star, facts, entity, f"{entity}_key", f"{entity}_id")
 
 
+def amounts_by_id(star: Tables, rows: DataFrame, entity: str, amount: str) -> DataFrame:
+    """Replace ``<entity>_key`` with ``<entity>_id`` in ``rows`` whose ``amount`` is going to be added up.
+
+    If that takes a plain join, rows that are otherwise equal are added up ahead of it.
+    """
+    key = f"{entity}_key"
+    translated = _in_place(star, rows, entity, key, f"{entity}_id")
+    if translated is None:
+        totals = rows.groupBy(*rows.drop(amount).columns).agg(F.sum(amount).alias(amount))
+        translated = totals.join(keys_for_facts(star, entity), key)
+    return translated.drop(key)
+
+
 def _translated(star: Tables, rows: DataFrame, entity: str, known: str, wanted: str) -> DataFrame:
-    in_place = translate_by_blocks(rows, key_map(star, entity), known, wanted) if _is_large(star, entity) else None
+    in_place = _in_place(star, rows, entity, known, wanted)
     return rows.join(keys_for_facts(star, entity), known) if in_place is None else in_place
 
 
+def _in_place(star: Tables, rows: DataFrame, entity: str, known: str, wanted: str) -> DataFrame | None:
+    return translate_by_blocks(rows, key_map(star, entity), known, wanted) if _is_large(star, entity) else None
+
+
 def _is_large(star: Tables, entity: str) -> bool:
     return isinstance(star, Snapshot) and last_key(star, entity) > LARGE_DIMENSION
 
@@ -105,17 +122,34 @@ def play_facts(star: Tables, plays: DataFrame, run_at: datetime) -> DataFrame:
 
     Plays outside the loadable span, or of a listener or song that isn't loaded, drop out.
     """
-    versions = key_map(star, "listener", "version_no", "from_dt", "to_dt")
-    loadable = plays.where(is_loadable("play_date"))
-    if _is_large(star, "listener") and versions.where("version_no > 1").isEmpty():
-        # An only version is valid through the whole loadable span.
-        resolved = with_key(star, loadable, "listener")
-    else:
-        resolved = join_version_on_day(loadable, versions, "listener_id", "play_date", _is_large(star, "listener"))
-    keyed = with_key(star, resolved, "song")
+    keyed = with_key(star, _with_version_key(star, plays.where(is_loadable("play_date"))), "song")
     return stamped_plays(keyed.select("listener_key", "song_key", date_key("play_date").alias("play_date_key")), run_at)
 
 
+def _with_version_key(star: Tables, plays: DataFrame) -> DataFrame:
+    """Join ``listener_key`` to loadable plays.
+
+    An only version is valid through the whole loadable span. So against a large dimension, just the plays of
+    listeners with several versions are shuffled, and all others get their key where they lie.
+    """
+    versions = key_map(star, "listener", "version_no", "is_current", "from_dt", "to_dt")
+    if not _is_large(star, "listener"):
+        return join_version_on_day(plays, versions, "listener_id", "play_date")
+    if versions.where("version_no > 1").isEmpty():
+        return with_key(star, plays, "listener")
+
+    def plays_of(first_versions: str) -> DataFrame | None:
+        return translate_by_blocks(plays, versions.where(first_versions), "listener_id", "listener_key")
+
+    only, superseded = "version_no = 1 AND is_current", "version_no = 1 AND NOT is_current"
+    unchanged, changed = for_each(plays.sparkSession, plays_of, (only, superseded))
+    if unchanged is None or changed is None:
+        return join_version_on_day(plays, versions, "listener_id", "play_date", hashed=True)
+    several = versions.where(f"NOT ({only})")
+    dated = join_version_on_day(changed.drop("listener_key"), several, "listener_id", "play_date", hashed=True)
+    return unchanged.union(dated.select(*unchanged.columns))
+
+
 def stamped_plays(keys: DataFrame, run_at: datetime) -> DataFrame:
     """Make whole facts of the three ``keys`` of plays."""
     return keys.withColumns({"updated_dt": moment(run_at), MONTH_KEY: month_of_fact()})

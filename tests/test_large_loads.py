@@ -1,10 +1,14 @@
 """The ways in which large tables are loaded and reported on, tried on small ones. Names are made up for the tests."""
 
+import uuid
+
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.errors import KeyViolation
 from playmart.ingest.build import build_source
 from playmart.metrics.dashboard import refresh_dashboard
+from playmart.metrics.source import SourceMetrics
 from playmart.metrics.warehouse import WarehouseMetrics
 from playmart.operators import parcels, relational
 from playmart.operators.skipping import likely_among
@@ -58,6 +62,46 @@ def shuffles_of(capsys, configure):
     return describe
 
 
+@pytest.fixture(scope="module")
+def crowd(spark):
+    """A source of 640 listeners with equal plays, two of whom change their name, one at no known time."""
+    listeners = range(1, 641)
+    saves = [(1, at("2025-05-11 08:00"), "Bob"), (2, None, "Cy"), (2, None, "Di")]
+    return inputs(
+        spark,
+        song=TABLES["song"],
+        listener=[(listener, "Bo", None, DAYS[0]) for listener in listeners],
+        listener_edits=[(n, time, False, who, name, None, DAYS[0]) for n, (who, time, name) in enumerate(saves)],
+        play_history=[(listener, 10, played) for listener in listeners for played in DAYS],
+    )
+
+
+@pytest.fixture(scope="module")
+def crowd_star(spark, crowd, tmp_path_factory, as_if_large):
+    root = tmp_path_factory.mktemp("warehouse")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(parcels, "ROWS_PER_LOT", 1_000)
+        return load_warehouse(spark, crowd, root, tables=["fact_play_history"], replay_history=True).loaded()
+
+
+@pytest.fixture
+def rows_shuffled(spark, configure):
+    """Count the rows shuffled since the test began, with no table small enough to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    tracker, engine = context.statusTracker(), context._jsc.sc()
+
+    def count():
+        engine.listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        kept = filter(tracker.getStageInfo, stages)
+        return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in kept)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield count
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture
 def writes(monkeypatch):
     """Note, by table, whether its last write was spared a shuffle of its own."""
@@ -150,6 +194,13 @@ def test_stored_tables_are_densely_compressed(star, name):
     assert {file.split(".")[-2] for file in star[name].inputFiles()} == {"zstd"}
 
 
+def test_the_keys_of_plays_are_stored_without_a_dictionary(crowd_star):
+    files = map(pq.read_metadata, crowd_star["fact_play_history"].inputFiles())
+    columns = (column for file in files for column in file.row_group(0).to_dict()["columns"])
+    coded = {column["path_in_schema"] for column in columns if "PLAIN_DICTIONARY" in column["encodings"]}
+    assert coded == {"play_date_key", "updated_dt"}
+
+
 def test_plays_are_shuffled_only_to_find_their_listener_version(spark, tmp_path, shuffles_of, writes):
     edit = {"edit_id": 1, "edited_at": at("2025-05-11 08:00"), "is_delete": False, "listener_id": 1}
     edit |= {"listener_name": "Bob", "email": None, "created_date": DAYS[0]}
@@ -162,6 +213,48 @@ def test_plays_are_shuffled_only_to_find_their_listener_version(spark, tmp_path,
     assert rows_of(WarehouseMetrics(star, AS_OF).avg_monthly_plays()) == [(9.0,)]
 
 
+def test_only_the_plays_of_listeners_with_several_versions_are_shuffled(crowd, crowd_star, rows_shuffled):
+    facts = rows_of(lookups.play_facts(crowd_star, crowd["play_history"], FIRST_RUN), "listener_key")
+    assert facts == [(1,)] * 5 + [(2,)] * 4 + [(key,) for key in (3, *range(6, 644)) for _ in DAYS]
+    assert 0 < rows_shuffled() < 200
+
+
+def test_the_monthly_average_shuffles_fewer_rows_than_there_are_listeners(crowd_star, rows_shuffled):
+    assert rows_of(WarehouseMetrics(crowd_star, AS_OF).avg_monthly_plays()) == [(3.0,)]
+    assert 0 < rows_shuffled() < 640
+
+
+def test_unknown_ids_are_found_without_shuffling_each_id(crowd, rows_shuffled):
+    known = crowd["listener"].where("listener_id NOT IN (63, 64, 640)")
+    assert rows_of(relational.unknown_ids(crowd["play_history"], known, "listener_id")) == [(63,), (64,), (640,)]
+    assert 0 < rows_shuffled() < 200
+
+
+def test_any_number_can_be_an_unknown_id(spark):
+    numbers = [(number,) for number in (-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**40, 2**63 - 2, 2**63 - 1)]
+    rows = frame(spark, "id bigint", [*numbers, (None,)] * 2)
+    for known, unknown in ((numbers[::2], numbers[1::2]), (numbers[1::2], numbers[::2]), ([], numbers)):
+        assert rows_of(relational.unknown_ids(rows, frame(spark, "id bigint", [*known, (None,)] * 2), "id")) == unknown
+
+
+def test_the_monthly_average_tells_any_listeners_apart_and_counts_copies(spark):
+    listeners = (None, -(2**63), -1, 0, 31, 32, 63, 64, 2**63 - 1)
+    plays = [(listener, 10, played) for listener in listeners for played in (DAYS[0], DAYS[0], DAYS[1], None, None)]
+    assert rows_of(SourceMetrics(inputs(spark, play_history=plays)).avg_monthly_plays()) == [(2.5,)]
+    assert rows_of(SourceMetrics(inputs(spark)).avg_monthly_plays()) == [(None,)]
+
+
+def test_versions_and_the_average_are_the_same_with_too_many_blocks(spark, crowd, crowd_star, monkeypatch):
+    odd = [(1, 10, DAYS[0]), (3, 10, DAYS[0]), (None, 10, DAYS[0]), (0, 10, DAYS[0]), (641, 10, DAYS[0]), (1, 10, None)]
+    edges = [(listener, 10, day(edge)) for listener in (1, 2, 3) for edge in ("2000-01-01", "2079-01-01", "2079-01-02")]
+    plays = crowd["play_history"].union(frame(spark, PLAY_HISTORY.ddl, odd + edges))
+    in_blocks = rows_of(lookups.play_facts(crowd_star, plays, FIRST_RUN))
+    assert len(in_blocks) == 640 * len(DAYS) + 2 + 6
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    assert rows_of(lookups.play_facts(crowd_star, plays, FIRST_RUN)) == in_blocks
+    assert rows_of(WarehouseMetrics(crowd_star, AS_OF).avg_monthly_plays()) == [(3.0,)]
+
+
 def test_fans_are_found_without_shuffling_the_plays_by_song(star, shuffles_of):
     artists = star["dim_song"].selectExpr("song_key AS song", "source_artist_id AS artist_id")
     fans = WarehouseMetrics(star, AS_OF)._fans(artists, 5)
